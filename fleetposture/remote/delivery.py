@@ -1,0 +1,45 @@
+"""Delivering compliance records, and what came of it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetposture.plans.payload import record_json
+from fleetposture.remote.service import ComplianceService
+from fleetposture.sinks.datasets import read_dataset, write_dataset
+
+LISTED_FAILURES = 20
+
+
+def push_records(records: DataFrame, service: ComplianceService, outcomes_path: str) -> DataFrame:
+    """Send each record in a request of its own, store one outcome per record and return the stored outcomes.
+
+    A record that fails stops no other. A ``context`` column, if there is one, is handed to the transport.
+    """
+    requests = records.select(
+        F.col("externalId").alias("external_id"),
+        F.col("personnelId").alias("personnel_id"),
+        "alias",
+        record_json().alias("body"),
+        *(["context"] if "context" in records.columns else []),
+    )
+    answers = service.call_each(requests, "POST", service.devices_path, service.push_concurrency)
+    status = F.col("last_status")
+    ok = F.coalesce(status < 400, F.lit(False))
+    error = F.concat_ws(": ", F.concat(F.lit("HTTP "), status.cast("string")), "reply")
+    outcomes = answers.select(
+        "external_id", "personnel_id", "alias", ok.alias("ok"), "attempts", "last_status", "wait_seconds",
+        F.when(~ok, error).alias("error"),
+    )
+    write_dataset(outcomes, outcomes_path, "parquet")
+    return read_dataset(records.sparkSession, outcomes_path, "parquet")
+
+
+def summarize_push(outcomes: DataFrame, listed: int = LISTED_FAILURES) -> DataFrame:
+    """One row: how many records were sent, accepted and refused, and the first ``listed`` failures by id."""
+    failure = F.struct("external_id", "personnel_id", "alias", "last_status")
+    first = outcomes.where("NOT ok").orderBy("external_id").limit(listed).agg(F.sort_array(F.collect_list(failure)))
+    return (
+        outcomes.selectExpr("count(*) AS total", "count_if(ok) AS pushed", "count_if(NOT ok) AS failed")
+        .withColumn("failures", first.scalar())
+        .withColumn("more_failures", F.greatest(F.col("failed") - listed, F.lit(0)))
+    )

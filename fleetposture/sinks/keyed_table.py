@@ -1,0 +1,80 @@
+"""A stored table that is changed by upserts and withdrawals."""
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from fleetposture import storage
+from fleetposture.errors import SourceUnavailable
+from fleetposture.operators.frames import stack
+from fleetposture.sinks.datasets import SCHEMA_FILE, dataset_schema, write_dataset
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per ``key``, kept as numbered Parquet folders of changes in which a key's highest version wins.
+
+    A commit writes only what changed. It counts once its folder is complete, and committing a version again does
+    nothing, so an interrupted job can simply repeat its last step. Every ``snapshot_every`` commits the whole table
+    is written out, and readers need no folder from before that snapshot. There must be one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    key: Sequence[str]
+    snapshot_every: int = 16
+
+    def versions(self) -> list[int]:
+        return sorted({*self._folders("snapshot"), *self._folders("changes")})
+
+    def commit(self, upserts: DataFrame, withdrawals: DataFrame | None = None, version: int | None = None) -> int:
+        """Store ``upserts``, remove the keys in ``withdrawals`` and return the version, by default the next one.
+
+        A key may occur only once in the two together.
+        """
+        newest = max(self.versions(), default=-1)
+        version = newest + 1 if version is None else version
+        if version <= newest:
+            return version
+
+        changes = upserts.withColumn("_withdrawn", F.lit(False))
+        if withdrawals is not None:
+            changes = stack([changes, withdrawals.select(*self.key, F.lit(True).alias("_withdrawn"))])
+        self._write("changes", version, changes.withColumn("_version", F.lit(version).cast("bigint")))
+        if len(self._folders_to_read(version)) > self.snapshot_every:
+            self._write("snapshot", version, self.read_versioned().withColumn("_withdrawn", F.lit(False)))
+        return version
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is, or as it was after ``version``."""
+        return self.read_versioned(version).drop("_version")
+
+    def read_versioned(self, version: int | None = None) -> DataFrame:
+        """Like ``read``, with the commit that last wrote each row as ``_version``."""
+        folders = self._folders_to_read(version)
+        if not folders:
+            raise SourceUnavailable(f"Nothing has been committed to {self.path}")
+        rows = self.spark.read.schema(dataset_schema(self.spark, folders[-1])).parquet(*folders)
+        if len(folders) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.where("NOT _withdrawn").drop("_withdrawn", "_age")
+
+    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+        """Each attempt gets a folder of its own, so the remains of a failed one are never in the way."""
+        write_dataset(rows, f"{self.path}/{kind}-{version:010d}-{uuid.uuid4().hex}", "parquet")
+
+    def _folders(self, kind: str, up_to: int | None = None) -> dict[int, str]:
+        markers = storage.find(self.spark, f"{self.path}/{kind}-*/{SCHEMA_FILE}")
+        folders = (marker.removesuffix(f"/{SCHEMA_FILE}") for marker in markers)
+        numbered = {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
+        return {version: folder for version, folder in numbered.items() if up_to is None or version <= up_to}
+
+    def _folders_to_read(self, up_to: int | None) -> list[str]:
+        snapshots = self._folders("snapshot", up_to)
+        base = max(snapshots, default=-1)
+        later = [folder for version, folder in self._folders("changes", up_to).items() if version > base]
+        return [snapshots[base], *later] if snapshots else later
