@@ -65,6 +65,22 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block: Column
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], block: Column
+) -> DataFrame:
+    """Add the struct ``previous``: the ``order`` columns and ``values`` of the group's preceding row, if any."""
+    cell = [*keys, "_block"]
+    rows = rows.withColumn("_block", block).repartition(*cell)
+    reading = F.struct(*order, *values)
+    carried = (
+        rows.groupBy(*cell)
+        .agg(F.max(reading).alias("_closing"))
+        .select(*cell, F.lag("_closing").over(Window.partitionBy(*keys).orderBy("_block")).alias("_carried"))
+    )
+    previous = F.coalesce(F.lag(reading).over(Window.partitionBy(*cell).orderBy(*order)), "_carried")
+    return rows.join(carried, cell).withColumn("previous", previous).drop("_block", "_carried")
+
+
 def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block: Column) -> DataFrame:
     """Collapse each group's consecutive rows of equal ``value`` into runs. Copies of a row count once.
 

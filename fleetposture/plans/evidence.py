@@ -56,13 +56,8 @@ def tables_of(controls: Iterable[str]) -> tuple[str, ...]:
 
 def installations(software: DataFrame) -> DataFrame:
     """The software rows that name a device and a product, with the product as ``name`` and ``version``."""
-    return software.where("resource_id IS NOT NULL AND product_name_0 <> ''").select(
-        "row_seq",
-        "resource_id",
-        F.col("product_name_0").alias("name"),
-        first_non_empty("product_version_0", default="Unknown").alias("version"),
-        "scanned_at",
-    )
+    product = {"name": F.col("product_name_0"), "version": first_non_empty("product_version_0", default="Unknown")}
+    return software.where("resource_id IS NOT NULL AND product_name_0 <> ''").withColumns(product)
 
 
 def distinct_apps(software: DataFrame) -> DataFrame:
@@ -70,6 +65,14 @@ def distinct_apps(software: DataFrame) -> DataFrame:
     return first_sightings(installations(software), "resource_id", "name", "version")
 
 
+def device_evidence(
+    tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY, listed: DataFrame | None = None
+) -> DataFrame:
+    """The evidence of every id in ``tables``; or, with the full app and service lists, of the ids in ``listed``."""
+    parts = (_from_software(tables, policy, listed), _from_reports(tables, listed))
+    return reduce(lambda a, b: a.join(b, "resource_id", "full"), (part for part in parts if part is not None))
+
+
 def attach_evidence(
     rows: DataFrame, inventory: Inventory, policy: Policy = DEFAULT_POLICY, *, lists: bool = False
 ) -> DataFrame:
@@ -83,8 +86,7 @@ def attach_evidence(
         for label, table in inventory.items()
     }
     listed = rows.select("resource_id").distinct() if lists else None
-    parts = (_from_software(tables, policy, listed), _from_reports(tables, listed))
-    evidence = reduce(lambda a, b: a.join(b, "resource_id", "full"), (part for part in parts if part is not None))
+    evidence = device_evidence(tables, policy, listed)
 
     defaults = {name: value for name, value in _WITHOUT_ROWS.items() if name in evidence.columns}
     if inventory.get("device_services") is not None:

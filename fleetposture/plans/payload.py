@@ -58,14 +58,17 @@ _FIELD_OF_FEATURE = {feature: field for field, feature in RECORD.items()}
 
 def with_features(pairs: DataFrame, controls: Iterable[str] = CONTROLS) -> DataFrame:
     """Add to pairs that carry evidence the identity fields and, as ``<control>_<field>``, the given signals."""
+    identity = {"personnel_id": personnel_id(USER), **describe_device(DEVICE)}
+    if "network_adapter" in pairs.columns:
+        identity["mac_address"] = mac_address("network_adapter.")
     signals = (column for control in controls for column in named(SIGNALS[control](), f"{control}_"))
-    return pairs.select("*", personnel_id(USER).alias("personnel_id"), *named(describe_device(DEVICE)), *signals)
+    return pairs.select("*", *named(identity), *signals)
 
 
 def record_features(pairs: DataFrame, inventory: Inventory, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Everything that the records of the stored ``pairs`` are made of, as flat columns."""
-    evidence = attach_evidence(pairs, {label: inventory.get(label) for label in PAYLOAD_TABLES}, policy, lists=True)
-    return with_features(evidence).withColumn("mac_address", mac_address("network_adapter."))
+    tables = {label: inventory.get(label) for label in PAYLOAD_TABLES}
+    return with_features(attach_evidence(pairs, tables, policy, lists=True))
 
 
 def force_passing(features: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def address_sandbox(features: DataFrame, domain: str) -> DataFrame:
     return features.withColumn("personnel_id", in_sandbox("personnel_id", domain))
 
 
-def as_records(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+def as_records(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``keys`` followed by the record's fields."""
     return features.selectExpr(*keys, *(f"{value} AS {field}" for field, value in RECORD.items()))
 

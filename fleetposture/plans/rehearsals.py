@@ -11,14 +11,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetposture.operators.frames import stack_labelled
 from fleetposture.plans.gates import rejected
 from fleetposture.plans.job import SyncOutputs, deliver, quarantine, run_sync, write_outputs, write_payload
 from fleetposture.plans.payload import RECORD_FIELDS, outline
 from fleetposture.plans.register import REGISTER_OUTLINE
-from fleetposture.plans.sync import PILOT_USERS, SyncOptions, SyncPlan
+from fleetposture.plans.sync import PILOT_USERS, SyncPlan
 from fleetposture.remote.service import ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, Interruption, StoringReceiver, stored_records
-from fleetposture.sinks.datasets import read_dataset
+from fleetposture.sinks.datasets import is_complete, read_dataset
 from fleetposture.sources import Source, Warehouse
 from fleetposture.storage import scratch_folder
 
@@ -52,7 +53,7 @@ def device_sync_offline(spark: SparkSession, source: Source) -> DataFrame:
     """The sync of a site with no service credentials and only the required tables: files, but no delivery."""
     warehouse = Warehouse.of(spark, source)
     optional = {entry.label: None for entry in warehouse.registry if not entry.required}
-    return _outlined(SyncPlan(warehouse.with_tables(**optional), SyncOptions(full=True)), service=None)
+    return _outlined(SyncPlan.unchecked(spark, warehouse.with_tables(**optional)), service=None)
 
 
 def device_sync_restart(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,6 +98,18 @@ def rejected_records(spark: SparkSession, source: Source) -> DataFrame:
     return read_dataset(spark, path) if quarantine(plan.gated, path) else rejected(plan.gated)
 
 
+def output_sizes(spark: SparkSession, source: Source) -> DataFrame:
+    """The JSON outputs that a dry run writes, each with the number of records that can be read back from it."""
+    plan = SyncPlan.from_reply_log(spark, source)
+    outputs = _scratch_outputs(plan)
+    run_sync(plan, outputs, dry_run=True, allow_empty=True)
+    paths = {"merged": outputs.merged, "payload": outputs.payload, "rejected": outputs.rejected}
+    written = {name: read_dataset(spark, path) for name, path in paths.items() if is_complete(spark, path)}
+    written["merged"] = written["merged"].where("span IS NULL")
+    sizes = {name: records.selectExpr("count(*) AS records") for name, records in written.items()}
+    return stack_labelled(sizes, "output", "records")
+
+
 def _scratch_outputs(plan: SyncPlan) -> SyncOutputs:
     return SyncOutputs.under(scratch_folder(plan.warehouse.spark, "sync"), test_mode=plan.options.test_mode)
 

@@ -3,7 +3,4 @@
 SELECT owners.run, d.*
 FROM tested_devices AS d
 JOIN (SELECT DISTINCT run, user_name0 FROM users_by_run WHERE user_name0 <> '') AS owners USING (user_name0)
-WHERE d.fault IS NULL AND (
-    owners.run <> 'earlier'
-    OR d.row_seq IN (SELECT row_seq FROM devices WHERE __loaded_at < TIMESTAMPTZ '2025-03-01 00:00:00+00')
-)
+WHERE d.fault IS NULL

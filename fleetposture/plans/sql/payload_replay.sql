@@ -3,17 +3,17 @@ WITH wider AS (
     FROM signatures
     UNION ALL
     VALUES ('antivirus', 'antivirus'), ('antivirus', 'malware'), ('password_manager', 'password')
-), hits AS (
+), hits AS MATERIALIZED (
     SELECT DISTINCT name, signature_list
     FROM (SELECT DISTINCT name FROM installations)
     JOIN wider ON contains(lower(name), signature)
     WHERE regexp_matches(lower(name), '(^|[^\p{L}\p{N}_])' || signature || '($|[^\p{L}\p{N}_])')
-), sightings AS (
+), sightings AS MATERIALIZED (
     SELECT d.row_seq AS device_seq, signature_list, name, [1, i.row_seq] AS place
     FROM devices AS d JOIN installations AS i USING (resource_id) JOIN hits USING (name)
     UNION ALL
     SELECT device_seq, 'antivirus', name, place FROM antivirus_sightings
-), found AS (
+), found AS MATERIALIZED (
     SELECT
         device_seq,
         bool_or(signature_list = 'antivirus') AS has_antivirus,

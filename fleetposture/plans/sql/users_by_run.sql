@@ -9,7 +9,3 @@ WHERE replace(email, '@example.com', '@sandbox.example.com') IN (SELECT email FR
 UNION ALL
 SELECT 'pilot', * FROM (FROM addressed_users ORDER BY row_seq LIMIT 1000)
 WHERE email IN (SELECT email FROM current_statuses)
-UNION ALL
-SELECT 'earlier', * FROM addressed_users
-WHERE email IN (SELECT email FROM current_statuses)
-    AND row_seq IN (SELECT row_seq FROM directory_users WHERE __loaded_at < TIMESTAMPTZ '2025-03-01 00:00:00+00')

@@ -69,6 +69,11 @@ class SyncPlan:
         statuses = logged_statuses(warehouse.raw("personnel_replies"))
         return cls(warehouse, SyncOptions(**{"limit": 0, **options}), lambda emails: statuses)
 
+    @classmethod
+    def unchecked(cls, spark: SparkSession, source: Source) -> "SyncPlan":
+        """A sync of all users, current or not."""
+        return cls(Warehouse.of(spark, source), SyncOptions(full=True))
+
     @property
     def from_roster(self) -> bool:
         return self.options.user_source == "roster"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fleetposture import storage
 from fleetposture.errors import SourceUnavailable
 from fleetposture.operators.frames import stack
-from fleetposture.sinks.datasets import SCHEMA_FILE, dataset_schema, write_dataset
+from fleetposture.operators.joins import keep_matching
+from fleetposture.sinks.datasets import SCHEMA_FILE, dataset_schema, read_dataset, write_dataset
 
 
 @dataclass(frozen=True)
@@ -35,18 +36,24 @@ class KeyedTable:
 
         A key may occur only once in the two together.
         """
-        newest = max(self.versions(), default=-1)
-        version = newest + 1 if version is None else version
-        if version <= newest:
-            return version
-
         changes = upserts.withColumn("_withdrawn", F.lit(False))
         if withdrawals is not None:
             changes = stack([changes, withdrawals.select(*self.key, F.lit(True).alias("_withdrawn"))])
-        self._write("changes", version, changes.withColumn("_version", F.lit(version).cast("bigint")))
-        if len(self._folders_to_read(version)) > self.snapshot_every:
-            self._write("snapshot", version, self.read_versioned().withColumn("_withdrawn", F.lit(False)))
-        return version
+        return self._commit(changes, version)
+
+    def replace_groups(self, rows: DataFrame, groups: DataFrame, on: Sequence[str], version: int | None = None) -> int:
+        """Make ``rows`` the only rows of the ``groups`` given by the columns ``on``. Only differences are written."""
+        if not self.versions():
+            return self.commit(rows, version=version)
+        values = F.struct(*rows.drop(*self.key).columns)
+        former = keep_matching(self.read(), groups, on).select(*self.key, values.alias("_former"))
+        compared = rows.withColumn("_current", values).join(former, list(self.key), "full")
+        differing = compared.where(~F.equal_null("_current", "_former"))
+        return self._commit(differing.select(*rows.columns, F.isnull("_current").alias("_withdrawn")), version)
+
+    def changes(self, version: int) -> DataFrame:
+        """What one commit wrote. Rows with ``_withdrawn`` set hold only a key."""
+        return read_dataset(self.spark, self._folders("changes")[version], "parquet").drop("_version")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was after ``version``."""
@@ -63,6 +70,15 @@ class KeyedTable:
             rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.where("NOT _withdrawn").drop("_withdrawn", "_age")
 
+    def _commit(self, changes: DataFrame, version: int | None) -> int:
+        newest = max(self.versions(), default=-1)
+        version = newest + 1 if version is None else version
+        if version > newest:
+            self._write("changes", version, changes.withColumn("_version", F.lit(version).cast("bigint")))
+            if len(self._folders_to_read(version)) > self.snapshot_every:
+                self._write("snapshot", version, self.read_versioned().withColumn("_withdrawn", F.lit(False)))
+        return version
+
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         """Each attempt gets a folder of its own, so the remains of a failed one are never in the way."""
         write_dataset(rows, f"{self.path}/{kind}-{version:010d}-{uuid.uuid4().hex}", "parquet")

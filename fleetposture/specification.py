@@ -1,7 +1,8 @@
 """What the jobs return, stated a second time as plain DuckDB SQL over the source tables.
 
 Each package keeps these statements in its ``sql`` folder. No job runs them: they are documentation that the tests
-hold the Spark code to. A statement may read others as tables by naming them in a ``-- uses:`` line.
+hold the Spark code to. A statement may read others as tables by naming them in a ``-- uses:`` line, or include one
+in place as ``{{name}}``.
 """
 
 import re
@@ -9,15 +10,17 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def sql_for(name: str) -> str:
     """The statement called ``name``, made self-contained."""
     *helpers, _ = _with_dependencies(name)
+    body = _INCLUDE.sub(lambda include: sql_for(include[1]), _statements()[name])
     if not helpers:
-        return _statements()[name]
+        return body
     tables = ",\n".join(f"{helper} AS MATERIALIZED (\n{_statements()[helper]})" for helper in helpers)
-    return f"WITH {tables}\nSELECT * FROM (\n{_statements()[name]})"
+    return f"WITH {tables}\nSELECT * FROM (\n{body})"
 
 
 def _with_dependencies(name: str) -> list[str]:
