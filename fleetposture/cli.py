@@ -1,0 +1,270 @@
+"""The command line: ``python -m fleetposture --help``."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
+from fractions import Fraction
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from fleetposture.errors import FleetPostureError, SourceUnavailable
+from fleetposture.mining import baskets, machines, predictions
+from fleetposture.plans import diagnostics, rehearsals, stages
+from fleetposture.plans.gates import valid
+from fleetposture.plans.job import SyncOutputs, run_sync
+from fleetposture.plans.register import open_register, register_entries, with_change
+from fleetposture.plans.replay import replay_archive
+from fleetposture.plans.sync import PILOT_USERS, SyncOptions, SyncPlan
+from fleetposture.remote.personnel import ask_statuses
+from fleetposture.reports import (
+    audits,
+    compliance,
+    data_quality,
+    estimates,
+    history,
+    inventory,
+    ownership,
+    rule_reviews,
+    signals,
+    software,
+)
+from fleetposture.session import build_session
+from fleetposture.sinks.datasets import write_dataset
+from fleetposture.sinks.export import DEFAULT_EXPORT_ROWS, export_table
+from fleetposture.site_config import SiteConfig
+from fleetposture.sources import Location, Warehouse, csv_files, previews
+from fleetposture.sources.cleaning import missing_columns
+from fleetposture.sources.layout import STANDARD_COLUMNS
+from fleetposture.sources.statements import run_statement
+from fleetposture.streaming.feeds import read_feed
+from fleetposture.streaming.protection import BothOff, DailyAntivirusStates, ProtectionLossAlerts
+from fleetposture.streaming.register import LiveRegister
+from fleetposture.streaming.software import InventoryIngest, SoftwareCatalogue
+from fleetposture.streaming.updates import LatestUpdateSetting, ReportingSpells
+
+log = logging.getLogger(__name__)
+
+STREAM_JOBS = {
+    "register": LiveRegister,
+    "ingest": InventoryIngest,
+    "catalogue": SoftwareCatalogue,
+    "update-settings": LatestUpdateSetting,
+    "spells": ReportingSpells,
+    "antivirus-counts": DailyAntivirusStates,
+    "protection-loss": ProtectionLossAlerts,
+    "both-off": BothOff,
+}
+
+_REPORT_MODULES = (
+    audits, baskets, compliance, csv_files, data_quality, diagnostics, estimates, history, inventory, machines,
+    ownership, predictions, previews, rehearsals, rule_reviews, signals, software, stages,
+)
+
+# How the text of a report's parameter is read, by the type of its default.
+_PARAMETER_READERS: dict[type, Callable[[str], object]] = {
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+    datetime: lambda text: _in_utc_unless_zoned(datetime.fromisoformat(text)),
+    timedelta: lambda text: timedelta(days=float(text)),
+    **{kind: kind for kind in (str, int, float, Fraction)},
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("fleetposture").setLevel(logging.DEBUG if arguments.debug else logging.INFO)
+    try:
+        site = SiteConfig.load(arguments.config) if arguments.config else SiteConfig()
+        site = replace(site, folder=arguments.folder or site.folder)
+        log.debug("Settings: %s", site)
+        arguments.run(arguments, site, site.warehouse(build_session(arguments.master)))
+    except FleetPostureError as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def available_reports() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that need nothing but a session and a source, by name."""
+
+    def needs(function: Callable) -> list[str]:
+        parameters = inspect.signature(function).parameters.values()
+        return [p.name for p in parameters if p.default is p.empty and p.kind is not p.VAR_KEYWORD]
+
+    functions = (entry for module in _REPORT_MODULES for entry in inspect.getmembers(module, inspect.isfunction))
+    return {name: f for name, f in functions if not name.startswith("_") and needs(f) == ["spark", "source"]}
+
+
+def _sync(arguments: argparse.Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
+    spark = warehouse.spark
+    if arguments.roster_files:
+        warehouse = warehouse.with_tables(csv_files=csv_files.read_files(spark, arguments.roster_files, "roster"))
+    options = {
+        "user_source": "roster" if arguments.roster_files else arguments.users,
+        **{name: getattr(arguments, name) for name in ("limit", "full", "test_mode", "sandbox")},
+    }
+    if arguments.reply_log:
+        plan = SyncPlan.from_reply_log(spark, warehouse, **options)
+    else:
+        check = partial(ask_statuses, service=site.service) if site.service else None
+        plan = SyncPlan(warehouse, SyncOptions(**options), check)
+
+    outputs = SyncOutputs.under(arguments.output, test_mode=arguments.test_mode, stamp=arguments.resume)
+    chosen = {"merged": arguments.output_raw, "payload": arguments.output_payload, "rejected": arguments.output_rejected}
+    outputs = replace(outputs, **{name: path for name, path in chosen.items() if path})
+    report = run_sync(plan, outputs, site.service, dry_run=arguments.dry_run, resume=bool(arguments.resume))
+
+    if arguments.register:
+        register = open_register(spark, arguments.register)
+        version = register.commit(register_entries(valid(report.records)))
+        log.info("Register: %s", dict(with_change(register, version).groupBy("change").count().collect()))
+
+
+def _check(arguments: argparse.Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
+    required = {"directory_users": True, "devices": True} | {entry.label: entry.required for entry in warehouse.registry}
+    failed = []
+    for name in required:
+        try:
+            missing = missing_columns(warehouse.raw(name), STANDARD_COLUMNS[name])
+            print(f"OK    {name}" + (f" (read as null: {', '.join(missing)})" if missing else ""))
+        except SourceUnavailable as error:
+            print(f"{'FAIL' if required[name] else 'SKIP'}  {error}")
+            failed += [name] if required[name] else []
+    if failed:
+        raise SourceUnavailable(f"A sync cannot run without {', '.join(failed)}")
+
+
+def _export(arguments: argparse.Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
+    table = arguments.table
+    if "." in table or warehouse.location(table) is None:
+        warehouse = warehouse.with_tables(**{table: Location(table)})
+    export_table(warehouse, table, arguments.limit, arguments.output)
+
+
+def _sql(arguments: argparse.Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
+    rows = run_statement(warehouse.spark, arguments.statement, catalog=arguments.catalog, schema=arguments.schema)
+    _emit(rows, arguments)
+
+
+def _replay(arguments: argparse.Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
+    records = replay_archive(warehouse.spark, arguments.archive, arguments.output, site.policy)
+    log.info("Wrote %d records to %s", records.count(), arguments.output)
+
+
+def _report(arguments: argparse.Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
+    report = available_reports()[arguments.name]
+    parameters = inspect.signature(report).parameters
+    values = {}
+    for name, text in arguments.set:
+        try:
+            values[name] = _PARAMETER_READERS[type(parameters[name].default)](text)
+        except (KeyError, ValueError) as error:
+            raise FleetPostureError(f"{arguments.name} cannot take {name}={text}") from error
+    _emit(report(warehouse.spark, warehouse, **values), arguments)
+
+
+def _stream(arguments: argparse.Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
+    job = STREAM_JOBS[arguments.job](warehouse, arguments.state)
+    folders = dict(arguments.feed)
+    if set(folders) != set(job.feeds):
+        raise FleetPostureError(f"{arguments.job} needs a --feed for exactly these tables: {', '.join(job.feeds)}")
+    streams = (read_feed(warehouse.spark, label, folders[label], arguments.files_per_batch) for label in job.feeds)
+    job.start(*streams, every=arguments.every).awaitTermination()
+    _emit(job.result(), arguments)
+
+
+def _emit(rows: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        log.info("Wrote %d rows to %s", write_dataset(rows, arguments.output, arguments.format), arguments.output)
+    else:
+        rows.show()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="fleetposture", description="Device-compliance records and fleet reports.")
+    parser.add_argument("--config", metavar="FILE", help="TOML file with table locations, policy and service")
+    parser.add_argument("--folder", help="folder that holds each table as <name>.parquet")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets one")
+    parser.add_argument("--debug", action="store_true", help="log the settings in effect")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, purpose: str, **details) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=purpose, description=purpose, **details)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", metavar="PATH", help="write all rows here instead of showing the first few")
+    result.add_argument("--format", choices=("json", "parquet"), default="parquet")
+
+    _add_sync_options(command("sync", _sync, "build, gate, write and deliver the compliance records"))
+    command("check", _check, "see whether every source table can be read")
+
+    export = command("export", _export, "write a table as JSON")
+    export.add_argument("table", help="a source table, or any catalog table")
+    export.add_argument("--limit", type=_count, default=DEFAULT_EXPORT_ROWS, help="0 for all (default: %(default)s)")
+    export.add_argument("--output", metavar="PATH", help="default: output/<table>_<time>.json")
+
+    sql = command("sql", _sql, "run a statement and give its result as text records", parents=[result])
+    sql.add_argument("statement")
+    sql.add_argument("--catalog")
+    sql.add_argument("--schema")
+
+    replay = command("replay", _replay, "rebuild a payload from a run's merged records under the current policy")
+    replay.add_argument("archive")
+    replay.add_argument("--output", metavar="PATH", required=True)
+
+    reports = dict(sorted(available_reports().items()))
+    listing = "\n".join(f"  {name}\n      {inspect.getdoc(report).splitlines()[0]}" for name, report in reports.items())
+    report = command(
+        "report", _report, "compute one report",
+        parents=[result], epilog=f"reports:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    report.add_argument("name", choices=reports, metavar="NAME")
+    report.add_argument("--set", type=_assignment, action="append", default=[], metavar="PARAMETER=VALUE")
+
+    stream = command("stream", _stream, "keep a result current as inventory files land", parents=[result])
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--feed", type=_assignment, action="append", required=True, metavar="TABLE=FOLDER")
+    stream.add_argument("--state", metavar="FOLDER", required=True, help="where the job keeps its checkpoint and tables")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; by default it stops once caught up")
+    stream.add_argument("--files-per-batch", type=_count, metavar="N")
+    return parser
+
+
+def _add_sync_options(sync: argparse.ArgumentParser) -> None:
+    sync.add_argument("--users", choices=("directory", "roster"), default="directory", help="where the users come from")
+    sync.add_argument("--roster-files", metavar="PATH", help="take the users from these CSV files")
+    sync.add_argument("--limit", type=_count, default=PILOT_USERS, help="first N users, 0 for all (default: %(default)s)")
+    sync.add_argument("--full", action="store_true", help="all users, whatever the limit")
+    sync.add_argument("--test-mode", action="store_true", help="force the monitored controls to pass")
+    sync.add_argument("--sandbox", action="store_true", help="use the sandbox email domain")
+    sync.add_argument("--dry-run", action="store_true", help="do everything but deliver")
+    sync.add_argument("--reply-log", action="store_true", help="read statuses from personnel_replies instead of asking")
+    sync.add_argument("--output", metavar="FOLDER", default="output", help="default: %(default)s")
+    sync.add_argument("--output-raw", metavar="PATH")
+    sync.add_argument("--output-payload", metavar="PATH")
+    sync.add_argument("--output-rejected", metavar="PATH")
+    sync.add_argument("--resume", metavar="STAMP", help="finish the run whose outputs carry this time stamp")
+    sync.add_argument("--register", metavar="PATH", help="also upsert the valid records into this register")
+
+
+def _count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text!r} is not a count")
+    return int(text)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
+    return name, value
+
+
+def _in_utc_unless_zoned(moment: datetime) -> datetime:
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -53,7 +53,7 @@ def whole_number(text: ColumnOrName) -> Column:
 
 def contains_any(text: ColumnOrName, parts: Iterable[str]) -> Column:
     """Whether ``text`` contains one of ``parts`` anywhere, ignoring case. Null is false."""
-    return _search(text, _one_of(parts))
+    return _search(text, parts)
 
 
 def contains_word(text: ColumnOrName, words: Iterable[str]) -> Column:
@@ -61,13 +61,11 @@ def contains_word(text: ColumnOrName, words: Iterable[str]) -> Column:
 
     Short signatures would otherwise hit unrelated names: ``eset`` is part of ``Preset Editor``. Null is false.
     """
-    return _search(text, rf"(?:\A|{_NOT_WORD}){_one_of(words)}(?:\z|{_NOT_WORD})")
+    return _search(text, words, before=rf"(?:\A|{_NOT_WORD})", after=rf"(?:\z|{_NOT_WORD})")
 
 
-def _one_of(words: Iterable[str]) -> str:
-    escaped = [re.escape(word.lower()) for word in words]
-    return f"(?:{'|'.join(escaped)})" if escaped else "(?!)"
-
-
-def _search(text: ColumnOrName, pattern: str) -> Column:
-    return F.coalesce(F.regexp_like(F.lower(text), F.lit(pattern)), F.lit(False))
+def _search(text: ColumnOrName, needles: Iterable[str], before: str = "", after: str = "") -> Column:
+    choices = "|".join(re.escape(needle.lower()) for needle in needles)
+    if not choices:
+        return F.lit(False)
+    return F.coalesce(F.regexp_like(F.lower(text), F.lit(f"{before}(?:{choices}){after}")), F.lit(False))

@@ -22,9 +22,9 @@ log = logging.getLogger(__name__)
 LISTED_ANTIVIRUS_STATES = 30
 
 
-def stage_counts(plan: SyncPlan, pairs: DataFrame, gated: DataFrame) -> DataFrame:
+def stage_counts(plan: SyncPlan, gated_pairs: DataFrame) -> DataFrame:
     """A ``metric`` and its ``total`` for every stage of a sync, zero where nothing counts."""
-    prefixed = scope.has_name_prefix(plan.options.policy.device_name_prefixes)
+    prefixed = scope.has_name_prefix(plan.warehouse.policy.device_name_prefixes)
     stages = [
         plan.users.selectExpr("count(*) AS users_read"),
         plan.active_users.selectExpr("count(*) AS users_active"),
@@ -34,8 +34,8 @@ def stage_counts(plan: SyncPlan, pairs: DataFrame, gated: DataFrame) -> DataFram
             F.count_if(prefixed).alias("devices_unmatched"),
         ),
         # Every row in scope was counted as unmatched above; each machine that is paired takes one off again.
-        pairs.select(machine_key()).distinct().selectExpr("-count(*) AS devices_unmatched"),
-        gated.selectExpr(
+        gated_pairs.select(machine_key()).distinct().selectExpr("-count(*) AS devices_unmatched"),
+        gated_pairs.selectExpr(
             "count(*) AS records_assembled",
             *(f"count_if(rejection_reason = '{reason}') AS {reason}" for reason in REJECTION_REASONS),
             "count_if(rejection_reason IS NULL) AS records_valid",
@@ -71,8 +71,7 @@ def most_common_states(states: DataFrame, listed: int = LISTED_ANTIVIRUS_STATES)
 def run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every row of a full sync, without building its records."""
     plan = SyncPlan.from_reply_log(spark, source)
-    verdicts = plan.verdicts((), "resource_id", "device_name")
-    return stage_counts(plan, verdicts, verdicts)
+    return stage_counts(plan, plan.verdicts((), "resource_id", "device_name"))
 
 
 def personnel_funnel(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,14 +88,14 @@ def personnel_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
 def av_state_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Every antivirus product and state code in scope, with the overall number of groups and rows."""
-    states = antivirus_states(SyncPlan.from_reply_log(spark, source))
+    states = antivirus_states(SyncPlan.from_reply_log(spark, source).read_once())
     totals = states.selectExpr("struct(count(*) AS total_groups, sum(row_count) AS total_rows)").scalar()
     return states.withColumn("totals", totals).select(*states.columns, "totals.*")
 
 
 def av_state_top_k(spark: SparkSession, source: Source, listed: int = LISTED_ANTIVIRUS_STATES) -> DataFrame:
     """The most common antivirus products and state codes, for checking that the codes are understood."""
-    return most_common_states(antivirus_states(SyncPlan.from_reply_log(spark, source)), listed)
+    return most_common_states(antivirus_states(SyncPlan.from_reply_log(spark, source).read_once()), listed)
 
 
 def external_id_collisions(spark: SparkSession, source: Source) -> DataFrame:
@@ -117,7 +116,7 @@ def external_id_collisions(spark: SparkSession, source: Source) -> DataFrame:
 
 def registry_load(spark: SparkSession, source: Source) -> DataFrame:
     """For each registered table, whether it is loaded, empty or absent for the devices in scope, and its size."""
-    plan = SyncPlan.from_reply_log(spark, source)
+    plan = SyncPlan.from_reply_log(spark, source).read_once()
     present = {label: table for label, table in plan.warehouse.inventory().items() if table is not None}
     sizes = (
         stack_labelled(present, "label", "resource_id")
@@ -159,7 +158,7 @@ def device_exclusion_reasons(spark: SparkSession, source: Source) -> DataFrame:
     reason = F.coalesce(
         F.when(F.isnull("spelled_alike"), owner_fault),
         *(F.when(~scope.passes(test), test) for test in scope.ELIGIBILITY),
-        F.when(~scope.has_name_prefix(plan.options.policy.device_name_prefixes), "name_prefix"),
+        F.when(~scope.has_name_prefix(plan.warehouse.policy.device_name_prefixes), "name_prefix"),
         F.lit("unmatched"),
     )
     return devices.select("device_seq", "resource_id", reason.alias("reason"))

@@ -84,34 +84,33 @@ def write_outputs(plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool = F
         if storage.exists(spark, path):
             raise OutputExists(f"{path} already exists")
 
-    inventory, pairs = side_by_side(spark, plan.warehouse.inventory, lambda: plan.stored_pairs)
+    inventory, pairs = side_by_side(spark, plan.warehouse.inventory, lambda: plan.gated_pairs)
     if not allow_empty and pairs.isEmpty():
         if plan.active_users.isEmpty():
             raise NothingToSync("No users remain: check the user source and the personnel service")
         raise NothingToSync("No records result: check that user and machine names agree with the devices table")
 
-    def payload_and_counts() -> dict[str, int]:
-        gated = plan.gated
-        *_, counts = side_by_side(
-            spark,
-            lambda: write_payload(plan.payload, outputs.payload),
-            lambda: quarantine(gated, outputs.rejected),
-            lambda: stage_counts(plan, pairs, gated).collect(),
-        )
-        return dict(counts)
+    def write_records() -> DataFrame:
+        gated = storage.materialize(plan.records(pairs), "records")
+        side_by_side(spark, lambda: write_payload(gated, outputs.payload), lambda: quarantine(gated, outputs.rejected))
+        return gated
 
     def common_states() -> list[Row]:
         has_table = inventory.get("antivirus_product") is not None
         return most_common_states(antivirus_states(plan)).collect() if has_table else []
 
-    counts, _, states = side_by_side(
-        spark, payload_and_counts, lambda: write_dataset(plan.merged, outputs.merged), common_states
+    records, _, counts, states = side_by_side(
+        spark,
+        write_records,
+        lambda: write_dataset(plan.merged(pairs), outputs.merged),
+        lambda: dict(stage_counts(plan, pairs).collect()),
+        common_states,
     )
     log.info("Wrote merged records to %s and the payload to %s", outputs.merged, outputs.payload)
     log.info("Counts per stage: %s", counts)
     for state in states:
         log.info("Antivirus %(display_name)r in state %(product_state)s (%(decoded)s): %(row_count)d", state.asDict())
-    return SyncReport(plan.gated, counts, states)
+    return SyncReport(records, counts, states)
 
 
 def write_payload(records: DataFrame, path: str) -> int:

@@ -93,8 +93,9 @@ def address_sandbox(features: DataFrame, domain: str) -> DataFrame:
 
 
 def as_records(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``keys`` followed by the record's fields."""
-    return features.selectExpr(*keys, *(f"{value} AS {field}" for field, value in RECORD.items()))
+    """``keys``, the record's fields, and the ``rejection_reason`` of pairs that have been gated."""
+    verdict = ["rejection_reason"] if "rejection_reason" in features.columns else []
+    return features.selectExpr(*keys, *(f"{value} AS {field}" for field, value in RECORD.items()), *verdict)
 
 
 def record_json() -> Column:

@@ -4,6 +4,7 @@ A user row is its key plus the source's columns prefixed with ``user__``. The ke
 account, and ``file_seq`` with ``line_no`` for a roster line; either sorts in input order.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ from fleetposture.sources.csv_files import ROSTER_HEADERS, files_of_kind, roster
 DIRECTORY_KEY = ("user_seq",)
 ROSTER_KEY = ("file_seq", "line_no")
 
+# What Spark's CSV reader calls a column without a header.
+_UNNAMED_COLUMN = re.compile(r"_c[0-9]+")
+
 PersonnelCheck = Callable[[DataFrame], DataFrame]
 """Takes distinct values of ``email`` and gives their ``status`` and ``lookup_error``. It may omit unknown people."""
 
@@ -29,7 +33,13 @@ def directory_users(warehouse: Warehouse) -> DataFrame:
 
 
 def roster_users(warehouse: Warehouse) -> DataFrame:
-    return roster_rows(files_of_kind(warehouse, "roster")).selectExpr(*ROSTER_KEY, *prefixed(ROSTER_HEADERS, USER))
+    """The table ``roster`` if the warehouse names one, in any format, or else the landed roster files."""
+    if "roster" not in warehouse.locations:
+        lines = roster_rows(files_of_kind(warehouse, "roster"))
+        return lines.selectExpr(*ROSTER_KEY, *prefixed(ROSTER_HEADERS, USER))
+    sheet = warehouse.table("roster")
+    headed = (name for name in sheet.drop("row_seq").columns if not _UNNAMED_COLUMN.fullmatch(name))
+    return sheet.selectExpr("0L AS file_seq", "row_seq AS line_no", *prefixed(headed, USER))
 
 
 def with_status(users: DataFrame, check: PersonnelCheck, sandbox_of: str | None = None) -> DataFrame:

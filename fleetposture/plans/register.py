@@ -11,7 +11,7 @@ from fleetposture.plans.payload import RECORD_FIELDS, outline, record_json
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.sinks.keyed_table import KeyedTable
 from fleetposture.sources import Source, Warehouse
-from fleetposture.storage import scratch_folder
+from fleetposture.storage import materialize, scratch_folder
 
 # The snapshot that comparisons look back to unless they are given another.
 EARLIER_SNAPSHOT = datetime(2025, 3, 1, tzinfo=UTC)
@@ -23,9 +23,9 @@ def open_register(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["externalId"])
 
 
-def register_entries(gated: DataFrame) -> DataFrame:
-    """The valid records, each with a ``digest`` so that runs can be compared without shuffling whole records."""
-    return valid(gated).selectExpr(*RECORD_FIELDS).withColumn("digest", F.sha2(record_json(), 256))
+def register_entries(records: DataFrame) -> DataFrame:
+    """Valid ``records``, each with a ``digest`` so that runs can be compared without shuffling whole records."""
+    return records.selectExpr(*RECORD_FIELDS).withColumn("digest", F.sha2(record_json(), 256))
 
 
 def with_change(register: KeyedTable, version: int) -> DataFrame:
@@ -49,9 +49,14 @@ def device_register_upsert(spark: SparkSession, source: Source, earlier: datetim
     """Upsert into a new register the sync as of ``earlier`` and then today's, and show what the second changed."""
     warehouse = Warehouse.of(spark, source)
     register = open_register(spark, scratch_folder(spark, "register"))
+
+    def entries_of(snapshot: Warehouse) -> DataFrame:
+        plan = SyncPlan.from_reply_log(spark, snapshot)
+        return register_entries(plan.records(valid(plan.gated_pairs)))
+
     _, latest = side_by_side(
         spark,
-        lambda: register.commit(register_entries(SyncPlan.from_reply_log(spark, warehouse.as_of(earlier)).gated)),
-        lambda: register_entries(SyncPlan.from_reply_log(spark, warehouse).gated),
+        lambda: register.commit(entries_of(warehouse.as_of(earlier))),
+        lambda: materialize(entries_of(warehouse), "records"),
     )
     return with_change(register, register.commit(latest)).selectExpr(*REGISTER_OUTLINE, "change")

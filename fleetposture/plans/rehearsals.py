@@ -21,7 +21,7 @@ from fleetposture.remote.service import ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, Interruption, StoringReceiver, stored_records
 from fleetposture.sinks.datasets import is_complete, read_dataset
 from fleetposture.sources import Source, Warehouse
-from fleetposture.storage import scratch_folder
+from fleetposture.storage import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,8 @@ def device_sync_restart(spark: SparkSession, source: Source) -> DataFrame:
         log.info("The first run stopped during its delivery")
 
     run_sync(SyncPlan.from_reply_log(spark, source), outputs, service, resume=True)
-    return stored_records(spark, receiver, plan.payload.selectExpr(*RECORD_FIELDS).schema).selectExpr(*REGISTER_OUTLINE)
+    schema = first_run.records.selectExpr(*RECORD_FIELDS).schema
+    return stored_records(spark, receiver, schema).selectExpr(*REGISTER_OUTLINE)
 
 
 def stopping_midway(service: ComplianceService, records: int) -> ComplianceService:
@@ -87,15 +88,17 @@ def stopping_midway(service: ComplianceService, records: int) -> ComplianceServi
 def device_payload(spark: SparkSession, source: Source) -> DataFrame:
     """The whole record of every user-device pair before the gates, also written as JSON."""
     plan = SyncPlan.from_reply_log(spark, source)
-    write_payload(plan.payload, _scratch_outputs(plan).payload)
-    return plan.payload
+    records = materialize(plan.records(plan.stored_pairs), "records")
+    write_payload(records, _scratch_outputs(plan).payload)
+    return records
 
 
 def rejected_records(spark: SparkSession, source: Source) -> DataFrame:
     """The records that cannot be delivered safely, whole and with their reason, as read from the quarantine."""
     plan = SyncPlan.from_reply_log(spark, source)
     path = _scratch_outputs(plan).rejected
-    return read_dataset(spark, path) if quarantine(plan.gated, path) else rejected(plan.gated)
+    records = materialize(plan.records(rejected(plan.gated_pairs)), "records")
+    return read_dataset(spark, path) if quarantine(records, path) else records
 
 
 def output_sizes(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,6 @@
 """Rebuilding a run's payload from its merged records, for example to see what longer signature lists would find."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,14 @@ from fleetposture.plans.archive import archived_inventory, archived_pairs, recor
 from fleetposture.plans.job import SyncOutputs, write_payload
 from fleetposture.plans.payload import PAYLOAD_TABLES, as_records, outline, record_features
 from fleetposture.plans.sync import SyncPlan
-from fleetposture.policy import ANTIVIRUS_SIGNATURES, DEFAULT_POLICY, PASSWORD_MANAGER_SIGNATURES, Policy
+from fleetposture.policy import Policy
 from fleetposture.sinks.datasets import read_dataset, write_dataset
 from fleetposture.sources import Source
 from fleetposture.storage import materialize, scratch_folder
 
-# The brand names, plus the generic words that products of unlisted vendors tend to carry.
-WIDER_POLICY = replace(
-    DEFAULT_POLICY,
-    antivirus_signatures=(*ANTIVIRUS_SIGNATURES, "antivirus", "malware"),
-    password_manager_signatures=(*PASSWORD_MANAGER_SIGNATURES, "password"),
-)
+# Generic words that the products of unlisted vendors tend to carry.
+MORE_ANTIVIRUS_SIGNATURES = ("antivirus", "malware")
+MORE_PASSWORD_MANAGER_SIGNATURES = ("password",)
 
 
 def replay_archive(spark: SparkSession, merged_path: str, payload_path: str, policy: Policy) -> DataFrame:
@@ -33,11 +31,22 @@ def replay_archive(spark: SparkSession, merged_path: str, payload_path: str, pol
     return records
 
 
-def payload_replay(spark: SparkSession, source: Source, policy: Policy = WIDER_POLICY) -> DataFrame:
-    """Archive a full sync, replay the archive under ``policy`` and show each record's flags and security apps."""
+def payload_replay(
+    spark: SparkSession,
+    source: Source,
+    more_antivirus: Sequence[str] = MORE_ANTIVIRUS_SIGNATURES,
+    more_password_managers: Sequence[str] = MORE_PASSWORD_MANAGER_SIGNATURES,
+) -> DataFrame:
+    """Archive a full sync, replay it with more signatures, and show each record's flags and security apps."""
     plan = SyncPlan.from_reply_log(spark, source)
+    usual = plan.warehouse.policy
+    policy = replace(
+        usual,
+        antivirus_signatures=(*usual.antivirus_signatures, *more_antivirus),
+        password_manager_signatures=(*usual.password_manager_signatures, *more_password_managers),
+    )
     outputs = SyncOutputs.under(scratch_folder(spark, "replay"))
-    write_dataset(plan.merged, outputs.merged)
+    write_dataset(plan.merged(plan.stored_pairs), outputs.merged)
     return replay_archive(spark, outputs.merged, outputs.payload, policy).selectExpr(
         *plan.record_key,
         *outline("personnel_id", "external_id"),

@@ -1,5 +1,7 @@
 """Each stage of a full sync as a table of its own, for tracing where a user or a device went."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from fleetposture.functions.signals import SIGNALS
 from fleetposture.operators.joins import keep_matching
 from fleetposture.plans import gates, matching, scope
 from fleetposture.plans.archive import merge_inventory
-from fleetposture.plans.payload import address_sandbox, as_records, with_features
+from fleetposture.plans.payload import address_sandbox, with_features
 from fleetposture.plans.sync import PILOT_USERS, SyncPlan
 from fleetposture.sources import Source, Warehouse
 
@@ -18,13 +20,13 @@ _DEVICE = ("device_seq", "resource_id", "device_name", "user_name")
 
 def limit_users(spark: SparkSession, source: Source, limit: int = PILOT_USERS) -> DataFrame:
     """The accounts that a pilot covers, before the personnel check."""
-    users = SyncPlan.from_reply_log(spark, source, limit=limit).users
+    users = SyncPlan.from_reply_log(spark, source, limit=limit).read_once().users
     return users.select("user_seq", F.col("user__user_name0").alias("user_name"), email(USER).alias("email"))
 
 
 def active_personnel(spark: SparkSession, source: Source) -> DataFrame:
     """The directory accounts of current employees and contractors."""
-    users = SyncPlan.from_reply_log(spark, source).active_users
+    users = SyncPlan.from_reply_log(spark, source).read_once().active_users
     return users.selectExpr("user_seq", "user__user_name0 AS user_name", "email", "status")
 
 
@@ -33,26 +35,27 @@ def eligible_devices(spark: SparkSession, source: Source) -> DataFrame:
     return scope.all_devices(Warehouse.of(spark, source)).where(scope.passes(*scope.ELIGIBILITY)).select(*_DEVICE)
 
 
-def device_name_prefix(spark: SparkSession, source: Source, **options) -> DataFrame:
+def device_name_prefix(spark: SparkSession, source: Source) -> DataFrame:
     """The devices whose name marks them as ours, whatever else they are."""
-    plan = SyncPlan.from_reply_log(spark, source, **options)
-    return plan.devices.where(scope.has_name_prefix(plan.options.policy.device_name_prefixes)).select(*_DEVICE)
+    plan = SyncPlan.from_reply_log(spark, source)
+    return plan.devices.where(scope.has_name_prefix(plan.warehouse.policy.device_name_prefixes)).select(*_DEVICE)
 
 
 def scope_by_names(spark: SparkSession, source: Source) -> DataFrame:
     """The devices last used by current personnel, before the eligibility and name tests."""
-    plan = SyncPlan.from_reply_log(spark, source)
+    plan = SyncPlan.from_reply_log(spark, source).read_once()
     return scope.last_used_by(plan.devices, plan.active_users).select(*_DEVICE)
 
 
-def scoped_devices(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """The personal workstations of current personnel. The option ``policy`` holds the name prefixes."""
-    return SyncPlan.from_reply_log(spark, source, **options).scoped_devices.select(*_DEVICE)
+def scoped_devices(spark: SparkSession, source: Source, prefixes: Sequence[str] | None = None) -> DataFrame:
+    """The personal workstations of current personnel whose name starts with one of the site's ``prefixes``."""
+    warehouse = Warehouse.of(spark, source).with_policy(device_name_prefixes=prefixes)
+    return SyncPlan.from_reply_log(spark, warehouse).read_once().scoped_devices.select(*_DEVICE)
 
 
 def scope_by_ids(spark: SparkSession, source: Source, label: str = "installed_software") -> DataFrame:
     """The cleaned rows of an inventory table that belong to a device in scope."""
-    plan = SyncPlan.from_reply_log(spark, source)
+    plan = SyncPlan.from_reply_log(spark, source).read_once()
     return keep_matching(plan.warehouse.table(label), plan.scoped_devices, "resource_id")
 
 
@@ -92,27 +95,29 @@ def attach_row_lists(spark: SparkSession, source: Source) -> DataFrame:
 
 def merged_records(spark: SparkSession, source: Source) -> DataFrame:
     """Each pair with its user, its device and all its inventory, as a run archives it."""
-    return SyncPlan.from_reply_log(spark, source).merged
+    plan = SyncPlan.from_reply_log(spark, source)
+    return plan.merged(plan.stored_pairs)
 
 
 def device_features(spark: SparkSession, source: Source) -> DataFrame:
     """Each pair's identity, signals and lists as flat columns, before they are shaped into a record."""
     signals = (f"{control}_{field}" for control, signal in SIGNALS.items() for field in signal())
     identity = ("personnel_id", *describe_device(DEVICE), "mac_address")
-    return SyncPlan.from_reply_log(spark, source).features.selectExpr(*_PAIR, *identity, *signals, "apps", "services")
+    plan = SyncPlan.from_reply_log(spark, source)
+    return plan.features(plan.stored_pairs).selectExpr(*_PAIR, *identity, *signals, "apps", "services")
 
 
 def override_passing(spark: SparkSession, source: Source) -> DataFrame:
     """The records of test mode alone: real people and machines, with the monitored controls forced to pass."""
     plan = SyncPlan.from_reply_log(spark, source, test_mode=True)
-    return as_records(plan.features, plan.record_key)
+    return plan.records(plan.stored_pairs)
 
 
-def override_domain(spark: SparkSession, source: Source, **options) -> DataFrame:
+def override_domain(spark: SparkSession, source: Source) -> DataFrame:
     """Each pair's personnel id before and after the sandbox rewrite. Ids left unchanged would reach real accounts."""
-    plan = SyncPlan.from_reply_log(spark, source, **options)
+    plan = SyncPlan.from_reply_log(spark, source)
     real = with_features(plan.pairs, controls=()).withColumn("real_id", F.col("personnel_id"))
-    rewritten = address_sandbox(real, plan.options.policy.email_domain)
+    rewritten = address_sandbox(real, plan.warehouse.policy.email_domain)
     return rewritten.selectExpr(*plan.record_key, "real_id", "personnel_id AS sandbox_id")
 
 

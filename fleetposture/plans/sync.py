@@ -2,17 +2,19 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetposture.concurrency import side_by_side
+from fleetposture.operators.frames import quoted
 from fleetposture.plans import people, scope
 from fleetposture.plans.archive import merge_pairs
 from fleetposture.plans.evidence import attach_evidence, tables_of
-from fleetposture.plans.gates import gate, gate_records
+from fleetposture.plans.gates import gate
 from fleetposture.plans.matching import pair_users
 from fleetposture.plans.payload import (
     PAYLOAD_TABLES,
@@ -22,7 +24,6 @@ from fleetposture.plans.payload import (
     record_features,
     with_features,
 )
-from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.remote.personnel import logged_statuses
 from fleetposture.sources import Source, Warehouse
 from fleetposture.storage import materialize
@@ -45,7 +46,6 @@ class SyncOptions:
     full: bool = False
     test_mode: bool = False
     sandbox: bool = False
-    policy: Policy = DEFAULT_POLICY
 
     def __post_init__(self) -> None:
         if self.user_source not in ("directory", "roster"):
@@ -56,11 +56,16 @@ class SyncOptions:
 
 @dataclass(frozen=True)
 class SyncPlan:
-    """A sync over ``warehouse``. Without a ``personnel`` check, every user counts as current."""
+    """A sync over ``warehouse``. Without a ``personnel`` check, every user counts as current.
+
+    The users and the devices in scope are small next to the inventory and feed several later stages, so they are
+    stored as soon as they are asked for, unless the plan is ``read_once``.
+    """
 
     warehouse: Warehouse
     options: SyncOptions = SyncOptions()
     personnel: people.PersonnelCheck | None = None
+    store_stages: bool = True
 
     @classmethod
     def from_reply_log(cls, spark: SparkSession, source: Source, **options) -> "SyncPlan":
@@ -74,6 +79,10 @@ class SyncPlan:
         """A sync of all users, current or not."""
         return cls(Warehouse.of(spark, source), SyncOptions(full=True))
 
+    def read_once(self) -> "SyncPlan":
+        """This plan for a caller that reads one early stage once, and so gains nothing from storing it."""
+        return replace(self, store_stages=False)
+
     @property
     def from_roster(self) -> bool:
         return self.options.user_source == "roster"
@@ -92,20 +101,20 @@ class SyncPlan:
         users = people.roster_users(self.warehouse) if self.from_roster else people.directory_users(self.warehouse)
         if self.options.full or not self.options.limit:
             return users
-        return materialize(users.orderBy(*self.user_key).limit(self.options.limit), "users")
+        return self._stage(users.orderBy(*self.user_key).limit(self.options.limit), "users")
 
     @cached_property
     def checked_users(self) -> DataFrame:
         """All users with the result of the personnel check."""
-        sandbox_of = self.options.policy.email_domain if self.options.sandbox else None
+        sandbox_of = self.warehouse.policy.email_domain if self.options.sandbox else None
         return people.with_status(self.users, self.personnel, sandbox_of)
 
     @cached_property
     def active_users(self) -> DataFrame:
         if self.personnel is None:
             log.warning("No personnel service is set: the personnel filter is skipped and all users are processed")
-            return self.users
-        return self.checked_users.where(people.is_current()).drop("lookup_error")
+            return self._stage(self.users, "users") if self.from_roster else self.users
+        return self._stage(self.checked_users.where(people.is_current()).drop("lookup_error"), "users")
 
     @cached_property
     def devices(self) -> DataFrame:
@@ -114,52 +123,56 @@ class SyncPlan:
     @cached_property
     def pulled_devices(self) -> DataFrame:
         """The devices of the active users. A roster vouches for its machines, so they need not be eligible."""
+        devices, users = side_by_side(self.warehouse.spark, lambda: self.devices, lambda: self.active_users)
         if self.from_roster:
-            return scope.listed_by(self.devices, self.active_users)
-        return scope.last_used_by(self.devices.where(scope.passes(*scope.ELIGIBILITY)), self.active_users)
+            return self._stage(scope.listed_by(devices, users), "devices")
+        return self._stage(scope.last_used_by(devices.where(scope.passes(*scope.ELIGIBILITY)), users), "devices")
 
     @cached_property
     def scoped_devices(self) -> DataFrame:
-        return self.pulled_devices.where(scope.has_name_prefix(self.options.policy.device_name_prefixes))
+        return self.pulled_devices.where(scope.has_name_prefix(self.warehouse.policy.device_name_prefixes))
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return pair_users(self.active_users, self.scoped_devices)
+        devices = self.scoped_devices
+        return pair_users(self.active_users, devices)
 
     @cached_property
     def stored_pairs(self) -> DataFrame:
         return materialize(self.pairs, "pairs")
 
     @cached_property
-    def merged(self) -> DataFrame:
-        return merge_pairs(self.stored_pairs, self.record_key, self.warehouse.inventory(), self.warehouse.registry)
-
-    @cached_property
-    def features(self) -> DataFrame:
-        """What each record is made of, after the overrides of test and sandbox mode."""
-        policy = self.options.policy
-        features = record_features(self.stored_pairs, self.warehouse.inventory(PAYLOAD_TABLES), policy)
-        if self.options.test_mode:
-            features = force_passing(features)
-        return address_sandbox(features, policy.email_domain) if self.options.sandbox else features
-
-    @cached_property
-    def payload(self) -> DataFrame:
-        """The stored records of all pairs."""
-        return materialize(as_records(self.features, self.record_key), "payload")
-
-    @cached_property
-    def gated(self) -> DataFrame:
-        return gate_records(self.payload)
+    def gated_pairs(self) -> DataFrame:
+        """The stored pairs with their ``rejection_reason``, found before the records grow too wide to shuffle."""
+        return self.verdicts((), *map(quoted, self.pairs.columns)).drop("personnel_id", "external_id", "has_apps")
 
     def findings(self, controls: Sequence[str]) -> DataFrame:
-        """Each pair with its identity and the given signals. Far cheaper than the payload, as no list is built."""
+        """Each pair with its identity and the given signals. Far cheaper than its record, as no list is built."""
         labels = {"installed_software", *tables_of(controls)}
-        policy = self.options.policy.limited_to(controls)
-        return with_features(attach_evidence(self.pairs, self.warehouse.inventory(labels), policy), controls)
+        pairs, inventory = side_by_side(self.warehouse.spark, lambda: self.pairs, lambda: self.warehouse.inventory(labels))
+        return with_features(attach_evidence(pairs, inventory, self.warehouse.policy.limited_to(controls)), controls)
 
     def verdicts(self, controls: Sequence[str], *columns: str) -> DataFrame:
         """Each pair's two ids, flags for ``controls``, further ``columns`` of the findings and rejection reason."""
         flags = (f"{control}_enabled" for control in controls)
         narrow = self.findings(controls).selectExpr("personnel_id", "external_id", "has_apps", *flags, *columns)
         return gate(materialize(narrow, "findings"), "personnel_id", "external_id", F.col("has_apps"))
+
+    def merged(self, pairs: DataFrame) -> DataFrame:
+        """The merged records of stored ``pairs``."""
+        return merge_pairs(pairs, self.record_key, self.warehouse.inventory(), self.warehouse.registry)
+
+    def features(self, pairs: DataFrame) -> DataFrame:
+        """What the records of stored ``pairs`` are made of, after the overrides of test and sandbox mode."""
+        policy = self.warehouse.policy
+        features = record_features(pairs, self.warehouse.inventory(PAYLOAD_TABLES), policy)
+        if self.options.test_mode:
+            features = force_passing(features)
+        return address_sandbox(features, policy.email_domain) if self.options.sandbox else features
+
+    def records(self, pairs: DataFrame) -> DataFrame:
+        """The records of stored ``pairs``, after their key and before their ``rejection_reason`` if they have one."""
+        return as_records(self.features(pairs), self.record_key)
+
+    def _stage(self, rows: DataFrame, label: str) -> DataFrame:
+        return materialize(rows, label) if self.store_stages else rows

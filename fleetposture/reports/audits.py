@@ -11,7 +11,6 @@ from fleetposture.operators.joins import lookup
 from fleetposture.operators.sequences import with_position
 from fleetposture.plans.evidence import attach_evidence, installations
 from fleetposture.plans.scope import all_devices
-from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.reports.signals import devices_with_evidence
 from fleetposture.sources import Source, Warehouse
 from fleetposture.storage import materialize
@@ -34,13 +33,13 @@ def product_verdicts(registrations: DataFrame) -> DataFrame:
     return products.groupBy("resource_id").agg(F.count("*").alias("products"), verdict.alias("product_verdict"))
 
 
-def antivirus_evidence_audit(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def antivirus_evidence_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Devices that pass the antivirus check with all registered products off, and what else speaks for them."""
     warehouse = Warehouse.of(spark, source)
     switched_off = product_verdicts(warehouse.table("antivirus_product")).where("product_verdict = 'DISABLED'")
     installed = (
         installations(warehouse.table("installed_software"))
-        .where(contains_word("name", policy.antivirus_signatures))
+        .where(contains_word("name", warehouse.policy.antivirus_signatures))
         .select("resource_id")
         .distinct()
         .withColumn("installed", F.lit(True))

@@ -94,7 +94,7 @@ def compliance_drift(spark: SparkSession, source: Source, since: datetime = EARL
     flags = F.array(*(SIGNALS[control]()["enabled"] for control in MONITORED_CONTROLS))
 
     def flags_in(warehouse: Warehouse, name: str) -> DataFrame:
-        evidence = attach_evidence(devices, warehouse.inventory(tables_of(MONITORED_CONTROLS)))
+        evidence = attach_evidence(devices, warehouse.inventory(tables_of(MONITORED_CONTROLS)), warehouse.policy)
         return evidence.select("device_seq", "resource_id", flags.alias(name))
 
     both = flags_in(earlier, "was_enabled").join(flags_in(today, "is_enabled").drop("resource_id"), "device_seq")

@@ -8,7 +8,7 @@ from fleetposture.functions.identity import mac_address
 from fleetposture.operators.input_order import last_rows
 from fleetposture.plans.archive import merge_inventory
 from fleetposture.plans.evidence import device_evidence
-from fleetposture.policy import DEFAULT_POLICY, SENSOR_PRODUCT, Policy
+from fleetposture.policy import SENSOR_PRODUCT
 from fleetposture.reports.signals import devices_with_evidence
 from fleetposture.sources import Source, Warehouse
 
@@ -30,9 +30,10 @@ def mac_addresses(spark: SparkSession, source: Source) -> DataFrame:
     return last_reports(spark, source, "network_adapter").select("resource_id", mac_address().alias("mac_address"))
 
 
-def security_apps(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def security_apps(spark: SparkSession, source: Source) -> DataFrame:
     """For each id with software, the antivirus products and password managers among it, in first-seen order."""
-    evidence = device_evidence(Warehouse.of(spark, source).tables(["installed_software"]), policy)
+    warehouse = Warehouse.of(spark, source)
+    evidence = device_evidence(warehouse.tables(["installed_software"]), warehouse.policy)
     return evidence.select("resource_id", "antivirus_software", "password_managers")
 
 

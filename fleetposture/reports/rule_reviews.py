@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fleetposture.functions import identity, readings, text
 from fleetposture.operators.frames import named, stack_labelled
 from fleetposture.plans.scope import all_devices
-from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.sources import Source, Warehouse
 
 FLAG_COLUMNS = {
@@ -58,8 +57,9 @@ def serial_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     return serials.withColumn("is_real", identity.valid_serial("serial_number").isNotNull())
 
 
-def signature_matches(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def signature_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Every product name, and whether it counts as antivirus or as a password manager."""
+    policy = Warehouse.of(spark, source).policy
     return _counted(spark, source, "installed_software", "product_name_0").withColumns({
         "is_antivirus": text.contains_word("product_name_0", policy.antivirus_signatures),
         "is_password_manager": text.contains_word("product_name_0", policy.password_manager_signatures),

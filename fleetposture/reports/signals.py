@@ -1,7 +1,6 @@
 """What is known of every discovered device, whoever uses it and whether or not a sync covers it."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from fleetposture.operators.input_order import last_value
 from fleetposture.operators.sequences import with_position
 from fleetposture.plans.evidence import attach_evidence, distinct_apps, tables_of
 from fleetposture.plans.scope import all_devices
-from fleetposture.policy import ANTIVIRUS_SIGNATURES, DEFAULT_POLICY, PASSWORD_MANAGER_SIGNATURES, Policy
 from fleetposture.sources import Source, Warehouse
 from fleetposture.sources.layout import INVENTORY_TABLES
 
@@ -28,30 +26,27 @@ _SEQ_COLUMNS = {
 _ROWS_PER_SPAN = 1 << 20
 
 
-def devices_with_evidence(warehouse: Warehouse, control: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def devices_with_evidence(warehouse: Warehouse, control: str) -> DataFrame:
     inventory = warehouse.inventory(tables_of([control]))
-    return attach_evidence(all_devices(warehouse), inventory, policy.limited_to([control]))
+    return attach_evidence(all_devices(warehouse), inventory, warehouse.policy.limited_to([control]))
 
 
-def device_signal(spark: SparkSession, source: Source, control: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def device_signal(spark: SparkSession, source: Source, control: str) -> DataFrame:
     """The fields of one signal for every device row. Only the tables that the signal needs are read."""
-    devices = devices_with_evidence(Warehouse.of(spark, source), control, policy)
+    devices = devices_with_evidence(Warehouse.of(spark, source), control)
     return devices.select("device_seq", "resource_id", *named(SIGNALS[control]()))
 
 
-def antivirus_signal(
-    spark: SparkSession, source: Source, signatures: Sequence[str] = ANTIVIRUS_SIGNATURES
-) -> DataFrame:
+def antivirus_signal(spark: SparkSession, source: Source, signatures: Sequence[str] | None = None) -> DataFrame:
     """Whether antivirus is present, going by installed software, the sensor and registered products."""
-    return device_signal(spark, source, "antivirus", replace(DEFAULT_POLICY, antivirus_signatures=tuple(signatures)))
+    warehouse = Warehouse.of(spark, source).with_policy(antivirus_signatures=signatures)
+    return device_signal(spark, warehouse, "antivirus")
 
 
-def password_manager_signal(
-    spark: SparkSession, source: Source, signatures: Sequence[str] = PASSWORD_MANAGER_SIGNATURES
-) -> DataFrame:
+def password_manager_signal(spark: SparkSession, source: Source, signatures: Sequence[str] | None = None) -> DataFrame:
     """Whether a password manager is installed, and which."""
-    policy = replace(DEFAULT_POLICY, password_manager_signatures=tuple(signatures))
-    return device_signal(spark, source, "password_manager", policy)
+    warehouse = Warehouse.of(spark, source).with_policy(password_manager_signatures=signatures)
+    return device_signal(spark, warehouse, "password_manager")
 
 
 def auto_update_signal(spark: SparkSession, source: Source) -> DataFrame:

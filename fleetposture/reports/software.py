@@ -10,7 +10,6 @@ from fleetposture.operators.input_order import top_rows
 from fleetposture.operators.joins import lookup
 from fleetposture.operators.sequences import with_position
 from fleetposture.plans.evidence import installations
-from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.sources import Source, Warehouse
 from fleetposture.storage import materialize
 
@@ -91,8 +90,9 @@ def software_changes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def signature_near_misses(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def signature_near_misses(spark: SparkSession, source: Source) -> DataFrame:
     """Product names that contain a signature but none of its list as a whole word, for reviewing the lists."""
+    policy = Warehouse.of(spark, source).policy
     lists = {"antivirus": policy.antivirus_signatures, "password_manager": policy.password_manager_signatures}
     products = (
         fleet_installations(spark, source)

@@ -8,6 +8,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One sync compiles more classes than the default cache of 100 holds, and every batch of a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts, and a class loader per streaming query would defeat that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 SQL_DEFAULTS = {

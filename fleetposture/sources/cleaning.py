@@ -53,6 +53,10 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     return numbered.select(*standard, *others)
 
 
+def missing_columns(rows: DataFrame, columns: Columns) -> list[str]:
+    return [name for name in columns if not _places_of(name, rows.columns)]
+
+
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty table in the standard layout."""
     nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in {"row_seq": "bigint", **columns}.items())

@@ -80,6 +80,7 @@ REGISTRY = (*INVENTORY_TABLES, InventoryTable("browser_extensions", many=True))
 
 STANDARD_COLUMNS = {
     "directory_users": USER_COLUMNS,
+    "roster": USER_COLUMNS,
     "devices": DEVICE_COLUMNS,
     **{table.label: table.columns for table in REGISTRY},
 }

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from fleetposture.concurrency import side_by_side
 from fleetposture.errors import SourceUnavailable
+from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.sources.cleaning import conform, drop_loader_columns, number_rows, tokens_to_null
 from fleetposture.sources.layout import REGISTRY, STANDARD_COLUMNS, InventoryTable
 
 log = logging.getLogger(__name__)
 
-# Standard CSV: a header, doubled quotes and line breaks inside quotes. No cell is null until its token is read.
+# Standard CSV: a header, doubled quotes and line breaks inside quotes.
 _FORMAT_DEFAULTS = {"csv": {"header": "true", "escape": '"', "multiLine": "true"}}
 
 
@@ -44,7 +45,7 @@ class Location:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The source tables by name.
+    """A site's source tables by name, and the ``policy`` by which every job judges them.
 
     A table is looked up in ``locations`` first, where ``None`` switches it off, and otherwise read from
     ``<folder>/<name>.parquet``. With ``loaded_before``, cleaned tables hold only the rows landed before that moment.
@@ -54,6 +55,7 @@ class Warehouse:
     folder: str | None = None
     locations: Mapping[str, Location | DataFrame | None] = field(default_factory=dict)
     registry: Sequence[InventoryTable] = REGISTRY
+    policy: Policy = DEFAULT_POLICY
     loaded_before: datetime | None = None
     _cleaned: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
@@ -65,6 +67,11 @@ class Warehouse:
     def with_tables(self, **locations: Location | DataFrame | None) -> "Warehouse":
         return replace(self, locations={**self.locations, **locations})
 
+    def with_policy(self, **lists: Iterable[str] | None) -> "Warehouse":
+        """This warehouse with other signatures or name prefixes. ``None`` leaves a list as it is."""
+        given = {name: tuple(values) for name, values in lists.items() if values is not None}
+        return replace(self, policy=replace(self.policy, **given))
+
     def as_of(self, moment: datetime) -> "Warehouse":
         return replace(self, loaded_before=moment)
 

@@ -13,6 +13,11 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def specified() -> set[str]:
+    """The names of all statements."""
+    return set(_statements())
+
+
 def sql_for(name: str) -> str:
     """The statement called ``name``, made self-contained."""
     *helpers, _ = _with_dependencies(name)

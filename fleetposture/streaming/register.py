@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetposture.functions.identity import DEVICE, USER, describe_device, personnel_id
 from fleetposture.operators.joins import keep_matching
 from fleetposture.plans.evidence import attach_evidence, distinct_apps
-from fleetposture.plans.gates import gate_records, own_fault, rejected
+from fleetposture.plans.gates import gate, own_fault, rejected, valid
 from fleetposture.plans.payload import PAYLOAD_TABLES, as_records, with_features
 from fleetposture.plans.register import REGISTER_OUTLINE, open_register, register_entries
 from fleetposture.plans.sync import SyncPlan
@@ -58,12 +58,13 @@ class LiveRegister(FeedJob):
     def _take(self, software: DataFrame, batch: int, candidates: DataFrame) -> None:
         self.apps.commit(keep_matching(distinct_apps(software), candidates, "resource_id"), version=batch)
         touched = keep_matching(candidates, self.apps.changes(batch), "resource_id")
-        affected = materialize(keep_matching(candidates, touched, "delivery_key"), "affected")
-
         known = self.apps.read().withColumnsRenamed({"name": "product_name_0", "version": "product_version_0"})
-        evidence = attach_evidence(affected, {"installed_software": known}, lists=True)
-        gated = gate_records(materialize(as_records(with_features(evidence)), "payload"))
-        self.register.commit(register_entries(gated), rejected(gated).select("externalId").distinct(), version=batch)
+        affected = keep_matching(keep_matching(candidates, touched, "delivery_key"), known, "resource_id")
+
+        gated = gate(materialize(affected, "affected"), "owner", "delivery_key", has_apps=F.lit(True))
+        records = as_records(with_features(attach_evidence(valid(gated), {"installed_software": known}, lists=True)))
+        collided = rejected(gated).selectExpr("delivery_key AS externalId").distinct()
+        self.register.commit(register_entries(records), collided, version=batch)
 
 
 def stream_device_sync(spark: SparkSession, source: Source) -> DataFrame:
