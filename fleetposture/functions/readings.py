@@ -39,3 +39,7 @@ def version_number(version: ColumnOrName) -> Column:
     """A version of one to four numeric fields as four integers, which sort as versions do. Otherwise null."""
     digits = F.regexp_substr(strip(version), F.lit(r"\A[0-9]{1,9}(?:\.[0-9]{1,9}){0,3}\z"))
     return F.slice(F.split(F.concat(digits, F.lit(".0.0.0")), r"\."), 1, 4).cast("array<int>")
+
+
+def version_text(number: Column) -> Column:
+    return F.array_join(number.cast("array<string>"), ".")

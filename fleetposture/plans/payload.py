@@ -20,6 +20,10 @@ from fleetposture.policy import (
 
 PAYLOAD_TABLES = (*tables_of(CONTROLS), "network_adapter")
 
+_ENCRYPTION_DETAILS = (
+    "struct<partitionFileVault2Percent: bigint, partitionFileVault2State: string, partitionName: string>"
+)
+
 # The record's fields in the service's order and spelling, each as an expression over a device's features.
 RECORD = {
     "personnelId": "personnel_id",
@@ -39,11 +43,10 @@ RECORD = {
     "firewallEnabled": "firewall_enabled",
     "firewallExplanation": "firewall_explanation",
     "encryptionEnabled": "encryption_enabled",
-    "encryptionExplanation": """IF(encryption_enabled IS NULL, NULL, struct(struct(
-        encryption_percentage AS partitionFileVault2Percent,
-        encryption_state AS partitionFileVault2State,
-        encryption_drive AS partitionName
-    ) AS bootPartitionEncryptionDetails))""",
+    "encryptionExplanation": f"""CAST(
+        IF(encryption_enabled IS NULL, NULL, struct(struct(encryption_percentage, encryption_state, encryption_drive)))
+        AS struct<bootPartitionEncryptionDetails: {_ENCRYPTION_DETAILS}>
+    )""",
     "screenLockEnabled": "screen_lock_enabled",
     "screenLockExplanation": "screen_lock_explanation",
     "screenLockTime": "screen_lock_lock_time",

@@ -15,6 +15,7 @@ from fleetposture.storage import materialize
 
 
 def fleet_installations(spark: SparkSession, source: Source) -> DataFrame:
+    """Every software row that names a device and a product."""
     return installations(Warehouse.of(spark, source).table("installed_software"))
 
 

@@ -46,8 +46,15 @@ def once_each(rows: DataFrame) -> DataFrame:
 
 def upserting(changed_rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Commit each batch's changes under the batch's number, so that a repeated batch is not applied twice."""
-    writer = changed_rows.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda rows, batch: table.commit(rows, version=batch))
+
+    def take(rows: DataFrame, batch: int) -> None:
+        if batch in table.versions():
+            # The batch must still be computed, or the state store would not move on to the next one.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.commit(rows, version=batch)
+
+    return changed_rows.writeStream.outputMode("update").foreachBatch(take)
 
 
 class FeedJob(ABC):

@@ -1,5 +1,6 @@
-"""Comparing a job's result with its SQL specification."""
+"""Reading results without Spark, and comparing them with their SQL specification."""
 
+import json
 import math
 from collections import Counter
 from datetime import UTC, datetime
@@ -10,6 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def json_lines(folder: Path | str) -> list[dict]:
+    files = sorted(Path(folder).glob("[!_.]*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view over each table in ``folder``."""
     database = duckdb.connect()
