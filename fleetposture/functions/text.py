@@ -1,7 +1,7 @@
 """Reading inventory text, in which blanks, flags and numbers arrive in many spellings."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,13 @@ WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The spellings of a flag that is set, once stripped and lower-cased.
 TRUE_SPELLINGS = ("true", "1", "t", "yes")
 
-_NOT_WORD = r"[^\p{L}\p{N}_]"
+# A character that is no letter, digit or underscore. Ruling out a-z first spares most Unicode lookups.
+_NOT_WORD = r"[[^a-z]&&[^\p{L}\p{N}_]]"
+
+
+def text_array(values: Sequence[str]) -> Column:
+    """``values`` as an array constant, which has the right type even when it is empty."""
+    return F.lit(list(values)).cast("array<string>")
 
 
 def non_empty(text: ColumnOrName) -> Column:
@@ -51,21 +57,24 @@ def whole_number(text: ColumnOrName) -> Column:
     return F.regexp_substr(strip(text), F.lit(r"\A[+-]?[0-9]+\z")).try_cast("bigint")
 
 
-def contains_any(text: ColumnOrName, parts: Iterable[str]) -> Column:
+def contains_any(text: ColumnOrName, parts: Sequence[str]) -> Column:
     """Whether ``text`` contains one of ``parts`` anywhere, ignoring case. Null is false."""
-    return _search(text, parts)
+    return _search(F.lower(text), parts)
 
 
-def contains_word(text: ColumnOrName, words: Iterable[str]) -> Column:
+def contains_word(text: ColumnOrName, words: Sequence[str]) -> Column:
     """Whether ``text`` contains one of ``words`` with no letter, digit or underscore beside it, ignoring case.
 
     Short signatures would otherwise hit unrelated names: ``eset`` is part of ``Preset Editor``. Null is false.
     """
-    return _search(text, words, before=rf"(?:\A|{_NOT_WORD})", after=rf"(?:\z|{_NOT_WORD})")
+    return _search(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), words, border=_NOT_WORD)
 
 
-def _search(text: ColumnOrName, needles: Iterable[str], before: str = "", after: str = "") -> Column:
-    choices = "|".join(re.escape(needle.lower()) for needle in needles)
-    if not choices:
+def _search(lowered: Column, needles: Sequence[str], border: str = "") -> Column:
+    """Looking ahead at one character settles most places in the text without trying every needle there."""
+    needles = [needle.lower() for needle in needles if needle]
+    if not needles:
         return F.lit(False)
-    return F.coalesce(F.regexp_like(F.lower(text), F.lit(f"{before}(?:{choices}){after}")), F.lit(False))
+    initials = re.escape("".join(sorted({needle[0] for needle in needles})))
+    pattern = f"{border}(?=[{initials}])(?:{'|'.join(map(re.escape, needles))}){border}"
+    return F.coalesce(lowered.rlike(pattern), F.lit(False))

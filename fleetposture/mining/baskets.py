@@ -6,20 +6,25 @@ from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetposture.functions.text import text_array
+from fleetposture.operators.itemsets import frequent_itemsets
 from fleetposture.reports.software import fleet_installations
 from fleetposture.sources import Source
-from fleetposture.storage import materialize
+from fleetposture.storage import checkpoint, materialize
 
-_DEVICES_PER_TASK = 100_000
+_DEVICES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Every device with its sorted ``products`` among the ``common`` ones, which ``min_devices`` or more have."""
+    """Every device with its sorted ``items``: places in ``common``, the products that ``min_devices`` or more have.
+
+    There are at most ``1 / min_share`` times as many common products as the average device has products. That bounds
+    the list, which is collected and broadcast, and every basket, whatever the size of the fleet or of one device.
+    """
 
     rows: DataFrame
     common: list[str]
@@ -28,17 +33,16 @@ class Baskets:
 
     @classmethod
     def of(cls, installs: DataFrame, min_share: Fraction, at_least: int = 1) -> "Baskets":
-        """There are at most ``1 / min_share`` times as many common products as the average device has products.
-
-        That bounds the list that is collected and every basket, whatever the size of the fleet or of one device.
-        """
         owned = installs.select("resource_id", "name")
         devices = owned.select("resource_id").distinct().count()
         min_devices = max(at_least, math.ceil(devices * min_share))
         reach = owned.distinct().groupBy("name").count()
         common = sorted(row.name for row in reach.where(F.col("count") >= min_devices).collect())
-        products = F.sort_array(F.collect_set(F.when(F.col("name").isin(common), F.col("name"))))
-        return cls(owned.groupBy("resource_id").agg(products.alias("products")), common, devices, min_devices)
+
+        places = installs.sparkSession.tvf.posexplode(text_array(common)).toDF("item", "name")
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        rows = owned.join(F.broadcast(places), "name", "left").groupBy("resource_id").agg(items)
+        return cls(rows, common, devices, min_devices)
 
 
 def frequent_software_bundles(
@@ -46,14 +50,12 @@ def frequent_software_bundles(
 ) -> DataFrame:
     """Every set of two or more products that enough devices have in full: candidates for a standard image."""
     baskets = Baskets.of(fleet_installations(spark, source), min_share, min_devices)
-    # Half a device short, so that the miner's own ceiling lands exactly on the whole number that is meant.
-    support = (baskets.min_devices - 0.5) / max(baskets.devices, baskets.min_devices)
-    miner = FPGrowth(itemsCol="products", minSupport=support)
-    return miner.fit(materialize(baskets.rows, "baskets")).freqItemsets.where("size(items) > 1").select(
-        F.sort_array("items").alias("products"),
+    bundles = frequent_itemsets(materialize(baskets.rows, "baskets"), len(baskets.common), baskets.min_devices)
+    return bundles.select(
+        F.transform("items", lambda item: F.get(text_array(baskets.common), item)).alias("products"),
         F.size("items").alias("product_count"),
-        F.col("freq").alias("device_count"),
-        (F.col("freq") / baskets.devices).alias("support"),
+        F.col("count").alias("device_count"),
+        (F.col("count") / baskets.devices).alias("support"),
     )
 
 
@@ -68,13 +70,13 @@ def software_profile_clusters(
     assigned = materialize(_assign_profiles(baskets, profiles, seed), "profiles")
 
     sizes = assigned.groupBy("profile").agg(F.count("*").alias("devices"))
-    holders = assigned.select("profile", F.explode("products").alias("name")).groupBy("profile", "name").count()
+    holders = assigned.select("profile", F.explode("items").alias("item")).groupBy("profile", "item").count()
     means = holders.join(sizes, "profile").groupBy("profile").agg(
-        F.expr("map_from_entries(sort_array(collect_list(struct(name, count / devices)))) AS mean")
+        F.expr("map_from_entries(sort_array(collect_list(struct(item, count / devices)))) AS mean")
     )
-    # |x - m|^2 for a vector x of zeros and ones is |m|^2 plus 1 - 2m for each one. A mean without products is zero.
+    # |x - m|^2 for a vector x of zeros and ones is |m|^2 plus 1 - 2m for each one. A mean without items is zero.
     means = means.withColumn("norm", F.expr("aggregate(map_values(mean), 0D, (sum, share) -> sum + share * share)"))
-    distance = F.expr("aggregate(products, coalesce(norm, 0D), (sum, name) -> sum + 1 - 2 * mean[name])")
+    distance = F.expr("aggregate(items, coalesce(norm, 0D), (sum, item) -> sum + 1 - 2 * mean[item])")
     return assigned.join(F.broadcast(means), "profile", "left").select(
         "resource_id", "profile", F.greatest(distance, F.lit(0.0)).alias("distance")
     )
@@ -86,7 +88,7 @@ def _assign_profiles(baskets: Baskets, profiles: int, seed: int) -> DataFrame:
     # The seeding of k-means draws from each partition in row order, so the layout must depend on the data alone.
     tasks = math.ceil(baskets.devices / _DEVICES_PER_TASK)
     rows = baskets.rows.repartition(tasks, F.xxhash64("resource_id")).sortWithinPartitions("resource_id")
-    vectors = CountVectorizerModel.from_vocabulary(baskets.common, "products", "features").transform(rows)
-    vectors = vectors.checkpoint()
+    encoder = CountVectorizerModel.from_vocabulary(list(map(str, range(len(baskets.common)))), "terms", "features")
+    vectors = checkpoint(encoder.transform(rows.withColumn("terms", F.col("items").cast("array<string>"))).drop("terms"))
     model = KMeans(k=profiles, seed=seed, maxIter=50, tol=0.01, predictionCol="profile").fit(vectors)
     return model.transform(vectors).drop("features")

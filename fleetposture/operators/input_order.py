@@ -19,8 +19,7 @@ def last_value(column: str) -> Column:
 def values_in_order(column: str) -> Column:
     """All values of a group as an array. Reduce or page the group first unless the whole list is the result."""
     numbered = f"collect_list(IF({column} IS NULL, NULL, struct(row_seq, {column} AS value)))"
-    by_number = "(a, b) -> CASE WHEN a.row_seq < b.row_seq THEN -1 WHEN a.row_seq > b.row_seq THEN 1 ELSE 0 END"
-    return F.expr(f"array_sort({numbered}, {by_number}).value AS {column}")
+    return F.expr(f"sort_array({numbered}).value AS {column}")
 
 
 def first_sightings(rows: DataFrame, *columns: Column | str) -> DataFrame:

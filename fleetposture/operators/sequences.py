@@ -1,8 +1,8 @@
-"""Ranks and runs within groups of any size.
+"""Ranks, neighbours and runs within groups of any size.
 
 A window partitioned by the group alone would sort a hot group in one task. These operators take a ``block``: an
-expression that never decreases along the group's order, such as the minute of a timestamp. Rows are only ever
-sorted within one block of one group, and blocks are chained through one summary row each.
+expression that never decreases along the group's order, such as the minute of a timestamp. A large group's rows are
+only ever sorted within one block, and its blocks are chained through one summary row each.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetposture.operators.hot_keys import HOT_KEY_ROWS, hot_keys, route
+
 PositionTest = Callable[[Column, Column, Column], Column]
 
 
@@ -66,77 +68,86 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block: Column
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], block: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block: Column, hot_above: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Add the struct ``previous``: the ``order`` columns and ``values`` of the group's preceding row, if any."""
-    cell = [*keys, "_block"]
-    rows = rows.withColumn("_block", block).repartition(*cell)
-    reading = F.struct(*order, *values)
-    carried = (
-        rows.groupBy(*cell)
-        .agg(F.max(reading).alias("_closing"))
-        .select(*cell, F.lag("_closing").over(Window.partitionBy(*keys).orderBy("_block")).alias("_carried"))
-    )
-    previous = F.coalesce(F.lag(reading).over(Window.partitionBy(*cell).orderBy(*order)), "_carried")
-    return rows.join(carried, cell).withColumn("previous", previous).drop("_block", "_carried")
+    """Add the struct ``previous``: the ``order`` columns and ``value`` of the group's preceding row, if any."""
+    reading = F.struct(*order, value)
+
+    def within(part: DataFrame, group: Sequence[str] = keys) -> DataFrame:
+        return part.withColumn("previous", F.lag(reading).over(Window.partitionBy(*group).orderBy(*order)))
 
+    def across_blocks(part: DataFrame) -> DataFrame:
+        cell = [*keys, "_block"]
+        part = part.withColumn("_block", block)
+        carried = F.lag(F.max(reading)).over(Window.partitionBy(*keys).orderBy("_block"))
+        linked = within(part, cell).join(part.groupBy(*cell).agg(carried.alias("_carried")), cell)
+        return linked.withColumn("previous", F.coalesce("previous", "_carried")).drop("_block", "_carried")
 
-def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block: Column) -> DataFrame:
+    return route(rows, hot_keys(rows, keys, hot_above), ordinary=within, split=across_blocks)
+
+
+def value_runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block: Column, hot_above: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Collapse each group's consecutive rows of equal ``value`` into runs. Copies of a row count once.
 
-    Returns ``keys``, ``run`` (counted from 1), ``value``, ``length`` and three structs of the ``order`` columns:
-    ``first`` for the run's first row, ``before`` for the row that precedes the run and ``after`` for the row that
-    follows it, null at the ends of the group. Keys, order columns and values must not be null.
+    Returns ``keys``, ``run`` (counted from 1), ``value``, ``length`` and two structs of the ``order`` columns:
+    ``first`` for the run's first row and ``after`` for the row that follows the run, if any. Keys, order columns and
+    values must not be null.
     """
-    cell = [*keys, "_block"]
-    pieces = _runs_within(rows.withColumn("_block", block), cell, order, value)
 
+    def across_blocks(part: DataFrame) -> DataFrame:
+        pieces = _runs_within(part.withColumn("_block", block), [*keys, "_block"], order, value)
+        return _stitched(pieces, keys, value)
+
+    hot = hot_keys(rows, keys, hot_above)
+    return route(rows, hot, ordinary=lambda part: _runs_within(part, keys, order, value), split=across_blocks)
+
+
+def _runs_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Only the row that starts a run is kept. Copies share a rank, so ranks count each row once."""
+    whole = Window.partitionBy(*group)
+    along = whole.orderBy(*order)
+    return (
+        rows.withColumns({"_rank": F.dense_rank().over(along), "_before": F.lag(value).over(along)})
+        .withColumn("_end", F.max("_rank").over(whole) + 1)
+        .where(~F.equal_null("_before", value))
+        .select(
+            *group,
+            F.row_number().over(along).cast("bigint").alias("run"),
+            value,
+            (F.coalesce(F.lead("_rank").over(along), "_end") - F.col("_rank")).cast("bigint").alias("length"),
+            F.struct(*order).alias("first"),
+            F.lead(F.struct(*order)).over(along).alias("after"),
+        )
+    )
+
+
+def _stitched(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Number the runs of single blocks through, and merge those that carry on from one block into the next."""
+    cell = [*keys, "_block"]
     chain = Window.partitionBy(*keys).orderBy("_block")
     carries_on = F.equal_null(F.lag("closing_value").over(chain), "opening_value").cast("int")
     links = (
         pieces.groupBy(*cell)
         .agg(
-            F.count("*").alias("pieces"),
-            F.min_by(value, "piece").alias("opening_value"),
-            F.max_by(value, "piece").alias("closing_value"),
+            F.count("*").alias("runs"),
+            F.min_by(value, "run").alias("opening_value"),
+            F.max_by(value, "run").alias("closing_value"),
             F.min("first").alias("first"),
-            F.max("last").alias("last"),
         )
         .select(
             *cell,
-            (F.sum(F.col("pieces") - carries_on).over(chain) - F.col("pieces")).alias("runs_before"),
-            F.lag("last").over(chain).alias("before_block"),
+            (F.sum(F.col("runs") - carries_on).over(chain) - F.col("runs")).alias("runs_before"),
             F.lead("first").over(chain).alias("after_block"),
         )
     )
-
-    in_block = Window.partitionBy(*cell).orderBy("piece")
     return (
         pieces.join(links, cell)
-        .withColumns({
-            "run": F.col("runs_before") + F.col("piece"),
-            "before": F.coalesce(F.lag("last").over(in_block), "before_block"),
-            "after": F.coalesce(F.lead("first").over(in_block), "after_block"),
-        })
-        .groupBy(*keys, "run", value)
+        .groupBy(*keys, (F.col("runs_before") + F.col("run")).alias("run"), value)
         .agg(
             F.sum("length").alias("length"),
             F.min("first").alias("first"),
-            F.min_by("before", "_block").alias("before"),
-            F.max_by("after", "_block").alias("after"),
+            F.max_by(F.coalesce("after", "after_block"), "_block").alias("after"),
         )
     )
-
-
-def _runs_within(rows: DataFrame, cell: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    along = Window.partitionBy(*cell).orderBy(*order)
-    changed = ~F.equal_null(F.lag(value).over(along), value)
-    place = F.struct(*order)
-    return (
-        rows.select(*cell, *order, value)
-        .repartition(*cell)
-        .distinct()
-        .withColumn("piece", F.count_if(changed).over(along))
-        .groupBy(*cell, "piece", value)
-        .agg(F.count("*").alias("length"), F.min(place).alias("first"), F.max(place).alias("last"))
-    )

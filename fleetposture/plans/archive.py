@@ -8,6 +8,7 @@ A pool of machines that report under one id can have more rows than fit one reco
 and a ``span`` number that gives their order. No row is left out, and no task holds more than one line's worth.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fleetposture.functions.identity import DEVICE, USER
 from fleetposture.operators.frames import quoted, stack
+from fleetposture.operators.hot_keys import hot_keys
 from fleetposture.operators.input_order import last_value, values_in_order
 from fleetposture.operators.joins import keep_matching, lookup
 from fleetposture.plans.evidence import Inventory
@@ -34,7 +36,7 @@ def merge_inventory(
     settings = {label: entries for label, entries in present.items() if label not in lists}
 
     ids = rows.select("resource_id").distinct()
-    oversized = _oversized(lists, ids, rows_per_line)
+    oversized = hot_keys(stack(lists.values()), ["resource_id"], rows_per_line, among=ids) if lists else None
     ordinary = ids if oversized is None else ids.join(oversized, "resource_id", "left_anti")
 
     sources = [*settings.values(), *(keep_matching(entries, ordinary, "resource_id") for entries in lists.values())]
@@ -99,20 +101,14 @@ def _nested(pairs: DataFrame, prefix: str) -> str:
 
 
 def _as_entries(label: str, table: DataFrame) -> DataFrame:
-    content = ", ".join(quoted(name) for name in table.columns if name != "resource_id")
+    """Maps and variants are archived as JSON text, because a list that holds them cannot be sorted."""
+    content = ", ".join(
+        f"to_json({quoted(name)}) AS {quoted(name)}" if re.search(r"\bmap<|\bvariant\b", kind) else quoted(name)
+        for name, kind in table.drop("resource_id").dtypes
+    )
     return table.selectExpr("resource_id", "row_seq", f"struct({content}) AS {label}")
 
 
-def _oversized(lists: dict[str, DataFrame], ids: DataFrame, rows_per_line: int) -> DataFrame | None:
-    """The stored ``ids`` whose lists do not fit one line, or ``None`` if all do."""
-    if not lists:
-        return None
-    sizes = stack(entries.select("resource_id") for entries in lists.values()).groupBy("resource_id").count()
-    too_long = sizes.where(F.col("count") > rows_per_line).join(ids, "resource_id").select("resource_id")
-    stored = materialize(too_long, "oversized")
-    return None if stored.isEmpty() else stored
-
-
 def _continuation_lines(lists: dict[str, DataFrame], oversized: DataFrame, rows_per_line: int) -> DataFrame:
     span = F.expr(f"row_seq DIV {rows_per_line} AS span")
     entries = stack(keep_matching(table, oversized, "resource_id") for table in lists.values())

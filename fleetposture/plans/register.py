@@ -9,7 +9,7 @@ from fleetposture.concurrency import side_by_side
 from fleetposture.plans.gates import valid
 from fleetposture.plans.payload import RECORD_FIELDS, outline, record_json
 from fleetposture.plans.sync import SyncPlan
-from fleetposture.sinks.keyed_table import KeyedTable
+from fleetposture.sinks.tables import KeyedTable
 from fleetposture.sources import Source, Warehouse
 from fleetposture.storage import materialize, scratch_folder
 

@@ -3,10 +3,11 @@
 Both give ``email``, ``status`` and ``lookup_error``, with at most one row per email.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetposture.functions.identity import email
+from fleetposture.operators.frames import stack
 from fleetposture.operators.input_order import first_value, top_rows, values_in_order
 from fleetposture.operators.joins import lookup
 from fleetposture.remote.service import RETRY_WAITS, ComplianceService
@@ -40,20 +41,26 @@ def ask_statuses(people: DataFrame, service: ComplianceService) -> DataFrame:
 
 
 def logged_statuses(replies: DataFrame) -> DataFrame:
-    """What lookups would conclude from a log of replies, worked out without sending any request."""
+    """What lookups would conclude from a log of replies, worked out without sending any request.
+
+    A lookup ends at the first reply that settles it, or at the last retry it is allowed. People whose replies run
+    out before either are unknown, and get no row.
+    """
     http_status = F.col("http_status")
-    settles = (http_status != RATE_LIMITED) & (http_status < 500)
-    settled = (
-        _replies_reached(replies)
-        .withColumn("final", F.when(settles, F.struct("http_status", "employment_status")))
+    settles = F.coalesce((http_status != RATE_LIMITED) & (http_status < 500), F.lit(False))
+    setback = F.row_number().over(Window.partitionBy("email").orderBy("row_seq"))
+    giving_up = replies.where(~settles).withColumn("setback", setback).where(F.col("setback") == ATTEMPTS)
+    last_heard = (
+        stack([replies.where(settles), giving_up])
+        .withColumn("reply", F.struct("http_status", "employment_status"))
         .groupBy("email")
-        .agg(first_value("final"), F.count("*").alias("replies"))
+        .agg(first_value("reply"))
+        .select("email", "reply.*")
     )
-    last_status = F.coalesce("final.http_status", F.when(F.col("replies") < ATTEMPTS, NOT_FOUND))
-    return settled.select(
+    return last_heard.select(
         "email",
-        F.when(last_status < 400, F.col("final.employment_status")).alias("status"),
-        _is_error(last_status).alias("lookup_error"),
+        F.when(http_status < 400, F.col("employment_status")).alias("status"),
+        _is_error(http_status).alias("lookup_error"),
     )
 
 
@@ -62,7 +69,7 @@ def personnel_status_lookup(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.of(spark, source)
     people = warehouse.table("directory_users").select(F.lower(email()).alias("email")).dropna().distinct()
     recorded = (
-        _replies_reached(warehouse.raw("personnel_replies"))
+        top_rows(warehouse.raw("personnel_replies"), "email", F.asc("row_seq"), ATTEMPTS)
         .withColumn("context", F.struct("http_status", "retry_after", "employment_status"))
         .groupBy("email")
         .agg(values_in_order("context"))
@@ -70,9 +77,5 @@ def personnel_status_lookup(spark: SparkSession, source: Source) -> DataFrame:
     return ask_statuses(lookup(people, recorded, "email"), ComplianceService(RecordedReplies()))
 
 
-def _replies_reached(replies: DataFrame) -> DataFrame:
-    return top_rows(replies, "email", F.asc("row_seq"), ATTEMPTS)
-
-
 def _is_error(last_status: Column) -> Column:
     return last_status.isNull() | ((last_status >= 400) & (last_status != NOT_FOUND))

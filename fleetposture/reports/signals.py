@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetposture.functions.identity import DEVICE, describe_device, mac_address
 from fleetposture.functions.signals import SIGNALS
 from fleetposture.operators.frames import named, stack
+from fleetposture.operators.hot_keys import hot_keys, route
 from fleetposture.operators.input_order import last_value
 from fleetposture.operators.sequences import with_position
 from fleetposture.plans.evidence import attach_evidence, distinct_apps, tables_of
@@ -22,8 +23,8 @@ _SEQ_COLUMNS = {
     "network_adapter": "adapter_seq",
 }
 
-# Apps are numbered within spans of this many source rows, which bounds what one task sorts for one device.
-_ROWS_PER_SPAN = 1 << 20
+# A hot id's apps are numbered within spans of this many source rows, which bounds what one task sorts.
+_ROWS_PER_SPAN = 250_000
 
 
 def devices_with_evidence(warehouse: Warehouse, control: str) -> DataFrame:
@@ -86,8 +87,15 @@ def device_identity(spark: SparkSession, source: Source) -> DataFrame:
 
 def app_list(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct applications and versions of every reporting id, numbered in the order they were first seen."""
-    apps = distinct_apps(Warehouse.of(spark, source).table("installed_software"))
-    numbered = with_position(apps, ["resource_id"], ["row_seq"], F.expr(f"row_seq DIV {_ROWS_PER_SPAN}"))
+    software = Warehouse.of(spark, source).table("installed_software")
+    position = F.row_number().over(Window.partitionBy("resource_id").orderBy("row_seq")).cast("bigint")
+    span = F.expr(f"row_seq DIV {_ROWS_PER_SPAN}")
+    numbered = route(
+        distinct_apps(software),
+        hot_keys(software, ["resource_id"]),
+        ordinary=lambda apps: apps.withColumn("position", position),
+        split=lambda apps: with_position(apps, ["resource_id"], ["row_seq"], span).drop("group_size"),
+    )
     return numbered.selectExpr("resource_id", "position", "name", "version", "name AS description")
 
 

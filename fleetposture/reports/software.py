@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetposture.functions.product_names import family_key
-from fleetposture.functions.readings import version_number
-from fleetposture.functions.text import contains_any, contains_word
+from fleetposture.functions.readings import version_number, version_text
+from fleetposture.functions.text import contains_any, contains_word, text_array
 from fleetposture.operators.input_order import top_rows
 from fleetposture.operators.joins import lookup
 from fleetposture.operators.sequences import with_position
@@ -22,21 +22,17 @@ def fleet_installations(spark: SparkSession, source: Source) -> DataFrame:
 def software_prevalence(spark: SparkSession, source: Source) -> DataFrame:
     """The software catalogue: on how many devices each product was seen, in how many versions, and in which most."""
     installs = fleet_installations(spark, source)
-    counts = (
-        installs.groupingSets([("resource_id", "name", "version"), ("resource_id", "name")], "resource_id", "name", "version")
-        .agg({})
-        .groupBy("name", "version")
-        .agg(F.count("*").alias("devices"))
-    )
-    # A null version stands for the product as a whole.
-    version_devices = F.when(F.isnotnull("version"), F.col("devices"))
+    product, release = ("resource_id", "name"), ("resource_id", "name", "version")
+    # One shuffle counts the devices of each version and, under a null version, those of the product as a whole.
+    counts = installs.groupingSets([release, product], *release).agg({}).groupBy("name", "version").count()
+    rank = F.when(F.isnotnull("version"), F.struct(-F.col("count"), "version"))
     return (
         counts.groupBy(F.col("name").alias("product_name"))
         .agg(
-            F.max("devices").alias("device_count"),
+            F.max("count").alias("device_count"),
             F.count("version").alias("version_count"),
-            F.min_by("version", F.when(F.isnotnull("version"), F.struct(-F.col("devices"), "version"))).alias("top_version"),
-            F.max(version_devices).alias("top_version_devices"),
+            F.min_by("version", rank).alias("top_version"),
+            F.min_by("count", rank).alias("top_version_devices"),
         )
         .withColumn("fleet_share", F.col("device_count") / _fleet_size(installs))
     )
@@ -45,22 +41,36 @@ def software_prevalence(spark: SparkSession, source: Source) -> DataFrame:
 def outdated_software(spark: SparkSession, source: Source) -> DataFrame:
     """Installations whose highest version is behind the newest in the fleet. Only numeric versions are compared."""
     installs = fleet_installations(spark, source)
-    number = version_number("version")
-    releases = installs.select("name", "version").distinct().select("name", number.alias("number")).dropna().distinct()
-    releases = materialize(releases, "releases")
-    newest = releases.groupBy("name").agg(F.max("number").alias("newest"))
-    behind = (
-        with_position(releases, ["name"], ["number"], block=F.slice("number", 1, 2))
-        .selectExpr("name", "number", "group_size - position AS versions_behind")
+    releases = materialize(_ranked_releases(installs), "releases")
+    lagging = (
+        lookup(installs, releases.select("name", "version", "versions_behind"), ["name", "version"], "inner")
+        .groupBy("resource_id", "name")
+        .agg(F.min("versions_behind").alias("versions_behind"))
         .where("versions_behind > 0")
     )
-    highest = installs.groupBy("resource_id", "name").agg(F.max(number).alias("number"))
-    return lookup(highest, lookup(behind, newest, "name", "inner"), ["name", "number"], "inner").selectExpr(
-        "resource_id",
-        "name AS product_name",
-        "array_join(number, '.') AS installed_version",
-        "array_join(newest, '.') AS newest_version",
-        "versions_behind",
+    return lookup(lagging, releases.drop("version").distinct(), ["name", "versions_behind"], "inner").selectExpr(
+        "resource_id", "name AS product_name", "installed_version", "newest_version", "versions_behind"
+    )
+
+
+def _ranked_releases(installs: DataFrame) -> DataFrame:
+    """Each distinct spelling of a product's numeric version, parsed once and placed among the product's versions."""
+    numbers = (
+        installs.select("name", "version")
+        .distinct()
+        .withColumn("number", version_number("version"))
+        .groupBy("name", "number")
+        .agg(F.collect_list(F.when(F.isnotnull("number"), F.col("version"))).alias("spellings"))
+    )
+    numbers = materialize(numbers, "versions").dropna()
+    newest = numbers.groupBy("name").agg(version_text(F.max("number")).alias("newest_version"))
+    placed = with_position(numbers, ["name"], ["number"], block=F.slice("number", 1, 3))
+    return lookup(placed, newest, "name", "inner").select(
+        "name",
+        F.explode("spellings").alias("version"),
+        version_text(F.col("number")).alias("installed_version"),
+        "newest_version",
+        (F.col("group_size") - F.col("position")).alias("versions_behind"),
     )
 
 
@@ -95,18 +105,19 @@ def signature_near_misses(spark: SparkSession, source: Source) -> DataFrame:
     """Product names that contain a signature but none of its list as a whole word, for reviewing the lists."""
     policy = Warehouse.of(spark, source).policy
     lists = {"antivirus": policy.antivirus_signatures, "password_manager": policy.password_manager_signatures}
+    installs = fleet_installations(spark, source)
+    # Stored, so that each name is searched once instead of the search being pushed down to every row.
+    names = materialize(installs.select("name").distinct(), "names")
+    suspects = names.where(contains_any("name", policy.antivirus_signatures + policy.password_manager_signatures))
     products = (
-        fleet_installations(spark, source)
-        .where(contains_any("name", policy.antivirus_signatures + policy.password_manager_signatures))
+        lookup(installs, suspects, "name", "left_semi")
         .groupBy(F.col("name").alias("product_name"))
         .agg(F.count_distinct("resource_id").alias("device_count"))
     )
 
     def misses(kind: str) -> Column:
-        unmatched = ~contains_word("product_name", lists[kind])
-        inside = F.filter(
-            F.lit(list(lists[kind])), lambda word: F.lower("product_name").contains(F.lower(word)) & unmatched
-        )
+        unmatched, lowered = ~contains_word("product_name", lists[kind]), F.lower("product_name")
+        inside = F.filter(text_array(lists[kind]), lambda word: lowered.contains(F.lower(word)) & unmatched)
         return F.transform(inside, lambda word: F.struct(word.alias("signature"), F.lit(kind).alias("signature_list")))
 
     return products.select("product_name", F.inline(F.concat(*map(misses, lists))), "device_count")

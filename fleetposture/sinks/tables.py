@@ -1,4 +1,8 @@
-"""A stored table that is changed by upserts and withdrawals."""
+"""Stored tables that grow by numbered commits.
+
+A commit is a Parquet folder and counts once that folder is complete. Committing a version again does nothing, so an
+interrupted job can simply repeat its last step. A table must have one writer at a time.
+"""
 
 import uuid
 from collections.abc import Sequence
@@ -11,25 +15,52 @@ from fleetposture import storage
 from fleetposture.errors import SourceUnavailable
 from fleetposture.operators.frames import stack
 from fleetposture.operators.joins import keep_matching
-from fleetposture.sinks.datasets import SCHEMA_FILE, dataset_schema, read_dataset, write_dataset
+from fleetposture.sinks.datasets import SCHEMA_FILE, dataset_schema, write_dataset
 
 
 @dataclass(frozen=True)
+class AppendTable:
+    """A table to which every commit adds rows."""
+
+    spark: SparkSession
+    path: str
+
+    def versions(self) -> list[int]:
+        return sorted(self._folders())
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Each attempt gets a folder of its own, so the remains of a failed one are never in the way."""
+        if version not in self._folders():
+            write_dataset(rows, f"{self.path}/{version:010d}-{uuid.uuid4().hex}", "parquet")
+
+    def read(self, *versions: int) -> DataFrame:
+        """The rows of the given commits, by default of all."""
+        folders = [folder for version, folder in self._folders().items() if not versions or version in versions]
+        if not folders:
+            raise SourceUnavailable(f"Nothing has been committed to {self.path}")
+        return self.spark.read.schema(dataset_schema(self.spark, folders[-1])).parquet(*folders)
+
+    def _folders(self) -> dict[int, str]:
+        markers = storage.find(self.spark, f"{self.path}/*/{SCHEMA_FILE}")
+        folders = (marker.removesuffix(f"/{SCHEMA_FILE}") for marker in markers)
+        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+
+
 class KeyedTable:
-    """One row per ``key``, kept as numbered Parquet folders of changes in which a key's highest version wins.
+    """A table with one row per ``key``, changed by upserts and withdrawals.
 
-    A commit writes only what changed. It counts once its folder is complete, and committing a version again does
-    nothing, so an interrupted job can simply repeat its last step. Every ``snapshot_every`` commits the whole table
-    is written out, and readers need no folder from before that snapshot. There must be one writer at a time.
+    A commit writes only what changed, and a reader takes each key's latest change. Every ``snapshot_every`` commits
+    the whole table is written out, after which readers need no earlier folder.
     """
 
-    spark: SparkSession
-    path: str
-    key: Sequence[str]
-    snapshot_every: int = 16
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 16) -> None:
+        self.key = list(key)
+        self.changes = AppendTable(spark, f"{path}/changes")
+        self._snapshots = AppendTable(spark, f"{path}/snapshots")
+        self._snapshot_every = snapshot_every
 
     def versions(self) -> list[int]:
-        return sorted({*self._folders("snapshot"), *self._folders("changes")})
+        return sorted({*self._snapshots.versions(), *self.changes.versions()})
 
     def commit(self, upserts: DataFrame, withdrawals: DataFrame | None = None, version: int | None = None) -> int:
         """Store ``upserts``, remove the keys in ``withdrawals`` and return the version, by default the next one.
@@ -47,25 +78,21 @@ class KeyedTable:
             return self.commit(rows, version=version)
         values = F.struct(*rows.drop(*self.key).columns)
         former = keep_matching(self.read(), groups, on).select(*self.key, values.alias("_former"))
-        compared = rows.withColumn("_current", values).join(former, list(self.key), "full")
+        compared = rows.withColumn("_current", values).join(former, self.key, "full")
         differing = compared.where(~F.equal_null("_current", "_former"))
         return self._commit(differing.select(*rows.columns, F.isnull("_current").alias("_withdrawn")), version)
 
-    def changes(self, version: int) -> DataFrame:
-        """What one commit wrote. Rows with ``_withdrawn`` set hold only a key."""
-        return read_dataset(self.spark, self._folders("changes")[version], "parquet").drop("_version")
-
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was after ``version``."""
         return self.read_versioned(version).drop("_version")
 
     def read_versioned(self, version: int | None = None) -> DataFrame:
         """Like ``read``, with the commit that last wrote each row as ``_version``."""
-        folders = self._folders_to_read(version)
-        if not folders:
-            raise SourceUnavailable(f"Nothing has been committed to {self.path}")
-        rows = self.spark.read.schema(dataset_schema(self.spark, folders[-1])).parquet(*folders)
-        if len(folders) > 1:
+        snapshot, later = self._parts(version)
+        if not snapshot + later:
+            raise SourceUnavailable(f"Nothing has been committed to {self.changes.path}")
+        rows = stack(table.read(*part) for table, part in ((self._snapshots, snapshot), (self.changes, later)) if part)
+        if len(snapshot + later) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.where("NOT _withdrawn").drop("_withdrawn", "_age")
@@ -74,23 +101,16 @@ class KeyedTable:
         newest = max(self.versions(), default=-1)
         version = newest + 1 if version is None else version
         if version > newest:
-            self._write("changes", version, changes.withColumn("_version", F.lit(version).cast("bigint")))
-            if len(self._folders_to_read(version)) > self.snapshot_every:
-                self._write("snapshot", version, self.read_versioned().withColumn("_withdrawn", F.lit(False)))
+            self.changes.append(changes.withColumn("_version", F.lit(version).cast("bigint")), version)
+            if len(self._parts(version)[1]) >= self._snapshot_every:
+                self._snapshots.append(self.read_versioned().withColumn("_withdrawn", F.lit(False)), version)
         return version
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        """Each attempt gets a folder of its own, so the remains of a failed one are never in the way."""
-        write_dataset(rows, f"{self.path}/{kind}-{version:010d}-{uuid.uuid4().hex}", "parquet")
+    def _parts(self, up_to: int | None) -> tuple[list[int], list[int]]:
+        """The latest snapshot up to a version, if there is one, and the changes that follow it."""
 
-    def _folders(self, kind: str, up_to: int | None = None) -> dict[int, str]:
-        markers = storage.find(self.spark, f"{self.path}/{kind}-*/{SCHEMA_FILE}")
-        folders = (marker.removesuffix(f"/{SCHEMA_FILE}") for marker in markers)
-        numbered = {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
-        return {version: folder for version, folder in numbered.items() if up_to is None or version <= up_to}
-
-    def _folders_to_read(self, up_to: int | None) -> list[str]:
-        snapshots = self._folders("snapshot", up_to)
-        base = max(snapshots, default=-1)
-        later = [folder for version, folder in self._folders("changes", up_to).items() if version > base]
-        return [snapshots[base], *later] if snapshots else later
+        def reached(table: AppendTable) -> list[int]:
+            return [version for version in table.versions() if up_to is None or version <= up_to]
+
+        snapshot = reached(self._snapshots)[-1:]
+        return snapshot, [version for version in reached(self.changes) if version > max(snapshot, default=-1)]

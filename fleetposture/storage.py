@@ -32,6 +32,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the rare reader that needs the partitions and row order of ``rows`` kept too."""
+    context = rows.sparkSession.sparkContext
+    root = _shared_root(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     files, path = _open(spark, location)
     return files.exists(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetposture.concurrency import side_by_side
-from fleetposture.sinks.keyed_table import KeyedTable
+from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source, Warehouse
 from fleetposture.sources.cleaning import tokens_to_null
 from fleetposture.sources.layout import STANDARD_COLUMNS
@@ -78,7 +78,10 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def table(self, name: str, *key: str) -> KeyedTable:
+    def append_table(self, name: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}")
+
+    def keyed_table(self, name: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", key)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -11,7 +11,7 @@ from fleetposture.functions.times import micros, micros_between, time_slot, utc_
 from fleetposture.operators.joins import keep_matching
 from fleetposture.operators.sequences import with_previous
 from fleetposture.reports.history import dated
-from fleetposture.sinks.keyed_table import KeyedTable
+from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
 from fleetposture.streaming.feeds import FeedJob, backfill, once_each, upserting
 
@@ -27,7 +27,7 @@ class DailyAntivirusStates(FeedJob):
 
     @property
     def counts(self) -> KeyedTable:
-        return self.table("counts", "scan_day", "display_name", "decoded")
+        return self.keyed_table("counts", "scan_day", "display_name", "decoded")
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         states = reports.where("scanned_at IS NOT NULL").select(
@@ -52,12 +52,12 @@ class ProtectionLossAlerts(FeedJob):
     feeds = ("antivirus_product",)
 
     @property
-    def readings(self) -> KeyedTable:
-        return self.table("readings", *_PRODUCT, "row_seq")
+    def readings(self) -> AppendTable:
+        return self.append_table("readings")
 
     @property
     def alerts(self) -> KeyedTable:
-        return self.table("alerts", *_PRODUCT, "alert_seq")
+        return self.keyed_table("alerts", *_PRODUCT, "alert_seq")
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         readings = dated(reports).select(
@@ -73,16 +73,19 @@ class ProtectionLossAlerts(FeedJob):
         return self.alerts.read()
 
     def _take(self, readings: DataFrame, batch: int) -> None:
-        self.readings.commit(readings.distinct(), version=batch)
-        touched = self.readings.changes(batch)
+        self.readings.append(readings.distinct(), batch)
+        touched = self.readings.read(batch)
         alerts = protection_losses(keep_matching(self.readings.read(), touched, _PRODUCT))
         self.alerts.replace_groups(alerts, touched, _PRODUCT, version=batch)
 
 
 def protection_losses(readings: DataFrame) -> DataFrame:
-    """The readings that are off and directly follow, in scan order, one of the same product that is on."""
+    """The readings that are off and directly follow, in scan order, one of the same product that is on.
+
+    A copy of a reading follows that reading, so it raises nothing.
+    """
     minute = time_slot("scanned_at", timedelta(minutes=1))
-    followed = with_previous(readings, _PRODUCT, ["scanned_at", "row_seq"], ["enabled"], block=minute)
+    followed = with_previous(readings, _PRODUCT, ["scanned_at", "row_seq"], "enabled", block=minute)
     return followed.where("previous.enabled AND NOT enabled").selectExpr(
         "row_seq AS alert_seq", *_PRODUCT, "previous.scanned_at AS last_enabled_at", "scanned_at AS disabled_at"
     )

@@ -13,7 +13,7 @@ from fleetposture.plans.gates import gate, own_fault, rejected, valid
 from fleetposture.plans.payload import PAYLOAD_TABLES, as_records, with_features
 from fleetposture.plans.register import REGISTER_OUTLINE, open_register, register_entries
 from fleetposture.plans.sync import SyncPlan
-from fleetposture.sinks.keyed_table import KeyedTable
+from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
 from fleetposture.storage import materialize
 from fleetposture.streaming.feeds import FeedJob, backfill
@@ -33,9 +33,9 @@ class LiveRegister(FeedJob):
         return open_register(self.spark, f"{self.folder}/register")
 
     @property
-    def apps(self) -> KeyedTable:
+    def apps(self) -> AppendTable:
         """The software rows that were the first of their batch to show a product version on a candidate device."""
-        return self.table("apps", "resource_id", "row_seq")
+        return self.append_table("apps")
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -56,8 +56,8 @@ class LiveRegister(FeedJob):
         return self.register.read().selectExpr(*REGISTER_OUTLINE)
 
     def _take(self, software: DataFrame, batch: int, candidates: DataFrame) -> None:
-        self.apps.commit(keep_matching(distinct_apps(software), candidates, "resource_id"), version=batch)
-        touched = keep_matching(candidates, self.apps.changes(batch), "resource_id")
+        self.apps.append(keep_matching(distinct_apps(software), candidates, "resource_id"), batch)
+        touched = keep_matching(candidates, self.apps.read(batch), "resource_id")
         known = self.apps.read().withColumnsRenamed({"name": "product_name_0", "version": "product_version_0"})
         affected = keep_matching(keep_matching(candidates, touched, "delivery_key"), known, "resource_id")
 

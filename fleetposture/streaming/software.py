@@ -4,30 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetposture.concurrency import side_by_side
 from fleetposture.plans.evidence import installations
-from fleetposture.sinks.keyed_table import KeyedTable
+from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
-from fleetposture.streaming.feeds import FeedJob, backfill, feed_schema, once_each, upserting
+from fleetposture.streaming.feeds import FeedJob, backfill, upserting
 
 
 class InventoryIngest(FeedJob):
-    """Lands every software row once. Rows without a device id go to a quarantine, in the same atomic commit."""
+    """Lands every software row once. Rows without a device id go to a quarantine.
+
+    A state store would have to remember every row number of the largest table for ever. The landed table already
+    does, and a batch reads only the files whose range of row numbers overlaps its own.
+    """
 
     feeds = ("installed_software",)
 
+    @property
+    def clean(self) -> AppendTable:
+        return self.append_table("clean")
+
+    @property
+    def quarantine(self) -> AppendTable:
+        return self.append_table("quarantine")
+
     def writer(self, software: DataFrame) -> DataStreamWriter:
-        routed = once_each(software).withColumn("quarantined", F.isnull("resource_id"))
-        return routed.writeStream.format("parquet").partitionBy("quarantined").option("path", f"{self.folder}/rows")
+        return software.writeStream.foreachBatch(self._take)
 
     def result(self) -> DataFrame:
-        return self._landed().where("NOT quarantined").drop("quarantined")
+        return self.clean.read()
+
+    def _take(self, software: DataFrame, batch: int) -> None:
+        overlapping = F.col("row_seq").between(*software.agg(F.min("row_seq"), F.max("row_seq")).first())
 
-    def quarantine(self) -> DataFrame:
-        return self._landed().where("quarantined").drop("quarantined")
+        def land(rows: DataFrame, table: AppendTable) -> None:
+            rows = rows.distinct()
+            if table.versions():
+                rows = rows.join(table.read().where(overlapping), "row_seq", "left_anti")
+            table.append(rows, batch)
 
-    def _landed(self) -> DataFrame:
-        schema = f"{feed_schema('installed_software')}, quarantined boolean"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
+        side_by_side(
+            self.spark,
+            lambda: land(software.where("resource_id IS NOT NULL"), self.clean),
+            lambda: land(software.where("resource_id IS NULL"), self.quarantine),
+        )
 
 
 class SoftwareCatalogue(FeedJob):
@@ -37,7 +57,7 @@ class SoftwareCatalogue(FeedJob):
 
     @property
     def catalogue(self) -> KeyedTable:
-        return self.table("catalogue", "product_name", "version")
+        return self.keyed_table("catalogue", "product_name", "version")
 
     def writer(self, software: DataFrame) -> DataStreamWriter:
         sightings = installations(software).where("scanned_at IS NOT NULL")

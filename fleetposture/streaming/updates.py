@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetposture.functions.readings import update_option_label, updates_automatically
 from fleetposture.functions.times import micros, micros_between, time_slot
 from fleetposture.reports.history import dated
-from fleetposture.sinks.keyed_table import KeyedTable
+from fleetposture.sinks.tables import KeyedTable
 from fleetposture.sources import Source
 from fleetposture.streaming.feeds import FeedJob, backfill, once_each, upserting
 
@@ -23,7 +23,7 @@ class LatestUpdateSetting(FeedJob):
 
     @property
     def settings(self) -> KeyedTable:
-        return self.table("settings", "resource_id")
+        return self.keyed_table("settings", "resource_id")
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         latest = reports.where("resource_id IS NOT NULL").groupBy("resource_id").agg(
@@ -53,7 +53,7 @@ class ReportingSpells(FeedJob):
 
     @property
     def slots(self) -> KeyedTable:
-        return self.table("slots", "resource_id", "slot")
+        return self.keyed_table("slots", "resource_id", "slot")
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         slots = (

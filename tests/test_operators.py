@@ -2,12 +2,14 @@
 
 import random
 import statistics
+from collections import Counter
 from itertools import combinations, groupby, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetposture.operators.components import connected_components
+from fleetposture.operators.itemsets import MAX_ITEMSETS, frequent_itemsets
 from fleetposture.operators.joins import drop_matching, keep_matching, lookup
 from fleetposture.operators.near_names import one_edit_apart
 from fleetposture.operators.sequences import exact_median, value_runs, with_position, with_previous
@@ -60,7 +62,8 @@ def test_medians(spark, timeline, width):
 
 @pytest.mark.parametrize("width", BLOCK_WIDTHS)
 def test_previous_rows(spark, timeline, width):
-    rows = with_previous(table_of(spark, timeline), ["key"], ["time", "number"], ["value"], F.floor(F.col("time") / width))
+    block = F.floor(F.col("time") / width)
+    rows = with_previous(table_of(spark, timeline), ["key"], ["time", "number"], "value", block, hot_above=8)
     expected = {row[2]: before and before[1:] for g in groups_of(timeline) for before, row in zip([None, *g], g)}
     assert dict(rows.select("number", "previous").collect()) == expected
 
@@ -74,7 +77,7 @@ def test_runs(spark, timeline, width):
             expected.append((run[0][0], number, run[0][3], len(run), run[0][1:3], following and following[0][1:3]))
 
     with_copies = table_of(spark, timeline + timeline[::5])
-    found = value_runs(with_copies, ["key"], ["time", "number"], "value", F.floor(F.col("time") / width))
+    found = value_runs(with_copies, ["key"], ["time", "number"], "value", F.floor(F.col("time") / width), hot_above=8)
     assert sorted(found.select("key", "run", "value", "length", "first", "after").collect()) == expected
 
 
@@ -91,6 +94,15 @@ def test_components_of_long_chains_hubs_and_random_links(spark, dice):
     assert sorted(found.collect()) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
+@pytest.mark.parametrize("max_itemsets", [MAX_ITEMSETS, 100])
+def test_itemsets_by_counting_and_by_fp_growth(spark, dice, max_itemsets):
+    baskets = [sorted({*dice.sample(range(8), dice.randrange(9)), *dice.sample(range(90), 3)}) for _ in range(130)]
+    subsets = Counter(s for basket in baskets for size in range(2, len(basket) + 1) for s in combinations(basket, size))
+    rows = spark.createDataFrame([(basket,) for basket in [*baskets, []]], "items array<int>")
+    found = [(tuple(items), count) for items, count in frequent_itemsets(rows, 90, 4, max_itemsets).collect()]
+    assert sorted(found) == sorted((subset, count) for subset, count in subsets.items() if count >= 4)
+
+
 def test_names_one_edit_apart(spark):
     def shortened(name: str) -> set[str]:
         return {name[:place] + name[place + 1 :] for place in range(len(name))}

@@ -9,7 +9,7 @@ from fleetposture import storage
 from fleetposture.errors import FleetPostureError, OutputExists, SourceUnavailable
 from fleetposture.sinks.datasets import read_dataset, write_dataset
 from fleetposture.sinks.export import export_path, export_table
-from fleetposture.sinks.keyed_table import KeyedTable
+from fleetposture.sinks.tables import KeyedTable
 from fleetposture.sources import Warehouse
 from tests.comparison import json_lines
 
@@ -91,4 +91,4 @@ def test_replacing_groups_writes_only_the_differences(spark, tmp_path):
     team = members(("x", 1, None), ("x", 2, "new"), ("x", 4, None))
     version = table.replace_groups(team, team, ["team"])
     assert sorted(table.read().collect()) == [("x", 1, None), ("x", 2, "new"), ("x", 4, None), ("y", 1, "other")]
-    assert dict(table.changes(version).select("seat", "_withdrawn").collect()) == {2: False, 3: True, 4: False}
+    assert dict(table.changes.read(version).select("seat", "_withdrawn").collect()) == {2: False, 3: True, 4: False}
