@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from fleetposture.functions.text import text_array
 from fleetposture.operators.itemsets import frequent_itemsets
-from fleetposture.reports.software import fleet_installations
 from fleetposture.sources import Source
+from fleetposture.sources.scans import fleet_installations
 from fleetposture.storage import checkpoint, materialize
 
-_DEVICES_PER_TASK = 50_000
+_DEVICES_PER_TASK = 200_000
+_MIN_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -86,9 +87,10 @@ def _assign_profiles(baskets: Baskets, profiles: int, seed: int) -> DataFrame:
     if not baskets.common or profiles == 1:
         return baskets.rows.withColumn("profile", F.lit(0))
     # The seeding of k-means draws from each partition in row order, so the layout must depend on the data alone.
-    tasks = math.ceil(baskets.devices / _DEVICES_PER_TASK)
+    tasks = max(_MIN_TASKS, math.ceil(baskets.devices / _DEVICES_PER_TASK))
     rows = baskets.rows.repartition(tasks, F.xxhash64("resource_id")).sortWithinPartitions("resource_id")
     encoder = CountVectorizerModel.from_vocabulary(list(map(str, range(len(baskets.common)))), "terms", "features")
-    vectors = checkpoint(encoder.transform(rows.withColumn("terms", F.col("items").cast("array<string>"))).drop("terms"))
+    terms = rows.withColumn("terms", F.col("items").cast("array<string>"))
+    vectors = checkpoint(encoder.transform(terms).drop("terms"))
     model = KMeans(k=profiles, seed=seed, maxIter=50, tol=0.01, predictionCol="profile").fit(vectors)
     return model.transform(vectors).drop("features")

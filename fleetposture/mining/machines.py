@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetposture.functions.identity import mac_address, valid_serial
 from fleetposture.functions.text import fold
-from fleetposture.operators.joins import keep_matching, lookup
 from fleetposture.operators.components import connected_components
+from fleetposture.operators.joins import keep_matching, lookup
 from fleetposture.operators.similar_sets import fingerprinted_sets, similar_sets
-from fleetposture.reports.software import fleet_installations
 from fleetposture.sources import Source, Warehouse
+from fleetposture.sources.scans import fleet_installations
 from fleetposture.storage import materialize
 
 # Small inventories resemble each other by chance.

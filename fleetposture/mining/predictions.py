@@ -12,7 +12,7 @@ from fleetposture.functions.product_names import family_key
 from fleetposture.functions.text import non_empty
 from fleetposture.operators.joins import lookup
 from fleetposture.operators.naive_bayes import label_chances, learn_weights
-from fleetposture.reports.signals import devices_with_evidence
+from fleetposture.plans.evidence import devices_with_evidence
 from fleetposture.sources import Source, Warehouse
 from fleetposture.storage import materialize
 
@@ -21,7 +21,7 @@ HOLD_OUT_EVERY = 5
 ENCRYPTION_PREDICTORS = ("cputype0", "build01", "operating_system_name_and0", "is_virtual_machine0")
 
 
-def product_category_model(spark: SparkSession, source: Source, smoothing: float = 8.0) -> DataFrame:
+def product_category_model(spark: SparkSession, source: Source, smoothing: float = 2.0) -> DataFrame:
     """Each product name's likeliest category, learnt from the words of the names that were labelled by hand.
 
     Names predicted to be antivirus or password tools show what the signature lists miss.
@@ -45,7 +45,7 @@ def product_category_model(spark: SparkSession, source: Source, smoothing: float
 def encryption_gap_model(spark: SparkSession, source: Source, smoothing: float = 20.0) -> DataFrame:
     """Each device's ``risk`` of being unencrypted, judged by hardware and system, to rank those that never said."""
     unencrypted = ~signals.encryption()["enabled"]
-    features = (F.concat_ws("=", F.lit(name), F.col(f"device__{name}").cast("string")) for name in ENCRYPTION_PREDICTORS)
+    features = (F.expr(f"concat_ws('=', '{name}', string(device__{name}))") for name in ENCRYPTION_PREDICTORS)
     devices = devices_with_evidence(Warehouse.of(spark, source), "encryption").select(
         "device_seq",
         "resource_id",

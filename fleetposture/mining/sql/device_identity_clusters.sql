@@ -2,7 +2,8 @@
 WITH RECURSIVE written AS (
     SELECT resource_id, 'serial' AS kind, serial_number AS value FROM clean_devices
     UNION ALL SELECT resource_id, 'directory', aad_device_id FROM clean_devices
-    UNION ALL SELECT resource_id, 'mac', replace(coalesce(nullif(macaddress0, ''), macaddress), '-', ':') FROM clean_adapters
+    UNION ALL SELECT resource_id, 'mac', replace(coalesce(nullif(macaddress0, ''), macaddress), '-', ':')
+    FROM clean_adapters
 ), identifiers AS (
     SELECT *
     FROM (SELECT DISTINCT resource_id, kind, lower(trim(value, (FROM whitespace))) AS value FROM written)

@@ -22,7 +22,7 @@ def named(columns: Mapping[str, Column], prefix: str = "") -> list[Column]:
 
 
 def quoted(name: str) -> str:
-    """``name`` as a column reference, whatever characters it holds."""
+    """``name`` in a form that SQL reads as one column, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -21,7 +21,9 @@ MAX_ITEMSETS = 500_000
 _CANDIDATES_PER_PASS = 20_000
 
 
-def frequent_itemsets(baskets: DataFrame, item_count: int, min_count: int, max_itemsets: int = MAX_ITEMSETS) -> DataFrame:
+def frequent_itemsets(
+    baskets: DataFrame, item_count: int, min_count: int, max_itemsets: int = MAX_ITEMSETS
+) -> DataFrame:
     """Every sorted set of two or more ``items`` that ``min_count`` or more baskets hold, with their ``count``.
 
     ``baskets`` is a stored table whose ``items`` are distinct numbers below ``item_count``.

@@ -75,7 +75,7 @@ def _candidates(sets: DataFrame, threshold: float, miss_rate: float, crowded: in
 
 def _band_keys(bands: int) -> Column:
     """One bucket key per band for the column ``tokens``. Two sets agree on each MinHash as often as they overlap."""
-    salts = np.random.default_rng(0).integers(0, 2**64, size=(bands, HASHES_PER_BAND, 2), dtype=np.uint64) | np.uint64(1)
+    salts = np.random.default_rng(0).integers(2**64, size=(bands, HASHES_PER_BAND, 2), dtype=np.uint64) | 1
 
     @F.arrow_udf("array<bigint>")
     def band_keys(sets: pa.Array) -> pa.Array:

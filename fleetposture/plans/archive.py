@@ -24,7 +24,9 @@ from fleetposture.plans.evidence import Inventory
 from fleetposture.sources.layout import InventoryTable
 from fleetposture.storage import materialize
 
-ROWS_PER_LINE = 100_000
+ROWS_PER_LINE = 20_000
+
+_PARTS = {"device": DEVICE, "user": USER}
 
 
 def merge_inventory(
@@ -63,7 +65,7 @@ def merge_pairs(
 ) -> DataFrame:
     """The merged records of the stored ``pairs``. The user's assigned machine has served its purpose and is dropped."""
     pairs = pairs.drop("user__netbios_name0")
-    heads = pairs.selectExpr(*keys, "resource_id", f"{_nested(pairs, DEVICE)} AS device", f"{_nested(pairs, USER)} AS user")
+    heads = pairs.selectExpr(*keys, "resource_id", *(_nested(pairs, part) for part in _PARTS))
     return merge_inventory(heads, inventory, registry, rows_per_line)
 
 
@@ -75,7 +77,7 @@ def archived_pairs(merged: DataFrame) -> DataFrame:
     """The pairs that merged records were made of, as a stored table."""
     details = (
         f"`{part}`.{quoted(name)} AS {quoted(prefix + name)}"
-        for part, prefix in (("user", USER), ("device", DEVICE))
+        for part, prefix in _PARTS.items()
         for name in merged.schema[part].dataType.names
     )
     return materialize(merged.where("span IS NULL").selectExpr(*record_key(merged), "resource_id", *details), "pairs")
@@ -95,9 +97,11 @@ def archived_inventory(merged: DataFrame, labels: Sequence[str]) -> Inventory:
     return {label: rows_of(label) if label in present else None for label in labels}
 
 
-def _nested(pairs: DataFrame, prefix: str) -> str:
-    names = (name for name in pairs.columns if name.startswith(prefix))
-    return "struct(" + ", ".join(f"{quoted(name)} AS {quoted(name.removeprefix(prefix))}" for name in names) + ")"
+def _nested(pairs: DataFrame, part: str) -> str:
+    prefix = _PARTS[part]
+    names = [name for name in pairs.columns if name.startswith(prefix)]
+    fields = ", ".join(f"{quoted(name)} AS {quoted(name.removeprefix(prefix))}" for name in names)
+    return f"struct({fields}) AS {part}"
 
 
 def _as_entries(label: str, table: DataFrame) -> DataFrame:

@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from fleetposture.plans.payload import record_json
 from fleetposture.remote.service import ComplianceService
-from fleetposture.sinks.datasets import read_dataset, write_dataset
+from fleetposture.sinks.tables import KeyedTable
+from fleetposture.storage import materialize
 
 LISTED_FAILURES = 20
 
 
 def push_records(records: DataFrame, service: ComplianceService, outcomes_path: str) -> DataFrame:
-    """Send each record in a request of its own, store one outcome per record and return the stored outcomes.
+    """Send each of the stored ``records`` in a request of its own, and return the stored outcome of every record.
 
-    A record that fails stops no other. A ``context`` column, if there is one, is handed to the transport.
+    A record that fails stops no other, and one that ``outcomes_path`` already shows as accepted is not sent again.
+    A ``context`` column, if there is one, is handed to the transport.
     """
+    outcomes = KeyedTable(records.sparkSession, outcomes_path, ["external_id"])
     requests = records.select(
         F.col("externalId").alias("external_id"),
         F.col("personnelId").alias("personnel_id"),
@@ -22,16 +25,16 @@ def push_records(records: DataFrame, service: ComplianceService, outcomes_path:
         record_json().alias("body"),
         *(["context"] if "context" in records.columns else []),
     )
-    answers = service.call_each(requests, "POST", service.devices_path, service.push_concurrency)
+    if outcomes.versions():
+        requests = materialize(requests.join(outcomes.read().where("ok"), "external_id", "left_anti"), "pending")
+
     status = F.col("last_status")
     ok = F.coalesce(status < 400, F.lit(False))
-    error = F.concat_ws(": ", F.concat(F.lit("HTTP "), status.cast("string")), "reply")
-    outcomes = answers.select(
-        "external_id", "personnel_id", "alias", ok.alias("ok"), "attempts", "last_status", "wait_seconds",
-        F.when(~ok, error).alias("error"),
-    )
-    write_dataset(outcomes, outcomes_path, "parquet")
-    return read_dataset(records.sparkSession, outcomes_path, "parquet")
+    error = F.when(~ok, F.concat_ws(": ", F.concat(F.lit("HTTP "), status.cast("string")), "reply"))
+    outcome = (ok.alias("ok"), "attempts", "last_status", "wait_seconds", error.alias("error"))
+    for answers in service.call_in_waves(requests, "POST", service.devices_path, service.push_concurrency):
+        outcomes.commit(answers.select("external_id", "personnel_id", "alias", *outcome))
+    return outcomes.read()
 
 
 def summarize_push(outcomes: DataFrame, listed: int = LISTED_FAILURES) -> DataFrame:

@@ -126,9 +126,9 @@ def registry_load(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("label")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("device_count"))
     )
-    entries = literal_rows(
-        spark, ({"label": e.label, "required": e.required, "found": e.label in present} for e in plan.warehouse.registry)
-    )
+    registry = plan.warehouse.registry
+    entries = literal_rows(spark, ({"label": entry.label, "required": entry.required} for entry in registry))
+    entries = entries.withColumn("found", F.col("label").isin(*present))
     states = entries.join(sizes, "label", "left").selectExpr(
         "label",
         "required",
@@ -153,7 +153,9 @@ def device_exclusion_reasons(spark: SparkSession, source: Source) -> DataFrame:
     devices = lookup(devices, names.select(folded, F.lit(True).alias("folded_alike")).distinct(), "folded_name")
 
     owner_fault = (
-        F.when(F.isnull("folded_name"), "no_user").when(F.col("folded_alike"), "user_spelling").otherwise("no_active_user")
+        F.when(F.isnull("folded_name"), "no_user")
+        .when(F.col("folded_alike"), "user_spelling")
+        .otherwise("no_active_user")
     )
     reason = F.coalesce(
         F.when(F.isnull("spelled_alike"), owner_fault),

@@ -19,13 +19,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetposture.functions.text import contains_any, contains_word, first_non_empty, or_empty
+from fleetposture.functions.text import contains_any, contains_word, or_empty
 from fleetposture.operators.frames import stack
 from fleetposture.operators.input_order import first_sightings, first_value, last_value, values_in_order
 from fleetposture.operators.joins import keep_matching, lookup
+from fleetposture.plans.scope import all_devices
 from fleetposture.policy import DEFAULT_POLICY, FIREWALL_SERVICE_NAMES, Policy
+from fleetposture.sources import Warehouse
 from fleetposture.sources.cleaning import no_rows
 from fleetposture.sources.layout import INVENTORY_TABLES, STANDARD_COLUMNS
+from fleetposture.sources.scans import distinct_apps, installations
 
 Inventory = Mapping[str, DataFrame | None]
 """Inventory tables by label; ``None`` is a table that the site does not have."""
@@ -54,17 +57,6 @@ def tables_of(controls: Iterable[str]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(label for control in controls for label in _TABLES_OF_CONTROL[control]))
 
 
-def installations(software: DataFrame) -> DataFrame:
-    """The software rows that name a device and a product, with the product as ``name`` and ``version``."""
-    product = {"name": F.col("product_name_0"), "version": first_non_empty("product_version_0", default="Unknown")}
-    return software.where("resource_id IS NOT NULL AND product_name_0 <> ''").withColumns(product)
-
-
-def distinct_apps(software: DataFrame) -> DataFrame:
-    """Each device's distinct products and versions over all scans, with the ``row_seq`` of their first sighting."""
-    return first_sightings(installations(software), "resource_id", "name", "version")
-
-
 def device_evidence(
     tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY, listed: DataFrame | None = None
 ) -> DataFrame:
@@ -96,6 +88,12 @@ def attach_evidence(
     return joined.withColumns({name: F.expr(f"coalesce({name}, {value})") for name, value in defaults.items()})
 
 
+def devices_with_evidence(warehouse: Warehouse, control: str) -> DataFrame:
+    """Every device row with the evidence for one control. Only the tables that the control needs are read."""
+    inventory = warehouse.inventory(tables_of([control]))
+    return attach_evidence(all_devices(warehouse), inventory, warehouse.policy.limited_to([control]))
+
+
 def _from_software(tables: Mapping[str, DataFrame], policy: Policy, listed: DataFrame | None) -> DataFrame | None:
     software = tables.get("installed_software")
     if software is None:

@@ -1,7 +1,6 @@
 """The sync as a job: write the merged, payload and rejected records, then deliver the valid ones."""
 
 import logging
-import uuid
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row
@@ -9,11 +8,11 @@ from pyspark.sql import DataFrame, Row
 from fleetposture import storage
 from fleetposture.concurrency import side_by_side
 from fleetposture.errors import NothingToSync, OutputExists
+from fleetposture.plans.delivery import push_records, summarize_push
 from fleetposture.plans.diagnostics import antivirus_states, most_common_states, stage_counts
 from fleetposture.plans.gates import gate_records, rejected, valid
 from fleetposture.plans.payload import RECORD_FIELDS
 from fleetposture.plans.sync import SyncPlan
-from fleetposture.remote.delivery import push_records, summarize_push
 from fleetposture.remote.service import ComplianceService
 from fleetposture.sinks.datasets import is_complete, read_dataset, utc_stamp, write_dataset
 
@@ -22,7 +21,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SyncOutputs:
-    """The folders that a run writes. ``deliveries`` gets a subfolder of outcomes for each attempt to deliver."""
+    """The folders that a run writes. ``deliveries`` keeps the outcome of every record that was sent."""
 
     merged: str
     payload: str
@@ -61,9 +60,9 @@ def run_sync(
 ) -> SyncReport:
     """Run ``plan`` to its end. On a ``dry_run`` or without a ``service``, only the delivery is skipped.
 
-    With ``resume``, a run that had finished its files before it stopped delivers those again instead of reading the
-    sources. The service upserts, so records that had already arrived are not doubled. Unless ``allow_empty``, a run
-    without users or records fails before it writes anything.
+    With ``resume``, a run that had finished its files before it stopped reads those instead of the sources, and
+    sends the records that are not known to have been accepted. The service upserts, so one that had arrived after
+    all is not doubled. Unless ``allow_empty``, a run without users or records fails before it writes anything.
     """
     if resume and all(is_complete(plan.warehouse.spark, path) for path in (outputs.merged, outputs.payload)):
         report = _reopen(plan, outputs)
@@ -129,7 +128,7 @@ def quarantine(gated: DataFrame, path: str) -> dict[str, int]:
 
 def deliver(gated: DataFrame, outputs: SyncOutputs, service: ComplianceService) -> Row:
     """Send the valid records and return the summary. Refused records are reported but do not fail the run."""
-    outcomes = push_records(valid(gated), service, f"{outputs.deliveries}/{utc_stamp()}_{uuid.uuid4().hex[:8]}")
+    outcomes = push_records(valid(gated), service, outputs.deliveries)
     summary = summarize_push(outcomes).first()
     log.info("Delivered %d of %d records", summary.pushed, summary.total)
     for failure in summary.failures:

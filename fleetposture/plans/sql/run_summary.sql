@@ -9,6 +9,7 @@ END) FROM scoped_devices
 UNION ALL SELECT 'records_assembled', count(*) FROM device_sync
 UNION ALL SELECT 'records_valid', count(*) FROM device_sync WHERE rejection_reason IS NULL
 UNION ALL SELECT rejection_reason, count(device_seq)
-FROM unnest(['missing_personnelId', 'empty_applist', 'missing_externalId', 'duplicate_externalId']) AS r(rejection_reason)
+FROM unnest(['missing_personnelId', 'empty_applist', 'missing_externalId', 'duplicate_externalId'])
+    AS reasons(rejection_reason)
 LEFT JOIN device_sync USING (rejection_reason)
 GROUP BY rejection_reason

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,8 +148,8 @@ class SyncPlan:
 
     def findings(self, controls: Sequence[str]) -> DataFrame:
         """Each pair with its identity and the given signals. Far cheaper than its record, as no list is built."""
-        labels = {"installed_software", *tables_of(controls)}
-        pairs, inventory = side_by_side(self.warehouse.spark, lambda: self.pairs, lambda: self.warehouse.inventory(labels))
+        read_inventory = partial(self.warehouse.inventory, {"installed_software", *tables_of(controls)})
+        pairs, inventory = side_by_side(self.warehouse.spark, lambda: self.pairs, read_inventory)
         return with_features(attach_evidence(pairs, inventory, self.warehouse.policy.limited_to(controls)), controls)
 
     def verdicts(self, controls: Sequence[str], *columns: str) -> DataFrame:

@@ -13,8 +13,9 @@ from fleetposture.operators.joins import lookup
 from fleetposture.remote.service import RETRY_WAITS, ComplianceService
 from fleetposture.remote.stand_ins import RecordedReplies
 from fleetposture.remote.transport import RATE_LIMITED
+from fleetposture.sinks.tables import AppendTable
 from fleetposture.sources import Source, Warehouse
-from fleetposture.storage import materialize
+from fleetposture.storage import materialize, scratch_folder
 
 NOT_FOUND = 404
 ATTEMPTS = len(RETRY_WAITS) + 1
@@ -25,19 +26,19 @@ def ask_statuses(people: DataFrame, service: ComplianceService) -> DataFrame:
 
     An unknown person has a null status. A refusal, an unreadable answer or no answer at all is a lookup error.
     """
-    requests = people.withColumn("resource", F.col("email"))
-    answers = service.call_each(requests, "GET", service.personnel_path, service.lookup_concurrency)
+    spark = people.sparkSession
     http_status = F.col("last_status")
-    person = F.from_json("reply", "employmentStatus string")
-    unreadable = (http_status < 400) & F.json_object_keys("reply").isNull()
-    statuses = answers.select(
-        "email",
-        F.when(http_status < 400, person["employmentStatus"]).alias("status"),
-        (_is_error(http_status) | unreadable).alias("lookup_error"),
-        "attempts",
-        "wait_seconds",
-    )
-    return materialize(statuses, "statuses")
+    answered = http_status < 400
+    status = F.when(answered, F.from_json("reply", "employmentStatus string")["employmentStatus"])
+    error = _is_error(http_status) | (answered & F.json_object_keys("reply").isNull())
+    conclusion = (status.alias("status"), error.alias("lookup_error"), "attempts", "wait_seconds")
+
+    requests = materialize(people, "people").withColumn("resource", F.col("email"))
+    waves = service.call_in_waves(requests, "GET", service.personnel_path, service.lookup_concurrency)
+    statuses = AppendTable(spark, scratch_folder(spark, "statuses"))
+    for wave, answers in enumerate(waves):
+        statuses.append(answers.select("email", *conclusion), wave)
+    return statuses.read()
 
 
 def logged_statuses(replies: DataFrame) -> DataFrame:

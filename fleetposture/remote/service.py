@@ -1,5 +1,6 @@
 """The compliance service, and sending it one request per row."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetposture.remote.transport import Request, Transport, exchange
+from fleetposture.storage import materialize
 
 # Seconds to wait before the second and the third attempt.
 RETRY_WAITS = (5, 15)
@@ -32,20 +34,30 @@ class ComplianceService:
     push_concurrency: int = 10
     lookup_concurrency: int = 5
     retry_waits: Sequence[int] = RETRY_WAITS
+    requests_per_task: int = 50_000
 
-    def call_each(self, requests: DataFrame, method: str, path: str, concurrency: int) -> DataFrame:
-        """One outcome per row of ``requests``: ``last_status``, ``reply``, ``attempts`` and ``wait_seconds``.
+    def call_in_waves(self, requests: DataFrame, method: str, path: str, concurrency: int) -> Iterator[DataFrame]:
+        """The outcomes of the stored ``requests``: ``last_status``, ``reply``, ``attempts`` and ``wait_seconds``.
 
         A row may have a ``resource``, which is URL-quoted and appended to ``path``, a ``body`` and a ``context``
-        for the transport. Its other columns identify it and are returned with the outcome. Each of ``concurrency``
-        tasks sends one request at a time.
+        for the transport. Its other columns identify it and are returned with the outcome.
 
-        Every action on the result sends the requests again, so store it once and read that. A retried task also
-        repeats its requests, which is safe because lookups change nothing and the service upserts records.
+        Every action on a wave sends its requests, so store each wave once before taking the next. A wave has
+        ``concurrency`` tasks that send one request at a time, about ``requests_per_task`` each. That is the most
+        that a lost executor makes a task repeat, which is safe because lookups change nothing and records upsert.
         """
+        identity = [name for name in requests.columns if name not in _REQUEST_COLUMNS]
+        waves = math.ceil(requests.count() / (concurrency * self.requests_per_task))
+        parts = [requests]
+        if waves > 1:
+            dealt = materialize(requests.withColumn("wave", F.pmod(F.hash(*identity), waves)), "waves", "wave")
+            parts = (dealt.where(F.col("wave") == wave).drop("wave") for wave in range(waves))
+        for part in parts:
+            yield self._call_each(part.repartition(concurrency, F.xxhash64(*identity)), method, path, identity)
+
+    def _call_each(self, requests: DataFrame, method: str, path: str, kept: list[str]) -> DataFrame:
         transport, retry_waits = self.transport, self.retry_waits
-        sent = [name for name in requests.columns if name in _REQUEST_COLUMNS]
-        kept = [name for name in requests.columns if name not in sent]
+        sent = [name for name in requests.columns if name not in kept]
 
         def call(resource: str = "", body: str | None = None, context: object = None) -> dict[str, object]:
             request = Request(method, path + quote(resource, safe=""), body, context)
@@ -60,4 +72,4 @@ class ComplianceService:
                     yield pa.record_batch(batch.select(kept).columns + outcomes.columns, kept + _OUTCOME.names)
 
         schema = StructType([*(requests.schema[name] for name in kept), *from_arrow_schema(_OUTCOME)])
-        return requests.repartition(concurrency, F.xxhash64(*kept)).mapInArrow(call_partition, schema)
+        return requests.mapInArrow(call_partition, schema)

@@ -9,10 +9,10 @@ from fleetposture.functions.readings import product_enabled
 from fleetposture.functions.text import contains_word, or_empty
 from fleetposture.operators.joins import lookup
 from fleetposture.operators.sequences import with_position
-from fleetposture.plans.evidence import attach_evidence, installations
+from fleetposture.plans.evidence import attach_evidence, devices_with_evidence
 from fleetposture.plans.scope import all_devices
-from fleetposture.reports.signals import devices_with_evidence
 from fleetposture.sources import Source, Warehouse
+from fleetposture.sources.scans import installations
 from fleetposture.storage import materialize
 
 # A stratum's lottery numbers are split into 2**12 blocks by their leading bits.
@@ -28,7 +28,9 @@ def product_verdicts(registrations: DataFrame) -> DataFrame:
         F.max_by(product_enabled(F.col("product_state0")), "row_seq").alias("enabled")
     )
     verdict = (
-        F.when(F.bool_or("enabled"), "ENABLED").when(F.count("enabled") == F.count("*"), "DISABLED").otherwise("UNKNOWN")
+        F.when(F.bool_or("enabled"), "ENABLED")
+        .when(F.count("enabled") == F.count("*"), "DISABLED")
+        .otherwise("UNKNOWN")
     )
     return products.groupBy("resource_id").agg(F.count("*").alias("products"), verdict.alias("product_verdict"))
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetposture.functions.times import micros_between, utc_month
 from fleetposture.operators.frames import stack_labelled
-from fleetposture.reports.software import fleet_installations
 from fleetposture.sinks.datasets import read_dataset, write_dataset
 from fleetposture.sources import Source, Warehouse
 from fleetposture.sources.layout import INVENTORY_LABELS
+from fleetposture.sources.scans import fleet_installations
 from fleetposture.storage import scratch_folder
 
 # 2**13 registers give a standard error near 1.1% in at most 8 KB. Rare products need far less.

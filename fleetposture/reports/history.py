@@ -11,17 +11,13 @@ from fleetposture.functions.times import micros, micros_between, time_slot, utc_
 from fleetposture.operators.sequences import exact_median, value_runs
 from fleetposture.policy import UPDATE_OPTIONS
 from fleetposture.sources import Source, Warehouse
+from fleetposture.sources.scans import dated
 from fleetposture.storage import materialize
 
 _MINUTE = timedelta(minutes=1)
 _HOUR = timedelta(hours=1)
 
 
-def dated(reports: DataFrame) -> DataFrame:
-    """The rows that can be placed on a device's timeline."""
-    return reports.where("resource_id IS NOT NULL AND scanned_at IS NOT NULL")
-
-
 def daily_encryption_trend(spark: SparkSession, source: Source) -> DataFrame:
     """For each day with a scan, the share of the devices known by then whose latest report says encrypted.
 

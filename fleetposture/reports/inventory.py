@@ -7,9 +7,8 @@ from fleetposture.functions import signals
 from fleetposture.functions.identity import mac_address
 from fleetposture.operators.input_order import last_rows
 from fleetposture.plans.archive import merge_inventory
-from fleetposture.plans.evidence import device_evidence
+from fleetposture.plans.evidence import device_evidence, devices_with_evidence
 from fleetposture.policy import SENSOR_PRODUCT
-from fleetposture.reports.signals import devices_with_evidence
 from fleetposture.sources import Source, Warehouse
 
 

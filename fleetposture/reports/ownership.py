@@ -24,7 +24,8 @@ def leaver_devices(spark: SparkSession, source: Source) -> DataFrame:
         .where("leaver IS NOT NULL AND staff = 0")
     )
     in_service = plan.devices.where(passes(*IN_SERVICE)).withColumns(device_account())
-    return lookup(in_service, abandoned, ACCOUNT, "inner").select("device_seq", "resource_id", "device_name", "leaver.*")
+    orphaned = lookup(in_service, abandoned, ACCOUNT, "inner")
+    return orphaned.select("device_seq", "resource_id", "device_name", "leaver.*")
 
 
 def owner_suggestions(spark: SparkSession, source: Source) -> DataFrame:

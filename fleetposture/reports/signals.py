@@ -11,10 +11,11 @@ from fleetposture.operators.frames import named, stack
 from fleetposture.operators.hot_keys import hot_keys, route
 from fleetposture.operators.input_order import last_value
 from fleetposture.operators.sequences import with_position
-from fleetposture.plans.evidence import attach_evidence, distinct_apps, tables_of
+from fleetposture.plans.evidence import attach_evidence, devices_with_evidence
 from fleetposture.plans.scope import all_devices
 from fleetposture.sources import Source, Warehouse
 from fleetposture.sources.layout import INVENTORY_TABLES
+from fleetposture.sources.scans import distinct_apps
 
 _SEQ_COLUMNS = {
     "windows_update": "update_seq",
@@ -27,13 +28,8 @@ _SEQ_COLUMNS = {
 _ROWS_PER_SPAN = 250_000
 
 
-def devices_with_evidence(warehouse: Warehouse, control: str) -> DataFrame:
-    inventory = warehouse.inventory(tables_of([control]))
-    return attach_evidence(all_devices(warehouse), inventory, warehouse.policy.limited_to([control]))
-
-
 def device_signal(spark: SparkSession, source: Source, control: str) -> DataFrame:
-    """The fields of one signal for every device row. Only the tables that the signal needs are read."""
+    """The fields of one signal for every device row."""
     devices = devices_with_evidence(Warehouse.of(spark, source), control)
     return devices.select("device_seq", "resource_id", *named(SIGNALS[control]()))
 

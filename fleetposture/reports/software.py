@@ -9,16 +9,11 @@ from fleetposture.functions.text import contains_any, contains_word, text_array
 from fleetposture.operators.input_order import top_rows
 from fleetposture.operators.joins import lookup
 from fleetposture.operators.sequences import with_position
-from fleetposture.plans.evidence import installations
 from fleetposture.sources import Source, Warehouse
+from fleetposture.sources.scans import fleet_installations
 from fleetposture.storage import materialize
 
 
-def fleet_installations(spark: SparkSession, source: Source) -> DataFrame:
-    """Every software row that names a device and a product."""
-    return installations(Warehouse.of(spark, source).table("installed_software"))
-
-
 def software_prevalence(spark: SparkSession, source: Source) -> DataFrame:
     """The software catalogue: on how many devices each product was seen, in how many versions, and in which most."""
     installs = fleet_installations(spark, source)

@@ -12,7 +12,8 @@ FROM (
         ]) AS enabled,
         unnest([
             NULL, autoUpdateExplanation, NULL,
-            encryptionExplanation.bootPartitionEncryptionDetails.partitionName, screenLockExplanation, firewallExplanation
+            encryptionExplanation.bootPartitionEncryptionDetails.partitionName,
+            screenLockExplanation, firewallExplanation
         ]) AS detail
     FROM records_by_run
     WHERE run = 'full' AND rejection_reason IS NULL

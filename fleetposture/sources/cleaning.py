@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +69,13 @@ def number_rows(rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
 
     The numbers depend on how the rows were partitioned, so they are stored to keep them the same for every reader.
     """
-    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    ordered = rows.withColumn("_place", place).orderBy(*order_by, "_place").drop("_place")
+    try:
+        placed = rows.withColumn("_place", F.struct(F.input_file_name(), F.input_file_block_start()))
+    except AnalysisException:
+        # A view over several tables has no single file behind a row.
+        placed = rows.withColumn("_place", F.lit(0))
+    counted = placed.withColumn("_count", F.monotonically_increasing_id())
+    ordered = counted.orderBy(*order_by, "_place", "_count").drop("_place", "_count")
     return materialize(ordered.select(F.monotonically_increasing_id().alias("row_seq"), "*"), "numbered")
 
 

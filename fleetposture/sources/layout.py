@@ -39,7 +39,7 @@ SPELLINGS = {
 
 @dataclass(frozen=True)
 class InventoryTable:
-    """A table of rows that device agents report, keyed by ``resource_id``.
+    """A table of rows that device agents report, keyed by ``resource_id`` or else ``by_machine_name``.
 
     ``label`` is also the name of the table's location and of its field in the merged records. ``many`` keeps all
     of a device's rows; otherwise only the last one counts. A sync cannot run without a ``required`` table.
@@ -49,10 +49,12 @@ class InventoryTable:
     readings: Columns = field(default_factory=dict)
     many: bool = False
     required: bool = False
+    by_machine_name: bool = False
 
     @property
     def columns(self) -> Columns:
-        return {"resource_id": "bigint", **self.readings, "scanned_at": "timestamp"}
+        key = _text("netbios_name0") if self.by_machine_name else {"resource_id": "bigint"}
+        return {**key, **self.readings, "scanned_at": "timestamp"}
 
 
 _PRODUCT_READINGS = {"display_name0": "string", "product_state0": "bigint"}

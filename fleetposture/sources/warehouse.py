@@ -6,14 +6,17 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetposture import storage
 from fleetposture.concurrency import side_by_side
 from fleetposture.errors import SourceUnavailable
+from fleetposture.operators.joins import lookup
 from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.sources.cleaning import conform, drop_loader_columns, number_rows, tokens_to_null
 from fleetposture.sources.layout import REGISTRY, STANDARD_COLUMNS, InventoryTable
@@ -58,6 +61,7 @@ class Warehouse:
     policy: Policy = DEFAULT_POLICY
     loaded_before: datetime | None = None
     _cleaned: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _cleaning: dict[str, Lock] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Warehouse":
@@ -76,14 +80,17 @@ class Warehouse:
         return replace(self, loaded_before=moment)
 
     def location(self, name: str) -> Location | DataFrame | None:
-        in_folder = Location(f"{self.folder}/{name}.parquet", "parquet") if self.folder else None
-        return self.locations.get(name, in_folder)
+        if name in self.locations or not self.folder:
+            return self.locations.get(name)
+        path = f"{self.folder}/{name}.parquet"
+        return Location(path, "parquet") if storage.exists(self.spark, path) else None
 
     def raw(self, name: str) -> DataFrame:
         """The table exactly as it is stored."""
         location = self.location(name)
         if location is None:
-            raise SourceUnavailable(f"Table {name} has no location")
+            searched = self.folder and name not in self.locations
+            raise SourceUnavailable(f"Table {name} " + (f"is not in {self.folder}" if searched else "has no location"))
         if isinstance(location, DataFrame):
             return location
         try:
@@ -93,9 +100,10 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The table in the standard layout: null tokens as null, no loader columns, and a ``row_seq``."""
-        if name not in self._cleaned:
-            self._cleaned[name] = self.scan(name)
-        return self._cleaned[name]
+        with self._cleaning.setdefault(name, Lock()):
+            if name not in self._cleaned:
+                self._cleaned[name] = self.scan(name)
+            return self._cleaned[name]
 
     def tables(self, names: Iterable[str], *, raw: bool = False) -> dict[str, DataFrame]:
         """Several tables, all of which must be there."""
@@ -110,11 +118,14 @@ class Warehouse:
             rows = rows.where(F.col("__loaded_at") < self.loaded_before)
         if where is not None:
             rows = rows.where(where)
-        registered = {table.label: table.columns for table in self.registry}
-        rows = conform(tokens_to_null(rows), registered.get(name) or STANDARD_COLUMNS.get(name, {}))
+        entry = next((entry for entry in self.registry if entry.label == name), None)
+        rows = conform(tokens_to_null(rows), entry.columns if entry else STANDARD_COLUMNS.get(name, {}))
         if "row_seq" not in rows.columns:
             location = self.location(name)
             rows = number_rows(rows, location.order_by if isinstance(location, Location) else ())
+        if entry and entry.by_machine_name:
+            ids = self.table("devices").select("netbios_name0", "resource_id").distinct()
+            rows = lookup(rows.drop("resource_id"), ids, "netbios_name0", "inner")
         rows = drop_loader_columns(rows)
         return rows if limit is None else rows.orderBy("row_seq").limit(limit)
 

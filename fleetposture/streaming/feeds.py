@@ -106,9 +106,15 @@ def backfill(job_class: type[FeedJob], spark: SparkSession, source: Source, deli
     def land(label: str, span: Column) -> None:
         history[label].where(span).write.mode("append").parquet(f"{folder}/feeds/{label}")
 
+    # Adaptive execution does not size the shuffles of a stateful query, so the history's own size has to.
+    splits = sum(table.rdd.getNumPartitions() for table in history.values())
+    partitions = {"spark.sql.shuffle.partitions": str(max(splits, spark.sparkContext.defaultParallelism))}
+
     for span in _load_spans(history[job.feeds[0]], deliveries):
         side_by_side(spark, *(partial(land, label, span) for label in job.feeds))
-        job.start(*(read_feed(spark, label, f"{folder}/feeds/{label}") for label in job.feeds)).awaitTermination()
+        with _unless_set(spark, partitions):
+            query = job.start(*(read_feed(spark, label, f"{folder}/feeds/{label}") for label in job.feeds))
+        query.awaitTermination()
     return job.result()
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,9 +10,9 @@ from fleetposture.functions.readings import product_enabled, product_label, prod
 from fleetposture.functions.times import micros, micros_between, time_slot, utc_day
 from fleetposture.operators.joins import keep_matching
 from fleetposture.operators.sequences import with_previous
-from fleetposture.reports.history import dated
 from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
+from fleetposture.sources.scans import dated
 from fleetposture.streaming.feeds import FeedJob, backfill, once_each, upserting
 
 SAME_OCCASION = timedelta(hours=1)
@@ -99,8 +99,6 @@ class BothOff(FeedJob):
 
     feeds = ("antivirus_product", "firewall_product")
 
-    _PAIR = "antivirus_seq bigint, firewall_seq bigint, resource_id bigint, antivirus_at timestamp, firewall_at timestamp"
-
     def writer(self, antivirus: DataFrame, firewall: DataFrame) -> DataStreamWriter:
         nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
         pairs = (
@@ -112,7 +110,7 @@ class BothOff(FeedJob):
         return pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._PAIR).parquet(f"{self.folder}/pairs")
+        return self.spark.read.parquet(f"{self.folder}/pairs")
 
 
 def _switched_off(reports: DataFrame, kind: str) -> DataFrame:

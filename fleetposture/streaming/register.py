@@ -8,13 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetposture.functions.identity import DEVICE, USER, describe_device, personnel_id
 from fleetposture.operators.joins import keep_matching
-from fleetposture.plans.evidence import attach_evidence, distinct_apps
+from fleetposture.plans.evidence import attach_evidence
 from fleetposture.plans.gates import gate, own_fault, rejected, valid
 from fleetposture.plans.payload import PAYLOAD_TABLES, as_records, with_features
 from fleetposture.plans.register import REGISTER_OUTLINE, open_register, register_entries
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
+from fleetposture.sources.scans import distinct_apps
 from fleetposture.storage import materialize
 from fleetposture.streaming.feeds import FeedJob, backfill
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetposture.concurrency import side_by_side
-from fleetposture.plans.evidence import installations
 from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
+from fleetposture.sources.scans import installations
 from fleetposture.streaming.feeds import FeedJob, backfill, upserting
 
 

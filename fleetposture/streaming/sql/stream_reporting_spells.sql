@@ -1,6 +1,8 @@
 -- uses: update_readings
 WITH pauses AS (
-    SELECT *, epoch_us(scanned_at) - lag(epoch_us(scanned_at)) OVER (PARTITION BY resource_id ORDER BY scanned_at) AS pause
+    SELECT
+        *,
+        epoch_us(scanned_at) - lag(epoch_us(scanned_at)) OVER (PARTITION BY resource_id ORDER BY scanned_at) AS pause
     FROM update_readings
     WHERE resource_id IS NOT NULL AND scanned_at IS NOT NULL
 ), numbered AS (

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetposture.functions.readings import update_option_label, updates_automatically
 from fleetposture.functions.times import micros, micros_between, time_slot
-from fleetposture.reports.history import dated
 from fleetposture.sinks.tables import KeyedTable
 from fleetposture.sources import Source
+from fleetposture.sources.scans import dated
 from fleetposture.streaming.feeds import FeedJob, backfill, once_each, upserting
 
 LONGEST_PAUSE = timedelta(days=14)

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from fleetposture.session import build_session
 from tests import fleets
+from tests.awkward_fleet import AwkwardFleet
 
 
 @pytest.fixture(scope="session")
@@ -39,7 +40,7 @@ def office(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return fleets.write_tables(tmp_path_factory.mktemp("awkward"), **fleets.awkward_fleet())
+    return fleets.write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardFleet(1).tables())
 
 
 @pytest.fixture(scope="session")

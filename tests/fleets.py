@@ -1,8 +1,5 @@
-"""Source tables for tests. All people, machines and products here are made up, as is the damage to their values."""
+"""Source tables for tests. All people, machines and products here are made up."""
 
-import csv
-import io
-import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -121,144 +118,3 @@ def small_office() -> dict[str, list]:
         "installed_software": [(1, "AVG Free"), (1, "KeePass 2"), *((n, "Editor") for n in range(2, 14) if n != 6)],
         "antivirus_product": [(4, "Guard", OFF)],
     }
-
-
-def awkward_fleet(seed: int = 1) -> dict[str, list]:
-    """A fleet in which every column is often odd, and one id, account and serial each hold a large share."""
-    dice = random.Random(seed)
-    blanks = [None, "", " ", "null", "NULL", "nUll", "\t "]
-
-    def pick(*values):
-        return dice.choice(values)
-
-    def mostly(usual, *odd):
-        return usual if dice.random() < 0.85 else pick(*odd)
-
-    def text(*values):
-        return mostly(pick(*values), *blanks)
-
-    def login():
-        name = f"user{dice.randrange(45)}"
-        return mostly(name, name.upper(), f" {name}\n", name + "é", name[1:], "\U0001d400" + name[1:], *blanks[:4])
-
-    def machine():
-        name = f"NW{dice.randrange(170)}"
-        return mostly(name, name.lower(), "gi7", " NW1", "LAB1", *blanks[:4])
-
-    def address():
-        name = f"user{dice.randrange(45)}"
-        return mostly(f"{name}@example.com", f"{name.title()}@Example.Com", name, "a b/c?d@example.com", *blanks[:4])
-
-    def flag():
-        return text("true", "1", " YES ", "T", "false", "0", "y", "2")
-
-    def loaded(rows):
-        return [{"row_seq": 3 * n - 40, "__loaded_at": at(hours=dice.uniform(0, 2000)), **row} for n, row in enumerate(rows)]
-
-    def reports(name, count, *cells):
-        def scan():
-            moment = at(days=pick(0, 14, 28, 31, 59, 60, 85), minutes=pick(0, 0, 0, 0.5, 60, 61, -1))
-            return mostly(moment, None, moment + timedelta(microseconds=1), at(days=-21000))
-
-        ids = (pick(7, mostly(dice.randrange(160), None, -3, 2**62), dice.randrange(160)) for _ in range(count))
-        rows = loaded(dict(zip(COLUMNS[name], (n, *(cell() for cell in cells), scan()))) for n in ids)
-        return rows + dice.choices(rows, k=count // 8)
-
-    def product():
-        return pick(
-            f"Tool {dice.randrange(25)}",
-            f"Tool {dice.randrange(6)}",
-            text(
-                "AVG Free", "avg-tool", "AVG_Tool", "éavg", "\U0001d400avg", "Preset Editor", "Bitdefender", "KeePass 2",
-                "KeePassXC", "Trend Micro\nAgent", 'A "quoted", name', "Tool 1 (x64)", "TOOL 1", "Malware Shield",
-                "Password Box", "Ａpp", "\U0001f512 Lock", "x" * 2500,
-            ),
-        )
-
-    def version():
-        return text("1.0", "1.0.0", "9.12", "9.2", " 09.2\t", "10", "1.2.3.4", "1.2.3.4.5", "Unknown", "2b", "1234567890")
-
-    def state():
-        return pick(ON, ON, 266240, OFF, OFF, 262144, UNKNOWN_STATE, None)
-
-    def sheet(header, cells, with_header):
-        out = io.StringIO()
-        records = [[cells(name) or "" for name in (*header, "")][: len(header) + mostly(0, -1, 1)] for _ in range(15)]
-        writer = csv.writer(out, lineterminator=pick("\n", "\r\n"), quoting=mostly(csv.QUOTE_MINIMAL, csv.QUOTE_ALL))
-        writer.writerows([[], *([header] if with_header else []), *records, [], header, records[0]])
-        return out.getvalue().removesuffix(pick("", writer.dialect.lineterminator))
-
-    def chunk():
-        header = dice.sample(["resource_id", "ResourceID", "RESOURCEID", "product_name_0", "publisher_0", "__batch"], 4)
-
-        def cells(name):
-            return text("7", " 8 ", "+9", "7.0", "9" * 20) if name.lower().startswith("resource") else product()
-
-        content = sheet(header, cells, pick(True, False))
-        return {"file_kind": "software_chunk", "column_names": mostly(header, None), "csv_text": mostly(content, "")}
-
-    def roster():
-        makers = {
-            "Netbios_Name0": machine, "netbios_name0": machine, "User_Princiipal_Name0": address,
-            "User_Principal_Name0": address, "user_principal_name0": address, "user_name0": login,
-            "windows_nt_domain0": lambda: "corp", "": product,
-        }
-        return {"file_kind": "roster", "csv_text": sheet(dice.sample(list(makers), 6), lambda n: makers[n](), True)}
-
-    def machine_row(number):
-        values = (
-            mostly(number, None, 7, number - 1, -3), machine(), machine(), pick("user1", login(), login()),
-            mostly("corp", "CORP ", "lab", None, ""), mostly(True, False, None, None), mostly(False, True, None, None),
-            mostly(0, 1, None, None), mostly(0, 1, None, None), mostly(1, 0, 2, None),
-            text("Windows 11", "Windows 10", "Windows server", "Windows Server", "Darwin", "Linux virtual machine",
-                 "Android (Linux)", "Android 14", "iOS"),
-            mostly(pick(f"SN{number}", f" SN{number} ", "CLONE"), " Default String ", "0", "clone", *blanks),
-            text(f"dir-{number // 2}", f"DIR-{number // 3} ", "None"), text("x64", "arm64"), text("19045", "22631"),
-            text("22631.1"), pick("sensor", *blanks), mostly(None, flag()), mostly(None, flag()), 5,
-        )
-        return dict(zip(COLUMNS["devices"], values))
-
-    def account_row():
-        values = (
-            login(), mostly("corp", " Corp", "lab", None), mostly(None, "", "nobody", address()), address(),
-            pick(None, None, machine()), text("Some One"), text("Claims", "Design", "Unknown"),
-        )
-        return dict(zip(COLUMNS["directory_users"], values))
-
-    def reply_row():
-        email = f"user{dice.randrange(45)}@{pick('', '', 'sandbox.')}example.com"
-        values = (
-            mostly(email, email.upper(), "a b/c?d@example.com"),
-            pick(200, 200, 200, 200, 302, pick(None, 429, 429, 500, 503), pick(None, 404, 403, 429)),
-            pick(None, 0, 7),
-            mostly(pick("CURRENT_EMPLOYEE", "CURRENT_CONTRACTOR"), "FORMER_EMPLOYEE", "FORMER", "current_employee", None),
-        )
-        return dict(zip(COLUMNS["personnel_replies"], values))
-
-    def mac():
-        return text("00:00:00:00:00:E0", f"02:00:00:00:00:{dice.randrange(700):X}", f"02-00-00-00-00-{dice.randrange(700):x}")
-
-    return {
-        "directory_users": loaded([user("user1"), *(account_row() for _ in range(70))]),
-        "personnel_replies": loaded(
-            [dict(zip(COLUMNS["personnel_replies"], current("user1"))), *(reply_row() for _ in range(260))]
-        ),
-        "devices": loaded(map(machine_row, range(180))),
-        "csv_files": loaded([*(chunk() for _ in range(14)), *(roster() for _ in range(6))]),
-        "installed_software": reports(
-            "installed_software", 2400, product, version, lambda: text("Maker"), lambda: text(None, "office", "media")
-        ),
-        "windows_update": reports("windows_update", 600, lambda: text("4", "4", " 4 ", "4.0", "1", "2", "3", "5")),
-        "antivirus_product": reports("antivirus_product", 400, lambda: text("Guard", "Guard", "AVG Free"), state),
-        "firewall_product": reports("firewall_product", 400, lambda: text("Wall", "Gate"), state),
-        "bitlocker": reports(
-            "bitlocker", 500, lambda: text("1", " 1", "0"), lambda: text("100", "100", "+0100 ", "100.0", "99", "9" * 20),
-            lambda: text("C:", "C:", "D:"),
-        ),
-        "screensaver": reports("screensaver", 300, flag, flag, lambda: text("15", " 05 ", "-1", "x", "1e3", "٣")),
-        "device_services": reports(
-            "device_services", 500, lambda: text("MpsSvc", "The Windows Firewall", "Spooler"), lambda: text("Does a\njob"),
-            lambda: text("Auto"), lambda: text("Running", "RUNNING", "Running ", "Stopped"),
-        ),
-        "network_adapter": reports("network_adapter", 300, mac, mac),
-    }

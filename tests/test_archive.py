@@ -39,7 +39,7 @@ def test_pairs_get_the_last_row_of_each_settings_table(spark, awkward, plan):
     assert len(records) == plan.stored_pairs.count()
     for label in SETTINGS_LABELS:
         rows = source_rows(awkward, label)
-        assert [record[label] for record in records] == [rows.get(record["resource_id"], [None])[-1] for record in records]
+        assert all(record[label] == rows.get(record["resource_id"], [None])[-1] for record in records)
 
 
 def test_pairs_get_all_rows_of_each_other_table(spark, awkward, plan):
@@ -68,7 +68,8 @@ def test_long_lists_continue_on_short_lines_and_replay_to_the_same_payload(spark
 
     assert archive.agg(F.max(F.size("installed_software"))).first()[0] <= 30
     lines = archive.where("resource_id = 7 AND span IS NOT NULL").orderBy("span").toArrow().to_pylist()
-    assert [row for line in lines for row in line["installed_software"]] == source_rows(awkward, "installed_software")[7]
+    rejoined = [row for line in lines for row in line["installed_software"]]
+    assert rejoined == source_rows(awkward, "installed_software")[7]
     records = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
     assert_matches_sql(records, awkward, sql_for("device_payload"))
 

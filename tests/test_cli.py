@@ -22,7 +22,8 @@ def config(tmp_path_factory, office):
 
 def test_a_sync_follows_the_site_policy_and_can_be_replayed_under_another(config, tmp_path, caplog):
     sync = ["sync", "--reply-log", "--dry-run", "--output", str(tmp_path), "--output-raw", f"{tmp_path}/raw"]
-    assert main(["--config", config('[policy]\ndevice_name_prefixes = ["xx"]'), *sync, "--register", f"{tmp_path}/r"]) == 0
+    narrow = config('[policy]\ndevice_name_prefixes = ["xx"]')
+    assert main(["--config", narrow, *sync, "--register", f"{tmp_path}/r"]) == 0
     (payload,) = tmp_path.glob("*_payload.json")
     assert [(record["alias"], record["antivirusEnabled"]) for record in json_lines(payload)] == [("XX10", False)]
     assert "1 records would be sent" in caplog.text and "'inserted': 1" in caplog.text
@@ -41,7 +42,7 @@ def test_the_check_tells_readable_optional_and_missing_tables_apart(office, conf
     assert main(["--folder", office, "check"]) == 0
     assert main(["--config", config('[tables.devices]\naddress = "no.such_table"'), "check"]) == 1
     printed = capsys.readouterr().out
-    assert "OK    bitlocker" in printed and "SKIP  Table browser_extensions" in printed and "FAIL  Table devices" in printed
+    assert all(line in printed for line in ("OK    bitlocker", "SKIP  Table browser_extensions", "FAIL  Table devices"))
 
 
 def test_a_report_takes_parameters(office, tmp_path, caplog):
@@ -62,7 +63,8 @@ def test_export_and_sql_write_json(office, tmp_path):
 def test_a_stream_catches_up_and_stops(office, tmp_path):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "first.parquet").write_bytes(Path(office, "windows_update.parquet").read_bytes())
-    stream = ["stream", "update-settings", "--state", f"{tmp_path}/state", "--output", f"{tmp_path}/out", "--format", "json"]
+    stream = ["stream", "update-settings", "--state", f"{tmp_path}/state"]
+    stream += ["--output", f"{tmp_path}/out", "--format", "json"]
     assert main([*stream, "--feed", f"bitlocker={tmp_path}/feed"]) == 1
     assert main([*stream, "--feed", f"windows_update={tmp_path}/feed"]) == 0
     assert [(row["resource_id"], row["enabled"]) for row in json_lines(tmp_path / "out")] == [(1, True)]

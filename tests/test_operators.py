@@ -41,7 +41,8 @@ def groups_of(rows) -> list[list[tuple]]:
 def test_a_null_key_matches_nothing_and_repeats_multiply_only_lookups(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "key int, name string")
     other = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "key int, extra string")
-    assert set(lookup(rows, other, "key").collect()) == {(1, "a", "x"), (1, "a", "y"), (2, "b", None), (None, "c", None)}
+    looked_up = set(lookup(rows, other, "key").collect())
+    assert looked_up == {(1, "a", "x"), (1, "a", "y"), (2, "b", None), (None, "c", None)}
     assert keep_matching(rows, other, "key").collect() == [(1, "a")]
     assert set(drop_matching(rows, other, "key").collect()) == {(2, "b"), (None, "c")}
 
@@ -121,13 +122,14 @@ def test_similar_sets_are_exact_and_almost_all_found(spark, dice, crowded):
     sets = []
     for _ in range(40):
         image = [*range(8), *dice.sample(range(8, 400), dice.randrange(8, 25))]
-        sets += [{*image[: len(image) - dice.randrange(3)], *dice.sample(range(400), dice.randrange(3))} for _ in range(8)]
+        sets += [{*image[dice.randrange(3) :], *dice.sample(range(400), dice.randrange(3))} for _ in range(8)]
     truth = {
         (a, b): (len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(range(len(sets)), 2)
         if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
     }
-    members = spark.createDataFrame([(n, item) for n, items in enumerate(sets) for item in items] * 2, "id long, item long")
+    entries = [(number, item) for number, items in enumerate(sets) for item in items]
+    members = spark.createDataFrame(entries * 2, "id long, item long")
     rows = similar_sets(members.select("id", F.xxhash64("item").alias("token")), 0.8, crowded=crowded).collect()
     found = {row[:2]: row[2:] for row in rows}
 

@@ -33,7 +33,8 @@ def large_cluster(spark):
 
 @pytest.fixture
 def skewed(large_cluster) -> DataFrame:
-    return large_cluster.range(90_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "string(IF(id % 3 = 0, 0, id)) AS key")
+    numbers = large_cluster.range(90_000, numPartitions=8)
+    return numbers.selectExpr("xxhash64(id) AS id", "string(IF(id % 3 = 0, 0, id)) AS key")
 
 
 def executed(rows: DataFrame) -> str:

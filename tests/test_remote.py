@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fleetposture.plans.delivery import push_records, summarize_push
 from fleetposture.plans.gates import valid
 from fleetposture.plans.payload import RECORD_FIELDS
 from fleetposture.plans.sync import SyncPlan
-from fleetposture.remote.delivery import push_records, summarize_push
 from fleetposture.remote.personnel import ask_statuses, logged_statuses, personnel_status_lookup
 from fleetposture.remote.service import RETRY_WAITS, ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, RecordedReplies, StoringReceiver
@@ -99,15 +99,18 @@ def test_lookups_quote_the_email_and_are_not_repeated_by_reading_the_answers(spa
 
 def test_the_reply_log_gives_what_lookups_would(spark, awkward):
     columns = ("email", "status", "lookup_error")
-    logged = {row.email: row[1:] for row in logged_statuses(Warehouse(spark, awkward).raw("personnel_replies")).collect()}
+    replies = Warehouse(spark, awkward).raw("personnel_replies")
+    logged = {row.email: row[1:] for row in logged_statuses(replies).collect()}
     for email, *answer in personnel_status_lookup(spark, awkward).select(*columns).collect():
         assert tuple(answer) == logged.get(email, (None, False))
 
 
-def test_no_more_tasks_send_than_the_service_takes(spark):
+def test_requests_go_out_in_waves_of_no_more_tasks_than_the_service_takes(spark):
     requests = spark.range(1000, numPartitions=40).withColumn("body", F.lit("{}"))
-    outcomes = ComplianceService(AcceptingReceiver()).call_each(requests, "POST", "/", concurrency=3)
-    assert outcomes.select(F.spark_partition_id()).distinct().count() == 3
+    waves = ComplianceService(AcceptingReceiver(), requests_per_task=200).call_in_waves(requests, "POST", "/", 3)
+    sent = [dict(wave.select("id", F.spark_partition_id()).collect()) for wave in waves]
+    assert [len(set(tasks.values())) for tasks in sent] == [3, 3]
+    assert sorted(number for tasks in sent for number in tasks) == list(range(1000))
 
 
 def test_each_record_is_sent_once_with_all_its_fields(records, tmp_path_factory):
@@ -121,7 +124,17 @@ def test_each_record_is_sent_once_with_all_its_fields(records, tmp_path_factory)
 
 def test_failures_stop_nothing_and_the_first_are_listed(records, tmp_path):
     replies = F.expr("array(struct(CASE externalId WHEN 'S1' THEN 201 WHEN '2' THEN 422 ELSE 403 END AS http_status))")
-    outcomes = push_records(records.withColumn("context", replies), ComplianceService(RecordedReplies()), f"{tmp_path}/o")
-    assert dict(outcomes.select("external_id", "error").collect()) == {"S1": None, "2": "HTTP 422: {}", "S3": "HTTP 403: {}"}
+    outcomes = push_records(records.withColumn("context", replies), ComplianceService(RecordedReplies()), str(tmp_path))
+    errors = dict(outcomes.select("external_id", "error").collect())
+    assert errors == {"S1": None, "2": "HTTP 422: {}", "S3": "HTTP 403: {}"}
     assert summarize_push(outcomes, listed=1).first() == (3, 1, 2, [("2", "email:ann@example.com", "gi2", 422)], 1)
     assert summarize_push(outcomes.where("attempts < 0")).first() == (0, 0, 0, [], 0)
+
+
+def test_a_second_delivery_sends_only_what_was_not_accepted(records, tmp_path_factory):
+    store, outcomes = tmp_path_factory.mktemp("store"), str(tmp_path_factory.mktemp("outcomes"))
+    replies = F.expr("array(struct(IF(externalId = 'S3', 400, 201) AS http_status))")
+    push_records(records.withColumn("context", replies), ComplianceService(RecordedReplies()), outcomes)
+    final = push_records(records, ComplianceService(StoringReceiver(str(store))), outcomes)
+    assert [entry["record"]["externalId"] for entry in json_lines(store)] == ["S3"]
+    assert [row.ok for row in final.collect()] == [True] * 3

@@ -59,7 +59,7 @@ CASES = {
              "Acme Notes 2019 (64-bit en-US)", "Acme Notes x86 [German]"),
             "acme notes",
         )
-        | {"Acme Notes 2": "acme notes 2", "Fix It": "fix it", "Acme (Pro)": "acme (pro)", "2024": "2024", "(x64)": "(x64)"},
+        | {name: name.lower() for name in ("Acme Notes 2", "Fix It", "Acme (Pro)", "2024", "(x64)")},
     ),
 }
 
@@ -73,7 +73,8 @@ def test_rule(spark, rule):
 
 def test_first_non_empty_takes_a_space_or_zero_for_a_value(spark):
     rows = spark.createDataFrame([("", "b"), (None, ""), (" ", "b"), ("0", "b")], "a string, b string")
-    assert [value for value, in rows.select(text.first_non_empty("a", "b", default="-")).collect()] == ["b", "-", " ", "0"]
+    chosen = rows.select(text.first_non_empty("a", "b", default="-"))
+    assert [value for value, in chosen.collect()] == ["b", "-", " ", "0"]
 
 
 def test_a_bad_first_address_hides_a_good_second_one(spark):

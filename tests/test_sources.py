@@ -1,7 +1,6 @@
 import csv
 import io
 import re
-from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -36,7 +35,7 @@ def expected_chunk_rows(folder) -> list[tuple]:
         records = records_of(file["csv_text"])
         for line_no, record in enumerate(records[records[:1] == [file["column_names"]] :], 1):
             cells = dict(zip(file["column_names"], record))
-            written_id = next((cells[name] for name in ("resource_id", "ResourceID", "RESOURCEID") if name in cells), "")
+            written_id = cells.get("resource_id", cells.get("ResourceID", cells.get("RESOURCEID", "")))
             readable = re.fullmatch(r"[+-]?[0-9]+", written_id.strip()) and abs(int(written_id)) < 2**63
             texts = (cells.get(name) for name in csv_files.SOFTWARE_CHUNK_COLUMNS)
             values = (None if value in ("null", "NULL", "Null") else value for value in texts)
@@ -45,14 +44,14 @@ def expected_chunk_rows(folder) -> list[tuple]:
 
 
 def test_chunks_are_read_as_the_standard_library_reads_them(spark, folder):
-    assert Counter(map(tuple, csv_files.csv_chunk_ingest(spark, folder).collect())) == Counter(expected_chunk_rows(folder))
+    assert sorted(csv_files.csv_chunk_ingest(spark, folder).collect()) == expected_chunk_rows(folder)
 
 
 def test_unreadable_ids_are_counted_per_chunk(spark, awkward):
     ids = {}
     for file_seq, _, resource_id, *_ in expected_chunk_rows(awkward):
         ids.setdefault(file_seq, []).append(resource_id)
-    expected = [(seq, len(found), len(found) - found.count(None), len(set(found) - {None})) for seq, found in ids.items()]
+    expected = [(seq, len(seen), len(seen) - seen.count(None), len(set(seen) - {None})) for seq, seen in ids.items()]
     assert sorted(previews.chunk_id_quality(spark, awkward).collect()) == expected
 
 
@@ -146,14 +145,17 @@ def test_an_unreadable_table_is_fatal_only_if_required(spark, tables):
     # Deliberately not Parquet.
     Path(folder, "bitlocker.parquet").write_text("made-up rubbish")
     warehouse = Warehouse(spark, folder)
-    assert {label for label, table in warehouse.inventory().items() if table is None} == {"bitlocker", "browser_extensions"}
+    absent = {label for label, table in warehouse.inventory().items() if table is None}
+    assert absent == {"bitlocker", "browser_extensions"}
     for location in (None, warehouse.location("bitlocker"), Location("no_such_table")):
         with pytest.raises(SourceUnavailable, match="windows_update"):
             warehouse.with_tables(windows_update=location).inventory()
 
 
 def test_a_new_table_needs_only_a_registry_entry(spark, office, caplog):
-    chips = spark.createDataFrame([(1, 1, "2.0", "x"), (2, 99, "NULL", "x")], "row_seq long, ResourceID long, v string, __b string")
+    chips = spark.createDataFrame(
+        [(1, 1, "2.0", "x"), (2, 99, "NULL", "x")], "row_seq long, ResourceID long, v string, __batch string"
+    )
     warehouse = Warehouse(spark, office, {"tpm": chips}, registry=(*REGISTRY, InventoryTable("tpm")))
 
     states = {row.label: tuple(row[2:]) for row in diagnostics.registry_load(spark, warehouse).collect()}
@@ -163,6 +165,15 @@ def test_a_new_table_needs_only_a_registry_entry(spark, office, caplog):
     assert record.tpm.asDict() == {"row_seq": 1, "v": "2.0", "scanned_at": None}
 
 
+def test_a_view_keyed_by_machine_name_can_be_registered(spark, office):
+    devices = Warehouse(spark, office).raw("devices")
+    machines = devices.selectExpr("netbios_name0 AS Netbios_Name0", "map('k', 1) AS tags")
+    view = machines.where("Netbios_Name0 = 'NW1'").union(machines.where("Netbios_Name0 = 'NW4'"))
+    entry = InventoryTable("labels", many=True, by_machine_name=True)
+    merged = stages.merged_records(spark, Warehouse(spark, office, {"labels": view}, registry=(*REGISTRY, entry)))
+    assert merged.where("size(labels) > 0").select("resource_id", "labels.tags").collect() == [(1, ['{"k":1}'])]
+
+
 def test_a_default_schema_applies_to_one_statement_only(spark):
     spark.sql("CREATE DATABASE elsewhere")
     spark.sql("CREATE VIEW elsewhere.flags AS SELECT 1 AS n, true AS flag, 'NULL' AS token, '' AS blank")

@@ -57,7 +57,10 @@ def test_a_full_run_writes_three_outputs_and_delivers_the_valid_records(spark, o
     assert (report.delivery.total, report.delivery.failed) == (3, 0)
     assert len(json_lines(outputs.merged)) == 7
     assert {record["alias"]: record["rejection_reason"] for record in json_lines(outputs.rejected)} == {
-        "NW6": "empty_applist", "NW7": "missing_externalId", "NW8": "duplicate_externalId", "NW9": "duplicate_externalId",
+        "NW6": "empty_applist",
+        "NW7": "missing_externalId",
+        "NW8": "duplicate_externalId",
+        "NW9": "duplicate_externalId",
     }
 
     payload = {record["alias"]: record for record in json_lines(outputs.payload)}
@@ -192,7 +195,8 @@ def test_the_roster_sync_equals_a_plain_loop(spark, request, sample_data, fleet)
         return tuple((part or "").strip().lower() for part in parts)
 
     staff = column("current_statuses", "email", "status")
-    lines = [line for line in roster_scan(spark, folder).collect() if "@" in (line.email or "") and line.email.lower() in staff]
+    addressed = roster_scan(spark, folder).where("email LIKE '%@%'").collect()
+    lines = [line for line in addressed if line.email.lower() in staff]
     listed = {line.machine_name for line in lines if (line.machine_name or "").upper().startswith(("NW", "GI"))}
     machines = [row for row in read_rows(folder, "devices") if row["netbios_name0"] in listed]
     controls = ("antivirus", "auto_update", "password_manager", "encryption", "screen_lock", "firewall")
@@ -215,7 +219,11 @@ def test_the_roster_sync_equals_a_plain_loop(spark, request, sample_data, fleet)
     holders = Counter(row[4] for row in rows if row[-1])
 
     def reason(key: str | None, app_count: int) -> str | None:
-        faults = {"empty_applist": not app_count, "missing_externalId": key in (None, "None"), "duplicate_externalId": holders[key] > 1}
+        faults = {
+            "empty_applist": not app_count,
+            "missing_externalId": key in (None, "None"),
+            "duplicate_externalId": holders[key] > 1,
+        }
         return next((fault for fault, applies in faults.items() if applies), None)
 
     expected = sorted((*row, reason(row[4], row[-1])) for row in rows)
