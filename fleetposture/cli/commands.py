@@ -11,6 +11,7 @@ from fleetposture.cli.catalogue import STREAM_JOBS, available_reports, read_para
 from fleetposture.errors import FleetPostureError, SourceUnavailable
 from fleetposture.plans.gates import valid
 from fleetposture.plans.job import SyncOutputs, run_sync
+from fleetposture.plans.payload import whole_records
 from fleetposture.plans.register import open_register, register_entries, with_change
 from fleetposture.plans.replay import replay_archive
 from fleetposture.plans.sync import SyncOptions, SyncPlan
@@ -36,13 +37,14 @@ def sync(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
         merged=arguments.output_raw or defaults.merged,
         payload=arguments.output_payload or defaults.payload,
         rejected=arguments.output_rejected or defaults.rejected,
+        compression=arguments.compression,
     )
     plan = _sync_plan(arguments, site, warehouse)
     result = run_sync(plan, outputs, site.service, dry_run=arguments.dry_run, resume=bool(arguments.resume))
 
     if arguments.register:
         register = open_register(warehouse.spark, arguments.register)
-        version = register.commit(register_entries(valid(result.records)))
+        version = register.commit(register_entries(whole_records(valid(result.records))))
         log.info("Register: %s", dict(with_change(register, version).groupBy("change").count().collect()))
 
 

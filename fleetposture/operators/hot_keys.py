@@ -13,12 +13,10 @@ HOT_KEY_ROWS = 10_000
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], more_than: int = HOT_KEY_ROWS, among: DataFrame | None = None
-) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int = HOT_KEY_ROWS) -> DataFrame | None:
     """The non-null keys with ``more_than`` that many rows as a stored table, or ``None`` if there are none."""
-    hot = rows.select(*keys).dropna().groupBy(*keys).count().where(F.col("count") > more_than).drop("count")
-    hot = materialize(hot if among is None else hot.join(among, list(keys), "left_semi"), "hot-keys")
+    counts = rows.select(*keys).dropna().groupBy(*keys).count()
+    hot = materialize(counts.where(F.col("count") > more_than).drop("count"), "hot-keys")
     return None if hot.isEmpty() else hot
 
 

@@ -27,7 +27,7 @@ def first_sightings(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.min("row_seq").alias("row_seq"))
 
 
-def top_rows(rows: DataFrame, key: str, order: Column, count: int = 1) -> DataFrame:
+def top_rows(rows: DataFrame, key: str | list[str], order: Column, count: int = 1) -> DataFrame:
     """The first ``count`` rows of each key in ``order``.
 
     Spark applies the limit inside every input partition before the shuffle, so a hot key sends few rows.

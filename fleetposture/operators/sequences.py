@@ -97,8 +97,8 @@ def value_runs(
     """
 
     def across_blocks(part: DataFrame) -> DataFrame:
-        pieces = _runs_within(part.withColumn("_block", block), [*keys, "_block"], order, value)
-        return _stitched(pieces, keys, value)
+        once_each = part.select(*keys, *order, value, block.alias("_block")).distinct()
+        return _stitched(_runs_within(once_each, [*keys, "_block"], order, value), keys, value)
 
     hot = hot_keys(rows, keys, hot_above)
     return route(rows, hot, ordinary=lambda part: _runs_within(part, keys, order, value), split=across_blocks)

@@ -1,119 +1,42 @@
-"""Merged records: each user-device pair with the device's inventory rows, as they were read.
+"""Merged records in the shape in which a run stores them: its audit trail, and enough to rebuild its payload."""
 
-They are a run's audit trail, and enough to rebuild its payload. A settings table appears as its last row or null,
-any other table as the list of all rows, and a table that the site does not have as null.
-
-A pool of machines that report under one id can have more rows than fit one record. Its record then has
-``continued`` set and empty lists, and the rows follow on lines of their own, which carry only the ``resource_id``
-and a ``span`` number that gives their order. No row is left out, and no task holds more than one line's worth.
-"""
-
-import re
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from fleetposture.functions.identity import DEVICE, USER
-from fleetposture.operators.frames import quoted, stack
-from fleetposture.operators.hot_keys import hot_keys
-from fleetposture.operators.input_order import last_value, values_in_order
-from fleetposture.operators.joins import keep_matching, lookup
-from fleetposture.plans.evidence import Inventory
+from fleetposture.operators.frames import quoted
+from fleetposture.plans.merging import Merged
 from fleetposture.sources.layout import InventoryTable
-from fleetposture.storage import materialize
-
-ROWS_PER_LINE = 20_000
 
 _PARTS = {"device": DEVICE, "user": USER}
 
 
-def merge_inventory(
-    rows: DataFrame, inventory: Inventory, registry: Sequence[InventoryTable], rows_per_line: int = ROWS_PER_LINE
-) -> DataFrame:
-    """Add to ``rows``, by ``resource_id``, a field for each table of ``inventory``, and the continuation lines."""
-    present = {label: _as_entries(label, table) for label, table in inventory.items() if table is not None}
-    lists = {entry.label: present[entry.label] for entry in registry if entry.many and entry.label in present}
-    settings = {label: entries for label, entries in present.items() if label not in lists}
-
-    ids = rows.select("resource_id").distinct()
-    oversized = hot_keys(stack(lists.values()), ["resource_id"], rows_per_line, among=ids) if lists else None
-    ordinary = ids if oversized is None else ids.join(oversized, "resource_id", "left_anti")
-
-    sources = [*settings.values(), *(keep_matching(entries, ordinary, "resource_id") for entries in lists.values())]
-    gathered = stack(sources).groupBy("resource_id").agg(*map(last_value, settings), *map(values_in_order, lists))
-    gathered = gathered.join(ids, "resource_id", "left_semi")
-    if oversized is not None:
-        gathered = gathered.join(oversized.withColumn("continued", F.lit(True)), "resource_id", "full")
-
-    fields = {label: "CAST(NULL AS string)" for label in inventory} | {label: label for label in settings}
-    fields |= {label: f"coalesce({label}, array())" for label in lists}
-    fields |= {"continued": "false" if oversized is None else "continued IS NOT NULL", "span": "CAST(NULL AS bigint)"}
-    records = lookup(rows, gathered.hint("merge"), "resource_id").selectExpr(
-        *map(quoted, rows.columns), *(f"{value} AS {name}" for name, value in fields.items())
-    )
-    return records if oversized is None else stack([records, _continuation_lines(lists, oversized, rows_per_line)])
-
-
-def merge_pairs(
-    pairs: DataFrame,
-    keys: Sequence[str],
-    inventory: Inventory,
-    registry: Sequence[InventoryTable],
-    rows_per_line: int = ROWS_PER_LINE,
-) -> DataFrame:
-    """The merged records of the stored ``pairs``. The user's assigned machine has served its purpose and is dropped."""
-    pairs = pairs.drop("user__netbios_name0")
-    heads = pairs.selectExpr(*keys, "resource_id", *(_nested(pairs, part) for part in _PARTS))
-    return merge_inventory(heads, inventory, registry, rows_per_line)
+def archive_lines(merged: Merged, key: Sequence[str], registry: Sequence[InventoryTable]) -> DataFrame:
+    """``key``, the id, the ``device``, the ``user`` and the inventory. The user's assigned machine is dropped."""
+    records = merged.records.drop("user__netbios_name0")
+    parts = (_nested(records, part) for part in _PARTS)
+    shaped = records.selectExpr(*key, "resource_id", *parts, *(entry.label for entry in registry), "continued")
+    return replace(merged, records=shaped).lines
 
 
-def record_key(merged: DataFrame) -> list[str]:
-    return merged.columns[: merged.columns.index("resource_id")]
+def archived_key(lines: DataFrame) -> list[str]:
+    return lines.columns[: lines.columns.index("resource_id")]
 
 
-def archived_pairs(merged: DataFrame) -> DataFrame:
-    """The pairs that merged records were made of, as a stored table."""
+def archived_records(lines: DataFrame) -> DataFrame:
+    """The merged records that ``lines`` were made of. Continuation lines add nothing to a payload."""
     details = (
         f"`{part}`.{quoted(name)} AS {quoted(prefix + name)}"
         for part, prefix in _PARTS.items()
-        for name in merged.schema[part].dataType.names
+        for name in lines.schema[part].dataType.names
     )
-    return materialize(merged.where("span IS NULL").selectExpr(*record_key(merged), "resource_id", *details), "pairs")
+    return lines.where("span IS NULL").selectExpr("*", *details).drop(*_PARTS, "span")
 
 
-def archived_inventory(merged: DataFrame, labels: Sequence[str]) -> Inventory:
-    """The inventory rows that merged records hold, once each however many records share a device."""
-    kinds = {field.name: field.dataType for field in merged.schema if field.name in labels}
-    present = [label for label, kind in kinds.items() if isinstance(kind, ArrayType | StructType)]
-    once_per_device = merged.where("resource_id IS NOT NULL").dropDuplicates(["resource_id", "span"])
-    lines = materialize(once_per_device.select("resource_id", *present), "inventory")
-
-    def rows_of(label: str) -> DataFrame:
-        entries = label if isinstance(kinds[label], ArrayType) else F.array(label)
-        return lines.where(F.isnotnull(label)).select("resource_id", F.inline(entries))
-
-    return {label: rows_of(label) if label in present else None for label in labels}
-
-
-def _nested(pairs: DataFrame, part: str) -> str:
+def _nested(records: DataFrame, part: str) -> str:
     prefix = _PARTS[part]
-    names = [name for name in pairs.columns if name.startswith(prefix)]
+    names = [name for name in records.columns if name.startswith(prefix)]
     fields = ", ".join(f"{quoted(name)} AS {quoted(name.removeprefix(prefix))}" for name in names)
     return f"struct({fields}) AS {part}"
-
-
-def _as_entries(label: str, table: DataFrame) -> DataFrame:
-    """Maps and variants are archived as JSON text, because a list that holds them cannot be sorted."""
-    content = ", ".join(
-        f"to_json({quoted(name)}) AS {quoted(name)}" if re.search(r"\bmap<|\bvariant\b", kind) else quoted(name)
-        for name, kind in table.drop("resource_id").dtypes
-    )
-    return table.selectExpr("resource_id", "row_seq", f"struct({content}) AS {label}")
-
-
-def _continuation_lines(lists: dict[str, DataFrame], oversized: DataFrame, rows_per_line: int) -> DataFrame:
-    span = F.expr(f"row_seq DIV {rows_per_line} AS span")
-    entries = stack(keep_matching(table, oversized, "resource_id") for table in lists.values())
-    return entries.groupBy("resource_id", span).agg(*map(values_in_order, lists))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetposture.plans.payload import record_json
 from fleetposture.remote.service import ComplianceService
 from fleetposture.sinks.tables import KeyedTable
 from fleetposture.storage import materialize
@@ -11,20 +10,15 @@ from fleetposture.storage import materialize
 LISTED_FAILURES = 20
 
 
-def push_records(records: DataFrame, service: ComplianceService, outcomes_path: str) -> DataFrame:
-    """Send each of the stored ``records`` in a request of its own, and return the stored outcome of every record.
+def push_records(rendered: DataFrame, service: ComplianceService, outcomes_path: str) -> DataFrame:
+    """Send each stored, ``rendered`` record in a request of its own, and return the stored outcome of every record.
 
     A record that fails stops no other, and one that ``outcomes_path`` already shows as accepted is not sent again.
     A ``context`` column, if there is one, is handed to the transport.
     """
-    outcomes = KeyedTable(records.sparkSession, outcomes_path, ["external_id"])
-    requests = records.select(
-        F.col("externalId").alias("external_id"),
-        F.col("personnelId").alias("personnel_id"),
-        "alias",
-        record_json().alias("body"),
-        *(["context"] if "context" in records.columns else []),
-    )
+    outcomes = KeyedTable(rendered.sparkSession, outcomes_path, ["external_id"])
+    context = ["context"] if "context" in rendered.columns else []
+    requests = rendered.select("external_id", "personnel_id", "alias", "body", *context)
     if outcomes.versions():
         requests = materialize(requests.join(outcomes.read().where("ok"), "external_id", "left_anti"), "pending")
 

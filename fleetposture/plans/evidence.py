@@ -1,38 +1,48 @@
-"""Reducing the inventory logs to one row of evidence per device.
-
-The logs are reduced before they meet the devices, so they never multiply each other, and every reduction starts on
-the map side, so a pool of machines that all report under one id costs little more than any other device.
+"""The evidence on which a device's signals rest.
 
 ====================  ====================================================================================
 Table                 Evidence columns
 ====================  ====================================================================================
-installed_software    ``has_apps``, ``antivirus_software``, ``password_managers``; with lists also ``apps``
+installed_software    ``has_apps``, ``antivirus_software`` and ``password_managers``
 antivirus_product     ``registered_antivirus``: the distinct names, ``''`` standing for a nameless product
-device_services       ``firewall_status``, null only if the table is absent; with lists also ``services``
+device_services       ``firewall_status``, null only if the table is absent
 a settings table      a struct under the table's name: the readings of the last row, or null without a row
 ====================  ====================================================================================
+
+A job that builds whole records has every device's rows at hand, and reads the evidence off those lists. A report
+needs no lists, and reduces the logs to their evidence on the map side instead, before they meet the devices.
 """
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetposture.functions.text import contains_any, contains_word, or_empty
+from fleetposture.functions.lists import app_entries, service_entries
+from fleetposture.functions.text import ColumnOrName, contains_any, contains_word, or_empty
 from fleetposture.operators.frames import stack
-from fleetposture.operators.input_order import first_sightings, first_value, last_value, values_in_order
-from fleetposture.operators.joins import keep_matching, lookup
+from fleetposture.operators.input_order import first_sightings, first_value, last_value, top_rows, values_in_order
+from fleetposture.operators.joins import lookup
 from fleetposture.plans.scope import all_devices
 from fleetposture.policy import DEFAULT_POLICY, FIREWALL_SERVICE_NAMES, Policy
 from fleetposture.sources import Warehouse
 from fleetposture.sources.cleaning import no_rows
-from fleetposture.sources.layout import INVENTORY_TABLES, STANDARD_COLUMNS
-from fleetposture.sources.scans import distinct_apps, installations
+from fleetposture.sources.layout import INVENTORY_TABLES, STANDARD_COLUMNS, InventoryTable
+from fleetposture.sources.scans import installations
 
 Inventory = Mapping[str, DataFrame | None]
 """Inventory tables by label; ``None`` is a table that the site does not have."""
 
+NO_FIREWALL_SERVICE = "Service not found"
+
+# The columns of each table that a payload is made of.
+PAYLOAD_READINGS = {
+    **{entry.label: tuple(entry.readings) for entry in INVENTORY_TABLES if not entry.many},
+    "installed_software": ("product_name_0", "product_version_0"),
+    "antivirus_product": ("display_name0",),
+    "device_services": ("name", "description", "starttype", "status"),
+}
+
 _TABLES_OF_CONTROL = {
     "antivirus": ("installed_software", "antivirus_product"),
     "auto_update": ("windows_update",),
@@ -46,9 +56,7 @@ _WITHOUT_ROWS = {
     "has_apps": "false",
     "antivirus_software": "array()",
     "password_managers": "array()",
-    "apps": "array()",
     "registered_antivirus": "array()",
-    "services": "array()",
 }
 
 
@@ -57,68 +65,44 @@ def tables_of(controls: Iterable[str]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(label for control in controls for label in _TABLES_OF_CONTROL[control]))
 
 
-def device_evidence(
-    tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY, listed: DataFrame | None = None
-) -> DataFrame:
-    """The evidence of every id in ``tables``; or, with the full app and service lists, of the ids in ``listed``."""
-    parts = (_from_software(tables, policy, listed), _from_reports(tables, listed))
-    return reduce(lambda a, b: a.join(b, "resource_id", "full"), (part for part in parts if part is not None))
-
-
-def attach_evidence(
-    rows: DataFrame, inventory: Inventory, policy: Policy = DEFAULT_POLICY, *, lists: bool = False
-) -> DataFrame:
-    """Add to ``rows``, by ``resource_id``, the evidence columns of the tables in ``inventory``.
-
-    ``lists`` also gathers the full app and service lists, for the devices of ``rows`` only. ``rows`` is then read
-    more than once, so it should be a stored table.
-    """
-    tables = {
-        label: no_rows(rows.sparkSession, STANDARD_COLUMNS[label]) if table is None else table
-        for label, table in inventory.items()
+def payload_inventory(warehouse: Warehouse, labels: Iterable[str] = tuple(PAYLOAD_READINGS)) -> Inventory:
+    """Only the columns that a payload is made of. Spark cannot prune them once they are gathered into lists."""
+    return {
+        label: None if table is None else table.selectExpr("resource_id", "row_seq", *PAYLOAD_READINGS[label])
+        for label, table in warehouse.inventory(labels).items()
     }
-    listed = rows.select("resource_id").distinct() if lists else None
-    evidence = device_evidence(tables, policy, listed)
-
-    defaults = {name: value for name, value in _WITHOUT_ROWS.items() if name in evidence.columns}
-    if inventory.get("device_services") is not None:
-        defaults["firewall_status"] = "'Service not found'"
-    # The planner's size estimate does not see the length of the lists, so it must not choose to broadcast them.
-    joined = lookup(rows, evidence.hint("merge") if lists else evidence, "resource_id")
-    return joined.withColumns({name: F.expr(f"coalesce({name}, {value})") for name, value in defaults.items()})
-
-
-def devices_with_evidence(warehouse: Warehouse, control: str) -> DataFrame:
-    """Every device row with the evidence for one control. Only the tables that the control needs are read."""
-    inventory = warehouse.inventory(tables_of([control]))
-    return attach_evidence(all_devices(warehouse), inventory, warehouse.policy.limited_to([control]))
-
-
-def _from_software(tables: Mapping[str, DataFrame], policy: Policy, listed: DataFrame | None) -> DataFrame | None:
-    software = tables.get("installed_software")
-    if software is None:
-        return None
-    kinds = {"antivirus_software": policy.antivirus_signatures, "password_managers": policy.password_manager_signatures}
-    gathered = [F.lit(True).alias("has_apps"), *(F.array_distinct(values_in_order(kind)).alias(kind) for kind in kinds)]
-
-    if listed is None:
-        # All other products collapse into one nameless row per device before the shuffle.
-        relevant = _name_if_it_has(policy.antivirus_signatures + policy.password_manager_signatures)
-        products = first_sightings(installations(software), "resource_id", relevant.alias("name"))
-    else:
-        products = distinct_apps(software).join(listed, "resource_id", "left_semi")
-        products = products.withColumn("apps", F.struct("name", "version"))
-        gathered.append(values_in_order("apps"))
-    classified = products.withColumns({kind: _name_if_it_has(signatures) for kind, signatures in kinds.items()})
-    return classified.groupBy("resource_id").agg(*gathered)
-
 
-def _name_if_it_has(signatures: tuple[str, ...]) -> Column:
-    return F.when(contains_word("name", signatures), F.col("name"))
 
-
-def _from_reports(tables: Mapping[str, DataFrame], listed: DataFrame | None) -> DataFrame | None:
-    """The evidence of all the smaller tables, which share one shuffle."""
+def deciding_rows(entry: InventoryTable, table: DataFrame) -> DataFrame:
+    """A part of ``table`` that gives the same payload as all of it, whatever the policy."""
+    if entry.label in ("installed_software", "antivirus_product"):
+        return top_rows(table, ["resource_id", *PAYLOAD_READINGS[entry.label]], F.asc("row_seq"))
+    return table.limit(0) if entry.many and entry.label not in PAYLOAD_READINGS else table
+
+
+def read_evidence(merged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add to merged records their evidence, and the two lists of the payload: ``apps`` and ``services``."""
+    listed = merged.withColumns({
+        "apps": app_entries("installed_software"),
+        "services": service_entries("device_services"),
+        "security_software": F.filter(
+            F.array_distinct("installed_software.product_name_0"), lambda name: contains_word(name, policy.signatures)
+        ),
+    })
+    firewall = F.get(F.filter("services", lambda service: _is_firewall(service["name"])), 0)
+    registered = F.array_distinct(F.transform("antivirus_product.display_name0", or_empty))
+    return listed.withColumns({
+        "has_apps": F.size("apps") > 0,
+        **_security_software_by_kind(policy),
+        "registered_antivirus": F.coalesce(registered, F.array()),
+        "firewall_status": F.when(
+            F.isnotnull("device_services"), F.coalesce(firewall["status"], F.lit(NO_FIREWALL_SERVICE))
+        ),
+    })
+
+
+def device_evidence(tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The evidence of every id in ``tables``, which share one shuffle."""
     sources: list[DataFrame] = []
     gathered: list[Column] = []
 
@@ -128,23 +112,56 @@ def _from_reports(tables: Mapping[str, DataFrame], listed: DataFrame | None) ->
             sources.append(tables[entry.label].selectExpr("resource_id", "row_seq", readings))
             gathered.append(last_value(entry.label))
 
+    if "installed_software" in tables:
+        # All other products collapse into one nameless row per device before the shuffle.
+        name = F.when(contains_word("name", policy.signatures), F.col("name")).alias("security_software")
+        products = first_sightings(installations(tables["installed_software"]), "resource_id", name)
+        sources.append(products.withColumn("has_apps", F.lit(True)))
+        gathered += [F.max("has_apps").alias("has_apps"), values_in_order("security_software")]
+
     if "antivirus_product" in tables:
         name = or_empty("display_name0").alias("registered_antivirus")
         sources.append(first_sightings(tables["antivirus_product"], "resource_id", name))
         gathered.append(values_in_order("registered_antivirus"))
 
     if "device_services" in tables:
-        services = tables["device_services"]
-        firewalls = services.where(contains_any("name", FIREWALL_SERVICE_NAMES))
+        firewalls = tables["device_services"].where(_is_firewall("name"))
         sources.append(firewalls.select("resource_id", "row_seq", or_empty("status").alias("firewall_status")))
         gathered.append(first_value("firewall_status"))
-        if listed is not None:
-            fields = (or_empty(field).alias(field) for field in ("description", "name", "startType", "status"))
-            entries = services.select("resource_id", "row_seq", F.struct(*fields).alias("services"))
-            sources.append(keep_matching(entries, listed, "resource_id"))
-            gathered.append(values_in_order("services"))
-
-    if not sources:
-        return None
-    evidence = stack(sources).groupBy("resource_id").agg(*gathered).where("resource_id IS NOT NULL")
-    return evidence if listed is None else evidence.join(listed, "resource_id", "left_semi")
+
+    evidence = stack(sources).where("resource_id IS NOT NULL").groupBy("resource_id").agg(*gathered)
+    return evidence.withColumns(_security_software_by_kind(policy)) if "installed_software" in tables else evidence
+
+
+def attach_evidence(rows: DataFrame, inventory: Inventory, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add to ``rows``, by ``resource_id``, the evidence columns of the tables in ``inventory``."""
+    tables = {
+        label: no_rows(rows.sparkSession, STANDARD_COLUMNS[label]) if table is None else table
+        for label, table in inventory.items()
+    }
+    evidence = device_evidence(tables, policy)
+    defaults = {name: F.expr(value) for name, value in _WITHOUT_ROWS.items() if name in evidence.columns}
+    if inventory.get("device_services") is not None:
+        defaults["firewall_status"] = F.lit(NO_FIREWALL_SERVICE)
+    joined = lookup(rows, evidence, "resource_id")
+    return joined.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()})
+
+
+def devices_with_evidence(warehouse: Warehouse, control: str) -> DataFrame:
+    """Every device row with the evidence for one control. Only the tables that the control needs are read."""
+    inventory = warehouse.inventory(tables_of([control]))
+    return attach_evidence(all_devices(warehouse), inventory, warehouse.policy.limited_to([control]))
+
+
+def _security_software_by_kind(policy: Policy) -> dict[str, Column]:
+    def bearing(signatures: tuple[str, ...]) -> Column:
+        return F.filter("security_software", lambda name: contains_word(name, signatures))
+
+    return {
+        "antivirus_software": bearing(policy.antivirus_signatures),
+        "password_managers": bearing(policy.password_manager_signatures),
+    }
+
+
+def _is_firewall(service_name: ColumnOrName) -> Column:
+    return contains_any(service_name, FIREWALL_SERVICE_NAMES)

@@ -35,11 +35,6 @@ def gate(records: DataFrame, personnel_id: str, external_id: str, has_apps: Colu
     return lookup(judged, holders, external_id).withColumn("rejection_reason", reason).drop("_holders")
 
 
-def gate_records(records: DataFrame) -> DataFrame:
-    """``gate`` for records in the service's shape."""
-    return gate(records, "personnelId", "externalId", F.size("appList.version") > 0)
-
-
 def valid(gated: DataFrame) -> DataFrame:
     return gated.where("rejection_reason IS NULL").drop("rejection_reason")
 

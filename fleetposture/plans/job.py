@@ -1,32 +1,38 @@
 """The sync as a job: write the merged, payload and rejected records, then deliver the valid ones."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from fleetposture import storage
 from fleetposture.concurrency import side_by_side
 from fleetposture.errors import NothingToSync, OutputExists
 from fleetposture.plans.delivery import push_records, summarize_push
 from fleetposture.plans.diagnostics import antivirus_states, most_common_states, stage_counts
-from fleetposture.plans.gates import gate_records, rejected, valid
-from fleetposture.plans.payload import RECORD_FIELDS
+from fleetposture.plans.gates import gate, rejected, valid
+from fleetposture.plans.payload import RECORD_SCHEMA, as_records, render, whole_records
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.remote.service import ComplianceService
-from fleetposture.sinks.datasets import is_complete, read_dataset, utc_stamp, write_dataset
+from fleetposture.sinks.datasets import is_complete, read_dataset, utc_stamp, write_dataset, write_json_texts
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SyncOutputs:
-    """The folders that a run writes. ``deliveries`` keeps the outcome of every record that was sent."""
+    """The folders that a run writes. ``deliveries`` keeps the outcome of every record that was sent.
+
+    The three JSON outputs repeat their field names on every line, so a ``compression`` such as gzip shrinks them a lot.
+    """
 
     merged: str
     payload: str
     rejected: str
     deliveries: str
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         if len({self.merged, self.payload, self.rejected, self.deliveries}) < 4:
@@ -41,7 +47,7 @@ class SyncOutputs:
 
 @dataclass(frozen=True)
 class SyncReport:
-    """A run's gated ``records``, its counts per stage, the most common antivirus states and the delivery summary."""
+    """A run's gated and rendered ``records``, counts per stage, most common antivirus states and delivery summary."""
 
     records: DataFrame
     counts: dict[str, int]
@@ -89,19 +95,13 @@ def write_outputs(plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool = F
             raise NothingToSync("No users remain: check the user source and the personnel service")
         raise NothingToSync("No records result: check that user and machine names agree with the devices table")
 
-    def write_records() -> DataFrame:
-        gated = storage.materialize(plan.records(pairs), "records")
-        side_by_side(spark, lambda: write_payload(gated, outputs.payload), lambda: quarantine(gated, outputs.rejected))
-        return gated
-
     def common_states() -> list[Row]:
         has_table = inventory.get("antivirus_product") is not None
         return most_common_states(antivirus_states(plan)).collect() if has_table else []
 
-    records, _, counts, states = side_by_side(
+    records, counts, states = side_by_side(
         spark,
-        write_records,
-        lambda: write_dataset(plan.merged(pairs), outputs.merged),
+        lambda: _write_records(plan, pairs, outputs),
         lambda: dict(stage_counts(plan, pairs).collect()),
         common_states,
     )
@@ -112,23 +112,23 @@ def write_outputs(plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool = F
     return SyncReport(records, counts, states)
 
 
-def write_payload(records: DataFrame, path: str) -> int:
-    return write_dataset(records.selectExpr(*RECORD_FIELDS), path)
+def write_payload(rendered: DataFrame, path: str, compression: str | None = None) -> int:
+    return write_json_texts(rendered.select("body"), path, RECORD_SCHEMA, compression)
 
 
-def quarantine(gated: DataFrame, path: str) -> dict[str, int]:
+def quarantine(rendered: DataFrame, key: Sequence[str], path: str, compression: str | None = None) -> dict[str, int]:
     """Write the rejected records whole, if there are any, and return their number per reason."""
-    refused = rejected(gated)
+    refused = rejected(rendered)
     reasons = dict(refused.groupBy("rejection_reason").count().collect())
     if reasons:
-        write_dataset(refused, path)
+        write_dataset(whole_records(refused, key), path, compression=compression)
         log.warning("Rejected records were written to %s: %s", path, reasons)
     return reasons
 
 
-def deliver(gated: DataFrame, outputs: SyncOutputs, service: ComplianceService) -> Row:
+def deliver(rendered: DataFrame, outputs: SyncOutputs, service: ComplianceService) -> Row:
     """Send the valid records and return the summary. Refused records are reported but do not fail the run."""
-    outcomes = push_records(valid(gated), service, outputs.deliveries)
+    outcomes = push_records(valid(rendered), service, outputs.deliveries)
     summary = summarize_push(outcomes).first()
     log.info("Delivered %d of %d records", summary.pushed, summary.total)
     for failure in summary.failures:
@@ -138,10 +138,33 @@ def deliver(gated: DataFrame, outputs: SyncOutputs, service: ComplianceService)
     return summary
 
 
+def _write_records(plan: SyncPlan, pairs: DataFrame, outputs: SyncOutputs) -> DataFrame:
+    """The inventory is read and gathered once, for the archive and the payload together."""
+    spark, key = plan.warehouse.spark, plan.record_key
+    merged = plan.merged(pairs)
+
+    def write_payload_and_rejected() -> DataFrame:
+        rendered = render(as_records(plan.features(merged), key), key)
+        side_by_side(
+            spark,
+            lambda: write_payload(rendered, outputs.payload, outputs.compression),
+            lambda: quarantine(rendered, key, outputs.rejected, outputs.compression),
+        )
+        return rendered
+
+    def write_archive() -> None:
+        write_dataset(plan.archived(merged), outputs.merged, compression=outputs.compression)
+
+    with storage.cached(merged.records):
+        rendered, _ = side_by_side(spark, write_payload_and_rejected, write_archive)
+    return rendered
+
+
 def _reopen(plan: SyncPlan, outputs: SyncOutputs) -> SyncReport:
     spark = plan.warehouse.spark
     log.info("Resuming from %s", outputs.payload)
-    gated = gate_records(storage.materialize(read_dataset(spark, outputs.payload), "payload"))
+    rendered = render(read_dataset(spark, outputs.payload))
+    gated = gate(rendered, "personnel_id", "external_id", F.col("app_count") > 0)
     if not is_complete(spark, outputs.rejected):
-        quarantine(gated, outputs.rejected)
+        quarantine(gated, (), outputs.rejected, outputs.compression)
     return SyncReport(gated, {"records_valid": valid(gated).count()})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetposture.functions.identity import DEVICE, USER, describe_device, in_sandbox, mac_address, personnel_id
 from fleetposture.functions.signals import SIGNALS, lock_delay_text
 from fleetposture.operators.frames import named
-from fleetposture.plans.evidence import Inventory, attach_evidence, tables_of
+from fleetposture.plans.evidence import read_evidence
 from fleetposture.policy import (
     AUTOMATIC_UPDATE_OPTION,
     CONTROLS,
@@ -17,46 +17,53 @@ from fleetposture.policy import (
     UPDATE_OPTIONS,
     Policy,
 )
+from fleetposture.storage import materialize
+
+# The record's fields in the service's order and spelling: each one's type, and its value from a device's features.
+_RECORD = {
+    "personnelId": ("string", "personnel_id"),
+    "serialNumber": ("string", "serial_number"),
+    "alias": ("string", "alias"),
+    "externalId": ("string", "external_id"),
+    "model": ("string", "model"),
+    "macAddress": ("string", "mac_address"),
+    "platformName": ("string", "platform_name"),
+    "platformVersion": ("string", "platform_version"),
+    "antivirusEnabled": ("boolean", "antivirus_enabled"),
+    "antivirusExplanation": ("struct<antivirusApps: array<string>>", "struct(antivirus_apps)"),
+    "appList": ("array<struct<name: string, version: string, description: string>>", "apps"),
+    "browserExtensions": ("array<string>", "array()"),
+    "autoUpdateEnabled": ("boolean", "auto_update_enabled"),
+    "autoUpdateExplanation": ("string", "auto_update_explanation"),
+    "firewallEnabled": ("boolean", "firewall_enabled"),
+    "firewallExplanation": ("string", "firewall_explanation"),
+    "encryptionEnabled": ("boolean", "encryption_enabled"),
+    "encryptionExplanation": (
+        "struct<bootPartitionEncryptionDetails:"
+        " struct<partitionFileVault2Percent: bigint, partitionFileVault2State: string, partitionName: string>>",
+        "nvl2(encryption_enabled, struct(struct(encryption_percentage, encryption_state, encryption_drive)), NULL)",
+    ),
+    "screenLockEnabled": ("boolean", "screen_lock_enabled"),
+    "screenLockExplanation": ("string", "screen_lock_explanation"),
+    "screenLockTime": ("bigint", "screen_lock_lock_time"),
+    "passwordManagerEnabled": ("boolean", "password_manager_enabled"),
+    "passwordManagerExplanation": ("struct<passwordManagerApps: array<string>>", "struct(password_manager_apps)"),
+    "windowsServices": (
+        "array<struct<description: string, name: string, startType: string, status: string>>",
+        "services",
+    ),
+}
+RECORD_FIELDS = tuple(_RECORD)
+RECORD_SCHEMA = ", ".join(f"{field} {kind}" for field, (kind, _) in _RECORD.items())
 
-PAYLOAD_TABLES = (*tables_of(CONTROLS), "network_adapter")
-
-_ENCRYPTION_DETAILS = (
-    "struct<partitionFileVault2Percent: bigint, partitionFileVault2State: string, partitionName: string>"
-)
+# A record at a glance, after whichever of its identifying fields a report shows.
+FLAGS = tuple(f"{control}_enabled" for control in CONTROLS)
+OUTLINE = (*FLAGS, "app_count")
 
-# The record's fields in the service's order and spelling, each as an expression over a device's features.
-RECORD = {
-    "personnelId": "personnel_id",
-    "serialNumber": "serial_number",
-    "alias": "alias",
-    "externalId": "external_id",
-    "model": "model",
-    "macAddress": "mac_address",
-    "platformName": "platform_name",
-    "platformVersion": "platform_version",
-    "antivirusEnabled": "antivirus_enabled",
-    "antivirusExplanation": "struct(antivirus_apps AS antivirusApps)",
-    "appList": "transform(apps, app -> struct(app.name AS name, app.version AS version, app.name AS description))",
-    "browserExtensions": "CAST(array() AS array<string>)",
-    "autoUpdateEnabled": "auto_update_enabled",
-    "autoUpdateExplanation": "auto_update_explanation",
-    "firewallEnabled": "firewall_enabled",
-    "firewallExplanation": "firewall_explanation",
-    "encryptionEnabled": "encryption_enabled",
-    "encryptionExplanation": f"""CAST(
-        IF(encryption_enabled IS NULL, NULL, struct(struct(encryption_percentage, encryption_state, encryption_drive)))
-        AS struct<bootPartitionEncryptionDetails: {_ENCRYPTION_DETAILS}>
-    )""",
-    "screenLockEnabled": "screen_lock_enabled",
-    "screenLockExplanation": "screen_lock_explanation",
-    "screenLockTime": "screen_lock_lock_time",
-    "passwordManagerEnabled": "password_manager_enabled",
-    "passwordManagerExplanation": "struct(password_manager_apps AS passwordManagerApps)",
-    "windowsServices": "services",
-}
-RECORD_FIELDS = tuple(RECORD)
+# No two bodies are alike, so a dictionary is wasted on them. Small row groups bound what a reader holds at a time.
+_LONG_TEXTS = {"parquet.enable.dictionary#body": "false", "parquet.block.size": str(16 * 2**20)}
 
-_FIELD_OF_FEATURE = {feature: field for field, feature in RECORD.items()}
+_FIELD_OF_FEATURE = {feature: field for field, (_, feature) in _RECORD.items()}
 
 
 def with_features(pairs: DataFrame, controls: Iterable[str] = CONTROLS) -> DataFrame:
@@ -68,10 +75,9 @@ def with_features(pairs: DataFrame, controls: Iterable[str] = CONTROLS) -> DataF
     return pairs.select("*", *named(identity), *signals)
 
 
-def record_features(pairs: DataFrame, inventory: Inventory, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Everything that the records of the stored ``pairs`` are made of, as flat columns."""
-    tables = {label: inventory.get(label) for label in PAYLOAD_TABLES}
-    return with_features(attach_evidence(pairs, tables, policy, lists=True))
+def record_features(merged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add to merged records everything that their payload is made of, as flat columns. Nothing is shuffled."""
+    return with_features(read_evidence(merged, policy))
 
 
 def force_passing(features: DataFrame) -> DataFrame:
@@ -95,10 +101,14 @@ def address_sandbox(features: DataFrame, domain: str) -> DataFrame:
     return features.withColumn("personnel_id", in_sandbox("personnel_id", domain))
 
 
-def as_records(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``keys``, the record's fields, and the ``rejection_reason`` of pairs that have been gated."""
-    verdict = ["rejection_reason"] if "rejection_reason" in features.columns else []
-    return features.selectExpr(*keys, *(f"{value} AS {field}" for field, value in RECORD.items()), *verdict)
+def as_records(features: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """``key``, the record's fields, and the ``rejection_reason`` of pairs that have been gated."""
+    # A feature has its type already, and casting a list would copy every entry.
+    fields = (
+        f"{value} AS {field}" if value.isidentifier() else f"CAST({value} AS {kind}) AS {field}"
+        for field, (kind, value) in _RECORD.items()
+    )
+    return features.selectExpr(*key, *fields, *_verdict(features))
 
 
 def record_json() -> Column:
@@ -106,7 +116,26 @@ def record_json() -> Column:
     return F.expr(f"to_json(struct({', '.join(RECORD_FIELDS)}), map('ignoreNullFields', 'false'))")
 
 
+def render(records: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """A stored table of each record's ``key``, outline and verdict, with the record itself as JSON ``body``.
+
+    A record is rendered once, so the payload file and the service get the same bytes.
+    """
+    summary = (*key, *outline("personnel_id", "external_id", "alias"), *_verdict(records))
+    return materialize(records.withColumn("body", record_json()).selectExpr(*summary, "body"), "records", **_LONG_TEXTS)
+
+
+def whole_records(rendered: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """The records that ``render`` was given."""
+    parsed = rendered.withColumn("record", F.from_json("body", RECORD_SCHEMA, {"mode": "FAILFAST"}))
+    return parsed.selectExpr(*key, "record.*", *_verdict(rendered))
+
+
 def outline(*identity: str) -> list[str]:
-    """Expressions for a record at a glance: the given identity features, the six flags and the number of apps."""
-    features = (*identity, *(f"{control}_enabled" for control in CONTROLS))
-    return [*(f"{_FIELD_OF_FEATURE[name]} AS {name}" for name in features), "bigint(size(appList)) AS app_count"]
+    """Expressions over a record for the given identity features and its ``OUTLINE``."""
+    fields = (f"{_FIELD_OF_FEATURE[name]} AS {name}" for name in (*identity, *FLAGS))
+    return [*fields, "bigint(size(appList)) AS app_count"]
+
+
+def _verdict(rows: DataFrame) -> list[str]:
+    return ["rejection_reason"] if "rejection_reason" in rows.columns else []

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetposture.operators.frames import stack_labelled
 from fleetposture.plans.gates import rejected
 from fleetposture.plans.job import SyncOutputs, deliver, quarantine, run_sync, write_outputs, write_payload
-from fleetposture.plans.payload import RECORD_FIELDS, outline
+from fleetposture.plans.payload import RECORD_SCHEMA, render, whole_records
 from fleetposture.plans.register import REGISTER_OUTLINE
 from fleetposture.plans.sync import PILOT_USERS, SyncPlan
 from fleetposture.remote.service import ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, Interruption, StoringReceiver, stored_records
 from fleetposture.sinks.datasets import is_complete, read_dataset
 from fleetposture.sources import Source, Warehouse
-from fleetposture.storage import materialize, scratch_folder
+from fleetposture.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ _ACCEPTING_SERVICE = ComplianceService(AcceptingReceiver())
 
 def device_sync(spark: SparkSession, source: Source, **options) -> DataFrame:
     """The production sync: every current employee's devices, with all inventory. ``options`` are ``SyncOptions``."""
-    return _outlined(SyncPlan.from_reply_log(spark, source, **options), _ACCEPTING_SERVICE)
+    return _rehearse(SyncPlan.from_reply_log(spark, source, **options), _ACCEPTING_SERVICE).drop("body")
 
 
 def device_sync_pilot(spark: SparkSession, source: Source, limit: int = PILOT_USERS) -> DataFrame:
@@ -46,14 +46,14 @@ def device_sync_roster_file(spark: SparkSession, source: Source) -> DataFrame:
 def device_sync_sandbox_test(spark: SparkSession, source: Source) -> DataFrame:
     """The whole records of a sync to the sandbox with the monitored controls forced to pass."""
     plan = SyncPlan.from_reply_log(spark, source, sandbox=True, test_mode=True)
-    return run_sync(plan, _scratch_outputs(plan), _ACCEPTING_SERVICE, allow_empty=True).records
+    return whole_records(_rehearse(plan, _ACCEPTING_SERVICE), plan.record_key)
 
 
 def device_sync_offline(spark: SparkSession, source: Source) -> DataFrame:
     """The sync of a site with no service credentials and only the required tables: files, but no delivery."""
     warehouse = Warehouse.of(spark, source)
     optional = {entry.label: None for entry in warehouse.registry if not entry.required}
-    return _outlined(SyncPlan.unchecked(spark, warehouse.with_tables(**optional)), service=None)
+    return _rehearse(SyncPlan.unchecked(spark, warehouse.with_tables(**optional)), service=None).drop("body")
 
 
 def device_sync_restart(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,8 +72,7 @@ def device_sync_restart(spark: SparkSession, source: Source) -> DataFrame:
         log.info("The first run stopped during its delivery")
 
     run_sync(SyncPlan.from_reply_log(spark, source), outputs, service, resume=True)
-    schema = first_run.records.selectExpr(*RECORD_FIELDS).schema
-    return stored_records(spark, receiver, schema).selectExpr(*REGISTER_OUTLINE)
+    return stored_records(spark, receiver, RECORD_SCHEMA).selectExpr(*REGISTER_OUTLINE)
 
 
 def stopping_midway(service: ComplianceService, records: int) -> ComplianceService:
@@ -88,17 +87,17 @@ def stopping_midway(service: ComplianceService, records: int) -> ComplianceServi
 def device_payload(spark: SparkSession, source: Source) -> DataFrame:
     """The whole record of every user-device pair before the gates, also written as JSON."""
     plan = SyncPlan.from_reply_log(spark, source)
-    records = materialize(plan.records(plan.stored_pairs), "records")
-    write_payload(records, _scratch_outputs(plan).payload)
-    return records
+    rendered = render(plan.records(plan.stored_pairs), plan.record_key)
+    write_payload(rendered, _scratch_outputs(plan).payload)
+    return whole_records(rendered, plan.record_key)
 
 
 def rejected_records(spark: SparkSession, source: Source) -> DataFrame:
     """The records that cannot be delivered safely, whole and with their reason, as read from the quarantine."""
     plan = SyncPlan.from_reply_log(spark, source)
-    path = _scratch_outputs(plan).rejected
-    records = materialize(plan.records(rejected(plan.gated_pairs)), "records")
-    return read_dataset(spark, path) if quarantine(records, path) else records
+    key, path = plan.record_key, _scratch_outputs(plan).rejected
+    rendered = render(plan.records(rejected(plan.gated_pairs)), key)
+    return read_dataset(spark, path) if quarantine(rendered, key, path) else whole_records(rendered, key)
 
 
 def output_sizes(spark: SparkSession, source: Source) -> DataFrame:
@@ -117,6 +116,5 @@ def _scratch_outputs(plan: SyncPlan) -> SyncOutputs:
     return SyncOutputs.under(scratch_folder(plan.warehouse.spark, "sync"), test_mode=plan.options.test_mode)
 
 
-def _outlined(plan: SyncPlan, service: ComplianceService | None) -> DataFrame:
-    records = run_sync(plan, _scratch_outputs(plan), service, allow_empty=True).records
-    return records.selectExpr(*plan.record_key, *outline("personnel_id", "external_id", "alias"), "rejection_reason")
+def _rehearse(plan: SyncPlan, service: ComplianceService | None) -> DataFrame:
+    return run_sync(plan, _scratch_outputs(plan), service, allow_empty=True).records

@@ -12,18 +12,12 @@ from pyspark.sql import functions as F
 from fleetposture.concurrency import side_by_side
 from fleetposture.operators.frames import quoted
 from fleetposture.plans import people, scope
-from fleetposture.plans.archive import merge_pairs
-from fleetposture.plans.evidence import attach_evidence, tables_of
+from fleetposture.plans.archive import archive_lines
+from fleetposture.plans.evidence import attach_evidence, payload_inventory, tables_of
 from fleetposture.plans.gates import gate
 from fleetposture.plans.matching import pair_users
-from fleetposture.plans.payload import (
-    PAYLOAD_TABLES,
-    address_sandbox,
-    as_records,
-    force_passing,
-    record_features,
-    with_features,
-)
+from fleetposture.plans.merging import Merged, merge_inventory
+from fleetposture.plans.payload import address_sandbox, as_records, force_passing, record_features, with_features
 from fleetposture.remote.personnel import logged_statuses
 from fleetposture.sources import Source, Warehouse
 from fleetposture.storage import materialize
@@ -158,21 +152,25 @@ class SyncPlan:
         narrow = self.findings(controls).selectExpr("personnel_id", "external_id", "has_apps", *flags, *columns)
         return gate(materialize(narrow, "findings"), "personnel_id", "external_id", F.col("has_apps"))
 
-    def merged(self, pairs: DataFrame) -> DataFrame:
-        """The merged records of stored ``pairs``."""
-        return merge_pairs(pairs, self.record_key, self.warehouse.inventory(), self.warehouse.registry)
+    def merged(self, pairs: DataFrame, *, payload_only: bool = False) -> Merged:
+        """Stored ``pairs`` with all their inventory, or with only the tables and columns that a payload needs."""
+        inventory = payload_inventory(self.warehouse) if payload_only else self.warehouse.inventory()
+        return merge_inventory(pairs, self.record_key, inventory, self.warehouse.registry)
 
-    def features(self, pairs: DataFrame) -> DataFrame:
-        """What the records of stored ``pairs`` are made of, after the overrides of test and sandbox mode."""
+    def archived(self, merged: Merged) -> DataFrame:
+        return archive_lines(merged, self.record_key, self.warehouse.registry)
+
+    def features(self, merged: Merged) -> DataFrame:
+        """What the payload of ``merged`` is made of, after the overrides of test and sandbox mode."""
         policy = self.warehouse.policy
-        features = record_features(pairs, self.warehouse.inventory(PAYLOAD_TABLES), policy)
+        features = record_features(merged.records, policy)
         if self.options.test_mode:
             features = force_passing(features)
         return address_sandbox(features, policy.email_domain) if self.options.sandbox else features
 
     def records(self, pairs: DataFrame) -> DataFrame:
         """The records of stored ``pairs``, after their key and before their ``rejection_reason`` if they have one."""
-        return as_records(self.features(pairs), self.record_key)
+        return as_records(self.features(self.merged(pairs, payload_only=True)), self.record_key)
 
     def _stage(self, rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label) if self.store_stages else rows

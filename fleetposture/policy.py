@@ -65,6 +65,10 @@ class Policy:
     device_name_prefixes: tuple[str, ...] = ("NW", "GI")
     email_domain: str = "example.com"
 
+    @property
+    def signatures(self) -> tuple[str, ...]:
+        return self.antivirus_signatures + self.password_manager_signatures
+
     def limited_to(self, controls: Collection[str]) -> "Policy":
         """This policy without the signatures of other controls, so that no product name is searched for them."""
         return replace(

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetposture.functions.identity import email
-from fleetposture.operators.frames import stack
-from fleetposture.operators.input_order import first_value, top_rows, values_in_order
+from fleetposture.operators.input_order import top_rows, values_in_order
 from fleetposture.operators.joins import lookup
 from fleetposture.remote.service import RETRY_WAITS, ComplianceService
 from fleetposture.remote.stand_ins import RecordedReplies
@@ -49,15 +48,9 @@ def logged_statuses(replies: DataFrame) -> DataFrame:
     """
     http_status = F.col("http_status")
     settles = F.coalesce((http_status != RATE_LIMITED) & (http_status < 500), F.lit(False))
-    setback = F.row_number().over(Window.partitionBy("email").orderBy("row_seq"))
-    giving_up = replies.where(~settles).withColumn("setback", setback).where(F.col("setback") == ATTEMPTS)
-    last_heard = (
-        stack([replies.where(settles), giving_up])
-        .withColumn("reply", F.struct("http_status", "employment_status"))
-        .groupBy("email")
-        .agg(first_value("reply"))
-        .select("email", "reply.*")
-    )
+    attempt = F.row_number().over(Window.partitionBy("email").orderBy("row_seq"))
+    heard = replies.withColumn("attempt", attempt).where(F.col("attempt") <= ATTEMPTS)
+    last_heard = top_rows(heard.where(settles | (F.col("attempt") == ATTEMPTS)), "email", F.asc("row_seq"))
     return last_heard.select(
         "email",
         F.when(http_status < 400, F.col("employment_status")).alias("status"),

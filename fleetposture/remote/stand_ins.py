@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetposture.operators.input_order import top_rows
 from fleetposture.remote.transport import Reply, Request, Transport
@@ -61,11 +60,10 @@ class StoringReceiver(Transport):
             self._journal = None
 
 
-def stored_records(spark: SparkSession, receiver: StoringReceiver, schema: StructType) -> DataFrame:
+def stored_records(spark: SparkSession, receiver: StoringReceiver, schema: str) -> DataFrame:
     """The latest record of every id. A line cut short by a killed task was never accepted, and is skipped."""
-    entry = StructType().add("record", schema).add("received_at", "long")
-    journal = spark.read.json(receiver.folder, entry, mode="DROPMALFORMED").select("record.*", "received_at")
-    return top_rows(journal, "externalId", F.desc("received_at")).select(*schema.names)
+    journal = spark.read.json(receiver.folder, f"record struct<{schema}>, received_at bigint", mode="DROPMALFORMED")
+    return top_rows(journal.select("record.*", "received_at"), "externalId", F.desc("received_at")).drop("received_at")
 
 
 @dataclass

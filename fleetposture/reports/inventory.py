@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fleetposture.functions import signals
 from fleetposture.functions.identity import mac_address
 from fleetposture.operators.input_order import last_rows
-from fleetposture.plans.archive import merge_inventory
 from fleetposture.plans.evidence import device_evidence, devices_with_evidence
+from fleetposture.plans.merging import merge_inventory
 from fleetposture.policy import SENSOR_PRODUCT
 from fleetposture.sources import Source, Warehouse
 
@@ -21,7 +21,8 @@ def report_lists(spark: SparkSession, source: Source, label: str = "antivirus_pr
     """Each id's rows of an inventory table as a list in input order, continued as in the archive if too long."""
     warehouse = Warehouse.of(spark, source)
     rows = warehouse.table(label)
-    return merge_inventory(rows.select("resource_id").dropna().distinct(), {label: rows}, warehouse.registry)
+    ids = rows.select("resource_id").dropna().distinct()
+    return merge_inventory(ids, ["resource_id"], {label: rows}, warehouse.registry).lines
 
 
 def mac_addresses(spark: SparkSession, source: Source) -> DataFrame:

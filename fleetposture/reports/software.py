@@ -103,7 +103,7 @@ def signature_near_misses(spark: SparkSession, source: Source) -> DataFrame:
     installs = fleet_installations(spark, source)
     # Stored, so that each name is searched once instead of the search being pushed down to every row.
     names = materialize(installs.select("name").distinct(), "names")
-    suspects = names.where(contains_any("name", policy.antivirus_signatures + policy.password_manager_signatures))
+    suspects = names.where(contains_any("name", policy.signatures))
     products = (
         lookup(installs, suspects, "name", "left_semi")
         .groupBy(F.col("name").alias("product_name"))

@@ -30,16 +30,14 @@ def utc_stamp() -> str:
     return datetime.now(UTC).strftime("%Y%m%d_%H%M%S")
 
 
-def write_dataset(rows: DataFrame, path: str, file_format: str = "json") -> int:
+def write_dataset(rows: DataFrame, path: str, file_format: str = "json", compression: str | None = None) -> int:
     """Write ``rows`` to a new folder and return their number."""
-    spark = rows.sparkSession
-    if storage.exists(spark, path):
-        raise OutputExists(f"{path} already exists")
-    written = Observation()
-    options = JSON_OPTIONS if file_format == "json" else {}
-    rows.observe(written, F.count("*").alias("rows")).write.save(path, file_format, **options)
-    storage.write_text(spark, f"{path}/{SCHEMA_FILE}", rows.schema.json())
-    return written.get["rows"]
+    return _write(rows, path, file_format, compression, rows.schema)
+
+
+def write_json_texts(texts: DataFrame, path: str, schema: str, compression: str | None = None) -> int:
+    """Like ``write_dataset``, for a single column of records that are JSON of ``schema`` already."""
+    return _write(texts, path, "text", compression, StructType.fromDDL(schema))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -55,3 +53,14 @@ def dataset_schema(spark: SparkSession, path: str) -> StructType:
     if not is_complete(spark, path):
         raise SourceUnavailable(f"{path} is not a finished output")
     return StructType.fromJson(json.loads(storage.read_text(spark, f"{path}/{SCHEMA_FILE}")))
+
+
+def _write(rows: DataFrame, path: str, file_format: str, compression: str | None, schema: StructType) -> int:
+    spark = rows.sparkSession
+    if storage.exists(spark, path):
+        raise OutputExists(f"{path} already exists")
+    options = (JSON_OPTIONS if file_format == "json" else {}) | ({"compression": compression} if compression else {})
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.save(path, file_format, **options)
+    storage.write_text(spark, f"{path}/{SCHEMA_FILE}", schema.json())
+    return written.get["rows"]

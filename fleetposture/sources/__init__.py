@@ -1,5 +1,6 @@
 """Reading the source tables and bringing them into one standard layout."""
 
-from fleetposture.sources.warehouse import Location, Source, Warehouse
+from fleetposture.sources.locations import Location
+from fleetposture.sources.warehouse import Source, Warehouse
 
 __all__ = ["Location", "Source", "Warehouse"]

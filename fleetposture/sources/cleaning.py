@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetposture.functions.text import non_empty, whole_number
+from fleetposture.operators.frames import quoted
 from fleetposture.sources.layout import SPELLINGS, Columns
 from fleetposture.storage import materialize
 
@@ -22,10 +23,13 @@ def drop_loader_columns(rows: DataFrame) -> DataFrame:
 
 def tokens_to_null(rows: DataFrame) -> DataFrame:
     """Replace the null tokens by null in every text column."""
+    if len({name.lower() for name in rows.columns}) < len(rows.columns):
+        return tokens_to_null(by_position(rows)).toDF(*rows.columns)
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    numbered = by_position(rows)
-    values = (f"IF({name} IN ({tokens}), NULL, {name})" if kind == "string" else name for name, kind in numbered.dtypes)
-    return numbered.selectExpr(*values).toDF(*rows.columns)
+    columns = ((quoted(name), kind) for name, kind in rows.dtypes)
+    return rows.selectExpr(
+        *(f"IF({name} IN ({tokens}), NULL, {name}) AS {name}" if kind == "string" else name for name, kind in columns)
+    )
 
 
 def by_position(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ def dated(reports: DataFrame) -> DataFrame:
 def installations(software: DataFrame) -> DataFrame:
     """The software rows that name a device and a product, with the product as ``name`` and ``version``."""
     product = {"name": F.col("product_name_0"), "version": first_non_empty("product_version_0", default="Unknown")}
-    return software.where("resource_id IS NOT NULL AND product_name_0 <> ''").withColumns(product)
+    named = software.where("resource_id IS NOT NULL AND product_name_0 IS NOT NULL AND product_name_0 <> ''")
+    return named.withColumns(product)
 
 
 def fleet_installations(spark: SparkSession, source: Source) -> DataFrame:

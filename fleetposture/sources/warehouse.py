@@ -20,31 +20,10 @@ from fleetposture.operators.joins import lookup
 from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.sources.cleaning import conform, drop_loader_columns, number_rows, tokens_to_null
 from fleetposture.sources.layout import REGISTRY, STANDARD_COLUMNS, InventoryTable
+from fleetposture.sources.locations import Location
 
 log = logging.getLogger(__name__)
 
-# Standard CSV: a header, doubled quotes and line breaks inside quotes.
-_FORMAT_DEFAULTS = {"csv": {"header": "true", "escape": '"', "multiLine": "true"}}
-
-
-@dataclass(frozen=True)
-class Location:
-    """A path with its file ``format``, or without a format the name of a catalog table.
-
-    ``schema`` spares text formats a pass to infer one. ``order_by`` gives the input order of a table that has no
-    ``row_seq`` column; by default that is the order of its files.
-    """
-
-    address: str
-    format: str | None = None
-    schema: str | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
-    order_by: Sequence[str] = ()
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.options(**{**_FORMAT_DEFAULTS.get(self.format, {}), **self.options})
-        return reader.load(self.address, self.format, self.schema) if self.format else reader.table(self.address)
-
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -5,22 +5,48 @@ Paths go through Hadoop's file-system layer, so anything Spark can write to will
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetposture.errors import FleetPostureError
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder on storage that all executors share. It is removed when the application exits."""
+    """Make a new folder on storage that all executors share.
+
+    It is removed at the end of the enclosing ``scratch_scope``, or else when the application exits.
+    """
     folder = f"{_shared_root(spark)}/fleetposture-{label}-{uuid.uuid4().hex}"
     files, path = _open(spark, folder)
     files.mkdirs(path)
-    files.deleteOnExit(path)
+    made = _made_in_scope.get()
+    if made is None:
+        files.deleteOnExit(path)
+    else:
+        made.append(folder)
     return folder
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends. A long-running job would pile them up."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            files, path = _open(spark, folder)
+            files.delete(path, True)
+
+
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None, **parquet_options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Unlike a cache, the table outlives any executor. It also cuts the lineage, lets readers prune columns and tells
@@ -28,7 +54,7 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.save(path, "parquet", partitionBy=partition_by, **parquet_options)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -41,6 +67,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute ``rows`` once for the actions inside the block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     files, path = _open(spark, location)
     return files.exists(path)

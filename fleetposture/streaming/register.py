@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetposture.functions.identity import DEVICE, USER, describe_device, personnel_id
 from fleetposture.operators.joins import keep_matching
-from fleetposture.plans.evidence import attach_evidence
+from fleetposture.plans.evidence import PAYLOAD_READINGS, payload_inventory
 from fleetposture.plans.gates import gate, own_fault, rejected, valid
-from fleetposture.plans.payload import PAYLOAD_TABLES, as_records, with_features
+from fleetposture.plans.merging import attach_deciding_rows
+from fleetposture.plans.payload import as_records, record_features
 from fleetposture.plans.register import REGISTER_OUTLINE, open_register, register_entries
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.sinks.tables import AppendTable, KeyedTable
@@ -46,8 +47,8 @@ class LiveRegister(FeedJob):
             "delivery_key": describe_device(DEVICE)["external_id"],
         })
         sound = materialize(pairs.where(own_fault("owner", "delivery_key", F.lit(True)).isNull()), "pairs")
-        static = self.warehouse.inventory(set(PAYLOAD_TABLES) - set(self.feeds))
-        return materialize(attach_evidence(sound, static, lists=True), "candidates")
+        static = payload_inventory(self.warehouse, PAYLOAD_READINGS.keys() - self.feeds)
+        return materialize(attach_deciding_rows(sound, static), "candidates")
 
     def writer(self, software: DataFrame) -> DataStreamWriter:
         candidates = self.candidates
@@ -63,7 +64,8 @@ class LiveRegister(FeedJob):
         affected = keep_matching(keep_matching(candidates, touched, "delivery_key"), known, "resource_id")
 
         gated = gate(materialize(affected, "affected"), "owner", "delivery_key", has_apps=F.lit(True))
-        records = as_records(with_features(attach_evidence(valid(gated), {"installed_software": known}, lists=True)))
+        merged = attach_deciding_rows(valid(gated), {"installed_software": known})
+        records = as_records(record_features(merged, self.warehouse.policy))
         collided = rejected(gated).selectExpr("delivery_key AS externalId").distinct()
         self.register.commit(register_entries(records), collided, version=batch)
 

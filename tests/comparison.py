@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 
 def json_lines(folder: Path | str) -> list[dict]:
-    files = sorted(Path(folder).glob("[!_.]*.json"))
+    files = sorted(Path(folder).glob("[!_.]*"))
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 

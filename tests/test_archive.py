@@ -4,14 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetposture.plans import stages
-from fleetposture.plans.archive import merge_pairs
+from fleetposture.plans.merging import merge_inventory
+from fleetposture.plans.payload import whole_records
 from fleetposture.plans.replay import replay_archive
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.policy import DEFAULT_POLICY
 from fleetposture.reports.inventory import report_lists
 from fleetposture.sinks.datasets import read_dataset, write_dataset
 from fleetposture.sources import Warehouse
-from fleetposture.sources.layout import INVENTORY_LABELS, REGISTRY, SETTINGS_LABELS
+from fleetposture.sources.layout import INVENTORY_LABELS, SETTINGS_LABELS
 from fleetposture.specification import sql_for
 from tests.comparison import assert_matches_sql, assert_same_table
 from tests.fleets import read_rows
@@ -56,27 +57,33 @@ def test_every_reporting_id_gets_its_list(spark, awkward):
 
 
 def test_merged_records_come_back_from_json_unchanged(spark, plan, tmp_path):
-    merged = plan.merged(plan.stored_pairs)
+    merged = plan.archived(plan.merged(plan.stored_pairs))
     write_dataset(merged, f"{tmp_path}/merged")
     assert_same_table(read_dataset(spark, f"{tmp_path}/merged").toArrow(), merged.toArrow())
 
 
 def test_long_lists_continue_on_short_lines_and_replay_to_the_same_payload(spark, awkward, plan, tmp_path):
-    merged = merge_pairs(plan.stored_pairs, plan.record_key, plan.warehouse.inventory(), REGISTRY, rows_per_line=30)
-    write_dataset(merged, f"{tmp_path}/merged")
+    merged = merge_inventory(plan.stored_pairs, plan.record_key, plan.warehouse.inventory(), rows_per_line=30)
+    write_dataset(plan.archived(merged), f"{tmp_path}/merged")
     archive = read_dataset(spark, f"{tmp_path}/merged")
 
-    assert archive.agg(F.max(F.size("installed_software"))).first()[0] <= 30
+    longest = dict(archive.groupBy("continued").agg(F.max(F.size("installed_software"))).collect())
+    assert max(longest[False], longest[None]) <= 30
+    for record in archive.where("continued").toArrow().to_pylist():
+        products = [(row["product_name_0"], row["product_version_0"]) for row in record["installed_software"]]
+        assert len(products) == len(set(products))
     lines = archive.where("resource_id = 7 AND span IS NOT NULL").orderBy("span").toArrow().to_pylist()
     rejoined = [row for line in lines for row in line["installed_software"]]
     assert rejoined == source_rows(awkward, "installed_software")[7]
-    records = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
+    replayed = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
+    records = whole_records(replayed, plan.record_key)
     assert_matches_sql(records, awkward, sql_for("device_payload"))
 
 
 def test_a_table_that_was_absent_stays_absent_in_a_replay(spark, office, tmp_path):
     plan = SyncPlan.from_reply_log(spark, Warehouse(spark, office).with_tables(device_services=None, bitlocker=None))
-    write_dataset(plan.merged(plan.stored_pairs), f"{tmp_path}/merged")
-    records = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
+    write_dataset(plan.archived(plan.merged(plan.stored_pairs)), f"{tmp_path}/merged")
+    replayed = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
+    records = whole_records(replayed, plan.record_key)
     assert_same_table(records.toArrow(), plan.records(plan.stored_pairs).toArrow())
     assert {row.firewallEnabled for row in records.collect()} == {None}

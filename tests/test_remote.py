@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from fleetposture.plans.delivery import push_records, summarize_push
 from fleetposture.plans.gates import valid
-from fleetposture.plans.payload import RECORD_FIELDS
+from fleetposture.plans.payload import RECORD_FIELDS, render
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.remote.personnel import ask_statuses, logged_statuses, personnel_status_lookup
 from fleetposture.remote.service import RETRY_WAITS, ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, RecordedReplies, StoringReceiver
 from fleetposture.remote.transport import HttpTransport, Reply, Request, Transport, exchange
 from fleetposture.sources import Warehouse
-from fleetposture.storage import materialize
 from tests.comparison import json_lines
 
 
@@ -50,7 +49,7 @@ def wire(monkeypatch):
 @pytest.fixture(scope="module")
 def records(spark, office):
     plan = SyncPlan.from_reply_log(spark, office)
-    return materialize(plan.records(valid(plan.gated_pairs)), "records")
+    return render(plan.records(valid(plan.gated_pairs)))
 
 
 @pytest.mark.parametrize(
@@ -123,7 +122,7 @@ def test_each_record_is_sent_once_with_all_its_fields(records, tmp_path_factory)
 
 
 def test_failures_stop_nothing_and_the_first_are_listed(records, tmp_path):
-    replies = F.expr("array(struct(CASE externalId WHEN 'S1' THEN 201 WHEN '2' THEN 422 ELSE 403 END AS http_status))")
+    replies = F.expr("array(struct(CASE external_id WHEN 'S1' THEN 201 WHEN '2' THEN 422 ELSE 403 END AS http_status))")
     outcomes = push_records(records.withColumn("context", replies), ComplianceService(RecordedReplies()), str(tmp_path))
     errors = dict(outcomes.select("external_id", "error").collect())
     assert errors == {"S1": None, "2": "HTTP 422: {}", "S3": "HTTP 403: {}"}
@@ -133,7 +132,7 @@ def test_failures_stop_nothing_and_the_first_are_listed(records, tmp_path):
 
 def test_a_second_delivery_sends_only_what_was_not_accepted(records, tmp_path_factory):
     store, outcomes = tmp_path_factory.mktemp("store"), str(tmp_path_factory.mktemp("outcomes"))
-    replies = F.expr("array(struct(IF(externalId = 'S3', 400, 201) AS http_status))")
+    replies = F.expr("array(struct(IF(external_id = 'S3', 400, 201) AS http_status))")
     push_records(records.withColumn("context", replies), ComplianceService(RecordedReplies()), outcomes)
     final = push_records(records, ComplianceService(StoringReceiver(str(store))), outcomes)
     assert [entry["record"]["externalId"] for entry in json_lines(store)] == ["S3"]
