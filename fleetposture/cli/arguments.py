@@ -48,6 +48,7 @@ def _sync_options(sync: ArgumentParser) -> None:
     sync.add_argument("--output-rejected", metavar="PATH")
     sync.add_argument("--compression", choices=("gzip", "bzip2", "snappy", "lz4"), help="for the JSON outputs")
     sync.add_argument("--resume", metavar="STAMP", help="finish the run whose outputs carry this time stamp")
+    sync.add_argument("--ledger", metavar="PATH", help="keep outcomes here from run to run, and send only what changed")
     sync.add_argument("--register", metavar="PATH", help="also upsert the valid records into this register")
 
 

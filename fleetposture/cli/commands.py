@@ -37,6 +37,7 @@ def sync(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
         merged=arguments.output_raw or defaults.merged,
         payload=arguments.output_payload or defaults.payload,
         rejected=arguments.output_rejected or defaults.rejected,
+        deliveries=arguments.ledger or defaults.deliveries,
         compression=arguments.compression,
     )
     plan = _sync_plan(arguments, site, warehouse)

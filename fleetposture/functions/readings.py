@@ -3,8 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetposture.functions.text import ColumnOrName, first_non_empty, strip, whole_number
-from fleetposture.policy import AUTOMATIC_UPDATE_OPTION, DISABLED_PRODUCT_STATES, ENABLED_PRODUCT_STATES, UPDATE_OPTIONS
+from fleetposture.functions.text import ColumnOrName, contains_any, first_non_empty, strip, whole_number
+from fleetposture.policy import (
+    AUTOMATIC_UPDATE_OPTION,
+    DISABLED_PRODUCT_STATES,
+    ENABLED_PRODUCT_STATES,
+    FIREWALL_SERVICE_NAMES,
+    SYSTEM_DRIVE,
+    UPDATE_OPTIONS,
+)
 
 
 def product_enabled(state: Column) -> Column:
@@ -35,6 +42,19 @@ def is_encrypted(protection: ColumnOrName, percentage: ColumnOrName) -> Column:
     return F.coalesce((strip(protection) == "1") & (whole_number(percentage) == 100), F.lit(False))
 
 
+def drive_name(letter: ColumnOrName) -> Column:
+    return first_non_empty(letter, default=SYSTEM_DRIVE)
+
+
+def is_firewall_service(name: ColumnOrName) -> Column:
+    return contains_any(name, FIREWALL_SERVICE_NAMES)
+
+
+def is_running(status: ColumnOrName) -> Column:
+    """Case does not matter, but padding does."""
+    return F.lower(status) == "running"
+
+
 def version_number(version: ColumnOrName) -> Column:
     """A version of one to four numeric fields as four integers, which sort as versions do. Otherwise null."""
     digits = F.regexp_substr(strip(version), F.lit(r"\A[0-9]{1,9}(?:\.[0-9]{1,9}){0,3}\z"))

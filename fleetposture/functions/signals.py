@@ -7,8 +7,14 @@ evidence columns of ``plans.evidence``. ``enabled`` is null only where the evide
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetposture.functions.readings import is_encrypted, update_option_label, updates_automatically
-from fleetposture.functions.text import first_non_empty, is_true, or_empty, strip, whole_number
+from fleetposture.functions.readings import (
+    drive_name,
+    is_encrypted,
+    is_running,
+    update_option_label,
+    updates_automatically,
+)
+from fleetposture.functions.text import is_true, or_empty, strip, whole_number
 from fleetposture.policy import SENSOR_PRODUCT
 
 
@@ -45,7 +51,7 @@ def encryption() -> dict[str, Column]:
         "enabled": enabled,
         "percentage": whole_number("bitlocker.encryptionpercentage"),
         "state": F.when(enabled, "ENCRYPTED").when(reported, "DECRYPTED"),
-        "drive": F.when(reported, first_non_empty("bitlocker.driveletter", default="C:")),
+        "drive": F.when(reported, drive_name("bitlocker.driveletter")),
     }
 
 
@@ -67,7 +73,7 @@ def lock_delay_text(minutes: Column) -> Column:
 
 def firewall() -> dict[str, Column]:
     """On if the first firewall service that the device reported is running."""
-    return {"enabled": F.lower("firewall_status") == "running", "explanation": F.col("firewall_status")}
+    return {"enabled": is_running("firewall_status"), "explanation": F.col("firewall_status")}
 
 
 SIGNALS = {

@@ -7,7 +7,7 @@ from fleetposture.functions.identity import mac_address, valid_serial
 from fleetposture.functions.text import fold
 from fleetposture.operators.components import connected_components
 from fleetposture.operators.joins import keep_matching, lookup
-from fleetposture.operators.similar_sets import fingerprinted_sets, similar_sets
+from fleetposture.operators.similar_sets import set_fingerprints, similar_sets
 from fleetposture.sources import Source, Warehouse
 from fleetposture.sources.scans import fleet_installations
 from fleetposture.storage import materialize
@@ -29,7 +29,8 @@ def hardware_identifiers(warehouse: Warehouse) -> DataFrame:
     )
     address = tagged("mac", F.translate(fold(mac_address()), "-", ":")).alias("identifier")
     adapters = keep_matching(warehouse.table("network_adapter").select("resource_id", address), devices, "resource_id")
-    return devices.select("resource_id", F.explode(own).alias("identifier")).unionByName(adapters).dropna().distinct()
+    held = devices.select("resource_id", F.explode(own).alias("identifier")).unionByName(adapters)
+    return held.where("resource_id IS NOT NULL AND identifier IS NOT NULL").distinct()
 
 
 def device_identity_clusters(spark: SparkSession, source: Source, generic_above: int = 20) -> DataFrame:
@@ -65,11 +66,11 @@ def similar_device_inventories(spark: SparkSession, source: Source, threshold: f
 
 def cloned_inventory_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Devices whose inventory equals another's, by group. Unlike the pairs, this stays small for a large group."""
-    devices = fingerprinted_sets(_inventory_entries(spark, source), MIN_INVENTORY_ENTRIES)
-    devices = materialize(devices.selectExpr("id", "fingerprint", "bigint(size(tokens)) AS entries"), "inventories")
+    devices = set_fingerprints(_inventory_entries(spark, source))
+    devices = materialize(devices.where(F.col("size") >= MIN_INVENTORY_ENTRIES), "inventories")
     groups = devices.groupBy("fingerprint").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     clones = lookup(devices, groups.where("group_size > 1"), "fingerprint", "inner")
-    return clones.selectExpr("id AS resource_id", "group_id", "group_size", "entries")
+    return clones.selectExpr("id AS resource_id", "group_id", "group_size", "size AS entries")
 
 
 def _inventory_entries(spark: SparkSession, source: Source) -> DataFrame:

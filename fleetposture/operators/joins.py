@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 1024
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on the columns ``on``, which both have. A null key matches nothing.
@@ -15,7 +17,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     expressions, which no neighbouring aggregation shares, so this join can be split. Spark still broadcasts
     ``table`` when its size allows.
 
-    An inner join may be hot on either side; other joins only in ``rows``.
+    An inner join may be hot on either side; other joins only in ``rows``. Two lookups in a row on one key do share
+    their partitioning, so combine their tables first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     twins = {key: f"_lookup_{key}" for key in keys}
@@ -24,6 +27,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(known, same_key, how).drop(*twins.values())
 
 
+def with_salt(rows: DataFrame, *spread_by: str) -> DataFrame:
+    """Add ``_salt``, which depends on the columns ``spread_by`` alone and so is the same when a task is repeated."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), SALTS))
+
+
+def salted_join(rows: DataFrame, many: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join in which one of ``rows`` may match a large share of the stored table ``many``.
+
+    Adaptive execution judges a partition by its input and misses one that is hot only in what it emits. So the rows
+    of ``many`` are dealt out by ``spread_by``, and each of ``rows`` is copied to just the salts that its key has.
+    There are never more copies than result rows.
+    """
+    salted = with_salt(many, spread_by)
+    copies = lookup(rows, salted.select(*on, "_salt").distinct(), on, "inner")
+    return copies.join(salted, [*on, "_salt"]).drop("_salt")
+
+
 def keep_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, however often."""
     return lookup(rows, _distinct_keys(other, on), on, "left_semi")

@@ -3,6 +3,9 @@
 Equal sets are folded into one first, so a large group of clones costs the search nothing. The distinct sets are
 bucketed by MinHash bands (Broder, 1997), and only sets that share a bucket are compared, exactly. A bucket that many
 merely related sets fall into is split by prefix filtering (Bayardo et al., 2007), which loses no pair.
+
+A set too large for one row is never gathered. It can resemble only other very large sets, and those few are
+compared token by token.
 """
 
 import math
@@ -12,15 +15,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetposture.operators.joins import keep_matching, lookup
+from fleetposture.operators.hot_keys import hot_keys
+from fleetposture.operators.joins import drop_matching, keep_matching, lookup
 from fleetposture.storage import materialize
 
 HASHES_PER_BAND = 8
 CROWDED_BUCKET = 100
+TOKENS_PER_ROW = 100_000
 
 
 def similar_sets(
-    members: DataFrame, threshold: float, *, min_size: int = 1, miss_rate: float = 0.005, crowded: int = CROWDED_BUCKET
+    members: DataFrame,
+    threshold: float,
+    *,
+    min_size: int = 1,
+    miss_rate: float = 0.005,
+    crowded: int = CROWDED_BUCKET,
+    tokens_per_row: int = TOKENS_PER_ROW,
 ) -> DataFrame:
     """Pairs of sets with a Jaccard similarity of at least ``threshold``, from rows of ``id`` and 64-bit ``token``.
 
@@ -28,7 +39,42 @@ def similar_sets(
     at the threshold is overlooked with a chance of ``miss_rate``, a closer one less often, and equal sets never.
     Tokens must be hashes, so that their bits are well mixed.
     """
-    owners = materialize(fingerprinted_sets(members, min_size), "sets")
+    large = _large_sets(members, more_than=math.floor(tokens_per_row * threshold))
+    if large is None:
+        return _gathered_pairs(members, threshold, min_size, miss_rate, crowded)
+    gatherable = drop_matching(members, large.where(F.col("size") > tokens_per_row), "id")
+    pairs = _gathered_pairs(gatherable, threshold, min_size, miss_rate, crowded)
+    return pairs.unionByName(_oversized_pairs(large.where(F.col("size") >= min_size), threshold, tokens_per_row))
+
+
+def set_fingerprints(members: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``size`` of its set and a 128-bit ``fingerprint`` that equal sets share."""
+    fingerprint = F.array(F.bit_xor("token"), F.bit_xor(F.xxhash64("token")))
+    return members.distinct().groupBy("id").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+
+
+def _large_sets(members: DataFrame, more_than: int) -> DataFrame | None:
+    """The distinct members of the sets with ``more_than`` that many, each with its set's ``size``, if there are any."""
+    busy = hot_keys(members, ["id"], more_than)
+    if busy is None:
+        return None
+    tokens = materialize(keep_matching(members, busy, "id").distinct(), "members")
+    sizes = tokens.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") > more_than)
+    return None if sizes.isEmpty() else lookup(tokens, sizes, "id", "inner")
+
+
+def _oversized_pairs(large: DataFrame, threshold: float, tokens_per_row: int) -> DataFrame:
+    left, right = (large.selectExpr("token", f"id AS {side}_id", f"size AS {side}_size") for side in ("left", "right"))
+    oversized = F.greatest("left_size", "right_size") > tokens_per_row
+    met = left.join(right, "token").where((F.col("left_id") < F.col("right_id")) & oversized & _near_in_size(threshold))
+    overlaps = met.groupBy("left_id", "right_id", "left_size", "right_size").agg(F.count("*").alias("shared"))
+    return _similar_enough(overlaps, threshold).select("left_id", "right_id", "shared", "similarity")
+
+
+def _gathered_pairs(members: DataFrame, threshold: float, min_size: int, miss_rate: float, crowded: int) -> DataFrame:
+    gathered = members.groupBy("id").agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+    fingerprint = F.unhex(F.md5(F.col("tokens").cast("string")))
+    owners = materialize(gathered.where(F.size("tokens") >= min_size).withColumn("fingerprint", fingerprint), "sets")
     sets = materialize(
         owners.groupBy("fingerprint").agg(F.any_value("tokens").alias("tokens"), F.count("*").alias("copies")), "sets"
     )
@@ -45,13 +91,6 @@ def similar_sets(
     )
 
 
-def fingerprinted_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
-    """Each ``id`` with its sorted ``tokens`` and a 128-bit ``fingerprint`` that equal sets share."""
-    sets = members.groupBy("id").agg(F.sort_array(F.collect_set("token")).alias("tokens"))
-    fingerprint = F.unhex(F.md5(F.col("tokens").cast("string")))
-    return sets.where(F.size("tokens") >= min_size).withColumn("fingerprint", fingerprint)
-
-
 def _candidates(sets: DataFrame, threshold: float, miss_rate: float, crowded: int) -> DataFrame:
     band_hit = threshold**HASHES_PER_BAND
     bands = 1 if band_hit == 1 else math.ceil(math.log(miss_rate) / math.log1p(-band_hit))
@@ -68,8 +107,7 @@ def _candidates(sets: DataFrame, threshold: float, miss_rate: float, crowded: in
     left, right = (
         entries.selectExpr("bucket", f"fingerprint AS {side}_set", f"size AS {side}_size") for side in ("left", "right")
     )
-    close_in_size = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
-    met = left.join(right, "bucket").where((F.col("left_set") < F.col("right_set")) & close_in_size)
+    met = left.join(right, "bucket").where((F.col("left_set") < F.col("right_set")) & _near_in_size(threshold))
     return met.select("left_set", "right_set").distinct()
 
 
@@ -103,11 +141,16 @@ def _rarest_tokens(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     for side in ("left", "right"):
-        tokens = sets.selectExpr(f"fingerprint AS {side}_set", f"tokens AS {side}_tokens")
-        candidates = lookup(candidates, tokens, f"{side}_set", "inner")
-    return (
-        candidates.withColumn("shared", F.size(F.array_intersect("left_tokens", "right_tokens")).cast("bigint"))
-        .withColumn("similarity", F.expr("shared / (size(left_tokens) + size(right_tokens) - shared)"))
-        .where(F.col("similarity") >= threshold)
-        .select("left_set", "right_set", "shared", "similarity")
-    )
+        known = sets.selectExpr(f"fingerprint {side}_set", f"tokens {side}_tokens", f"size(tokens) {side}_size")
+        candidates = lookup(candidates, known, f"{side}_set", "inner")
+    overlaps = candidates.withColumn("shared", F.size(F.array_intersect("left_tokens", "right_tokens")).cast("bigint"))
+    return _similar_enough(overlaps, threshold).select("left_set", "right_set", "shared", "similarity")
+
+
+def _near_in_size(threshold: float) -> Column:
+    return F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
+
+
+def _similar_enough(overlaps: DataFrame, threshold: float) -> DataFrame:
+    similarity = F.expr("shared / (left_size + right_size - shared)")
+    return overlaps.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)

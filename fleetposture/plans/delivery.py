@@ -1,6 +1,6 @@
 """Delivering compliance records, and what came of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetposture.remote.service import ComplianceService
@@ -9,26 +9,31 @@ from fleetposture.storage import materialize
 
 LISTED_FAILURES = 20
 
+_IDENTITY = ("external_id", "personnel_id", "alias")
 
-def push_records(rendered: DataFrame, service: ComplianceService, outcomes_path: str) -> DataFrame:
+
+def open_ledger(spark: SparkSession, path: str) -> KeyedTable:
+    """The outcome of the latest attempt to deliver each external id, with a ``digest`` of the record that was sent."""
+    return KeyedTable(spark, path, ["external_id"])
+
+
+def push_records(rendered: DataFrame, service: ComplianceService, ledger_path: str) -> DataFrame:
     """Send each stored, ``rendered`` record in a request of its own, and return the stored outcome of every record.
 
-    A record that fails stops no other, and one that ``outcomes_path`` already shows as accepted is not sent again.
-    A ``context`` column, if there is one, is handed to the transport.
+    A record that fails stops no other. One that the ledger shows as accepted in exactly this form is not sent again,
+    so a resumed run sends only what is left, and runs that share a ledger only what changed. A ``context`` column,
+    if there is one, is handed to the transport.
     """
-    outcomes = KeyedTable(rendered.sparkSession, outcomes_path, ["external_id"])
+    ledger = open_ledger(rendered.sparkSession, ledger_path)
     context = ["context"] if "context" in rendered.columns else []
-    requests = rendered.select("external_id", "personnel_id", "alias", "body", *context)
-    if outcomes.versions():
-        requests = materialize(requests.join(outcomes.read().where("ok"), "external_id", "left_anti"), "pending")
+    requests = rendered.selectExpr(*_IDENTITY, "xxhash64(body) AS digest", "body", *context)
+    if not ledger.versions():
+        _send(requests, service, ledger)
+        return ledger.read().drop("digest")
 
-    status = F.col("last_status")
-    ok = F.coalesce(status < 400, F.lit(False))
-    error = F.when(~ok, F.concat_ws(": ", F.concat(F.lit("HTTP "), status.cast("string")), "reply"))
-    outcome = (ok.alias("ok"), "attempts", "last_status", "wait_seconds", error.alias("error"))
-    for answers in service.call_in_waves(requests, "POST", service.devices_path, service.push_concurrency):
-        outcomes.commit(answers.select("external_id", "personnel_id", "alias", *outcome))
-    return outcomes.read()
+    pending = requests.join(ledger.read().where("ok"), ["external_id", "digest"], "left_anti")
+    _send(materialize(pending, "pending"), service, ledger)
+    return ledger.read().drop("digest").join(rendered, "external_id", "left_semi")
 
 
 def summarize_push(outcomes: DataFrame, listed: int = LISTED_FAILURES) -> DataFrame:
@@ -40,3 +45,12 @@ def summarize_push(outcomes: DataFrame, listed: int = LISTED_FAILURES) -> DataFr
         .withColumn("failures", first.scalar())
         .withColumn("more_failures", F.greatest(F.col("failed") - listed, F.lit(0)))
     )
+
+
+def _send(requests: DataFrame, service: ComplianceService, ledger: KeyedTable) -> None:
+    status = F.col("last_status")
+    ok = F.coalesce(status < 400, F.lit(False))
+    error = F.when(~ok, F.concat_ws(": ", F.concat(F.lit("HTTP "), status.cast("string")), "reply"))
+    outcome = (ok.alias("ok"), "attempts", "last_status", "wait_seconds", error.alias("error"))
+    for answers in service.call_in_waves(requests, "POST", service.devices_path, service.push_concurrency):
+        ledger.commit(answers.select(*_IDENTITY, "digest", *outcome))

@@ -10,7 +10,7 @@ from fleetposture.functions.text import fold, non_empty
 from fleetposture.operators.frames import literal_rows, stack, stack_labelled
 from fleetposture.operators.joins import drop_matching, keep_matching, lookup
 from fleetposture.plans import scope
-from fleetposture.plans.gates import REJECTION_REASONS, own_fault
+from fleetposture.plans.gates import REJECTION_REASONS, SHARED_ID, is_usable_id, own_fault
 from fleetposture.plans.matching import machine_key
 from fleetposture.plans.people import is_current
 from fleetposture.plans.sync import SyncPlan
@@ -114,6 +114,27 @@ def external_id_collisions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def external_id_repairs(spark: SparkSession, source: Source) -> DataFrame:
+    """For each record rejected over a shared key, another id of its device under which it could be delivered.
+
+    The directory id is tried before the resource id. ``proposed_id`` is null if other records would claim both, as
+    when one device is paired with several accounts.
+    """
+    verdicts = SyncPlan.from_reply_log(spark, source).verdicts(
+        (), "user_seq", "device_seq", "array(device__aad_device_id, string(resource_id)) AS other_ids"
+    )
+    collides = F.equal_null("rejection_reason", F.lit(SHARED_ID))
+    wanted = F.array_union(F.array("external_id"), F.when(collides, F.col("other_ids")).otherwise(F.array()))
+    sound = verdicts.where(collides | F.isnull("rejection_reason"))
+    claims = sound.select("*", F.posexplode(wanted).alias("rank", "id"))
+    free = claims.where(is_usable_id("id")).groupBy("id").count().where("count = 1")
+    return (
+        lookup(claims.where(collides), free, "id")
+        .groupBy("user_seq", "device_seq", "external_id")
+        .agg(F.min_by("id", F.when(F.isnotnull("count"), F.col("rank"))).alias("proposed_id"))
+    )
+
+
 def registry_load(spark: SparkSession, source: Source) -> DataFrame:
     """For each registered table, whether it is loaded, empty or absent for the devices in scope, and its size."""
     plan = SyncPlan.from_reply_log(spark, source).read_once()

@@ -19,12 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetposture.functions.lists import app_entries, service_entries
-from fleetposture.functions.text import ColumnOrName, contains_any, contains_word, or_empty
+from fleetposture.functions.readings import is_firewall_service
+from fleetposture.functions.text import contains_word, or_empty
 from fleetposture.operators.frames import stack
-from fleetposture.operators.input_order import first_sightings, first_value, last_value, top_rows, values_in_order
+from fleetposture.operators.input_order import (
+    first_sightings,
+    first_value,
+    last_rows,
+    last_value,
+    top_rows,
+    values_in_order,
+)
 from fleetposture.operators.joins import lookup
 from fleetposture.plans.scope import all_devices
-from fleetposture.policy import DEFAULT_POLICY, FIREWALL_SERVICE_NAMES, Policy
+from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.sources import Warehouse
 from fleetposture.sources.cleaning import no_rows
 from fleetposture.sources.layout import INVENTORY_TABLES, STANDARD_COLUMNS, InventoryTable
@@ -77,7 +85,9 @@ def deciding_rows(entry: InventoryTable, table: DataFrame) -> DataFrame:
     """A part of ``table`` that gives the same payload as all of it, whatever the policy."""
     if entry.label in ("installed_software", "antivirus_product"):
         return top_rows(table, ["resource_id", *PAYLOAD_READINGS[entry.label]], F.asc("row_seq"))
-    return table.limit(0) if entry.many and entry.label not in PAYLOAD_READINGS else table
+    if not entry.many:
+        return last_rows(table, "resource_id")
+    return table if entry.label in PAYLOAD_READINGS else table.limit(0)
 
 
 def read_evidence(merged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -89,7 +99,7 @@ def read_evidence(merged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
             F.array_distinct("installed_software.product_name_0"), lambda name: contains_word(name, policy.signatures)
         ),
     })
-    firewall = F.get(F.filter("services", lambda service: _is_firewall(service["name"])), 0)
+    firewall = F.get(F.filter("services", lambda service: is_firewall_service(service["name"])), 0)
     registered = F.array_distinct(F.transform("antivirus_product.display_name0", or_empty))
     return listed.withColumns({
         "has_apps": F.size("apps") > 0,
@@ -125,7 +135,7 @@ def device_evidence(tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_PO
         gathered.append(values_in_order("registered_antivirus"))
 
     if "device_services" in tables:
-        firewalls = tables["device_services"].where(_is_firewall("name"))
+        firewalls = tables["device_services"].where(is_firewall_service("name"))
         sources.append(firewalls.select("resource_id", "row_seq", or_empty("status").alias("firewall_status")))
         gathered.append(first_value("firewall_status"))
 
@@ -161,7 +171,3 @@ def _security_software_by_kind(policy: Policy) -> dict[str, Column]:
         "antivirus_software": bearing(policy.antivirus_signatures),
         "password_managers": bearing(policy.password_manager_signatures),
     }
-
-
-def _is_firewall(service_name: ColumnOrName) -> Column:
-    return contains_any(service_name, FIREWALL_SERVICE_NAMES)

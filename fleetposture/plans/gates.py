@@ -14,12 +14,17 @@ REJECTION_REASONS = ("missing_personnelId", "empty_applist", "missing_externalId
 NO_PERSON, NO_APPS, NO_ID, SHARED_ID = REJECTION_REASONS
 
 
+def is_usable_id(external_id: str) -> Column:
+    """The text ``None`` is how some agents report that a device has no directory id."""
+    return ~or_empty(external_id).isin("", "None")
+
+
 def own_fault(personnel_id: str, external_id: str, has_apps: Column) -> Column:
     """The first reason for rejecting a record that does not depend on other records, or null."""
     return (
         F.when(or_empty(strip(personnel_id)) == "", NO_PERSON)
         .when(~F.coalesce(has_apps, F.lit(False)), NO_APPS)
-        .when(or_empty(external_id).isin("", "None"), NO_ID)
+        .when(~is_usable_id(external_id), NO_ID)
     )
 
 

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SyncOutputs:
-    """The folders that a run writes. ``deliveries`` keeps the outcome of every record that was sent.
+    """The folders that a run writes. ``deliveries`` is the ledger of what was sent, which runs may share.
 
     The three JSON outputs repeat their field names on every line, so a ``compression`` such as gzip shrinks them a lot.
     """
@@ -130,7 +130,7 @@ def deliver(rendered: DataFrame, outputs: SyncOutputs, service: ComplianceServic
     """Send the valid records and return the summary. Refused records are reported but do not fail the run."""
     outcomes = push_records(valid(rendered), service, outputs.deliveries)
     summary = summarize_push(outcomes).first()
-    log.info("Delivered %d of %d records", summary.pushed, summary.total)
+    log.info("The service holds %d of %d valid records", summary.pushed, summary.total)
     for failure in summary.failures:
         log.warning("Not delivered: %s", failure.asDict())
     if summary.more_failures:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.functions.identity import account
 from fleetposture.operators.input_order import top_rows
-from fleetposture.operators.joins import drop_matching, lookup
+from fleetposture.operators.joins import drop_matching, lookup, salted_join
 
 ACCOUNT = ("account_name", "account_domain")
 
@@ -30,7 +30,7 @@ def pair_by_machine_name(users: DataFrame, devices: DataFrame) -> DataFrame:
 def pair_by_account(users: DataFrame, devices: DataFrame) -> DataFrame:
     """Each user with every device on which their account was the last to log on."""
     logons = devices.withColumns(device_account())
-    pairs = lookup(users.withColumns(user_account()), logons, ACCOUNT, "inner")
+    pairs = salted_join(users.withColumns(user_account()), logons, ACCOUNT, spread_by="device_seq")
     return pairs.drop(*ACCOUNT).withColumn("matched_by", F.lit("account"))
 
 

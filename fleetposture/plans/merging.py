@@ -9,21 +9,21 @@ payload. All their rows follow on lines of their own, which carry the ``resource
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetposture.operators.frames import quoted, stack
-from fleetposture.operators.joins import keep_matching, lookup
+from fleetposture.operators.joins import lookup, with_salt
 from fleetposture.plans.evidence import Inventory, deciding_rows
 from fleetposture.sources.layout import REGISTRY, InventoryTable
 from fleetposture.storage import materialize
 
 ROWS_PER_LINE = 20_000
 
-_Tables = Sequence[tuple[InventoryTable, DataFrame]]
+_Tables = Mapping[InventoryTable, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -49,61 +49,83 @@ def merge_inventory(
 ) -> Merged:
     """Add to the stored ``rows``, which ``key`` tells apart, a field for each table of ``inventory``."""
     tables = _present(inventory, registry)
-    hot = _hot_ids(rows, tables, rows_per_line)
-    hot_and_listed = hot.where("listed").select("resource_id")
+    fields = [*map(quoted, rows.columns), *_fields(inventory, registry)]
+    hot_ids = _hot_ids(rows, tables, rows_per_line)
+    listed_hot_ids = hot_ids.where("listed")
 
     def cold(table: DataFrame) -> DataFrame:
-        return lookup(table, hot, "resource_id", "left_anti")
+        return lookup(table, hot_ids, "resource_id", "left_anti")
 
-    gathered = _per_device([(entry, cold(table)) for entry, table in tables], "resource_id")
-    fields = [*map(quoted, rows.columns), *_fields(inventory, registry)]
-    if hot_and_listed.isEmpty():
-        return Merged(_join_in_place(rows, key, gathered).selectExpr(*fields, "false AS continued"))
-
-    whole = _join_in_place(cold(rows), key, gathered).selectExpr(*fields, "false AS continued")
-    abridged = attach_deciding_rows(keep_matching(rows, hot_and_listed, "resource_id"), inventory, registry)
-    long_lists = [(entry, keep_matching(table, hot_and_listed, "resource_id")) for entry, table in tables if entry.many]
-    return Merged(
-        whole.unionByName(abridged.withColumn("continued", F.lit(True))),
-        _per_device(long_lists, "resource_id", F.expr(f"row_seq DIV {rows_per_line} AS span")) if long_lists else None,
-    )
+    def hot(table: DataFrame) -> DataFrame:
+        return lookup(table, listed_hot_ids, "resource_id", "left_semi")
+
+    def complete(records: DataFrame) -> DataFrame:
+        return _with_all_rows(records, key, _each(cold, tables)).selectExpr(*fields, "false AS continued")
+
+    if listed_hot_ids.isEmpty():
+        return Merged(complete(rows))
+
+    abridged = _with_deciding_rows(hot(rows), key, _each(hot, tables)).selectExpr(*fields, "true AS continued")
+    lists = {entry: hot(table) for entry, table in tables.items() if entry.many}
+    span = F.expr(f"row_seq DIV {rows_per_line} AS span")
+    continuation = _gathered(_stacked(lists), lists, "resource_id", span) if lists else None
+    return Merged(complete(cold(rows)).unionByName(abridged), continuation)
 
 
-def attach_deciding_rows(
-    rows: DataFrame, inventory: Inventory, registry: Sequence[InventoryTable] = REGISTRY
-) -> DataFrame:
-    """Like ``merge_inventory``, with only the inventory rows that bear on the payload.
+def attach_deciding_rows(rows: DataFrame, key: Sequence[str], inventory: Inventory) -> DataFrame:
+    """Like ``merge_inventory``, with only the inventory rows that bear on the payload, for ids of any size."""
+    joined = _with_deciding_rows(rows, key, _present(inventory, REGISTRY))
+    return joined.selectExpr(*map(quoted, rows.columns), *_fields(inventory, REGISTRY))
 
-    The tables are thinned out before any list is gathered. That takes more shuffles, but suits ids of any size.
+
+def _with_all_rows(rows: DataFrame, key: Sequence[str], tables: _Tables) -> DataFrame:
+    """``rows`` come to the lists, which stay where they were gathered. Rows without an id are spread by ``key``.
+
+    When there are few ``rows``, as in a pilot, Spark moves the semi-join down to the scans.
     """
-    tables = [
-        (entry, deciding_rows(entry, keep_matching(table, rows, "resource_id")))
-        for entry, table in _present(inventory, registry)
-    ]
-    joined = lookup(rows, _never_broadcast(_per_device(tables, "resource_id")), "resource_id")
-    return joined.selectExpr(*map(quoted, rows.columns), *_fields(inventory, registry))
+    lists = _gathered(_stacked(tables), tables, "resource_id").join(rows, "resource_id", "left_semi")
+    same_device = F.isnotnull("resource_id") & (F.coalesce("resource_id", F.xxhash64(*key)) == F.col("_id"))
+    return rows.join(_never_broadcast(lists.withColumnRenamed("resource_id", "_id")), same_device, "left")
+
+
+def _with_deciding_rows(rows: DataFrame, key: Sequence[str], tables: _Tables) -> DataFrame:
+    """An id's inventory is thinned out first, and then gathered once for each salt that its ``rows`` have."""
+    salted = with_salt(rows, *key)
+    thinned = _stacked({entry: deciding_rows(entry, table) for entry, table in tables.items()})
+    copies = lookup(thinned, salted.select("resource_id", "_salt").distinct(), "resource_id", "inner")
+    lists = _gathered(copies, tables, "resource_id", "_salt")
+    return salted.join(_never_broadcast(lists), ["resource_id", "_salt"], "left")
 
 
 def _present(inventory: Inventory, registry: Sequence[InventoryTable]) -> _Tables:
     found = ((entry, inventory.get(entry.label)) for entry in registry)
-    return [(entry, table.where("resource_id IS NOT NULL")) for entry, table in found if table is not None]
+    return {entry: table.where("resource_id IS NOT NULL") for entry, table in found if table is not None}
+
+
+def _each(narrow: Callable[[DataFrame], DataFrame], tables: _Tables) -> _Tables:
+    return {entry: narrow(table) for entry, table in tables.items()}
 
 
 def _hot_ids(rows: DataFrame, tables: _Tables, more_than: int) -> DataFrame:
     """The ids that occur ``more_than`` that often in all, and whether each is ``listed`` in ``rows``."""
-    reported = (table.select("resource_id") for _, table in tables)
+    reported = (table.selectExpr("resource_id", "false AS listed") for table in tables.values())
     occurrences = stack([rows.selectExpr("resource_id", "true AS listed").dropna(), *reported])
-    ids = occurrences.groupBy("resource_id").agg(F.count("*").alias("rows"), (F.count("listed") > 0).alias("listed"))
+    ids = occurrences.groupBy("resource_id").agg(F.count("*").alias("rows"), F.bool_or("listed").alias("listed"))
     return materialize(ids.where(F.col("rows") > more_than), "hot-ids")
 
 
-def _per_device(tables: _Tables, *group: Column | str) -> DataFrame:
+def _gathered(entries: DataFrame, tables: _Tables, *group: Column | str) -> DataFrame:
     """Entries start with their ``row_seq``, so they sort in input order and the greatest is the last."""
-    gathered = (
+    fields = (
         F.expr(f"sort_array(collect_list({entry.label}))" if entry.many else f"max({entry.label})").alias(entry.label)
-        for entry, _ in tables
+        for entry in tables
     )
-    return stack(_as_entries(entry.label, table) for entry, table in tables).groupBy(*group).agg(*gathered)
+    return entries.groupBy(*group).agg(*fields)
+
+
+def _stacked(tables: _Tables) -> DataFrame:
+    """The rows of all ``tables``, each as an entry in the column that has its table's label."""
+    return stack(_as_entries(entry.label, table) for entry, table in tables.items())
 
 
 def _as_entries(label: str, table: DataFrame) -> DataFrame:
@@ -116,17 +138,6 @@ def _as_entries(label: str, table: DataFrame) -> DataFrame:
     return table.selectExpr("resource_id", "row_seq", f"struct({', '.join(('row_seq', *content))}) AS {label}")
 
 
-def _join_in_place(rows: DataFrame, key: Sequence[str], gathered: DataFrame) -> DataFrame:
-    """Bring ``rows`` to the lists, which stay where they were gathered. Rows without an id are spread by ``key``.
-
-    When there are few ``rows``, as in a pilot, Spark moves the semi-join down to the scans.
-    """
-    wanted = gathered.join(rows.select("resource_id"), "resource_id", "left_semi")
-    lists = _never_broadcast(wanted.withColumnRenamed("resource_id", "_id"))
-    same_device = F.isnotnull("resource_id") & (F.coalesce("resource_id", F.xxhash64(*key)) == F.col("_id"))
-    return rows.join(lists, same_device, "left")
-
-
 def _never_broadcast(lists: DataFrame) -> DataFrame:
     """The planner's size estimate does not see the length of a list."""
     return lists.hint("merge")

@@ -6,16 +6,20 @@ receiver. The result is the outline of every record, with the reason if it was r
 
 import logging
 from dataclasses import replace
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetposture.concurrency import side_by_side
 from fleetposture.operators.frames import stack_labelled
-from fleetposture.plans.gates import rejected
+from fleetposture.plans.delivery import open_ledger, push_records
+from fleetposture.plans.gates import rejected, valid
 from fleetposture.plans.job import SyncOutputs, deliver, quarantine, run_sync, write_outputs, write_payload
 from fleetposture.plans.payload import RECORD_SCHEMA, render, whole_records
-from fleetposture.plans.register import REGISTER_OUTLINE
+from fleetposture.plans.register import EARLIER_SNAPSHOT, REGISTER_OUTLINE
 from fleetposture.plans.sync import PILOT_USERS, SyncPlan
 from fleetposture.remote.service import ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, Interruption, StoringReceiver, stored_records
@@ -84,6 +88,30 @@ def stopping_midway(service: ComplianceService, records: int) -> ComplianceServi
     return replace(service, transport=Interruption(service.transport, records // (2 * tasks)), push_concurrency=tasks)
 
 
+def device_sync_incremental(spark: SparkSession, source: Source, earlier: datetime = EARLIER_SNAPSHOT) -> DataFrame:
+    """Deliver the sync as of ``earlier`` and then today's with one ledger, and show which records were ``sent`` today.
+
+    The service takes only a few requests at a time, so on a large fleet the records left unsent set the run time.
+    """
+    today = Warehouse.of(spark, source)
+    path = scratch_folder(spark, "ledger")
+    ledger = open_ledger(spark, path)
+
+    def valid_records(snapshot: Warehouse) -> DataFrame:
+        plan = SyncPlan.from_reply_log(spark, snapshot)
+        return render(plan.records(valid(plan.gated_pairs)))
+
+    _, records = side_by_side(
+        spark,
+        lambda: push_records(valid_records(today.as_of(earlier)), _ACCEPTING_SERVICE, path),
+        lambda: valid_records(today),
+    )
+    sent = F.col("_version") > max(ledger.versions())
+    push_records(records, _ACCEPTING_SERVICE, path)
+    outcomes = ledger.read_versioned().join(records, "external_id", "left_semi")
+    return outcomes.select("external_id", "personnel_id", "alias", sent.alias("sent"))
+
+
 def device_payload(spark: SparkSession, source: Source) -> DataFrame:
     """The whole record of every user-device pair before the gates, also written as JSON."""
     plan = SyncPlan.from_reply_log(spark, source)

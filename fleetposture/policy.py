@@ -36,6 +36,9 @@ DISABLED_PRODUCT_STATES = (262144, 262160, 393216, 393472)
 # The product that a device's protection-sensor id stands for.
 SENSOR_PRODUCT = "Microsoft Defender for Endpoint"
 
+# The drive that a report without a drive letter is about.
+SYSTEM_DRIVE = "C:"
+
 # Parts of a service name that identify the firewall service.
 FIREWALL_SERVICE_NAMES = ("mpssvc", "windows firewall")
 
@@ -69,6 +72,10 @@ class Policy:
     def signatures(self) -> tuple[str, ...]:
         return self.antivirus_signatures + self.password_manager_signatures
 
+    @property
+    def signatures_by_control(self) -> dict[str, tuple[str, ...]]:
+        return {"antivirus": self.antivirus_signatures, "password_manager": self.password_manager_signatures}
+
     def limited_to(self, controls: Collection[str]) -> "Policy":
         """This policy without the signatures of other controls, so that no product name is searched for them."""
         return replace(

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from fleetposture.functions import signals
 from fleetposture.functions.identity import platform_name
-from fleetposture.functions.readings import product_enabled
+from fleetposture.functions.readings import drive_name, is_encrypted, is_firewall_service, is_running, product_enabled
 from fleetposture.functions.text import contains_word, or_empty
 from fleetposture.operators.joins import lookup
 from fleetposture.operators.sequences import with_position
 from fleetposture.plans.evidence import attach_evidence, devices_with_evidence
 from fleetposture.plans.scope import all_devices
+from fleetposture.policy import SYSTEM_DRIVE
 from fleetposture.sources import Source, Warehouse
-from fleetposture.sources.scans import installations
+from fleetposture.sources.scans import dated, installations
 from fleetposture.storage import materialize
 
 # A stratum's lottery numbers are split into 2**12 blocks by their leading bits.
@@ -56,6 +57,63 @@ def antivirus_evidence_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def removed_security_software(spark: SparkSession, source: Source) -> DataFrame:
+    """Security products that are gone from an id's latest scan but, having been seen once, still make it pass.
+
+    ``replaced`` tells whether that scan shows another product for the same control.
+    """
+    warehouse = Warehouse.of(spark, source)
+    policy = warehouse.policy
+    # All other products collapse into one nameless row per device, which still dates its latest scan.
+    name = F.when(contains_word("name", policy.signatures), F.col("name")).alias("product_name")
+    controls = (F.when(contains_word("product_name", words), c) for c, words in policy.signatures_by_control.items())
+    still_there = F.col("last_seen") == F.col("latest_scan")
+    return (
+        dated(installations(warehouse.table("installed_software")))
+        .groupBy("resource_id", name)
+        .agg(F.max("scanned_at").alias("last_seen"))
+        .withColumn("latest_scan", F.max("last_seen").over(Window.partitionBy("resource_id")))
+        .withColumn("control", F.explode(F.array_compact(F.array(*controls))))
+        .withColumn("replaced", F.bool_or(still_there).over(Window.partitionBy("resource_id", "control")))
+        .where(~still_there)
+        .select("resource_id", "control", "product_name", "last_seen", "latest_scan", "replaced")
+    )
+
+
+def encryption_evidence_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Ids with both encrypted and unencrypted drives, whose signal depends on which drive was reported last."""
+    drives = (
+        Warehouse.of(spark, source).table("bitlocker")
+        .where("resource_id IS NOT NULL")
+        .groupBy("resource_id", drive_name("driveletter").alias("drive"))
+        .agg(
+            F.max("row_seq").alias("row_seq"),
+            F.max_by(is_encrypted("protectionstatus", "encryptionpercentage"), "row_seq").alias("encrypted"),
+        )
+    )
+    devices = drives.groupBy("resource_id").agg(
+        F.max_by("encrypted", "row_seq").alias("enabled"),
+        F.max_by("drive", "row_seq").alias("judged_drive"),
+        F.bool_and(F.when(F.col("drive") == SYSTEM_DRIVE, F.col("encrypted"))).alias("system_drive_encrypted"),
+        F.count_if("encrypted").alias("encrypted_drives"),
+        F.count_if(~F.col("encrypted")).alias("unencrypted_drives"),
+    )
+    return devices.where("encrypted_drives > 0 AND unencrypted_drives > 0")
+
+
+def outdated_firewall_signals(spark: SparkSession, source: Source) -> DataFrame:
+    """Ids whose firewall service was started or stopped after its first report, the only one the signal reads."""
+    services = Warehouse.of(spark, source).table("device_services")
+    status = or_empty("status")
+    return (
+        services.where(F.isnotnull("resource_id") & is_firewall_service("name"))
+        .groupBy("resource_id")
+        .agg(F.min_by(status, "row_seq").alias("first_status"), F.max_by(status, "row_seq").alias("last_status"))
+        .withColumn("running_now", is_running("last_status"))
+        .where(F.col("running_now") != is_running("first_status"))
+    )
+
+
 def firewall_evidence_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Device rows counted by the firewall signal, which reads services, and by their registered firewall products."""
     warehouse = Warehouse.of(spark, source)

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetposture.functions.readings import is_encrypted
-from fleetposture.functions.text import first_non_empty, strip
+from fleetposture.functions.readings import drive_name, is_encrypted
+from fleetposture.functions.text import strip
 from fleetposture.functions.times import micros, micros_between, time_slot, utc_day, utc_month
 from fleetposture.operators.sequences import exact_median, value_runs
 from fleetposture.policy import UPDATE_OPTIONS
@@ -82,7 +82,7 @@ def encryption_time_to_fix(spark: SparkSession, source: Source) -> DataFrame:
 
 def _drive_reports(spark: SparkSession, source: Source) -> DataFrame:
     return dated(Warehouse.of(spark, source).table("bitlocker")).withColumns({
-        "drive": first_non_empty("driveletter", default="C:"),
+        "drive": drive_name("driveletter"),
         "encrypted": is_encrypted("protectionstatus", "encryptionpercentage"),
     })
 

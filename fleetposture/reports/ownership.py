@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetposture.functions.identity import USER, email
+from fleetposture.operators.input_order import top_rows
 from fleetposture.operators.joins import drop_matching, lookup
 from fleetposture.operators.near_names import one_edit_apart
 from fleetposture.plans.matching import ACCOUNT, device_account, user_account
-from fleetposture.plans.people import directory_users, is_current
+from fleetposture.plans.people import ROSTER_KEY, directory_users, is_current, roster_users
 from fleetposture.plans.scope import IN_SERVICE, all_devices, passes
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.sources import Source, Warehouse
@@ -41,3 +43,29 @@ def owner_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(suggested, accounts, ["neighbour", "account_domain"], "inner").selectExpr(
         "device_seq", "user_seq", "account_name AS device_user", "neighbour AS suggested_user"
     )
+
+
+def roster_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Each roster line checked against the directory and the devices, since a roster sync takes it on trust.
+
+    ``verdict`` is the first of ``no_email``, ``unknown_person``, ``unknown_machine`` and ``other_user`` that applies,
+    or ``confirmed`` if one of the person's accounts was the last to log on to the machine.
+    """
+    warehouse = Warehouse.of(spark, source)
+    address = F.lower(email(USER)).alias("email")
+    accounts = directory_users(warehouse).withColumns(user_account()).select(address, *ACCOUNT)
+    logons = all_devices(warehouse).withColumns(device_account()).select("device_name", "device_seq", *ACCOUNT)
+
+    lines = roster_users(warehouse).select(*ROSTER_KEY, address, F.col("user__netbios_name0").alias("device_name"))
+    lines = lookup(lines, top_rows(logons, "device_name", F.desc("device_seq")), "device_name")
+    lines = lookup(lines, accounts.selectExpr("email", "true AS is_known").distinct(), "email")
+    lines = lookup(lines, accounts.withColumn("is_owner", F.lit(True)).distinct(), ["email", *ACCOUNT])
+    verdict = (
+        F.when(F.isnull("email"), "no_email")
+        .when(F.isnull("is_known"), "unknown_person")
+        .when(F.isnull("device_seq"), "unknown_machine")
+        .when(F.isnull("is_owner"), "other_user")
+        .otherwise("confirmed")
+    )
+    last_user = F.col("account_name").alias("last_user")
+    return lines.select(*ROSTER_KEY, "email", "device_name", "device_seq", last_user, verdict.alias("verdict"))

@@ -71,7 +71,8 @@ def firewall_signal(spark: SparkSession, source: Source) -> DataFrame:
 def windows_services(spark: SparkSession, source: Source) -> DataFrame:
     """Every service that a device ever reported, in input order and in the shape of the compliance record."""
     warehouse = Warehouse.of(spark, source)
-    devices = attach_deciding_rows(all_devices(warehouse), payload_inventory(warehouse, ["device_services"]))
+    inventory = payload_inventory(warehouse, ["device_services"])
+    devices = attach_deciding_rows(all_devices(warehouse), ["device_seq"], inventory)
     listed = devices.select("device_seq", "resource_id", service_entries("device_services").alias("services"))
     return listed.withColumn("service_count", F.size("services").cast("bigint"))
 

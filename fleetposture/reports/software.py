@@ -99,7 +99,7 @@ def software_changes(spark: SparkSession, source: Source) -> DataFrame:
 def signature_near_misses(spark: SparkSession, source: Source) -> DataFrame:
     """Product names that contain a signature but none of its list as a whole word, for reviewing the lists."""
     policy = Warehouse.of(spark, source).policy
-    lists = {"antivirus": policy.antivirus_signatures, "password_manager": policy.password_manager_signatures}
+    lists = policy.signatures_by_control
     installs = fleet_installations(spark, source)
     # Stored, so that each name is searched once instead of the search being pushed down to every row.
     names = materialize(installs.select("name").distinct(), "names")

@@ -46,7 +46,7 @@ class InventoryTable:
     """
 
     label: str
-    readings: Columns = field(default_factory=dict)
+    readings: Columns = field(default_factory=dict, hash=False)
     many: bool = False
     required: bool = False
     by_machine_name: bool = False

@@ -89,15 +89,21 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Publish a small new file, so that readers see either all of it or no file."""
-    files, path = _open(spark, location)
-    draft = path.suffix(f".{uuid.uuid4().hex}")
-    stream = files.create(draft, False)
+    """Write a small new file, so that readers see either all of it or no file."""
+    draft = f"{location}.{uuid.uuid4().hex}"
+    files, path = _open(spark, draft)
+    stream = files.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not files.rename(draft, path):
+    publish(spark, draft, location)
+
+
+def publish(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished file or folder its final name."""
+    files, path = _open(spark, location)
+    if not files.rename(_open(spark, draft)[1], path):
         raise FleetPostureError(f"Could not publish {location}")
 
 

@@ -1,21 +1,18 @@
 """Reading inventory as a stream, and running a job over it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetposture.concurrency import side_by_side
 from fleetposture.sinks.tables import AppendTable, KeyedTable
-from fleetposture.sources import Source, Warehouse
+from fleetposture.sources import Warehouse
 from fleetposture.sources.cleaning import tokens_to_null
 from fleetposture.sources.layout import STANDARD_COLUMNS
-from fleetposture.storage import scratch_folder
+from fleetposture.storage import scratch_scope
 
 # State that is never expired has to live on disk rather than on the executors' heap.
 STATE_STORE_DEFAULTS = {
@@ -44,6 +41,16 @@ def once_each(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["row_seq"])
 
 
+def each_batch(rows: DataFrame, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand every batch and its number to ``take``, whose scratch tables last only as long as the batch."""
+
+    def take_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+        with scratch_scope(batch_rows.sparkSession):
+            take(batch_rows, batch)
+
+    return rows.writeStream.foreachBatch(take_and_tidy)
+
+
 def upserting(changed_rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Commit each batch's changes under the batch's number, so that a repeated batch is not applied twice."""
 
@@ -78,6 +85,9 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def prepare(self) -> None:
+        """Compute ahead of the first batch whatever the job needs from the other tables."""
+
     def append_table(self, name: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}")
 
@@ -86,48 +96,15 @@ class FeedJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval ``every``, the job stops once it has caught up."""
+        self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _unless_set(self.spark, STATE_STORE_DEFAULTS):
+        with unless_set(self.spark, STATE_STORE_DEFAULTS):
             return writer.start()
 
 
-def backfill(job_class: type[FeedJob], spark: SparkSession, source: Source, deliveries: int = 3) -> DataFrame:
-    """Play the stored history of a job's feeds to it, and return its result.
-
-    The history lands in ``deliveries`` spans of load time. The job stops after each and resumes for the next, just
-    as it would on a schedule.
-    """
-    warehouse = Warehouse.of(spark, source)
-    folder = scratch_folder(spark, "backfill")
-    job = job_class(warehouse, folder)
-    history = warehouse.tables(job.feeds, raw=True)
-
-    def land(label: str, span: Column) -> None:
-        history[label].where(span).write.mode("append").parquet(f"{folder}/feeds/{label}")
-
-    # Adaptive execution does not size the shuffles of a stateful query, so the history's own size has to.
-    splits = sum(table.rdd.getNumPartitions() for table in history.values())
-    partitions = {"spark.sql.shuffle.partitions": str(max(splits, spark.sparkContext.defaultParallelism))}
-
-    for span in _load_spans(history[job.feeds[0]], deliveries):
-        side_by_side(spark, *(partial(land, label, span) for label in job.feeds))
-        with _unless_set(spark, partitions):
-            query = job.start(*(read_feed(spark, label, f"{folder}/feeds/{label}") for label in job.feeds))
-        query.awaitTermination()
-    return job.result()
-
-
-def _load_spans(table: DataFrame, count: int) -> list[Column]:
-    """``count`` conditions on the load time, of which every row meets exactly one."""
-    first, last = table.selectExpr("unix_micros(min(__loaded_at))", "unix_micros(max(__loaded_at))").fillna(0).first()
-    borders = (F.timestamp_micros(F.lit(first + (last - first) * step // count)) for step in range(1, count))
-    loaded_by = [F.lit(False), *(F.col("__loaded_at") <= border for border in borders), F.lit(True)]
-    return [~before & now for before, now in zip(loaded_by, loaded_by[1:])]
-
-
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only for that moment."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

@@ -13,7 +13,8 @@ from fleetposture.operators.sequences import with_previous
 from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
 from fleetposture.sources.scans import dated
-from fleetposture.streaming.feeds import FeedJob, backfill, once_each, upserting
+from fleetposture.streaming.backfill import backfill
+from fleetposture.streaming.feeds import FeedJob, each_batch, once_each, upserting
 
 SAME_OCCASION = timedelta(hours=1)
 
@@ -67,7 +68,7 @@ class ProtectionLossAlerts(FeedJob):
             "scanned_at",
             product_enabled(F.col("product_state0")).alias("enabled"),
         )
-        return readings.where("enabled IS NOT NULL").writeStream.foreachBatch(self._take)
+        return each_batch(readings.where("enabled IS NOT NULL"), self._take)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,15 +1,13 @@
 """Keeping the device register current as software inventory arrives, instead of rerunning the whole sync."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetposture.functions.identity import DEVICE, USER, describe_device, personnel_id
-from fleetposture.operators.joins import keep_matching
+from fleetposture.operators.joins import keep_matching, lookup
 from fleetposture.plans.evidence import PAYLOAD_READINGS, payload_inventory
-from fleetposture.plans.gates import gate, own_fault, rejected, valid
+from fleetposture.plans.gates import own_fault
 from fleetposture.plans.merging import attach_deciding_rows
 from fleetposture.plans.payload import as_records, record_features
 from fleetposture.plans.register import REGISTER_OUTLINE, open_register, register_entries
@@ -18,17 +16,22 @@ from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
 from fleetposture.sources.scans import distinct_apps
 from fleetposture.storage import materialize
-from fleetposture.streaming.feeds import FeedJob, backfill
+from fleetposture.streaming.backfill import backfill
+from fleetposture.streaming.feeds import FeedJob, each_batch
+
+_APP = ["resource_id", "product_name_0", "product_version_0"]
 
 
 class LiveRegister(FeedJob):
     """Rebuilds the records that a batch of software rows bears on; all other tables are read once per process.
 
     A record enters the register with its device's first app. It is withdrawn when a device with the same external
-    id gets an app too, so every batch looks at all pairs that share an id with one of its devices.
+    id gets an app too, so every batch looks at all pairs that share an id with one of its devices. A rescan that
+    shows nothing new changes no record.
     """
 
     feeds = ("installed_software",)
+    _candidates: DataFrame | None = None
 
     @property
     def register(self) -> KeyedTable:
@@ -36,39 +39,55 @@ class LiveRegister(FeedJob):
 
     @property
     def apps(self) -> AppendTable:
-        """The software rows that were the first of their batch to show a product version on a candidate device."""
+        """The software rows that were, when they arrived, the first to show a product version on their device."""
         return self.append_table("apps")
 
-    @cached_property
-    def candidates(self) -> DataFrame:
-        """The pairs that lack nothing but software to be sound, with all other evidence and their ``delivery_key``."""
+    def prepare(self) -> None:
+        """Store the pairs that lack nothing but software to be sound, with all their other inventory."""
+        if self._candidates is not None:
+            return
         pairs = SyncPlan.from_reply_log(self.spark, self.warehouse).pairs.withColumns({
             "owner": personnel_id(USER),
             "delivery_key": describe_device(DEVICE)["external_id"],
         })
         sound = materialize(pairs.where(own_fault("owner", "delivery_key", F.lit(True)).isNull()), "pairs")
         static = payload_inventory(self.warehouse, PAYLOAD_READINGS.keys() - self.feeds)
-        return materialize(attach_deciding_rows(sound, static), "candidates")
+        self._candidates = materialize(attach_deciding_rows(sound, ["user_seq", "device_seq"], static), "candidates")
 
     def writer(self, software: DataFrame) -> DataStreamWriter:
-        candidates = self.candidates
-        return software.writeStream.foreachBatch(lambda rows, batch: self._take(rows, batch, candidates))
+        return each_batch(software, self._take)
 
     def result(self) -> DataFrame:
         return self.register.read().selectExpr(*REGISTER_OUTLINE)
 
-    def _take(self, software: DataFrame, batch: int, candidates: DataFrame) -> None:
-        self.apps.append(keep_matching(distinct_apps(software), candidates, "resource_id"), batch)
-        touched = keep_matching(candidates, self.apps.read(batch), "resource_id")
-        known = self.apps.read().withColumnsRenamed({"name": "product_name_0", "version": "product_version_0"})
-        affected = keep_matching(keep_matching(candidates, touched, "delivery_key"), known, "resource_id")
+    def _take(self, software: DataFrame, batch: int) -> None:
+        self.apps.append(self._new_sightings(software), batch)
+        known = self.apps.read()
+        claims = self._claims_on(keep_matching(self._candidates, self.apps.read(batch), "resource_id"), known)
 
-        gated = gate(materialize(affected, "affected"), "owner", "delivery_key", has_apps=F.lit(True))
-        merged = attach_deciding_rows(valid(gated), {"installed_software": known})
+        unrivalled = claims.where("pairs = 1")
+        pairs = lookup(self._candidates, unrivalled, ["delivery_key", "resource_id"], "left_semi")
+        their_apps = lookup(known, unrivalled, "resource_id", "left_semi")
+        merged = attach_deciding_rows(pairs, ["device_seq"], {"installed_software": their_apps})
         records = as_records(record_features(merged, self.warehouse.policy))
-        collided = rejected(gated).selectExpr("delivery_key AS externalId").distinct()
+        collided = claims.where("pairs > 1").selectExpr("delivery_key AS externalId")
         self.register.commit(register_entries(records), collided, version=batch)
 
+    def _new_sightings(self, software: DataFrame) -> DataFrame:
+        """A known app counts as new if it has a lower row number, since that moves it up its device's list."""
+        sightings = keep_matching(distinct_apps(software), self._candidates, "resource_id").toDF(*_APP, "row_seq")
+        if not self.apps.versions():
+            return sightings
+        known = self.apps.read()
+        as_early = [*(sightings[name] == known[name] for name in _APP), known.row_seq <= sightings.row_seq]
+        return sightings.join(known, as_early, "left_anti")
+
+    def _claims_on(self, touched: DataFrame, known: DataFrame) -> DataFrame:
+        """For the keys of ``touched``, the number of ``pairs`` with software that claim each, and one of their ids."""
+        sound = keep_matching(keep_matching(self._candidates, touched, "delivery_key"), known, "resource_id")
+        claim = (F.count("*").alias("pairs"), F.min("resource_id").alias("resource_id"))
+        return materialize(sound.groupBy("delivery_key").agg(*claim), "claims")
+
 
 def stream_device_sync(spark: SparkSession, source: Source) -> DataFrame:
     """The outline of the register that ``LiveRegister`` ends with on the stored software history."""

@@ -8,7 +8,8 @@ from fleetposture.concurrency import side_by_side
 from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
 from fleetposture.sources.scans import installations
-from fleetposture.streaming.feeds import FeedJob, backfill, upserting
+from fleetposture.streaming.backfill import backfill
+from fleetposture.streaming.feeds import FeedJob, each_batch, upserting
 
 
 class InventoryIngest(FeedJob):
@@ -29,7 +30,7 @@ class InventoryIngest(FeedJob):
         return self.append_table("quarantine")
 
     def writer(self, software: DataFrame) -> DataStreamWriter:
-        return software.writeStream.foreachBatch(self._take)
+        return each_batch(software, self._take)
 
     def result(self) -> DataFrame:
         return self.clean.read()

@@ -11,7 +11,8 @@ from fleetposture.functions.times import micros, micros_between, time_slot
 from fleetposture.sinks.tables import KeyedTable
 from fleetposture.sources import Source
 from fleetposture.sources.scans import dated
-from fleetposture.streaming.feeds import FeedJob, backfill, once_each, upserting
+from fleetposture.streaming.backfill import backfill
+from fleetposture.streaming.feeds import FeedJob, once_each, upserting
 
 LONGEST_PAUSE = timedelta(days=14)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.operators.components import connected_components
 from fleetposture.operators.itemsets import MAX_ITEMSETS, frequent_itemsets
-from fleetposture.operators.joins import drop_matching, keep_matching, lookup
+from fleetposture.operators.joins import drop_matching, keep_matching, lookup, salted_join
 from fleetposture.operators.near_names import one_edit_apart
 from fleetposture.operators.sequences import exact_median, value_runs, with_position, with_previous
 from fleetposture.operators.similar_sets import similar_sets
@@ -47,6 +47,12 @@ def test_a_null_key_matches_nothing_and_repeats_multiply_only_lookups(spark):
     assert set(drop_matching(rows, other, "key").collect()) == {(2, "b"), (None, "c")}
 
 
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, timeline):
+    rows = spark.createDataFrame([(0, "a"), (0, "b"), (7, "c"), (99, "d"), (None, "e")], "key int, name string")
+    many = table_of(spark, [*timeline, *timeline[:5], (None, 0, -1, "a")])
+    assert sorted(salted_join(rows, many, ["key"], "number").collect()) == sorted(rows.join(many, "key").collect())
+
+
 @pytest.mark.parametrize("width", BLOCK_WIDTHS)
 def test_positions(spark, timeline, width):
     rows = table_of(spark, timeline).withColumn("key", F.nullif("key", F.lit(0)))
@@ -117,8 +123,8 @@ def test_names_one_edit_apart(spark):
     assert sorted(one_edit_apart(rows, rows, "name", within="realm").collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("crowded", [1, 1000])
-def test_similar_sets_are_exact_and_almost_all_found(spark, dice, crowded):
+@pytest.mark.parametrize("limits", [{"crowded": 1}, {"crowded": 1000}, {"tokens_per_row": 24}, {"tokens_per_row": 50}])
+def test_similar_sets_are_exact_and_almost_all_found(spark, dice, limits):
     sets = []
     for _ in range(40):
         image = [*range(8), *dice.sample(range(8, 400), dice.randrange(8, 25))]
@@ -130,7 +136,7 @@ def test_similar_sets_are_exact_and_almost_all_found(spark, dice, crowded):
     }
     entries = [(number, item) for number, items in enumerate(sets) for item in items]
     members = spark.createDataFrame(entries * 2, "id long, item long")
-    rows = similar_sets(members.select("id", F.xxhash64("item").alias("token")), 0.8, crowded=crowded).collect()
+    rows = similar_sets(members.select("id", F.xxhash64("item").alias("token")), 0.8, **limits).collect()
     found = {row[:2]: row[2:] for row in rows}
 
     assert len(found) == len(rows) >= 0.98 * len(truth)

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs' behaviour at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from fleetposture.operators.joins import keep_matching, lookup
 from fleetposture.plans import stages
 from fleetposture.plans.gates import gate
 from fleetposture.plans.matching import pair_by_account
+from fleetposture.plans.merging import merge_inventory
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.reports import signals
 from fleetposture.sources import Warehouse
@@ -25,6 +27,7 @@ def large_cluster(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.shuffle.partitions": "40",
     }.items():
         session.conf.set(name, value)
@@ -42,6 +45,21 @@ def executed(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def steps_above(steps: list[str], place: int) -> list[str]:
+    """The steps of a printed plan through which the rows of the step at ``place`` pass."""
+    above, depth = [], steps[place].index("-")
+    for step in reversed(steps[:place]):
+        if (indent := step.index("-")) < depth:
+            above.append(step)
+            depth = indent
+    return above
+
+
+def largest_share(rows: DataFrame) -> float:
+    tasks = Counter(rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def explained(rows: DataFrame, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
@@ -55,8 +73,24 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skewed):
 
 def test_an_account_with_a_third_of_the_devices_is_split(skewed):
     users = skewed.selectExpr("key AS user__user_name0", "'corp' AS user__windows_nt_domain0").distinct()
-    devices = skewed.selectExpr("id", "key AS device__user_name0", "'corp' AS device__user_domain0")
-    assert "skew=true" in executed(pair_by_account(users, devices))
+    devices = skewed.selectExpr("id AS device_seq", "key AS device__user_name0", "'corp' AS device__user_domain0")
+    assert largest_share(pair_by_account(users, devices)) < 0.1
+
+
+@pytest.mark.parametrize("crowded_id", ["0", "NULL"])
+def test_a_third_of_the_pairs_on_one_id_or_none_are_merged_in_many_tasks(skewed, crowded_id):
+    pairs = skewed.selectExpr("id", f"IF(key = '0', {crowded_id}, bigint(key)) AS resource_id")
+    reports = skewed.selectExpr("bigint(key) AS row_seq", "bigint(key) AS resource_id", "key AS name").distinct()
+    records = merge_inventory(pairs, ["id"], {"device_services": reports}).records
+    assert largest_share(records) < 0.1
+    assert records.where("device_services.row_seq = array_compact(array(resource_id))").count() == 90_000
+
+
+def test_gathered_lists_are_not_shuffled_again(large_cluster, office):
+    plan = SyncPlan.from_reply_log(large_cluster, office)
+    steps = re.findall(r"^[ :]*[+:]- .*", executed(plan.records(plan.stored_pairs)), re.MULTILINE)
+    gathering = next(place for place, step in enumerate(steps) if "collect_list" in step)
+    assert not any("Exchange" in step for step in steps_above(steps, gathering))
 
 
 def test_a_serial_on_a_third_of_the_records_is_split(skewed):

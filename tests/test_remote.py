@@ -137,3 +137,12 @@ def test_a_second_delivery_sends_only_what_was_not_accepted(records, tmp_path_fa
     final = push_records(records, ComplianceService(StoringReceiver(str(store))), outcomes)
     assert [entry["record"]["externalId"] for entry in json_lines(store)] == ["S3"]
     assert [row.ok for row in final.collect()] == [True] * 3
+
+
+def test_a_shared_ledger_lets_only_changed_records_through(records, tmp_path_factory):
+    store, ledger = tmp_path_factory.mktemp("store"), str(tmp_path_factory.mktemp("ledger"))
+    push_records(records, ComplianceService(AcceptingReceiver()), ledger)
+    later = records.where("external_id <> '2'").withColumn("body", F.replace("body", F.lit("NW3"), F.lit("NW3B")))
+    outcomes = push_records(later, ComplianceService(StoringReceiver(str(store))), ledger)
+    assert [entry["record"]["alias"] for entry in json_lines(store)] == ["NW3B"]
+    assert dict(outcomes.select("external_id", "ok").collect()) == {"S1": True, "S3": True}

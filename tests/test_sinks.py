@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from fleetposture import storage
+from fleetposture.concurrency import side_by_side
 from fleetposture.errors import FleetPostureError, OutputExists, SourceUnavailable
 from fleetposture.sinks.datasets import read_dataset, write_dataset
 from fleetposture.sinks.export import export_path, export_table
@@ -51,6 +52,15 @@ def test_scratch_tables_go_to_the_shared_folder(spark, rows):
     assert all(shared in file for file in storage.materialize(rows(a=1), "test").inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    kept = Path(storage.scratch_folder(spark, "test"))
+    with storage.scratch_scope(spark):
+        made = [storage.scratch_folder(spark, "test"), *side_by_side(spark, lambda: storage.scratch_folder(spark, "x"))]
+        assert all(Path(folder).is_dir() for folder in made)
+    assert kept.is_dir()
+    assert not any(Path(folder).exists() for folder in made)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(FleetPostureError, match="spark.checkpoint.dir"):

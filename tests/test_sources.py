@@ -91,6 +91,15 @@ def test_a_very_long_quoted_cell_is_read_whole(spark, tmp_path):
     assert csv_files.chunk_rows(files, ["x"]).select("resource_id", "x").collect() == [(7, '",\n' * 200_000)]
 
 
+def test_a_folder_of_headerless_chunks_can_be_a_table(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('7,"a,""b""\nc"\n 8 ,\n')
+    (tmp_path / "2.csv").write_text("ResourceID,AUOptions0\n7.0,NULL\n9,back\\slash\n")
+    chunks = Location(str(tmp_path), "csv", column_names=["ResourceID", "AUOptions0"])
+    table = Warehouse(spark, locations={"windows_update": chunks}).table("windows_update")
+    rows = table.orderBy("row_seq").select("resource_id", "auoptions0").collect()
+    assert rows == [(7, 'a,"b"\nc'), (8, ""), (None, None), (9, "back\\slash")]
+
+
 def test_only_the_three_exact_tokens_become_null(spark):
     values = ["null", "NULL", "Null", "nUll", " null", ""]
     rows = spark.createDataFrame([(value, value) for value in values], "`a.b` string, `A.B` string")

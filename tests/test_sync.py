@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -18,10 +19,11 @@ from fleetposture.remote.personnel import ask_statuses
 from fleetposture.remote.service import ComplianceService
 from fleetposture.remote.stand_ins import Interruption, StoringReceiver
 from fleetposture.remote.transport import Reply, Transport
+from fleetposture.sinks.datasets import read_dataset
 from fleetposture.sources import Location, Warehouse
 from fleetposture.sources.csv_files import roster_scan
 from fleetposture.specification import sql_for
-from tests.comparison import json_lines, query
+from tests.comparison import assert_same_table, json_lines, query
 from tests.fleets import current, device, read_rows, user
 
 
@@ -119,6 +121,15 @@ def test_a_dry_run_still_asks_for_statuses_but_sends_no_record(spark, office, ou
     assert not Path(outputs.rejected).exists()
 
 
+def test_compressed_outputs_read_back_as_the_records_that_were_built(spark, awkward, outputs):
+    plan = SyncPlan.from_reply_log(spark, awkward)
+    run_sync(plan, replace(outputs, compression="gzip"))
+    for folder in (outputs.merged, outputs.payload, outputs.rejected):
+        assert {file.suffix for file in Path(folder).glob("part-*")} == {".gz"}
+    built = plan.records(plan.stored_pairs).select(*RECORD_FIELDS)
+    assert_same_table(read_dataset(spark, outputs.payload).toArrow(), built.toArrow())
+
+
 def test_test_mode_marks_the_names_and_leaves_the_merged_records_real(spark, office, tmp_path):
     outputs = SyncOutputs.under(str(tmp_path), test_mode=True)
     run_sync(SyncPlan.from_reply_log(spark, office, test_mode=True, sandbox=True), outputs)
