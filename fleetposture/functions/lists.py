@@ -3,19 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Bytes that are not valid UTF-8, and so occur in no text.
+_DIVIDER = "string(X'FFFE')"
+
 
 def app_entries(software: str) -> Column:
     """The distinct names and versions of the rows that name a product, in first-seen order.
 
-    ``array_distinct`` hashes texts but compares structs pair by pair, which is quadratic. Each entry is therefore
-    packed into one text for that step: its version in hexadecimal, a space, and its name.
+    ``array_distinct`` hashes texts but compares structs pair by pair, which is quadratic. Each name and version are
+    therefore packed into one text for that step.
     """
     version = "IF(row.product_version_0 <> '', row.product_version_0, 'Unknown')"
-    packed = f"IF(row.product_name_0 <> '', concat(hex({version}), ' ', row.product_name_0), '')"
+    packed = f"IF(row.product_name_0 <> '', concat(row.product_name_0, {_DIVIDER}, {version}), '')"
     distinct = f"array_remove(array_distinct(transform({software}, row -> {packed})), '')"
-    name = "substring(app, instr(app, ' ') + 1)"
-    unpacked = f"struct({name} AS name, string(unhex(substring_index(app, ' ', 1))) AS version, {name} AS description)"
-    return F.expr(f"transform({distinct}, app -> {unpacked})")
+    head, tail = (f"substring_index(app, {_DIVIDER}, {side})" for side in (1, -1))
+    return F.expr(f"transform({distinct}, app -> struct({head} AS name, {tail} AS version, {head} AS description))")
 
 
 def service_entries(services: str) -> Column:

@@ -32,7 +32,7 @@ def archived_records(lines: DataFrame) -> DataFrame:
         for part, prefix in _PARTS.items()
         for name in lines.schema[part].dataType.names
     )
-    return lines.where("span IS NULL").selectExpr("*", *details).drop(*_PARTS, "span")
+    return lines.where("continuation_seq IS NULL").selectExpr("*", *details).drop(*_PARTS, "continuation_seq")
 
 
 def _nested(records: DataFrame, part: str) -> str:

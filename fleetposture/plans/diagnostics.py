@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetposture.functions.readings import product_label, product_state_label
@@ -56,10 +56,11 @@ def antivirus_states(plan: SyncPlan) -> DataFrame:
 
 def most_common_states(states: DataFrame, listed: int = LISTED_ANTIVIRUS_STATES) -> DataFrame:
     """The ``listed`` largest groups with what their code means; ties go to the group seen first."""
-    order = (F.desc("row_count"), F.asc("first_seq"))
     group_count = states.selectExpr("count(*)").scalar()
-    return states.orderBy(*order).limit(listed).select(
-        F.row_number().over(Window.orderBy(*order)).alias("position"),
+    largest = states.orderBy(F.desc("row_count"), "first_seq").limit(listed)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("row_count"), "first_seq", F.struct("*").alias("state"))))
+    return largest.agg(F.posexplode(in_order["state"])).select("pos", "col.*").select(
+        (F.col("pos") + 1).alias("position"),
         "display_name",
         "product_state",
         "row_count",

@@ -1,7 +1,6 @@
 """The sync as a job: write the merged, payload and rejected records, then deliver the valid ones."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row
@@ -13,10 +12,10 @@ from fleetposture.errors import NothingToSync, OutputExists
 from fleetposture.plans.delivery import push_records, summarize_push
 from fleetposture.plans.diagnostics import antivirus_states, most_common_states, stage_counts
 from fleetposture.plans.gates import gate, rejected, valid
-from fleetposture.plans.payload import RECORD_SCHEMA, as_records, render, whole_records
+from fleetposture.plans.payload import RECORD_FIELDS, as_records, render, whole_records
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.remote.service import ComplianceService
-from fleetposture.sinks.datasets import is_complete, read_dataset, utc_stamp, write_dataset, write_json_texts
+from fleetposture.sinks.datasets import is_complete, read_dataset, utc_stamp, write_dataset
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +88,7 @@ def write_outputs(plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool = F
         if storage.exists(spark, path):
             raise OutputExists(f"{path} already exists")
 
-    inventory, pairs = side_by_side(spark, plan.warehouse.inventory, lambda: plan.gated_pairs)
+    inventory, pairs = side_by_side(spark, lambda: plan.inventory, lambda: plan.gated_pairs)
     if not allow_empty and pairs.isEmpty():
         if plan.active_users.isEmpty():
             raise NothingToSync("No users remain: check the user source and the personnel service")
@@ -112,16 +111,16 @@ def write_outputs(plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool = F
     return SyncReport(records, counts, states)
 
 
-def write_payload(rendered: DataFrame, path: str, compression: str | None = None) -> int:
-    return write_json_texts(rendered.select("body"), path, RECORD_SCHEMA, compression)
+def write_payload(records: DataFrame, path: str, compression: str | None = None) -> int:
+    return write_dataset(records.selectExpr(*RECORD_FIELDS), path, compression=compression)
 
 
-def quarantine(rendered: DataFrame, key: Sequence[str], path: str, compression: str | None = None) -> dict[str, int]:
+def quarantine(gated: DataFrame, path: str, compression: str | None = None) -> dict[str, int]:
     """Write the rejected records whole, if there are any, and return their number per reason."""
-    refused = rejected(rendered)
+    refused = rejected(gated)
     reasons = dict(refused.groupBy("rejection_reason").count().collect())
     if reasons:
-        write_dataset(whole_records(refused, key), path, compression=compression)
+        write_dataset(refused, path, compression=compression)
         log.warning("Rejected records were written to %s: %s", path, reasons)
     return reasons
 
@@ -139,24 +138,18 @@ def deliver(rendered: DataFrame, outputs: SyncOutputs, service: ComplianceServic
 
 
 def _write_records(plan: SyncPlan, pairs: DataFrame, outputs: SyncOutputs) -> DataFrame:
-    """The inventory is read and gathered once, for the archive and the payload together."""
-    spark, key = plan.warehouse.spark, plan.record_key
+    """The inventory is gathered and judged once, for the three outputs and the rendered records together."""
     merged = plan.merged(pairs)
-
-    def write_payload_and_rejected() -> DataFrame:
-        rendered = render(as_records(plan.features(merged), key), key)
-        side_by_side(
-            spark,
-            lambda: write_payload(rendered, outputs.payload, outputs.compression),
-            lambda: quarantine(rendered, key, outputs.rejected, outputs.compression),
+    features = plan.features(merged)
+    with storage.cached(features):
+        records, archive = as_records(features, plan.record_key), plan.archived(replace(merged, records=features))
+        rendered, *_ = side_by_side(
+            plan.warehouse.spark,
+            lambda: render(records, plan.record_key),
+            lambda: write_dataset(archive, outputs.merged, compression=outputs.compression),
+            lambda: write_payload(records, outputs.payload, outputs.compression),
+            lambda: quarantine(records, outputs.rejected, outputs.compression),
         )
-        return rendered
-
-    def write_archive() -> None:
-        write_dataset(plan.archived(merged), outputs.merged, compression=outputs.compression)
-
-    with storage.cached(merged.records):
-        rendered, _ = side_by_side(spark, write_payload_and_rejected, write_archive)
     return rendered
 
 
@@ -166,5 +159,5 @@ def _reopen(plan: SyncPlan, outputs: SyncOutputs) -> SyncReport:
     rendered = render(read_dataset(spark, outputs.payload))
     gated = gate(rendered, "personnel_id", "external_id", F.col("app_count") > 0)
     if not is_complete(spark, outputs.rejected):
-        quarantine(gated, (), outputs.rejected, outputs.compression)
+        quarantine(whole_records(gated), outputs.rejected, outputs.compression)
     return SyncReport(gated, {"records_valid": valid(gated).count()})

@@ -5,14 +5,14 @@ that the site does not have as null. All tables travel in one shuffle, which the
 
 A pool of machines that report under one id can have more rows than fit a record, so ids are counted first and the
 hot ones leave before that shuffle. Their records are marked ``continued`` and hold only the rows that decide the
-payload. All their rows follow on lines of their own, which carry the ``resource_id`` and a ``span`` that orders them.
+payload. Each of their rows follows on a line of its own, with the ``resource_id`` and its ``continuation_seq``.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetposture.operators.frames import quoted, stack
@@ -21,7 +21,7 @@ from fleetposture.plans.evidence import Inventory, deciding_rows
 from fleetposture.sources.layout import REGISTRY, InventoryTable
 from fleetposture.storage import materialize
 
-ROWS_PER_LINE = 20_000
+ROWS_PER_RECORD = 20_000
 
 _Tables = Mapping[InventoryTable, DataFrame]
 
@@ -35,8 +35,8 @@ class Merged:
 
     @property
     def lines(self) -> DataFrame:
-        """Both in one table, in which a record has no ``span``."""
-        records = self.records.withColumn("span", F.lit(None).cast("bigint"))
+        """Both in one table, in which a record has no ``continuation_seq``."""
+        records = self.records.withColumn("continuation_seq", F.lit(None).cast("bigint"))
         return records if self.continuation is None else stack([records, self.continuation])
 
 
@@ -45,13 +45,14 @@ def merge_inventory(
     key: Sequence[str],
     inventory: Inventory,
     registry: Sequence[InventoryTable] = REGISTRY,
-    rows_per_line: int = ROWS_PER_LINE,
+    rows_per_record: int = ROWS_PER_RECORD,
 ) -> Merged:
     """Add to the stored ``rows``, which ``key`` tells apart, a field for each table of ``inventory``."""
     tables = _present(inventory, registry)
     fields = [*map(quoted, rows.columns), *_fields(inventory, registry)]
-    hot_ids = _hot_ids(rows, tables, rows_per_line)
-    listed_hot_ids = hot_ids.where("listed")
+    ids = _census(rows, tables, rows_per_record)
+    hot_ids = materialize(ids.where("hot"), "hot-ids")
+    listed_hot_ids, listed_cold_ids = hot_ids.where("listed"), ids.where("NOT hot").select("resource_id")
 
     def cold(table: DataFrame) -> DataFrame:
         return lookup(table, hot_ids, "resource_id", "left_anti")
@@ -60,16 +61,15 @@ def merge_inventory(
         return lookup(table, listed_hot_ids, "resource_id", "left_semi")
 
     def complete(records: DataFrame) -> DataFrame:
-        return _with_all_rows(records, key, _each(cold, tables)).selectExpr(*fields, "false AS continued")
+        lists = _gathered(cold(_stacked(tables)).join(listed_cold_ids, "resource_id"), tables, "resource_id")
+        return _join_in_place(records, key, lists).selectExpr(*fields, "false AS continued")
 
     if listed_hot_ids.isEmpty():
         return Merged(complete(rows))
 
-    abridged = _with_deciding_rows(hot(rows), key, _each(hot, tables)).selectExpr(*fields, "true AS continued")
-    lists = {entry: hot(table) for entry, table in tables.items() if entry.many}
-    span = F.expr(f"row_seq DIV {rows_per_line} AS span")
-    continuation = _gathered(_stacked(lists), lists, "resource_id", span) if lists else None
-    return Merged(complete(cold(rows)).unionByName(abridged), continuation)
+    hot_tables = {entry: hot(table) for entry, table in tables.items()}
+    abridged = _with_deciding_rows(hot(rows), key, hot_tables).selectExpr(*fields, "true AS continued")
+    return Merged(complete(cold(rows)).unionByName(abridged), _continuation_lines(hot_tables))
 
 
 def attach_deciding_rows(rows: DataFrame, key: Sequence[str], inventory: Inventory) -> DataFrame:
@@ -78,12 +78,8 @@ def attach_deciding_rows(rows: DataFrame, key: Sequence[str], inventory: Invento
     return joined.selectExpr(*map(quoted, rows.columns), *_fields(inventory, REGISTRY))
 
 
-def _with_all_rows(rows: DataFrame, key: Sequence[str], tables: _Tables) -> DataFrame:
-    """``rows`` come to the lists, which stay where they were gathered. Rows without an id are spread by ``key``.
-
-    When there are few ``rows``, as in a pilot, Spark moves the semi-join down to the scans.
-    """
-    lists = _gathered(_stacked(tables), tables, "resource_id").join(rows, "resource_id", "left_semi")
+def _join_in_place(rows: DataFrame, key: Sequence[str], lists: DataFrame) -> DataFrame:
+    """``rows`` come to the lists, which stay where they were gathered. Rows without an id are spread by ``key``."""
     same_device = F.isnotnull("resource_id") & (F.coalesce("resource_id", F.xxhash64(*key)) == F.col("_id"))
     return rows.join(_never_broadcast(lists.withColumnRenamed("resource_id", "_id")), same_device, "left")
 
@@ -97,24 +93,27 @@ def _with_deciding_rows(rows: DataFrame, key: Sequence[str], tables: _Tables) ->
     return salted.join(_never_broadcast(lists), ["resource_id", "_salt"], "left")
 
 
+def _continuation_lines(tables: _Tables) -> DataFrame | None:
+    """Nothing is grouped, so not even the copies of one row can pile up in a task."""
+    listed = {entry: table for entry, table in tables.items() if entry.many}
+    lists = (f"array_compact(array({entry.label})) AS {entry.label}" for entry in listed)
+    return _stacked(listed).selectExpr("resource_id", "row_seq AS continuation_seq", *lists) if listed else None
+
+
 def _present(inventory: Inventory, registry: Sequence[InventoryTable]) -> _Tables:
     found = ((entry, inventory.get(entry.label)) for entry in registry)
     return {entry: table.where("resource_id IS NOT NULL") for entry, table in found if table is not None}
 
 
-def _each(narrow: Callable[[DataFrame], DataFrame], tables: _Tables) -> _Tables:
-    return {entry: narrow(table) for entry, table in tables.items()}
-
-
-def _hot_ids(rows: DataFrame, tables: _Tables, more_than: int) -> DataFrame:
-    """The ids that occur ``more_than`` that often in all, and whether each is ``listed`` in ``rows``."""
+def _census(rows: DataFrame, tables: _Tables, hot_above: int) -> DataFrame:
+    """The ids that are ``listed`` in ``rows`` or ``hot``, which counts their occurrences there and in ``tables``."""
     reported = (table.selectExpr("resource_id", "false AS listed") for table in tables.values())
     occurrences = stack([rows.selectExpr("resource_id", "true AS listed").dropna(), *reported])
-    ids = occurrences.groupBy("resource_id").agg(F.count("*").alias("rows"), F.bool_or("listed").alias("listed"))
-    return materialize(ids.where(F.col("rows") > more_than), "hot-ids")
+    facts = ((F.count("*") > hot_above).alias("hot"), F.bool_or("listed").alias("listed"))
+    return materialize(occurrences.groupBy("resource_id").agg(*facts).where("hot OR listed"), "ids")
 
 
-def _gathered(entries: DataFrame, tables: _Tables, *group: Column | str) -> DataFrame:
+def _gathered(entries: DataFrame, tables: _Tables, *group: str) -> DataFrame:
     """Entries start with their ``row_seq``, so they sort in input order and the greatest is the last."""
     fields = (
         F.expr(f"sort_array(collect_list({entry.label}))" if entry.many else f"max({entry.label})").alias(entry.label)

@@ -56,10 +56,6 @@ _RECORD = {
 RECORD_FIELDS = tuple(_RECORD)
 RECORD_SCHEMA = ", ".join(f"{field} {kind}" for field, (kind, _) in _RECORD.items())
 
-# A record at a glance, after whichever of its identifying fields a report shows.
-FLAGS = tuple(f"{control}_enabled" for control in CONTROLS)
-OUTLINE = (*FLAGS, "app_count")
-
 # No two bodies are alike, so a dictionary is wasted on them. Small row groups bound what a reader holds at a time.
 _LONG_TEXTS = {"parquet.enable.dictionary#body": "false", "parquet.block.size": str(16 * 2**20)}
 
@@ -119,7 +115,7 @@ def record_json() -> Column:
 def render(records: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """A stored table of each record's ``key``, outline and verdict, with the record itself as JSON ``body``.
 
-    A record is rendered once, so the payload file and the service get the same bytes.
+    A delivery can take hours, and works from this table so that no retry goes back to the sources.
     """
     summary = (*key, *outline("personnel_id", "external_id", "alias"), *_verdict(records))
     return materialize(records.withColumn("body", record_json()).selectExpr(*summary, "body"), "records", **_LONG_TEXTS)
@@ -132,9 +128,9 @@ def whole_records(rendered: DataFrame, key: Sequence[str] = ()) -> DataFrame:
 
 
 def outline(*identity: str) -> list[str]:
-    """Expressions over a record for the given identity features and its ``OUTLINE``."""
-    fields = (f"{_FIELD_OF_FEATURE[name]} AS {name}" for name in (*identity, *FLAGS))
-    return [*fields, "bigint(size(appList)) AS app_count"]
+    """Expressions for a record at a glance: the given identity features, the six flags and the number of apps."""
+    features = (*identity, *(f"{control}_enabled" for control in CONTROLS))
+    return [*(f"{_FIELD_OF_FEATURE[name]} AS {name}" for name in features), "bigint(size(appList)) AS app_count"]
 
 
 def _verdict(rows: DataFrame) -> list[str]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.concurrency import side_by_side
 from fleetposture.operators.frames import stack_labelled
+from fleetposture.plans.archive import archived_records
 from fleetposture.plans.delivery import open_ledger, push_records
 from fleetposture.plans.gates import rejected, valid
 from fleetposture.plans.job import SyncOutputs, deliver, quarantine, run_sync, write_outputs, write_payload
@@ -25,7 +26,7 @@ from fleetposture.remote.service import ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, Interruption, StoringReceiver, stored_records
 from fleetposture.sinks.datasets import is_complete, read_dataset
 from fleetposture.sources import Source, Warehouse
-from fleetposture.storage import scratch_folder
+from fleetposture.storage import cached, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -115,17 +116,18 @@ def device_sync_incremental(spark: SparkSession, source: Source, earlier: dateti
 def device_payload(spark: SparkSession, source: Source) -> DataFrame:
     """The whole record of every user-device pair before the gates, also written as JSON."""
     plan = SyncPlan.from_reply_log(spark, source)
-    rendered = render(plan.records(plan.stored_pairs), plan.record_key)
-    write_payload(rendered, _scratch_outputs(plan).payload)
-    return whole_records(rendered, plan.record_key)
+    records = materialize(plan.records(plan.stored_pairs), "records")
+    write_payload(records, _scratch_outputs(plan).payload)
+    return records
 
 
 def rejected_records(spark: SparkSession, source: Source) -> DataFrame:
     """The records that cannot be delivered safely, whole and with their reason, as read from the quarantine."""
     plan = SyncPlan.from_reply_log(spark, source)
-    key, path = plan.record_key, _scratch_outputs(plan).rejected
-    rendered = render(plan.records(rejected(plan.gated_pairs)), key)
-    return read_dataset(spark, path) if quarantine(rendered, key, path) else whole_records(rendered, key)
+    path = _scratch_outputs(plan).rejected
+    records = plan.records(rejected(plan.gated_pairs))
+    with cached(records):
+        return read_dataset(spark, path) if quarantine(records, path) else records.limit(0)
 
 
 def output_sizes(spark: SparkSession, source: Source) -> DataFrame:
@@ -135,7 +137,7 @@ def output_sizes(spark: SparkSession, source: Source) -> DataFrame:
     run_sync(plan, outputs, dry_run=True, allow_empty=True)
     paths = {"merged": outputs.merged, "payload": outputs.payload, "rejected": outputs.rejected}
     written = {name: read_dataset(spark, path) for name, path in paths.items() if is_complete(spark, path)}
-    written["merged"] = written["merged"].where("span IS NULL")
+    written["merged"] = archived_records(written["merged"])
     sizes = {name: records.selectExpr("count(*) AS records") for name, records in written.items()}
     return stack_labelled(sizes, "output", "records")
 

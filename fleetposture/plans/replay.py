@@ -7,31 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetposture.plans.archive import archived_key, archived_records
 from fleetposture.plans.job import SyncOutputs, write_payload
-from fleetposture.plans.payload import OUTLINE, as_records, record_features, render
+from fleetposture.plans.payload import as_records, outline, record_features
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.policy import Policy
 from fleetposture.sinks.datasets import read_dataset, write_dataset
 from fleetposture.sources import Source
-from fleetposture.storage import scratch_folder
+from fleetposture.storage import materialize, scratch_folder
 
 # Generic words that the products of unlisted vendors tend to carry.
 MORE_ANTIVIRUS_SIGNATURES = ("antivirus", "malware")
 MORE_PASSWORD_MANAGER_SIGNATURES = ("password",)
 
-SECURITY_APPS = ("antivirus_apps", "password_manager_apps")
-
 
 def replay_archive(spark: SparkSession, merged_path: str, payload_path: str, policy: Policy) -> DataFrame:
-    """Write the payload that ``policy`` makes of an archive. No source table is read and nothing is shuffled.
-
-    Returns the rendered records, each with the security apps that were found in it.
-    """
+    """Write and return the records that ``policy`` makes of an archive. No source is read and nothing is shuffled."""
     lines = read_dataset(spark, merged_path)
-    shown = (*archived_key(lines), *SECURITY_APPS)
-    records = as_records(record_features(archived_records(lines), policy), shown)
-    rendered = render(records, shown)
-    write_payload(rendered, payload_path)
-    return rendered
+    records = materialize(as_records(record_features(archived_records(lines), policy), archived_key(lines)), "records")
+    write_payload(records, payload_path)
+    return records
 
 
 def payload_replay(
@@ -50,5 +43,9 @@ def payload_replay(
     )
     outputs = SyncOutputs.under(scratch_folder(spark, "replay"))
     write_dataset(plan.archived(plan.merged(plan.stored_pairs)), outputs.merged)
-    replayed = replay_archive(spark, outputs.merged, outputs.payload, policy)
-    return replayed.select(*plan.record_key, "personnel_id", "external_id", *OUTLINE, *SECURITY_APPS)
+    return replay_archive(spark, outputs.merged, outputs.payload, policy).selectExpr(
+        *plan.record_key,
+        *outline("personnel_id", "external_id"),
+        "antivirusExplanation.antivirusApps AS antivirus_apps",
+        "passwordManagerExplanation.passwordManagerApps AS password_manager_apps",
+    )

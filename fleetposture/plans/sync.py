@@ -13,7 +13,7 @@ from fleetposture.concurrency import side_by_side
 from fleetposture.operators.frames import quoted
 from fleetposture.plans import people, scope
 from fleetposture.plans.archive import archive_lines
-from fleetposture.plans.evidence import attach_evidence, payload_inventory, tables_of
+from fleetposture.plans.evidence import Inventory, attach_evidence, payload_inventory, tables_of
 from fleetposture.plans.gates import gate
 from fleetposture.plans.matching import pair_users
 from fleetposture.plans.merging import Merged, merge_inventory
@@ -114,6 +114,10 @@ class SyncPlan:
     def devices(self) -> DataFrame:
         return scope.all_devices(self.warehouse)
 
+    @cached_property
+    def inventory(self) -> Inventory:
+        return self.warehouse.inventory()
+
     @cached_property
     def pulled_devices(self) -> DataFrame:
         """The devices of the active users. A roster vouches for its machines, so they need not be eligible."""
@@ -154,7 +158,7 @@ class SyncPlan:
 
     def merged(self, pairs: DataFrame, *, payload_only: bool = False) -> Merged:
         """Stored ``pairs`` with all their inventory, or with only the tables and columns that a payload needs."""
-        inventory = payload_inventory(self.warehouse) if payload_only else self.warehouse.inventory()
+        inventory = payload_inventory(self.warehouse) if payload_only else self.inventory
         return merge_inventory(pairs, self.record_key, inventory, self.warehouse.registry)
 
     def archived(self, merged: Merged) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Every job also runs in a session built elsewhere."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +30,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``defaults`` inside the block, except where the session has a value of its own."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetposture.errors import FleetPostureError
+from fleetposture.session import unless_set
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -70,7 +71,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Compute ``rows`` once for the actions inside the block. What a lost executor held is computed again."""
-    rows.persist()
+    # By default a cached plan keeps all its shuffle partitions, however small, and each would become a file.
+    with unless_set(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield
     finally:

@@ -3,42 +3,43 @@
 import math
 from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise, product
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetposture.concurrency import side_by_side
+from fleetposture.session import unless_set
 from fleetposture.sources import Location, Source, Warehouse
-from fleetposture.sources.cleaning import drop_loader_columns
 from fleetposture.storage import publish, scratch_folder
-from fleetposture.streaming.feeds import FeedJob, read_feed, unless_set
+from fleetposture.streaming.feeds import FeedJob, read_feed
 
 
 def backfill(job_class: type[FeedJob], spark: SparkSession, source: Source, batches: int = 3) -> DataFrame:
     """Play the stored history of a job's feeds to it in about ``batches`` batches, and return its result.
 
-    Folders with enough Parquet files are streamed where they lie. Any other history is first landed in spans of
-    load time, and the job stops after each span and resumes for the next, just as it would on a schedule.
+    Folders with enough Parquet files in the standard layout are streamed where they lie. Any other history is first
+    landed in spans of row numbers, and the job stops after each and resumes for the next, as it would on a schedule.
     """
     warehouse = Warehouse.of(spark, source)
     job = job_class(warehouse, scratch_folder(spark, "backfill"))
-    history = warehouse.tables(job.feeds, raw=True)
+    history = warehouse.tables(job.feeds)
 
     # Adaptive execution does not size the shuffles of a stateful query, so the history's own size has to.
     splits = sum(table.rdd.getNumPartitions() for table in history.values())
     catch_up = partial(_catch_up, job, partitions=max(splits, spark.sparkContext.defaultParallelism))
 
-    in_place = [_stream_in_place(warehouse, label, history[label], batches) for label in job.feeds]
+    in_place = [_stream_in_place(warehouse, label, batches) for label in job.feeds]
     if all(stream is not None for stream in in_place):
         catch_up(in_place)
         return job.result()
 
-    def land(label: str, number: int) -> None:
-        drop_loader_columns(history[label].where(spans[number])).write.parquet(f"{feeds}/{label}/held-{number}")
+    def land(label: str) -> None:
+        spans = enumerate(_row_spans(history[label], batches))
+        side_by_side(spark, *(partial(span.write.parquet, f"{feeds}/{label}/held-{number}") for number, span in spans))
 
-    feeds, spans = f"{job.folder}/feeds", _load_spans(history[job.feeds[0]], batches)
-    side_by_side(spark, job.prepare, *(partial(land, *delivery) for delivery in product(job.feeds, range(batches))))
+    feeds = f"{job.folder}/feeds"
+    side_by_side(spark, job.prepare, *(partial(land, label) for label in job.feeds))
     for number in range(batches):
         for label in job.feeds:
             publish(spark, f"{feeds}/{label}/held-{number}", f"{feeds}/{label}/landed-{number}")
@@ -52,16 +53,18 @@ def _catch_up(job: FeedJob, streams: Sequence[DataFrame], partitions: int) -> No
     query.awaitTermination()
 
 
-def _stream_in_place(warehouse: Warehouse, label: str, table: DataFrame, batches: int) -> DataFrame | None:
-    location, files = warehouse.location(label), len(table.inputFiles())
+def _stream_in_place(warehouse: Warehouse, label: str, batches: int) -> DataFrame | None:
+    location, files = warehouse.location(label), len(warehouse.table(label).inputFiles())
     if not isinstance(location, Location) or location.format != "parquet" or files < batches:
         return None
-    return read_feed(warehouse.spark, label, location.address, files_per_batch=math.ceil(files / batches))
+    stream = read_feed(warehouse.spark, label, location.address, files_per_batch=files // batches)
+    is_standard = set(stream.dtypes) <= set(warehouse.raw(label).dtypes)
+    return stream if is_standard and warehouse.loaded_before is None else None
 
 
-def _load_spans(table: DataFrame, count: int) -> list[Column]:
-    """``count`` conditions on the load time, of which every row meets exactly one."""
-    first, last = table.selectExpr("unix_micros(min(__loaded_at))", "unix_micros(max(__loaded_at))").fillna(0).first()
-    borders = (F.timestamp_micros(F.lit(first + (last - first) * step // count)) for step in range(1, count))
-    loaded_by = [F.lit(False), *(F.col("__loaded_at") <= border for border in borders), F.lit(True)]
-    return [~before & now for before, now in pairwise(loaded_by)]
+def _row_spans(table: DataFrame, count: int) -> list[DataFrame]:
+    """``table`` cut into ``count`` equally wide ranges of row numbers."""
+    first, last = table.agg(F.min("row_seq"), F.max("row_seq")).fillna(0).first()
+    borders = (first + (last - first) * step // count for step in range(1, count))
+    up_to = [F.lit(False), *(F.col("row_seq") <= border for border in borders), F.lit(True)]
+    return [table.where(~before & now) for before, now in pairwise(up_to)]

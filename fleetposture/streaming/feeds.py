@@ -1,13 +1,13 @@
 """Reading inventory as a stream, and running a job over it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetposture.session import unless_set
 from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Warehouse
 from fleetposture.sources.cleaning import tokens_to_null
@@ -99,18 +99,6 @@ class FeedJob(ABC):
         self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        # A query copies the session's settings when it starts, so they need to hold only for that moment.
         with unless_set(self.spark, STATE_STORE_DEFAULTS):
             return writer.start()
-
-
-@contextmanager
-def unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fleetposture.plans import stages
 from fleetposture.plans.merging import merge_inventory
-from fleetposture.plans.payload import whole_records
 from fleetposture.plans.replay import replay_archive
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.policy import DEFAULT_POLICY
@@ -63,7 +62,7 @@ def test_merged_records_come_back_from_json_unchanged(spark, plan, tmp_path):
 
 
 def test_long_lists_continue_on_short_lines_and_replay_to_the_same_payload(spark, awkward, plan, tmp_path):
-    merged = merge_inventory(plan.stored_pairs, plan.record_key, plan.warehouse.inventory(), rows_per_line=30)
+    merged = merge_inventory(plan.stored_pairs, plan.record_key, plan.warehouse.inventory(), rows_per_record=30)
     write_dataset(plan.archived(merged), f"{tmp_path}/merged")
     archive = read_dataset(spark, f"{tmp_path}/merged")
 
@@ -72,18 +71,16 @@ def test_long_lists_continue_on_short_lines_and_replay_to_the_same_payload(spark
     for record in archive.where("continued").toArrow().to_pylist():
         products = [(row["product_name_0"], row["product_version_0"]) for row in record["installed_software"]]
         assert len(products) == len(set(products))
-    lines = archive.where("resource_id = 7 AND span IS NOT NULL").orderBy("span").toArrow().to_pylist()
-    rejoined = [row for line in lines for row in line["installed_software"]]
+    lines = archive.where("resource_id = 7 AND continuation_seq IS NOT NULL").orderBy("continuation_seq")
+    rejoined = [row for line in lines.toArrow().to_pylist() for row in line["installed_software"]]
     assert rejoined == source_rows(awkward, "installed_software")[7]
-    replayed = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
-    records = whole_records(replayed, plan.record_key)
+    records = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
     assert_matches_sql(records, awkward, sql_for("device_payload"))
 
 
 def test_a_table_that_was_absent_stays_absent_in_a_replay(spark, office, tmp_path):
     plan = SyncPlan.from_reply_log(spark, Warehouse(spark, office).with_tables(device_services=None, bitlocker=None))
     write_dataset(plan.archived(plan.merged(plan.stored_pairs)), f"{tmp_path}/merged")
-    replayed = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
-    records = whole_records(replayed, plan.record_key)
+    records = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
     assert_same_table(records.toArrow(), plan.records(plan.stored_pairs).toArrow())
     assert {row.firewallEnabled for row in records.collect()} == {None}

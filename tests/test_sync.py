@@ -121,6 +121,13 @@ def test_a_dry_run_still_asks_for_statuses_but_sends_no_record(spark, office, ou
     assert not Path(outputs.rejected).exists()
 
 
+def test_a_small_run_writes_few_files_whatever_the_number_of_shuffle_partitions(spark, awkward, outputs):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    run_sync(SyncPlan.from_reply_log(session, awkward), outputs)
+    assert len(list(Path(outputs.payload).glob("part-*.json"))) == 1
+
+
 def test_compressed_outputs_read_back_as_the_records_that_were_built(spark, awkward, outputs):
     plan = SyncPlan.from_reply_log(spark, awkward)
     run_sync(plan, replace(outputs, compression="gzip"))
