@@ -1,25 +1,29 @@
 """Aggregations by input order, which is ``row_seq`` and never the order in which Spark happens to meet the rows.
 
-The aggregate functions skip null values. Several tables can therefore be stacked, each filling its own column,
-and reduced to one row per key in a single shuffle.
+An entry is a value together with its ``row_seq``. Aggregates skip null entries, so several tables can be stacked,
+each filling its own column, and reduced to one row per key in a single shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def entries(rows: DataFrame, key: str, value: str, column: str) -> DataFrame:
+    """Each row's ``key``, and as ``column`` an entry that holds the expression ``value``."""
+    return rows.selectExpr(key, f"struct(row_seq, {value} AS value) AS {column}")
+
+
 def first_value(column: str) -> Column:
-    return F.expr(f"min_by({column}, IF({column} IS NULL, NULL, row_seq)) AS {column}")
+    return F.expr(f"min({column}).value AS {column}")
 
 
 def last_value(column: str) -> Column:
-    return F.expr(f"max_by({column}, IF({column} IS NULL, NULL, row_seq)) AS {column}")
+    return F.expr(f"max({column}).value AS {column}")
 
 
 def values_in_order(column: str) -> Column:
-    """All values of a group as an array. Reduce or page the group first unless the whole list is the result."""
-    numbered = f"collect_list(IF({column} IS NULL, NULL, struct(row_seq, {column} AS value)))"
-    return F.expr(f"sort_array({numbered}).value AS {column}")
+    """The values of a group's entries as an array. Reduce the group first unless the whole list is the result."""
+    return F.expr(f"sort_array(collect_list({column})).value AS {column}")
 
 
 def first_sightings(rows: DataFrame, *columns: Column | str) -> DataFrame:

@@ -49,6 +49,14 @@ def keep_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) ->
     return lookup(rows, _distinct_keys(other, on), on, "left_semi")
 
 
+def keep_groups(aggregated: DataFrame, keys: DataFrame) -> DataFrame:
+    """The groups of an aggregation that are among the distinct ``keys``.
+
+    If those are few enough to broadcast, Spark moves this test down to the scans. If not, it shuffles no group.
+    """
+    return aggregated.join(keys, keys.columns, "left_semi")
+
+
 def drop_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key is null or does not occur in ``other``."""
     return lookup(rows, _distinct_keys(other, on), on, "left_anti")

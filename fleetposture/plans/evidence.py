@@ -13,7 +13,7 @@ A job that builds whole records has every device's rows at hand, and reads the e
 needs no lists, and reduces the logs to their evidence on the map side instead, before they meet the devices.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from fleetposture.functions.readings import is_firewall_service
 from fleetposture.functions.text import contains_word, or_empty
 from fleetposture.operators.frames import stack
 from fleetposture.operators.input_order import (
+    entries,
     first_sightings,
     first_value,
     last_rows,
@@ -30,7 +31,7 @@ from fleetposture.operators.input_order import (
     top_rows,
     values_in_order,
 )
-from fleetposture.operators.joins import lookup
+from fleetposture.operators.joins import keep_groups, lookup
 from fleetposture.plans.scope import all_devices
 from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.sources import Warehouse
@@ -111,45 +112,54 @@ def read_evidence(merged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     })
 
 
-def device_evidence(tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The evidence of every id in ``tables``, which share one shuffle."""
+def device_evidence(
+    tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY, scope: DataFrame | None = None
+) -> DataFrame:
+    """The evidence of every id in ``tables``, which share one shuffle, or of just those in the stored ``scope``."""
     sources: list[DataFrame] = []
     gathered: list[Column] = []
 
-    for entry in INVENTORY_TABLES:
-        if not entry.many and entry.label in tables:
-            readings = f"struct({', '.join(entry.readings)}) AS {entry.label}"
-            sources.append(tables[entry.label].selectExpr("resource_id", "row_seq", readings))
-            gathered.append(last_value(entry.label))
+    def gather(rows: DataFrame, value: str, column: str, aggregate: Callable[[str], Column]) -> None:
+        sources.append(entries(rows, "resource_id", value, column))
+        gathered.append(aggregate(column))
+
+    for table in INVENTORY_TABLES:
+        if not table.many and table.label in tables:
+            gather(tables[table.label], f"struct({', '.join(table.readings)})", table.label, last_value)
 
     if "installed_software" in tables:
-        # All other products collapse into one nameless row per device before the shuffle.
-        name = F.when(contains_word("name", policy.signatures), F.col("name")).alias("security_software")
+        # All other products collapse into one nameless entry per device before the shuffle.
+        name = F.when(contains_word("name", policy.signatures), F.col("name")).alias("name")
         products = first_sightings(installations(tables["installed_software"]), "resource_id", name)
-        sources.append(products.withColumn("has_apps", F.lit(True)))
-        gathered += [F.max("has_apps").alias("has_apps"), values_in_order("security_software")]
+        gather(products, "name", "security_software", values_in_order)
+        gathered.append((F.count("security_software") > 0).alias("has_apps"))
 
     if "antivirus_product" in tables:
-        name = or_empty("display_name0").alias("registered_antivirus")
-        sources.append(first_sightings(tables["antivirus_product"], "resource_id", name))
-        gathered.append(values_in_order("registered_antivirus"))
+        products = first_sightings(tables["antivirus_product"], "resource_id", or_empty("display_name0").alias("name"))
+        gather(products, "name", "registered_antivirus", values_in_order)
 
     if "device_services" in tables:
         firewalls = tables["device_services"].where(is_firewall_service("name"))
-        sources.append(firewalls.select("resource_id", "row_seq", or_empty("status").alias("firewall_status")))
-        gathered.append(first_value("firewall_status"))
+        gather(firewalls, "coalesce(status, '')", "firewall_status", first_value)
 
     evidence = stack(sources).where("resource_id IS NOT NULL").groupBy("resource_id").agg(*gathered)
+    if scope is not None:
+        evidence = keep_groups(evidence, scope.select("resource_id").distinct())
     return evidence.withColumns(_security_software_by_kind(policy)) if "installed_software" in tables else evidence
 
 
-def attach_evidence(rows: DataFrame, inventory: Inventory, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add to ``rows``, by ``resource_id``, the evidence columns of the tables in ``inventory``."""
+def attach_evidence(
+    rows: DataFrame, inventory: Inventory, policy: Policy = DEFAULT_POLICY, scope: DataFrame | None = None
+) -> DataFrame:
+    """Add to ``rows``, by ``resource_id``, the evidence columns of the tables in ``inventory``.
+
+    ``scope`` is a stored table with at least the ids of ``rows``. It spares the work for all other ids.
+    """
     tables = {
         label: no_rows(rows.sparkSession, STANDARD_COLUMNS[label]) if table is None else table
         for label, table in inventory.items()
     }
-    evidence = device_evidence(tables, policy)
+    evidence = device_evidence(tables, policy, scope)
     defaults = {name: F.expr(value) for name, value in _WITHOUT_ROWS.items() if name in evidence.columns}
     if inventory.get("device_services") is not None:
         defaults["firewall_status"] = F.lit(NO_FIREWALL_SERVICE)

@@ -88,14 +88,16 @@ def write_outputs(plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool = F
         if storage.exists(spark, path):
             raise OutputExists(f"{path} already exists")
 
-    inventory, pairs = side_by_side(spark, lambda: plan.inventory, lambda: plan.gated_pairs)
+    # A missing table should stop the run now rather than after hours of personnel lookups.
+    side_by_side(spark, lambda: plan.users, lambda: plan.devices, lambda: plan.inventory)
+    pairs = plan.gated_pairs
     if not allow_empty and pairs.isEmpty():
         if plan.active_users.isEmpty():
             raise NothingToSync("No users remain: check the user source and the personnel service")
         raise NothingToSync("No records result: check that user and machine names agree with the devices table")
 
     def common_states() -> list[Row]:
-        has_table = inventory.get("antivirus_product") is not None
+        has_table = plan.inventory.get("antivirus_product") is not None
         return most_common_states(antivirus_states(plan)).collect() if has_table else []
 
     records, counts, states = side_by_side(
@@ -149,10 +151,20 @@ def _write_records(plan: SyncPlan, pairs: DataFrame, outputs: SyncOutputs) -> Da
             lambda: write_dataset(archive, outputs.merged, compression=outputs.compression),
             lambda: write_payload(records, outputs.payload, outputs.compression),
             lambda: quarantine(records, outputs.rejected, outputs.compression),
+            lambda: _warn_of_empty_tables(plan, features),
         )
     return rendered
 
 
+def _warn_of_empty_tables(plan: SyncPlan, merged_records: DataFrame) -> None:
+    present = (entry for entry in plan.warehouse.registry if plan.inventory[entry.label] is not None)
+    has_rows = {entry.label: F.size(entry.label) > 0 if entry.many else F.isnotnull(entry.label) for entry in present}
+    covered = merged_records.agg(*map(F.count_if, has_rows.values())).first()
+    for label, records in zip(has_rows, covered):
+        if not records:
+            log.warning("Table %s has no rows for any paired device", label)
+
+
 def _reopen(plan: SyncPlan, outputs: SyncOutputs) -> SyncReport:
     spark = plan.warehouse.spark
     log.info("Resuming from %s", outputs.payload)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetposture.operators.frames import quoted, stack
-from fleetposture.operators.joins import lookup, with_salt
+from fleetposture.operators.joins import keep_groups, lookup, with_salt
 from fleetposture.plans.evidence import Inventory, deciding_rows
 from fleetposture.sources.layout import REGISTRY, InventoryTable
 from fleetposture.storage import materialize
@@ -61,7 +61,8 @@ def merge_inventory(
         return lookup(table, listed_hot_ids, "resource_id", "left_semi")
 
     def complete(records: DataFrame) -> DataFrame:
-        lists = _gathered(cold(_stacked(tables)).join(listed_cold_ids, "resource_id"), tables, "resource_id")
+        entries = cold(_stacked(tables)).join(listed_cold_ids, "resource_id")
+        lists = keep_groups(_gathered(entries, tables, "resource_id"), listed_cold_ids)
         return _join_in_place(records, key, lists).selectExpr(*fields, "false AS continued")
 
     if listed_hot_ids.isEmpty():

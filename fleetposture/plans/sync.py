@@ -148,7 +148,8 @@ class SyncPlan:
         """Each pair with its identity and the given signals. Far cheaper than its record, as no list is built."""
         read_inventory = partial(self.warehouse.inventory, {"installed_software", *tables_of(controls)})
         pairs, inventory = side_by_side(self.warehouse.spark, lambda: self.pairs, read_inventory)
-        return with_features(attach_evidence(pairs, inventory, self.warehouse.policy.limited_to(controls)), controls)
+        policy = self.warehouse.policy.limited_to(controls)
+        return with_features(attach_evidence(pairs, inventory, policy, self.scoped_devices), controls)
 
     def verdicts(self, controls: Sequence[str], *columns: str) -> DataFrame:
         """Each pair's two ids, flags for ``controls``, further ``columns`` of the findings and rejection reason."""

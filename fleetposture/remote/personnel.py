@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetposture.functions.identity import email
-from fleetposture.operators.input_order import top_rows, values_in_order
+from fleetposture.operators.input_order import entries, top_rows, values_in_order
 from fleetposture.operators.joins import lookup
 from fleetposture.remote.service import RETRY_WAITS, ComplianceService
 from fleetposture.remote.stand_ins import RecordedReplies
@@ -62,12 +62,9 @@ def personnel_status_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Run the lookups for every directory email against a playback of the reply log, retries included."""
     warehouse = Warehouse.of(spark, source)
     people = warehouse.table("directory_users").select(F.lower(email()).alias("email")).dropna().distinct()
-    recorded = (
-        top_rows(warehouse.raw("personnel_replies"), "email", F.asc("row_seq"), ATTEMPTS)
-        .withColumn("context", F.struct("http_status", "retry_after", "employment_status"))
-        .groupBy("email")
-        .agg(values_in_order("context"))
-    )
+    heard = top_rows(warehouse.raw("personnel_replies"), "email", F.asc("row_seq"), ATTEMPTS)
+    replies = entries(heard, "email", "struct(http_status, retry_after, employment_status)", "context")
+    recorded = replies.groupBy("email").agg(values_in_order("context"))
     return ask_statuses(lookup(people, recorded, "email"), ComplianceService(RecordedReplies()))
 
 

@@ -10,7 +10,7 @@ from fleetposture.functions.lists import service_entries
 from fleetposture.functions.signals import SIGNALS
 from fleetposture.operators.frames import named, stack
 from fleetposture.operators.hot_keys import hot_keys, route
-from fleetposture.operators.input_order import last_value
+from fleetposture.operators.input_order import entries, last_value
 from fleetposture.operators.sequences import with_position
 from fleetposture.plans.evidence import attach_evidence, devices_with_evidence, payload_inventory
 from fleetposture.plans.merging import attach_deciding_rows
@@ -104,7 +104,7 @@ def latest_device_settings(spark: SparkSession, source: Source) -> DataFrame:
     tables = Warehouse.of(spark, source).tables(_SEQ_COLUMNS)
     readings = {entry.label: ", ".join(entry.readings) for entry in INVENTORY_TABLES}
     rows = stack(
-        tables[label].selectExpr("resource_id", "row_seq", f"struct(row_seq AS {seq}, {readings[label]}) AS {label}")
+        entries(tables[label], "resource_id", f"struct(row_seq AS {seq}, {readings[label]})", label)
         for label, seq in _SEQ_COLUMNS.items()
     )
     latest = rows.where("resource_id IS NOT NULL").groupBy("resource_id").agg(*map(last_value, tables))

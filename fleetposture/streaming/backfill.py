@@ -1,6 +1,5 @@
 """Bringing a streaming job up to date with the history that its feeds' tables already hold."""
 
-import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise

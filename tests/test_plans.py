@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.operators.joins import keep_matching, lookup
 from fleetposture.plans import stages
+from fleetposture.plans.evidence import attach_evidence
 from fleetposture.plans.gates import gate
 from fleetposture.plans.matching import pair_by_account
 from fleetposture.plans.merging import merge_inventory
@@ -45,6 +46,10 @@ def executed(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plan_steps(rows: DataFrame) -> list[str]:
+    return re.findall(r"^[ :]*[+:]- .*", executed(rows), re.MULTILINE)
+
+
 def steps_above(steps: list[str], place: int) -> list[str]:
     """The steps of a printed plan through which the rows of the step at ``place`` pass."""
     above, depth = [], steps[place].index("-")
@@ -88,7 +93,7 @@ def test_a_third_of_the_pairs_on_one_id_or_none_are_merged_in_many_tasks(skewed,
 
 def test_gathered_lists_are_not_shuffled_again(large_cluster, office):
     plan = SyncPlan.from_reply_log(large_cluster, office)
-    steps = re.findall(r"^[ :]*[+:]- .*", executed(plan.records(plan.stored_pairs)), re.MULTILINE)
+    steps = plan_steps(plan.records(plan.stored_pairs))
     gathering = next(place for place, step in enumerate(steps) if "collect_list" in step)
     assert not any("Exchange" in step for step in steps_above(steps, gathering))
 
@@ -118,6 +123,18 @@ def test_eligibility_and_snapshot_filters_reach_the_scan(spark, office, capsys):
     assert all(name in pushed for name in ("is_virtual_machine0", "decommissioned0", "__loaded_at"))
 
 
+def test_a_small_scope_is_applied_before_inventory_is_aggregated(spark, office):
+    warehouse = Warehouse(spark, office)
+    devices = warehouse.table("devices").select("row_seq", "resource_id")
+    inventory = warehouse.inventory(["bitlocker", "installed_software"])
+    merged = merge_inventory(devices, ["row_seq"], inventory)
+    for rows in (merged.records, attach_evidence(devices, inventory, scope=devices)):
+        steps = plan_steps(rows)
+        scoping = [place for place, step in enumerate(steps) if "LeftSemi" in step]
+        assert len(scoping) == len(inventory)
+        assert all(any("partial_" in step for step in steps_above(steps, place)) for place in scoping)
+
+
 def test_a_signal_reads_only_its_own_columns(spark, office, capsys):
     assert set(re.findall("ReadSchema: (.*)", explained(signals.password_manager_signal(spark, office), capsys))) == {
         "struct<row_seq:bigint,resource_id:bigint>",

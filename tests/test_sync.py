@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 
 from fleetposture.errors import NothingToSync, OutputExists, SourceUnavailable
-from fleetposture.plans import rehearsals
+from fleetposture.plans import rehearsals, stages
 from fleetposture.plans.gates import valid
 from fleetposture.plans.job import SyncOutputs, run_sync
-from fleetposture.plans.payload import RECORD_FIELDS
+from fleetposture.plans.payload import RECORD_FIELDS, as_records
 from fleetposture.plans.register import open_register, register_entries, with_change
 from fleetposture.plans.sync import SyncOptions, SyncPlan
 from fleetposture.remote.personnel import ask_statuses
@@ -23,7 +23,7 @@ from fleetposture.sinks.datasets import read_dataset
 from fleetposture.sources import Location, Warehouse
 from fleetposture.sources.csv_files import roster_scan
 from fleetposture.specification import sql_for
-from tests.comparison import assert_same_table, json_lines, query
+from tests.comparison import assert_matches_sql, assert_same_table, json_lines, query
 from tests.fleets import current, device, read_rows, user
 
 
@@ -100,6 +100,9 @@ def test_without_a_service_everyone_counts_and_absent_tables_are_null(spark, off
     report = run_sync(SyncPlan.unchecked(spark, warehouse), outputs)
 
     assert "personnel filter is skipped" in caplog.text
+    assert re.findall(r"Table (\w+) has no rows", caplog.text) == [
+        "antivirus_product", "firewall_product", "bitlocker", "screensaver", "network_adapter"
+    ]
     assert report.delivery is None
     reasons = dict(report.records.select("alias", "rejection_reason").collect())
     assert (reasons["NW5"], reasons["NW1"], reasons["NW13"], len(reasons)) == ("missing_personnelId", None, None, 9)
@@ -188,6 +191,19 @@ def test_a_missing_required_source_is_fatal(spark, office, outputs, table, sourc
         run_sync(SyncPlan.from_reply_log(spark, warehouse, user_source=source), outputs)
 
 
+def test_a_missing_table_is_noticed_before_anyone_is_looked_up(spark, office, outputs):
+    asked = []
+    plan = SyncPlan(Warehouse(spark, office).with_tables(windows_update=None), personnel=asked.append)
+    with pytest.raises(SourceUnavailable, match="windows_update"):
+        run_sync(plan, outputs)
+    assert asked == []
+
+
+def test_the_flat_features_are_all_that_a_record_needs(spark, awkward):
+    records = as_records(stages.device_features(spark, awkward), ["user_seq", "device_seq"])
+    assert_matches_sql(records, awkward, sql_for("device_payload"))
+
+
 def test_nonsense_options_are_refused():
     with pytest.raises(ValueError):
         SyncOptions(limit=-1)
