@@ -116,6 +116,7 @@ class SyncPlan:
 
     @cached_property
     def inventory(self) -> Inventory:
+        """All registered tables, as a run archives them."""
         return self.warehouse.inventory()
 
     @cached_property

@@ -1,6 +1,6 @@
 """Bringing a streaming job up to date with the history that its feeds' tables already hold."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 
@@ -26,30 +26,30 @@ def backfill(job_class: type[FeedJob], spark: SparkSession, source: Source, batc
 
     # Adaptive execution does not size the shuffles of a stateful query, so the history's own size has to.
     splits = sum(table.rdd.getNumPartitions() for table in history.values())
-    catch_up = partial(_catch_up, job, partitions=max(splits, spark.sparkContext.defaultParallelism))
+    partitions = {"spark.sql.shuffle.partitions": str(max(splits, spark.sparkContext.defaultParallelism))}
 
     in_place = [_stream_in_place(warehouse, label, batches) for label in job.feeds]
-    if all(stream is not None for stream in in_place):
-        catch_up(in_place)
-        return job.result()
+    runs = [in_place] if all(stream is not None for stream in in_place) else _deliveries(job, history, batches)
+    for streams in runs:
+        with unless_set(spark, partitions):
+            query = job.start(*streams)
+        query.awaitTermination()
+    return job.result()
+
+
+def _deliveries(job: FeedJob, history: Mapping[str, DataFrame], count: int) -> Iterator[list[DataFrame]]:
+    """The job's streams ``count`` times over, each time with one more span of ``history`` landed."""
+    spark, feeds = job.spark, f"{job.folder}/feeds"
 
-    def land(label: str) -> None:
-        spans = enumerate(_row_spans(history[label], batches))
+    def write_spans(label: str) -> None:
+        spans = enumerate(_row_spans(history[label], count))
         side_by_side(spark, *(partial(span.write.parquet, f"{feeds}/{label}/held-{number}") for number, span in spans))
 
-    feeds = f"{job.folder}/feeds"
-    side_by_side(spark, job.prepare, *(partial(land, label) for label in job.feeds))
-    for number in range(batches):
+    side_by_side(spark, job.prepare, *(partial(write_spans, label) for label in job.feeds))
+    for number in range(count):
         for label in job.feeds:
             publish(spark, f"{feeds}/{label}/held-{number}", f"{feeds}/{label}/landed-{number}")
-        catch_up([read_feed(spark, label, f"{feeds}/{label}/landed-*") for label in job.feeds])
-    return job.result()
-
-
-def _catch_up(job: FeedJob, streams: Sequence[DataFrame], partitions: int) -> None:
-    with unless_set(job.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        query = job.start(*streams)
-    query.awaitTermination()
+        yield [read_feed(spark, label, f"{feeds}/{label}/landed-*") for label in job.feeds]
 
 
 def _stream_in_place(warehouse: Warehouse, label: str, batches: int) -> DataFrame | None:

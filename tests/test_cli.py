@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from fleetposture.cli import main
+from fleetposture.remote.service import ComplianceService
+from fleetposture.remote.stand_ins import StoringReceiver
 from fleetposture.site_config import TOKEN_VARIABLE, SiteConfig
 from tests.comparison import json_lines
 
@@ -33,6 +35,16 @@ def test_a_sync_follows_the_site_policy_and_can_be_replayed_under_another(config
     assert [record["antivirusEnabled"] for record in json_lines(tmp_path / "again")] == [True]
 
 
+def test_runs_that_share_a_ledger_send_each_unchanged_record_once(office, tmp_path, monkeypatch):
+    (tmp_path / "received").mkdir()
+    site = SiteConfig(office, service=ComplianceService(StoringReceiver(f"{tmp_path}/received")))
+    monkeypatch.setattr(SiteConfig, "load", lambda path: site)
+    sync = ["--config", "site.toml", "sync", "--reply-log", "--ledger", f"{tmp_path}/ledger"]
+    for run in ("first", "second"):
+        assert main([*sync, "--output", f"{tmp_path}/{run}"]) == 0
+        assert sorted(entry["record"]["externalId"] for entry in json_lines(tmp_path / "received")) == ["2", "S1", "S3"]
+
+
 def test_a_failure_is_a_message_and_an_exit_code(empty, tmp_path, caplog):
     assert main(["--folder", empty, "sync", "--output", str(tmp_path)]) == 1
     assert "No users remain" in caplog.text
