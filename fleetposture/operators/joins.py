@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
+BROADCAST_BYTES = 32 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -27,6 +28,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(known, same_key, how).drop(*twins.values())
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table of numbers and strings, and mark it for broadcast if it fits. A larger one is shuffled."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    size = table.select(F.sum(sum(texts, F.lit(16 * len(table.columns)).cast("long")))).first()[0]
+    return F.broadcast(table) if (size or 0) <= max_bytes else table
+
+
 def with_salt(rows: DataFrame, *spread_by: str) -> DataFrame:
     """Add ``_salt``, which depends on the columns ``spread_by`` alone and so is the same when a task is repeated."""
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), SALTS))

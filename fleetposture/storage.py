@@ -5,7 +5,7 @@ Paths go through Hadoop's file-system layer, so anything Spark can write to will
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -59,6 +59,18 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None, **
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def settle(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``compute`` like ``materialize``, and free the scratch tables and shuffle files behind it.
+
+    A chain of such steps needs the disk of its largest step rather than of all of them.
+    """
+    path = f"{scratch_folder(spark, label)}/rows"
+    with scratch_scope(spark), unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for the rare reader that needs the partitions and row order of ``rows`` kept too."""
     context = rows.sparkSession.sparkContext
