@@ -52,8 +52,8 @@ def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> D
 
 def parse_turns(text: Column) -> Column:
     """The ``role`` and ``text`` of every turn of a formatted example, as they were before formatting."""
-    roles, texts = (F.regexp_extract_all(text, F.lit(_TURN), group) for group in (1, 2))
-    return F.zip_with(roles, texts, lambda role, said: F.struct(unescape(role).alias("role"), unescape(said).alias("text")))
+    roles, texts = (F.transform(F.regexp_extract_all(text, F.lit(_TURN), group), unescape) for group in (1, 2))
+    return F.zip_with(roles, texts, lambda role, said: F.struct(role.alias("role"), said.alias("text")))
 
 
 def trained_text() -> Column:
@@ -63,7 +63,7 @@ def trained_text() -> Column:
 
 def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
     """Each conversation formatted once, with ``targets``: where in it each example and its mask end."""
-    plain = turns.select("conv_id", "turn", or_empty(F.col("role")).alias("role"), or_empty(F.col("text")).alias("text"))
+    plain = turns.select("conv_id", "turn", *(or_empty(F.col(name)).alias(name) for name in ("role", "text")))
     escaped = plain.withColumn("body", escape(F.col("text")))
     written = F.concat(F.lit("<turn><role>"), escape(F.col("role")), F.lit("</role>"), F.col("body"), F.lit(_TURN_END))
     along = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")

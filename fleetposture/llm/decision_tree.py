@@ -1,4 +1,4 @@
-"""A small classification tree (CART with Gini impurity) that is applied as a column expression.
+"""A small classification tree, grown by information gain, that is applied as a column expression.
 
 As an expression it can judge the elements of an array in place, which a Spark ML model cannot.
 """
@@ -48,4 +48,6 @@ def decide(tree: Tree, features: Mapping[str, Column]) -> Column:
 
 
 def _impurity(labels: np.ndarray) -> float:
-    return labels.sum() * (1 - labels.mean())
+    """The entropy of ``labels`` times their number."""
+    counts = np.unique(labels, return_counts=True)[1]
+    return float(counts @ np.log(len(labels) / counts))

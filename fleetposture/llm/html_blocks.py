@@ -15,8 +15,8 @@ from fleetposture.llm.word_arrays import text_function
 
 # Elements that run on within a block. Every other one ends a block.
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span strike "
+    "strong sub sup time tt u var wbr".split()
 )
 # Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -26,12 +26,14 @@ UNSEEN_TAGS = frozenset(
 )
 # Elements and roles that surround the content of a page.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 # Words in a class or id that mark such surroundings, and words that mark the article.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
-    "foot footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "copyright foot footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 ARTICLE_NAMES = frozenset("article entry post story".split())
 

@@ -21,13 +21,15 @@ LABELLED_BLOCK = (
 
 
 def bundled_labels(spark: SparkSession) -> DataFrame:
-    """A small hand-written ``LABELLED_BLOCK`` table: made-up pages in common layouts, with and without telling markup."""
+    """A small hand-written ``LABELLED_BLOCK`` table: made-up pages in common layouts."""
     _, *lines = files(__package__).joinpath("labelled_blocks.csv").read_text().splitlines()
     rows = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit("\n".join(lines)), "\n")).alias("line"))
     return rows.select(F.from_csv("line", f"{LABELLED_BLOCK}, what string").alias("row")).select("row.*")
 
 
-def fit_block_classifier(labelled: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS, max_depth: int = MAX_DEPTH) -> Tree:
+def fit_block_classifier(
+    labelled: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS, max_depth: int = MAX_DEPTH
+) -> Tree:
     """A tree fitted on a repeatable sample of at most ``max_blocks`` rows of a ``LABELLED_BLOCK`` table.
 
     Blocks with a null label still serve as neighbours. Without any labelled block, the tree finds no content.

@@ -31,8 +31,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``, going round ``cycle`` along the sources in code-point order with null last."""
     order = F.col("source").asc_nulls_last()
-    ranged = sizes.select("source").distinct().repartitionByRange(order)
-    sources = materialize(ranged.withColumns({"range": F.spark_partition_id(), "unnamed": F.isnull("source")}), "sources")
+    ranged = sizes.select("source").distinct().repartitionByRange(order).withColumn("range", F.spark_partition_id())
+    sources = materialize(ranged, "sources").withColumn("unnamed", F.isnull("source"))
     ranked = with_position(sources, [], ["unnamed", "source"], F.col("range"))
     turn = ((F.col("position") - 1) % len(cycle)).cast("int")
     return ranked.select("source", F.get(F.lit([float(weight) for weight in cycle]), turn).alias("weight"))
@@ -82,12 +82,13 @@ def mixture(
     queued = with_position(drawn, ["source"], ["draw", "doc_id"], block, weight=F.col("size"))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     once_more = F.col("position") - F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
-    planned = lookup(queued.select("*", key), targets, "source_key").withColumn("copies", epochs + once_more.cast("int"))
+    copies = epochs + once_more.cast("int")
+    planned = lookup(queued.select("*", key), targets, "source_key").withColumn("copies", copies)
     return planned.selectExpr(*sizes.columns, "source_size", "weight", "target", "copies", "copies * size AS taken")
 
 
 def repeat_documents(docs: DataFrame, plan: DataFrame, epoch_column: str = "epoch") -> DataFrame:
-    """Each document as often as the ``mixture`` says, numbered from 1 in ``epoch_column``, which is replaced if taken."""
+    """Each document as often as the ``mixture`` says, numbered from 1 in a new or replaced ``epoch_column``."""
     copies = plan.where("copies > 0").select("doc_id", F.col("copies").alias(epoch_column))
     chosen = identified(docs).drop(epoch_column).join(copies, "doc_id")
     return chosen.withColumn(epoch_column, F.explode(F.sequence(F.lit(1), F.col(epoch_column).cast("int"))))

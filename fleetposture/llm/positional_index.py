@@ -30,7 +30,7 @@ _POSTING_ENCODING = {
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """``postings`` is a stored table of ``term``, ``doc_id`` and zero-based ``position`` for every word of ``texts``."""
+    """``postings`` stores the ``term``, ``doc_id`` and zero-based ``position`` for every word of ``texts``."""
 
     texts: DataFrame
     postings: DataFrame

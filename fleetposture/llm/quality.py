@@ -48,7 +48,7 @@ class QualityRules:
     max_repeat_percent: int = 20
 
     def failed_rule(self, line: Column) -> Column:
-        """``navigation``, ``boilerplate`` or ``punctuation``, whichever ``line`` fails first; null if none, or blank."""
+        """``navigation``, ``boilerplate`` or ``punctuation``, whichever ``line`` fails first. A blank one passes."""
         label = F.lower(F.btrim(line, F.lit(" \t\r.!»›")))
         is_menu = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) > self.max_menu_separators
         is_short = F.length(line) <= self.max_boilerplate_chars
@@ -98,7 +98,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         (F.size(worded) - F.size(F.array_distinct(worded))).cast("long").alias("n_dup_lines"),
         F.array_join(passed["text"], "\n").alias("clean_text"),
         F.transform(failed, lambda line: line.dropFields("text")).alias("removed_lines"),
-        F.aggregate(failed, F.lit(0).cast("long"), lambda lost, line: lost + F.length(line["text"])).alias("lost_chars"),
+        F.length(F.array_join(failed["text"], "")).cast("long").alias("lost_chars"),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | repetitive

@@ -46,7 +46,7 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to substring deduplication, and a digest of those that it keeps."""
     cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     single_spaced = F.trim(F.regexp_replace(or_empty(F.col("text")), r"[\x09-\x0D]\s*| \s+", " "))
-    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     kept = cleaned.select("doc_id", single_spaced.alias("kept"), removed.alias("n_removed"))
     n_kept = F.when(F.col("kept") == "", 0).otherwise(F.size(F.split("kept", " ")))
     return kept.select(

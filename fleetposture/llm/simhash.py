@@ -45,7 +45,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_dis
         classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes")
         links = close_links(classes.select("fingerprint"), max_distance)
         roots = connected_components(links, "left", "right").withColumnRenamed("node", "fingerprint")
-        rooted = classes.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+        root = F.coalesce("component", "fingerprint")
+        rooted = classes.join(roots, "fingerprint", "left").withColumn("component", root)
         lowest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
         named = lookup(rooted, lowest, "component").select("fingerprint", "component_id")
         return lookup(prints, named, "fingerprint").select("doc_id", "fingerprint", "component_id")

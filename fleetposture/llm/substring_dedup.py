@@ -84,7 +84,8 @@ def _suspect_passages(docs: DataFrame, window: int) -> DataFrame:
 
 def _repeated_walks(distinct: DataFrame, window: int) -> DataFrame:
     """Per ``digest`` of a passage, its ``walks`` along paths that the whole corpus takes more than once."""
-    walks = materialize(compacted_paths(distinct, window).join(distinct.select("passage", "copies"), "passage"), "walks")
+    copies = distinct.select("passage", "copies")
+    walks = materialize(compacted_paths(distinct, window).join(copies, "passage"), "walks")
     totals = walks.groupBy("spelling").agg(F.sum("copies").alias("total"))
     repeated = lookup(walks, totals.where("total > 1").select("spelling"), "spelling", "left_semi")
     by_passage = repeated.groupBy("passage").agg(F.collect_list(F.struct("start", "end")).alias("walks"))

@@ -4,7 +4,7 @@ Besides a weight, every term has a short vector, and each pair of terms in a tex
 its score. An insult and the name of a group can thus be toxic together although neither is alone.
 
 A few words make a long text toxic, so terms count by presence and not by share. Every term gets an equal part of a
-unit vector, which lets any of them take part in a pair; one whose link with the label is statistically significant
+fixed value, which lets any of them take part in a pair; one whose link with the label is statistically significant
 gets up to 1 on top, so that the other words of a long text do not drown it.
 """
 
@@ -18,11 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetposture.llm.training import arrays_of, lists_of, mix_parameters
-from fleetposture.llm.word_arrays import Words, bounds_of, changes, text_function
+from fleetposture.llm.word_arrays import Words, bounds_of, changes, text_function, xxh64
 from fleetposture.storage import materialize, scratch_scope
 
 THRESHOLD = 0.5
 
+# A word's first letters are terms too, so that what is learned of one form of an insult holds for its other forms.
+STEM_LENGTHS = (5, 7)
+
+# What the terms of a text share equally, before any emphasis.
+SHARED_VALUE = 3
+
 _NOT_IN_TERMS = r"[^\pL\pM\pN ]+"
 
 
@@ -39,8 +45,8 @@ class ToxicityTraining:
     significance: float = 12.0
     factors: int = 8
     passes: int = 2
-    epochs: int = 3
-    weight_rate: float = 0.5
+    epochs: int = 2
+    weight_rate: float = 2.0
     factor_rate: float = 0.1
     l2: float = 1e-4
     seed: int = 7
@@ -57,7 +63,7 @@ class Vocabulary:
         """The features and values for the distinct ``terms`` of a text. The last feature is the constant 1."""
         places = np.searchsorted(self.terms, terms)
         known = places[places < np.searchsorted(self.terms, terms, "right")]
-        values = self.emphasis[known] + max(len(terms), 1) ** -0.5
+        values = self.emphasis[known] + SHARED_VALUE / max(len(terms), SHARED_VALUE)
         return np.append(known, len(self.terms)), np.append(values, np.float32(1))
 
 
@@ -127,24 +133,38 @@ def _vocabulary(examples: DataFrame, total: int, toxic: int, settings: ToxicityT
     emphasis = F.when(g > settings.significance, 1 - settings.significance / g).otherwise(0)
     # How far a term's texts are from the base rate towards being all toxic.
     strength = F.greatest(F.try_divide(bad / seen * total - toxic, F.lit(total - toxic)), F.lit(0))
-    ranked = counts.withColumn("emphasis", (F.sqrt(emphasis) * strength).cast("float"))
-    chosen = ranked.orderBy(F.desc("emphasis"), F.desc("seen"), "term").limit(settings.max_terms).toArrow().sort_by("term")
+    ranked = counts.withColumn("emphasis", (F.sqrt(emphasis) * strength**2).cast("float"))
+    best = ranked.orderBy(F.desc("emphasis"), F.desc("seen"), "term").limit(settings.max_terms)
+    chosen = best.toArrow().sort_by("term")
     return Vocabulary(chosen["term"].to_numpy(), chosen["emphasis"].to_numpy())
 
 
 def _fit(toxic: Column, total: Column) -> Column:
     """The log-likelihood of a group's labels under the group's own rate."""
-    return sum(F.when(count > 0, count * F.log(F.try_divide(count, total))).otherwise(0) for count in (toxic, total - toxic))
+    counts = (toxic, total - toxic)
+    return sum(F.when(count > 0, count * F.log(F.try_divide(count, total))).otherwise(0) for count in counts)
 
 
 def _hashed_terms(texts: pa.Array) -> pa.Array:
-    """The sorted, distinct 31-bit hashes of each text's lower-cased runs of letters and digits."""
+    """The sorted, distinct 31-bit hashes of each text's lower-cased runs of letters and digits, and of their stems."""
     words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), _NOT_IN_TERMS, " "))
-    keys = np.sort(words.owners << 31 | (words.hashes() >> 33).view(np.int64))
-    owners, terms = np.divmod(keys[changes(keys)], 1 << 31)
+    encoded = words.values.view(pa.string()).dictionary_encode()
+    stems = (pc.utf8_slice_codeunits(encoded.dictionary, 0, length) for length in STEM_LENGTHS)
+    forms = np.stack([xxh64(form, seed) >> 33 for seed, form in enumerate((encoded.dictionary, *stems))], axis=1)
+    # A word that is too short for a stem stands in for it.
+    is_cut = pc.utf8_length(encoded.dictionary).to_numpy()[:, None] >= (0, *STEM_LENGTHS)
+    forms = np.where(is_cut, forms, forms[:, :1]).view(np.int64)
+    owners, entries = _distinct_pairs(words.owners, encoded.indices.to_numpy())
+    owners, terms = _distinct_pairs(owners[:, None], forms[entries])
     return lists_of(terms.astype(np.int32), bounds_of(np.bincount(owners, minlength=len(texts))))
 
 
+def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(owners << 31 | values, axis=None)
+    keys = keys[changes(keys)]
+    return keys >> 31, keys & (1 << 31) - 1
+
+
 def _margin(parameters: np.ndarray, values: np.ndarray) -> tuple[float, np.ndarray]:
     """A text's log-odds, and the sum of its vectors. All pairs are summed in linear time, by Rendle's identity."""
     sums = values @ parameters

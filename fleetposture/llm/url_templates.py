@@ -81,9 +81,9 @@ def judge_urls(
         known = {"shape": shape_of(F.col("path")), "is_bad": F.coalesce(F.col("rule_verdict") == BLOCK, "is_bad")}
         urls = materialize(with_rule(parts, rules).withColumns(known), "urls")
         learned = F.when(F.col("purity") >= settings.reject_from, BLOCK).otherwise(ALLOW)
-        return lookup(urls, path_templates(urls, settings), ["host", "shape"]).select(
-            "page_id", "host", "path", "rule", F.coalesce("rule_verdict", learned).alias("verdict"), "template", "purity"
-        )
+        verdict = F.coalesce("rule_verdict", learned).alias("verdict")
+        judged = lookup(urls, path_templates(urls, settings), ["host", "shape"])
+        return judged.select("page_id", "host", "path", "rule", verdict, "template", "purity")
 
     return settle(pages.sparkSession, "url-verdicts", compute)
 

@@ -1,0 +1,19 @@
+import pytest
+from pyspark.sql import DataFrameWriter
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every table that is written during the test."""
+    plans: list[str] = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
