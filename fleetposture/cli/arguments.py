@@ -7,6 +7,7 @@ from fleetposture.cli import commands
 from fleetposture.cli.catalogue import STREAM_JOBS, available_reports
 from fleetposture.plans.sync import PILOT_USERS
 from fleetposture.sinks.export import DEFAULT_EXPORT_ROWS
+from fleetposture.streaming.feeds import DEVICE_BUCKETS
 
 
 def build_parser() -> ArgumentParser:
@@ -83,6 +84,7 @@ def _stream_options(stream: ArgumentParser) -> None:
     stream.add_argument("--state", metavar="FOLDER", required=True, help="for the job's checkpoint and tables")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; by default it stops once caught up")
     stream.add_argument("--files-per-batch", type=_count, metavar="N")
+    stream.add_argument("--buckets", type=_count, default=DEVICE_BUCKETS, help="for history; the first run decides")
 
 
 def _result_options(command: ArgumentParser) -> None:

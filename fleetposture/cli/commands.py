@@ -23,7 +23,7 @@ from fleetposture.sources import Location, Warehouse
 from fleetposture.sources.cleaning import missing_columns
 from fleetposture.sources.csv_files import read_files
 from fleetposture.sources.layout import STANDARD_COLUMNS
-from fleetposture.sources.statements import run_statement
+from fleetposture.sources.statements import sql_source
 from fleetposture.streaming.feeds import read_feed
 
 log = logging.getLogger(__name__)
@@ -74,9 +74,8 @@ def export(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None
 
 
 def sql(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
-    """Run a statement and give its result as text records."""
-    rows = run_statement(warehouse.spark, arguments.statement, catalog=arguments.catalog, schema=arguments.schema)
-    _emit(rows, arguments)
+    """Run a statement over the site's tables or the catalog, and give its result as text records."""
+    _emit(sql_source(warehouse.spark, warehouse, arguments.statement, arguments.catalog, arguments.schema), arguments)
 
 
 def replay(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
@@ -93,7 +92,7 @@ def report(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None
 
 def stream(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
     """Keep a result current as inventory files land."""
-    job = STREAM_JOBS[arguments.job](warehouse, arguments.state)
+    job = STREAM_JOBS[arguments.job](warehouse, arguments.state, arguments.buckets)
     folders = dict(arguments.feed)
     if set(folders) != set(job.feeds):
         raise FleetPostureError(f"{arguments.job} needs a --feed for exactly these tables: {', '.join(job.feeds)}")

@@ -19,3 +19,7 @@ class NothingToSync(FleetPostureError):
 
 class OutputExists(FleetPostureError):
     """An output path is taken. Jobs never overwrite."""
+
+
+class UnknownRun(FleetPostureError):
+    """A run that should be resumed was never started."""

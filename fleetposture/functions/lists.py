@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Bytes that are not valid UTF-8, and so occur in no text.
 _DIVIDER = "string(X'FFFE')"
 
+SERVICE_FIELDS = ("description", "name", "startType", "status")
+
 
 def app_entries(software: str) -> Column:
     """The distinct names and versions of the rows that name a product, in first-seen order.
@@ -21,6 +23,6 @@ def app_entries(software: str) -> Column:
 
 
 def service_entries(services: str) -> Column:
-    """Every row, repeated or not, with ``''`` in place of null. An absent table gives an empty list."""
-    fields = ", ".join(f"coalesce(row.{name}, '') AS {name}" for name in ("description", "name", "startType", "status"))
-    return F.expr(f"coalesce(transform({services}, row -> struct({fields})), array())")
+    """Every row, repeated or not, with ``''`` in place of null."""
+    fields = ", ".join(f"coalesce(row.{name}, '') AS {name}" for name in SERVICE_FIELDS)
+    return F.expr(f"transform({services}, row -> struct({fields}))")

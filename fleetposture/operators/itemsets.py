@@ -1,91 +1,85 @@
 """Frequent itemsets by count distribution (Agrawal and Shafer, 1996).
 
-Every task counts the same candidates over its own baskets, as ANDs of bit rows, and only counts are shuffled. Memory
-then depends on the number of candidates and not on the number of baskets. FP-growth instead gathers, for each item,
-a tree of all baskets with it in one task, so it is used only when there are too many candidates to send out.
+Sets grow by one item per pass. Baskets are packed into blocks of bit rows and the candidates into chunks, and each
+chunk is counted in each block as ANDs of those rows. Both are of bounded size and both stay in Spark, so neither the
+number of baskets, nor that of the sets, nor an item that every basket has decides what one task must hold.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations, groupby, islice
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-Itemset = tuple[int, ...]
+from fleetposture.operators.frames import stack
+from fleetposture.operators.joins import lookup
+from fleetposture.storage import materialize, settle
 
-MAX_ITEMSETS = 500_000
-
-# Further levels are counted in the same pass, on the guess that all candidates are frequent, up to this many in all.
-_CANDIDATES_PER_PASS = 20_000
+CANDIDATES_PER_CHUNK = 2_000
 
 
 def frequent_itemsets(
-    baskets: DataFrame, item_count: int, min_count: int, max_itemsets: int = MAX_ITEMSETS
+    baskets: DataFrame, item_count: int, min_count: int, chunk_size: int = CANDIDATES_PER_CHUNK
 ) -> DataFrame:
     """Every sorted set of two or more ``items`` that ``min_count`` or more baskets hold, with their ``count``.
 
-    ``baskets`` is a stored table whose ``items`` are distinct numbers below ``item_count``.
+    The ``items`` of ``baskets`` are distinct numbers below ``item_count``.
     """
-    found: dict[Itemset, int] = {}
-    level: list[Itemset] = [(item,) for item in range(item_count)]
-    while candidates := list(islice(_extensions(level), max_itemsets + 1)):
-        if len(found) + len(candidates) > max_itemsets:
-            return _by_fp_growth(baskets, min_count)
-        candidates = _with_further_levels(candidates)
-        frequent = _count(baskets, item_count, candidates, min_count)
-        found |= frequent
-        level = sorted(itemset for itemset in frequent if len(itemset) == len(candidates[-1]))
-
-    columns = {"items": pa.array(list(found), pa.list_(pa.int32())), "count": pa.array(found.values(), pa.int64())}
-    return baskets.sparkSession.createDataFrame(pa.table(columns))
-
-
-def _extensions(level: Sequence[Itemset]) -> Iterator[Itemset]:
-    """In order, the sets one item larger whose every subset is in the sorted ``level``."""
-    known = set(level)
-    for _, siblings in groupby(level, key=lambda itemset: itemset[:-1]):
-        for first, second in combinations(siblings, 2):
-            joined = (*first, second[-1])
-            if known.issuperset(combinations(joined, len(first))):
-                yield joined
-
-
-def _with_further_levels(level: list[Itemset]) -> list[Itemset]:
-    candidates = list(level)
-    while level := list(islice(_extensions(level), _CANDIDATES_PER_PASS)):
-        if len(candidates) + len(level) > _CANDIDATES_PER_PASS:
-            break
-        candidates += level
-    return candidates
-
-
-def _count(baskets: DataFrame, item_count: int, candidates: Sequence[Itemset], min_count: int) -> dict[Itemset, int]:
-    # Repeating a set's first item does not change its count, and gives all sets the same width.
-    width = len(candidates[-1])
-    padded = np.array([itemset + itemset[:1] * (width - len(itemset)) for itemset in candidates], dtype=np.int32)
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(padded), dtype=np.int64)
+    spark = baskets.sparkSession
+
+    def mine() -> DataFrame:
+        blocks = materialize(_bit_blocks(baskets, item_count), "basket-bits")
+        levels = [spark.range(item_count).selectExpr("array(int(id)) AS items", "0L AS count")]
+        while True:
+            families = _families(levels[-1])
+            candidates = families.selectExpr("sum(size(lasts) * (size(lasts) - 1L) DIV 2)").first()[0]
+            if not candidates:
+                return stack(levels).where("size(items) > 1")
+            counts = _counted(_extensions(families), math.ceil(candidates / chunk_size), blocks, item_count)
+            levels.append(materialize(counts.where(F.col("count") >= min_count), "itemsets"))
+
+    return settle(spark, "itemsets", mine)
+
+
+def _bit_blocks(baskets: DataFrame, item_count: int) -> DataFrame:
+    """A row per batch of baskets, whose ``bits`` has for every item one bit per basket."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             items = batch.column("items")
             holds = np.zeros((item_count, (len(items) // 64 + 1) * 64), dtype=bool)
             holds[items.flatten().to_numpy(), items.value_parent_indices().to_numpy()] = True
-            bits = np.packbits(holds, axis=1).view(np.uint64)
-            for start in range(0, len(padded), 1024):
-                together = np.bitwise_and.reduce(bits[padded[start : start + 1024]], axis=1)
-                counts[start : start + 1024] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"candidate": seen, "count": counts[seen]})
-
-    partial_counts = baskets.select("items").mapInArrow(count_partition, "candidate bigint, count bigint")
-    totals = partial_counts.groupBy("candidate").sum("count").toDF("candidate", "count")
-    return {candidates[number]: count for number, count in totals.where(f"count >= {min_count}").collect()}
-
-
-def _by_fp_growth(baskets: DataFrame, min_count: int) -> DataFrame:
-    # Half a basket short, so that the miner's own ceiling lands exactly on the whole number that is meant.
-    support = (min_count - 0.5) / max(baskets.count(), min_count)
-    itemsets = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
-    return itemsets.where("size(items) > 1").selectExpr("sort_array(items) AS items", "freq AS count")
+            yield pa.record_batch({"bits": [np.packbits(holds, axis=1).tobytes()]})
+
+    return baskets.select("items").mapInArrow(pack, "bits binary")
+
+
+def _families(level: DataFrame) -> DataFrame:
+    """The sets that differ only in their last item. A family has no more members than there are items."""
+    split = level.selectExpr("slice(items, 1, size(items) - 1) AS stem", "element_at(items, -1) AS last")
+    return split.groupBy("stem").agg(F.sort_array(F.collect_list("last")).alias("lasts"))
+
+
+def _extensions(families: DataFrame) -> DataFrame:
+    """A set can be frequent only if both sets that lack one of its last two items are."""
+    firsts = families.selectExpr("stem", "lasts", "posexplode(lasts) AS (place, first)")
+    pairs = firsts.selectExpr("stem", "first", "explode(slice(lasts, place + 2, size(lasts))) AS second")
+    return pairs.selectExpr("concat(stem, array(first, second)) AS items")
+
+
+def _counted(candidates: DataFrame, chunks: int, blocks: DataFrame, item_count: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, chunk in zip(batch["bits"], batch["sets"]):
+                bits = np.frombuffer(block.as_py(), np.uint64).reshape(item_count, -1)
+                sets = chunk.values.flatten().to_numpy().reshape(len(chunk), -1)
+                counts = np.bitwise_count(np.bitwise_and.reduce(bits[sets], axis=1)).sum(axis=1, dtype=np.int64)
+                yield pa.record_batch({"items": chunk.values, "count": counts}).filter(counts > 0)
+
+    chunked = candidates.groupBy(F.pmod(F.hash("items"), chunks).alias("chunk"))
+    once_per_chunk = blocks.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    work = lookup(once_per_chunk, chunked.agg(F.collect_list("items").alias("sets")), "chunk", "inner")
+    counts = work.mapInArrow(count, "items array<int>, count bigint")
+    return counts.groupBy("items").agg(F.sum("count").alias("count"))

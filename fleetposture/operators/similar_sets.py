@@ -5,7 +5,7 @@ bucketed by MinHash bands (Broder, 1997), and only sets that share a bucket are
 merely related sets fall into is split by prefix filtering (Bayardo et al., 2007), which loses no pair.
 
 A set too large for one row is never gathered. It can resemble only other very large sets, and those few are
-compared token by token.
+compared token by token. Wherever the members of a group are paired, that is done in tiles over many tasks.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.operators.hot_keys import hot_keys
 from fleetposture.operators.joins import drop_matching, keep_matching, lookup
+from fleetposture.operators.tiles import as_side, facing_tiles, opened, tiled
 from fleetposture.storage import materialize
 
 HASHES_PER_BAND = 8
@@ -64,9 +65,8 @@ def _large_sets(members: DataFrame, more_than: int) -> DataFrame | None:
 
 
 def _oversized_pairs(large: DataFrame, threshold: float, tokens_per_row: int) -> DataFrame:
-    left, right = (large.selectExpr("token", f"id AS {side}_id", f"size AS {side}_size") for side in ("left", "right"))
-    oversized = F.greatest("left_size", "right_size") > tokens_per_row
-    met = left.join(right, "token").where((F.col("left_id") < F.col("right_id")) & oversized & _near_in_size(threshold))
+    met = _near_in_size_within(large, "token", "id", threshold)
+    met = met.where(F.greatest("left_size", "right_size") > tokens_per_row)
     overlaps = met.groupBy("left_id", "right_id", "left_size", "right_size").agg(F.count("*").alias("shared"))
     return _similar_enough(overlaps, threshold).select("left_id", "right_id", "shared", "similarity")
 
@@ -83,10 +83,12 @@ def _gathered_pairs(members: DataFrame, threshold: float, min_size: int, miss_ra
         "fingerprint AS left_set", "fingerprint AS right_set", "bigint(size(tokens)) AS shared", "1D AS similarity"
     )
 
+    clones = materialize(tiled(owners.select("fingerprint", "id"), ["fingerprint"], F.col("id")), "tiles")
     pairs = alike.unionByName(equal)
     for side in ("left", "right"):
-        pairs = lookup(pairs, owners.selectExpr(f"fingerprint AS {side}_set", f"id AS {side}"), f"{side}_set", "inner")
-    return pairs.where("left_set <> right_set OR left < right").selectExpr(
+        tiles = as_side(clones, side).withColumnRenamed("fingerprint", f"{side}_set")
+        pairs = lookup(pairs, tiles, f"{side}_set", "inner")
+    return opened(pairs).where("left_set <> right_set OR left < right").selectExpr(
         "least(left, right) AS left_id", "greatest(left, right) AS right_id", "shared", "similarity"
     )
 
@@ -104,13 +106,19 @@ def _candidates(sets: DataFrame, threshold: float, miss_rate: float, crowded: in
         split = in_crowd.join(rarest, "fingerprint").withColumn("bucket", F.xxhash64("bucket", "token")).drop("token")
         entries = entries.where(F.col("occupants") <= crowded).unionByName(split)
 
-    left, right = (
-        entries.selectExpr("bucket", f"fingerprint AS {side}_set", f"size AS {side}_size") for side in ("left", "right")
-    )
-    met = left.join(right, "bucket").where((F.col("left_set") < F.col("right_set")) & _near_in_size(threshold))
+    met = _near_in_size_within(entries.withColumnRenamed("fingerprint", "set"), "bucket", "set", threshold)
     return met.select("left_set", "right_set").distinct()
 
 
+def _near_in_size_within(rows: DataFrame, group: str, name: str, threshold: float) -> DataFrame:
+    """The ``name`` and ``size``, as ``left_`` and ``right_``, of two rows of a group whose sizes allow a match."""
+    tiles = tiled(rows.select(group, name, "size"), [group], F.struct(name, "size"))
+    fields = (f"{side}.{field} AS {side}_{field}" for side in ("left", "right") for field in (name, "size"))
+    pairs = opened(facing_tiles(tiles, tiles, [group])).selectExpr(*fields)
+    near = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
+    return pairs.where((F.col(f"left_{name}") < F.col(f"right_{name}")) & near)
+
+
 def _band_keys(bands: int) -> Column:
     """One bucket key per band for the column ``tokens``. Two sets agree on each MinHash as often as they overlap."""
     salts = np.random.default_rng(0).integers(2**64, size=(bands, HASHES_PER_BAND, 2), dtype=np.uint64) | 1
@@ -147,10 +155,6 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataF
     return _similar_enough(overlaps, threshold).select("left_set", "right_set", "shared", "similarity")
 
 
-def _near_in_size(threshold: float) -> Column:
-    return F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold
-
-
 def _similar_enough(overlaps: DataFrame, threshold: float) -> DataFrame:
     similarity = F.expr("shared / (left_size + right_size - shared)")
     return overlaps.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)

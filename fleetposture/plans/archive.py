@@ -1,42 +1,63 @@
 """Merged records in the shape in which a run stores them: its audit trail, and enough to rebuild its payload."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetposture.functions.identity import DEVICE, USER
-from fleetposture.operators.frames import quoted
-from fleetposture.plans.merging import Merged
-from fleetposture.sources.layout import InventoryTable
+from fleetposture.functions.lists import app_entries, service_entries
+from fleetposture.operators.frames import quoted, stack
+from fleetposture.operators.input_order import top_rows
+from fleetposture.plans.deciding_rows import attach_deciding_rows
+from fleetposture.plans.evidence import PAYLOAD_READINGS
+from fleetposture.sources.layout import SETTINGS_LABELS, InventoryTable
+from fleetposture.storage import materialize
 
-_PARTS = {"device": DEVICE, "user": USER}
+_SIDES = {"device": DEVICE, "user": USER}
+_LISTS = [label for label in PAYLOAD_READINGS if label not in SETTINGS_LABELS]
 
 
-def archive_lines(merged: Merged, key: Sequence[str], registry: Sequence[InventoryTable]) -> DataFrame:
-    """``key``, the id, the ``device``, the ``user`` and the inventory. The user's assigned machine is dropped."""
-    records = merged.records.drop("user__netbios_name0")
-    parts = (_nested(records, part) for part in _PARTS)
-    shaped = records.selectExpr(*key, "resource_id", *parts, *(entry.label for entry in registry), "continued")
-    return replace(merged, records=shaped).lines
+def archive_lines(merged: DataFrame, key: Sequence[str], registry: Sequence[InventoryTable]) -> DataFrame:
+    """``key``, the id, the part, the ``device``, the ``user`` and the inventory. The assigned machine is dropped."""
+    records = merged.drop("user__netbios_name0")
+    sides = (_nested(records, side) for side in _SIDES)
+    return records.selectExpr(*key, "resource_id", "part", "parts", *sides, *(entry.label for entry in registry))
 
 
 def archived_key(lines: DataFrame) -> list[str]:
     return lines.columns[: lines.columns.index("resource_id")]
 
 
-def archived_records(lines: DataFrame) -> DataFrame:
-    """The merged records that ``lines`` were made of. Continuation lines add nothing to a payload."""
+def archived_pairs(lines: DataFrame) -> DataFrame:
+    """One row for each record of ``lines``, with the columns for ``read_evidence``.
+
+    A record in one part is read where it lies. Only the lists of those in several are reduced and gathered again.
+    """
     details = (
-        f"`{part}`.{quoted(name)} AS {quoted(prefix + name)}"
-        for part, prefix in _PARTS.items()
-        for name in lines.schema[part].dataType.names
+        f"`{side}`.{quoted(name)} AS {quoted(prefix + name)}"
+        for side, prefix in _SIDES.items()
+        for name in lines.schema[side].dataType.names
     )
-    return lines.where("continuation_seq IS NULL").selectExpr("*", *details).drop(*_PARTS, "continuation_seq")
-
-
-def _nested(records: DataFrame, part: str) -> str:
-    prefix = _PARTS[part]
+    parts = lines.selectExpr("*", *details).drop(*_SIDES)
+    lists = {"apps": app_entries("installed_software"), "services": service_entries("device_services")}
+    whole = parts.where("parts = 1").withColumns(lists)
+
+    divided = materialize(parts.where("parts > 1"), "parts")
+    present = divided.select(*map(F.isnotnull, _LISTS)).first()
+    if present is None:
+        return whole
+    key = archived_key(lines)
+    once_per_id = top_rows(divided, ["resource_id", "part"], F.struct(*key).asc())
+    inventory = {
+        label: once_per_id.select("resource_id", F.inline(label)) if has_table else None
+        for label, has_table in zip(_LISTS, present)
+    }
+    return stack([whole, attach_deciding_rows(divided.where("part = 1").drop(*_LISTS), key, inventory)])
+
+
+def _nested(records: DataFrame, side: str) -> str:
+    prefix = _SIDES[side]
     names = [name for name in records.columns if name.startswith(prefix)]
     fields = ", ".join(f"{quoted(name)} AS {quoted(name.removeprefix(prefix))}" for name in names)
-    return f"struct({fields}) AS {part}"
+    return f"struct({fields}) AS {side}"

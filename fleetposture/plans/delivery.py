@@ -36,9 +36,9 @@ def push_records(rendered: DataFrame, service: ComplianceService, ledger_path: s
     return ledger.read().drop("digest").join(rendered, "external_id", "left_semi")
 
 
-def summarize_push(outcomes: DataFrame, listed: int = LISTED_FAILURES) -> DataFrame:
+def summarize_push(outcomes: DataFrame, listed: int = LISTED_FAILURES, with_errors: bool = False) -> DataFrame:
     """One row: how many records were sent, accepted and refused, and the first ``listed`` failures by id."""
-    failure = F.struct("external_id", "personnel_id", "alias", "last_status")
+    failure = F.struct(*_IDENTITY, "last_status", *(["error"] if with_errors else []))
     first = outcomes.where("NOT ok").orderBy("external_id").limit(listed).agg(F.sort_array(F.collect_list(failure)))
     return (
         outcomes.selectExpr("count(*) AS total", "count_if(ok) AS pushed", "count_if(NOT ok) AS failed")

@@ -139,6 +139,14 @@ def external_id_repairs(spark: SparkSession, source: Source) -> DataFrame:
 def registry_load(spark: SparkSession, source: Source) -> DataFrame:
     """For each registered table, whether it is loaded, empty or absent for the devices in scope, and its size."""
     plan = SyncPlan.from_reply_log(spark, source).read_once()
+    states = plan.warehouse.despite_lost_tables(lambda: materialize(_table_states(plan), "registry"))
+    for entry in states.where("state = 'empty'").collect():
+        log.warning("Table %s has no rows for the devices in scope", entry.label)
+    return states
+
+
+def _table_states(plan: SyncPlan) -> DataFrame:
+    spark = plan.warehouse.spark
     present = {label: table for label, table in plan.warehouse.inventory().items() if table is not None}
     sizes = (
         stack_labelled(present, "label", "resource_id")
@@ -151,17 +159,13 @@ def registry_load(spark: SparkSession, source: Source) -> DataFrame:
     registry = plan.warehouse.registry
     entries = literal_rows(spark, ({"label": entry.label, "required": entry.required} for entry in registry))
     entries = entries.withColumn("found", F.col("label").isin(*present))
-    states = entries.join(sizes, "label", "left").selectExpr(
+    return entries.join(sizes, "label", "left").selectExpr(
         "label",
         "required",
         "CASE WHEN NOT found THEN 'absent' WHEN row_count IS NULL THEN 'empty' ELSE 'loaded' END AS state",
         "IF(found, coalesce(row_count, 0), NULL) AS row_count",
         "IF(found, coalesce(device_count, 0), NULL) AS device_count",
     )
-    states = materialize(states, "registry")
-    for entry in states.where("state = 'empty'").collect():
-        log.warning("Table %s has no rows for the devices in scope", entry.label)
-    return states
 
 
 def device_exclusion_reasons(spark: SparkSession, source: Source) -> DataFrame:

@@ -18,25 +18,16 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetposture.functions.lists import app_entries, service_entries
 from fleetposture.functions.readings import is_firewall_service
 from fleetposture.functions.text import contains_word, or_empty
 from fleetposture.operators.frames import stack
-from fleetposture.operators.input_order import (
-    entries,
-    first_sightings,
-    first_value,
-    last_rows,
-    last_value,
-    top_rows,
-    values_in_order,
-)
+from fleetposture.operators.input_order import entries, first_sightings, first_value, last_value, values_in_order
 from fleetposture.operators.joins import keep_groups, lookup
 from fleetposture.plans.scope import all_devices
 from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.sources import Warehouse
 from fleetposture.sources.cleaning import no_rows
-from fleetposture.sources.layout import INVENTORY_TABLES, STANDARD_COLUMNS, InventoryTable
+from fleetposture.sources.layout import INVENTORY_TABLES, STANDARD_COLUMNS
 from fleetposture.sources.scans import installations
 
 Inventory = Mapping[str, DataFrame | None]
@@ -74,41 +65,21 @@ def tables_of(controls: Iterable[str]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(label for control in controls for label in _TABLES_OF_CONTROL[control]))
 
 
-def payload_inventory(warehouse: Warehouse, labels: Iterable[str] = tuple(PAYLOAD_READINGS)) -> Inventory:
-    """Only the columns that a payload is made of. Spark cannot prune them once they are gathered into lists."""
-    return {
-        label: None if table is None else table.selectExpr("resource_id", "row_seq", *PAYLOAD_READINGS[label])
-        for label, table in warehouse.inventory(labels).items()
-    }
-
-
-def deciding_rows(entry: InventoryTable, table: DataFrame) -> DataFrame:
-    """A part of ``table`` that gives the same payload as all of it, whatever the policy."""
-    if entry.label in ("installed_software", "antivirus_product"):
-        return top_rows(table, ["resource_id", *PAYLOAD_READINGS[entry.label]], F.asc("row_seq"))
-    if not entry.many:
-        return last_rows(table, "resource_id")
-    return table if entry.label in PAYLOAD_READINGS else table.limit(0)
+def read_evidence(pairs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add their evidence to ``pairs`` that have the lists ``apps``, ``antivirus_product`` and ``services``.
 
-
-def read_evidence(merged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add to merged records their evidence, and the two lists of the payload: ``apps`` and ``services``."""
-    listed = merged.withColumns({
-        "apps": app_entries("installed_software"),
-        "services": service_entries("device_services"),
-        "security_software": F.filter(
-            F.array_distinct("installed_software.product_name_0"), lambda name: contains_word(name, policy.signatures)
-        ),
-    })
+    ``services`` comes as null if the site has no such table, and leaves as an empty list.
+    """
+    security_software = F.filter("apps.name", lambda name: contains_word(name, policy.signatures))
+    listed = pairs.withColumn("security_software", F.array_distinct(security_software))
     firewall = F.get(F.filter("services", lambda service: is_firewall_service(service["name"])), 0)
     registered = F.array_distinct(F.transform("antivirus_product.display_name0", or_empty))
     return listed.withColumns({
         "has_apps": F.size("apps") > 0,
-        **_security_software_by_kind(policy),
+        **security_software_by_kind(policy),
         "registered_antivirus": F.coalesce(registered, F.array()),
-        "firewall_status": F.when(
-            F.isnotnull("device_services"), F.coalesce(firewall["status"], F.lit(NO_FIREWALL_SERVICE))
-        ),
+        "firewall_status": F.when(F.isnotnull("services"), F.coalesce(firewall["status"], F.lit(NO_FIREWALL_SERVICE))),
+        "services": F.coalesce("services", F.array()),
     })
 
 
@@ -145,7 +116,7 @@ def device_evidence(
     evidence = stack(sources).where("resource_id IS NOT NULL").groupBy("resource_id").agg(*gathered)
     if scope is not None:
         evidence = keep_groups(evidence, scope.select("resource_id").distinct())
-    return evidence.withColumns(_security_software_by_kind(policy)) if "installed_software" in tables else evidence
+    return evidence.withColumns(security_software_by_kind(policy)) if "installed_software" in tables else evidence
 
 
 def attach_evidence(
@@ -173,7 +144,7 @@ def devices_with_evidence(warehouse: Warehouse, control: str) -> DataFrame:
     return attach_evidence(all_devices(warehouse), inventory, warehouse.policy.limited_to([control]))
 
 
-def _security_software_by_kind(policy: Policy) -> dict[str, Column]:
+def security_software_by_kind(policy: Policy) -> dict[str, Column]:
     def bearing(signatures: tuple[str, ...]) -> Column:
         return F.filter("security_software", lambda name: contains_word(name, signatures))
 

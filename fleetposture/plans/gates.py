@@ -4,6 +4,8 @@ The service upserts on the external id. A record without one would pile up run a
 same one would overwrite each other, so neither may be sent.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,16 +30,18 @@ def own_fault(personnel_id: str, external_id: str, has_apps: Column) -> Column:
     )
 
 
-def gate(records: DataFrame, personnel_id: str, external_id: str, has_apps: Column) -> DataFrame:
+def gate(
+    records: DataFrame, personnel_id: str, external_id: str, has_apps: Column, within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``rejection_reason``, null for a valid record. ``records`` is read twice, so it should be stored.
 
-    Among otherwise sound records, all that share an id are rejected. Ids are counted by aggregation rather than
-    in a window, because one cloned serial can be on a large part of the fleet.
+    Among otherwise sound records, all that share an id and the columns ``within`` are rejected. Ids are counted by
+    aggregation rather than in a window, because one cloned serial can be on a large part of the fleet.
     """
     judged = records.withColumn("rejection_reason", own_fault(personnel_id, external_id, has_apps))
-    holders = valid(judged).groupBy(external_id).agg(F.count("*").alias("_holders")).where("_holders > 1")
+    holders = valid(judged).groupBy(external_id, *within).agg(F.count("*").alias("_holders")).where("_holders > 1")
     reason = F.coalesce("rejection_reason", F.when(F.isnotnull("_holders"), SHARED_ID))
-    return lookup(judged, holders, external_id).withColumn("rejection_reason", reason).drop("_holders")
+    return lookup(judged, holders, [external_id, *within]).withColumn("rejection_reason", reason).drop("_holders")
 
 
 def valid(gated: DataFrame) -> DataFrame:

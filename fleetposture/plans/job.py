@@ -1,21 +1,26 @@
 """The sync as a job: write the merged, payload and rejected records, then deliver the valid ones."""
 
+import copy
 import logging
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetposture import storage
 from fleetposture.concurrency import side_by_side
-from fleetposture.errors import NothingToSync, OutputExists
+from fleetposture.errors import NothingToSync, OutputExists, UnknownRun
+from fleetposture.plans.archive import archived_pairs
+from fleetposture.plans.deciding_rows import DecidingRows
 from fleetposture.plans.delivery import push_records, summarize_push
 from fleetposture.plans.diagnostics import antivirus_states, most_common_states, stage_counts
 from fleetposture.plans.gates import gate, rejected, valid
-from fleetposture.plans.payload import RECORD_FIELDS, as_records, render, whole_records
+from fleetposture.plans.payload import RECORD_FIELDS, RECORD_SCHEMA, as_records, render, whole_json, whole_records
+from fleetposture.plans.run_log import RunLog
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.remote.service import ComplianceService
-from fleetposture.sinks.datasets import is_complete, read_dataset, utc_stamp, write_dataset
+from fleetposture.sinks.datasets import is_complete, read_dataset, utc_stamp, write_dataset, write_json_lines
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +48,11 @@ class SyncOutputs:
         stem = f"{folder}/devices_{stamp or utc_stamp()}{'_test' if test_mode else ''}"
         return cls(f"{stem}_raw.json", f"{stem}_payload.json", f"{stem}_rejected.json", f"{stem}_deliveries")
 
+    @property
+    def log(self) -> str:
+        """The folder of the run's ``RunLog``, beside its payload."""
+        return f"{self.payload.removesuffix('_payload.json')}_log"
+
 
 @dataclass(frozen=True)
 class SyncReport:
@@ -62,114 +72,143 @@ def run_sync(
     dry_run: bool = False,
     resume: bool = False,
     allow_empty: bool = False,
+    context: Column | None = None,
 ) -> SyncReport:
     """Run ``plan`` to its end. On a ``dry_run`` or without a ``service``, only the delivery is skipped.
 
-    With ``resume``, a run that had finished its files before it stopped reads those instead of the sources, and
-    sends the records that are not known to have been accepted. The service upserts, so one that had arrived after
-    all is not doubled. Unless ``allow_empty``, a run without users or records fails before it writes anything.
+    With ``resume``, a run that stopped anywhere goes on under the options that it was started with. It keeps the files
+    that it had finished, builds the others from those, and sends the records that are not known to have been accepted.
+    The service upserts, so one that had arrived after all is not doubled. Unless ``allow_empty``, a run without users
+    or records fails before it writes anything. ``context`` is an expression over a record's key and outline that goes
+    to the transport with its request.
     """
-    if resume and all(is_complete(plan.warehouse.spark, path) for path in (outputs.merged, outputs.payload)):
-        report = _reopen(plan, outputs)
-    else:
-        report = write_outputs(plan, outputs, allow_empty=allow_empty)
-
+    report = (_finish_outputs if resume else write_outputs)(plan, outputs, allow_empty=allow_empty)
     if dry_run or service is None:
         why = "Dry run" if dry_run else "No compliance service is set"
         log.info("%s: %d records would be sent", why, report.counts["records_valid"])
         return report
-    return replace(report, delivery=deliver(report.records, outputs, service))
+    records = report.records if context is None else report.records.withColumn("context", context)
+    return replace(report, delivery=deliver(records, outputs, service))
 
 
 def write_outputs(plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool = False) -> SyncReport:
-    """Build and write the records of ``plan``, and report on them."""
+    """Build and write the records of ``plan``, and report on them. Of its scratch tables only the records stay."""
     spark = plan.warehouse.spark
     for path in (outputs.merged, outputs.payload, outputs.rejected):
         if storage.exists(spark, path):
             raise OutputExists(f"{path} already exists")
 
     # A missing table should stop the run now rather than after hours of personnel lookups.
-    side_by_side(spark, lambda: plan.users, lambda: plan.devices, lambda: plan.inventory)
-    pairs = plan.gated_pairs
-    if not allow_empty and pairs.isEmpty():
-        if plan.active_users.isEmpty():
-            raise NothingToSync("No users remain: check the user source and the personnel service")
-        raise NothingToSync("No records result: check that user and machine names agree with the devices table")
+    side_by_side(spark, lambda: plan.read_once().users, lambda: plan.devices, plan.warehouse.inventory)
+    kept = storage.scratch_folder(spark, "records")
+    with storage.scratch_scope(spark):
+        # The stages that are stored from here on end with the scope, so the caller's plan must not remember them.
+        own_plan = copy.copy(plan)
+        report = plan.warehouse.despite_lost_tables(lambda: _read_sources(own_plan, outputs, kept, allow_empty))
+    _write_from_rendered(report.records, outputs)
 
-    def common_states() -> list[Row]:
-        has_table = plan.inventory.get("antivirus_product") is not None
-        return most_common_states(antivirus_states(plan)).collect() if has_table else []
-
-    records, counts, states = side_by_side(
-        spark,
-        lambda: _write_records(plan, pairs, outputs),
-        lambda: dict(stage_counts(plan, pairs).collect()),
-        common_states,
-    )
     log.info("Wrote merged records to %s and the payload to %s", outputs.merged, outputs.payload)
-    log.info("Counts per stage: %s", counts)
-    for state in states:
+    log.info("Counts per stage: %s", report.counts)
+    for state in report.antivirus_states:
         log.info("Antivirus %(display_name)r in state %(product_state)s (%(decoded)s): %(row_count)d", state.asDict())
-    return SyncReport(records, counts, states)
+    return report
 
 
-def write_payload(records: DataFrame, path: str, compression: str | None = None) -> int:
-    return write_dataset(records.selectExpr(*RECORD_FIELDS), path, compression=compression)
+def write_payload(records: DataFrame, path: str) -> int:
+    return write_dataset(records.selectExpr(*RECORD_FIELDS), path)
 
 
-def quarantine(gated: DataFrame, path: str, compression: str | None = None) -> dict[str, int]:
-    """Write the rejected records whole, if there are any, and return their number per reason."""
-    refused = rejected(gated)
+def quarantine(rendered: DataFrame, path: str, compression: str | None = None) -> dict[str, int]:
+    """Write the rejected records whole and with their reason, if there are any, and return their number per reason."""
+    refused = rejected(rendered)
     reasons = dict(refused.groupBy("rejection_reason").count().collect())
     if reasons:
-        write_dataset(refused, path, compression=compression)
+        write_json_lines(refused.select(whole_json(refused)), path, whole_records(refused).schema, compression)
         log.warning("Rejected records were written to %s: %s", path, reasons)
     return reasons
 
 
 def deliver(rendered: DataFrame, outputs: SyncOutputs, service: ComplianceService) -> Row:
     """Send the valid records and return the summary. Refused records are reported but do not fail the run."""
-    outcomes = push_records(valid(rendered), service, outputs.deliveries)
-    summary = summarize_push(outcomes).first()
+    spark = rendered.sparkSession
+    with storage.scratch_scope(spark):
+        outcomes = push_records(valid(rendered), service, outputs.deliveries)
+    summary, _ = side_by_side(
+        spark,
+        summarize_push(outcomes, with_errors=True).first,
+        lambda: RunLog(spark, outputs.log).note_delivery(outcomes),
+    )
     log.info("The service holds %d of %d valid records", summary.pushed, summary.total)
     for failure in summary.failures:
         log.warning("Not delivered: %s", failure.asDict())
     if summary.more_failures:
-        log.warning("%d more failures are listed under %s", summary.more_failures, outputs.deliveries)
+        log.warning("%d more failures are listed under %s", summary.more_failures, outputs.log)
     return summary
 
 
-def _write_records(plan: SyncPlan, pairs: DataFrame, outputs: SyncOutputs) -> DataFrame:
-    """The inventory is gathered and judged once, for the three outputs and the rendered records together."""
-    merged = plan.merged(pairs)
-    features = plan.features(merged)
-    with storage.cached(features):
-        records, archive = as_records(features, plan.record_key), plan.archived(replace(merged, records=features))
-        rendered, *_ = side_by_side(
-            plan.warehouse.spark,
-            lambda: render(records, plan.record_key),
-            lambda: write_dataset(archive, outputs.merged, compression=outputs.compression),
-            lambda: write_payload(records, outputs.payload, outputs.compression),
-            lambda: quarantine(records, outputs.rejected, outputs.compression),
-            lambda: _warn_of_empty_tables(plan, features),
+def _read_sources(plan: SyncPlan, outputs: SyncOutputs, kept: str, allow_empty: bool) -> SyncReport:
+    """All work on the sources. The inventory is read once for the records, gates and counts, and once to archive it."""
+    spark, inventory, scope = plan.warehouse.spark, plan.warehouse.inventory(), plan.scoped_devices
+
+    def common_states() -> list[Row]:
+        has_table = inventory.get("antivirus_product") is not None
+        return most_common_states(antivirus_states(plan)).collect() if has_table else []
+
+    pairs, deciding, states = side_by_side(
+        spark, lambda: plan.stored_pairs, lambda: DecidingRows.of(inventory, scope).stored(), common_states
+    )
+    if not allow_empty and pairs.isEmpty():
+        if plan.active_users.isEmpty():
+            raise NothingToSync("No users remain: check the user source and the personnel service")
+        raise NothingToSync("No records result: check that user and machine names agree with the devices table")
+
+    def render_and_count() -> list:
+        gated = plan.gated_by(deciding)
+        return side_by_side(
+            spark,
+            lambda: render(plan.records(gated, deciding), plan.record_key, under=kept),
+            lambda: dict(stage_counts(plan, gated).collect()),
         )
-    return rendered
+
+    run_log = RunLog(spark, outputs.log)
+    run_log.start(plan.options)
+    (records, counts), *_ = side_by_side(
+        spark,
+        render_and_count,
+        lambda: write_dataset(plan.archive(deciding.census), outputs.merged, compression=outputs.compression),
+        lambda: run_log.note_sources(plan, deciding),
+    )
+    return SyncReport(records, counts, states)
 
 
-def _warn_of_empty_tables(plan: SyncPlan, merged_records: DataFrame) -> None:
-    present = (entry for entry in plan.warehouse.registry if plan.inventory[entry.label] is not None)
-    has_rows = {entry.label: F.size(entry.label) > 0 if entry.many else F.isnotnull(entry.label) for entry in present}
-    covered = merged_records.agg(*map(F.count_if, has_rows.values())).first()
-    for label, records in zip(has_rows, covered):
-        if not records:
-            log.warning("Table %s has no rows for any paired device", label)
+def _write_from_rendered(rendered: DataFrame, outputs: SyncOutputs) -> None:
+    """Write whichever of the payload and the rejected records is not there yet. No record is rendered again."""
+    spark, compression = rendered.sparkSession, outputs.compression
+    schema = StructType.fromDDL(RECORD_SCHEMA)
+    writers = {
+        outputs.payload: lambda: write_json_lines(rendered.select("body"), outputs.payload, schema, compression),
+        outputs.rejected: lambda: quarantine(rendered, outputs.rejected, compression),
+    }
+    side_by_side(spark, *(write for path, write in writers.items() if not is_complete(spark, path)))
 
 
-def _reopen(plan: SyncPlan, outputs: SyncOutputs) -> SyncReport:
+def _finish_outputs(plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool) -> SyncReport:
+    """The archive is finished first. Once it is there the sources, which may have moved on, are not read again."""
     spark = plan.warehouse.spark
-    log.info("Resuming from %s", outputs.payload)
-    rendered = render(read_dataset(spark, outputs.payload))
+    options = RunLog(spark, outputs.log).options()
+    if options is None:
+        raise UnknownRun(f"There is no run to resume: {outputs.log} does not exist")
+    plan = replace(plan, options=options)
+    if not is_complete(spark, outputs.merged):
+        return write_outputs(plan, outputs, allow_empty=allow_empty)
+
+    if is_complete(spark, outputs.payload):
+        log.info("Resuming from %s", outputs.payload)
+        rendered = render(read_dataset(spark, outputs.payload))
+    else:
+        log.info("Resuming from %s", outputs.merged)
+        lines = read_dataset(spark, outputs.merged)
+        rendered = render(as_records(plan.judged(archived_pairs(lines))))
     gated = gate(rendered, "personnel_id", "external_id", F.col("app_count") > 0)
-    if not is_complete(spark, outputs.rejected):
-        quarantine(whole_records(gated), outputs.rejected, outputs.compression)
+    _write_from_rendered(gated, outputs)
     return SyncReport(gated, {"records_valid": valid(gated).count()})

@@ -1,8 +1,11 @@
 """Pairing users with devices.
 
-A pair has the columns of its user and of its device, and ``matched_by``.
+A pair has the columns of its user and of its device, and ``matched_by``. Several syncs can be paired at once:
+``within`` then names the columns that users and devices both have to tell them apart.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,23 +24,24 @@ def device_account() -> dict[str, Column]:
     return account("device__user_name0", "device__user_domain0")
 
 
-def pair_by_machine_name(users: DataFrame, devices: DataFrame) -> DataFrame:
+def pair_by_machine_name(users: DataFrame, devices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each user with the last device that has exactly the name of their assigned machine."""
-    newest = top_rows(devices, "device_name", F.desc("device_seq"))
-    return lookup(_with_machine(users), newest, "device_name", "inner").withColumn("matched_by", F.lit("machine_name"))
+    name = ["device_name", *within]
+    newest = top_rows(devices, name, F.desc("device_seq"))
+    return lookup(_with_machine(users), newest, name, "inner").withColumn("matched_by", F.lit("machine_name"))
 
 
-def pair_by_account(users: DataFrame, devices: DataFrame) -> DataFrame:
+def pair_by_account(users: DataFrame, devices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each user with every device on which their account was the last to log on."""
     logons = devices.withColumns(device_account())
-    pairs = salted_join(users.withColumns(user_account()), logons, ACCOUNT, spread_by="device_seq")
+    pairs = salted_join(users.withColumns(user_account()), logons, [*ACCOUNT, *within], spread_by="device_seq")
     return pairs.drop(*ACCOUNT).withColumn("matched_by", F.lit("account"))
 
 
-def pair_users(users: DataFrame, devices: DataFrame) -> DataFrame:
+def pair_users(users: DataFrame, devices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """A user whose assigned machine is found gets only that device; all others get the devices of their account."""
-    without_machine = drop_matching(_with_machine(users), devices, "device_name").drop("device_name")
-    return pair_by_machine_name(users, devices).unionByName(pair_by_account(without_machine, devices))
+    without_machine = drop_matching(_with_machine(users), devices, ["device_name", *within]).drop("device_name")
+    return pair_by_machine_name(users, devices, within).unionByName(pair_by_account(without_machine, devices, within))
 
 
 def machine_key() -> Column:

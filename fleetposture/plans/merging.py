@@ -1,43 +1,34 @@
-"""Merged records: each user-device pair with the device's inventory rows, as they were read.
+"""Merged records: each user-device pair with all of the device's inventory rows, as they were read.
 
 A settings table appears as its last row or null, any other table as the list of its rows in input order, and a table
-that the site does not have as null. All tables travel in one shuffle, which the join to the pairs then reuses.
+that the site does not have as null.
 
-A pool of machines that report under one id can have more rows than fit a record, so ids are counted first and the
-hot ones leave before that shuffle. Their records are marked ``continued`` and hold only the rows that decide the
-payload. Each of their rows follows on a line of its own, with the ``resource_id`` and its ``continuation_seq``.
+A pool of machines that report under one id can have more rows than fit a line, so every record comes in ``parts``.
+Each has the whole key and the settings, and ``part`` n holds the n-th ``ROWS_PER_PART`` rows of each list. The parts'
+lists, put end to end, are exactly the input; that of part 1 is empty only if the device has no rows.
 """
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetposture.operators.frames import quoted, stack
-from fleetposture.operators.joins import keep_groups, lookup, with_salt
-from fleetposture.plans.evidence import Inventory, deciding_rows
+from fleetposture.operators.frames import quoted, stack, stack_labelled
+from fleetposture.operators.input_order import last_rows
+from fleetposture.operators.joins import drop_matching, keep_matching, lookup
+from fleetposture.operators.sequences import with_position
+from fleetposture.plans.evidence import Inventory
+from fleetposture.plans.gathering import absent_field, join_gathered
 from fleetposture.sources.layout import REGISTRY, InventoryTable
 from fleetposture.storage import materialize
 
-ROWS_PER_RECORD = 20_000
+ROWS_PER_PART = 10_000
 
-_Tables = Mapping[InventoryTable, DataFrame]
-
-
-@dataclass(frozen=True)
-class Merged:
-    """The merged ``records``, and the ``continuation`` lines of their hot ids if there are any."""
-
-    records: DataFrame
-    continuation: DataFrame | None = None
+# A long list is numbered within spans of this many source rows, which bounds what one task sorts.
+_ROWS_PER_SPAN = 1_000_000
 
-    @property
-    def lines(self) -> DataFrame:
-        """Both in one table, in which a record has no ``continuation_seq``."""
-        records = self.records.withColumn("continuation_seq", F.lit(None).cast("bigint"))
-        return records if self.continuation is None else stack([records, self.continuation])
+_Tables = Mapping[InventoryTable, DataFrame]
 
 
 def merge_inventory(
@@ -45,82 +36,68 @@ def merge_inventory(
     key: Sequence[str],
     inventory: Inventory,
     registry: Sequence[InventoryTable] = REGISTRY,
-    rows_per_record: int = ROWS_PER_RECORD,
-) -> Merged:
-    """Add to the stored ``rows``, which ``key`` tells apart, a field for each table of ``inventory``."""
-    tables = _present(inventory, registry)
-    fields = [*map(quoted, rows.columns), *_fields(inventory, registry)]
-    ids = _census(rows, tables, rows_per_record)
-    hot_ids = materialize(ids.where("hot"), "hot-ids")
-    listed_hot_ids, listed_cold_ids = hot_ids.where("listed"), ids.where("NOT hot").select("resource_id")
-
-    def cold(table: DataFrame) -> DataFrame:
-        return lookup(table, hot_ids, "resource_id", "left_anti")
-
-    def hot(table: DataFrame) -> DataFrame:
-        return lookup(table, listed_hot_ids, "resource_id", "left_semi")
-
-    def complete(records: DataFrame) -> DataFrame:
-        entries = cold(_stacked(tables)).join(listed_cold_ids, "resource_id")
-        lists = keep_groups(_gathered(entries, tables, "resource_id"), listed_cold_ids)
-        return _join_in_place(records, key, lists).selectExpr(*fields, "false AS continued")
-
-    if listed_hot_ids.isEmpty():
-        return Merged(complete(rows))
-
-    hot_tables = {entry: hot(table) for entry, table in tables.items()}
-    abridged = _with_deciding_rows(hot(rows), key, hot_tables).selectExpr(*fields, "true AS continued")
-    return Merged(complete(cold(rows)).unionByName(abridged), _continuation_lines(hot_tables))
-
-
-def attach_deciding_rows(rows: DataFrame, key: Sequence[str], inventory: Inventory) -> DataFrame:
-    """Like ``merge_inventory``, with only the inventory rows that bear on the payload, for ids of any size."""
-    joined = _with_deciding_rows(rows, key, _present(inventory, REGISTRY))
-    return joined.selectExpr(*map(quoted, rows.columns), *_fields(inventory, REGISTRY))
-
-
-def _join_in_place(rows: DataFrame, key: Sequence[str], lists: DataFrame) -> DataFrame:
-    """``rows`` come to the lists, which stay where they were gathered. Rows without an id are spread by ``key``."""
-    same_device = F.isnotnull("resource_id") & (F.coalesce("resource_id", F.xxhash64(*key)) == F.col("_id"))
-    return rows.join(_never_broadcast(lists.withColumnRenamed("resource_id", "_id")), same_device, "left")
-
-
-def _with_deciding_rows(rows: DataFrame, key: Sequence[str], tables: _Tables) -> DataFrame:
-    """An id's inventory is thinned out first, and then gathered once for each salt that its ``rows`` have."""
-    salted = with_salt(rows, *key)
-    thinned = _stacked({entry: deciding_rows(entry, table) for entry, table in tables.items()})
-    copies = lookup(thinned, salted.select("resource_id", "_salt").distinct(), "resource_id", "inner")
-    lists = _gathered(copies, tables, "resource_id", "_salt")
-    return salted.join(_never_broadcast(lists), ["resource_id", "_salt"], "left")
-
-
-def _continuation_lines(tables: _Tables) -> DataFrame | None:
-    """Nothing is grouped, so not even the copies of one row can pile up in a task."""
-    listed = {entry: table for entry, table in tables.items() if entry.many}
-    lists = (f"array_compact(array({entry.label})) AS {entry.label}" for entry in listed)
-    return _stacked(listed).selectExpr("resource_id", "row_seq AS continuation_seq", *lists) if listed else None
-
-
-def _present(inventory: Inventory, registry: Sequence[InventoryTable]) -> _Tables:
-    found = ((entry, inventory.get(entry.label)) for entry in registry)
-    return {entry: table.where("resource_id IS NOT NULL") for entry, table in found if table is not None}
+    *,
+    census: DataFrame | None = None,
+    rows_per_part: int = ROWS_PER_PART,
+) -> DataFrame:
+    """The stored ``rows``, which ``key`` tells apart, with ``part``, ``parts`` and a field per table of ``inventory``.
+
+    A ``census`` (``resource_id``, ``label``, ``row_count``) that the caller has at hand saves counting the tables.
+    """
+    entries = [entry for entry in registry if entry.label in inventory]
+    tables = {entry: inventory[entry.label] for entry in entries if inventory[entry.label] is not None}
+    gathered = [_gathered(entry) for entry in tables]
+    long_ids = _ids_with_several_parts(rows, tables, census, rows_per_part)
+    if long_ids is None:
+        joined = join_gathered(rows, key, keep_matching(_stacked(tables), rows, "resource_id"), gathered)
+        joined = joined.withColumns({"part": F.lit(1), "parts": F.lit(1)})
+    else:
+        # Lists that fit their first part need no numbering.
+        short = keep_matching(_stacked(tables), drop_matching(rows, long_ids, "resource_id"), "resource_id")
+        dealt = stack([short.withColumn("part", F.lit(1)), _dealt_to_parts(tables, long_ids, rows_per_part)])
+        counted = lookup(rows, long_ids, "resource_id").fillna({"parts": 1})
+        parts = counted.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+        joined = join_gathered(parts, key, dealt, gathered, also_on=["part"])
+    fields = ((_field(entry) if entry in tables else absent_field(entry)).alias(entry.label) for entry in entries)
+    return joined.select(*map(quoted, rows.columns), "part", "parts", *fields)
+
+
+def _ids_with_several_parts(
+    rows: DataFrame, tables: _Tables, census: DataFrame | None, rows_per_part: int
+) -> DataFrame | None:
+    """Those ids of ``rows`` with their number of ``parts`` as a stored table, or ``None`` if there are none."""
+    lists = {entry.label: table for entry, table in tables.items() if entry.many}
+    if not lists:
+        return None
+    if census is None:
+        reports = stack_labelled(lists, "label", "resource_id")
+        census = reports.groupBy("resource_id", "label").agg(F.count("*").alias("row_count"))
+    long_lists = census.where(F.col("label").isin(*lists) & (F.col("row_count") > rows_per_part))
+    parts = F.ceil(F.max("row_count") / rows_per_part).cast("int").alias("parts")
+    ids = materialize(keep_matching(long_lists, rows, "resource_id").groupBy("resource_id").agg(parts), "long-ids")
+    return None if ids.isEmpty() else ids
+
+
+def _dealt_to_parts(tables: _Tables, long_ids: DataFrame, rows_per_part: int) -> DataFrame:
+    """The entries of ``long_ids``, each with the ``part`` that it goes to. The sources are read once for this."""
+    entries = materialize(lookup(_stacked(tables), long_ids, "resource_id", "inner"), "long-lists")
+    in_list = F.col("_label").isin([entry.label for entry in tables if entry.many])
+    span = F.expr(f"row_seq DIV {_ROWS_PER_SPAN}")
+    numbered = with_position(entries.where(in_list), ["resource_id", "_label"], ["row_seq"], span)
+    settings = last_rows(entries.where(~in_list).withColumn("_table", F.struct("resource_id", "_label")), "_table")
+    return stack([
+        numbered.withColumn("part", F.ceil(F.col("position") / rows_per_part).cast("int")),
+        settings.withColumn("part", F.explode(F.sequence(F.lit(1), "parts"))),
+    ]).select("resource_id", "part", *(entry.label for entry in tables))
+
+
+def _gathered(entry: InventoryTable) -> Column:
+    """Entries start with their ``row_seq``, so they sort in input order and the greatest is the last."""
+    return (F.sort_array(F.collect_list(entry.label)) if entry.many else F.max(entry.label)).alias(entry.label)
 
 
-def _census(rows: DataFrame, tables: _Tables, hot_above: int) -> DataFrame:
-    """The ids that are ``listed`` in ``rows`` or ``hot``, which counts their occurrences there and in ``tables``."""
-    reported = (table.selectExpr("resource_id", "false AS listed") for table in tables.values())
-    occurrences = stack([rows.selectExpr("resource_id", "true AS listed").dropna(), *reported])
-    facts = ((F.count("*") > hot_above).alias("hot"), F.bool_or("listed").alias("listed"))
-    return materialize(occurrences.groupBy("resource_id").agg(*facts).where("hot OR listed"), "ids")
-
-
-def _gathered(entries: DataFrame, tables: _Tables, *group: str) -> DataFrame:
-    """Entries start with their ``row_seq``, so they sort in input order and the greatest is the last."""
-    fields = (
-        F.expr(f"sort_array(collect_list({entry.label}))" if entry.many else f"max({entry.label})").alias(entry.label)
-        for entry in tables
-    )
-    return entries.groupBy(*group).agg(*fields)
+def _field(entry: InventoryTable) -> Column:
+    return F.coalesce(entry.label, F.array()) if entry.many else F.col(entry.label)
 
 
 def _stacked(tables: _Tables) -> DataFrame:
@@ -135,20 +112,5 @@ def _as_entries(label: str, table: DataFrame) -> DataFrame:
         for name, kind in table.dtypes
         if name not in ("resource_id", "row_seq")
     )
-    return table.selectExpr("resource_id", "row_seq", f"struct({', '.join(('row_seq', *content))}) AS {label}")
-
-
-def _never_broadcast(lists: DataFrame) -> DataFrame:
-    """The planner's size estimate does not see the length of a list."""
-    return lists.hint("merge")
-
-
-def _fields(inventory: Inventory, registry: Sequence[InventoryTable]) -> list[str]:
-    def value(entry: InventoryTable) -> str:
-        if inventory[entry.label] is not None:
-            return f"coalesce({entry.label}, array())" if entry.many else entry.label
-        columns = (f"{name}: {kind}" for name, kind in entry.columns.items() if name != "resource_id")
-        row = f"struct<row_seq: bigint, {', '.join(columns)}>"
-        return f"CAST(NULL AS array<{row}>)" if entry.many else f"CAST(NULL AS {row})"
-
-    return [f"{value(entry)} AS {entry.label}" for entry in registry if entry.label in inventory]
+    entry = f"struct({', '.join(('row_seq', *content))}) AS {label}"
+    return table.selectExpr("resource_id", "row_seq", f"'{label}' AS _label", entry)

@@ -71,9 +71,9 @@ def with_features(pairs: DataFrame, controls: Iterable[str] = CONTROLS) -> DataF
     return pairs.select("*", *named(identity), *signals)
 
 
-def record_features(merged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add to merged records everything that their payload is made of, as flat columns. Nothing is shuffled."""
-    return with_features(read_evidence(merged, policy))
+def record_features(pairs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add to pairs that carry their lists all that a payload is made of, as flat columns. Nothing is shuffled."""
+    return with_features(read_evidence(pairs, policy))
 
 
 def force_passing(features: DataFrame) -> DataFrame:
@@ -112,19 +112,28 @@ def record_json() -> Column:
     return F.expr(f"to_json(struct({', '.join(RECORD_FIELDS)}), map('ignoreNullFields', 'false'))")
 
 
-def render(records: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+def render(records: DataFrame, key: Sequence[str] = (), under: str | None = None) -> DataFrame:
     """A stored table of each record's ``key``, outline and verdict, with the record itself as JSON ``body``.
 
     A delivery can take hours, and works from this table so that no retry goes back to the sources.
     """
     summary = (*key, *outline("personnel_id", "external_id", "alias"), *_verdict(records))
-    return materialize(records.withColumn("body", record_json()).selectExpr(*summary, "body"), "records", **_LONG_TEXTS)
+    rendered = records.withColumn("body", record_json()).selectExpr(*summary, "body")
+    return materialize(rendered, "records", under=under, **_LONG_TEXTS)
 
 
-def whole_records(rendered: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """The records that ``render`` was given."""
+def whole_records(rendered: DataFrame) -> DataFrame:
+    """The records that ``render`` was given, with their key and verdict."""
     parsed = rendered.withColumn("record", F.from_json("body", RECORD_SCHEMA, {"mode": "FAILFAST"}))
-    return parsed.selectExpr(*key, "record.*", *_verdict(rendered))
+    return parsed.selectExpr(*_key(rendered), "record.*", *_verdict(rendered))
+
+
+def whole_json(rendered: DataFrame) -> Column:
+    """The ``whole_records`` as JSON, put together from the ``body`` without parsing it."""
+    key, verdict = (F.to_json(F.struct(*names)) if names else None for names in (_key(rendered), _verdict(rendered)))
+    objects = (text for text in (key, F.col("body"), verdict) if text is not None)
+    members = F.concat_ws(",", *(F.substring(text, 2, F.length(text) - 2) for text in objects))
+    return F.concat(F.lit("{"), members, F.lit("}"))
 
 
 def outline(*identity: str) -> list[str]:
@@ -133,5 +142,9 @@ def outline(*identity: str) -> list[str]:
     return [*(f"{_FIELD_OF_FEATURE[name]} AS {name}" for name in features), "bigint(size(appList)) AS app_count"]
 
 
+def _key(rendered: DataFrame) -> list[str]:
+    return rendered.columns[: rendered.columns.index("personnel_id")]
+
+
 def _verdict(rows: DataFrame) -> list[str]:
     return ["rejection_reason"] if "rejection_reason" in rows.columns else []

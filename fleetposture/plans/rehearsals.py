@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from fleetposture.concurrency import side_by_side
 from fleetposture.operators.frames import stack_labelled
-from fleetposture.plans.archive import archived_records
 from fleetposture.plans.delivery import open_ledger, push_records
 from fleetposture.plans.gates import rejected, valid
 from fleetposture.plans.job import SyncOutputs, deliver, quarantine, run_sync, write_outputs, write_payload
@@ -26,7 +25,7 @@ from fleetposture.remote.service import ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, Interruption, StoringReceiver, stored_records
 from fleetposture.sinks.datasets import is_complete, read_dataset
 from fleetposture.sources import Source, Warehouse
-from fleetposture.storage import cached, materialize, scratch_folder
+from fleetposture.storage import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +50,7 @@ def device_sync_roster_file(spark: SparkSession, source: Source) -> DataFrame:
 def device_sync_sandbox_test(spark: SparkSession, source: Source) -> DataFrame:
     """The whole records of a sync to the sandbox with the monitored controls forced to pass."""
     plan = SyncPlan.from_reply_log(spark, source, sandbox=True, test_mode=True)
-    return whole_records(_rehearse(plan, _ACCEPTING_SERVICE), plan.record_key)
+    return whole_records(_rehearse(plan, _ACCEPTING_SERVICE))
 
 
 def device_sync_offline(spark: SparkSession, source: Source) -> DataFrame:
@@ -126,8 +125,8 @@ def rejected_records(spark: SparkSession, source: Source) -> DataFrame:
     plan = SyncPlan.from_reply_log(spark, source)
     path = _scratch_outputs(plan).rejected
     records = plan.records(rejected(plan.gated_pairs))
-    with cached(records):
-        return read_dataset(spark, path) if quarantine(records, path) else records.limit(0)
+    with scratch_scope(spark):
+        return read_dataset(spark, path) if quarantine(render(records), path) else records.limit(0)
 
 
 def output_sizes(spark: SparkSession, source: Source) -> DataFrame:
@@ -137,7 +136,7 @@ def output_sizes(spark: SparkSession, source: Source) -> DataFrame:
     run_sync(plan, outputs, dry_run=True, allow_empty=True)
     paths = {"merged": outputs.merged, "payload": outputs.payload, "rejected": outputs.rejected}
     written = {name: read_dataset(spark, path) for name, path in paths.items() if is_complete(spark, path)}
-    written["merged"] = archived_records(written["merged"])
+    written["merged"] = written["merged"].where("part = 1")
     sizes = {name: records.selectExpr("count(*) AS records") for name, records in written.items()}
     return stack_labelled(sizes, "output", "records")
 

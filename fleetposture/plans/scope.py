@@ -4,7 +4,7 @@ A device row is ``device_seq``, ``resource_id``, the source's other columns pref
 names by which users reach it: ``device_name`` and ``user_name``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -48,9 +48,9 @@ def has_name_prefix(prefixes: Iterable[str]) -> Column:
     return reduce(or_, (name.startswith(prefix.upper()) for prefix in prefixes), F.lit(False))
 
 
-def last_used_by(devices: DataFrame, users: DataFrame) -> DataFrame:
-    """The devices whose last user is spelled exactly like one of ``users``, in any domain."""
-    return keep_matching(devices, users.selectExpr("user__user_name0 AS user_name"), "user_name")
+def last_used_by(devices: DataFrame, users: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The devices whose last user is spelled exactly like one of ``users`` with equal ``within``, in any domain."""
+    return keep_matching(devices, users.selectExpr("user__user_name0 AS user_name", *within), ["user_name", *within])
 
 
 def listed_by(devices: DataFrame, users: DataFrame) -> DataFrame:

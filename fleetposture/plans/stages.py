@@ -9,7 +9,7 @@ from fleetposture.functions.identity import DEVICE, USER, describe_device, email
 from fleetposture.functions.signals import SIGNALS
 from fleetposture.operators.joins import keep_matching
 from fleetposture.plans import gates, matching, scope
-from fleetposture.plans.merging import Merged, merge_inventory
+from fleetposture.plans.merging import merge_inventory
 from fleetposture.plans.payload import address_sandbox, with_features
 from fleetposture.plans.sync import PILOT_USERS, SyncPlan
 from fleetposture.sources import Source, Warehouse
@@ -85,18 +85,17 @@ def unmatched_devices(spark: SparkSession, source: Source) -> DataFrame:
 
 def attach_single_row(spark: SparkSession, source: Source) -> DataFrame:
     """Each pair with its device's last row of every settings table."""
-    return _pairs_with_inventory(SyncPlan.from_reply_log(spark, source), many=False).records.drop("continued")
+    return _pairs_with_inventory(SyncPlan.from_reply_log(spark, source), many=False).drop("part", "parts")
 
 
 def attach_row_lists(spark: SparkSession, source: Source) -> DataFrame:
-    """Each pair with all its device's rows of every other inventory table."""
-    return _pairs_with_inventory(SyncPlan.from_reply_log(spark, source), many=True).lines
+    """Each pair with all its device's rows of every other inventory table, in numbered parts."""
+    return _pairs_with_inventory(SyncPlan.from_reply_log(spark, source), many=True)
 
 
 def merged_records(spark: SparkSession, source: Source) -> DataFrame:
-    """Each pair with its user, its device and all its inventory, as a run archives it."""
-    plan = SyncPlan.from_reply_log(spark, source)
-    return plan.archived(plan.merged(plan.stored_pairs))
+    """Each pair with its user, its device and all its inventory in numbered parts, as a run archives it."""
+    return SyncPlan.from_reply_log(spark, source).archive()
 
 
 def device_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -104,7 +103,7 @@ def device_features(spark: SparkSession, source: Source) -> DataFrame:
     signals = (f"{control}_{field}" for control, signal in SIGNALS.items() for field in signal())
     identity = ("personnel_id", *describe_device(DEVICE), "mac_address")
     plan = SyncPlan.from_reply_log(spark, source)
-    features = plan.features(plan.merged(plan.stored_pairs, payload_only=True))
+    features = plan.features(plan.stored_pairs)
     return features.selectExpr(*_PAIR, *identity, *signals, "apps", "services")
 
 
@@ -142,7 +141,7 @@ def gate_duplicate_id(spark: SparkSession, source: Source) -> DataFrame:
     return _rejected_for(gates.SHARED_ID, SyncPlan.from_reply_log(spark, source))
 
 
-def _pairs_with_inventory(plan: SyncPlan, *, many: bool) -> Merged:
+def _pairs_with_inventory(plan: SyncPlan, *, many: bool) -> DataFrame:
     registry = plan.warehouse.registry
     inventory = plan.warehouse.inventory(entry.label for entry in registry if entry.many == many)
     return merge_inventory(plan.stored_pairs.select(*_PAIR), plan.record_key, inventory, registry)

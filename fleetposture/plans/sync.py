@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from fleetposture.concurrency import side_by_side
 from fleetposture.operators.frames import quoted
+from fleetposture.operators.joins import lookup
 from fleetposture.plans import people, scope
 from fleetposture.plans.archive import archive_lines
-from fleetposture.plans.evidence import Inventory, attach_evidence, payload_inventory, tables_of
+from fleetposture.plans.deciding_rows import DecidingRows
+from fleetposture.plans.evidence import PAYLOAD_READINGS, attach_evidence, tables_of
 from fleetposture.plans.gates import gate
 from fleetposture.plans.matching import pair_users
-from fleetposture.plans.merging import Merged, merge_inventory
+from fleetposture.plans.merging import merge_inventory
 from fleetposture.plans.payload import address_sandbox, as_records, force_passing, record_features, with_features
 from fleetposture.remote.personnel import logged_statuses
 from fleetposture.sources import Source, Warehouse
@@ -114,11 +116,6 @@ class SyncPlan:
     def devices(self) -> DataFrame:
         return scope.all_devices(self.warehouse)
 
-    @cached_property
-    def inventory(self) -> Inventory:
-        """All registered tables, as a run archives them."""
-        return self.warehouse.inventory()
-
     @cached_property
     def pulled_devices(self) -> DataFrame:
         """The devices of the active users. A roster vouches for its machines, so they need not be eligible."""
@@ -158,25 +155,36 @@ class SyncPlan:
         narrow = self.findings(controls).selectExpr("personnel_id", "external_id", "has_apps", *flags, *columns)
         return gate(materialize(narrow, "findings"), "personnel_id", "external_id", F.col("has_apps"))
 
-    def merged(self, pairs: DataFrame, *, payload_only: bool = False) -> Merged:
-        """Stored ``pairs`` with all their inventory, or with only the tables and columns that a payload needs."""
-        inventory = payload_inventory(self.warehouse) if payload_only else self.inventory
-        return merge_inventory(pairs, self.record_key, inventory, self.warehouse.registry)
-
-    def archived(self, merged: Merged) -> DataFrame:
-        return archive_lines(merged, self.record_key, self.warehouse.registry)
-
-    def features(self, merged: Merged) -> DataFrame:
-        """What the payload of ``merged`` is made of, after the overrides of test and sandbox mode."""
+    def gated_by(self, deciding: DecidingRows) -> DataFrame:
+        """The ``gated_pairs``, for a caller that has stored the ``deciding`` rows and so need not read the software."""
+        identified = with_features(self.stored_pairs, controls=())
+        with_apps = lookup(identified, deciding.ids_with_apps.withColumn("has_apps", F.lit(True)), "resource_id")
+        kept = list(map(quoted, self.pairs.columns))
+        narrow = materialize(with_apps.select(*kept, "personnel_id", "external_id", "has_apps"), "findings")
+        return gate(narrow, "personnel_id", "external_id", F.col("has_apps")).select(*kept, "rejection_reason")
+
+    def archive(self, census: DataFrame | None = None) -> DataFrame:
+        """The merged records of all pairs as a run stores them. See ``merge_inventory`` for the ``census``."""
+        inventory, registry = self.warehouse.inventory(), self.warehouse.registry
+        merged = merge_inventory(self.stored_pairs, self.record_key, inventory, registry, census=census)
+        return archive_lines(merged, self.record_key, registry)
+
+    def features(self, pairs: DataFrame, deciding: DecidingRows | None = None) -> DataFrame:
+        """What the payload of stored ``pairs`` is made of, from the ``deciding`` rows or else from the sources."""
+        deciding = deciding or DecidingRows.of(self.warehouse.inventory(PAYLOAD_READINGS), pairs)
+        return self.judged(deciding.attach(pairs, self.record_key))
+
+    def judged(self, pairs_with_lists: DataFrame) -> DataFrame:
+        """Add the features under the site's policy, after the overrides of test and sandbox mode."""
         policy = self.warehouse.policy
-        features = record_features(merged.records, policy)
+        features = record_features(pairs_with_lists, policy)
         if self.options.test_mode:
             features = force_passing(features)
         return address_sandbox(features, policy.email_domain) if self.options.sandbox else features
 
-    def records(self, pairs: DataFrame) -> DataFrame:
+    def records(self, pairs: DataFrame, deciding: DecidingRows | None = None) -> DataFrame:
         """The records of stored ``pairs``, after their key and before their ``rejection_reason`` if they have one."""
-        return as_records(self.features(self.merged(pairs, payload_only=True)), self.record_key)
+        return as_records(self.features(pairs, deciding), self.record_key)
 
     def _stage(self, rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label) if self.store_stages else rows

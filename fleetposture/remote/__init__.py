@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# This is the only code that runs in Python workers. It travels with the task, so executors need no installation.
+# This code runs in Python workers. It travels with the task, so executors need no installation.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

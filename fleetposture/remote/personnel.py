@@ -3,6 +3,8 @@
 Both give ``email``, ``status`` and ``lookup_error``, with at most one row per email.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from fleetposture.storage import materialize, scratch_folder
 NOT_FOUND = 404
 ATTEMPTS = len(RETRY_WAITS) + 1
 
+# Lookups are not kept from one run to the next, so their waves only bound what a lost executor repeats.
+LOOKUPS_PER_TASK = 10_000
+
 
 def ask_statuses(people: DataFrame, service: ComplianceService) -> DataFrame:
     """Look up each row's ``email`` once, and return the stored answers with ``attempts`` and ``wait_seconds``.
@@ -33,6 +38,7 @@ def ask_statuses(people: DataFrame, service: ComplianceService) -> DataFrame:
     conclusion = (status.alias("status"), error.alias("lookup_error"), "attempts", "wait_seconds")
 
     requests = materialize(people, "people").withColumn("resource", F.col("email"))
+    service = replace(service, requests_per_task=LOOKUPS_PER_TASK)
     waves = service.call_in_waves(requests, "GET", service.personnel_path, service.lookup_concurrency)
     statuses = AppendTable(spark, scratch_folder(spark, "statuses"))
     for wave, answers in enumerate(waves):

@@ -34,7 +34,7 @@ class ComplianceService:
     push_concurrency: int = 10
     lookup_concurrency: int = 5
     retry_waits: Sequence[int] = RETRY_WAITS
-    requests_per_task: int = 50_000
+    requests_per_task: int = 1_000
 
     def call_in_waves(self, requests: DataFrame, method: str, path: str, concurrency: int) -> Iterator[DataFrame]:
         """The outcomes of the stored ``requests``: ``last_status``, ``reply``, ``attempts`` and ``wait_seconds``.
@@ -44,13 +44,14 @@ class ComplianceService:
 
         Every action on a wave sends its requests, so store each wave once before taking the next. A wave has
         ``concurrency`` tasks that send one request at a time, about ``requests_per_task`` each. That is the most
-        that a lost executor makes a task repeat, which is safe because lookups change nothing and records upsert.
+        that a lost executor or a stopped run repeats, which is safe because lookups change nothing and records upsert.
         """
         identity = [name for name in requests.columns if name not in _REQUEST_COLUMNS]
         waves = math.ceil(requests.count() / (concurrency * self.requests_per_task))
         parts = [requests]
         if waves > 1:
-            dealt = materialize(requests.withColumn("wave", F.pmod(F.hash(*identity), waves)), "waves", "wave")
+            numbered = requests.withColumn("wave", F.pmod(F.hash(*identity), waves))
+            dealt = materialize(numbered.repartition("wave"), "waves", "wave")
             parts = (dealt.where(F.col("wave") == wave).drop("wave") for wave in range(waves))
         for part in parts:
             yield self._call_each(part.repartition(concurrency, F.xxhash64(*identity)), method, path, identity)

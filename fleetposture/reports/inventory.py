@@ -10,6 +10,7 @@ from fleetposture.plans.evidence import device_evidence, devices_with_evidence
 from fleetposture.plans.merging import merge_inventory
 from fleetposture.policy import SENSOR_PRODUCT
 from fleetposture.sources import Source, Warehouse
+from fleetposture.storage import materialize
 
 
 def last_reports(spark: SparkSession, source: Source, label: str = "bitlocker") -> DataFrame:
@@ -18,11 +19,11 @@ def last_reports(spark: SparkSession, source: Source, label: str = "bitlocker")
 
 
 def report_lists(spark: SparkSession, source: Source, label: str = "antivirus_product") -> DataFrame:
-    """Each id's rows of an inventory table as a list in input order, continued as in the archive if too long."""
+    """Each id's rows of an inventory table as a list in input order, in numbered parts as in the archive."""
     warehouse = Warehouse.of(spark, source)
     rows = warehouse.table(label)
-    ids = rows.select("resource_id").dropna().distinct()
-    return merge_inventory(ids, ["resource_id"], {label: rows}, warehouse.registry).lines
+    ids = materialize(rows.select("resource_id").dropna().distinct(), "ids")
+    return merge_inventory(ids, ["resource_id"], {label: rows}, warehouse.registry)
 
 
 def mac_addresses(spark: SparkSession, source: Source) -> DataFrame:

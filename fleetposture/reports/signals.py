@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetposture.functions.identity import DEVICE, describe_device, mac_address
-from fleetposture.functions.lists import service_entries
 from fleetposture.functions.signals import SIGNALS
 from fleetposture.operators.frames import named, stack
 from fleetposture.operators.hot_keys import hot_keys, route
 from fleetposture.operators.input_order import entries, last_value
 from fleetposture.operators.sequences import with_position
-from fleetposture.plans.evidence import attach_evidence, devices_with_evidence, payload_inventory
-from fleetposture.plans.merging import attach_deciding_rows
+from fleetposture.plans.deciding_rows import attach_deciding_rows
+from fleetposture.plans.evidence import attach_evidence, devices_with_evidence
 from fleetposture.plans.scope import all_devices
 from fleetposture.sources import Source, Warehouse
 from fleetposture.sources.layout import INVENTORY_TABLES
@@ -71,9 +70,8 @@ def firewall_signal(spark: SparkSession, source: Source) -> DataFrame:
 def windows_services(spark: SparkSession, source: Source) -> DataFrame:
     """Every service that a device ever reported, in input order and in the shape of the compliance record."""
     warehouse = Warehouse.of(spark, source)
-    inventory = payload_inventory(warehouse, ["device_services"])
-    devices = attach_deciding_rows(all_devices(warehouse), ["device_seq"], inventory)
-    listed = devices.select("device_seq", "resource_id", service_entries("device_services").alias("services"))
+    devices = attach_deciding_rows(all_devices(warehouse), ["device_seq"], warehouse.inventory(["device_services"]))
+    listed = devices.select("device_seq", "resource_id", F.coalesce("services", F.array()).alias("services"))
     return listed.withColumn("service_count", F.size("services").cast("bigint"))
 
 

@@ -1,7 +1,8 @@
 """Output folders that describe themselves.
 
 A dataset is a folder of JSON Lines or Parquet files plus ``_schema.json``. The schema is written last, so it both
-lets the folder be read back with its exact nested types and marks the folder as complete.
+lets the folder be read back with its exact nested types and marks the folder as complete. An output gets its name
+only after that, so a job that stops while writing can simply be run again.
 """
 
 import json
@@ -32,13 +33,23 @@ def utc_stamp() -> str:
 
 def write_dataset(rows: DataFrame, path: str, file_format: str = "json", compression: str | None = None) -> int:
     """Write ``rows`` to a new folder and return their number."""
-    spark = rows.sparkSession
-    if storage.exists(spark, path):
-        raise OutputExists(f"{path} already exists")
-    options = (JSON_OPTIONS if file_format == "json" else {}) | ({"compression": compression} if compression else {})
+    with storage.drafting(rows.sparkSession, _unused(rows.sparkSession, path)) as draft:
+        return fill_folder(rows, draft, file_format, rows.schema, compression=compression)
+
+
+def write_json_lines(lines: DataFrame, path: str, schema: StructType, compression: str | None = None) -> int:
+    """Like ``write_dataset``, for one column of records with that ``schema`` which are JSON text already."""
+    with storage.drafting(lines.sparkSession, _unused(lines.sparkSession, path)) as draft:
+        return fill_folder(lines, draft, "text", schema, compression=compression)
+
+
+def fill_folder(rows: DataFrame, folder: str, file_format: str, schema: StructType, **options: str | None) -> int:
+    """Write ``rows`` and then ``schema`` straight into ``folder``, and return the number of rows."""
+    given = {name: value for name, value in options.items() if value is not None}
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.save(path, file_format, **options)
-    storage.write_text(spark, f"{path}/{SCHEMA_FILE}", rows.schema.json())
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.save(folder, file_format, **(JSON_OPTIONS if file_format == "json" else {}), **given)
+    storage.write_text(rows.sparkSession, f"{folder}/{SCHEMA_FILE}", schema.json())
     return written.get["rows"]
 
 
@@ -55,3 +66,9 @@ def dataset_schema(spark: SparkSession, path: str) -> StructType:
     if not is_complete(spark, path):
         raise SourceUnavailable(f"{path} is not a finished output")
     return StructType.fromJson(json.loads(storage.read_text(spark, f"{path}/{SCHEMA_FILE}")))
+
+
+def _unused(spark: SparkSession, path: str) -> str:
+    if storage.exists(spark, path):
+        raise OutputExists(f"{path} already exists")
+    return path

@@ -5,17 +5,38 @@ interrupted job can simply repeat its last step. A table must have one writer at
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetposture import storage
 from fleetposture.errors import SourceUnavailable
 from fleetposture.operators.frames import stack
 from fleetposture.operators.joins import keep_matching
-from fleetposture.sinks.datasets import SCHEMA_FILE, dataset_schema, write_dataset
+from fleetposture.sinks.datasets import SCHEMA_FILE, dataset_schema, fill_folder
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Divides every commit into ``count`` folders by a hash of ``column``, so that a reader can skip most of them."""
+
+    column: str
+    count: int
+
+    @property
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(self.column), self.count)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``bucket``, arranged to give few files. A hot bucket is still split across tasks."""
+        return rows.withColumn("bucket", self.number).hint("rebalance", "bucket")
+
+    def of(self, rows: DataFrame) -> list[int] | None:
+        """The buckets that ``rows`` fall into, or ``None`` for all."""
+        touched = rows.select(F.collect_set(self.number)).first()[0]
+        return None if len(touched) == self.count else touched
 
 
 @dataclass(frozen=True)
@@ -24,21 +45,32 @@ class AppendTable:
 
     spark: SparkSession
     path: str
+    buckets: Buckets | None = None
 
     def versions(self) -> list[int]:
         return sorted(self._folders())
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Each attempt gets a folder of its own, so the remains of a failed one are never in the way."""
-        if version not in self._folders():
-            write_dataset(rows, f"{self.path}/{version:010d}-{uuid.uuid4().hex}", "parquet")
-
-    def read(self, *versions: int) -> DataFrame:
-        """The rows of the given commits, by default of all."""
+        if version in self._folders():
+            return
+        folder = f"{self.path}/{version:010d}-{uuid.uuid4().hex}"
+        if self.buckets is None:
+            fill_folder(rows, folder, "parquet", rows.schema)
+        else:
+            fill_folder(self.buckets.deal(rows), folder, "parquet", rows.schema, partitionBy="bucket")
+
+    def read(self, *versions: int, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given commits and buckets, by default of all."""
         folders = [folder for version, folder in self._folders().items() if not versions or version in versions]
         if not folders:
             raise SourceUnavailable(f"Nothing has been committed to {self.path}")
-        return self.spark.read.schema(dataset_schema(self.spark, folders[-1])).parquet(*folders)
+        reader = self.spark.read.schema(dataset_schema(self.spark, folders[-1])).option("recursiveFileLookup", True)
+        if buckets is not None:
+            found = storage.find(self.spark, f"{self.path}/*/bucket={{{','.join(map(str, buckets))}}}")
+            finished = set(folders)
+            folders = [path for path in found if path.rpartition("/")[0] in finished]
+        return reader.parquet(*folders)
 
     def _folders(self) -> dict[int, str]:
         markers = storage.find(self.spark, f"{self.path}/*/{SCHEMA_FILE}")
@@ -50,13 +82,20 @@ class KeyedTable:
     """A table with one row per ``key``, changed by upserts and withdrawals.
 
     A commit writes only what changed, and a reader takes each key's latest change. Every ``snapshot_every`` commits
-    the whole table is written out, after which readers need no earlier folder.
+    the whole table is written out, after which readers need no earlier folder. ``buckets`` must go by part of the key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        snapshot_every: int = 16,
+        buckets: Buckets | None = None,
+    ) -> None:
         self.key = list(key)
-        self.changes = AppendTable(spark, f"{path}/changes")
-        self._snapshots = AppendTable(spark, f"{path}/snapshots")
+        self.changes = AppendTable(spark, f"{path}/changes", buckets)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", buckets)
         self._snapshot_every = snapshot_every
 
     def versions(self) -> list[int]:
@@ -77,21 +116,23 @@ class KeyedTable:
         if not self.versions():
             return self.commit(rows, version=version)
         values = F.struct(*rows.drop(*self.key).columns)
-        former = keep_matching(self.read(), groups, on).select(*self.key, values.alias("_former"))
+        buckets = self.changes.buckets and self.changes.buckets.of(groups)
+        former = keep_matching(self.read(buckets=buckets), groups, on).select(*self.key, values.alias("_former"))
         compared = rows.withColumn("_current", values).join(former, self.key, "full")
         differing = compared.where(~F.equal_null("_current", "_former"))
         return self._commit(differing.select(*rows.columns, F.isnull("_current").alias("_withdrawn")), version)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is, or as it was after ``version``."""
-        return self.read_versioned(version).drop("_version")
+    def read(self, version: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table or some of its ``buckets`` as it is, or as it was after ``version``."""
+        return self.read_versioned(version, buckets).drop("_version")
 
-    def read_versioned(self, version: int | None = None) -> DataFrame:
+    def read_versioned(self, version: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, with the commit that last wrote each row as ``_version``."""
         snapshot, later = self._parts(version)
         if not snapshot + later:
             raise SourceUnavailable(f"Nothing has been committed to {self.changes.path}")
-        rows = stack(table.read(*part) for table, part in ((self._snapshots, snapshot), (self.changes, later)) if part)
+        parts = ((self._snapshots, snapshot), (self.changes, later))
+        rows = stack(table.read(*versions, buckets=buckets) for table, versions in parts if versions)
         if len(snapshot + later) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where("_age = 1")

@@ -1,17 +1,17 @@
 """Landed CSV files whose columns differ from file to file: export chunks and rosters.
 
-The input has one row per file: ``row_seq``, ``csv_text`` and, for chunks, ``column_names``. Spark's CSV reader needs
-one schema for all files and reads an empty cell as a missing one, so records and cells are split by pattern here.
+The input has one row per file: ``row_seq``, ``csv_text`` and, for chunks, ``column_names``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetposture.functions.text import first_non_empty, whole_number
 from fleetposture.operators.joins import lookup
 from fleetposture.sources.cleaning import drop_loader_columns, number_rows, tokens_to_null
+from fleetposture.sources.csv_text import cell_under, chunk_records, headed_records, read_texts
 from fleetposture.sources.layout import SPELLINGS
 from fleetposture.sources.warehouse import Source, Warehouse
 
@@ -29,17 +29,13 @@ ROSTER_HEADERS = {
 }
 ALLOW_LIST_HEADER = "Netbios_Name0"
 
-# The quantifiers are possessive, so matching never backtracks and a cell of any length needs no stack.
-_CELL = r'(?:"[^"]*+")*+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-
 
 def read_files(spark: SparkSession, path: str, file_kind: str, column_names: Sequence[str] | None = None) -> DataFrame:
     """The CSV files under ``path`` as a ``csv_files`` table, numbered in the order of their names."""
-    files = spark.read.text(path, wholetext=True).select(
+    files = read_texts(spark, path).select(
         F.lit(file_kind).alias("file_kind"),
         F.lit(column_names and list(column_names)).cast("array<string>").alias("column_names"),
-        F.regexp_replace("value", r"\A﻿", "").alias("csv_text"),
+        "csv_text",
     )
     return number_rows(files)
 
@@ -50,25 +46,22 @@ def chunk_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     A chunk that starts with its own column names after all loses that record. Empty cells stay ``''``; missing
     cells and null tokens become null. The id is the first spelling that has a cell, readable or not.
     """
-    starts_with_header = _values(F.get("records", 0)) == F.col("header")
-    lines = _lines(
-        _with_records(files.where(F.isnotnull("column_names"))).withColumnRenamed("column_names", "header"),
-        skip=F.when(starts_with_header, 1).otherwise(0),
-    )
-    device_id = whole_number(F.coalesce(*map(_cell, SPELLINGS["resource_id"])))
-    cells = (_cell(name).alias(name) for name in columns)
+    chunks = files.where(F.isnotnull("column_names")).withColumnRenamed("row_seq", "file_seq")
+    lines = chunk_records(chunks, F.col("column_names"), "file_seq")
+    device_id = whole_number(F.coalesce(*map(cell_under, SPELLINGS["resource_id"])))
+    cells = (cell_under(name).alias(name) for name in columns)
     rows = lines.select("file_seq", "line_no", device_id.alias("resource_id"), *cells)
     return drop_loader_columns(tokens_to_null(rows))
 
 
 def roster_rows(files: DataFrame) -> DataFrame:
     """The lines of roster files as users, each file read by its own header. Empty cells become null."""
-    lines = _lines(_with_records(files).withColumn("header", _values(F.get("records", 0))), skip=F.lit(1))
+    lines = headed_records(files.withColumnRenamed("row_seq", "file_seq"), "file_seq")
     return lines.select(
         "file_seq",
         "line_no",
-        *(first_non_empty(*map(_cell, headers)).alias(name) for name, headers in ROSTER_HEADERS.items()),
-        first_non_empty(_cell(ALLOW_LIST_HEADER)).alias("listed_machine"),
+        *(first_non_empty(*map(cell_under, headers)).alias(name) for name, headers in ROSTER_HEADERS.items()),
+        first_non_empty(cell_under(ALLOW_LIST_HEADER)).alias("listed_machine"),
     )
 
 
@@ -95,36 +88,3 @@ def roster_scan(spark: SparkSession, source: Source, *, only_allowed: bool = Fal
         F.isnotnull("known").alias("allowed"),
     )
     return users.where("allowed") if only_allowed else users
-
-
-def _with_records(files: DataFrame) -> DataFrame:
-    return files.withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
-
-
-def _lines(files: DataFrame, skip: Column) -> DataFrame:
-    """One row per record after the first ``skip``, with the file's ``header`` and the still quoted ``cells``."""
-    body = F.slice("records", skip + 1, F.size("records"))
-    return files.select("row_seq", "header", F.posexplode(body).alias("place", "record")).select(
-        F.col("row_seq").alias("file_seq"),
-        (F.col("place") + 1).cast("bigint").alias("line_no"),
-        "header",
-        _cells(F.col("record")).alias("cells"),
-    )
-
-
-def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-
-
-def _values(record: Column) -> Column:
-    return F.transform(_cells(record), _unquote)
-
-
-def _cell(name: str) -> Column:
-    """The value under the header ``name``, or null if the file has no such column or the record is too short."""
-    return _unquote(F.get("cells", F.array_position("header", name).cast("int") - 1))
-
-
-def _unquote(cell: Column) -> Column:
-    inside = F.regexp_replace(cell, r'\A"|"\z', "")
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

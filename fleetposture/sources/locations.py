@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetposture.functions.text import text_array
+from fleetposture.sources.csv_text import cell_at, chunk_records, read_texts
 
 # Standard CSV: doubled quotes, and line breaks inside quotes.
 _CSV = {"escape": '"', "multiLine": "true"}
@@ -36,7 +37,6 @@ class Location:
         return reader.load(self.address, self.format, self.schema) if self.format else reader.table(self.address)
 
     def _read_chunks(self, spark: SparkSession) -> DataFrame:
-        """An export writes a null as a token, so an empty cell is ``''``. Some chunks repeat the column names."""
-        schema = ", ".join(f"_{place} string" for place in range(len(self.column_names)))
-        cells = spark.read.options(**{**_CSV, **self.options}).csv(self.address, schema).fillna("")
-        return cells.where(F.array(*cells.columns) != text_array(self.column_names)).toDF(*self.column_names)
+        """An export writes a null as a token, so an empty cell is ``''`` and only a missing one is null."""
+        records = chunk_records(read_texts(spark, self.address, **self.options), text_array(self.column_names))
+        return records.select(*map(cell_at, range(len(self.column_names)))).toDF(*self.column_names)

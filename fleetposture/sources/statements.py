@@ -1,33 +1,39 @@
 """A caller's SQL statement as a source."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetposture.errors import StatementFailed
 from fleetposture.sources.cleaning import by_position, tokens_to_null
+from fleetposture.sources.layout import STANDARD_COLUMNS
 from fleetposture.sources.warehouse import Source, Warehouse
 
 FIREWALL_PRODUCTS_BY_DEVICE = """
     SELECT d.resource_id, d.netbios_name0, d.is_virtual_machine0, p.display_name0, p.product_state0
-    FROM {devices} AS d
-    JOIN {firewall_product} AS p ON p.resource_id = d.resource_id
+    FROM devices AS d
+    JOIN firewall_product AS p ON p.resource_id = d.resource_id
 """
 
+# Views and default names belong to the session, so statements take turns at being analysed.
+_binding_names = Lock()
+
 
 def run_statement(
     spark: SparkSession, statement: str, *, catalog: str | None = None, schema: str | None = None, **tables: DataFrame
 ) -> DataFrame:
     """The result of ``statement`` with every cell as text and null tokens as null.
 
-    Unqualified names resolve in ``catalog`` and ``schema`` for this statement only. ``tables`` can be named in it
-    as ``{name}``.
+    Unqualified names resolve in ``catalog`` and ``schema`` for this statement only. So do the names of ``tables``,
+    which come first. The text reaches Spark unchanged.
     """
     try:
-        with _default_namespace(spark, catalog, schema):
-            result = spark.sql(statement, **tables)
+        with _binding_names, _default_namespace(spark, catalog, schema), _as_views(spark, tables):
+            result = spark.sql(statement)
     except PySparkException as error:
         raise StatementFailed(str(error)) from error
     cells = by_position(result)
@@ -39,10 +45,33 @@ def sql_source(
     spark: SparkSession,
     source: Source,
     statement: str = FIREWALL_PRODUCTS_BY_DEVICE,
-    tables: tuple[str, ...] = ("devices", "firewall_product"),
+    catalog: str | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """Run ``statement`` over the stored ``tables`` and return text records; by default each device's firewalls."""
-    return run_statement(spark, statement, **Warehouse.of(spark, source).tables(tables, raw=True))
+    """Text records from a ``statement`` that may name the site's tables; by default each device's firewalls."""
+    warehouse = Warehouse.of(spark, source)
+    known = {*STANDARD_COLUMNS, "personnel_replies", "csv_files", *warehouse.locations}
+    known |= {entry.label for entry in warehouse.registry}
+    named = known & set(re.findall(r"\w+", statement.lower()))
+    tables = warehouse.tables((name for name in named if warehouse.location(name) is not None), raw=True)
+    return run_statement(spark, statement, catalog=catalog, schema=schema, **tables)
+
+
+@contextmanager
+def _as_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
+    """The session's own views of those names are put back afterwards."""
+    catalog = spark.catalog
+    taken = (name for name in tables if catalog.tableExists(name) and catalog.getTable(name).isTemporary)
+    former = {name: spark.table(name) for name in taken}
+    try:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in tables:
+            catalog.dropTempView(name)
+        for name, rows in former.items():
+            rows.createTempView(name)
 
 
 @contextmanager

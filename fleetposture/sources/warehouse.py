@@ -2,11 +2,12 @@
 
 import logging
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 from threading import Lock
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -24,6 +25,8 @@ from fleetposture.sources.locations import Location
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -31,6 +34,8 @@ class Warehouse:
 
     A table is looked up in ``locations`` first, where ``None`` switches it off, and otherwise read from
     ``<folder>/<name>.parquet``. With ``loaded_before``, cleaned tables hold only the rows landed before that moment.
+    With ``load_time_as``, they keep the time of landing under that name. ``lost_tables`` collects the optional tables
+    that turn out to be unreadable.
     """
 
     spark: SparkSession
@@ -39,6 +44,8 @@ class Warehouse:
     registry: Sequence[InventoryTable] = REGISTRY
     policy: Policy = DEFAULT_POLICY
     loaded_before: datetime | None = None
+    load_time_as: str | None = None
+    lost_tables: set[str] = field(default_factory=set, init=False, repr=False)
     _cleaned: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _cleaning: dict[str, Lock] = field(default_factory=dict, init=False, repr=False)
 
@@ -105,6 +112,8 @@ class Warehouse:
         if entry and entry.by_machine_name:
             ids = self.table("devices").select("netbios_name0", "resource_id").distinct()
             rows = lookup(rows.drop("resource_id"), ids, "netbios_name0", "inner")
+        if self.load_time_as:
+            rows = rows.withColumnRenamed("__loaded_at", self.load_time_as)
         rows = drop_loader_columns(rows)
         return rows if limit is None else rows.orderBy("row_seq").limit(limit)
 
@@ -115,15 +124,46 @@ class Warehouse:
         tables = side_by_side(self.spark, *(partial(self._registered, entry) for entry in entries))
         return {entry.label: table for entry, table in zip(entries, tables)}
 
+    def despite_lost_tables(self, action: Callable[[], Result]) -> Result:
+        """Run ``action``, which asks for the ``inventory``, and again without any optional table that fails under it.
+
+        Damage in a later file shows only in the middle of a job. The optional tables are then read through to find
+        the culprit, which becomes absent as a whole: skipping the damaged file would pass off a part as the table.
+        """
+        while True:
+            try:
+                return action()
+            except (PySparkException, Py4JJavaError):
+                optional = self.inventory(entry.label for entry in self.registry if not entry.required)
+                probes = (partial(self._fails, label, table) for label, table in optional.items() if table is not None)
+                if not any(side_by_side(self.spark, *probes)):
+                    raise
+
+    def _fails(self, label: str, table: DataFrame) -> bool:
+        try:
+            table.write.format("noop").mode("append").save()
+        except (PySparkException, Py4JJavaError) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            self._lose(label, f"Table {label} cannot be read to its end: {_gist(error)}")
+        return label in self.lost_tables
+
     def _registered(self, entry: InventoryTable) -> DataFrame | None:
         try:
-            return self.table(entry.label)
+            return None if entry.label in self.lost_tables else self.table(entry.label)
         except SourceUnavailable as error:
             if entry.required:
                 raise
-            log.log(logging.WARNING if error.__cause__ else logging.INFO, "%s; treating it as absent", error)
+            if error.__cause__:
+                self._lose(entry.label, str(error))
+            else:
+                log.info("%s; treating it as absent", error)
             return None
 
+    def _lose(self, label: str, why: str) -> None:
+        self.lost_tables.add(label)
+        log.warning("%s; treating it as absent", why)
+
 
 Source = Warehouse | str | os.PathLike
 

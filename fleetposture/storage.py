@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,14 +48,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.delete(path, True)
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None, **parquet_options: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: str | None = None, under: str | None = None, **parquet_options: str
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Unlike a cache, the table outlives any executor. It also cuts the lineage, lets readers prune columns and tells
-    the planner its true size, so that it is broadcast only when it really is small.
+    the planner its true size, so that it is broadcast only when it really is small. To outlive a scope, it can
+    go ``under`` a scratch folder that was made before.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    path = f"{under}/{label}-{uuid.uuid4().hex}" if under else f"{scratch_folder(spark, label)}/rows"
     rows.write.save(path, "parquet", partitionBy=partition_by, **parquet_options)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -80,29 +84,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Compute ``rows`` once for the actions inside the block. What a lost executor held is computed again."""
-    # By default a cached plan keeps all its shuffle partitions, however small, and each would become a file.
-    with unless_set(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     files, path = _open(spark, location)
     return files.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    files, path = _open(spark, location)
+    return files.exists(path) and files.getFileStatus(path).isFile()
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     files, path = _open(spark, pattern)
     return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 
+def file_sizes(rows: DataFrame) -> list[int]:
+    """The bytes of each file that ``rows`` is read from."""
+    opened = (_open(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    return [files.getFileStatus(path).getLen() for files, path in opened]
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small new file, so that readers see either all of it or no file."""
     draft = f"{location}.{uuid.uuid4().hex}"
@@ -115,10 +118,27 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     publish(spark, draft, location)
 
 
+@contextmanager
+def drafting(spark: SparkSession, location: str) -> Iterator[str]:
+    """A new name beside ``location`` for the block to write a folder to, which becomes ``location`` once it is whole.
+
+    The draft of a block that fails is removed. That of a killed application stays, and is in nobody's way.
+    """
+    draft = f"{location.rstrip('/')}.attempt-{uuid.uuid4().hex}"
+    try:
+        yield draft
+    except BaseException:
+        files, path = _open(spark, draft)
+        files.delete(path, True)
+        raise
+    publish(spark, draft, location)
+
+
 def publish(spark: SparkSession, draft: str, location: str) -> None:
     """Give a finished file or folder its final name."""
     files, path = _open(spark, location)
-    if not files.rename(_open(spark, draft)[1], path):
+    files.mkdirs(files.makeQualified(path).getParent())
+    if files.exists(path) or not files.rename(_open(spark, draft)[1], path):
         raise FleetPostureError(f"Could not publish {location}")
 
 

@@ -1,69 +1,59 @@
 """Bringing a streaming job up to date with the history that its feeds' tables already hold."""
 
-from collections.abc import Iterator, Mapping
+import re
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetposture.concurrency import side_by_side
 from fleetposture.session import unless_set
 from fleetposture.sources import Location, Source, Warehouse
-from fleetposture.storage import publish, scratch_folder
+from fleetposture.storage import file_sizes, is_file, scratch_folder
 from fleetposture.streaming.feeds import FeedJob, read_feed
 
+BYTES_PER_BATCH = 8 << 30
 
-def backfill(job_class: type[FeedJob], spark: SparkSession, source: Source, batches: int = 3) -> DataFrame:
-    """Play the stored history of a job's feeds to it in about ``batches`` batches, and return its result.
 
-    Folders with enough Parquet files in the standard layout are streamed where they lie. Any other history is first
-    landed in spans of row numbers, and the job stops after each and resumes for the next, as it would on a schedule.
+def backfill(
+    job_class: type[FeedJob],
+    spark: SparkSession,
+    source: Source,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    min_batches: int = 1,
+) -> DataFrame:
+    """Run a job once over the stored history of its feeds, and return its result.
+
+    A batch takes at most ``bytes_per_batch`` of each feed's files, and no more than its share of ``min_batches``.
+    Files are streamed where they lie. Only a table that no stream could take like that, because it is not Parquet in
+    the standard layout or has a file larger than a batch, is rewritten first.
     """
     warehouse = Warehouse.of(spark, source)
     job = job_class(warehouse, scratch_folder(spark, "backfill"))
-    history = warehouse.tables(job.feeds)
+    feeds = (partial(_history_as_feed, job, label, bytes_per_batch, min_batches) for label in job.feeds)
+    _, *streams = side_by_side(spark, job.prepare, *feeds)
 
     # Adaptive execution does not size the shuffles of a stateful query, so the history's own size has to.
-    splits = sum(table.rdd.getNumPartitions() for table in history.values())
-    partitions = {"spark.sql.shuffle.partitions": str(max(splits, spark.sparkContext.defaultParallelism))}
-
-    in_place = [_stream_in_place(warehouse, label, batches) for label in job.feeds]
-    runs = [in_place] if all(stream is not None for stream in in_place) else _deliveries(job, history, batches)
-    for streams in runs:
-        with unless_set(spark, partitions):
-            query = job.start(*streams)
-        query.awaitTermination()
+    splits = sum(table.rdd.getNumPartitions() for table in warehouse.tables(job.feeds).values())
+    with unless_set(spark, {"spark.sql.shuffle.partitions": str(max(splits, spark.sparkContext.defaultParallelism))}):
+        query = job.start(*streams)
+    query.awaitTermination()
     return job.result()
 
 
-def _deliveries(job: FeedJob, history: Mapping[str, DataFrame], count: int) -> Iterator[list[DataFrame]]:
-    """The job's streams ``count`` times over, each time with one more span of ``history`` landed."""
-    spark, feeds = job.spark, f"{job.folder}/feeds"
-
-    def write_spans(label: str) -> None:
-        spans = enumerate(_row_spans(history[label], count))
-        side_by_side(spark, *(partial(span.write.parquet, f"{feeds}/{label}/held-{number}") for number, span in spans))
-
-    side_by_side(spark, job.prepare, *(partial(write_spans, label) for label in job.feeds))
-    for number in range(count):
-        for label in job.feeds:
-            publish(spark, f"{feeds}/{label}/held-{number}", f"{feeds}/{label}/landed-{number}")
-        yield [read_feed(spark, label, f"{feeds}/{label}/landed-*") for label in job.feeds]
-
-
-def _stream_in_place(warehouse: Warehouse, label: str, batches: int) -> DataFrame | None:
-    location, files = warehouse.location(label), len(warehouse.table(label).inputFiles())
-    if not isinstance(location, Location) or location.format != "parquet" or files < batches:
-        return None
-    stream = read_feed(warehouse.spark, label, location.address, files_per_batch=files // batches)
-    is_standard = set(stream.dtypes) <= set(warehouse.raw(label).dtypes)
-    return stream if is_standard and warehouse.loaded_before is None else None
-
-
-def _row_spans(table: DataFrame, count: int) -> list[DataFrame]:
-    """``table`` cut into ``count`` equally wide ranges of row numbers."""
-    first, last = table.agg(F.min("row_seq"), F.max("row_seq")).fillna(0).first()
-    borders = (first + (last - first) * step // count for step in range(1, count))
-    up_to = [F.lit(False), *(F.col("row_seq") <= border for border in borders), F.lit(True)]
-    return [table.where(~before & now) for before, now in pairwise(up_to)]
+def _history_as_feed(job: FeedJob, label: str, bytes_per_batch: int, min_batches: int) -> DataFrame:
+    spark, warehouse = job.spark, job.warehouse
+    location, history = warehouse.location(label), warehouse.table(label)
+    if isinstance(location, Location) and location.format == "parquet" and warehouse.loaded_before is None:
+        sizes = file_sizes(history)
+        limit = min(bytes_per_batch, sum(sizes) // min_batches)
+        # A stream cannot be given a single file, but it can be given a pattern that matches only that file.
+        address = location.address
+        folder = re.sub("[^/]+$", r"{\g<0>}", address) if is_file(spark, address) else address
+        stream = read_feed(spark, label, folder, bytes_per_batch=limit)
+        if max(sizes, default=0) <= limit and set(stream.dtypes) <= set(warehouse.raw(label).dtypes):
+            return stream
+
+    folder = f"{job.folder}/feeds/{label}"
+    history.repartition(max(min_batches, history.rdd.getNumPartitions()), "row_seq").write.parquet(folder)
+    written = sum(file_sizes(spark.read.schema(history.schema).parquet(folder)))
+    return read_feed(spark, label, folder, bytes_per_batch=min(bytes_per_batch, written // min_batches))

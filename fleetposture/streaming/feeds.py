@@ -2,17 +2,20 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetposture.session import unless_set
-from fleetposture.sinks.tables import AppendTable, KeyedTable
+from fleetposture.sinks.tables import AppendTable, Buckets, KeyedTable
 from fleetposture.sources import Warehouse
 from fleetposture.sources.cleaning import tokens_to_null
 from fleetposture.sources.layout import STANDARD_COLUMNS
-from fleetposture.storage import scratch_scope
+from fleetposture.storage import exists, read_text, scratch_scope, write_text
+
+DEVICE_BUCKETS = 16
 
 # State that is never expired has to live on disk rather than on the executors' heap.
 STATE_STORE_DEFAULTS = {
@@ -28,12 +31,13 @@ def feed_schema(label: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in {"row_seq": "bigint", **STANDARD_COLUMNS[label]}.items())
 
 
-def read_feed(spark: SparkSession, label: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, label: str, folder: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files of inventory table ``label`` that land in ``folder``, as a stream in the standard layout."""
-    reader = spark.readStream.schema(feed_schema(label))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return tokens_to_null(reader.parquet(folder))
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit})
+    return tokens_to_null(reader.schema(feed_schema(label)).parquet(folder))
 
 
 def once_each(rows: DataFrame) -> DataFrame:
@@ -67,15 +71,25 @@ def upserting(changed_rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
 class FeedJob(ABC):
     """A streaming job that keeps its checkpoint and its tables under ``folder``.
 
-    ``feeds`` names the inventory tables that it reads as streams; any other table comes from ``warehouse``.
+    ``feeds`` names the inventory tables that it reads as streams; any other table comes from ``warehouse``. A job that
+    looks back at a device's history keeps it in ``device_buckets`` buckets, and a batch reads only those it touches.
     """
 
     feeds: ClassVar[tuple[str, ...]]
 
-    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+    def __init__(self, warehouse: Warehouse, folder: str, device_buckets: int = DEVICE_BUCKETS) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.folder = folder
+        self._wanted_buckets = device_buckets
+
+    @cached_property
+    def by_device(self) -> Buckets:
+        """The number of buckets is fixed by the job's first run, since the stored tables depend on it."""
+        path = f"{self.folder}/device_buckets"
+        if not exists(self.spark, path):
+            write_text(self.spark, path, str(self._wanted_buckets))
+        return Buckets("resource_id", int(read_text(self.spark, path)))
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -88,11 +102,11 @@ class FeedJob(ABC):
     def prepare(self) -> None:
         """Compute ahead of the first batch whatever the job needs from the other tables."""
 
-    def append_table(self, name: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}")
+    def append_table(self, name: str, buckets: Buckets | None = None) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", buckets)
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", key)
+    def keyed_table(self, name: str, *key: str, buckets: Buckets | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", key, buckets=buckets)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval ``every``, the job stops once it has caught up."""

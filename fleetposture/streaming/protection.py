@@ -8,17 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetposture.functions.readings import product_enabled, product_label, product_state_label
 from fleetposture.functions.times import micros, micros_between, time_slot, utc_day
-from fleetposture.operators.joins import keep_matching
+from fleetposture.operators.frames import stack_labelled
+from fleetposture.operators.joins import drop_matching, keep_matching
 from fleetposture.operators.sequences import with_previous
+from fleetposture.operators.tiles import facing_tiles, opened, tiled
 from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
 from fleetposture.sources.scans import dated
+from fleetposture.storage import materialize
 from fleetposture.streaming.backfill import backfill
 from fleetposture.streaming.feeds import FeedJob, each_batch, once_each, upserting
 
 SAME_OCCASION = timedelta(hours=1)
 
 _PRODUCT = ("resource_id", "display_name")
+_OCCASION = ("resource_id", "slot")
 
 
 class DailyAntivirusStates(FeedJob):
@@ -54,11 +58,11 @@ class ProtectionLossAlerts(FeedJob):
 
     @property
     def readings(self) -> AppendTable:
-        return self.append_table("readings")
+        return self.append_table("readings", self.by_device)
 
     @property
     def alerts(self) -> KeyedTable:
-        return self.keyed_table("alerts", *_PRODUCT, "alert_seq")
+        return self.keyed_table("alerts", *_PRODUCT, "alert_seq", buckets=self.by_device)
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         readings = dated(reports).select(
@@ -76,7 +80,8 @@ class ProtectionLossAlerts(FeedJob):
     def _take(self, readings: DataFrame, batch: int) -> None:
         self.readings.append(readings.distinct(), batch)
         touched = self.readings.read(batch)
-        alerts = protection_losses(keep_matching(self.readings.read(), touched, _PRODUCT))
+        history = self.readings.read(buckets=self.by_device.of(touched))
+        alerts = protection_losses(keep_matching(history, touched, _PRODUCT))
         self.alerts.replace_groups(alerts, touched, _PRODUCT, version=batch)
 
 
@@ -95,29 +100,61 @@ def protection_losses(readings: DataFrame) -> DataFrame:
 class BothOff(FeedJob):
     """Pairs a device's reports of antivirus off and firewall off that are at most ``SAME_OCCASION`` apart.
 
-    The streams are joined on the device and the hour, so a row is compared only with its neighbours in time.
+    A report is compared only with its device's reports of the same and the neighbouring hours. A join of the two
+    streams would keep such an hour under one state key, and a pooled id's pairs in one task. So the reports are stored,
+    and each batch pairs its new ones with them in tiles.
     """
 
     feeds = ("antivirus_product", "firewall_product")
 
+    @property
+    def reports(self) -> AppendTable:
+        return self.append_table("reports", self.by_device)
+
+    @property
+    def pairs(self) -> AppendTable:
+        return self.append_table("pairs")
+
     def writer(self, antivirus: DataFrame, firewall: DataFrame) -> DataStreamWriter:
-        nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-        pairs = (
-            _switched_off(antivirus, "antivirus")
-            .join(_switched_off(firewall, "firewall").withColumn("slot", nearby), ["resource_id", "slot"])
-            .where(F.abs(micros_between("antivirus_at", "firewall_at")) <= micros(SAME_OCCASION))
-            .select("antivirus_seq", "firewall_seq", "resource_id", "antivirus_at", "firewall_at")
-        )
-        return pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
+        feeds = {"antivirus": antivirus, "firewall": firewall}
+        reports = dated(stack_labelled(feeds, "kind", "row_seq", "resource_id", "scanned_at", "product_state0"))
+        off = reports.where(~product_enabled(F.col("product_state0"))).drop("product_state0")
+        return each_batch(off.withColumn("slot", time_slot("scanned_at", SAME_OCCASION)), self._take)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/pairs")
+        return self.pairs.read()
+
+    def _take(self, reports: DataFrame, batch: int) -> None:
+        buckets, unseen = self.by_device.of(reports), reports.distinct()
+        if self.reports.versions():
+            unseen = drop_matching(unseen, self.reports.read(buckets=buckets), ["kind", "row_seq"])
+        self.reports.append(unseen.withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
+        touched = _in_nearby_slots(self.reports.read(batch))
+        relevant = keep_matching(self.reports.read(buckets=buckets), touched, _OCCASION)
+        marked = relevant.withColumn("is_new", F.col("batch") == batch)
+        tiles = materialize(tiled(marked, [*_OCCASION, "kind", "is_new"], F.struct("row_seq", "scanned_at")), "tiles")
+        self.pairs.append(_new_pairs(tiles), batch)
 
-def _switched_off(reports: DataFrame, kind: str) -> DataFrame:
-    off = dated(reports).where(~product_enabled(F.col("product_state0"))).select("row_seq", "resource_id", "scanned_at")
-    slotted = once_each(off).withColumn("slot", time_slot("scanned_at", SAME_OCCASION))
-    return slotted.withColumnsRenamed({"row_seq": f"{kind}_seq", "scanned_at": f"{kind}_at"})
+
+def _in_nearby_slots(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+
+
+def _new_pairs(tiles: DataFrame) -> DataFrame:
+    antivirus, firewall = (
+        tiles.where(F.col("kind") == kind).drop("kind").withColumnRenamed("is_new", f"new_{kind}")
+        for kind in ("antivirus", "firewall")
+    )
+    facing = facing_tiles(antivirus, _in_nearby_slots(firewall), _OCCASION).where("new_antivirus OR new_firewall")
+    pairs = opened(facing).selectExpr(
+        "left.row_seq AS antivirus_seq",
+        "right.row_seq AS firewall_seq",
+        "resource_id",
+        "left.scanned_at AS antivirus_at",
+        "right.scanned_at AS firewall_at",
+    )
+    return pairs.where(F.abs(micros_between("antivirus_at", "firewall_at")) <= micros(SAME_OCCASION))
 
 
 def stream_av_state_daily(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetposture.concurrency import side_by_side
 from fleetposture.functions.identity import DEVICE, USER, describe_device, personnel_id
 from fleetposture.operators.joins import keep_matching, lookup
-from fleetposture.plans.evidence import PAYLOAD_READINGS, payload_inventory
+from fleetposture.plans.deciding_rows import attach_deciding_rows
+from fleetposture.plans.evidence import PAYLOAD_READINGS
 from fleetposture.plans.gates import own_fault
-from fleetposture.plans.merging import attach_deciding_rows
 from fleetposture.plans.payload import as_records, record_features
 from fleetposture.plans.register import REGISTER_OUTLINE, open_register, register_entries
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
 from fleetposture.sources.scans import distinct_apps
-from fleetposture.storage import materialize
+from fleetposture.storage import materialize, scratch_folder, scratch_scope
 from fleetposture.streaming.backfill import backfill
 from fleetposture.streaming.feeds import FeedJob, each_batch
 
 _APP = ["resource_id", "product_name_0", "product_version_0"]
+_CLAIM = ["delivery_key", "resource_id", "user_seq", "device_seq"]
 
 
 class LiveRegister(FeedJob):
@@ -27,11 +29,12 @@ class LiveRegister(FeedJob):
 
     A record enters the register with its device's first app. It is withdrawn when a device with the same external
     id gets an app too, so every batch looks at all pairs that share an id with one of its devices. A rescan that
-    shows nothing new changes no record.
+    shows nothing new changes no record. Pairs and apps are read only from the buckets of the devices concerned.
     """
 
     feeds = ("installed_software",)
     _candidates: DataFrame | None = None
+    _rivals: DataFrame
 
     @property
     def register(self) -> KeyedTable:
@@ -40,19 +43,29 @@ class LiveRegister(FeedJob):
     @property
     def apps(self) -> AppendTable:
         """The software rows that were, when they arrived, the first to show a product version on their device."""
-        return self.append_table("apps")
+        return self.append_table("apps", self.by_device)
 
     def prepare(self) -> None:
         """Store the pairs that lack nothing but software to be sound, with all their other inventory."""
         if self._candidates is not None:
             return
-        pairs = SyncPlan.from_reply_log(self.spark, self.warehouse).pairs.withColumns({
+        folder = scratch_folder(self.spark, "candidates")
+        plan = SyncPlan.from_reply_log(self.spark, self.warehouse)
+        static = self.warehouse.inventory(PAYLOAD_READINGS.keys() - self.feeds)
+        pairs = plan.pairs.withColumns({
             "owner": personnel_id(USER),
             "delivery_key": describe_device(DEVICE)["external_id"],
         })
-        sound = materialize(pairs.where(own_fault("owner", "delivery_key", F.lit(True)).isNull()), "pairs")
-        static = payload_inventory(self.warehouse, PAYLOAD_READINGS.keys() - self.feeds)
-        self._candidates = materialize(attach_deciding_rows(sound, ["user_seq", "device_seq"], static), "candidates")
+        with scratch_scope(self.spark):
+            sound = materialize(pairs.where(own_fault("owner", "delivery_key", F.lit(True)).isNull()), "pairs")
+            contested = sound.groupBy("delivery_key").count().where("count > 1")
+            rivals = keep_matching(sound.select(*_CLAIM), contested, "delivery_key")
+            candidates = self.by_device.deal(attach_deciding_rows(sound, plan.record_key, static))
+            self._rivals, self._candidates = side_by_side(
+                self.spark,
+                lambda: materialize(rivals, "rivals", under=folder),
+                lambda: materialize(candidates, "pairs", partition_by="bucket", under=folder),
+            )
 
     def writer(self, software: DataFrame) -> DataStreamWriter:
         return each_batch(software, self._take)
@@ -61,34 +74,36 @@ class LiveRegister(FeedJob):
         return self.register.read().selectExpr(*REGISTER_OUTLINE)
 
     def _take(self, software: DataFrame, batch: int) -> None:
-        self.apps.append(self._new_sightings(software), batch)
-        known = self.apps.read()
-        claims = self._claims_on(keep_matching(self._candidates, self.apps.read(batch), "resource_id"), known)
+        buckets = self.by_device.of(software)
+        candidates = self._candidates if buckets is None else self._candidates.where(F.col("bucket").isin(buckets))
+        self.apps.append(self._new_sightings(software, candidates, buckets), batch)
+        claims = self._claims_on(keep_matching(candidates, self.apps.read(batch), "resource_id"))
 
         unrivalled = claims.where("pairs = 1")
-        pairs = lookup(self._candidates, unrivalled, ["delivery_key", "resource_id"], "left_semi")
-        their_apps = lookup(known, unrivalled, "resource_id", "left_semi")
-        merged = attach_deciding_rows(pairs, ["device_seq"], {"installed_software": their_apps})
+        pairs = lookup(candidates, unrivalled, ["delivery_key", "resource_id"], "left_semi")
+        merged = attach_deciding_rows(pairs, ["device_seq"], {"installed_software": self.apps.read(buckets=buckets)})
         records = as_records(record_features(merged, self.warehouse.policy))
         collided = claims.where("pairs > 1").selectExpr("delivery_key AS externalId")
         self.register.commit(register_entries(records), collided, version=batch)
 
-    def _new_sightings(self, software: DataFrame) -> DataFrame:
+    def _new_sightings(self, software: DataFrame, candidates: DataFrame, buckets: list[int] | None) -> DataFrame:
         """A known app counts as new if it has a lower row number, since that moves it up its device's list."""
-        sightings = keep_matching(distinct_apps(software), self._candidates, "resource_id").toDF(*_APP, "row_seq")
+        sightings = keep_matching(distinct_apps(software), candidates, "resource_id").toDF(*_APP, "row_seq")
         if not self.apps.versions():
             return sightings
-        known = self.apps.read()
+        known = self.apps.read(buckets=buckets)
         as_early = [*(sightings[name] == known[name] for name in _APP), known.row_seq <= sightings.row_seq]
         return sightings.join(known, as_early, "left_anti")
 
-    def _claims_on(self, touched: DataFrame, known: DataFrame) -> DataFrame:
+    def _claims_on(self, touched: DataFrame) -> DataFrame:
         """For the keys of ``touched``, the number of ``pairs`` with software that claim each, and one of their ids."""
-        sound = keep_matching(keep_matching(self._candidates, touched, "delivery_key"), known, "resource_id")
+        rivals = keep_matching(self._rivals, touched, "delivery_key")
+        claimants = materialize(touched.select(*_CLAIM).unionByName(rivals).distinct(), "claimants")
+        sound = keep_matching(claimants, self.apps.read(buckets=self.by_device.of(claimants)), "resource_id")
         claim = (F.count("*").alias("pairs"), F.min("resource_id").alias("resource_id"))
         return materialize(sound.groupBy("delivery_key").agg(*claim), "claims")
 
 
 def stream_device_sync(spark: SparkSession, source: Source) -> DataFrame:
     """The outline of the register that ``LiveRegister`` ends with on the stored software history."""
-    return backfill(LiveRegister, spark, source)
+    return backfill(LiveRegister, spark, source, min_batches=3)

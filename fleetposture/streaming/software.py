@@ -75,7 +75,7 @@ class SoftwareCatalogue(FeedJob):
 
 def stream_inventory_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """The clean software table that ``InventoryIngest`` lands from the stored history."""
-    return backfill(InventoryIngest, spark, source)
+    return backfill(InventoryIngest, spark, source, min_batches=3)
 
 
 def stream_new_software(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 
 def json_lines(folder: Path | str) -> list[dict]:
-    files = sorted(Path(folder).glob("[!_.]*.json"))
+    files = sorted(Path(folder).glob("[!_.]*"))
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
@@ -30,10 +30,12 @@ def query(folder: Path | str, statement: str) -> list[tuple]:
         return database.execute(statement).fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, folder: Path | str, statement: str) -> None:
-    """Both sides have the same column names and types, and the same rows equally often."""
+def assert_matches_sql(actual: DataFrame, folder: Path | str, statement: str) -> int:
+    """Both sides have the same column names and types, and the same rows equally often. Returns how many those are."""
     with connect(folder) as database:
-        assert_same_table(actual.toArrow(), database.sql(statement).to_arrow_table())
+        expected = database.sql(statement).to_arrow_table()
+    assert_same_table(actual.toArrow(), expected)
+    return len(expected)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -2,7 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from fleetposture.session import build_session
 from tests import fleets
@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,3 +54,20 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 def tables(tmp_path_factory: pytest.TempPathFactory):
     """Writes the given rows as source tables, leaves all others empty, and returns their folder."""
     return lambda **rows: fleets.write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every table that is written during the test."""
+    plans: list[str] = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans

@@ -1,10 +1,13 @@
 """Merged records hold the source rows exactly, however many one device has."""
 
+import math
+from itertools import groupby
+
 import pytest
-from pyspark.sql import functions as F
 
 from fleetposture.plans import stages
-from fleetposture.plans.merging import merge_inventory
+from fleetposture.plans.archive import archive_lines
+from fleetposture.plans.merging import ROWS_PER_PART, merge_inventory
 from fleetposture.plans.replay import replay_archive
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.policy import DEFAULT_POLICY
@@ -14,7 +17,7 @@ from fleetposture.sources import Warehouse
 from fleetposture.sources.layout import INVENTORY_LABELS, SETTINGS_LABELS
 from fleetposture.specification import sql_for
 from tests.comparison import assert_matches_sql, assert_same_table
-from tests.fleets import read_rows
+from tests.fleets import OFF, ON, current, device, read_rows, user
 
 LIST_LABELS = [label for label in INVENTORY_LABELS if label not in SETTINGS_LABELS]
 
@@ -56,31 +59,58 @@ def test_every_reporting_id_gets_its_list(spark, awkward):
 
 
 def test_merged_records_come_back_from_json_unchanged(spark, plan, tmp_path):
-    merged = plan.archived(plan.merged(plan.stored_pairs))
+    merged = plan.archive()
     write_dataset(merged, f"{tmp_path}/merged")
     assert_same_table(read_dataset(spark, f"{tmp_path}/merged").toArrow(), merged.toArrow())
 
 
-def test_long_lists_continue_on_short_lines_and_replay_to_the_same_payload(spark, awkward, plan, tmp_path):
-    merged = merge_inventory(plan.stored_pairs, plan.record_key, plan.warehouse.inventory(), rows_per_record=30)
-    write_dataset(plan.archived(merged), f"{tmp_path}/merged")
-    archive = read_dataset(spark, f"{tmp_path}/merged")
-
-    longest = dict(archive.groupBy("continued").agg(F.max(F.size("installed_software"))).collect())
-    assert max(longest[False], longest[None]) <= 30
-    for record in archive.where("continued").toArrow().to_pylist():
-        products = [(row["product_name_0"], row["product_version_0"]) for row in record["installed_software"]]
-        assert len(products) == len(set(products))
-    lines = archive.where("resource_id = 7 AND continuation_seq IS NOT NULL").orderBy("continuation_seq")
-    rejoined = [row for line in lines.toArrow().to_pylist() for row in line["installed_software"]]
-    assert rejoined == source_rows(awkward, "installed_software")[7]
-    records = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
-    assert_matches_sql(records, awkward, sql_for("device_payload"))
-
-
-def test_a_table_that_was_absent_stays_absent_in_a_replay(spark, office, tmp_path):
+def test_parts_add_up_to_the_input_and_replay_to_the_same_payload(spark, awkward, plan, tmp_path):
+    merged = merge_inventory(plan.stored_pairs, plan.record_key, plan.warehouse.inventory(), rows_per_part=3)
+    write_dataset(archive_lines(merged, plan.record_key, plan.warehouse.registry), f"{tmp_path}/merged")
+    lines = read_dataset(spark, f"{tmp_path}/merged").orderBy(*plan.record_key, "part").toArrow().to_pylist()
+
+    sources = {label: source_rows(awkward, label) for label in INVENTORY_LABELS}
+    records = [list(parts) for _, parts in groupby(lines, lambda line: (line["user_seq"], line["device_seq"]))]
+    assert len(records) == plan.stored_pairs.count() < len(lines)
+    for parts in records:
+        assert [(line["part"], line["parts"]) for line in parts] == [(n + 1, len(parts)) for n in range(len(parts))]
+        rows = {label: sources[label].get(parts[0]["resource_id"], []) for label in sources}
+        assert all([row for line in parts for row in line[label]] == rows[label] for label in LIST_LABELS)
+        assert all(line[label] == [None, *rows[label]][-1] for line in parts for label in SETTINGS_LABELS)
+    replayed = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
+    assert_matches_sql(replayed, awkward, sql_for("device_payload"))
+
+
+def test_one_rule_holds_at_every_size(spark, tables):
+    sizes = {1: 0, 2: ROWS_PER_PART, 3: 19_999, 4: 20_000, 5: 100_000}
+    folder = tables(
+        directory_users=[user("ann")],
+        personnel_replies=[current("ann")],
+        devices=[device(number, "ann") for number in sizes],
+        installed_software=[(number, "Editor") for row in range(100_000) for number in sizes if row < sizes[number]],
+        antivirus_product=[(number, "Guard", state) for state in (ON, OFF) for number in sizes],
+        firewall_product=[(number, name, ON) for name in ("Wall", "Moat") for number in sizes],
+    )
+    software = source_rows(folder, "installed_software")
+    merged, lists = stages.merged_records(spark, folder), report_lists(spark, folder, "installed_software")
+    for result, ids in ((merged, sizes), (lists, software)):
+        found = result.select("resource_id", "part", "parts", "installed_software.row_seq").toArrow().to_pylist()
+        expected = []
+        for number in ids:
+            rows, parts = [row["row_seq"] for row in software.get(number, [])], math.ceil(sizes[number] / ROWS_PER_PART)
+            slices = [rows[n * ROWS_PER_PART : (n + 1) * ROWS_PER_PART] for n in range(parts)] or [[]]
+            expected += [(number, n, len(slices), own) for n, own in enumerate(slices, 1)]
+        assert sorted(tuple(line.values()) for line in found) == sorted(expected)
+    first_parts = merged.where("part = 1").select("firewall_product.display_name0", "antivirus_product.product_state0")
+    assert first_parts.collect() == [(["Wall", "Moat"], [ON, OFF])] * len(sizes)
+
+
+@pytest.mark.parametrize("rows_per_part", [1, ROWS_PER_PART])
+def test_a_table_that_was_absent_stays_absent_in_a_replay(spark, office, tmp_path, rows_per_part):
     plan = SyncPlan.from_reply_log(spark, Warehouse(spark, office).with_tables(device_services=None, bitlocker=None))
-    write_dataset(plan.archived(plan.merged(plan.stored_pairs)), f"{tmp_path}/merged")
+    inventory = plan.warehouse.inventory()
+    merged = merge_inventory(plan.stored_pairs, plan.record_key, inventory, rows_per_part=rows_per_part)
+    write_dataset(archive_lines(merged, plan.record_key, plan.warehouse.registry), f"{tmp_path}/merged")
     records = replay_archive(spark, f"{tmp_path}/merged", f"{tmp_path}/payload", DEFAULT_POLICY)
     assert_same_table(records.toArrow(), plan.records(plan.stored_pairs).toArrow())
     assert {row.firewallEnabled for row in records.collect()} == {None}

@@ -72,6 +72,18 @@ def test_export_and_sql_write_json(office, tmp_path):
     assert json_lines(tmp_path / "sql") == [{"ping": "1", "braces": "{x}"}]
 
 
+def test_a_statement_can_name_the_tables_of_the_site(office, tmp_path):
+    statement = "SELECT count(*) AS n FROM devices WHERE netbios_name0 RLIKE '[0-9]{2}'"
+    options = ["--catalog", "spark_catalog", "--schema", "default", "--output", f"{tmp_path}/sql", "--format", "json"]
+    assert main(["--folder", office, "sql", statement, *options]) == 0
+    assert json_lines(tmp_path / "sql") == [{"n": "4"}]
+
+
+def test_a_mistyped_stamp_resumes_nothing(office, tmp_path, caplog):
+    assert main(["--folder", office, "sync", "--output", str(tmp_path), "--resume", "20250101_000000"]) == 1
+    assert "no run to resume" in caplog.text
+
+
 def test_a_stream_catches_up_and_stops(office, tmp_path):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "first.parquet").write_bytes(Path(office, "windows_update.parquet").read_bytes())

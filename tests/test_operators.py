@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetposture.operators.components import connected_components
-from fleetposture.operators.itemsets import MAX_ITEMSETS, frequent_itemsets
-from fleetposture.operators.joins import drop_matching, keep_matching, lookup, salted_join
+from fleetposture.operators.itemsets import CANDIDATES_PER_CHUNK, frequent_itemsets
+from fleetposture.operators.joins import broadcast_if_small, drop_matching, keep_matching, lookup, salted_join
 from fleetposture.operators.near_names import one_edit_apart
 from fleetposture.operators.sequences import exact_median, value_runs, with_position, with_previous
 from fleetposture.operators.similar_sets import similar_sets
@@ -47,6 +47,12 @@ def test_a_null_key_matches_nothing_and_repeats_multiply_only_lookups(spark):
     assert set(drop_matching(rows, other, "key").collect()) == {(2, "b"), (None, "c")}
 
 
+def test_only_a_table_that_measures_small_is_marked_for_broadcast(spark):
+    table = spark.range(10).withColumn("text", F.lit("x" * 100))
+    assert broadcast_if_small(table, max_bytes=1_000) is table
+    assert "broadcast" in broadcast_if_small(table, max_bytes=2_000)._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, timeline):
     rows = spark.createDataFrame([(0, "a"), (0, "b"), (7, "c"), (99, "d"), (None, "e")], "key int, name string")
     many = table_of(spark, [*timeline, *timeline[:5], (None, 0, -1, "a")])
@@ -101,12 +107,12 @@ def test_components_of_long_chains_hubs_and_random_links(spark, dice):
     assert sorted(found.collect()) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
-@pytest.mark.parametrize("max_itemsets", [MAX_ITEMSETS, 100])
-def test_itemsets_by_counting_and_by_fp_growth(spark, dice, max_itemsets):
+@pytest.mark.parametrize("chunk_size", [CANDIDATES_PER_CHUNK, 10])
+def test_itemsets(spark, dice, chunk_size):
     baskets = [sorted({*dice.sample(range(8), dice.randrange(9)), *dice.sample(range(90), 3)}) for _ in range(130)]
     subsets = Counter(s for basket in baskets for size in range(2, len(basket) + 1) for s in combinations(basket, size))
     rows = spark.createDataFrame([(basket,) for basket in [*baskets, []]], "items array<int>")
-    found = [(tuple(items), count) for items, count in frequent_itemsets(rows, 90, 4, max_itemsets).collect()]
+    found = [(tuple(items), count) for items, count in frequent_itemsets(rows, 90, 4, chunk_size).collect()]
     assert sorted(found) == sorted((subset, count) for subset, count in subsets.items() if count >= 4)
 
 

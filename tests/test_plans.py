@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetposture.operators.joins import keep_matching, lookup
-from fleetposture.plans import stages
+from fleetposture.operators.similar_sets import similar_sets
+from fleetposture.plans import rehearsals, stages
+from fleetposture.plans.deciding_rows import DecidingRows, attach_deciding_rows
 from fleetposture.plans.evidence import attach_evidence
 from fleetposture.plans.gates import gate
 from fleetposture.plans.matching import pair_by_account
@@ -86,7 +88,7 @@ def test_an_account_with_a_third_of_the_devices_is_split(skewed):
 def test_a_third_of_the_pairs_on_one_id_or_none_are_merged_in_many_tasks(skewed, crowded_id):
     pairs = skewed.selectExpr("id", f"IF(key = '0', {crowded_id}, bigint(key)) AS resource_id")
     reports = skewed.selectExpr("bigint(key) AS row_seq", "bigint(key) AS resource_id", "key AS name").distinct()
-    records = merge_inventory(pairs, ["id"], {"device_services": reports}).records
+    records = merge_inventory(pairs, ["id"], {"device_services": reports})
     assert largest_share(records) < 0.1
     assert records.where("device_services.row_seq = array_compact(array(resource_id))").count() == 90_000
 
@@ -127,8 +129,8 @@ def test_a_small_scope_is_applied_before_inventory_is_aggregated(spark, office):
     warehouse = Warehouse(spark, office)
     devices = warehouse.table("devices").select("row_seq", "resource_id")
     inventory = warehouse.inventory(["bitlocker", "installed_software"])
-    merged = merge_inventory(devices, ["row_seq"], inventory)
-    for rows in (merged.records, attach_evidence(devices, inventory, scope=devices)):
+    merged, deciding = (attach(devices, ["row_seq"], inventory) for attach in (merge_inventory, attach_deciding_rows))
+    for rows in (merged, deciding, attach_evidence(devices, inventory, scope=devices)):
         steps = plan_steps(rows)
         scoping = [place for place, step in enumerate(steps) if "LeftSemi" in step]
         assert len(scoping) == len(inventory)
@@ -140,3 +142,32 @@ def test_a_signal_reads_only_its_own_columns(spark, office, capsys):
         "struct<row_seq:bigint,resource_id:bigint>",
         "struct<row_seq:bigint,resource_id:bigint,product_name_0:string>",
     }
+
+
+def test_a_sync_scans_the_software_twice_and_renders_each_record_once(spark, office, written_plans):
+    rehearsals.device_sync(spark, office)
+    plans = "".join(written_plans)
+    assert len(re.findall(r"FileScan parquet \[[^]]*product_name_0#", plans)) == 2
+    assert sum("StructsToJson" in plan and "appList" in plan for plan in written_plans) == 1
+
+
+def test_rescans_and_repeated_service_texts_are_reduced_before_they_are_gathered(spark):
+    scans = spark.range(30_000).selectExpr("id AS row_seq", "id % 2 AS resource_id", "string(id % 3) AS text")
+    tables = {
+        "installed_software": scans.withColumnRenamed("text", "product_name_0"),
+        "device_services": scans.withColumnRenamed("text", "name"),
+    }
+    pooled = spark.range(1).selectExpr("id AS resource_id")
+    deciding = DecidingRows.of(Warehouse(spark, locations=tables).inventory(tables), pooled).stored()
+    assert deciding.entries.count() == 6
+    assert sorted(deciding.census.collect()) == [(0, "device_services", 15_000), (0, "installed_software", 15_000)]
+    apps, services = deciding.attach(pooled, ["resource_id"]).select("apps.name", "services.name").first()
+    assert (apps, services) == (["0", "2", "1"], ["0", "2", "1"] * 5_000)
+
+
+def test_the_pairs_of_a_large_group_of_clones_come_from_many_tasks(spark):
+    members = spark.range(3_000 * 12).selectExpr("id DIV 12 AS id", "xxhash64(id % 12) AS token")
+    pairs = similar_sets(members, 0.8).withColumn("task", F.spark_partition_id())
+    by_task = [row["count"] for row in pairs.groupBy("task").count().collect()]
+    assert sum(by_task) == 3_000 * 2_999 / 2
+    assert max(by_task) < sum(by_task) / 5

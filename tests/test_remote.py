@@ -2,12 +2,13 @@
 
 import http.client
 import json
+import os
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetposture.plans.delivery import push_records, summarize_push
+from fleetposture.plans.delivery import open_ledger, push_records, summarize_push
 from fleetposture.plans.gates import valid
 from fleetposture.plans.payload import RECORD_FIELDS, render
 from fleetposture.plans.sync import SyncPlan
@@ -15,6 +16,7 @@ from fleetposture.remote.personnel import ask_statuses, logged_statuses, personn
 from fleetposture.remote.service import RETRY_WAITS, ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, RecordedReplies, StoringReceiver
 from fleetposture.remote.transport import HttpTransport, Reply, Request, Transport, exchange
+from fleetposture.sinks.tables import KeyedTable
 from fleetposture.sources import Warehouse
 from tests.comparison import json_lines
 
@@ -22,7 +24,7 @@ from tests.comparison import json_lines
 @pytest.fixture
 def wire(monkeypatch):
     """Replaces the network: ``answers`` are given out in turn, and everything that happens is noted."""
-    wire = SimpleNamespace(answers=[], opened=[], sent=[], slept=[])
+    wire = SimpleNamespace(answers=[], opened=[], sent=[], slept=[], tunnels=[])
 
     class Connection:
         def __init__(self, host, timeout):
@@ -38,9 +40,15 @@ def wire(monkeypatch):
             status, headers = answer if isinstance(answer, tuple) else (answer, {})
             return SimpleNamespace(status=status, read=lambda: b"{}", getheader=headers.get)
 
+        def set_tunnel(self, host, headers):
+            wire.tunnels.append((host, headers))
+
         def close(self):
             pass
 
+    for variable in [name for name in os.environ if name.lower().endswith("_proxy")]:
+        monkeypatch.delenv(variable)
+    monkeypatch.setattr(http.client, "HTTPConnection", Connection)
     monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
     monkeypatch.setattr(HttpTransport, "pause", lambda self, seconds: wire.slept.append(seconds))
     return wire
@@ -82,6 +90,42 @@ def test_a_connection_is_kept_until_it_breaks(wire):
     assert "made-up-token" not in repr(ComplianceService(transport))
 
 
+def test_a_redirect_costs_no_attempt_and_takes_the_token_to_no_other_host(wire):
+    moves = [(307, {"Location": "/v2/devices?a=1"}), (308, {"Location": "https://other.invalid/in"})]
+    wire.answers = [*moves, (303, {"Location": "receipt"}), 200]
+    transport = HttpTransport("https://service.invalid/v1", "made-up-token")
+    reply, waits = exchange(transport, Request("POST", "/devices", "{}"), RETRY_WAITS)
+    assert (reply.status, waits) == (200, [])
+    assert [host for host, _ in wire.opened] == ["service.invalid", "other.invalid"]
+    assert [(*request, "Authorization" in headers) for *request, headers in wire.sent] == [
+        ("POST", "/v1/devices", b"{}", True),
+        ("POST", "/v2/devices?a=1", b"{}", True),
+        ("POST", "/in", b"{}", False),
+        ("GET", "/receipt", None, False),
+    ]
+
+
+def test_endless_redirects_are_a_failure(wire):
+    wire.answers = [(307, {"Location": "/again"})] * 100
+    reply, _ = exchange(HttpTransport("https://service.invalid", "token"), Request("POST", "/", "{}"), ())
+    assert (reply.status, reply.body) == (None, "More than 30 redirects")
+
+
+def test_proxies_come_from_the_environment(wire, monkeypatch):
+    for scheme in ("http", "https"):
+        monkeypatch.setenv(f"{scheme}_proxy", "http://made:up@proxy.invalid:3128")
+    monkeypatch.setenv("no_proxy", "near.invalid")
+    wire.answers = [200] * 3
+    for address in ("https://far.invalid", "http://far.invalid", "https://near.invalid"):
+        HttpTransport(address, "token").send(Request("GET", "/x"))
+    credentials = {"Proxy-Authorization": "Basic bWFkZTp1cA=="}
+    assert [host for host, _ in wire.opened] == ["proxy.invalid:3128", "proxy.invalid:3128", "near.invalid"]
+    assert wire.tunnels == [("far.invalid", credentials)]
+    assert [(target, credentials.items() <= headers.items()) for _, target, _, headers in wire.sent] == [
+        ("/x", False), ("http://far.invalid/x", True), ("/x", False)
+    ]
+
+
 def test_lookups_quote_the_email_and_are_not_repeated_by_reading_the_answers(spark, tmp_path):
     class Echo(Transport):
         def send(self, request):
@@ -146,3 +190,22 @@ def test_a_shared_ledger_lets_only_changed_records_through(records, tmp_path_fac
     outcomes = push_records(later, ComplianceService(StoringReceiver(str(store))), ledger)
     assert [entry["record"]["alias"] for entry in json_lines(store)] == ["NW3B"]
     assert dict(outcomes.select("external_id", "ok").collect()) == {"S1": True, "S3": True}
+
+
+def test_waves_that_finished_before_a_stop_are_not_sent_again(spark, tmp_path_factory, monkeypatch):
+    store, ledger = tmp_path_factory.mktemp("store"), str(tmp_path_factory.mktemp("ledger"))
+    columns = ("external_id", "personnel_id", "alias", "body")
+    records = spark.range(30).selectExpr(*(f"string(id) AS {name}" for name in columns))
+    service = ComplianceService(StoringReceiver(str(store)), push_concurrency=2, requests_per_task=5)
+    commit = KeyedTable.commit
+
+    def commit_and_stop(*arguments):
+        commit(*arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(KeyedTable, "commit", commit_and_stop)
+        push_records(records, service, ledger)
+    assert 0 < open_ledger(spark, ledger).read().count() < 30
+    assert push_records(records, service, ledger).where("ok").count() == 30
+    assert sorted(entry["record"] for entry in json_lines(store)) == list(range(30))

@@ -1,5 +1,6 @@
 import json
 import re
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from fleetposture.concurrency import side_by_side
 from fleetposture.errors import FleetPostureError, OutputExists, SourceUnavailable
 from fleetposture.sinks.datasets import read_dataset, write_dataset
 from fleetposture.sinks.export import export_path, export_table
-from fleetposture.sinks.tables import KeyedTable
+from fleetposture.sinks.tables import AppendTable, Buckets, KeyedTable
 from fleetposture.sources import Warehouse
 from tests.comparison import json_lines
 
@@ -102,3 +103,25 @@ def test_replacing_groups_writes_only_the_differences(spark, tmp_path):
     version = table.replace_groups(team, team, ["team"])
     assert sorted(table.read().collect()) == [("x", 1, None), ("x", 2, "new"), ("x", 4, None), ("y", 1, "other")]
     assert dict(table.changes.read(version).select("seat", "_withdrawn").collect()) == {2: False, 3: True, 4: False}
+
+
+def test_a_reader_of_one_bucket_opens_no_other_however_many_commits_there_are(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), Buckets("id", 4))
+    table.append(spark.range(40), 0)
+    (first,) = tmp_path.iterdir()
+    for version in range(1, 50):
+        shutil.copytree(first, tmp_path / f"{version:010d}-copy")
+    rows = table.read(buckets=table.buckets.of(spark.range(7, 8)))
+    assert rows.where("id = 7").count() == len(rows.inputFiles()) == 50
+    assert table.read(buckets=table.buckets.of(spark.range(0))).count() == 0
+
+
+def test_a_settled_result_outlives_the_scratch_tables_behind_it(spark):
+    behind = []
+
+    def compute():
+        behind.append(storage.materialize(spark.range(5), "test"))
+        return behind[0]
+
+    assert storage.settle(spark, "test", compute).count() == 5
+    assert not any(storage.exists(spark, file) for file in behind[0].inputFiles())

@@ -13,7 +13,7 @@ from fleetposture.plans import diagnostics, stages
 from fleetposture.sources import Location, Warehouse, csv_files, previews
 from fleetposture.sources.cleaning import conform, tokens_to_null
 from fleetposture.sources.layout import REGISTRY, InventoryTable
-from fleetposture.sources.statements import run_statement
+from fleetposture.sources.statements import run_statement, sql_source
 from tests.comparison import assert_same_table
 from tests.fleets import read_rows
 
@@ -100,6 +100,14 @@ def test_a_folder_of_headerless_chunks_can_be_a_table(spark, tmp_path):
     assert rows == [(7, 'a,"b"\nc'), (8, ""), (None, None), (9, "back\\slash")]
 
 
+def test_a_chunk_reads_the_same_from_a_folder_as_from_a_landed_table(spark, tmp_path):
+    (tmp_path / "chunk.csv").write_text("x,y\nshort\nx,y\nempty,\n")
+    expected = [("short", None), ("x", "y"), ("empty", "")]
+    assert Location(str(tmp_path), "csv", column_names=["x", "y"]).read(spark).collect() == expected
+    landed = csv_files.read_files(spark, str(tmp_path), "software_chunk", ["x", "y"])
+    assert csv_files.chunk_rows(landed, ["x", "y"]).select("x", "y").collect() == expected
+
+
 def test_only_the_three_exact_tokens_become_null(spark):
     values = ["null", "NULL", "Null", "nUll", " null", ""]
     rows = spark.createDataFrame([(value, value) for value in values], "`a.b` string, `A.B` string")
@@ -193,3 +201,14 @@ def test_a_default_schema_applies_to_one_statement_only(spark):
     with pytest.raises(StatementFailed, match="no_such_column"):
         run_statement(spark, "SELECT no_such_column FROM flags", schema="elsewhere")
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_a_statement_with_braces_sees_both_the_site_and_its_default_schema(spark, office):
+    spark.sql("CREATE DATABASE lists")
+    spark.sql("CREATE VIEW lists.wanted AS SELECT explode(array(1, 10, 12)) AS resource_id")
+    spark.range(3).createTempView("devices")
+    statement = "SELECT netbios_name0 FROM Devices JOIN wanted USING (resource_id) WHERE netbios_name0 RLIKE '[0-9]{2}'"
+    rows = sql_source(spark, office, statement, catalog="spark_catalog", schema="lists")
+    assert sorted(rows.collect()) == [("NW12",), ("XX10",)]
+    assert spark.table("devices").count() == 3
+    assert spark.catalog.dropTempView("devices")

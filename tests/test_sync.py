@@ -1,6 +1,7 @@
 """The sync from end to end."""
 
 import re
+import shutil
 from collections import Counter
 from dataclasses import replace
 from functools import partial
@@ -8,12 +9,15 @@ from pathlib import Path
 
 import pytest
 
-from fleetposture.errors import NothingToSync, OutputExists, SourceUnavailable
+from fleetposture import storage
+from fleetposture.errors import NothingToSync, OutputExists, SourceUnavailable, UnknownRun
 from fleetposture.plans import rehearsals, stages
+from fleetposture.plans.diagnostics import registry_load
 from fleetposture.plans.gates import valid
 from fleetposture.plans.job import SyncOutputs, run_sync
 from fleetposture.plans.payload import RECORD_FIELDS, as_records
 from fleetposture.plans.register import open_register, register_entries, with_change
+from fleetposture.plans.run_log import RunLog
 from fleetposture.plans.sync import SyncOptions, SyncPlan
 from fleetposture.remote.personnel import ask_statuses
 from fleetposture.remote.service import ComplianceService
@@ -101,7 +105,7 @@ def test_without_a_service_everyone_counts_and_absent_tables_are_null(spark, off
 
     assert "personnel filter is skipped" in caplog.text
     assert re.findall(r"Table (\w+) has no rows", caplog.text) == [
-        "antivirus_product", "firewall_product", "bitlocker", "screensaver", "network_adapter"
+        "firewall_product", "bitlocker", "screensaver", "network_adapter"
     ]
     assert report.delivery is None
     reasons = dict(report.records.select("alias", "rejection_reason").collect())
@@ -128,7 +132,7 @@ def test_a_small_run_writes_few_files_whatever_the_number_of_shuffle_partitions(
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "200")
     run_sync(SyncPlan.from_reply_log(session, awkward), outputs)
-    assert len(list(Path(outputs.payload).glob("part-*.json"))) == 1
+    assert len(list(Path(outputs.payload).glob("part-*"))) == 1
 
 
 def test_compressed_outputs_read_back_as_the_records_that_were_built(spark, awkward, outputs):
@@ -144,7 +148,7 @@ def test_test_mode_marks_the_names_and_leaves_the_merged_records_real(spark, off
     outputs = SyncOutputs.under(str(tmp_path), test_mode=True)
     run_sync(SyncPlan.from_reply_log(spark, office, test_mode=True, sandbox=True), outputs)
 
-    assert all(re.fullmatch(r"devices_\d{8}_\d{6}_test_\w+\.json", path.name) for path in tmp_path.iterdir())
+    assert all(re.fullmatch(r"devices_\d{8}_\d{6}_test_(\w+\.json|log)", path.name) for path in tmp_path.iterdir())
     assert {(r["personnelId"], r["encryptionEnabled"], r["firewallEnabled"]) for r in json_lines(outputs.payload)} == {
         ("email:ann@sandbox.example.com", True, False)
     }
@@ -174,6 +178,91 @@ def test_a_stopped_run_is_finished_from_its_files(spark, office, outputs, servic
     assert set(arrived(store)) == {"2", "S1", "S3"}
 
 
+@pytest.mark.parametrize("unfinished", ["merged", "payload", "rejected"])
+def test_a_run_that_stops_while_writing_is_finished_as_it_began(
+    spark, office, outputs, service, store, monkeypatch, unfinished
+):
+    write_text = storage.write_text
+
+    def stop_before_the_last_file(session, location, text):
+        if location.startswith(getattr(outputs, unfinished)):
+            raise KeyboardInterrupt
+        write_text(session, location, text)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage, "write_text", stop_before_the_last_file)
+        run_sync(SyncPlan(Warehouse(spark, office), SyncOptions(limit=4, sandbox=True)), outputs, service)
+    assert arrived(store) == []
+    assert not Path(getattr(outputs, unfinished)).exists()
+
+    run_sync(SyncPlan(Warehouse(spark, office if unfinished == "merged" else None)), outputs, service, resume=True)
+    assert sorted((entry["record"]["externalId"], entry["record"]["personnelId"]) for entry in json_lines(store)) == [
+        ("2", "email:ann@sandbox.example.com"),
+        ("S1", "email:ann@sandbox.example.com"),
+        ("S3", "email:bo@sandbox.example.com"),
+    ]
+    assert [len(json_lines(path)) for path in (outputs.merged, outputs.payload, outputs.rejected)] == [8, 8, 5]
+
+
+def test_a_run_that_was_never_started_cannot_be_resumed(spark, office, outputs, service, tmp_path):
+    with pytest.raises(UnknownRun):
+        run_sync(SyncPlan.from_reply_log(spark, office), outputs, service, resume=True)
+    assert list(tmp_path.iterdir()) == []
+
+
+def damaged_copy(folder: str, label: str, target: Path) -> dict[str, Location]:
+    """The table with a second file that is deliberately not Parquet."""
+    shutil.copy(f"{folder}/{label}.parquet", target / "part-1.parquet")
+    (target / "part-2.parquet").write_text("made-up rubbish")
+    return {label: Location(str(target), "parquet")}
+
+
+def test_the_log_tells_what_was_read_lost_and_refused(spark, tables, outputs, tmp_path_factory, caplog):
+    class Picky(Transport):
+        def send(self, request):
+            if '"S2"' in request.body:
+                raise TimeoutError("no answer")
+            return Reply(201)
+
+    folder = tables(
+        directory_users=[user("ann")],
+        personnel_replies=[current("ann")],
+        devices=[device(1, "ann"), device(2, "ann"), device(None, "ann")],
+        installed_software=[(1, "Editor"), (1, "Editor"), (2, "Editor"), (9, "Editor")],
+        bitlocker=[(1, "1", "100")],
+    )
+    site = Warehouse(spark, folder, damaged_copy(folder, "bitlocker", tmp_path_factory.mktemp("damaged")))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    caplog.set_level("INFO", "fleetposture")
+    run_sync(SyncPlan.from_reply_log(spark, site), outputs, ComplianceService(Picky(), retry_waits=(0,)))
+
+    assert sorted(row for row in RunLog(spark, outputs.log).read().collect() if row.total != 0) == [
+        ("delivered", "receiver", 1, None),
+        ("no_resource_id", "3", 1, "NWNone"),
+        ("push_failed", "S2", 2, "no answer"),
+        ("table_absent", "bitlocker", None, None),
+        ("table_read", "installed_software", 3, None),
+    ]
+    assert {line["bitlocker"] for line in json_lines(outputs.merged)} == {None}
+    assert {record["encryptionEnabled"] for record in json_lines(outputs.payload)} == {None}
+    said = ("bitlocker cannot be read", "part-2.parquet", "Read 3 rows of table installed", "1 paired dev", "no answer")
+    assert all(words in caplog.text for words in said)
+    assert [path.name.split("-")[1] for path in set(scratch.iterdir()) - before] == ["records"]
+
+
+def test_a_table_that_fails_midway_is_absent_if_optional_and_else_fatal(spark, office, outputs, tmp_path_factory):
+    optional, required = (
+        Warehouse(spark, office, damaged_copy(office, label, tmp_path_factory.mktemp("damaged")))
+        for label in ("antivirus_product", "windows_update")
+    )
+    assert registry_load(spark, optional).where("label = 'antivirus_product'").first().state == "absent"
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        registry_load(spark, required)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_sync(SyncPlan.from_reply_log(spark, required), outputs)
+
+
 @pytest.mark.parametrize(
     ("replies", "message"), [([], "No users remain"), ([current("ann")], "No records result")]
 )
