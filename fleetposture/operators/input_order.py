@@ -34,7 +34,7 @@ def first_sightings(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def top_rows(rows: DataFrame, key: str | list[str], order: Column, count: int = 1) -> DataFrame:
     """The first ``count`` rows of each key in ``order``.
 
-    Spark applies the limit inside every input partition before the shuffle, so a hot key sends few rows.
+    Spark applies a limit of up to 1,000 inside every input partition before the shuffle, so a hot key sends few rows.
     """
     place = F.row_number().over(Window.partitionBy(key).orderBy(order))
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")

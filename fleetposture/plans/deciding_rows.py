@@ -16,7 +16,7 @@ from fleetposture.functions.text import first_non_empty, non_empty, or_empty
 from fleetposture.operators.frames import stack
 from fleetposture.operators.joins import keep_matching
 from fleetposture.plans.evidence import PAYLOAD_READINGS, Inventory
-from fleetposture.plans.gathering import join_gathered
+from fleetposture.plans.gathering import Gathering
 from fleetposture.sources.cleaning import no_rows
 from fleetposture.sources.layout import SETTINGS_LABELS, STANDARD_COLUMNS
 from fleetposture.storage import materialize
@@ -63,11 +63,11 @@ class DecidingRows:
     def ids_with_apps(self) -> DataFrame:
         return self.entries.where("installed_software.row_seq IS NOT NULL").select("resource_id").distinct()
 
-    def attach(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add to the stored ``rows``, which ``key`` tells apart, these tables' columns for ``read_evidence``."""
+    def attach(self, rows: DataFrame, gathering: Gathering) -> DataFrame:
+        """Add to ``rows`` the columns that ``read_evidence`` needs of these tables."""
         labels = [label for label in self.inventory if label in PAYLOAD_READINGS]
         gathered = ((F.max if label in SETTINGS_LABELS else F.collect_list)(label).alias(label) for label in labels)
-        joined = join_gathered(rows, key, self.entries.where(F.col("label").isin(labels)), gathered)
+        joined = gathering.join(rows, self.entries.where(F.col("label").isin(labels)), gathered)
         joined = joined.withColumns(
             {label: F.sort_array(label) for label in ("installed_software", "antivirus_product") if label in labels}
         )
@@ -82,8 +82,8 @@ class DecidingRows:
 
 
 def attach_deciding_rows(rows: DataFrame, key: Sequence[str], inventory: Inventory) -> DataFrame:
-    """Reduce ``inventory`` for just the stored ``rows``, and attach it to them."""
-    return DecidingRows.of(inventory, rows).attach(rows, key)
+    """Reduce ``inventory`` for just the stored ``rows``, which ``key`` tells apart, and attach it to them."""
+    return DecidingRows.of(inventory, rows).attach(rows, Gathering.of(rows, key))
 
 
 def _first_apps(software: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Gathering inventory rows by device, and bringing the pairs or devices that need them to where they were gathered."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetposture.operators.hot_keys import hot_keys
-from fleetposture.operators.joins import lookup, with_salt
+from fleetposture.operators.joins import keep_matching, lookup, with_salt
 from fleetposture.sources.layout import InventoryTable
 from fleetposture.storage import materialize
 
@@ -14,29 +15,43 @@ from fleetposture.storage import materialize
 CROWDED_ABOVE = 100
 
 
-def join_gathered(
-    rows: DataFrame, key: Sequence[str], entries: DataFrame, aggregates: Iterable[Column], also_on: Sequence[str] = ()
-) -> DataFrame:
-    """Add to ``rows`` the ``aggregates`` of the ``entries`` with their ``resource_id`` and the columns ``also_on``.
-
-    ``rows`` is read more than once and ``key`` tells them apart. What is gathered is never shuffled again, nor
-    broadcast, since the planner's size estimate does not see the length of a list.
-    """
-    group = ["resource_id", *also_on]
-    crowded = hot_keys(rows, group, CROWDED_ABOVE)
-    if crowded is not None:
-        marked = lookup(with_salt(rows, *key), crowded.withColumn("_crowded", F.lit(True)), group)
-        salts = materialize(marked.where("_crowded").select(*group, "_salt").distinct(), "salts")
-        rows = marked.withColumn("_salt", F.expr("IF(_crowded, _salt, 0)")).drop("_crowded")
-        entries = lookup(entries, salts, group).fillna({"_salt": 0})
-        group.append("_salt")
-
-    twins = {name: f"_gathered_{name}" for name in group}
-    gathered = entries.groupBy(*group).agg(*aggregates).withColumnsRenamed(twins)
-    # Rows without an id match nothing, and are spread by their key.
-    own = [F.coalesce("resource_id", F.xxhash64(*key)), *map(F.col, group[1:])]
-    same_group = [F.isnotnull("resource_id"), *(value == F.col(twin) for value, twin in zip(own, twins.values()))]
-    return rows.join(gathered.hint("merge"), same_group, "left").drop("_salt", *twins.values())
+@dataclass(frozen=True)
+class Gathering:
+    """How to gather for rows that ``key`` tells apart. ``salts`` stores those of the crowded ids, if there are any."""
+
+    key: Sequence[str]
+    salts: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> "Gathering":
+        """A plan that suits ``rows`` and any part of them."""
+        crowded = hot_keys(rows, ["resource_id"], CROWDED_ABOVE)
+        if crowded is None:
+            return cls(key, None)
+        salted = with_salt(keep_matching(rows, crowded, "resource_id"), *key)
+        return cls(key, materialize(salted.select("resource_id", "_salt").distinct(), "salts"))
+
+    def join(
+        self, rows: DataFrame, entries: DataFrame, aggregates: Iterable[Column], also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add to ``rows`` the ``aggregates`` of the ``entries`` with their ``resource_id`` and columns ``also_on``.
+
+        What is gathered is never shuffled again, nor broadcast: the planner's estimate does not see a list's length.
+        """
+        group = ["resource_id", *also_on]
+        if self.salts is not None:
+            crowded = self.salts.selectExpr("resource_id", "true AS _crowded").distinct()
+            marked = lookup(with_salt(rows, *self.key), crowded, "resource_id")
+            rows = marked.withColumn("_salt", F.expr("IF(_crowded, _salt, 0)")).drop("_crowded")
+            entries = lookup(entries, self.salts, "resource_id").fillna({"_salt": 0})
+            group.append("_salt")
+
+        twins = {name: f"_gathered_{name}" for name in group}
+        gathered = entries.groupBy(*group).agg(*aggregates).withColumnsRenamed(twins)
+        # Rows without an id match nothing, and are spread by their key.
+        own = [F.coalesce("resource_id", F.xxhash64(*self.key)), *map(F.col, group[1:])]
+        same_group = [F.isnotnull("resource_id"), *(value == F.col(twin) for value, twin in zip(own, twins.values()))]
+        return rows.join(gathered.hint("merge"), same_group, "left").drop("_salt", *twins.values())
 
 
 def absent_field(entry: InventoryTable) -> Column:

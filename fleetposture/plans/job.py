@@ -154,10 +154,10 @@ def _read_sources(plan: SyncPlan, outputs: SyncOutputs, kept: str, allow_empty:
         has_table = inventory.get("antivirus_product") is not None
         return most_common_states(antivirus_states(plan)).collect() if has_table else []
 
-    pairs, deciding, states = side_by_side(
-        spark, lambda: plan.stored_pairs, lambda: DecidingRows.of(inventory, scope).stored(), common_states
+    _, deciding, states = side_by_side(
+        spark, lambda: plan.gathering, lambda: DecidingRows.of(inventory, scope).stored(), common_states
     )
-    if not allow_empty and pairs.isEmpty():
+    if not allow_empty and plan.stored_pairs.isEmpty():
         if plan.active_users.isEmpty():
             raise NothingToSync("No users remain: check the user source and the personnel service")
         raise NothingToSync("No records result: check that user and machine names agree with the devices table")

@@ -19,7 +19,7 @@ from fleetposture.operators.input_order import last_rows
 from fleetposture.operators.joins import drop_matching, keep_matching, lookup
 from fleetposture.operators.sequences import with_position
 from fleetposture.plans.evidence import Inventory
-from fleetposture.plans.gathering import absent_field, join_gathered
+from fleetposture.plans.gathering import Gathering, absent_field
 from fleetposture.sources.layout import REGISTRY, InventoryTable
 from fleetposture.storage import materialize
 
@@ -38,18 +38,21 @@ def merge_inventory(
     registry: Sequence[InventoryTable] = REGISTRY,
     *,
     census: DataFrame | None = None,
+    gathering: Gathering | None = None,
     rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """The stored ``rows``, which ``key`` tells apart, with ``part``, ``parts`` and a field per table of ``inventory``.
 
-    A ``census`` (``resource_id``, ``label``, ``row_count``) that the caller has at hand saves counting the tables.
+    A ``census`` (``resource_id``, ``label``, ``row_count``) that the caller has at hand saves counting the tables, and
+    a ``gathering`` saves counting ``rows``.
     """
+    gathering = gathering or Gathering.of(rows, key)
     entries = [entry for entry in registry if entry.label in inventory]
     tables = {entry: inventory[entry.label] for entry in entries if inventory[entry.label] is not None}
     gathered = [_gathered(entry) for entry in tables]
     long_ids = _ids_with_several_parts(rows, tables, census, rows_per_part)
     if long_ids is None:
-        joined = join_gathered(rows, key, keep_matching(_stacked(tables), rows, "resource_id"), gathered)
+        joined = gathering.join(rows, keep_matching(_stacked(tables), rows, "resource_id"), gathered)
         joined = joined.withColumns({"part": F.lit(1), "parts": F.lit(1)})
     else:
         # Lists that fit their first part need no numbering.
@@ -57,7 +60,7 @@ def merge_inventory(
         dealt = stack([short.withColumn("part", F.lit(1)), _dealt_to_parts(tables, long_ids, rows_per_part)])
         counted = lookup(rows, long_ids, "resource_id").fillna({"parts": 1})
         parts = counted.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
-        joined = join_gathered(parts, key, dealt, gathered, also_on=["part"])
+        joined = gathering.join(parts, dealt, gathered, also_on=["part"])
     fields = ((_field(entry) if entry in tables else absent_field(entry)).alias(entry.label) for entry in entries)
     return joined.select(*map(quoted, rows.columns), "part", "parts", *fields)
 

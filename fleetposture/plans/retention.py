@@ -53,7 +53,8 @@ class Split:
 def split_inventory(warehouse: Warehouse, folder: str, cut_off: datetime = CUT_OFF) -> Split:
     """Write ``<folder>/live/<table>.parquet`` and its cold twin with all columns and values as stored.
 
-    The sources are only read. ``folder`` appears once the two tiers of every table add up to their source.
+    The sources are only read, and must store ``row_seq``, ``resource_id`` and ``__loaded_at``. ``folder`` appears once
+    the two tiers of every table add up to their source.
     """
     spark = warehouse.spark
     if storage.exists(spark, folder):
@@ -86,8 +87,11 @@ def _split_table(warehouse: Warehouse, entry: InventoryTable, folder: str, cut_o
     """Both tiers come from one write. Recent rows are not shuffled, and older ones only if the evidence is large."""
     spark, stored = warehouse.spark, warehouse.raw(entry.label)
     is_old = F.coalesce(F.col("__loaded_at") < cut_off, F.lit(False))
-    evidence = _evidence(entry, warehouse.table(entry.label)).withColumn(_TIER, F.lit("live"))
-    older = lookup(stored.where(is_old), evidence, "row_seq").fillna({_TIER: "cold"})
+    evidence = _evidence(entry, warehouse.table(entry.label).where("resource_id IS NOT NULL"))
+    if evidence is None:
+        older = stored.where(is_old).withColumn(_TIER, F.expr("nvl2(resource_id, 'live', 'cold')"))
+    else:
+        older = lookup(stored.where(is_old), evidence.withColumn(_TIER, F.lit("live")), "row_seq").fillna("cold", _TIER)
     both = f"{folder}/_written/{entry.label}"
     older.unionByName(stored.where(~is_old).withColumn(_TIER, F.lit("live"))).write.parquet(both, partitionBy=_TIER)
 
@@ -105,9 +109,8 @@ def _split_table(warehouse: Warehouse, entry: InventoryTable, folder: str, cut_o
     return counts
 
 
-def _evidence(entry: InventoryTable, table: DataFrame) -> DataFrame:
-    """The distinct ``row_seq`` of the rows that must stay live however old they are."""
-    rows = table.where("resource_id IS NOT NULL")
+def _evidence(entry: InventoryTable, rows: DataFrame) -> DataFrame | None:
+    """The distinct ``row_seq`` of those ``rows`` that must stay live however old they are, or ``None`` if all must."""
     if not entry.many:
         return rows.groupBy("resource_id").agg(F.max("row_seq").alias("row_seq")).select("row_seq")
     if entry.label == "installed_software":
@@ -115,7 +118,7 @@ def _evidence(entry: InventoryTable, table: DataFrame) -> DataFrame:
     if "display_name0" in entry.readings:
         ends = F.array_distinct(F.array(F.min("row_seq"), F.max("row_seq"))).alias("ends")
         return rows.groupBy("resource_id", or_empty("display_name0")).agg(ends).selectExpr("explode(ends) AS row_seq")
-    return rows.select("row_seq").distinct()
+    return None
 
 
 def _path(folder: str, tier: str, label: str) -> str:

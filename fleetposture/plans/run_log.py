@@ -34,19 +34,18 @@ class RunLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._options_file = f"{path}/options.json"
+        self._path = path
         self._sources = AppendTable(spark, f"{path}/sources")
         self._delivery = AppendTable(spark, f"{path}/delivery")
 
     def start(self, options: SyncOptions) -> None:
-        if self.options() is None:
-            storage.write_text(self._spark, self._options_file, json.dumps(asdict(options)))
+        start = f"{self._path}/start-{len(self._starts()):06d}.json"
+        storage.write_text(self._spark, start, json.dumps(asdict(options)))
 
     def options(self) -> SyncOptions | None:
-        """What the run was started with, or ``None`` if there is no such run."""
-        if not storage.exists(self._spark, self._options_file):
-            return None
-        return SyncOptions(**json.loads(storage.read_text(self._spark, self._options_file)))
+        """What the run was last started with, or ``None`` if there is no such run."""
+        starts = self._starts()
+        return SyncOptions(**json.loads(storage.read_text(self._spark, starts[-1]))) if starts else None
 
     def read(self) -> DataFrame:
         return stack(step.read(last) for step in (self._sources, self._delivery) for last in step.versions()[-1:])
@@ -82,6 +81,9 @@ class RunLog:
             delivered=_entries(accepted, "name", F.col("accepted")),
         )
 
+    def _starts(self) -> list[str]:
+        return storage.find(self._spark, f"{self._path}/start-*.json")
+
     def _listed(self, names: list[str]) -> DataFrame:
         return self._spark.tvf.explode(text_array(names)).toDF("name")
 

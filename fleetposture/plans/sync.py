@@ -14,9 +14,10 @@ from fleetposture.operators.frames import quoted
 from fleetposture.operators.joins import lookup
 from fleetposture.plans import people, scope
 from fleetposture.plans.archive import archive_lines
-from fleetposture.plans.deciding_rows import DecidingRows
+from fleetposture.plans.deciding_rows import DecidingRows, attach_deciding_rows
 from fleetposture.plans.evidence import PAYLOAD_READINGS, attach_evidence, tables_of
 from fleetposture.plans.gates import gate
+from fleetposture.plans.gathering import Gathering
 from fleetposture.plans.matching import pair_users
 from fleetposture.plans.merging import merge_inventory
 from fleetposture.plans.payload import address_sandbox, as_records, force_passing, record_features, with_features
@@ -137,6 +138,10 @@ class SyncPlan:
     def stored_pairs(self) -> DataFrame:
         return materialize(self.pairs, "pairs")
 
+    @cached_property
+    def gathering(self) -> Gathering:
+        return Gathering.of(self.stored_pairs, self.record_key)
+
     @cached_property
     def gated_pairs(self) -> DataFrame:
         """The stored pairs with their ``rejection_reason``, found before the records grow too wide to shuffle."""
@@ -166,13 +171,16 @@ class SyncPlan:
     def archive(self, census: DataFrame | None = None) -> DataFrame:
         """The merged records of all pairs as a run stores them. See ``merge_inventory`` for the ``census``."""
         inventory, registry = self.warehouse.inventory(), self.warehouse.registry
-        merged = merge_inventory(self.stored_pairs, self.record_key, inventory, registry, census=census)
+        merged = merge_inventory(
+            self.stored_pairs, self.record_key, inventory, registry, census=census, gathering=self.gathering
+        )
         return archive_lines(merged, self.record_key, registry)
 
     def features(self, pairs: DataFrame, deciding: DecidingRows | None = None) -> DataFrame:
         """What the payload of stored ``pairs`` is made of, from the ``deciding`` rows or else from the sources."""
-        deciding = deciding or DecidingRows.of(self.warehouse.inventory(PAYLOAD_READINGS), pairs)
-        return self.judged(deciding.attach(pairs, self.record_key))
+        if deciding is None:
+            return self.judged(attach_deciding_rows(pairs, self.record_key, self.warehouse.inventory(PAYLOAD_READINGS)))
+        return self.judged(deciding.attach(pairs, self.gathering))
 
     def judged(self, pairs_with_lists: DataFrame) -> DataFrame:
         """Add the features under the site's policy, after the overrides of test and sandbox mode."""

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetposture.functions.text import text_array
 from fleetposture.sources.csv_text import cell_at, chunk_records, read_texts

@@ -7,16 +7,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetposture.concurrency import side_by_side
 from fleetposture.functions.identity import DEVICE, USER, describe_device, personnel_id
 from fleetposture.operators.joins import keep_matching, lookup
-from fleetposture.plans.deciding_rows import attach_deciding_rows
+from fleetposture.plans.deciding_rows import DecidingRows
 from fleetposture.plans.evidence import PAYLOAD_READINGS
 from fleetposture.plans.gates import own_fault
+from fleetposture.plans.gathering import Gathering
 from fleetposture.plans.payload import as_records, record_features
 from fleetposture.plans.register import REGISTER_OUTLINE, open_register, register_entries
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.sinks.tables import AppendTable, KeyedTable
 from fleetposture.sources import Source
 from fleetposture.sources.scans import distinct_apps
-from fleetposture.storage import materialize, scratch_folder, scratch_scope
+from fleetposture.storage import materialize
 from fleetposture.streaming.backfill import backfill
 from fleetposture.streaming.feeds import FeedJob, each_batch
 
@@ -35,6 +36,7 @@ class LiveRegister(FeedJob):
     feeds = ("installed_software",)
     _candidates: DataFrame | None = None
     _rivals: DataFrame
+    _gathering: Gathering
 
     @property
     def register(self) -> KeyedTable:
@@ -49,23 +51,20 @@ class LiveRegister(FeedJob):
         """Store the pairs that lack nothing but software to be sound, with all their other inventory."""
         if self._candidates is not None:
             return
-        folder = scratch_folder(self.spark, "candidates")
         plan = SyncPlan.from_reply_log(self.spark, self.warehouse)
-        static = self.warehouse.inventory(PAYLOAD_READINGS.keys() - self.feeds)
         pairs = plan.pairs.withColumns({
             "owner": personnel_id(USER),
             "delivery_key": describe_device(DEVICE)["external_id"],
         })
-        with scratch_scope(self.spark):
-            sound = materialize(pairs.where(own_fault("owner", "delivery_key", F.lit(True)).isNull()), "pairs")
-            contested = sound.groupBy("delivery_key").count().where("count > 1")
-            rivals = keep_matching(sound.select(*_CLAIM), contested, "delivery_key")
-            candidates = self.by_device.deal(attach_deciding_rows(sound, plan.record_key, static))
-            self._rivals, self._candidates = side_by_side(
-                self.spark,
-                lambda: materialize(rivals, "rivals", under=folder),
-                lambda: materialize(candidates, "pairs", partition_by="bucket", under=folder),
-            )
+        sound = materialize(pairs.where(own_fault("owner", "delivery_key", F.lit(True)).isNull()), "pairs")
+        self._gathering = Gathering.of(sound, plan.record_key)
+        static = DecidingRows.of(self.warehouse.inventory(PAYLOAD_READINGS.keys() - self.feeds), sound)
+        contested = sound.groupBy("delivery_key").count().where("count > 1")
+        self._rivals, self._candidates = side_by_side(
+            self.spark,
+            lambda: materialize(keep_matching(sound.select(*_CLAIM), contested, "delivery_key"), "rivals"),
+            lambda: materialize(self.by_device.deal(static.attach(sound, self._gathering)), "candidates", "bucket"),
+        )
 
     def writer(self, software: DataFrame) -> DataStreamWriter:
         return each_batch(software, self._take)
@@ -77,12 +76,12 @@ class LiveRegister(FeedJob):
         buckets = self.by_device.of(software)
         candidates = self._candidates if buckets is None else self._candidates.where(F.col("bucket").isin(buckets))
         self.apps.append(self._new_sightings(software, candidates, buckets), batch)
-        claims = self._claims_on(keep_matching(candidates, self.apps.read(batch), "resource_id"))
+        claims = self._claims_on(keep_matching(candidates, self.apps.read(batch), "resource_id"), buckets)
 
         unrivalled = claims.where("pairs = 1")
         pairs = lookup(candidates, unrivalled, ["delivery_key", "resource_id"], "left_semi")
-        merged = attach_deciding_rows(pairs, ["device_seq"], {"installed_software": self.apps.read(buckets=buckets)})
-        records = as_records(record_features(merged, self.warehouse.policy))
+        their_apps = DecidingRows.of({"installed_software": self.apps.read(buckets=buckets)}, unrivalled)
+        records = as_records(record_features(their_apps.attach(pairs, self._gathering), self.warehouse.policy))
         collided = claims.where("pairs > 1").selectExpr("delivery_key AS externalId")
         self.register.commit(register_entries(records), collided, version=batch)
 
@@ -95,11 +94,12 @@ class LiveRegister(FeedJob):
         as_early = [*(sightings[name] == known[name] for name in _APP), known.row_seq <= sightings.row_seq]
         return sightings.join(known, as_early, "left_anti")
 
-    def _claims_on(self, touched: DataFrame) -> DataFrame:
+    def _claims_on(self, touched: DataFrame, buckets: list[int] | None) -> DataFrame:
         """For the keys of ``touched``, the number of ``pairs`` with software that claim each, and one of their ids."""
         rivals = keep_matching(self._rivals, touched, "delivery_key")
-        claimants = materialize(touched.select(*_CLAIM).unionByName(rivals).distinct(), "claimants")
-        sound = keep_matching(claimants, self.apps.read(buckets=self.by_device.of(claimants)), "resource_id")
+        claimants = touched.select(*_CLAIM).unionByName(rivals).distinct()
+        with_rivals = None if buckets is None else self.by_device.of(claimants)
+        sound = keep_matching(claimants, self.apps.read(buckets=with_rivals), "resource_id")
         claim = (F.count("*").alias("pairs"), F.min("resource_id").alias("resource_id"))
         return materialize(sound.groupBy("delivery_key").agg(*claim), "claims")
 

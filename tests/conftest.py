@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,11 @@ from fleetposture.session import build_session
 from tests import fleets
 from tests.awkward_fleet import AwkwardFleet
 
+SECONDS_BETWEEN_LOSSES = 1.5
+
+# Spark gives a stage up after its fourth failure.
+LOSSES_PER_JOB = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -71,3 +77,27 @@ def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
     for method in ("save", "parquet"):
         monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
     return plans
+
+
+@pytest.fixture
+def losses(spark):
+    """Makes Spark keep forgetting shuffle output and cached blocks. Lists the jobs that ran at each loss so far."""
+    context = spark.sparkContext
+    scheduler, blocks = context._jsc.sc().dagScheduler(), context._jsc.sc().env().blockManager()
+    finished, hit = threading.Event(), []
+
+    def keep_losing() -> None:
+        while not finished.wait(0.05):
+            running = context.statusTracker().getActiveJobsIds()
+            if running and all(hit.count(job) < LOSSES_PER_JOB for job in running):
+                scheduler.workerRemoved("worker", blocks.blockManagerId().host(), "made-up loss")
+                for cached in context._jsc.getPersistentRDDs():
+                    blocks.master().removeRdd(cached, False)
+                hit.extend(running)
+                finished.wait(SECONDS_BETWEEN_LOSSES)
+
+    saboteur = threading.Thread(target=keep_losing)
+    saboteur.start()
+    yield hit
+    finished.set()
+    saboteur.join()

@@ -13,6 +13,7 @@ from fleetposture.plans import rehearsals, stages
 from fleetposture.plans.deciding_rows import DecidingRows, attach_deciding_rows
 from fleetposture.plans.evidence import attach_evidence
 from fleetposture.plans.gates import gate
+from fleetposture.plans.gathering import Gathering
 from fleetposture.plans.matching import pair_by_account
 from fleetposture.plans.merging import merge_inventory
 from fleetposture.plans.sync import SyncPlan
@@ -161,7 +162,8 @@ def test_rescans_and_repeated_service_texts_are_reduced_before_they_are_gathered
     deciding = DecidingRows.of(Warehouse(spark, locations=tables).inventory(tables), pooled).stored()
     assert deciding.entries.count() == 6
     assert sorted(deciding.census.collect()) == [(0, "device_services", 15_000), (0, "installed_software", 15_000)]
-    apps, services = deciding.attach(pooled, ["resource_id"]).select("apps.name", "services.name").first()
+    record = deciding.attach(pooled, Gathering.of(pooled, ["resource_id"]))
+    apps, services = record.select("apps.name", "services.name").first()
     assert (apps, services) == (["0", "2", "1"], ["0", "2", "1"] * 5_000)
 
 
