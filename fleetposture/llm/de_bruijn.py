@@ -8,7 +8,6 @@ junctions therefore compacts every path with one join, however long it is (Minki
 Nodes are known by a hash. Two that collide can only add junctions, which cuts paths shorter and loses none.
 """
 
-import hashlib
 from functools import partial
 
 import numpy as np
@@ -65,12 +64,11 @@ def _walks(passages: pa.RecordBatch, k: int) -> pa.RecordBatch:
     cuts, owners = passages["cuts"].flatten().to_numpy(), passages["cuts"].value_parent_indices().to_numpy()
     inside = np.flatnonzero(owners[:-1] == owners[1:])
     owners, starts, ends = owners[inside], cuts[inside], cuts[inside + 1] + (k - 1)
-    spelled = words.joined(words.bounds[owners] + starts, ends - starts).to_numpy(zero_copy_only=False)
     return pa.record_batch(
         {
             "passage": passages["passage"].take(owners),
             "start": starts,
             "end": ends,
-            "spelling": pa.array([hashlib.sha256(text).digest() for text in spelled], pa.binary()),
+            "spelling": words.digests(words.bounds[owners] + starts, ends - starts),
         }
     )

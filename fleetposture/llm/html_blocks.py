@@ -35,7 +35,7 @@ FURNITURE_NAMES = frozenset(
     "copyright foot footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
-ARTICLE_NAMES = frozenset("article entry post story".split())
+ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
 _COUNTS = ("words", "link_words", "heading", "in_furniture", "in_article")
 _BLOCKS = pa.list_(pa.struct([("text", pa.string()), *((name, pa.int32()) for name in _COUNTS)]))

@@ -68,8 +68,15 @@ def extract_main_text(pages: DataFrame, classifier: Tree | None = None) -> DataF
 
 
 def _with_page_features(pages: DataFrame) -> DataFrame:
-    marks_article = F.exists("blocks", lambda block: block["in_article"] > block["in_furniture"])
-    return pages.withColumn("marks_article", marks_article.cast("int"))
+    """A page ``marks_article`` if what it marks as such has a heading or a third of its words, unlike a mere teaser."""
+
+    def plain_words(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.lit(0), lambda total, block: total + block["words"] - block["link_words"])
+
+    body = F.filter("blocks", lambda block: block["in_furniture"] == 0)
+    marked = F.filter(body, lambda block: block["in_article"] == 1)
+    is_weighty = F.exists(marked, lambda block: block["heading"] > 0) | (plain_words(marked) > plain_words(body) / 3)
+    return pages.withColumn("marks_article", is_weighty.cast("int"))
 
 
 def _features(block: Column, place: Column) -> dict[str, Column]:

@@ -17,6 +17,8 @@ SYMBOL = r"[#*$%&|<>]"
 
 # A sentence's closing mark in the major scripts, then any closing quotes, brackets or footnote numbers.
 _SENTENCE_END = r"""[.!?:;…。！？؟।](?:["'”’»)\]\s]|\[\d+\]){0,16}$"""
+# A sentence that is followed by a stray word or two, such as a credit or a number.
+_TRAILING_WORDS = r"[.!?](?: \S++){1,2}+\s*+$"
 _MENU_SEPARATOR = r"\s[|>»›·•](?:\s|$)"
 
 # Whole lines that are a site's controls, lower-cased.
@@ -58,7 +60,7 @@ class QualityRules:
             F.when(~line.rlike(SPACED_WORD), F.lit(None))
             .when(is_menu | is_short & label.isin(*self.navigation_lines), "navigation")
             .when(is_short & label.rlike(notices), "boilerplate")
-            .when(is_noisy | ~line.rlike(_SENTENCE_END), "punctuation")
+            .when(is_noisy | ~(line.rlike(_SENTENCE_END) | line.rlike(_TRAILING_WORDS)), "punctuation")
         )
 
 

@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, spans_column: st
     docs = identified(docs)
     spans = repeated_spans(docs, window).withColumnRenamed("spans", spans_column)
     joined = docs.drop(spans_column).join(spans, "doc_id", "left")
-    touched = F.when(F.col(spans_column).isNotNull(), F.col("text"))
+    touched = F.when(F.col(spans_column).isNotNull(), F.make_valid_utf8("text"))
     # The mark keeps the optimizer from evaluating the function a second time for a later filter on the text.
     shortened = F.arrow_udf(_without_spans, "string").asNondeterministic()(touched, spans_column)
     listed = F.coalesce(spans_column, F.array())
@@ -68,7 +68,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, spans_column: st
 
 def _suspect_passages(docs: DataFrame, window: int) -> DataFrame:
     """The longest runs of windows whose minimizers occur twice: ``doc_id``, ``first`` word, ``text`` and ``digest``."""
-    texts = identified(docs.select("doc_id", "text"))
+    texts = identified(docs.select("doc_id", F.make_valid_utf8("text").alias("text")))
     runs = texts.mapInArrow(
         by_piece(partial(_minimizer_runs, window=window)), "minimizer long, uses int, doc_id long, start int, end int"
     )

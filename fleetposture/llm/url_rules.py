@@ -42,8 +42,10 @@ def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     listed = materialize(listed.select(ascii_lower(F.col("host")).alias("host"), "path", "verdict").distinct(), "rules")
     by_domain = broadcast_if_small(listed).select(F.col("host").alias("domain"), entry.alias("entry"))
 
+    deepest = listed.select(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     labels = urls.select("host").distinct().withColumn("labels", F.split("host", r"\."))
-    parents = F.transform("labels", lambda _, i: F.array_join(F.slice("labels", i + 1, F.size("labels")), "."))
+    depths = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(deepest)))
+    parents = F.transform(depths, lambda depth: F.array_join(F.slice("labels", -depth, depth), "."))
     inherited = lookup(labels.select("host", F.explode(parents).alias("domain")), by_domain, "domain", "inner")
     by_host = inherited.groupBy("host").agg(F.collect_list("entry").alias("rule"))
 

@@ -16,7 +16,7 @@ from fleetposture.llm.url_rules import ALLOW, BLOCK, host_of, is_suspect, path_o
 from fleetposture.operators.joins import lookup
 from fleetposture.storage import materialize, settle
 
-_HEX_ID = r"(?i)(?<![a-z0-9])(?=[a-f-]*[0-9])(?=[0-9-]*[a-f])[0-9a-f][0-9a-f-]{10,}[0-9a-f](?![a-z0-9])"
+_HEX_ID = r"(?i)(?<![a-z0-9])(?=[a-f-]{0,63}[0-9])(?=[0-9-]{0,63}[a-f])[0-9a-f][0-9a-f-]{10,62}[0-9a-f](?![a-z0-9])"
 
 
 @dataclass(frozen=True)

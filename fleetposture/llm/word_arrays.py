@@ -1,5 +1,6 @@
 """The words of a batch of texts as flat arrays, so that tasks work on them without a Python loop per word."""
 
+import hashlib
 from collections.abc import Callable, Iterator
 from itertools import repeat
 
@@ -44,6 +45,13 @@ class Words:
         spans = pa.LargeListArray.from_arrays(bounds_of(lengths), self.values.take(ranges(starts, lengths)))
         return pc.binary_join(spans, pa.scalar(b" "))
 
+    def digests(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The SHA-256 of what ``joined`` gives, without a copy of the words for each of many overlapping spans."""
+        line = memoryview(self.joined(np.array([0]), np.array([len(self.values)]))[0].as_py())
+        offsets = bounds_of(pc.binary_length(self.values).to_numpy() + 1)
+        spans = zip(offsets[starts].tolist(), (offsets[starts + lengths] - 1).tolist())
+        return pa.array([hashlib.sha256(line[start:end]).digest() for start, end in spans], pa.binary())
+
 
 def xxh64(values: pa.Array, seed: int = 0) -> np.ndarray:
     hashes = map(xxhash.xxh64_intdigest, values.to_numpy(zero_copy_only=False), repeat(seed))
@@ -89,12 +97,16 @@ def by_piece(compute: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: DataType | str) -> Callable[[Column], Column]:
-    """A column function that gives ``compute`` small arrays of texts and takes one value per text from it."""
+    """A column function that gives ``compute`` small arrays of texts and takes one value per text from it.
+
+    Bytes that are not UTF-8, which Spark lets through, reach it as replacement characters.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[piece]) for piece in pieces(texts)])
 
-    return F.arrow_udf(apply, result_type)
+    function = F.arrow_udf(apply, result_type)
+    return lambda text: function(F.make_valid_utf8(text))
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -44,7 +44,7 @@ def test_hostile_and_odd_conversations_are_read_back_exactly(spark):
     def text():
         return rng.choice([None, *("".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(9))])
 
-    rows = [(rng.choice([None, *range(30)]), rng.choice([None, *range(6)]), rng.choice(roles), text()) for _ in range(300)]
+    rows = [(*map(rng.choice, ([None, *range(30)], [None, *range(6)], roles)), text()) for _ in range(300)]
     rows += rows[:20] + [(100, turn, roles[turn % 2], text()) for turn in range(200)]
     rows += [(101, 0, "user", "unanswered"), (102, 0, "assistant", "long " * 100_000)]
     found = by_id(chat_round_trip(turns(spark, rows)), "conv_id")

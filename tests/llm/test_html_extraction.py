@@ -11,7 +11,7 @@ from fleetposture.llm.html_extraction import bundled_labels, extract_main_text,
 from fleetposture.llm.queries import page_texts
 from tests.llm.corpora import by_id, table
 
-LONG = "The harbour was quiet that morning, and the boats lay still on water that nobody had disturbed for hours on end."
+LONG = "The harbour was quiet that morning, and the boats lay still on water that nobody had disturbed for many hours."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All news</a></ul>'
 
 PAGES = {
@@ -22,7 +22,7 @@ PAGES = {
     "<article><p>Fish &amp;amp; chips&nbsp;&#233;\n\t<b>bo</b>ld<br>on<br> <br>next<p>x &lt;p&gt; 1 < 2": (
         "Fish &amp; chips é bold on\nnext\nx <p> 1 < 2"
     ),
-    '<main>One<script>w("</p>")</script> two<!-- <p>no --><style>p{}</style><p hidden>no</p><![x[ y ]]></main>': "One two",
+    '<main>One<script>w("</p>")</script> two<!--<p>no--><style>p</style><p hidden>no</p><![x[ y ]]></main>': "One two",
     f'<body class="has-sidebar"><header><h1>Site</h1></header><div class="cookieNotice">{LONG}</div><article><header>'
     f'<h1>Title</h1></header><p>{LONG}</p><div class="ad">{LONG}</div><p>End.</p><form><p>{LONG}</p></form>'
     f'<section id="comments"><article><p>{LONG}</p></article></section></article><aside>{LONG}</aside>': (
@@ -33,6 +33,8 @@ PAGES = {
         f"Plain title\n{LONG}\nSo it stayed.\n{LONG} More"
     ),
     f"<form><nav>{MENU}</nav><article><h1>Wrapped</h1><p>{LONG}</p></article></form>": f"Wrapped\n{LONG}",
+    f'<div>{LONG}</div><div id="content"><h2>Named</h2><p>Short.</p></div><div>{LONG}</div>': "Named\nShort.",
+    f'<p>{LONG}</p><p>{LONG}</p><div class="entry"><a href="/1">Another story</a></div>': f"{LONG}\n{LONG}",
     "<article>" + "<div><p>Deep.</span>" * 20_000: "\n".join(["Deep."] * 20_000),
 }
 
@@ -41,7 +43,7 @@ def pages(spark, rows):
     return table(spark, rows, page_id="int64", url="string", html="string")
 
 
-def test_layouts_that_the_tree_never_saw(spark):
+def test_marked_unmarked_and_broken_layouts(spark):
     rows = pages(spark, [(key, None, page) for key, page in enumerate(PAGES)])
     found = by_id(extract_main_text(rows.withColumns({"blocks": F.lit(0), "text": F.lit(0)})), "page_id")
     assert [found[key].text for key in range(len(PAGES))] == list(PAGES.values())

@@ -27,7 +27,8 @@ def plain_measures(text):
 
 def test_measures_equal_brute_force(spark):
     rng = random.Random(6)
-    texts = [*ODD_TEXTS, STORY, STORY, "a\na \na\r\na\n \n \n#<*>", "x " * 5, "x " * 6, " ".join(prose(rng, 300_000, 30))]
+    texts = [*ODD_TEXTS, STORY, STORY, "a\na \na\r\na\n \n \n#<*>", "x " * 5, "x " * 6]
+    texts += [" ".join(prose(rng, 300_000, 30))]
     texts += ["".join(word + rng.choice(" \n") for word in prose(rng, rng.randrange(60), 3)) for _ in range(60)]
     found = by_id(assess_quality(documents(spark, texts).coalesce(2)))
     for key, expected in enumerate(map(plain_measures, texts)):
@@ -42,6 +43,7 @@ def test_each_line_rule(spark):
         "It was cited often.[12]": None,
         "夜が明けた。": None,
         "If a > b then stop.": None,
+        "The bridge is open again. Staff reporter": None,
         " \t": None,
         "no closing mark": "punctuation",
         "win$$$ now*** big###.": "punctuation",

@@ -53,3 +53,11 @@ def formatted_conversations(spark, folder):
 )
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tmp_path):
+    # Deliberately corrupted text.
+    text = "concat(repeat('word ', 40), string(X'FF'), string(id))"
+    spark.range(2).selectExpr("id AS doc_id", f"{text} AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {row[1:3] for row in queries.repeated_substrings(spark, str(tmp_path)).collect()} == {(41, 40)}
+    assert {row[1:3] for row in queries.document_quality(spark, str(tmp_path)).collect()} == {(41, 162)}

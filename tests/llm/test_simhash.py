@@ -45,7 +45,8 @@ def test_groups_equal_brute_force(spark):
             words[rng.randrange(len(words))] = "edit"
             texts.append(" ".join(words))
     prints = dict(enumerate(map(plain_fingerprint, texts)))
-    lowest = lowest_reachable(prints, (pair for pair in combinations(prints, 2) if distance(*map(prints.get, pair)) <= 3))
+    links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
+    lowest = lowest_reachable(prints, links)
     assert any(distance(prints[key], prints[first]) > 3 for key, first in lowest.items())
 
     found = by_id(near_duplicate_groups(documents(spark, texts)))

@@ -22,7 +22,8 @@ def assert_equals_brute_force(spark, texts, window):
     cleaned = by_id(remove_repeats(documents(spark, texts).repartition(3), window))
     for key, kept in enumerate(brute_force(texts, window)):
         assert spaced_words(cleaned[key].text) == kept
-        assert sum(end - start for start, end in cleaned[key].removed_spans) == len(spaced_words(texts[key])) - len(kept)
+        removed = sum(end - start for start, end in cleaned[key].removed_spans)
+        assert removed + len(kept) == len(spaced_words(texts[key]))
 
 
 def test_planted_repeats_equal_brute_force(spark):
@@ -40,6 +41,7 @@ def test_planted_repeats_equal_brute_force(spark):
         prose(rng, 7) * 20,
         ["again"] * 35,
         ["more"] * 36,
+        ["on"] * 100_000,
         prose(rng, 200_000) + passage[-40:],
     ]
     assert_equals_brute_force(spark, [*ODD_TEXTS, *(rng.choice([" ", "\n", " \t "]).join(part) for part in parts)], 35)

@@ -22,6 +22,7 @@ def test_the_longest_fitting_rule_wins_without_python(spark, written_plans):
         "http://a.com?next=http://b.net/es/": ("a.com", "", None, "allow"),
         "http://a.net:80/es/": ("a.net:80", "/es/", None, "allow"),
         "http://a.org" + "/deep" * 5_000: ("a.org", "/deep" * 5_000, None, "allow"),
+        f"http://{'a.' * 200_000}com/{'a-' * 200_000}": (f"{'a.' * 200_000}com", f"/{'a-' * 200_000}", "com/", "allow"),
         "example.com/en/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -37,7 +38,7 @@ def test_the_longest_fitting_rule_wins_without_python(spark, written_plans):
 
 def test_templates_carry_labels_over_to_unlabelled_urls(spark):
     names = [f"name-{letter}" for letter in "abcdefghijkl"]
-    labelled = [(f"a.org/user/{name}/ads", True) for name in names] + [(f"a.org/user/{name}/cv", False) for name in names]
+    labelled = [(f"a.org/user/{name}/{page}", page == "ads") for name in names for page in ("ads", "cv")]
     labelled += [(f"a.org/{topic}/{n}", False) for topic in ("news", "sport") for n in range(20)]
     labelled += [(f"b.org/{topic}/{n}.html", True) for topic in ("red", "green", "blue") for n in range(3)]
     labelled += [("c.org/once/1", True)]
