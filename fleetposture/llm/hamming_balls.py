@@ -23,8 +23,8 @@ from fleetposture.llm.word_arrays import changes
 
 MAX_RADIUS = 5
 VARIANTS_PER_BATCH = 1 << 21
-VARIANTS_PER_BUCKET = 1 << 19
-VARIANTS_PER_TASK = 1 << 24
+VARIANTS_PER_BUCKET = 1 << 17
+VARIANTS_PER_TASK = 1 << 22
 
 _HALVES = (range(32), range(32, 64))
 _SCRAMBLE = 0x9E3779B97F4A7C15
@@ -45,8 +45,10 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     def collide(bucket: pa.Table) -> pa.Table:
         return _collisions(bucket, flips, radius)
 
-    spread = fingerprints.toDF("fingerprint").repartition(math.ceil(most_variants / VARIANTS_PER_TASK), "fingerprint")
-    variants = spread.mapInArrow(emit, "bucket long, variants binary, flips binary")
+    # Eight bytes become thousands, which adaptive execution cannot foresee, so the number of tasks is stated.
+    tasks = math.ceil(most_variants / VARIANTS_PER_TASK)
+    spread = fingerprints.toDF("fingerprint").repartition(tasks, "fingerprint")
+    variants = spread.mapInArrow(emit, "bucket long, variants binary, flips binary").repartition(tasks, "bucket")
     return variants.groupBy("bucket").applyInArrow(collide, "left long, right long").distinct()
 
 
