@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.llm.training import arrays_of, lists_of, mix_parameters
 from fleetposture.llm.word_arrays import Words, bounds_of, changes, text_function, xxh64
-from fleetposture.storage import materialize, scratch_scope
+from fleetposture.storage import scratch_scope, settle
 
 THRESHOLD = 0.5
 
@@ -102,7 +102,7 @@ def fit_toxicity_model(
     """
     spark = docs.sparkSession
     with scratch_scope(spark):
-        examples = materialize(_examples(docs, labels, settings), "toxicity-examples")
+        examples = settle(spark, "toxicity-examples", partial(_examples, docs, labels, settings))
         total, toxic = examples.select(F.count("*"), F.count_if("toxic")).first()
         vocabulary = _vocabulary(examples, total, toxic, settings)
 

@@ -8,6 +8,7 @@ partitioning nor a repeated task changes the model.
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetposture.storage import scratch_scope, settle
+
 EXAMPLES_PER_SHARD = 2_500
 
 Learner = Callable[[np.ndarray, pa.Table], None]
@@ -30,11 +33,11 @@ def mix_parameters(examples: DataFrame, state: np.ndarray, learn: Learner, passe
     shards = max(math.ceil(examples.count() / EXAMPLES_PER_SHARD), 1)
     dealt = examples.withColumn("shard", F.pmod("draw", shards)).repartition(4 * shards, "shard").groupBy("shard")
     mean_change = F.expr(f"array({', '.join(f'float(avg(change[{i}]))' for i in range(state.shape[1]))}) AS change")
-    state = state.copy()
+    spark, state = examples.sparkSession, state.copy()
     for _ in range(passes):
-        with _shared(examples.sparkSession, state) as start:
+        with scratch_scope(spark), _shared(spark, state) as start:
             changes = dealt.applyInArrow(_shard_trainer(start, learn), "feature long, change array<float>")
-            mixed = changes.groupBy("feature").agg(mean_change).toArrow()
+            mixed = settle(spark, "changes", partial(changes.groupBy("feature").agg, mean_change)).toArrow()
         change = mixed["change"].combine_chunks().flatten().to_numpy()
         state[mixed["feature"].to_numpy()] += change.reshape(-1, state.shape[1])
     return state
