@@ -126,7 +126,7 @@ def rejected_records(spark: SparkSession, source: Source) -> DataFrame:
     path = _scratch_outputs(plan).rejected
     records = plan.records(rejected(plan.gated_pairs))
     with scratch_scope(spark):
-        return read_dataset(spark, path) if quarantine(render(records), path) else records.limit(0)
+        return read_dataset(spark, path) if quarantine(render(records, plan.record_key), path) else records.limit(0)
 
 
 def output_sizes(spark: SparkSession, source: Source) -> DataFrame:
