@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.llm.training import arrays_of, lists_of, mix_parameters
 from fleetposture.llm.word_arrays import bounds_of, changes, pieces, text_function
+from fleetposture.operators.sequences import with_position
 from fleetposture.storage import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -23,6 +24,7 @@ FEATURE_BITS = 17
 FEATURES = 1 << FEATURE_BITS
 MAX_LANGUAGES = 256
 
+_DRAW_BLOCK_BITS = 12
 _HAS_LETTER = r"\p{L}"
 _TEMPERATURES = np.geomspace(0.02, 50, 161)
 
@@ -31,7 +33,8 @@ _TEMPERATURES = np.geomspace(0.02, 50, 161)
 class LanguageTraining:
     """Document frequencies cover all labelled documents; the weights and temperature at most ``max_examples`` of them.
 
-    One example in ``calibration_folds`` is kept for the temperature. ``alpha`` and ``beta`` set the learning rates.
+    Those are shared equally among the languages, so that a rare one is learned too. One example in
+    ``calibration_folds`` is kept for the temperature. ``alpha`` and ``beta`` set the learning rates.
     """
 
     max_examples: int = 20_000
@@ -60,7 +63,7 @@ class LanguageModel:
         """
         if not self.languages:
             return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        logits = self._logits(docs.sparkSession, F.col("text"))
+        logits = self.logits(docs.sparkSession, F.col("text"))
         scored = docs.select("doc_id", F.col("text").rlike(_HAS_LETTER).alias("readable"), logits.alias("logits"))
         best = F.array_max("logits")
         language = F.element_at(F.lit(self.languages), F.array_position("logits", best).cast("int"))
@@ -71,7 +74,8 @@ class LanguageModel:
             F.when(F.col("readable"), 1 / odds).otherwise(0.0).alias("score"),
         )
 
-    def _logits(self, spark: SparkSession, text: Column) -> Column:
+    def logits(self, spark: SparkSession, text: Column) -> Column:
+        """The uncalibrated score of the whole ``text`` for each of the ``languages``."""
         shared = spark.sparkContext.broadcast((self.idf, self.weights))
         return text_function(lambda texts: _logits(texts, *shared.value), "array<double>")(text)
 
@@ -80,14 +84,16 @@ def fit_language_model(docs: DataFrame, settings: LanguageTraining = LanguageTra
     """Learn from the rows of ``docs`` that have a ``lang`` and a ``text`` with a letter. Equal examples count once."""
     labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
     with scratch_scope(docs.sparkSession):
-        sample = materialize(_sample(labelled, settings.max_examples), "language-sample")
-        languages = sorted(row.lang for row in sample.select("lang").distinct().take(MAX_LANGUAGES + 1))
+        drawn = labelled.withColumn("draw", F.xxhash64("text", "lang"))
+        draws = materialize(drawn.select("lang", "draw").distinct(), "draws")
+        languages = sorted(row.lang for row in draws.select("lang").distinct().take(MAX_LANGUAGES + 1))
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         if not languages:
             return LanguageModel([], np.zeros(FEATURES, np.float32), np.zeros((0, FEATURES), np.float32))
 
         idf = _inverse_document_frequencies(labelled)
+        sample = _sample(drawn, draws, max(settings.max_examples // len(languages), 1))
         sample = sample.withColumn("label", F.array_position(F.lit(languages), F.col("lang")) - 1)
         calibrates = F.pmod(F.xxhash64("draw"), settings.calibration_folds) == 0
         vectorise = text_function(partial(_vectors, idf=idf), "features array<int>, values array<float>")
@@ -99,11 +105,13 @@ def fit_language_model(docs: DataFrame, settings: LanguageTraining = LanguageTra
         return replace(model, temperature=_best_temperature(model, sample.where(calibrates)))
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """The ``size`` distinct examples with the lowest hashes. Only the hashes are ranked, not the texts."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text", "lang"))
-    highest = drawn.select("draw").distinct().orderBy("draw").limit(size).select(F.max("draw")).first()[0]
-    return drawn.where(F.col("draw") <= F.lit(highest)).dropDuplicates(["draw"])
+def _sample(drawn: DataFrame, draws: DataFrame, per_language: int) -> DataFrame:
+    """Each language's distinct examples with the lowest draws, stored. Only the draws are ranked, not the texts."""
+    block = F.shiftright("draw", 64 - _DRAW_BLOCK_BITS)
+    lowest = with_position(draws, ["lang"], ["draw"], block, keep=lambda first, last, size: first <= per_language)
+    limits = F.broadcast(lowest.groupBy("lang").agg(F.max("draw").alias("highest")))
+    chosen = drawn.join(limits, "lang").where("draw <= highest").drop("highest")
+    return materialize(chosen.dropDuplicates(["draw"]), "language-sample")
 
 
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
@@ -124,7 +132,7 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 def _best_temperature(model: LanguageModel, held_back: DataFrame) -> float:
     """Minimise the cross-entropy. Targets are smoothed as by Platt, or faultless examples would drive it to zero."""
-    scored = held_back.select("label", model._logits(held_back.sparkSession, F.col("text")).alias("logits")).toArrow()
+    scored = held_back.select("label", model.logits(held_back.sparkSession, F.col("text")).alias("logits")).toArrow()
     count, languages = len(scored), len(model.languages)
     if count == 0:
         return 1.0

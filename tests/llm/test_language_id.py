@@ -57,3 +57,9 @@ def test_training_with_one_language_or_none(spark):
     assert [row[1:] for row in one.identify(docs).collect()] == [("en", 1.0), ("und", 0.0), ("en", 1.0)]
     none = fit_language_model(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {row.lang_pred for row in none.identify(docs).collect()} == {"und"}
+
+
+def test_a_rare_language_gets_its_share_of_a_small_sample(docs):
+    lopsided = docs.where("lang = 'en' OR lang = 'es' AND doc_id < 100")
+    model = fit_language_model(lopsided, LanguageTraining(max_examples=20))
+    assert held_out_accuracy_and_confidence(model, docs.where("lang = 'es' AND doc_id >= 100"))[0] > 0.9
