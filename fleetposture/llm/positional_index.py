@@ -25,12 +25,17 @@ _POSTING_ENCODING = {
     "parquet.enable.dictionary#position": "false",
     "parquet.dictionary.page.size": str(4 << 20),
     "parquet.block.size": str(16 << 20),
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
 }
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """``postings`` stores the ``term``, ``doc_id`` and zero-based ``position`` for every word of ``texts``."""
+    """``postings`` stores the ``term_id``, ``doc_id`` and zero-based ``position`` for every word of ``texts``.
+
+    A term's id is its hash. Two terms with one id only let more origins through to the last step, which compares words.
+    """
 
     texts: DataFrame
     postings: DataFrame
@@ -39,7 +44,8 @@ class PositionalIndex:
     def build(cls, docs: DataFrame) -> "PositionalIndex":
         """Index whole texts without a shuffle. Null texts have no words; ids are read as by ``identified``."""
         texts = identified(docs.select("doc_id", "text"))
-        return cls(texts, materialize(_postings(texts), "postings", **_POSTING_ENCODING))
+        postings = _postings(texts).select(F.xxhash64("term").alias("term_id"), "doc_id", "position")
+        return cls(texts, materialize(postings, "postings", **_POSTING_ENCODING))
 
     def lengths(self) -> DataFrame:
         """``doc_id`` and ``n_words`` of every document."""
@@ -64,9 +70,8 @@ class PositionalIndex:
     def _with_rarest(self, segments: DataFrame) -> DataFrame:
         """Add ``rarest``: for each window of a segment, the offsets of its terms with the shortest lists."""
         terms = segments.select("segment", F.posexplode("terms").alias("offset", "term"))
-        vocabulary = broadcast_if_small(materialize(terms.select("term").distinct(), "vocabulary"))
-        frequencies = self.postings.groupBy("term").count().join(vocabulary, "term", "left_semi")
-        ranked = lookup(terms, frequencies, "term").fillna({"count": 0})
+        frequencies = self.postings.groupBy("term_id").count()
+        ranked = lookup(terms.withColumn("term_id", F.xxhash64("term")), frequencies, "term_id").fillna({"count": 0})
         by_rarity = ranked.groupBy("segment").agg(
             F.sort_array(F.collect_list(F.struct("count", "offset")))["offset"].alias("by_rarity")
         )
@@ -81,9 +86,9 @@ class PositionalIndex:
     def _intersect_rarest(self, segments: DataFrame, slop: int) -> DataFrame:
         """The origins in documents at which as many rare terms of a segment line up as one window has."""
         anchors = segments.withColumn("offset", F.explode(F.array_distinct(F.flatten("rarest")))).selectExpr(
-            "terms[offset] AS term", "segment", "offset", "size(rarest[0]) AS needed"
+            "xxhash64(terms[offset]) AS term_id", "segment", "offset", "size(rarest[0]) AS needed"
         )
-        found = lookup(self.postings, broadcast_if_small(materialize(anchors, "anchors")), "term", "inner")
+        found = lookup(self.postings, broadcast_if_small(materialize(anchors, "anchors")), "term_id", "inner")
         adjusted = _with_shifts(found, slop).withColumn("origin", F.expr("position - offset - shift"))
         agreeing = adjusted.groupBy("segment", "doc_id", "origin", "needed").count()
         return agreeing.where("count >= needed").select("segment", "doc_id", "origin")
