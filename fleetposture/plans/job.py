@@ -148,7 +148,11 @@ def deliver(rendered: DataFrame, outputs: SyncOutputs, service: ComplianceServic
 
 def _read_sources(plan: SyncPlan, outputs: SyncOutputs, kept: str, allow_empty: bool) -> SyncReport:
     """All work on the sources. The inventory is read once for the records, gates and counts, and once to archive it."""
-    spark, inventory, scope = plan.warehouse.spark, plan.warehouse.inventory(), plan.scoped_devices
+    spark, scope = plan.warehouse.spark, plan.scoped_devices
+    if allow_empty and scope.isEmpty():
+        # Spark skips the scans for an empty scope, and a damaged table would pass for one without rows.
+        plan.warehouse.find_lost_tables()
+    inventory = plan.warehouse.inventory()
 
     def common_states() -> list[Row]:
         has_table = inventory.get("antivirus_product") is not None

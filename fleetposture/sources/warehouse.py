@@ -134,11 +134,15 @@ class Warehouse:
             try:
                 return action()
             except (PySparkException, Py4JJavaError):
-                optional = self.inventory(entry.label for entry in self.registry if not entry.required)
-                probes = (partial(self._fails, label, table) for label, table in optional.items() if table is not None)
-                if not any(side_by_side(self.spark, *probes)):
+                if not self.find_lost_tables():
                     raise
 
+    def find_lost_tables(self) -> bool:
+        """Read every optional table through, and tell whether that added any to ``lost_tables``."""
+        optional = self.inventory(entry.label for entry in self.registry if not entry.required)
+        probes = (partial(self._fails, label, table) for label, table in optional.items() if table is not None)
+        return any(side_by_side(self.spark, *probes))
+
     def _fails(self, label: str, table: DataFrame) -> bool:
         try:
             table.write.format("noop").mode("append").save()
