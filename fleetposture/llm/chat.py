@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetposture.llm.corpus import or_empty
+from fleetposture.operators.frames import stack
 
 TRAINED_ROLE = "assistant"
 EXAMPLES_PER_BLOCK = 32
@@ -35,19 +36,23 @@ def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> D
 
     Null roles and texts are empty. Rows go by ``turn`` with null last, then by role and text; a repeated row is a
     turn of its own. Rows without ``conv_id`` are one conversation. Other columns are ignored.
+    """
+    return stack(examples_by_length(turns, keep_unanswered))
+
+
+def examples_by_length(turns: DataFrame, keep_unanswered: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The ``prefix_target_examples`` of the short conversations, and those of the long ones.
 
     A conversation has to fit in a row, since its last example holds all of it. Its examples together grow with the
-    square of its length, so those of a long one are dealt out to tasks in blocks.
+    square of its length, so those of a long one are dealt out to tasks in blocks. Those of a short one stay in the task
+    that formatted it, where a caller can group them by ``conv_id`` without shuffling the text again.
     """
     transcripts = _transcripts(turns, keep_unanswered)
     is_long = F.size("targets") > EXAMPLES_PER_BLOCK
     firsts = F.sequence(F.lit(1), F.size("targets"), F.lit(EXAMPLES_PER_BLOCK))
     blocks = transcripts.where(is_long).withColumn("first", F.explode(firsts))
     blocks = blocks.withColumn("targets", F.slice("targets", F.col("first"), EXAMPLES_PER_BLOCK))
-    dealt = transcripts.where(~is_long).unionByName(blocks.repartition("conv_id", "first").drop("first"))
-    return dealt.select("conv_id", "transcript", F.inline("targets")).selectExpr(
-        "conv_id", "n_turns", "left(transcript, end) AS text", "is_whole", "loss_start", "loss_end"
-    )
+    return _examples(transcripts.where(~is_long)), _examples(blocks.repartition("conv_id", "first"))
 
 
 def parse_turns(text: Column) -> Column:
@@ -64,7 +69,8 @@ def trained_text() -> Column:
 def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
     """Each conversation formatted once, with ``targets``: where in it each example and its mask end."""
     plain = turns.select("conv_id", "turn", *(or_empty(F.col(name)).alias(name) for name in ("role", "text")))
-    escaped = plain.withColumn("body", escape(F.col("text")))
+    # Left to the window, the shuffle would carry each text three times: plain, escaped and written.
+    escaped = plain.repartition("conv_id").withColumn("body", escape(F.col("text")))
     written = F.concat(F.lit("<turn><role>"), escape(F.col("role")), F.lit("</role>"), F.col("body"), F.lit(_TURN_END))
     along = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     placed = escaped.withColumn("written", written).withColumns(
@@ -83,3 +89,9 @@ def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "written")))["written"], "").alias("transcript"),
         F.sort_array(F.collect_list(F.when(wanted, target))).alias("targets"),
     )
+
+
+def _examples(transcripts: DataFrame) -> DataFrame:
+    return transcripts.select("conv_id", "transcript", F.inline("targets")).selectExpr(
+        "conv_id", "n_turns", "left(transcript, end) AS text", "is_whole", "loss_start", "loss_end"
+    )

@@ -14,7 +14,7 @@ from fleetposture.llm.substring_dedup import remove_repeats
 from fleetposture.llm.toxicity import ToxicityModel, fit_toxicity_model
 from fleetposture.llm.url_rules import ALLOW, BLOCK
 from fleetposture.llm.url_templates import judge_urls
-from fleetposture.operators.frames import literal_rows
+from fleetposture.operators.frames import literal_rows, stack
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
@@ -84,24 +84,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that can be read back from the examples."""
-    examples = chat.prefix_target_examples(turns, keep_unanswered=True)
-    conversations = examples.groupBy("conv_id").agg(
-        F.max(F.when(F.col("is_whole"), chat.parse_turns(F.col("text")))).alias("turns"),
-        F.sort_array(F.collect_list(F.struct("n_turns", chat.trained_text().alias("reply"))))["reply"].alias("replies"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count("*").alias("n_examples"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    trained = F.array_join("replies", "")
-    return conversations.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_examples",
-    )
+    return stack(map(_read_back, chat.examples_by_length(turns, keep_unanswered=True)))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,3 +124,23 @@ def production_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityMod
 
 def _label_is_held_out() -> Column:
     return fold(5) == 0
+
+
+def _read_back(examples: DataFrame) -> DataFrame:
+    conversations = examples.groupBy("conv_id").agg(
+        F.max(F.when(F.col("is_whole"), chat.parse_turns(F.col("text")))).alias("turns"),
+        F.sort_array(F.collect_list(F.struct("n_turns", chat.trained_text().alias("reply"))))["reply"].alias("replies"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    trained = F.array_join("replies", "")
+    return conversations.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_examples",
+    )

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from fleetposture.llm.chat import escape, prefix_target_examples, trained_text
+from fleetposture.llm.chat import escape, examples_by_length, prefix_target_examples, trained_text
 from fleetposture.llm.queries import chat_round_trip
 from tests.llm.corpora import by_id, documents, table
 
@@ -31,6 +31,13 @@ def test_every_reply_is_an_example_with_all_that_came_before(spark):
     assert not re.search("Python|Arrow|Pandas", examples._jdf.queryExecution().executedPlan().toString())
 
 
+def test_short_conversations_are_shuffled_once_even_if_grouped_again(spark):
+    rows = [(conv, turn, "assistant", "Yes.") for conv, count in ((1, 32), (2, 33)) for turn in range(count)]
+    short, long = (examples.groupBy("conv_id").count() for examples in examples_by_length(turns(spark, rows)))
+    assert short._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert (short.collect(), long.collect()) == ([(1, 32)], [(2, 33)])
+
+
 def test_text_without_markers_is_left_alone(spark):
     text = r"if a < b && c > d: print('<p>\n</p> ### <turnip>')"
     assert documents(spark, [text]).select(escape(F.col("text"))).first()[0] == text
