@@ -15,14 +15,14 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each linked ``node`` with its ``component``, the smallest node it is connected to. That node has no row."""
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("lower"))
     edges = materialize(edges.where("node <> lower").distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+    while not (unsettled := materialize(_unsettled_nodes(edges), "unsettled")).isEmpty():
+        edges = materialize(_small_star(_large_star(edges, unsettled)), "edges")
     return edges.withColumnRenamed("lower", "component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Every node hands its higher neighbours on to its lowest one."""
-    lowest = edges.groupBy("node").agg(F.min("lower").alias("lowest")).withColumnRenamed("node", "lower")
+def _large_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Every node hands its higher neighbours on to its lowest one. Only the ``unsettled`` can have both kinds."""
+    lowest = unsettled.withColumnRenamed("node", "lower")
     return lookup(edges, lowest, "lower").selectExpr("node", "coalesce(lowest, lower) AS lower")
 
 
@@ -33,8 +33,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.selectExpr("IF(lower = lowest, node, lower) AS node", "lowest AS lower").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a lower one has no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, lower, false) AS (end, points_down)")
-    unsettled = F.bool_or("points_down") & (F.count("*") > 1)
-    return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that points to a lower one and has another edge too, with its ``lowest`` neighbour.
+
+    Without any, the edges are stars. So one aggregation both ends the passes and prepares the next of them.
+    """
+    ends = edges.selectExpr("stack(2, node, lower, lower, NULL) AS (node, lower)")
+    nodes = ends.groupBy("node").agg(F.min("lower").alias("lowest"), F.count("*").alias("edges"))
+    return nodes.where("lowest IS NOT NULL AND edges > 1").drop("edges")
