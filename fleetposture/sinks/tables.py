@@ -5,7 +5,7 @@ interrupted job can simply repeat its last step. A table must have one writer at
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -52,7 +52,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Each attempt gets a folder of its own, so the remains of a failed one are never in the way."""
-        if version in self._folders():
+        if self._folders(version):
             return
         folder = f"{self.path}/{version:010d}-{uuid.uuid4().hex}"
         if self.buckets is None:
@@ -62,18 +62,23 @@ class AppendTable:
 
     def read(self, *versions: int, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows of the given commits and buckets, by default of all."""
-        folders = [folder for version, folder in self._folders().items() if not versions or version in versions]
+        folders = list(self._folders(*versions).values())
         if not folders:
             raise SourceUnavailable(f"Nothing has been committed to {self.path}")
         reader = self.spark.read.schema(dataset_schema(self.spark, folders[-1])).option("recursiveFileLookup", True)
         if buckets is not None:
-            found = storage.find(self.spark, f"{self.path}/*/bucket={{{','.join(map(str, buckets))}}}")
+            found = storage.find(self.spark, f"{self._pattern(versions)}/bucket={_any_of(map(str, buckets))}")
             finished = set(folders)
             folders = [path for path in found if path.rpartition("/")[0] in finished]
         return reader.parquet(*folders)
 
-    def _folders(self) -> dict[int, str]:
-        markers = storage.find(self.spark, f"{self.path}/*/{SCHEMA_FILE}")
+    def _pattern(self, versions: Sequence[int]) -> str:
+        """Matches the folders of ``versions``, by default all, so that a search enters no other."""
+        numbers = _any_of(f"{version:010d}" for version in versions) if versions else "*"
+        return f"{self.path}/{numbers}-*"
+
+    def _folders(self, *versions: int) -> dict[int, str]:
+        markers = storage.find(self.spark, f"{self._pattern(versions)}/{SCHEMA_FILE}")
         folders = (marker.removesuffix(f"/{SCHEMA_FILE}") for marker in markers)
         return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
 
@@ -155,3 +160,7 @@ class KeyedTable:
 
         snapshot = reached(self._snapshots)[-1:]
         return snapshot, [version for version in reached(self.changes) if version > max(snapshot, default=-1)]
+
+
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(names) + "}"

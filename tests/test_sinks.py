@@ -116,6 +116,21 @@ def test_a_reader_of_one_bucket_opens_no_other_however_many_commits_there_are(sp
     assert table.read(buckets=table.buckets.of(spark.range(0))).count() == 0
 
 
+def test_a_reader_of_some_commits_looks_into_no_other(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), Buckets("id", 1))
+    for version in (1, 2, 11):
+        table.append(spark.range(version, version + 1), version)
+    seen, find = [], storage.find
+
+    def recording(spark, pattern):
+        seen.extend(paths := find(spark, pattern))
+        return paths
+
+    monkeypatch.setattr(storage, "find", recording)
+    assert sorted(table.read(1, 2, buckets=[0]).collect()) == [(1,), (2,)]
+    assert {int(Path(path).parent.name.partition("-")[0]) for path in seen} == {1, 2}
+
+
 def test_a_settled_result_outlives_the_scratch_tables_behind_it(spark):
     behind = []
 
