@@ -81,8 +81,12 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, settings: LanguageTraining = LanguageTraining()) -> LanguageModel:
-    """Learn from the rows of ``docs`` that have a ``lang`` and a ``text`` with a letter. Equal examples count once."""
-    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+    """Learn from the rows of ``docs`` that have a ``lang`` and a ``text`` with a letter. Equal examples count once.
+
+    Bytes that are not UTF-8 count as replacement characters, in both columns.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+    labelled = labelled.select(*(F.make_valid_utf8(name).alias(name) for name in ("text", "lang")))
     with scratch_scope(docs.sparkSession):
         drawn = labelled.withColumn("draw", F.xxhash64("text", "lang"))
         draws = materialize(drawn.select("lang", "draw").distinct(), "draws")

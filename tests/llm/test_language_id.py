@@ -63,3 +63,11 @@ def test_a_rare_language_gets_its_share_of_a_small_sample(docs):
     lopsided = docs.where("lang = 'en' OR lang = 'es' AND doc_id < 100")
     model = fit_language_model(lopsided, LanguageTraining(max_examples=20))
     assert held_out_accuracy_and_confidence(model, docs.where("lang = 'es' AND doc_id >= 100"))[0] > 0.9
+
+
+def test_training_on_bytes_that_are_not_utf8(spark):
+    # Deliberately corrupted texts and labels.
+    text = "concat(repeat(IF(id % 2 = 0, 'aaa ', 'zzz '), int(id) + 1), string(X'FF'))"
+    docs = spark.range(20).selectExpr("id AS doc_id", f"{text} AS text", "IF(id % 2 = 0, string(X'61FF'), 'z') AS lang")
+    found = fit_language_model(docs, LanguageTraining(passes=1)).identify(docs)
+    assert [row.lang_pred for row in found.collect()] == ["a\ufffd", "z"] * 10
