@@ -3,7 +3,6 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -11,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.pandas.types import from_arrow_type
 
+from fleetposture.llm.html_tokens import END, START, attribute_values, tokens
 from fleetposture.llm.word_arrays import text_function
 
 # Elements that run on within a block. Every other one ends a block.
@@ -20,6 +20,15 @@ INLINE_TAGS = frozenset(
 )
 # Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# For a start tag, the open elements that it ends because HTML lets a page leave out their end tags.
+IMPLIED_ENDS = {
+    **dict.fromkeys("article aside blockquote div dl figure footer form h1 h2 h3 h4 h5 h6 header".split(), {"p"}),
+    **dict.fromkeys("hr main menu nav ol p pre section table ul".split(), {"p"}),
+    "li": {"p", "li"},
+    **dict.fromkeys(("dd", "dt"), {"p", "dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"p", "td", "th"}),
+    "tr": {"p", "td", "th", "tr"},
+}
 # Elements whose content is not shown as text.
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -66,6 +75,7 @@ class _Extent:
 
 class _Context(NamedTuple):
     tag: str = ""
+    block_tag: str = ""
     unseen: bool = False
     linked: bool = False
     heading: int = 0
@@ -73,17 +83,21 @@ class _Context(NamedTuple):
     furniture: _Extent | None = None
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self._open, self._open_tags = [_Context()], Counter()
         self._blocks: list[tuple[str, int, int, _Context]] = []
         self._text: list[str] = []
         self._link_words, self._context, self._after_break = 0, None, False
 
     def read(self, html: str) -> list[tuple]:
-        self.feed(html.replace("<![", "<!"))
-        self.close()
+        for kind, value, attributes in tokens(html):
+            if kind == START:
+                self._start_element(value, attributes)
+            elif kind == END:
+                self._end_element(value)
+            else:
+                self._add_text(value)
         self._end_block()
         words = [0, *accumulate(block[1] for block in self._blocks)]
         titles = [0, *accumulate(block[3].heading == 6 for block in self._blocks)]
@@ -97,19 +111,21 @@ class _BlockReader(HTMLParser):
 
         return [(*block, at.heading, int(is_furniture(at.furniture)), int(at.article)) for *block, at in self._blocks]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_element(self, tag: str, attributes: str) -> None:
         if tag == "br" and not self._after_break:
             self._text.append(" ")
             self._after_break = True
         elif tag not in INLINE_TAGS and tag not in UNSEEN_TAGS and not self._open[-1].unseen:
             self._end_block()
-        if tag in ("a", "li", "p") and self._open[-1].tag == tag:
-            self.handle_endtag(tag)
+        if tag == self._open[-1].tag == "a":
+            self._end_element(tag)
+        while self._open[-1].block_tag in IMPLIED_ENDS.get(tag, ()):
+            self._end_element(self._open[-1].block_tag)
         if tag not in VOID_TAGS:
-            self._open.append(self._inner_context(tag, dict(attrs)))
+            self._open.append(self._inner_context(tag, attribute_values(attributes)))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_element(self, tag: str) -> None:
         if tag not in INLINE_TAGS and tag not in VOID_TAGS and not self._open[-1].unseen:
             self._end_block()
         still_open = self._open_tags[tag] - 1
@@ -119,7 +135,7 @@ class _BlockReader(HTMLParser):
             if closed.furniture is not self._open[-1].furniture:
                 closed.furniture.end = len(self._blocks)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         context = self._open[-1]
         if context.unseen:
             return
@@ -128,19 +144,20 @@ class _BlockReader(HTMLParser):
             self._context, self._after_break = self._context or context, False
             self._link_words += len(data.split()) if context.linked else 0
 
-    def _inner_context(self, tag: str, attrs: dict[str, str | None]) -> _Context:
+    def _inner_context(self, tag: str, attrs: dict[str, str]) -> _Context:
         outer, role = self._open[-1], attrs.get("role")
         is_region = attrs and tag not in INLINE_TAGS and tag not in ("html", "body")
-        names = _NAME_PARTS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}") if is_region else ()
+        names = _NAME_PARTS.findall(f"{attrs.get('class', '')} {attrs.get('id', '')}") if is_region else ()
         marks = {name.lower() for name in names}
         article = tag in ("article", "main") or role in ("article", "main") or not marks.isdisjoint(ARTICLE_NAMES)
         furnished = (marks & FURNITURE_NAMES) | ({tag} & FURNITURE_TAGS) | ({role} & FURNITURE_ROLES)
         if article or outer.article:
             # An article's own header holds its title.
             furnished.discard("header")
-        hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
+        hidden = "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", "")
         return _Context(
             tag,
+            outer.block_tag if tag in INLINE_TAGS else tag,
             outer.unseen or hidden or tag in UNSEEN_TAGS,
             outer.linked or tag == "a" and "href" in attrs,
             _HEADING_RANKS.get(tag, outer.heading if tag in INLINE_TAGS else 0),

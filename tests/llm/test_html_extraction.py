@@ -35,6 +35,10 @@ PAGES = {
     f"<form><nav>{MENU}</nav><article><h1>Wrapped</h1><p>{LONG}</p></article></form>": f"Wrapped\n{LONG}",
     f'<div>{LONG}</div><div id="content"><h2>Named</h2><p>Short.</p></div><div>{LONG}</div>': "Named\nShort.",
     f'<p>{LONG}</p><p>{LONG}</p><div class="entry"><a href="/1">Another story</a></div>': f"{LONG}\n{LONG}",
+    f"<main><table><tr><td class=nav><b>Menu<td>{LONG}<tr class=ad><td>Buy<tr><td>End.</table>": f"{LONG}\nEnd.",
+    f"<main><p class=notice>Cookies<div>{LONG}</div><dl><dt class=ad>Buy<dd>End.</dl>": f"{LONG}\nEnd.",
+    "<MAIN><P title='a > b' CLASS = 'ad' class=x>Buy</P><Script>1<2</SCRIPT ><script src=x />Seen<!-->": "Seen",
+    f"<article>a &#{'9' * 5_000}; &#{'0' * 5_000}65; &#xD800;<![[ b ]]>": "a \ufffd A \ufffd",
     "<article>" + "<div><p>Deep.</span>" * 20_000: "\n".join(["Deep."] * 20_000),
 }
 
@@ -49,6 +53,12 @@ def test_marked_unmarked_and_broken_layouts(spark):
     assert [found[key].text for key in range(len(PAGES))] == list(PAGES.values())
 
 
+def test_markup_that_is_never_closed_ends_the_page_without_stalling(spark):
+    unclosed = ["<a ", "</a ", "<a b='", "<!--", "<?", "<!x", "<![", "<script></"]
+    rows = pages(spark, [(None, None, f"<article>{LONG}{markup * 200_000}") for markup in unclosed])
+    assert [row.text for row in extract_main_text(rows).collect()] == [LONG] * len(unclosed)
+
+
 def test_sample_pages_give_exactly_their_article(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     found = by_id(page_texts(spark, folder), "page_id")
