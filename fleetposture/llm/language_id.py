@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetposture.llm.training import arrays_of, lists_of, mix_parameters
+from fleetposture.llm.training import arrays_of, lists_of, load_arrays, mix_parameters, save_arrays
 from fleetposture.llm.word_arrays import bounds_of, changes, pieces, text_function
 from fleetposture.operators.sequences import with_position
 from fleetposture.storage import materialize, scratch_scope
@@ -79,6 +79,15 @@ class LanguageModel:
         shared = spark.sparkContext.broadcast((self.idf, self.weights))
         return text_function(lambda texts: _logits(texts, *shared.value), "array<double>")(text)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new ``folder``, for corpora that have no ``lang`` to learn from."""
+        save_arrays(spark, folder, **{name: np.asarray(value) for name, value in vars(self).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        stored = load_arrays(spark, folder)
+        return cls(stored["languages"].tolist(), stored["idf"], stored["weights"], float(stored["temperature"]))
+
 
 def fit_language_model(docs: DataFrame, settings: LanguageTraining = LanguageTraining()) -> LanguageModel:
     """Learn from the rows of ``docs`` that have a ``lang`` and a ``text`` with a letter. Equal examples count once.

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetposture.llm.training import arrays_of, lists_of, mix_parameters
+from fleetposture.llm.training import arrays_of, lists_of, load_arrays, mix_parameters, save_arrays
 from fleetposture.llm.word_arrays import Words, bounds_of, changes, text_function, xxh64
 from fleetposture.storage import scratch_scope, settle
 
@@ -91,6 +91,15 @@ class ToxicityModel:
         """The rows of ``docs`` that score below ``threshold``, as they are."""
         return docs.where(self.probability(docs.sparkSession, F.col("text")) < threshold)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new ``folder``, so that later crawls are judged alike and need no labels."""
+        save_arrays(spark, folder, **vars(self.vocabulary), parameters=self.parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        stored = load_arrays(spark, folder)
+        return cls(Vocabulary(stored["terms"], stored["emphasis"]), stored["parameters"])
+
 
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: ToxicityTraining = ToxicityTraining()

@@ -5,6 +5,7 @@ starting state, and Spark averages the changes. Shards and their order follow fr
 partitioning nor a repeated task changes the model.
 """
 
+import io
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetposture.sinks.datasets import read_dataset, write_dataset
 from fleetposture.storage import scratch_scope, settle
 
 EXAMPLES_PER_SHARD = 2_500
@@ -43,6 +45,17 @@ def mix_parameters(examples: DataFrame, state: np.ndarray, learn: Learner, passe
     return state
 
 
+def save_arrays(spark: SparkSession, folder: str, **arrays: np.ndarray) -> None:
+    """Store a model's arrays in a new ``folder`` on any storage that Spark can write to, whole or not at all."""
+    archive = io.BytesIO()
+    np.savez_compressed(archive, **arrays)
+    write_dataset(spark.createDataFrame(pa.table({"npz": [archive.getvalue()]})), folder, "parquet")
+
+
+def load_arrays(spark: SparkSession, folder: str) -> dict[str, np.ndarray]:
+    return dict(np.load(io.BytesIO(read_dataset(spark, folder, "parquet").first().npz)))
+
+
 def lists_of(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 

@@ -2,9 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetposture.errors import OutputExists
 from fleetposture.llm import training
 from fleetposture.llm.corpus import fold, read_table
-from fleetposture.llm.language_id import LanguageTraining, fit_language_model
+from fleetposture.llm.language_id import LanguageModel, LanguageTraining, fit_language_model
 from tests.llm.corpora import documents
 
 
@@ -71,3 +72,10 @@ def test_training_on_bytes_that_are_not_utf8(spark):
     docs = spark.range(20).selectExpr("id AS doc_id", f"{text} AS text", "IF(id % 2 = 0, string(X'61FF'), 'z') AS lang")
     found = fit_language_model(docs, LanguageTraining(passes=1)).identify(docs)
     assert [row.lang_pred for row in found.collect()] == ["a\ufffd", "z"] * 10
+
+
+def test_a_stored_model_predicts_the_same_and_is_never_overwritten(spark, model, docs, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    assert LanguageModel.load(spark, f"{tmp_path}/model").identify(docs).collect() == model.identify(docs).collect()
+    with pytest.raises(OutputExists):
+        model.save(spark, f"{tmp_path}/model")

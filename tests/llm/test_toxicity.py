@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.llm.corpus import read_table
 from fleetposture.llm.queries import document_toxicity
-from fleetposture.llm.toxicity import ToxicityTraining, fit_toxicity_model
+from fleetposture.llm.toxicity import ToxicityModel, ToxicityTraining, fit_toxicity_model
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
 
@@ -52,3 +52,13 @@ def test_odd_rows_in_training_and_scoring(spark):
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["some text", None])
     assert [row.predicted for row in fit_toxicity_model(docs, labels(spark, [])).score(docs).collect()] == [0, 0]
+
+
+def test_a_stored_model_scores_the_same(spark, tmp_path):
+    # "Blockhead" stands in for abuse in these made-up texts.
+    docs = documents(spark, [f"you w{key} " + "blockhead" * (key % 2) for key in range(40)])
+    model = fit_toxicity_model(docs, labels(spark, [(key, key % 2) for key in range(40)]), ToxicityTraining(passes=1))
+    model.save(spark, f"{tmp_path}/model")
+    scored = ToxicityModel.load(spark, f"{tmp_path}/model").score(docs).collect()
+    assert scored == model.score(docs).collect()
+    assert [row.predicted for row in scored] == [0, 1] * 20
