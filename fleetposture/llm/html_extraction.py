@@ -76,7 +76,8 @@ def _with_page_features(pages: DataFrame) -> DataFrame:
     body = F.filter("blocks", lambda block: block["in_furniture"] == 0)
     marked = F.filter(body, lambda block: block["in_article"] == 1)
     is_weighty = F.exists(marked, lambda block: block["heading"] > 0) | (plain_words(marked) > plain_words(body) / 3)
-    return pages.withColumn("marks_article", is_weighty.cast("int"))
+    # The optimizer would inline a plain column where each block reads it, and so go through the page once per block.
+    return pages.withColumn("marks_article", F.explode(F.array(is_weighty.cast("int"))))
 
 
 def _features(block: Column, place: Column) -> dict[str, Column]:

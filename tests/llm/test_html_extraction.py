@@ -39,6 +39,7 @@ PAGES = {
     f"<main><p class=notice>Cookies<div>{LONG}</div><dl><dt class=ad>Buy<dd>End.</dl>": f"{LONG}\nEnd.",
     "<MAIN><P title='a > b' CLASS = 'ad' class=x>Buy</P><Script>1<2</SCRIPT ><script src=x />Seen<!-->": "Seen",
     f"<article>a &#{'9' * 5_000}; &#{'0' * 5_000}65; &#xD800;<![[ b ]]>": "a \ufffd A \ufffd",
+    f"<p>{LONG}" * 30_000: "\n".join([LONG] * 30_000),
     "<article>" + "<div><p>Deep.</span>" * 20_000: "\n".join(["Deep."] * 20_000),
 }
 
@@ -69,6 +70,14 @@ def test_sample_pages_give_exactly_their_article(spark, sample_data):
         assert (found[page.page_id].text, found[page.page_id].n_chars) == (expected, len(expected))
 
 
+def test_a_page_is_parsed_once_and_not_summed_up_again_for_each_block(spark):
+    extracted = extract_main_text(pages(spark, [(1, None, LONG)]), Split("beside_article", 0.5, True, False))
+    steps = extracted.select("text")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("ArrowEvalPython" in step for step in steps) == 1
+    assert "marks_article" in steps[0]
+    assert "aggregate(" not in steps[0]
+
+
 def test_the_labels_decide_what_is_content(spark):
     links_only = fit_block_classifier(bundled_labels(spark).withColumn("is_content", F.expr("int(link_words = words)")))
     page = (None, "u", f"{MENU}<article>{LONG}</article>")
