@@ -46,3 +46,70 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
 FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+# The level in closed form: the highest that results from clamping any number of the sources that fill up first.
+SOURCE_TARGETS_SQL = f"""
+WITH sizes AS (SELECT doc_id, source, len({_SPACED_WORDS}) AS size FROM documents),
+sources AS (
+    SELECT source, sum(size) AS source_size, 2 * source_size AS cap,
+        [3, 1, 2][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sizes GROUP BY source
+),
+levels AS (
+    SELECT (sum(1.5 * source_size - cap) OVER () + sum(cap) OVER unclamped) / sum(weight) OVER unclamped AS level
+    FROM sources
+    WINDOW unclamped AS (ORDER BY cap / weight DESC, source)
+)
+SELECT doc_id, size, source_size, least(cap, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sizes JOIN sources ON sizes.source IS NOT DISTINCT FROM sources.source
+"""
+
+QUALITY_MEASURES_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body, {_SPACED_WORDS} AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+),
+placed AS (SELECT doc_id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+ahead AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
+        AS phrase
+    FROM placed
+),
+starts AS (SELECT *, place + 4 <= size AND count(*) OVER (PARTITION BY doc_id, phrase) > 1 AS repeated FROM ahead),
+judged AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS again FROM starts),
+repeats AS (SELECT doc_id, count(*) AS repeat_words FROM judged WHERE again GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(repeat_words, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN repeats USING (doc_id)
+"""
+
+FITTING_URL_RULES_SQL = """
+WITH rules(domain, prefix) AS (
+    VALUES ('com', '/'), ('example.com', '/en/'), ('www.example.com', '/en/'), ('net', '/es/'), ('net', '/fr/')
+),
+urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, host, path, (
+    SELECT max_by(domain || prefix, length(domain || prefix))
+    FROM rules WHERE ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+) AS rule
+FROM urls
+"""
+
+CONVERSATION_DIGESTS_SQL = """
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+whole AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+        coalesce(string_agg(text, '' ORDER BY turn, text) FILTER (role = 'assistant'), '') AS replies
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(replies) AS loss_chars, sha256(replies) AS loss_sha256
+FROM whole
+"""

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import duckdb
 import pyarrow.parquet as pq
 import pytest
@@ -18,28 +20,46 @@ def empty_corpus(sample_data, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        (queries.benchmark_contamination, specification.BENCHMARK_CONTAMINATION_SQL),
-        (queries.repeated_substrings, specification.REPEATED_SUBSTRINGS_SQL),
-    ],
-    ids=["contamination", "substrings"],
-)
-def test_query_equals_its_sql(spark, sample_data, query, statement):
-    folder = sample_data / "sf0.01"
+def stated(folder, statement):
     database = duckdb.connect()
     for name in TABLES:
         database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-    expected = sorted(database.execute(statement).fetchall())
-    assert any(row[2] for row in expected)
-    assert sorted(map(tuple, query(spark, str(folder)).collect())) == expected
+    result = database.sql(statement)
+    return result.columns, result.fetchall()
 
 
 def formatted_conversations(spark, folder):
     return queries.chat_round_trip(read_table(spark, folder, "conversations"))
 
 
+@pytest.mark.parametrize(
+    ("query", "statement", "finding"),
+    [
+        (queries.benchmark_contamination, specification.BENCHMARK_CONTAMINATION_SQL, "n_hit"),
+        (queries.repeated_substrings, specification.REPEATED_SUBSTRINGS_SQL, "n_removed"),
+        (queries.document_quality, specification.QUALITY_MEASURES_SQL, "n_repeat_words"),
+        (queries.url_verdicts, specification.FITTING_URL_RULES_SQL, "rule"),
+        (formatted_conversations, specification.CONVERSATION_DIGESTS_SQL, "loss_chars"),
+    ],
+    ids=["contamination", "substrings", "quality", "urls", "chat"],
+)
+def test_query_equals_its_sql(spark, sample_data, query, statement, finding):
+    folder = str(sample_data / "sf0.01")
+    columns, expected = stated(folder, statement)
+    assert any(row[columns.index(finding)] for row in expected)
+    found = query(spark, folder)
+    assert found.columns[: len(columns)] == columns
+    assert Counter(map(tuple, found.select(columns).collect())) == Counter(expected)
+
+
+def test_water_filling_reaches_the_level_of_the_closed_form(spark, sample_data):
+    folder = str(sample_data / "sf0.01")
+    columns, expected = stated(folder, specification.SOURCE_TARGETS_SQL)
+    assert {target == 2 * source_size for *_, source_size, target in expected} == {True, False}
+    found = queries.source_mixture(spark, folder).select(columns).collect()
+    assert sorted(map(tuple, found)) == [pytest.approx(row, rel=1e-9) for row in sorted(expected)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
