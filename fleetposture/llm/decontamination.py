@@ -12,7 +12,7 @@ MIN_HIT_PERCENT = 5
 
 
 def contamination(
-    docs: DataFrame,
+    docs: DataFrame | PositionalIndex,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     min_hit_percent: int = MIN_HIT_PERCENT,
@@ -23,11 +23,11 @@ def contamination(
     A word is hit if it lies in an occurrence of a window of ``benchmark``, as ``PositionalIndex.search`` finds them,
     and a document is contaminated if it has hits on at least ``min_hit_percent`` of its words. A null or empty text
     is clean, and so is every document when the benchmark is empty. Items without an id cause hits but are not listed.
-    Document ids are read as by ``identified``; other columns are ignored.
+    Document ids are read as by ``identified``; other columns are ignored. An index can stand for its documents.
     """
 
     def compute() -> DataFrame:
-        index = PositionalIndex.build(docs)
+        index = docs if isinstance(docs, PositionalIndex) else PositionalIndex.build(docs)
         matches = materialize(index.search(benchmark, window, slop), "matches")
         items = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         counted = index.lengths().join(_covered_words(matches), "doc_id", "left").fillna({"n_hit": 0})
@@ -36,7 +36,7 @@ def contamination(
             {"item_ids": F.coalesce("item_ids", F.array()), "contaminated": (F.col("n_hit") > 0) & enough}
         )
 
-    return settle(docs.sparkSession, "contamination", compute)
+    return settle(benchmark.sparkSession, "contamination", compute)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:

@@ -7,12 +7,13 @@ of the common terms to confirm. No step is keyed by a term alone unless it can b
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetposture.errors import OutputExists
 from fleetposture.llm.corpus import ascii_lower, identified, words
 from fleetposture.operators.joins import broadcast_if_small, lookup
-from fleetposture.storage import materialize
+from fleetposture.storage import drafting, exists, materialize
 
 # ASCII letters and digits, and everything beyond ASCII. Java matches this six times as fast as the negated class.
 TERM = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
@@ -47,6 +48,22 @@ class PositionalIndex:
         postings = _postings(texts).select(F.xxhash64("term").alias("term_id"), "doc_id", "position")
         return cls(texts, materialize(postings, "postings", **_POSTING_ENCODING))
 
+    def save(self, folder: str) -> None:
+        """Store the index in a new ``folder``, whole or not at all, so that later benchmarks need no new one.
+
+        The texts go with it: postings would silently miss matches in a corpus that has changed since.
+        """
+        spark = self.texts.sparkSession
+        if exists(spark, folder):
+            raise OutputExists(f"{folder} already exists")
+        with drafting(spark, folder) as draft:
+            self.texts.write.parquet(f"{draft}/texts")
+            self.postings.write.save(f"{draft}/postings", "parquet", **_POSTING_ENCODING)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PositionalIndex":
+        return cls(spark.read.parquet(f"{folder}/texts"), spark.read.parquet(f"{folder}/postings"))
+
     def lengths(self) -> DataFrame:
         """``doc_id`` and ``n_words`` of every document."""
         counts = self.postings.groupBy("doc_id").agg(F.count("*").alias("n_words"))

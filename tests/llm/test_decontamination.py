@@ -4,8 +4,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetposture.errors import OutputExists
 from fleetposture.llm.decontamination import contamination, drop_contaminated
 from fleetposture.llm.positional_index import PositionalIndex
+from fleetposture.storage import scratch_scope
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table
 
 
@@ -81,3 +83,20 @@ def test_proximity_search_tolerates_displaced_words(spark):
 def test_an_empty_benchmark_keeps_one_row_of_every_identified_document(spark):
     docs = documents(spark, ["a", "a", "b", None, "c"], ids=[1, 1, 1, 2, None])
     assert sorted(drop_contaminated(docs, items(spark, [])).collect()) == [(1, "b"), (2, None)]
+
+
+def test_a_stored_index_outlives_its_scratch_tables_and_is_never_overwritten(spark, tmp_path):
+    texts, benchmark, folder = [*ODD_TEXTS, "say two words twice: two words"], [(1, "Two, WORDS")], f"{tmp_path}/index"
+    with scratch_scope(spark):
+        PositionalIndex.build(documents(spark, texts)).save(folder)
+    index = PositionalIndex.load(spark, folder)
+    with pytest.raises(OutputExists):
+        index.save(folder)
+    found = by_id(contamination(index, items(spark, benchmark)))
+    assert [tuple(found[key])[1:] for key in sorted(found)] == [brute_force(text, benchmark) for text in texts]
+    assert found[7].n_hit == 4
+
+
+def test_the_index_of_an_empty_corpus_can_be_stored(spark, tmp_path):
+    PositionalIndex.build(documents(spark, [])).save(f"{tmp_path}/index")
+    assert PositionalIndex.load(spark, f"{tmp_path}/index").lengths().collect() == []
