@@ -74,6 +74,19 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A null text is empty, and so too short. Rows with null or repeated ids are judged each; other columns are ignored.
     """
+    return _assessed(docs, F.col("doc_id"), rules)
+
+
+def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``docs`` that ``assess_quality`` keeps, with their failed lines removed from ``text``.
+
+    Nothing is shuffled. Other columns pass through whatever they are called, and so do null and repeated ids.
+    """
+    kept = _assessed(docs, F.struct("*").alias("row"), rules).where("kept")
+    return kept.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
+
+
+def _assessed(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     measure = text_function(
         partial(_word_measures, window=rules.repeat_window), "n_words long, word_chars long, n_repeat_words long"
     )
@@ -83,7 +96,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         return F.struct(number.alias("line"), rules.failed_rule(line).alias("rule"), line.alias("text"))
 
     split = docs.select(
-        "doc_id",
+        carried,
         measure(text).alias("words"),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         F.length(text).cast("long").alias("n_chars"),
@@ -93,7 +106,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     passed = F.filter("lines", lambda line: line["rule"].isNull())
     failed = F.filter("lines", lambda line: line["rule"].isNotNull())
     measured = split.select(
-        "doc_id",
+        split.columns[0],
         "words.*",
         "n_symbols",
         "n_chars",

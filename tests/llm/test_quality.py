@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fleetposture.llm.quality import QualityRules, assess_quality
+from fleetposture.llm.quality import QualityRules, assess_quality, clean_documents
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, spaced_words
 
 STORY = "The ferry left before dawn and reached the island by noon.\n\nNobody on board had expected the fog to lift."
@@ -68,3 +68,14 @@ def test_lines_go_first_and_a_document_only_if_it_loses_too_much(spark):
         (None, STORY, [], True),
     ]
     assert "Exchange" not in assessed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaned_documents_keep_their_columns(spark):
+    docs = documents(spark, [f"Menu\n{STORY}\nShare", "Menu", None, STORY, STORY], ids=[1, 2, 3, None, None])
+    docs = docs.withColumns({name: F.lit(name) for name in ("row", "kept", "clean_text", "odd.name")})
+    cleaned = clean_documents(docs)
+    assert cleaned.dtypes == docs.dtypes
+    assert cleaned.collect() == [(key, STORY, *docs.columns[2:]) for key in (1, None, None)]
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("ArrowEvalPython")) == (0, 1)
+    assert clean_documents(documents(spark, [])).collect() == []
