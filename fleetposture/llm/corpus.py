@@ -14,19 +14,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id``, for operators that refer to documents by id.
+def identified(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row per ``key``, for operators that refer to documents by id.
 
     A row without an id cannot be traced and is left out. Rows that share an id are one document, for which the row
     that is greatest as JSON stands. Only ids are shuffled to find out whether there are any such rows.
     """
-    with_id = docs.where(F.col("doc_id").isNotNull())
-    shared = materialize(with_id.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
+    with_id = docs.where(F.col(key).isNotNull())
+    shared = materialize(with_id.groupBy(key).count().where("count > 1").select(key), "shared-ids")
     if shared.isEmpty():
         return with_id
-    rivals = with_id.join(shared, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("row"))
-    chosen = rivals.groupBy("doc_id").agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
-    return with_id.join(shared, "doc_id", "left_anti").unionByName(chosen)
+    rivals = with_id.join(shared, key, "left_semi").select(key, F.struct("*").alias("row"))
+    chosen = rivals.groupBy(key).agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
+    return with_id.join(shared, key, "left_anti").unionByName(chosen)
 
 
 def words(text: Column, pattern: str = SPACED_WORD) -> Column:

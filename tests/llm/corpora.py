@@ -18,6 +18,12 @@ def documents(spark: SparkSession, texts: list[str | None], ids: list[int | None
     return table(spark, list(zip(ids or range(len(texts)), texts)), doc_id="int64", text="string")
 
 
+def embeddings(spark: SparkSession, rows: list[tuple], label: pa.DataType = pa.int32()) -> DataFrame:
+    """Rows of ``vec_id``, ``embedding`` and optionally ``label``."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": label})
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def prose(rng: random.Random, length: int, vocabulary: int = 5_000) -> list[str]:
     return [f"w{rng.randrange(vocabulary)}" for _ in range(length)]
 
