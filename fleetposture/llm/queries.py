@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from fleetposture.llm import chat, mixing
 from fleetposture.llm.corpus import fold, or_empty, read_table
 from fleetposture.llm.decontamination import contamination
+from fleetposture.llm.hard_negatives import mine_hard_negatives
 from fleetposture.llm.html_extraction import extract_main_text
 from fleetposture.llm.language_id import fit_language_model
+from fleetposture.llm.nearest_neighbours import HashIndex
 from fleetposture.llm.quality import assess_quality
 from fleetposture.llm.simhash import near_duplicate_groups
 from fleetposture.llm.substring_dedup import remove_repeats
@@ -19,6 +21,10 @@ from fleetposture.operators.frames import literal_rows, stack
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 
+# Every so many ids, an embedding is a query of the neighbour search and an anchor for hard negatives.
+QUERY_EVERY = 20
+ANCHOR_EVERY = 50
+
 URL_RULES = (
     {"verdict": ALLOW, "host": "com", "path": "/"},
     {"verdict": BLOCK, "host": "example.com", "path": "/en/"},
@@ -122,6 +128,17 @@ def production_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityMod
     return fit_toxicity_model(docs, labels.where(~_label_is_held_out()))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings with the largest inner product that the hash index finds for each query, among all others."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return HashIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Each anchor with its positives and their hard negatives, among all of ``embeddings``."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
 def _label_is_held_out() -> Column:
     return fold(5) == 0
 
