@@ -2,11 +2,14 @@
 
 A commit is a Parquet folder and counts once that folder is complete. Committing a version again does nothing, so an
 interrupted job can simply repeat its last step. A table must have one writer at a time.
+
+Compacting copies a stretch of commits into one folder, which readers then take in their place. Nothing is deleted.
 """
 
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +18,9 @@ from fleetposture import storage
 from fleetposture.errors import SourceUnavailable
 from fleetposture.operators.frames import stack
 from fleetposture.operators.joins import keep_matching
-from fleetposture.sinks.datasets import SCHEMA_FILE, dataset_schema, fill_folder
+from fleetposture.sinks.datasets import SCHEMA_FILE, dataset_schema, fill_folder, is_complete
+
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -30,8 +35,9 @@ class Buckets:
         return F.pmod(F.xxhash64(self.column), self.count)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their ``bucket``, arranged to give few files. A hot bucket is still split across tasks."""
-        return rows.withColumn("bucket", self.number).hint("rebalance", "bucket")
+        """``rows`` with their ``bucket``, arranged to give few, sorted files. A hot bucket is split across tasks."""
+        dealt = rows.withColumn("bucket", self.number).hint("rebalance", "bucket")
+        return dealt.sortWithinPartitions("bucket", self.column)
 
     def of(self, rows: DataFrame) -> list[int] | None:
         """The buckets that ``rows`` fall into, or ``None`` for all."""
@@ -39,6 +45,19 @@ class Buckets:
         return None if len(touched) == self.count else touched
 
 
+class _Stretch(NamedTuple):
+    """A folder with the rows of the commits from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+
+    @classmethod
+    def at(cls, folder: str) -> "_Stretch":
+        *versions, _ = folder.rpartition("/")[2].split("-")
+        return cls(int(versions[0]), int(versions[-1]), folder)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table to which every commit adds rows."""
@@ -48,46 +67,87 @@ class AppendTable:
     buckets: Buckets | None = None
 
     def versions(self) -> list[int]:
-        return sorted(self._folders())
+        return sorted(self._commits())
+
+    def latest(self, up_to: int | None = None) -> int | None:
+        """The last version, or the last one ``up_to`` a given one, if there is any."""
+        return max((stretch.last for stretch in self._stretches(up_to)), default=None)
+
+    def folders(self, up_to: int | None = None) -> list[str]:
+        """The fewest folders that hold all commits, or those ``up_to`` a version, oldest first."""
+        return [stretch.folder for stretch in self._stretches(up_to)]
 
     def append(self, rows: DataFrame, version: int) -> None:
+        if not self._commits(version):
+            self._write(rows, f"{self.path}/{version:010d}")
+
+    def read(self, *versions: int, up_to: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given commits, or else of all or those ``up_to`` one, in the given buckets or all."""
+        return self._read(list(self._commits(*versions).values()) if versions else self.folders(up_to), buckets)
+
+    def compact(
+        self,
+        max_folders: int = MAX_FOLDERS,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        up_to: int | None = None,
+    ) -> None:
+        """Keep a reader to ``max_folders`` by merging the newest of them, less the rows that ``fold`` takes out."""
+        stretches = self._stretches(up_to)
+        if len(stretches) > max_folders:
+            sizes = [storage.size(self.spark, stretch.folder) for stretch in stretches]
+            merged = stretches[folders_to_keep(sizes, max_folders) :]
+            rows = fold(self._read([stretch.folder for stretch in merged]))
+            self._write(rows, f"{self.path}/merged/{merged[0].first:010d}-{merged[-1].last:010d}")
+
+    def _write(self, rows: DataFrame, stem: str) -> None:
         """Each attempt gets a folder of its own, so the remains of a failed one are never in the way."""
-        if self._folders(version):
-            return
-        folder = f"{self.path}/{version:010d}-{uuid.uuid4().hex}"
+        folder = f"{stem}-{uuid.uuid4().hex}"
         if self.buckets is None:
             fill_folder(rows, folder, "parquet", rows.schema)
         else:
             fill_folder(self.buckets.deal(rows), folder, "parquet", rows.schema, partitionBy="bucket")
 
-    def read(self, *versions: int, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given commits and buckets, by default of all."""
-        folders = list(self._folders(*versions).values())
+    def _read(self, folders: list[str], buckets: Collection[int] | None = None) -> DataFrame:
         if not folders:
             raise SourceUnavailable(f"Nothing has been committed to {self.path}")
         reader = self.spark.read.schema(dataset_schema(self.spark, folders[-1])).option("recursiveFileLookup", True)
         if buckets is not None:
-            found = storage.find(self.spark, f"{self._pattern(versions)}/bucket={_any_of(map(str, buckets))}")
-            finished = set(folders)
-            folders = [path for path in found if path.rpartition("/")[0] in finished]
+            wanted = f"bucket={_any_of(map(str, buckets))}"
+            folders = [path for folder in folders for path in storage.find(self.spark, f"{folder}/{wanted}")]
         return reader.parquet(*folders)
 
-    def _pattern(self, versions: Sequence[int]) -> str:
-        """Matches the folders of ``versions``, by default all, so that a search enters no other."""
+    def _commits(self, *versions: int) -> dict[int, str]:
+        """The finished folders of ``versions``, by default of all. The search enters no other."""
         numbers = _any_of(f"{version:010d}" for version in versions) if versions else "*"
-        return f"{self.path}/{numbers}-*"
-
-    def _folders(self, *versions: int) -> dict[int, str]:
-        markers = storage.find(self.spark, f"{self._pattern(versions)}/{SCHEMA_FILE}")
-        folders = (marker.removesuffix(f"/{SCHEMA_FILE}") for marker in markers)
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+        markers = storage.find(self.spark, f"{self.path}/{numbers}-*/{SCHEMA_FILE}")
+        stretches = (_Stretch.at(marker.removesuffix(f"/{SCHEMA_FILE}")) for marker in markers)
+        return {stretch.last: stretch.folder for stretch in stretches}
+
+    def _stretches(self, up_to: int | None = None) -> list[_Stretch]:
+        """Only the names of the folders are listed. One that a merged folder stands for is never entered."""
+        found = (path for place in ("", "/merged") for path in storage.find(self.spark, f"{self.path}{place}/[0-9]*-*"))
+        chosen: list[_Stretch] = []
+        for stretch in sorted(map(_Stretch.at, found), key=lambda stretch: (stretch.first, -stretch.last)):
+            is_needed = (not chosen or stretch.first > chosen[-1].last) and (up_to is None or stretch.last <= up_to)
+            if is_needed and is_complete(self.spark, stretch.folder):
+                chosen.append(stretch)
+        return chosen
+
+
+def folders_to_keep(sizes: Sequence[int], max_folders: int) -> int:
+    """How many of the oldest folders stay as they are when there are too many, so that the rest can become one.
+
+    A folder stays for as long as it outweighs all newer ones together. A row is therefore copied only a few times
+    however long the table grows, where rewriting everything at intervals would take quadratic work.
+    """
+    return next((place for place in range(max_folders) if sizes[place] <= sum(sizes[place + 1 :])), max_folders - 1)
 
 
 class KeyedTable:
     """A table with one row per ``key``, changed by upserts and withdrawals.
 
-    A commit writes only what changed, and a reader takes each key's latest change. Every ``snapshot_every`` commits
-    the whole table is written out, after which readers need no earlier folder. ``buckets`` must go by part of the key.
+    A commit writes only what changed, and a reader takes each key's latest change from at most ``max_folders``
+    folders. ``buckets`` must go by part of the key.
     """
 
     def __init__(
@@ -95,16 +155,18 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str],
-        snapshot_every: int = 16,
+        max_folders: int = MAX_FOLDERS,
         buckets: Buckets | None = None,
     ) -> None:
         self.key = list(key)
         self.changes = AppendTable(spark, f"{path}/changes", buckets)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", buckets)
-        self._snapshot_every = snapshot_every
+        self._max_folders = max_folders
 
     def versions(self) -> list[int]:
-        return sorted({*self._snapshots.versions(), *self.changes.versions()})
+        return self.changes.versions()
+
+    def exists(self) -> bool:
+        return self.changes.latest() is not None
 
     def commit(self, upserts: DataFrame, withdrawals: DataFrame | None = None, version: int | None = None) -> int:
         """Store ``upserts``, remove the keys in ``withdrawals`` and return the version, by default the next one.
@@ -118,7 +180,7 @@ class KeyedTable:
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, on: Sequence[str], version: int | None = None) -> int:
         """Make ``rows`` the only rows of the ``groups`` given by the columns ``on``. Only differences are written."""
-        if not self.versions():
+        if not self.exists():
             return self.commit(rows, version=version)
         values = F.struct(*rows.drop(*self.key).columns)
         buckets = self.changes.buckets and self.changes.buckets.of(groups)
@@ -133,33 +195,22 @@ class KeyedTable:
 
     def read_versioned(self, version: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, with the commit that last wrote each row as ``_version``."""
-        snapshot, later = self._parts(version)
-        if not snapshot + later:
-            raise SourceUnavailable(f"Nothing has been committed to {self.changes.path}")
-        parts = ((self._snapshots, snapshot), (self.changes, later))
-        rows = stack(table.read(*versions, buckets=buckets) for table, versions in parts if versions)
-        if len(snapshot + later) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.where("NOT _withdrawn").drop("_withdrawn", "_age")
+        rows = self.changes.read(up_to=version, buckets=buckets)
+        latest = self._latest_changes(rows) if len(self.changes.folders(version)) > 1 else rows
+        return latest.where("NOT _withdrawn").drop("_withdrawn")
 
     def _commit(self, changes: DataFrame, version: int | None) -> int:
-        newest = max(self.versions(), default=-1)
-        version = newest + 1 if version is None else version
-        if version > newest:
+        newest = self.changes.latest()
+        following = 0 if newest is None else newest + 1
+        version = following if version is None else version
+        if version >= following:
             self.changes.append(changes.withColumn("_version", F.lit(version).cast("bigint")), version)
-            if len(self._parts(version)[1]) >= self._snapshot_every:
-                self._snapshots.append(self.read_versioned().withColumn("_withdrawn", F.lit(False)), version)
+            self.changes.compact(self._max_folders, self._latest_changes)
         return version
 
-    def _parts(self, up_to: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot up to a version, if there is one, and the changes that follow it."""
-
-        def reached(table: AppendTable) -> list[int]:
-            return [version for version in table.versions() if up_to is None or version <= up_to]
-
-        snapshot = reached(self._snapshots)[-1:]
-        return snapshot, [version for version in reached(self.changes) if version > max(snapshot, default=-1)]
+    def _latest_changes(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def _any_of(names: Iterable[str]) -> str:

@@ -100,6 +100,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    files, path = _open(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
 def file_sizes(rows: DataFrame) -> list[int]:
     """The bytes of each file that ``rows`` is read from."""
     opened = (_open(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())

@@ -1,9 +1,11 @@
 import json
+import math
 import re
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetposture import storage
@@ -11,7 +13,7 @@ from fleetposture.concurrency import side_by_side
 from fleetposture.errors import FleetPostureError, OutputExists, SourceUnavailable
 from fleetposture.sinks.datasets import read_dataset, write_dataset
 from fleetposture.sinks.export import export_path, export_table
-from fleetposture.sinks.tables import AppendTable, Buckets, KeyedTable
+from fleetposture.sinks.tables import AppendTable, Buckets, KeyedTable, folders_to_keep
 from fleetposture.sources import Warehouse
 from tests.comparison import json_lines
 
@@ -68,9 +70,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 2, 16])
-def test_the_latest_change_of_a_key_wins(spark, rows, tmp_path, snapshot_every):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every)
+@pytest.mark.parametrize("max_folders", [1, 2, 16])
+def test_the_latest_change_of_a_key_wins(spark, rows, tmp_path, max_folders):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_folders)
     table.commit(rows(a=1, b=1, c=1))
     table.commit(rows(a=2), withdrawals=rows(b=0, never_there=0))
     table.commit(rows(d=None))
@@ -78,7 +80,40 @@ def test_the_latest_change_of_a_key_wins(spark, rows, tmp_path, snapshot_every):
     assert dict(table.read().collect()) == {"a": 2, "b": 4, "d": None}
     assert dict(table.read(version=1).collect()) == {"a": 2, "c": 1}
     assert dict(table.read_versioned().select("key", "_version").collect()) == {"a": 1, "b": 3, "d": 2}
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= snapshot_every
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= max_folders
+
+
+@pytest.mark.parametrize("commits", [100, 1_000, 100_000])
+def test_compaction_copies_a_row_less_than_once_for_each_doubling_of_the_table(commits):
+    sizes, written = [], commits
+    for _ in range(commits):
+        sizes.append(1)
+        if len(sizes) > 16:
+            kept = folders_to_keep(sizes, 16)
+            sizes[kept:] = [sum(sizes[kept:])]
+            written += sizes[-1]
+        assert len(sizes) <= 16
+    assert written <= commits * (1 + math.log2(commits / 16))
+
+
+def test_a_growing_table_leaves_its_large_old_folders_alone(spark, tmp_path):
+    table, sizes = KeyedTable(spark, str(tmp_path), ["id"], max_folders=3), [50_000, *[1_000] * 8]
+    for version, size in enumerate(sizes):
+        table.commit(spark.range(size, numPartitions=1).selectExpr(f"xxhash64(id, {version}) AS id"))
+    assert (table.read().count(), table.read(version=4).count()) == (sum(sizes), sum(sizes[:5]))
+    assert len(table.changes.folders()) <= 3
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 1.5 * sum(sizes)
+
+
+def test_a_merge_that_did_not_finish_is_ignored(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    for version in range(3):
+        table.append(spark.range(version, version + 1), version)
+    with pytest.raises(Exception, match="made-up failure"):
+        table.compact(1, lambda rows: rows.selectExpr("IF(id < 2, id, raise_error('made-up failure')) AS id"))
+    assert (len(table.folders()), table.read().count()) == (3, 3)
+    table.compact(1)
+    assert (len(table.folders()), table.read().count(), table.read(up_to=1).count()) == (1, 3, 2)
 
 
 def test_a_commit_counts_once_and_only_when_it_finished(spark, rows, tmp_path):
