@@ -20,12 +20,12 @@ def read_texts(spark: SparkSession, path: str, **options: str) -> DataFrame:
 def chunk_records(files: DataFrame, column_names: Column, *kept: str) -> DataFrame:
     """Like ``headed_records`` for files without a header. One that starts with its ``column_names`` loses them."""
     split = _with_records(files).withColumn("header", column_names)
-    return _records(split, F.when(_values(F.get("records", 0)) == F.col("header"), 1).otherwise(0), kept)
+    return _records(split, F.when(cell_values(F.get("records", 0)) == F.col("header"), 1).otherwise(0), kept)
 
 
 def headed_records(files: DataFrame, *kept: str) -> DataFrame:
     """A row per record after the first: the ``kept`` columns, ``header``, ``line_no`` and the quoted ``cells``."""
-    return _records(_with_records(files).withColumn("header", _values(F.get("records", 0))), F.lit(1), kept)
+    return _records(_with_records(files).withColumn("header", cell_values(F.get("records", 0))), F.lit(1), kept)
 
 
 def cell_at(place: Column | int) -> Column:
@@ -38,25 +38,30 @@ def cell_under(name: str) -> Column:
     return cell_at(F.array_position("header", name).cast("int") - 1)
 
 
+def split_records(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def split_cells(record: Column | str) -> Column:
+    """A record's cells as they are written, quotes and all."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+
+
+def cell_values(record: Column | str) -> Column:
+    return F.transform(split_cells(record), _unquote)
+
+
 def _with_records(files: DataFrame) -> DataFrame:
-    return files.withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
+    return files.withColumn("records", split_records("csv_text"))
 
 
 def _records(files: DataFrame, skip: Column, kept: tuple[str, ...]) -> DataFrame:
     body = F.slice("records", skip + 1, F.size("records"))
     return files.select(*kept, "header", F.posexplode(body).alias("place", "record")).select(
-        *kept, "header", (F.col("place") + 1).cast("bigint").alias("line_no"), _cells(F.col("record")).alias("cells")
+        *kept, "header", (F.col("place") + 1).cast("bigint").alias("line_no"), split_cells("record").alias("cells")
     )
 
 
-def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-
-
-def _values(record: Column) -> Column:
-    return F.transform(_cells(record), _unquote)
-
-
 def _unquote(cell: Column) -> Column:
     inside = F.regexp_replace(cell, r'\A"|"\z', "")
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -5,8 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetposture.functions.text import text_array
-from fleetposture.sources.csv_text import cell_at, chunk_records, read_texts
+from fleetposture.sources.csv_chunks import PLACE, read_chunks
 
 # Standard CSV: doubled quotes, and line breaks inside quotes.
 _CSV = {"escape": '"', "multiLine": "true"}
@@ -18,7 +17,7 @@ class Location:
 
     ``schema`` spares text formats a pass to infer one. ``order_by`` gives the input order of a table that has no
     ``row_seq`` column; by default that is the order of its files. CSV files start with a header, unless they are the
-    chunks of a warehouse export, whose ``column_names`` are given here instead.
+    chunks of a warehouse export, whose ``column_names`` are given here instead and typed by ``schema``.
     """
 
     address: str
@@ -29,13 +28,12 @@ class Location:
     column_names: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
+        return self.read_placed(spark).drop(PLACE)
+
+    def read_placed(self, spark: SparkSession) -> DataFrame:
+        """Like ``read``, with a ``PLACE`` column if the rows do not come in the order of their files."""
         if self.format == "csv" and self.column_names:
-            return self._read_chunks(spark)
+            return read_chunks(spark, self.address, self.column_names, self.schema, **self.options)
         defaults = {**_CSV, "header": "true"} if self.format == "csv" else {}
         reader = spark.read.options(**{**defaults, **self.options})
         return reader.load(self.address, self.format, self.schema) if self.format else reader.table(self.address)
-
-    def _read_chunks(self, spark: SparkSession) -> DataFrame:
-        """An export writes a null as a token, so an empty cell is ``''`` and only a missing one is null."""
-        records = chunk_records(read_texts(spark, self.address, **self.options), text_array(self.column_names))
-        return records.select(*map(cell_at, range(len(self.column_names)))).toDF(*self.column_names)

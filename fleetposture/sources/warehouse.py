@@ -20,6 +20,8 @@ from fleetposture.errors import SourceUnavailable
 from fleetposture.operators.joins import lookup
 from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.sources.cleaning import conform, drop_loader_columns, number_rows, tokens_to_null
+from fleetposture.sources.csv_chunks import PLACE
+from fleetposture.sources.failures import blames_source, gist
 from fleetposture.sources.layout import REGISTRY, STANDARD_COLUMNS, InventoryTable
 from fleetposture.sources.locations import Location
 
@@ -27,6 +29,9 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+TableSource = Location | DataFrame | Callable[[], DataFrame] | None
+"""Where a table is, the table itself, a function that fetches it anew on each call, or nothing."""
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -40,7 +45,7 @@ class Warehouse:
 
     spark: SparkSession
     folder: str | None = None
-    locations: Mapping[str, Location | DataFrame | None] = field(default_factory=dict)
+    locations: Mapping[str, TableSource] = field(default_factory=dict)
     registry: Sequence[InventoryTable] = REGISTRY
     policy: Policy = DEFAULT_POLICY
     loaded_before: datetime | None = None
@@ -54,7 +59,7 @@ class Warehouse:
         """``source`` itself, or the warehouse in the folder that it names."""
         return source if isinstance(source, cls) else cls(spark, os.fspath(source))
 
-    def with_tables(self, **locations: Location | DataFrame | None) -> "Warehouse":
+    def with_tables(self, **locations: TableSource) -> "Warehouse":
         return replace(self, locations={**self.locations, **locations})
 
     def with_policy(self, **lists: Iterable[str] | None) -> "Warehouse":
@@ -65,7 +70,7 @@ class Warehouse:
     def as_of(self, moment: datetime) -> "Warehouse":
         return replace(self, loaded_before=moment)
 
-    def location(self, name: str) -> Location | DataFrame | None:
+    def location(self, name: str) -> TableSource:
         if name in self.locations or not self.folder:
             return self.locations.get(name)
         path = f"{self.folder}/{name}.parquet"
@@ -73,16 +78,11 @@ class Warehouse:
 
     def raw(self, name: str) -> DataFrame:
         """The table exactly as it is stored."""
-        location = self.location(name)
-        if location is None:
-            searched = self.folder and name not in self.locations
-            raise SourceUnavailable(f"Table {name} " + (f"is not in {self.folder}" if searched else "has no location"))
-        if isinstance(location, DataFrame):
-            return location
-        try:
-            return location.read(self.spark)
-        except (PySparkException, Py4JJavaError) as error:
-            raise SourceUnavailable(f"Table {name} cannot be read from {location.address}: {_gist(error)}") from error
+        return self._open(name).drop(PLACE)
+
+    def numbered(self, name: str) -> DataFrame:
+        """The rows of ``table`` as they are stored, with a ``row_seq`` added if they have none."""
+        return self._with_row_seq(name, self._landed(name)).drop(PLACE)
 
     def table(self, name: str) -> DataFrame:
         """The table in the standard layout: null tokens as null, no loader columns, and a ``row_seq``."""
@@ -99,16 +99,12 @@ class Warehouse:
 
     def scan(self, name: str, where: Column | str | None = None, limit: int | None = None) -> DataFrame:
         """Like ``table``, for the stored rows that satisfy ``where``, and only the first ``limit`` of them."""
-        rows = self.raw(name)
-        if self.loaded_before is not None:
-            rows = rows.where(F.col("__loaded_at") < self.loaded_before)
+        rows = self._landed(name)
         if where is not None:
             rows = rows.where(where)
         entry = next((entry for entry in self.registry if entry.label == name), None)
         rows = conform(tokens_to_null(rows), entry.columns if entry else STANDARD_COLUMNS.get(name, {}))
-        if "row_seq" not in rows.columns:
-            location = self.location(name)
-            rows = number_rows(rows, location.order_by if isinstance(location, Location) else ())
+        rows = self._with_row_seq(name, rows)
         if entry and entry.by_machine_name:
             ids = self.table("devices").select("netbios_name0", "resource_id").distinct()
             rows = lookup(rows.drop("resource_id"), ids, "netbios_name0", "inner")
@@ -127,8 +123,8 @@ class Warehouse:
     def despite_lost_tables(self, action: Callable[[], Result]) -> Result:
         """Run ``action``, which asks for the ``inventory``, and again without any optional table that fails under it.
 
-        Damage in a later file shows only in the middle of a job. The optional tables are then read through to find
-        the culprit, which becomes absent as a whole: skipping the damaged file would pass off a part as the table.
+        A damaged file, a broken view or a dropped connection shows only in the middle of a job. Each optional table
+        is then read through on its own. One that fails becomes wholly absent, as a part must not pass for the table.
         """
         while True:
             try:
@@ -143,13 +139,39 @@ class Warehouse:
         probes = (partial(self._fails, label, table) for label, table in optional.items() if table is not None)
         return any(side_by_side(self.spark, *probes))
 
+    def _open(self, name: str) -> DataFrame:
+        location = self.location(name)
+        if location is None:
+            searched = self.folder and name not in self.locations
+            raise SourceUnavailable(f"Table {name} " + (f"is not in {self.folder}" if searched else "has no location"))
+        if isinstance(location, DataFrame):
+            return location
+        try:
+            return location.read_placed(self.spark) if isinstance(location, Location) else location()
+        except Exception as error:
+            if not blames_source(error):
+                raise
+            origin = f" from {location.address}" if isinstance(location, Location) else ""
+            raise SourceUnavailable(f"Table {name} cannot be read{origin}: {gist(error)}") from error
+
+    def _landed(self, name: str) -> DataFrame:
+        rows = self._open(name)
+        return rows if self.loaded_before is None else rows.where(F.col("__loaded_at") < self.loaded_before)
+
+    def _with_row_seq(self, name: str, rows: DataFrame) -> DataFrame:
+        if "row_seq" in rows.columns:
+            return rows
+        location = self.location(name)
+        order = location.order_by if isinstance(location, Location) else ()
+        return number_rows(rows, [*order, PLACE] if PLACE in rows.columns else order)
+
     def _fails(self, label: str, table: DataFrame) -> bool:
         try:
             table.write.format("noop").mode("append").save()
         except (PySparkException, Py4JJavaError) as error:
-            if "FAILED_READ_FILE" not in str(error):
+            if not blames_source(error):
                 raise
-            self._lose(label, f"Table {label} cannot be read to its end: {_gist(error)}")
+            self._lose(label, f"Table {label} cannot be read to its end: {gist(error)}")
         return label in self.lost_tables
 
     def _registered(self, entry: InventoryTable) -> DataFrame | None:
@@ -170,8 +192,3 @@ class Warehouse:
 
 
 Source = Warehouse | str | os.PathLike
-
-
-def _gist(error: Exception) -> str:
-    message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
-    return str(message).partition("\n")[0]
