@@ -22,6 +22,10 @@ def has_sensor() -> Column:
     return or_empty(strip("device__sense_id")) != ""
 
 
+def updates_blocked() -> Column:
+    return is_true("device__disable_windows_update_access") | is_true("device__do_not_connect_to_wu_locations")
+
+
 def antivirus() -> dict[str, Column]:
     """Present if software, a sensor or a registration says so. A registration counts even when nameless or off."""
     sensor = F.when(has_sensor(), F.array(F.lit(SENSOR_PRODUCT))).otherwise(F.array())
@@ -35,8 +39,7 @@ def password_manager() -> dict[str, Column]:
 
 def auto_update() -> dict[str, Column]:
     """On if the last reported option installs updates and no policy cuts the device off from them."""
-    blocked = is_true("device__disable_windows_update_access") | is_true("device__do_not_connect_to_wu_locations")
-    option = "windows_update.auoptions0"
+    blocked, option = updates_blocked(), "windows_update.auoptions0"
     return {
         "enabled": ~blocked & updates_automatically(option),
         "explanation": F.when(blocked, "Windows Update disabled by policy").otherwise(update_option_label(option)),
