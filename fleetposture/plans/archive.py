@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetposture.functions.identity import DEVICE, USER
@@ -19,10 +19,18 @@ _LISTS = [label for label in PAYLOAD_READINGS if label not in SETTINGS_LABELS]
 
 
 def archive_lines(merged: DataFrame, key: Sequence[str], registry: Sequence[InventoryTable]) -> DataFrame:
+    return merged.selectExpr(*archive_fields(merged, key, registry))
+
+
+def archive_fields(merged: DataFrame, key: Sequence[str], registry: Sequence[InventoryTable]) -> list[str]:
     """``key``, the id, the part, the ``device``, the ``user`` and the inventory. The assigned machine is dropped."""
-    records = merged.drop("user__netbios_name0")
-    sides = (_nested(records, side) for side in _SIDES)
-    return records.selectExpr(*key, "resource_id", "part", "parts", *sides, *(entry.label for entry in registry))
+    sides = (_nested(merged.drop("user__netbios_name0"), side) for side in _SIDES)
+    return [*key, "resource_id", "part", "parts", *sides, *(entry.label for entry in registry)]
+
+
+def payload_lists() -> dict[str, Column]:
+    """The lists of a compliance record, from a merged record that is in one part."""
+    return {"apps": app_entries("installed_software"), "services": service_entries("device_services")}
 
 
 def archived_key(lines: DataFrame) -> list[str]:
@@ -40,8 +48,7 @@ def archived_pairs(lines: DataFrame) -> DataFrame:
         for name in lines.schema[side].dataType.names
     )
     parts = lines.selectExpr("*", *details).drop(*_SIDES)
-    lists = {"apps": app_entries("installed_software"), "services": service_entries("device_services")}
-    whole = parts.where("parts = 1").withColumns(lists)
+    whole = parts.where("parts = 1").withColumns(payload_lists())
 
     divided = materialize(parts.where("parts > 1"), "parts")
     present = divided.select(*map(F.isnotnull, _LISTS)).first()

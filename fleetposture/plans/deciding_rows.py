@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetposture.functions.lists import SERVICE_FIELDS
-from fleetposture.functions.text import first_non_empty, non_empty, or_empty
+from fleetposture.functions.text import or_empty
 from fleetposture.operators.frames import stack
 from fleetposture.operators.joins import keep_matching
 from fleetposture.plans.evidence import PAYLOAD_READINGS, Inventory
 from fleetposture.plans.gathering import Gathering
 from fleetposture.sources.cleaning import no_rows
 from fleetposture.sources.layout import SETTINGS_LABELS, STANDARD_COLUMNS
+from fleetposture.sources.scans import installations
 from fleetposture.storage import materialize
 
 _SERVICES_IN_ORDER = """transform(
@@ -29,21 +30,21 @@ _SERVICES_IN_ORDER = """transform(
 
 @dataclass(frozen=True)
 class DecidingRows:
-    """``entries`` has ``resource_id``, a table's ``label``, the ``row_count`` that it stands for and what it holds."""
+    """``entries`` has ``resource_id`` and a column for each table's label, of which every row fills one."""
 
     inventory: Inventory
     entries: DataFrame
 
     @classmethod
     def of(cls, inventory: Inventory, scope: DataFrame) -> "DecidingRows":
-        """One pass over ``inventory`` for the ids in ``scope``. Tables that no payload reads are only counted.
+        """One pass over those tables of ``inventory`` that a payload reads, for the ids in ``scope``.
 
         A scope small enough to broadcast is applied at the scans, and a larger one to what is left after reducing.
         """
         tables = {
             label: no_rows(scope.sparkSession, STANDARD_COLUMNS[label]) if table is None else table
             for label, table in inventory.items()
-            if table is not None or label in PAYLOAD_READINGS
+            if label in PAYLOAD_READINGS
         }
         tables = {label: table.where("resource_id IS NOT NULL") for label, table in tables.items()}
         reduced = [reduce(tables.pop(label)) for label, reduce in _LIST_REDUCERS.items() if label in tables]
@@ -54,20 +55,11 @@ class DecidingRows:
     def stored(self) -> "DecidingRows":
         return replace(self, entries=materialize(self.entries, "deciding-rows"))
 
-    @property
-    def census(self) -> DataFrame:
-        """The ``row_count`` of each ``resource_id`` in the table of each ``label``."""
-        return self.entries.groupBy("resource_id", "label").agg(F.sum("row_count").alias("row_count"))
-
-    @property
-    def ids_with_apps(self) -> DataFrame:
-        return self.entries.where("installed_software.row_seq IS NOT NULL").select("resource_id").distinct()
-
     def attach(self, rows: DataFrame, gathering: Gathering) -> DataFrame:
         """Add to ``rows`` the columns that ``read_evidence`` needs of these tables."""
         labels = [label for label in self.inventory if label in PAYLOAD_READINGS]
         gathered = ((F.max if label in SETTINGS_LABELS else F.collect_list)(label).alias(label) for label in labels)
-        joined = gathering.join(rows, self.entries.where(F.col("label").isin(labels)), gathered)
+        joined = gathering.join(rows, self.entries, gathered)
         joined = joined.withColumns(
             {label: F.sort_array(label) for label in ("installed_software", "antivirus_product") if label in labels}
         )
@@ -87,13 +79,8 @@ def attach_deciding_rows(rows: DataFrame, key: Sequence[str], inventory: Invento
 
 
 def _first_apps(software: DataFrame) -> DataFrame:
-    """Rows without a name are counted, but give no entry."""
-    product = (
-        non_empty("product_name_0").alias("name"),
-        first_non_empty("product_version_0", default="Unknown").alias("version"),
-    )
-    entry = F.when(F.isnotnull("name"), F.struct(F.min("row_seq").alias("row_seq"), "name", "version"))
-    return _reduced("installed_software", software, product, entry)
+    entry = F.struct(F.min("row_seq").alias("row_seq"), "name", "version")
+    return _reduced("installed_software", installations(software), [F.col("name"), F.col("version")], entry)
 
 
 def _first_registrations(products: DataFrame) -> DataFrame:
@@ -108,20 +95,16 @@ def _service_texts(services: DataFrame) -> DataFrame:
 
 def _reduced(label: str, table: DataFrame, content: Sequence[Column], entry: Column) -> DataFrame:
     groups = table.select("resource_id", "row_seq", *content)
-    counted = groups.groupBy(*groups.drop("row_seq").columns).agg(F.count("*").alias("row_count"), entry.alias(label))
-    return counted.select("resource_id", F.lit(label).alias("label"), "row_count", label)
+    return groups.groupBy(*groups.drop("row_seq").columns).agg(entry.alias(label)).select("resource_id", label)
 
 
 def _last_settings(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The remaining tables share one shuffle."""
-    settings = (label for label in tables if label in SETTINGS_LABELS)
-    readings = {label: [F.struct("row_seq", *PAYLOAD_READINGS[label]).alias(label)] for label in settings}
+    """The settings tables share one shuffle."""
     rows = stack(
-        table.select("resource_id", F.lit(label).alias("label"), *readings.get(label, ()))
+        table.select("resource_id", F.struct("row_seq", *PAYLOAD_READINGS[label]).alias(label))
         for label, table in tables.items()
     )
-    latest = (F.max(label).alias(label) for label in readings)
-    return rows.groupBy("resource_id", "label").agg(F.count("*").alias("row_count"), *latest)
+    return rows.groupBy("resource_id").agg(*(F.max(label).alias(label) for label in tables))
 
 
 _LIST_REDUCERS = {

@@ -1,8 +1,12 @@
 """Delivering compliance records, and what came of it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetposture.plans.progress import Progress, Tally, tally_columns
 from fleetposture.remote.service import ComplianceService
 from fleetposture.sinks.tables import KeyedTable
 from fleetposture.storage import materialize
@@ -17,23 +21,28 @@ def open_ledger(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["external_id"])
 
 
-def push_records(rendered: DataFrame, service: ComplianceService, ledger_path: str) -> DataFrame:
+def push_records(
+    rendered: DataFrame, service: ComplianceService, ledger_path: str, progress: Progress | None = None
+) -> DataFrame:
     """Send each stored, ``rendered`` record in a request of its own, and return the stored outcome of every record.
 
     A record that fails stops no other. One that the ledger shows as accepted in exactly this form is not sent again,
     so a resumed run sends only what is left, and runs that share a ledger only what changed. A ``context`` column,
-    if there is one, is handed to the transport.
+    if there is one, is handed to the transport. ``progress`` is told of every wave, as the phase ``push``.
     """
     ledger = open_ledger(rendered.sparkSession, ledger_path)
     context = ["context"] if "context" in rendered.columns else []
     requests = rendered.selectExpr(*_IDENTITY, "xxhash64(body) AS digest", "body", *context)
-    if not ledger.versions():
-        _send(requests, service, ledger)
-        return ledger.read().drop("digest")
+    total, is_first = requests.count(), not ledger.exists()
+    queues, failed, unsent = ([requests], 0, total) if is_first else _left_to_send(requests, ledger)
 
-    pending = requests.join(ledger.read().where("ok"), ["external_id", "digest"], "left_anti")
-    _send(materialize(pending, "pending"), service, ledger)
-    return ledger.read().drop("digest").join(rendered, "external_id", "left_semi")
+    accepted = total - failed - unsent
+    waves = (tally for queue in queues for tally in _send(queue, service, ledger))
+    for tally in accumulate(waves, initial=Tally(accepted, accepted)):
+        if progress is not None:
+            progress.advance("push", tally, total, retrying=tally.done < accepted + failed)
+    outcomes = ledger.read().drop("digest")
+    return outcomes if is_first else outcomes.join(rendered, "external_id", "left_semi")
 
 
 def summarize_push(outcomes: DataFrame, listed: int = LISTED_FAILURES, with_errors: bool = False) -> DataFrame:
@@ -47,10 +56,25 @@ def summarize_push(outcomes: DataFrame, listed: int = LISTED_FAILURES, with_erro
     )
 
 
-def _send(requests: DataFrame, service: ComplianceService, ledger: KeyedTable) -> None:
+def _left_to_send(requests: DataFrame, ledger: KeyedTable) -> tuple[list[DataFrame], int, int]:
+    """The requests that the service has not accepted, how many of them have failed, and how many were never sent.
+
+    Records that failed before go first. They were counted as finished then, so the running counts do not fall back.
+    """
+    compared = requests.join(ledger.read().select("external_id", "digest", "ok"), ["external_id", "digest"], "left")
+    pending = materialize(compared.where("ok IS NOT TRUE"), "pending")
+    sizes = dict(pending.groupBy("ok").count().collect())
+    queues = [pending.where(F.col("ok").eqNullSafe(ok)).drop("ok") for ok in (False, None) if ok in sizes]
+    return queues, sizes.get(False, 0), sizes.get(None, 0)
+
+
+def _send(requests: DataFrame, service: ComplianceService, ledger: KeyedTable) -> Iterator[Tally]:
+    """Yields the tally of each wave once its outcomes are in the ledger."""
     status = F.col("last_status")
     ok = F.coalesce(status < 400, F.lit(False))
     error = F.when(~ok, F.concat_ws(": ", F.concat(F.lit("HTTP "), status.cast("string")), "reply"))
     outcome = (ok.alias("ok"), "attempts", "last_status", "wait_seconds", error.alias("error"))
     for answers in service.call_in_waves(requests, "POST", service.devices_path, service.push_concurrency):
-        ledger.commit(answers.select(*_IDENTITY, "digest", *outcome))
+        counted = Observation()
+        ledger.commit(answers.observe(counted, *tally_columns(ok, ~ok)).select(*_IDENTITY, "digest", *outcome))
+        yield Tally(**counted.get)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.functions.text import or_empty, strip
 from fleetposture.operators.joins import lookup
+from fleetposture.storage import materialize
 
 REJECTION_REASONS = ("missing_personnelId", "empty_applist", "missing_externalId", "duplicate_externalId")
 NO_PERSON, NO_APPS, NO_ID, SHARED_ID = REJECTION_REASONS
@@ -31,15 +32,23 @@ def own_fault(personnel_id: str, external_id: str, has_apps: Column) -> Column:
 
 
 def gate(
-    records: DataFrame, personnel_id: str, external_id: str, has_apps: Column, within: Sequence[str] = ()
+    records: DataFrame,
+    personnel_id: str,
+    external_id: str,
+    has_apps: Column,
+    within: Sequence[str] = (),
+    store_shared_ids: bool = False,
 ) -> DataFrame:
     """Add ``rejection_reason``, null for a valid record. ``records`` is read twice, so it should be stored.
 
     Among otherwise sound records, all that share an id and the columns ``within`` are rejected. Ids are counted by
-    aggregation rather than in a window, because one cloned serial can be on a large part of the fleet.
+    aggregation rather than in a window, because one cloned serial can be on a large part of the fleet. With
+    ``store_shared_ids`` Spark knows their number in advance, and does not shuffle wide records to meet a few.
     """
     judged = records.withColumn("rejection_reason", own_fault(personnel_id, external_id, has_apps))
     holders = valid(judged).groupBy(external_id, *within).agg(F.count("*").alias("_holders")).where("_holders > 1")
+    if store_shared_ids:
+        holders = materialize(holders, "shared-ids")
     reason = F.coalesce("rejection_reason", F.when(F.isnotnull("_holders"), SHARED_ID))
     return lookup(judged, holders, [external_id, *within]).withColumn("rejection_reason", reason).drop("_holders")
 

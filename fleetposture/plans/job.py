@@ -3,6 +3,7 @@
 import copy
 import logging
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,15 +11,18 @@ from pyspark.sql.types import StructType
 
 from fleetposture import storage
 from fleetposture.concurrency import side_by_side
-from fleetposture.errors import NothingToSync, OutputExists, UnknownRun
+from fleetposture.errors import NothingToSync, OutputExists
 from fleetposture.plans.archive import archived_pairs
-from fleetposture.plans.deciding_rows import DecidingRows
+from fleetposture.plans.assembly import Assembly, assemble, find_long_lists, take_census
 from fleetposture.plans.delivery import push_records, summarize_push
 from fleetposture.plans.diagnostics import antivirus_states, most_common_states, stage_counts
 from fleetposture.plans.gates import gate, rejected, valid
 from fleetposture.plans.payload import RECORD_FIELDS, RECORD_SCHEMA, as_records, render, whole_json, whole_records
+from fleetposture.plans.people import is_current
+from fleetposture.plans.progress import ENTRY_EVERY, Tally, tally_columns
 from fleetposture.plans.run_log import RunLog
 from fleetposture.plans.sync import SyncPlan
+from fleetposture.remote.personnel import PersonnelLookup
 from fleetposture.remote.service import ComplianceService
 from fleetposture.sinks.datasets import is_complete, read_dataset, utc_stamp, write_dataset, write_json_lines
 
@@ -30,6 +34,7 @@ class SyncOutputs:
     """The folders that a run writes. ``deliveries`` is the ledger of what was sent, which runs may share.
 
     The three JSON outputs repeat their field names on every line, so a ``compression`` such as gzip shrinks them a lot.
+    The run's log gets an entry for each ``progress_every`` accounts that are checked and records that are sent.
     """
 
     merged: str
@@ -37,6 +42,7 @@ class SyncOutputs:
     rejected: str
     deliveries: str
     compression: str | None = None
+    progress_every: int = ENTRY_EVERY
 
     def __post_init__(self) -> None:
         if len({self.merged, self.payload, self.rejected, self.deliveries}) < 4:
@@ -76,11 +82,11 @@ def run_sync(
 ) -> SyncReport:
     """Run ``plan`` to its end. On a ``dry_run`` or without a ``service``, only the delivery is skipped.
 
-    With ``resume``, a run that stopped anywhere goes on under the options that it was started with. It keeps the files
-    that it had finished, builds the others from those, and sends the records that are not known to have been accepted.
-    The service upserts, so one that had arrived after all is not doubled. Unless ``allow_empty``, a run without users
-    or records fails before it writes anything. ``context`` is an expression over a record's key and outline that goes
-    to the transport with its request.
+    With ``resume``, a run that stopped anywhere goes on under the options and the policy that it was started with. It
+    asks only about the people without a stored answer, keeps the files that it had finished, builds the others from
+    those, and sends the records that are not known to have been accepted. The service upserts, so one that had arrived
+    after all is not doubled. Unless ``allow_empty``, a run without users or records fails before it writes an output.
+    ``context`` is an expression over a record's key and outline that goes to the transport with its request.
     """
     report = (_finish_outputs if resume else write_outputs)(plan, outputs, allow_empty=allow_empty)
     if dry_run or service is None:
@@ -91,9 +97,14 @@ def run_sync(
     return replace(report, delivery=deliver(records, outputs, service))
 
 
-def write_outputs(plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool = False) -> SyncReport:
-    """Build and write the records of ``plan``, and report on them. Of its scratch tables only the records stay."""
-    spark = plan.warehouse.spark
+def write_outputs(
+    plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool = False, recorded: bool = False
+) -> SyncReport:
+    """Build and write the records of ``plan``, and report on them. Of its scratch tables only the records stay.
+
+    A run that is ``recorded`` in its log already goes on from what is stored there.
+    """
+    spark, run_log = plan.warehouse.spark, RunLog(plan.warehouse.spark, outputs.log)
     for path in (outputs.merged, outputs.payload, outputs.rejected):
         if storage.exists(spark, path):
             raise OutputExists(f"{path} already exists")
@@ -103,8 +114,17 @@ def write_outputs(plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool = F
     kept = storage.scratch_folder(spark, "records")
     with storage.scratch_scope(spark):
         # The stages that are stored from here on end with the scope, so the caller's plan must not remember them.
-        own_plan = copy.copy(plan)
-        report = plan.warehouse.despite_lost_tables(lambda: _read_sources(own_plan, outputs, kept, allow_empty))
+        plan = copy.copy(plan)
+        if isinstance(plan.personnel, PersonnelLookup):
+            if not recorded:
+                run_log.start(plan)
+            plan, recorded = _with_stored_answers(plan, run_log, outputs.progress_every), True
+        if not allow_empty:
+            _require_records(plan)
+        if not recorded:
+            run_log.start(plan)
+        assembly, report = plan.warehouse.despite_lost_tables(lambda: _read_sources(plan, run_log, kept))
+    write_json_lines(assembly.lines, outputs.merged, assembly.line_schema, outputs.compression)
     _write_from_rendered(report.records, outputs)
 
     log.info("Wrote merged records to %s and the payload to %s", outputs.merged, outputs.payload)
@@ -130,13 +150,11 @@ def quarantine(rendered: DataFrame, path: str, compression: str | None = None) -
 
 def deliver(rendered: DataFrame, outputs: SyncOutputs, service: ComplianceService) -> Row:
     """Send the valid records and return the summary. Refused records are reported but do not fail the run."""
-    spark = rendered.sparkSession
+    spark, run_log = rendered.sparkSession, RunLog(rendered.sparkSession, outputs.log)
     with storage.scratch_scope(spark):
-        outcomes = push_records(valid(rendered), service, outputs.deliveries)
+        outcomes = push_records(valid(rendered), service, outputs.deliveries, run_log.progress(outputs.progress_every))
     summary, _ = side_by_side(
-        spark,
-        summarize_push(outcomes, with_errors=True).first,
-        lambda: RunLog(spark, outputs.log).note_delivery(outcomes),
+        spark, summarize_push(outcomes, with_errors=True).first, lambda: run_log.note_delivery(outcomes)
     )
     log.info("The service holds %d of %d valid records", summary.pushed, summary.total)
     for failure in summary.failures:
@@ -146,43 +164,58 @@ def deliver(rendered: DataFrame, outputs: SyncOutputs, service: ComplianceServic
     return summary
 
 
-def _read_sources(plan: SyncPlan, outputs: SyncOutputs, kept: str, allow_empty: bool) -> SyncReport:
-    """All work on the sources. The inventory is read once for the records, gates and counts, and once to archive it."""
+def _with_stored_answers(plan: SyncPlan, run_log: RunLog, progress_every: int) -> SyncPlan:
+    """Finish the run's personnel lookups, and return a plan that takes its statuses from the stored answers.
+
+    Progress counts accounts. Those without an email are finished from the start, and the others with their answer.
+    """
+    answers, progress = run_log.answers(), run_log.progress(progress_every)
+    people = storage.materialize(plan.addressed_users.groupBy("email").agg(F.count("*").alias("accounts")), "people")
+    total, unaddressed = people.selectExpr("sum(accounts)", "sum(IF(email IS NULL, accounts, 0))").fillna(0).first()
+
+    def tally_of(answered: DataFrame) -> Tally:
+        return Tally(*answered.select(*tally_columns(is_current(), F.col("lookup_error"), F.col("accounts"))).first())
+
+    so_far = Tally(unaddressed)
+    if answers.latest() is not None:
+        so_far += tally_of(people.join(answers.read().drop("accounts"), "email"))
+    waves = plan.personnel.complete(people.dropna(), answers)
+    for tally in accumulate(map(tally_of, waves), initial=so_far):
+        progress.advance("personnel", tally, total)
+    return replace(plan, personnel=lambda emails: answers.read())
+
+
+def _require_records(plan: SyncPlan) -> None:
+    if plan.stored_pairs.isEmpty():
+        if plan.active_users.isEmpty():
+            raise NothingToSync("No users remain: check the user source and the personnel service")
+        raise NothingToSync("No records result: check that user and machine names agree with the devices table")
+
+
+def _read_sources(plan: SyncPlan, run_log: RunLog, kept: str) -> tuple[Assembly, SyncReport]:
+    """All work on the inventory. It is read once to count its rows, and once to gather them."""
     spark, scope = plan.warehouse.spark, plan.scoped_devices
-    if allow_empty and scope.isEmpty():
-        # Spark skips the scans for an empty scope, and a damaged table would pass for one without rows.
-        plan.warehouse.find_lost_tables()
     inventory = plan.warehouse.inventory()
 
     def common_states() -> list[Row]:
         has_table = inventory.get("antivirus_product") is not None
         return most_common_states(antivirus_states(plan)).collect() if has_table else []
 
-    _, deciding, states = side_by_side(
-        spark, lambda: plan.gathering, lambda: DecidingRows.of(inventory, scope).stored(), common_states
+    _, census = side_by_side(spark, lambda: plan.gathering, lambda: take_census(inventory, scope))
+    gated, long_lists = side_by_side(
+        spark, lambda: plan.gated_by(census.where("has_apps")), lambda: find_long_lists(plan, census)
     )
-    if not allow_empty and plan.stored_pairs.isEmpty():
-        if plan.active_users.isEmpty():
-            raise NothingToSync("No users remain: check the user source and the personnel service")
-        raise NothingToSync("No records result: check that user and machine names agree with the devices table")
-
-    def render_and_count() -> list:
-        gated = plan.gated_by(deciding)
-        return side_by_side(
-            spark,
-            lambda: render(plan.records(gated, deciding), plan.record_key, under=kept),
-            lambda: dict(stage_counts(plan, gated).collect()),
-        )
-
-    run_log = RunLog(spark, outputs.log)
-    run_log.start(plan.options)
-    (records, counts), *_ = side_by_side(
+    assembly, counts, states = side_by_side(
         spark,
-        render_and_count,
-        lambda: write_dataset(plan.archive(deciding.census), outputs.merged, compression=outputs.compression),
-        lambda: run_log.note_sources(plan, deciding),
+        lambda: assemble(plan, gated, long_lists, under=kept),
+        lambda: dict(stage_counts(plan, gated).collect()),
+        common_states,
     )
-    return SyncReport(records, counts, states)
+    # Spark skips the scans if nobody is paired, and a damaged table would pass for one without rows.
+    if not counts["records_assembled"] and plan.warehouse.find_lost_tables():
+        return _read_sources(plan, run_log, kept)
+    run_log.note_sources(plan, census)
+    return assembly, SyncReport(assembly.records, counts, states)
 
 
 def _write_from_rendered(rendered: DataFrame, outputs: SyncOutputs) -> None:
@@ -199,20 +232,12 @@ def _write_from_rendered(rendered: DataFrame, outputs: SyncOutputs) -> None:
 def _finish_outputs(plan: SyncPlan, outputs: SyncOutputs, *, allow_empty: bool) -> SyncReport:
     """The archive is finished first. Once it is there the sources, which may have moved on, are not read again."""
     spark = plan.warehouse.spark
-    options = RunLog(spark, outputs.log).options()
-    if options is None:
-        raise UnknownRun(f"There is no run to resume: {outputs.log} does not exist")
-    plan = replace(plan, options=options)
+    plan = RunLog(spark, outputs.log).as_started(plan)
     if not is_complete(spark, outputs.merged):
-        return write_outputs(plan, outputs, allow_empty=allow_empty)
-
-    if is_complete(spark, outputs.payload):
-        log.info("Resuming from %s", outputs.payload)
-        rendered = render(read_dataset(spark, outputs.payload))
-    else:
-        log.info("Resuming from %s", outputs.merged)
-        lines = read_dataset(spark, outputs.merged)
-        rendered = render(as_records(plan.judged(archived_pairs(lines))))
-    gated = gate(rendered, "personnel_id", "external_id", F.col("app_count") > 0)
+        return write_outputs(plan, outputs, allow_empty=allow_empty, recorded=True)
+
+    log.info("Resuming from %s", outputs.merged)
+    records = as_records(plan.judged(archived_pairs(read_dataset(spark, outputs.merged))), plan.record_key)
+    gated = gate(render(records, plan.record_key), "personnel_id", "external_id", F.col("app_count") > 0)
     _write_from_rendered(gated, outputs)
     return SyncReport(gated, {"records_valid": valid(gated).count()})

@@ -10,6 +10,7 @@ lists, put end to end, are exactly the input; that of part 1 is empty only if th
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,65 +32,99 @@ _ROWS_PER_SPAN = 1_000_000
 _Tables = Mapping[InventoryTable, DataFrame]
 
 
+@dataclass(frozen=True)
+class LongLists:
+    """The stored ``ids`` that need several ``parts`` of ``rows_per_part``, and all their ``entries`` in any table."""
+
+    ids: DataFrame
+    entries: DataFrame
+    rows_per_part: int
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        inventory: Inventory,
+        registry: Sequence[InventoryTable],
+        census: DataFrame | None,
+        rows_per_part: int,
+    ) -> "LongLists | None":
+        """Those among the ids of ``rows``, if there are any. Only then are the sources read for their entries.
+
+        A ``census`` (``resource_id``, ``label``, ``row_count``) that the caller has at hand saves counting the tables.
+        """
+        tables = _present(inventory, registry)
+        lists = {entry.label: table for entry, table in tables.items() if entry.many}
+        if not lists:
+            return None
+        if census is None:
+            reports = stack_labelled(lists, "label", "resource_id")
+            census = reports.groupBy("resource_id", "label").agg(F.count("*").alias("row_count"))
+        too_long = census.where(F.col("label").isin(*lists) & (F.col("row_count") > rows_per_part))
+        parts = F.ceil(F.max("row_count") / rows_per_part).cast("int").alias("parts")
+        ids = materialize(keep_matching(too_long, rows, "resource_id").groupBy("resource_id").agg(parts), "long-ids")
+        if ids.isEmpty():
+            return None
+        return cls(ids, materialize(lookup(_stacked(tables), ids, "resource_id", "inner"), "long-lists"), rows_per_part)
+
+    def table(self, label: str) -> DataFrame | None:
+        """The rows of these ids in one table, or ``None`` if the site does not have it."""
+        if label not in self.entries.columns:
+            return None
+        return self.entries.where(F.col("_label") == label).select("resource_id", f"{label}.*")
+
+
 def merge_inventory(
     rows: DataFrame,
     key: Sequence[str],
     inventory: Inventory,
     registry: Sequence[InventoryTable] = REGISTRY,
     *,
-    census: DataFrame | None = None,
-    gathering: Gathering | None = None,
     rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
-    """The stored ``rows``, which ``key`` tells apart, with ``part``, ``parts`` and a field per table of ``inventory``.
-
-    A ``census`` (``resource_id``, ``label``, ``row_count``) that the caller has at hand saves counting the tables, and
-    a ``gathering`` saves counting ``rows``.
-    """
-    gathering = gathering or Gathering.of(rows, key)
-    entries = [entry for entry in registry if entry.label in inventory]
-    tables = {entry: inventory[entry.label] for entry in entries if inventory[entry.label] is not None}
+    """The stored ``rows``, which ``key`` tells apart, with ``part``, ``parts`` and a field per table."""
+    long_lists = LongLists.of(rows, inventory, registry, None, rows_per_part)
+    return merge_in_parts(rows, inventory, registry, Gathering.of(rows, key), long_lists)
+
+
+def merge_in_parts(
+    rows: DataFrame,
+    inventory: Inventory,
+    registry: Sequence[InventoryTable],
+    gathering: Gathering,
+    long_lists: LongLists | None,
+) -> DataFrame:
+    """Like ``merge_inventory``, for a caller that has the ``gathering`` and the ``long_lists`` of ``rows`` at hand."""
+    tables = _present(inventory, registry)
     gathered = [_gathered(entry) for entry in tables]
-    long_ids = _ids_with_several_parts(rows, tables, census, rows_per_part)
-    if long_ids is None:
+    if long_lists is None:
         joined = gathering.join(rows, keep_matching(_stacked(tables), rows, "resource_id"), gathered)
         joined = joined.withColumns({"part": F.lit(1), "parts": F.lit(1)})
     else:
         # Lists that fit their first part need no numbering.
-        short = keep_matching(_stacked(tables), drop_matching(rows, long_ids, "resource_id"), "resource_id")
-        dealt = stack([short.withColumn("part", F.lit(1)), _dealt_to_parts(tables, long_ids, rows_per_part)])
-        counted = lookup(rows, long_ids, "resource_id").fillna({"parts": 1})
+        short = keep_matching(_stacked(tables), drop_matching(rows, long_lists.ids, "resource_id"), "resource_id")
+        dealt = stack([short.withColumn("part", F.lit(1)), _dealt_to_parts(tables, long_lists)])
+        counted = lookup(rows, long_lists.ids, "resource_id").fillna({"parts": 1})
         parts = counted.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
         joined = gathering.join(parts, dealt, gathered, also_on=["part"])
+    entries = (entry for entry in registry if entry.label in inventory)
     fields = ((_field(entry) if entry in tables else absent_field(entry)).alias(entry.label) for entry in entries)
     return joined.select(*map(quoted, rows.columns), "part", "parts", *fields)
 
 
-def _ids_with_several_parts(
-    rows: DataFrame, tables: _Tables, census: DataFrame | None, rows_per_part: int
-) -> DataFrame | None:
-    """Those ids of ``rows`` with their number of ``parts`` as a stored table, or ``None`` if there are none."""
-    lists = {entry.label: table for entry, table in tables.items() if entry.many}
-    if not lists:
-        return None
-    if census is None:
-        reports = stack_labelled(lists, "label", "resource_id")
-        census = reports.groupBy("resource_id", "label").agg(F.count("*").alias("row_count"))
-    long_lists = census.where(F.col("label").isin(*lists) & (F.col("row_count") > rows_per_part))
-    parts = F.ceil(F.max("row_count") / rows_per_part).cast("int").alias("parts")
-    ids = materialize(keep_matching(long_lists, rows, "resource_id").groupBy("resource_id").agg(parts), "long-ids")
-    return None if ids.isEmpty() else ids
-
-
-def _dealt_to_parts(tables: _Tables, long_ids: DataFrame, rows_per_part: int) -> DataFrame:
-    """The entries of ``long_ids``, each with the ``part`` that it goes to. The sources are read once for this."""
-    entries = materialize(lookup(_stacked(tables), long_ids, "resource_id", "inner"), "long-lists")
+def _present(inventory: Inventory, registry: Sequence[InventoryTable]) -> _Tables:
+    return {entry: inventory[entry.label] for entry in registry if inventory.get(entry.label) is not None}
+
+
+def _dealt_to_parts(tables: _Tables, long_lists: LongLists) -> DataFrame:
+    """The entries of the long lists, each with the ``part`` that it goes to."""
+    entries = long_lists.entries
     in_list = F.col("_label").isin([entry.label for entry in tables if entry.many])
     span = F.expr(f"row_seq DIV {_ROWS_PER_SPAN}")
     numbered = with_position(entries.where(in_list), ["resource_id", "_label"], ["row_seq"], span)
     settings = last_rows(entries.where(~in_list).withColumn("_table", F.struct("resource_id", "_label")), "_table")
     return stack([
-        numbered.withColumn("part", F.ceil(F.col("position") / rows_per_part).cast("int")),
+        numbered.withColumn("part", F.ceil(F.col("position") / long_lists.rows_per_part).cast("int")),
         settings.withColumn("part", F.explode(F.sequence(F.lit(1), "parts"))),
     ]).select("resource_id", "part", *(entry.label for entry in tables))
 

@@ -56,8 +56,8 @@ _RECORD = {
 RECORD_FIELDS = tuple(_RECORD)
 RECORD_SCHEMA = ", ".join(f"{field} {kind}" for field, (kind, _) in _RECORD.items())
 
-# No two bodies are alike, so a dictionary is wasted on them. Small row groups bound what a reader holds at a time.
-_LONG_TEXTS = {"parquet.enable.dictionary#body": "false", "parquet.block.size": str(16 * 2**20)}
+# No two rendered texts are alike, so a dictionary is wasted. Small row groups bound what a reader holds at a time.
+LONG_TEXTS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(16 * 2**20)}
 
 _FIELD_OF_FEATURE = {feature: field for field, (_, feature) in _RECORD.items()}
 
@@ -112,14 +112,17 @@ def record_json() -> Column:
     return F.expr(f"to_json(struct({', '.join(RECORD_FIELDS)}), map('ignoreNullFields', 'false'))")
 
 
-def render(records: DataFrame, key: Sequence[str] = (), under: str | None = None) -> DataFrame:
+def render(records: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """A stored table of each record's ``key``, outline and verdict, with the record itself as JSON ``body``.
 
     A delivery can take hours, and works from this table so that no retry goes back to the sources.
     """
+    return materialize(with_body(records, key), "records", **LONG_TEXTS)
+
+
+def with_body(records: DataFrame, key: Sequence[str]) -> DataFrame:
     summary = (*key, *outline("personnel_id", "external_id", "alias"), *_verdict(records))
-    rendered = records.withColumn("body", record_json()).selectExpr(*summary, "body")
-    return materialize(rendered, "records", under=under, **_LONG_TEXTS)
+    return records.withColumn("body", record_json()).selectExpr(*summary, "body")
 
 
 def whole_records(rendered: DataFrame) -> DataFrame:

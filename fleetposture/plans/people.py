@@ -42,13 +42,14 @@ def roster_users(warehouse: Warehouse) -> DataFrame:
     return sheet.selectExpr("0L AS file_seq", "row_seq AS line_no", *prefixed(headed, USER))
 
 
-def with_status(users: DataFrame, check: PersonnelCheck, sandbox_of: str | None = None) -> DataFrame:
-    """Add the ``email`` under which each user is looked up, their ``status``, and whether it is a ``lookup_error``.
-
-    ``sandbox_of`` names a domain whose addresses are looked up in its sandbox.
-    """
+def with_email(users: DataFrame, sandbox_of: str | None = None) -> DataFrame:
+    """Add the ``email`` under which each user is looked up, which for the domain ``sandbox_of`` is in its sandbox."""
     address = F.lower(email(USER))
-    users = users.withColumn("email", in_sandbox(address, sandbox_of) if sandbox_of else address)
+    return users.withColumn("email", in_sandbox(address, sandbox_of) if sandbox_of else address)
+
+
+def with_status(users: DataFrame, check: PersonnelCheck) -> DataFrame:
+    """Add to users with an ``email`` their ``status``, and whether it is a ``lookup_error``."""
     statuses = check(users.select("email").dropna().distinct())
     return lookup(users, statuses.select("email", "status", "lookup_error"), "email")
 

@@ -9,20 +9,23 @@
 ``push_failed``     an external id          the attempts made                 the last one's error
 ``delivered``       ``receiver``            the records accepted
 ==================  ======================  ================================  ====================
+
+Its folder also keeps what a stopped run needs to go on: its settings, the personnel answers and its progress.
 """
 
 import json
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetposture import storage
+from fleetposture.errors import UnknownRun
 from fleetposture.functions.identity import DEVICE, describe_device
 from fleetposture.functions.text import text_array
 from fleetposture.operators.frames import stack
-from fleetposture.plans.deciding_rows import DecidingRows
+from fleetposture.plans.progress import ENTRY_EVERY, Progress
 from fleetposture.plans.sync import SyncOptions, SyncPlan
 from fleetposture.sinks.tables import AppendTable
 
@@ -38,22 +41,34 @@ class RunLog:
         self._sources = AppendTable(spark, f"{path}/sources")
         self._delivery = AppendTable(spark, f"{path}/delivery")
 
-    def start(self, options: SyncOptions) -> None:
-        start = f"{self._path}/start-{len(self._starts()):06d}.json"
-        storage.write_text(self._spark, start, json.dumps(asdict(options)))
+    def start(self, plan: SyncPlan) -> None:
+        """Record a new run. Its answers and progress begin empty, whatever an earlier one left in this folder."""
+        settings = {**asdict(plan.options), "policy": asdict(plan.warehouse.policy)}
+        storage.write_text(self._spark, f"{self._path}/start-{len(self._starts()):06d}.json", json.dumps(settings))
+        log.info("This run is recorded under %s", self._path)
+
+    def as_started(self, plan: SyncPlan) -> SyncPlan:
+        """``plan`` under the options and the policy that the run was started with."""
+        settings = json.loads(storage.read_text(self._spark, f"{self._current()}.json"))
+        stored = settings.pop("policy", {})
+        rules = {name: value if isinstance(value, str) else tuple(value) for name, value in stored.items()}
+        warehouse = replace(plan.warehouse, policy=replace(plan.warehouse.policy, **rules))
+        return replace(plan, warehouse=warehouse, options=SyncOptions(**settings))
 
-    def options(self) -> SyncOptions | None:
-        """What the run was last started with, or ``None`` if there is no such run."""
-        starts = self._starts()
-        return SyncOptions(**json.loads(storage.read_text(self._spark, starts[-1]))) if starts else None
+    def answers(self) -> AppendTable:
+        """What the personnel service has said so far."""
+        return AppendTable(self._spark, f"{self._current()}/answers")
+
+    def progress(self, every: int = ENTRY_EVERY) -> Progress:
+        return Progress(self._spark, f"{self._current()}/progress", every)
 
     def read(self) -> DataFrame:
         return stack(step.read(last) for step in (self._sources, self._delivery) for last in step.versions()[-1:])
 
-    def note_sources(self, plan: SyncPlan, read: DecidingRows) -> None:
+    def note_sources(self, plan: SyncPlan, census: DataFrame) -> None:
         """Store and report what each table gave, which tables were lost, and the paired devices without an id."""
-        present = self._listed([label for label, table in read.inventory.items() if table is not None])
-        rows = stack([present, read.entries.selectExpr("label AS name", "row_count")]).fillna({"row_count": 0})
+        present = [label for label, table in plan.warehouse.inventory().items() if table is not None]
+        rows = stack([self._listed(present), census.selectExpr("label AS name", "row_count")]).fillna({"row_count": 0})
         unidentified = plan.stored_pairs.where("resource_id IS NULL")
         by_device = unidentified.groupBy("device_seq", describe_device(DEVICE)["alias"].alias("alias")).count()
         _commit(
@@ -65,7 +80,7 @@ class RunLog:
 
         sizes = F.collect_list(F.when(F.col("kind") == "table_read", F.struct("subject", "total")))
         sizes, without_id = self.read().select(sizes, F.count_if(F.col("kind") == "no_resource_id")).first()
-        for label, total in sorted(sizes, key=lambda size: list(read.inventory).index(size.subject)):
+        for label, total in sorted(sizes, key=lambda size: present.index(size.subject)):
             if total:
                 log.info("Read %d rows of table %s", total, label)
             else:
@@ -81,6 +96,12 @@ class RunLog:
             delivered=_entries(accepted, "name", F.col("accepted")),
         )
 
+    def _current(self) -> str:
+        """The start of the names of all that belongs to the latest run."""
+        if not (starts := self._starts()):
+            raise UnknownRun(f"There is no run to resume or follow under {self._path}")
+        return starts[-1].removesuffix(".json")
+
     def _starts(self) -> list[str]:
         return storage.find(self._spark, f"{self._path}/start-*.json")
 

@@ -14,7 +14,7 @@ from fleetposture.operators.frames import quoted
 from fleetposture.operators.joins import lookup
 from fleetposture.plans import people, scope
 from fleetposture.plans.archive import archive_lines
-from fleetposture.plans.deciding_rows import DecidingRows, attach_deciding_rows
+from fleetposture.plans.deciding_rows import attach_deciding_rows
 from fleetposture.plans.evidence import PAYLOAD_READINGS, attach_evidence, tables_of
 from fleetposture.plans.gates import gate
 from fleetposture.plans.gathering import Gathering
@@ -100,11 +100,14 @@ class SyncPlan:
             return users
         return self._stage(users.orderBy(*self.user_key).limit(self.options.limit), "users")
 
+    @cached_property
+    def addressed_users(self) -> DataFrame:
+        return people.with_email(self.users, self.warehouse.policy.email_domain if self.options.sandbox else None)
+
     @cached_property
     def checked_users(self) -> DataFrame:
         """All users with the result of the personnel check."""
-        sandbox_of = self.warehouse.policy.email_domain if self.options.sandbox else None
-        return people.with_status(self.users, self.personnel, sandbox_of)
+        return people.with_status(self.addressed_users, self.personnel)
 
     @cached_property
     def active_users(self) -> DataFrame:
@@ -160,27 +163,22 @@ class SyncPlan:
         narrow = self.findings(controls).selectExpr("personnel_id", "external_id", "has_apps", *flags, *columns)
         return gate(materialize(narrow, "findings"), "personnel_id", "external_id", F.col("has_apps"))
 
-    def gated_by(self, deciding: DecidingRows) -> DataFrame:
-        """The ``gated_pairs``, for a caller that has stored the ``deciding`` rows and so need not read the software."""
+    def gated_by(self, ids_with_apps: DataFrame) -> DataFrame:
+        """The ``gated_pairs``, stored, for a caller that has the distinct ids with an app at hand."""
         identified = with_features(self.stored_pairs, controls=())
-        with_apps = lookup(identified, deciding.ids_with_apps.withColumn("has_apps", F.lit(True)), "resource_id")
-        kept = list(map(quoted, self.pairs.columns))
-        narrow = materialize(with_apps.select(*kept, "personnel_id", "external_id", "has_apps"), "findings")
-        return gate(narrow, "personnel_id", "external_id", F.col("has_apps")).select(*kept, "rejection_reason")
-
-    def archive(self, census: DataFrame | None = None) -> DataFrame:
-        """The merged records of all pairs as a run stores them. See ``merge_inventory`` for the ``census``."""
-        inventory, registry = self.warehouse.inventory(), self.warehouse.registry
-        merged = merge_inventory(
-            self.stored_pairs, self.record_key, inventory, registry, census=census, gathering=self.gathering
-        )
+        with_apps = lookup(identified, ids_with_apps.selectExpr("resource_id", "true AS has_apps"), "resource_id")
+        gated = gate(with_apps, "personnel_id", "external_id", F.col("has_apps"), store_shared_ids=True)
+        return materialize(gated.select(*map(quoted, self.pairs.columns), "rejection_reason"), "gated-pairs")
+
+    def archive(self) -> DataFrame:
+        """The merged records of all pairs as a run stores them."""
+        registry = self.warehouse.registry
+        merged = merge_inventory(self.stored_pairs, self.record_key, self.warehouse.inventory(), registry)
         return archive_lines(merged, self.record_key, registry)
 
-    def features(self, pairs: DataFrame, deciding: DecidingRows | None = None) -> DataFrame:
-        """What the payload of stored ``pairs`` is made of, from the ``deciding`` rows or else from the sources."""
-        if deciding is None:
-            return self.judged(attach_deciding_rows(pairs, self.record_key, self.warehouse.inventory(PAYLOAD_READINGS)))
-        return self.judged(deciding.attach(pairs, self.gathering))
+    def features(self, pairs: DataFrame) -> DataFrame:
+        """What the payload of stored ``pairs`` is made of."""
+        return self.judged(attach_deciding_rows(pairs, self.record_key, self.warehouse.inventory(PAYLOAD_READINGS)))
 
     def judged(self, pairs_with_lists: DataFrame) -> DataFrame:
         """Add the features under the site's policy, after the overrides of test and sandbox mode."""
@@ -190,9 +188,9 @@ class SyncPlan:
             features = force_passing(features)
         return address_sandbox(features, policy.email_domain) if self.options.sandbox else features
 
-    def records(self, pairs: DataFrame, deciding: DecidingRows | None = None) -> DataFrame:
+    def records(self, pairs: DataFrame) -> DataFrame:
         """The records of stored ``pairs``, after their key and before their ``rejection_reason`` if they have one."""
-        return as_records(self.features(pairs, deciding), self.record_key)
+        return as_records(self.features(pairs), self.record_key)
 
     def _stage(self, rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label) if self.store_stages else rows

@@ -3,14 +3,15 @@
 Both give ``email``, ``status`` and ``lookup_error``, with at most one row per email.
 """
 
-from dataclasses import replace
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetposture.functions.identity import email
 from fleetposture.operators.input_order import entries, top_rows, values_in_order
-from fleetposture.operators.joins import lookup
+from fleetposture.operators.joins import drop_matching, lookup
 from fleetposture.remote.service import RETRY_WAITS, ComplianceService
 from fleetposture.remote.stand_ins import RecordedReplies
 from fleetposture.remote.transport import RATE_LIMITED
@@ -21,29 +22,61 @@ from fleetposture.storage import materialize, scratch_folder
 NOT_FOUND = 404
 ATTEMPTS = len(RETRY_WAITS) + 1
 
-# Lookups are not kept from one run to the next, so their waves only bound what a lost executor repeats.
+# Where answers are not kept for a later run, waves only bound what a lost executor repeats, and so can be long.
 LOOKUPS_PER_TASK = 10_000
 
 
-def ask_statuses(people: DataFrame, service: ComplianceService) -> DataFrame:
-    """Look up each row's ``email`` once, and return the stored answers with ``attempts`` and ``wait_seconds``.
+@dataclass(frozen=True)
+class PersonnelLookup:
+    """The personnel check that asks ``service``. A sync that uses it stores the answers and can resume from them.
 
-    An unknown person has a null status. A refusal, an unreadable answer or no answer at all is a lookup error.
+    ``contexts`` may give each ``email`` a ``context`` for the transport.
     """
-    spark = people.sparkSession
-    http_status = F.col("last_status")
-    answered = http_status < 400
-    status = F.when(answered, F.from_json("reply", "employmentStatus string")["employmentStatus"])
-    error = _is_error(http_status) | (answered & F.json_object_keys("reply").isNull())
-    conclusion = (status.alias("status"), error.alias("lookup_error"), "attempts", "wait_seconds")
-
-    requests = materialize(people, "people").withColumn("resource", F.col("email"))
-    service = replace(service, requests_per_task=LOOKUPS_PER_TASK)
-    waves = service.call_in_waves(requests, "GET", service.personnel_path, service.lookup_concurrency)
-    statuses = AppendTable(spark, scratch_folder(spark, "statuses"))
-    for wave, answers in enumerate(waves):
-        statuses.append(answers.select("email", *conclusion), wave)
-    return statuses.read()
+
+    service: ComplianceService
+    contexts: DataFrame | None = None
+
+    @classmethod
+    def played_back(cls, replies: DataFrame) -> "PersonnelLookup":
+        """Lookups that a log of ``replies`` answers, retries included."""
+        heard = top_rows(replies, "email", F.asc("row_seq"), ATTEMPTS)
+        in_turn = entries(heard, "email", "struct(http_status, retry_after, employment_status)", "context")
+        return cls(ComplianceService(RecordedReplies()), in_turn.groupBy("email").agg(values_in_order("context")))
+
+    def __call__(self, people: DataFrame) -> DataFrame:
+        return ask_statuses(self._with_context(people), self.service)
+
+    def complete(self, people: DataFrame, answers: AppendTable) -> Iterator[DataFrame]:
+        """Ask about those of ``people`` who are not in ``answers`` yet, and yield each wave once it is stored there.
+
+        An answer has the person's columns, ``status``, ``lookup_error``, ``attempts`` and ``wait_seconds``. An unknown
+        person has a null status. A refusal, an unreadable answer or no answer at all is a lookup error.
+        """
+        http_status = F.col("last_status")
+        answered = http_status < 400
+        status = F.when(answered, F.from_json("reply", "employmentStatus string")["employmentStatus"])
+        error = _is_error(http_status) | (answered & F.json_object_keys("reply").isNull())
+        conclusion = (status.alias("status"), error.alias("lookup_error"), "attempts", "wait_seconds")
+
+        latest, service = answers.latest(), self.service
+        unanswered = people if latest is None else drop_matching(people, answers.read(), "email")
+        requests = materialize(self._with_context(unanswered), "people").withColumn("resource", F.col("email"))
+        waves = service.call_in_waves(requests, "GET", service.personnel_path, service.lookup_concurrency)
+        for version, wave in enumerate(waves, 0 if latest is None else latest + 1):
+            answers.append(wave.select(*people.drop("context").columns, *conclusion), version)
+            answers.compact()
+            yield answers.read(version)
+
+    def _with_context(self, people: DataFrame) -> DataFrame:
+        return people if self.contexts is None else lookup(people, self.contexts, "email")
+
+
+def ask_statuses(people: DataFrame, service: ComplianceService) -> DataFrame:
+    """Look up each row's ``email`` once, and return the answers from scratch space, where reading asks nothing."""
+    answers = AppendTable(people.sparkSession, scratch_folder(people.sparkSession, "statuses"))
+    for _ in PersonnelLookup(replace(service, requests_per_task=LOOKUPS_PER_TASK)).complete(people, answers):
+        pass
+    return answers.read()
 
 
 def logged_statuses(replies: DataFrame) -> DataFrame:
@@ -68,10 +101,7 @@ def personnel_status_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Run the lookups for every directory email against a playback of the reply log, retries included."""
     warehouse = Warehouse.of(spark, source)
     people = warehouse.table("directory_users").select(F.lower(email()).alias("email")).dropna().distinct()
-    heard = top_rows(warehouse.raw("personnel_replies"), "email", F.asc("row_seq"), ATTEMPTS)
-    replies = entries(heard, "email", "struct(http_status, retry_after, employment_status)", "context")
-    recorded = replies.groupBy("email").agg(values_in_order("context"))
-    return ask_statuses(lookup(people, recorded, "email"), ComplianceService(RecordedReplies()))
+    return PersonnelLookup.played_back(warehouse.raw("personnel_replies"))(people)
 
 
 def _is_error(last_status: Column) -> Column:

@@ -1,5 +1,6 @@
 """The compliance service, and sending it one request per row."""
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from fleetposture.remote.transport import Request, Transport, exchange
 from fleetposture.storage import materialize
 
+log = logging.getLogger(__name__)
+
 # Seconds to wait before the second and the third attempt.
 RETRY_WAITS = (5, 15)
 
@@ -53,7 +56,8 @@ class ComplianceService:
             numbered = requests.withColumn("wave", F.pmod(F.hash(*identity), waves))
             dealt = materialize(numbered.repartition("wave"), "waves", "wave")
             parts = (dealt.where(F.col("wave") == wave).drop("wave") for wave in range(waves))
-        for part in parts:
+        for number, part in enumerate(parts, 1):
+            log.info("%s %s: wave %d of %d", method, path, number, max(waves, 1))
             yield self._call_each(part.repartition(concurrency, F.xxhash64(*identity)), method, path, identity)
 
     def _call_each(self, requests: DataFrame, method: str, path: str, kept: list[str]) -> DataFrame:

@@ -16,6 +16,15 @@ def json_lines(folder: Path | str) -> list[dict]:
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
+def written_outputs(outputs) -> dict[str, tuple]:
+    """The stored schema and the sorted lines of each of a sync's three outputs."""
+    folders = {name: getattr(outputs, name) for name in ("merged", "payload", "rejected")}
+    return {
+        name: (Path(folder, "_schema.json").read_text(), sorted(map(json.dumps, json_lines(folder))))
+        for name, folder in folders.items()
+    }
+
+
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view over each table in ``folder``."""
     database = duckdb.connect()

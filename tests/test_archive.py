@@ -7,12 +7,14 @@ import pytest
 
 from fleetposture.plans import stages
 from fleetposture.plans.archive import archive_lines
+from fleetposture.plans.assembly import assemble, find_long_lists, take_census
 from fleetposture.plans.merging import ROWS_PER_PART, merge_inventory
+from fleetposture.plans.payload import whole_records
 from fleetposture.plans.replay import replay_archive
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.policy import DEFAULT_POLICY
 from fleetposture.reports.inventory import report_lists
-from fleetposture.sinks.datasets import read_dataset, write_dataset
+from fleetposture.sinks.datasets import read_dataset, write_dataset, write_json_lines
 from fleetposture.sources import Warehouse
 from fleetposture.sources.layout import INVENTORY_LABELS, SETTINGS_LABELS
 from fleetposture.specification import sql_for
@@ -81,6 +83,20 @@ def test_parts_add_up_to_the_input_and_replay_to_the_same_payload(spark, awkward
     assert_matches_sql(replayed, awkward, sql_for("device_payload"))
 
 
+@pytest.mark.parametrize("absent", [{}, {"device_services": None, "bitlocker": None}], ids=["all tables", "two absent"])
+def test_one_gathering_gives_the_archive_and_the_records_whatever_their_parts(spark, plan, tmp_path, absent):
+    plan = SyncPlan.from_reply_log(spark, plan.warehouse.with_tables(**absent))
+    inventory, pairs = plan.warehouse.inventory(), plan.stored_pairs
+    assembly = assemble(plan, pairs, find_long_lists(plan, take_census(inventory, pairs), rows_per_part=6))
+    write_json_lines(assembly.lines, f"{tmp_path}/merged", assembly.line_schema)
+    lines = read_dataset(spark, f"{tmp_path}/merged").toArrow()
+    assert {1, 2} <= set(lines["parts"].to_pylist())
+
+    merged = merge_inventory(pairs, plan.record_key, inventory, rows_per_part=6)
+    assert_same_table(lines, archive_lines(merged, plan.record_key, plan.warehouse.registry).toArrow())
+    assert_same_table(whole_records(assembly.records).toArrow(), plan.records(pairs).toArrow())
+
+
 def test_one_rule_holds_at_every_size(spark, tables):
     sizes = {1: 0, 2: ROWS_PER_PART, 3: 19_999, 4: 20_000, 5: 100_000}
     folder = tables(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetposture.operators.joins import keep_matching, lookup
 from fleetposture.operators.similar_sets import similar_sets
 from fleetposture.plans import rehearsals, stages
+from fleetposture.plans.assembly import take_census
 from fleetposture.plans.deciding_rows import DecidingRows, attach_deciding_rows
 from fleetposture.plans.evidence import attach_evidence
 from fleetposture.plans.gates import gate
@@ -145,11 +146,12 @@ def test_a_signal_reads_only_its_own_columns(spark, office, capsys):
     }
 
 
-def test_a_sync_scans_the_software_twice_and_renders_each_record_once(spark, office, written_plans):
+def test_a_sync_scans_the_software_twice_but_gathers_it_and_renders_each_record_once(spark, office, written_plans):
     rehearsals.device_sync(spark, office)
     plans = "".join(written_plans)
     assert len(re.findall(r"FileScan parquet \[[^]]*product_name_0#", plans)) == 2
     assert sum("StructsToJson" in plan and "appList" in plan for plan in written_plans) == 1
+    assert sum("collect_list(installed_software" in plan for plan in written_plans) == 1
 
 
 def test_rescans_and_repeated_service_texts_are_reduced_before_they_are_gathered(spark):
@@ -159,9 +161,10 @@ def test_rescans_and_repeated_service_texts_are_reduced_before_they_are_gathered
         "device_services": scans.withColumnRenamed("text", "name"),
     }
     pooled = spark.range(1).selectExpr("id AS resource_id")
-    deciding = DecidingRows.of(Warehouse(spark, locations=tables).inventory(tables), pooled).stored()
+    inventory = Warehouse(spark, locations=tables).inventory(tables)
+    deciding, census = DecidingRows.of(inventory, pooled).stored(), take_census(inventory, pooled)
     assert deciding.entries.count() == 6
-    assert sorted(deciding.census.collect()) == [(0, "device_services", 15_000), (0, "installed_software", 15_000)]
+    assert sorted(census.collect()) == [(0, "device_services", 15_000, False), (0, "installed_software", 15_000, True)]
     record = deciding.attach(pooled, Gathering.of(pooled, ["resource_id"]))
     apps, services = record.select("apps.name", "services.name").first()
     assert (apps, services) == (["0", "2", "1"], ["0", "2", "1"] * 5_000)

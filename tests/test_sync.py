@@ -27,7 +27,7 @@ from fleetposture.sinks.datasets import read_dataset
 from fleetposture.sources import Location, Warehouse
 from fleetposture.sources.csv_files import roster_scan
 from fleetposture.specification import sql_for
-from tests.comparison import assert_matches_sql, assert_same_table, json_lines, query
+from tests.comparison import assert_matches_sql, assert_same_table, json_lines, query, written_outputs
 from tests.fleets import current, device, read_rows, user
 
 
@@ -178,9 +178,21 @@ def test_a_stopped_run_is_finished_from_its_files(spark, office, outputs, servic
     assert set(arrived(store)) == {"2", "S1", "S3"}
 
 
+def unusual_plan(spark, office: str) -> SyncPlan:
+    site = Warehouse(spark, office).with_policy(antivirus_signatures=["editor"])
+    return SyncPlan(site, SyncOptions(limit=4, sandbox=True))
+
+
+@pytest.fixture(scope="module")
+def unbroken(spark, office, tmp_path_factory) -> SyncOutputs:
+    outputs = SyncOutputs.under(str(tmp_path_factory.mktemp("unbroken")))
+    run_sync(unusual_plan(spark, office), outputs)
+    return outputs
+
+
 @pytest.mark.parametrize("unfinished", ["merged", "payload", "rejected"])
 def test_a_run_that_stops_while_writing_is_finished_as_it_began(
-    spark, office, outputs, service, store, monkeypatch, unfinished
+    spark, office, outputs, unbroken, service, store, monkeypatch, unfinished
 ):
     write_text = storage.write_text
 
@@ -191,7 +203,7 @@ def test_a_run_that_stops_while_writing_is_finished_as_it_began(
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(storage, "write_text", stop_before_the_last_file)
-        run_sync(SyncPlan(Warehouse(spark, office), SyncOptions(limit=4, sandbox=True)), outputs, service)
+        run_sync(unusual_plan(spark, office), outputs, service)
     assert arrived(store) == []
     assert not Path(getattr(outputs, unfinished)).exists()
 
@@ -202,6 +214,7 @@ def test_a_run_that_stops_while_writing_is_finished_as_it_began(
         ("S3", "email:bo@sandbox.example.com"),
     ]
     assert [len(json_lines(path)) for path in (outputs.merged, outputs.payload, outputs.rejected)] == [8, 8, 5]
+    assert written_outputs(outputs) == written_outputs(unbroken)
 
 
 def test_a_run_that_was_never_started_cannot_be_resumed(spark, office, outputs, service, tmp_path):
