@@ -1,9 +1,11 @@
 """Bringing a streaming job up to date with the history that its feeds' tables already hold."""
 
+import math
 import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetposture.concurrency import side_by_side
 from fleetposture.session import unless_set
@@ -24,8 +26,8 @@ def backfill(
     """Run a job once over the stored history of its feeds, and return its result.
 
     A batch takes at most ``bytes_per_batch`` of each feed's files, and no more than its share of ``min_batches``.
-    Files are streamed where they lie. Only a table that no stream could take like that, because it is not Parquet in
-    the standard layout or has a file larger than a batch, is rewritten first.
+    Files are streamed where they lie. Those that are larger than a batch are first cut into pieces, which join the
+    others as a feed of their own. A whole table is rewritten only if it is not Parquet in the standard layout.
     """
     warehouse = Warehouse.of(spark, source)
     job = job_class(warehouse, scratch_folder(spark, "backfill"))
@@ -44,16 +46,26 @@ def _history_as_feed(job: FeedJob, label: str, bytes_per_batch: int, min_batches
     spark, warehouse = job.spark, job.warehouse
     location, history = warehouse.location(label), warehouse.table(label)
     if isinstance(location, Location) and location.format == "parquet" and warehouse.loaded_before is None:
-        sizes = file_sizes(history)
-        limit = min(bytes_per_batch, sum(sizes) // min_batches)
+        stored = warehouse.raw(label)
+        sizes = file_sizes(stored)
+        limit = min(bytes_per_batch, math.ceil(sum(sizes) / min_batches))
         # A stream cannot be given a single file, but it can be given a pattern that matches only that file.
         address = location.address
         folder = re.sub("[^/]+$", r"{\g<0>}", address) if is_file(spark, address) else address
-        stream = read_feed(spark, label, folder, bytes_per_batch=limit)
-        if max(sizes, default=0) <= limit and set(stream.dtypes) <= set(warehouse.raw(label).dtypes):
-            return stream
+        fits = F.col("_metadata.file_size") <= limit
+        in_place = read_feed(spark, label, folder, bytes_per_batch=limit, files=fits)
+        if set(in_place.dtypes) <= set(stored.dtypes):
+            oversized = [size for size in sizes if size > limit]
+            if not oversized:
+                return in_place
+            pieces = _rewritten(job, label, stored.where(~fits), bytes_per_batch, math.ceil(sum(oversized) / limit))
+            return pieces if oversized == sizes else in_place.unionByName(pieces)
+    return _rewritten(job, label, history, bytes_per_batch, min_batches)
 
+
+def _rewritten(job: FeedJob, label: str, rows: DataFrame, bytes_per_batch: int, batches: int) -> DataFrame:
+    """``rows`` as a feed of at least so many ``batches``, from smaller files that are written without a shuffle."""
     folder = f"{job.folder}/feeds/{label}"
-    history.repartition(max(min_batches, history.rdd.getNumPartitions()), "row_seq").write.parquet(folder)
-    written = sum(file_sizes(spark.read.schema(history.schema).parquet(folder)))
-    return read_feed(spark, label, folder, bytes_per_batch=min(bytes_per_batch, written // min_batches))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    written = sum(file_sizes(job.spark.read.schema(rows.schema).parquet(folder)))
+    return read_feed(job.spark, label, folder, bytes_per_batch=min(bytes_per_batch, written // batches))

@@ -1,19 +1,20 @@
 """Reading inventory as a stream, and running a job over it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetposture.operators.joins import keep_matching
 from fleetposture.session import unless_set
 from fleetposture.sinks.tables import AppendTable, Buckets, KeyedTable
 from fleetposture.sources import Warehouse
 from fleetposture.sources.cleaning import tokens_to_null
 from fleetposture.sources.layout import STANDARD_COLUMNS
-from fleetposture.storage import exists, read_text, scratch_scope, write_text
+from fleetposture.storage import exists, materialize, read_text, scratch_scope, write_text
 
 DEVICE_BUCKETS = 16
 
@@ -32,12 +33,21 @@ def feed_schema(label: str) -> str:
 
 
 def read_feed(
-    spark: SparkSession, label: str, folder: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+    spark: SparkSession,
+    label: str,
+    folder: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+    files: Column | None = None,
 ) -> DataFrame:
-    """The Parquet files of inventory table ``label`` that land in ``folder``, as a stream in the standard layout."""
+    """The Parquet files of inventory table ``label`` that land in ``folder``, as a stream in the standard layout.
+
+    ``files`` may be a condition on their ``_metadata``. Those that fail it are not opened.
+    """
     limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
     reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit})
-    return tokens_to_null(reader.schema(feed_schema(label)).parquet(folder))
+    rows = reader.schema(feed_schema(label)).parquet(folder)
+    return tokens_to_null(rows if files is None else rows.where(files))
 
 
 def once_each(rows: DataFrame) -> DataFrame:
@@ -68,6 +78,19 @@ def upserting(changed_rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return changed_rows.writeStream.outputMode("update").foreachBatch(take)
 
 
+def recall(history: AppendTable, wanted: DataFrame, on: Sequence[str], batch: int) -> DataFrame | None:
+    """What the batches before ``batch`` stored under the keys ``on`` of ``wanted``, or ``None`` if it is the first.
+
+    This is a batch's only pass over a bucketed history. It takes the buckets concerned from a bounded number of
+    folders, and stores the rows found, so that the batch can use them as often as it likes.
+    """
+    if history.latest(up_to=batch - 1) is None:
+        return None
+    history.compact(up_to=batch - 1)
+    earlier = history.read(up_to=batch - 1, buckets=history.buckets.of(wanted))
+    return materialize(keep_matching(earlier, wanted, on), "recalled")
+
+
 class FeedJob(ABC):
     """A streaming job that keeps its checkpoint and its tables under ``folder``.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetposture.functions.readings import product_enabled, product_label, product_state_label
 from fleetposture.functions.times import micros, micros_between, time_slot, utc_day
 from fleetposture.operators.frames import stack_labelled
-from fleetposture.operators.joins import drop_matching, keep_matching
+from fleetposture.operators.joins import drop_matching
 from fleetposture.operators.sequences import with_previous
 from fleetposture.operators.tiles import facing_tiles, opened, tiled
 from fleetposture.sinks.tables import AppendTable, KeyedTable
@@ -17,7 +17,7 @@ from fleetposture.sources import Source
 from fleetposture.sources.scans import dated
 from fleetposture.storage import materialize
 from fleetposture.streaming.backfill import backfill
-from fleetposture.streaming.feeds import FeedJob, each_batch, once_each, upserting
+from fleetposture.streaming.feeds import FeedJob, each_batch, once_each, recall, upserting
 
 SAME_OCCASION = timedelta(hours=1)
 
@@ -80,8 +80,8 @@ class ProtectionLossAlerts(FeedJob):
     def _take(self, readings: DataFrame, batch: int) -> None:
         self.readings.append(readings.distinct(), batch)
         touched = self.readings.read(batch)
-        history = self.readings.read(buckets=self.by_device.of(touched))
-        alerts = protection_losses(keep_matching(history, touched, _PRODUCT))
+        earlier = recall(self.readings, touched, _PRODUCT, batch)
+        alerts = protection_losses(touched if earlier is None else touched.unionByName(earlier))
         self.alerts.replace_groups(alerts, touched, _PRODUCT, version=batch)
 
 
@@ -125,13 +125,11 @@ class BothOff(FeedJob):
         return self.pairs.read()
 
     def _take(self, reports: DataFrame, batch: int) -> None:
-        buckets, unseen = self.by_device.of(reports), reports.distinct()
-        if self.reports.versions():
-            unseen = drop_matching(unseen, self.reports.read(buckets=buckets), ["kind", "row_seq"])
-        self.reports.append(unseen.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+        earlier = recall(self.reports, _in_nearby_slots(reports), _OCCASION, batch)
+        unseen = reports if earlier is None else drop_matching(reports, earlier, ["kind", "row_seq"])
+        self.reports.append(unseen.distinct().withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
-        touched = _in_nearby_slots(self.reports.read(batch))
-        relevant = keep_matching(self.reports.read(buckets=buckets), touched, _OCCASION)
+        relevant = self.reports.read(batch) if earlier is None else self.reports.read(batch).unionByName(earlier)
         marked = relevant.withColumn("is_new", F.col("batch") == batch)
         tiles = materialize(tiled(marked, [*_OCCASION, "kind", "is_new"], F.struct("row_seq", "scanned_at")), "tiles")
         self.pairs.append(_new_pairs(tiles), batch)

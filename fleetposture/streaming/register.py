@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetposture.concurrency import side_by_side
 from fleetposture.functions.identity import DEVICE, USER, describe_device, personnel_id
+from fleetposture.operators.frames import stack
 from fleetposture.operators.joins import keep_matching, lookup
 from fleetposture.plans.deciding_rows import DecidingRows
 from fleetposture.plans.evidence import PAYLOAD_READINGS
@@ -19,7 +20,7 @@ from fleetposture.sources import Source
 from fleetposture.sources.scans import distinct_apps
 from fleetposture.storage import materialize
 from fleetposture.streaming.backfill import backfill
-from fleetposture.streaming.feeds import FeedJob, each_batch
+from fleetposture.streaming.feeds import FeedJob, each_batch, recall
 
 _APP = ["resource_id", "product_name_0", "product_version_0"]
 _CLAIM = ["delivery_key", "resource_id", "user_seq", "device_seq"]
@@ -30,7 +31,7 @@ class LiveRegister(FeedJob):
 
     A record enters the register with its device's first app. It is withdrawn when a device with the same external
     id gets an app too, so every batch looks at all pairs that share an id with one of its devices. A rescan that
-    shows nothing new changes no record. Pairs and apps are read only from the buckets of the devices concerned.
+    shows nothing new changes no record. The known apps of the devices concerned are read once for each batch.
     """
 
     feeds = ("installed_software",)
@@ -75,33 +76,40 @@ class LiveRegister(FeedJob):
     def _take(self, software: DataFrame, batch: int) -> None:
         buckets = self.by_device.of(software)
         candidates = self._candidates if buckets is None else self._candidates.where(F.col("bucket").isin(buckets))
-        self.apps.append(self._new_sightings(software, candidates, buckets), batch)
-        claims = self._claims_on(keep_matching(candidates, self.apps.read(batch), "resource_id"), buckets)
+        reporting = keep_matching(candidates.select(*_CLAIM), software, "resource_id")
+        claimants = reporting.unionByName(keep_matching(self._rivals, reporting, "delivery_key")).distinct()
+        claimants = materialize(claimants, "claimants")
+
+        known = recall(self.apps, claimants, ["resource_id"], batch)
+        self.apps.append(_new_sightings(software, claimants, known), batch)
+        added = self.apps.read(batch)
+        apps = added if known is None else added.unionByName(known)
+        claims = _claims(claimants, added, apps)
 
         unrivalled = claims.where("pairs = 1")
         pairs = lookup(candidates, unrivalled, ["delivery_key", "resource_id"], "left_semi")
-        their_apps = DecidingRows.of({"installed_software": self.apps.read(buckets=buckets)}, unrivalled)
+        their_apps = DecidingRows.of({"installed_software": apps}, unrivalled)
         records = as_records(record_features(their_apps.attach(pairs, self._gathering), self.warehouse.policy))
         collided = claims.where("pairs > 1").selectExpr("delivery_key AS externalId")
         self.register.commit(register_entries(records), collided, version=batch)
 
-    def _new_sightings(self, software: DataFrame, candidates: DataFrame, buckets: list[int] | None) -> DataFrame:
-        """A known app counts as new if it has a lower row number, since that moves it up its device's list."""
-        sightings = keep_matching(distinct_apps(software), candidates, "resource_id").toDF(*_APP, "row_seq")
-        if not self.apps.versions():
-            return sightings
-        known = self.apps.read(buckets=buckets)
-        as_early = [*(sightings[name] == known[name] for name in _APP), known.row_seq <= sightings.row_seq]
-        return sightings.join(known, as_early, "left_anti")
-
-    def _claims_on(self, touched: DataFrame, buckets: list[int] | None) -> DataFrame:
-        """For the keys of ``touched``, the number of ``pairs`` with software that claim each, and one of their ids."""
-        rivals = keep_matching(self._rivals, touched, "delivery_key")
-        claimants = touched.select(*_CLAIM).unionByName(rivals).distinct()
-        with_rivals = None if buckets is None else self.by_device.of(claimants)
-        sound = keep_matching(claimants, self.apps.read(buckets=with_rivals), "resource_id")
-        claim = (F.count("*").alias("pairs"), F.min("resource_id").alias("resource_id"))
-        return materialize(sound.groupBy("delivery_key").agg(*claim), "claims")
+
+def _new_sightings(software: DataFrame, claimants: DataFrame, known: DataFrame | None) -> DataFrame:
+    """A known app counts as new if it has a lower row number, since that moves it up its device's list."""
+    sightings = keep_matching(distinct_apps(software), claimants, "resource_id").toDF(*_APP, "row_seq")
+    if known is None:
+        return sightings
+    as_early = [*(sightings[name] == known[name] for name in _APP), known.row_seq <= sightings.row_seq]
+    return sightings.join(known, as_early, "left_anti")
+
+
+def _claims(claimants: DataFrame, added: DataFrame, apps: DataFrame) -> DataFrame:
+    """For each key of a device with ``added`` apps, the number of ``pairs`` with apps that claim it, and one id."""
+    marked = stack(rows.select("resource_id", F.lit(rows is added).alias("changed")) for rows in (added, apps))
+    with_apps = marked.groupBy("resource_id").agg(F.max("changed").alias("changed"))
+    sound = lookup(claimants, with_apps, "resource_id", "inner")
+    claim = (F.count("*").alias("pairs"), F.min("resource_id").alias("resource_id"), F.max("changed").alias("changed"))
+    return materialize(sound.groupBy("delivery_key").agg(*claim).where("changed"), "claims")
 
 
 def stream_device_sync(spark: SparkSession, source: Source) -> DataFrame:
