@@ -19,7 +19,10 @@ def build_parser() -> ArgumentParser:
 
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, *option_groups in (
-        (commands.sync, _sync_options),
+        (commands.sync, _scope_options, _sync_options),
+        (commands.progress, _progress_options),
+        (commands.snapshot, _target_options),
+        (commands.evidence, _target_options, _scope_options),
         (commands.check,),
         (commands.export, _export_options),
         (commands.sql, _sql_options, _result_options),
@@ -34,15 +37,19 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _scope_options(scope: ArgumentParser) -> None:
+    scope.add_argument("--snapshot", metavar="FOLDER", help="read this snapshot in place of the source tables")
+    scope.add_argument("--users", choices=("directory", "roster"), default="directory", help="where users come from")
+    scope.add_argument("--roster-files", metavar="PATH", help="take the users from these CSV files")
+    scope.add_argument("--limit", type=_count, default=PILOT_USERS, help="users, 0 for all (default %(default)s)")
+    scope.add_argument("--full", action="store_true", help="all users, whatever the limit")
+    scope.add_argument("--reply-log", action="store_true", help="take statuses from personnel_replies without asking")
+
+
 def _sync_options(sync: ArgumentParser) -> None:
-    sync.add_argument("--users", choices=("directory", "roster"), default="directory", help="where the users come from")
-    sync.add_argument("--roster-files", metavar="PATH", help="take the users from these CSV files")
-    sync.add_argument("--limit", type=_count, default=PILOT_USERS, help="users, 0 for all (default %(default)s)")
-    sync.add_argument("--full", action="store_true", help="all users, whatever the limit")
     sync.add_argument("--test-mode", action="store_true", help="force the monitored controls to pass")
     sync.add_argument("--sandbox", action="store_true", help="use the sandbox email domain")
     sync.add_argument("--dry-run", action="store_true", help="do everything but deliver")
-    sync.add_argument("--reply-log", action="store_true", help="read statuses from personnel_replies instead of asking")
     sync.add_argument("--output", metavar="FOLDER", default="output", help="default: %(default)s")
     sync.add_argument("--output-raw", metavar="PATH")
     sync.add_argument("--output-payload", metavar="PATH")
@@ -53,6 +60,14 @@ def _sync_options(sync: ArgumentParser) -> None:
     sync.add_argument("--register", metavar="PATH", help="also upsert the valid records into this register")
 
 
+def _progress_options(progress: ArgumentParser) -> None:
+    progress.add_argument("log", help="the log folder of a sync")
+
+
+def _target_options(command: ArgumentParser) -> None:
+    command.add_argument("target", help="a new folder")
+
+
 def _export_options(export: ArgumentParser) -> None:
     export.add_argument("table", help="a source table, or any catalog table")
     export.add_argument("--limit", type=_count, default=DEFAULT_EXPORT_ROWS, help="0 for all (default %(default)s)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from fleetposture.errors import FleetPostureError
 from fleetposture.mining import baskets, machines, predictions
-from fleetposture.plans import diagnostics, past_runs, register, rehearsals, replay, retention, stages
+from fleetposture.plans import diagnostics, evidence_pack, past_runs, register, rehearsals, replay, retention, stages
 from fleetposture.remote import personnel
 from fleetposture.reports import (
     audits,
@@ -43,9 +43,9 @@ STREAM_JOBS = {
 }
 
 _REPORT_MODULES = (
-    audits, baskets, compliance, csv_files, data_quality, diagnostics, estimates, history, inventory, machines,
-    ownership, past_runs, personnel, predictions, previews, register, rehearsals, replay, retention, rule_reviews,
-    signals, software, stages,
+    audits, baskets, compliance, csv_files, data_quality, diagnostics, estimates, evidence_pack, history, inventory,
+    machines, ownership, past_runs, personnel, predictions, previews, register, rehearsals, replay, retention,
+    rule_reviews, signals, software, stages,
 )
 
 

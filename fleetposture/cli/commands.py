@@ -3,19 +3,22 @@
 import logging
 from argparse import Namespace
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetposture.cli.catalogue import STREAM_JOBS, available_reports, read_parameters
 from fleetposture.errors import FleetPostureError, SourceUnavailable
+from fleetposture.operators.input_order import top_rows
+from fleetposture.plans.evidence_pack import write_evidence_pack
 from fleetposture.plans.gates import valid
 from fleetposture.plans.job import SyncOutputs, run_sync
 from fleetposture.plans.payload import whole_records
 from fleetposture.plans.register import open_register, register_entries, with_change
 from fleetposture.plans.replay import replay_archive
+from fleetposture.plans.run_log import RunLog
 from fleetposture.plans.sync import SyncOptions, SyncPlan
-from fleetposture.remote.personnel import ask_statuses
+from fleetposture.remote.personnel import PersonnelLookup
 from fleetposture.sinks.datasets import write_dataset
 from fleetposture.sinks.export import export_table
 from fleetposture.site_config import SiteConfig
@@ -23,6 +26,7 @@ from fleetposture.sources import Location, Warehouse
 from fleetposture.sources.cleaning import missing_columns
 from fleetposture.sources.csv_files import read_files
 from fleetposture.sources.layout import STANDARD_COLUMNS
+from fleetposture.sources.snapshot import Snapshot
 from fleetposture.sources.statements import sql_source
 from fleetposture.streaming.feeds import read_feed
 
@@ -40,7 +44,7 @@ def sync(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
         deliveries=arguments.ledger or defaults.deliveries,
         compression=arguments.compression,
     )
-    plan = _sync_plan(arguments, site, warehouse)
+    plan = _sync_plan(arguments, site, warehouse, test_mode=arguments.test_mode, sandbox=arguments.sandbox)
     result = run_sync(plan, outputs, site.service, dry_run=arguments.dry_run, resume=bool(arguments.resume))
 
     if arguments.register:
@@ -49,6 +53,24 @@ def sync(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
         log.info("Register: %s", dict(with_change(register, version).groupBy("change").count().collect()))
 
 
+def progress(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
+    """Show how far each phase of a sync has come, while it runs or afterwards."""
+    entries = RunLog(warehouse.spark, arguments.log).progress().read()
+    for entry in top_rows(entries, "phase", F.desc("done")).orderBy("phase").collect():
+        print("{phase}: {done} of {total} done, {succeeded} succeeded, {failed} failed".format(**entry.asDict()))
+
+
+def snapshot(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
+    """Pull the sync's source tables, with retries, into one stored snapshot."""
+    Snapshot.take(warehouse, arguments.target).report().show(truncate=False)
+
+
+def evidence(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
+    """Write an auditor's pack: every deliverable control result with the source row that decided it."""
+    trail = write_evidence_pack(_sync_plan(arguments, site, warehouse), arguments.target)
+    log.info("Traced %d control results into %s", trail.count(), arguments.target)
+
+
 def check(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
     """See whether every source table can be read."""
     optional = {entry.label for entry in warehouse.registry if not entry.required}
@@ -101,15 +123,16 @@ def stream(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None
     _emit(job.result(), arguments)
 
 
-def _sync_plan(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> SyncPlan:
-    options = {name: getattr(arguments, name) for name in ("limit", "full", "test_mode", "sandbox")}
+def _sync_plan(arguments: Namespace, site: SiteConfig, warehouse: Warehouse, **overrides: bool) -> SyncPlan:
+    if arguments.snapshot:
+        warehouse = Snapshot.open(warehouse.spark, arguments.snapshot).in_place_of(warehouse)
+    options = {"limit": arguments.limit, "full": arguments.full, **overrides}
     options["user_source"] = "roster" if arguments.roster_files else arguments.users
     if arguments.roster_files:
         warehouse = warehouse.with_tables(csv_files=read_files(warehouse.spark, arguments.roster_files, "roster"))
     if arguments.reply_log:
         return SyncPlan.from_reply_log(warehouse.spark, warehouse, **options)
-    ask = partial(ask_statuses, service=site.service) if site.service else None
-    return SyncPlan(warehouse, SyncOptions(**options), ask)
+    return SyncPlan(warehouse, SyncOptions(**options), site.service and PersonnelLookup(site.service))
 
 
 def _emit(rows: DataFrame, arguments: Namespace) -> None:

@@ -1,12 +1,14 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetposture.cli import main
 from fleetposture.remote.service import ComplianceService
-from fleetposture.remote.stand_ins import StoringReceiver
+from fleetposture.remote.stand_ins import AcceptingReceiver, StoringReceiver
 from fleetposture.site_config import TOKEN_VARIABLE, SiteConfig
+from fleetposture.sources import Location
 from tests.comparison import json_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -35,6 +37,19 @@ def test_a_sync_follows_the_site_policy_and_can_be_replayed_under_another(config
     assert [record["antivirusEnabled"] for record in json_lines(tmp_path / "again")] == [True]
 
 
+def test_a_snapshot_serves_a_sync_that_can_be_followed_and_an_evidence_pack(office, tmp_path, monkeypatch, capsys):
+    assert main(["--folder", office, "snapshot", f"{tmp_path}/pulled"]) == 0
+    replies = {"personnel_replies": Location(f"{office}/personnel_replies.parquet", "parquet")}
+    site = SiteConfig(tables=replies, service=ComplianceService(AcceptingReceiver()))
+    monkeypatch.setattr(SiteConfig, "load", lambda path: site)
+    scope = ["--snapshot", f"{tmp_path}/pulled", "--reply-log"]
+    assert main(["--config", "site.toml", "sync", *scope, "--output", str(tmp_path)]) == 0
+    assert main(["--config", "site.toml", "progress", str(*tmp_path.glob("*_log"))]) == 0
+    assert "push: 3 of 3 done, 3 succeeded, 0 failed" in capsys.readouterr().out
+    assert main(["--config", "site.toml", "evidence", f"{tmp_path}/pack", *scope]) == 0
+    assert len(pq.read_table(tmp_path / "pack" / "trail")) == 3 * 6
+
+
 def test_runs_that_share_a_ledger_send_each_unchanged_record_once(office, tmp_path, monkeypatch):
     (tmp_path / "received").mkdir()
     site = SiteConfig(office, service=ComplianceService(StoringReceiver(f"{tmp_path}/received")))
