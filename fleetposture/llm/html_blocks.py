@@ -2,21 +2,21 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.pandas.types import from_arrow_type
 
+from fleetposture.llm.html_regions import Block, Region, is_set_apart, plain_words, read_names, standing_claims
 from fleetposture.llm.html_tokens import END, START, attribute_values, tokens
 from fleetposture.llm.word_arrays import text_function
 
-# Elements that run on within a block. Every other one ends a block.
-INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+# Elements that end a block, as custom ones with a hyphen do too. Every other one runs on within it.
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section "
+    "summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,25 +38,19 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-# Words in a class or id that mark such surroundings, and words that mark the article.
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright foot footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sidebar social sponsor sponsored subscribe widget".split()
-)
-ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
-_COUNTS = ("words", "link_words", "heading", "in_furniture", "in_article")
+_COUNTS = ("words", "link_words", "sentence", "heading", "in_furniture", "named_furniture", "in_article")
 _BLOCKS = pa.list_(pa.struct([("text", pa.string()), *((name, pa.int32()) for name in _COUNTS)]))
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HEADING_RANKS = {f"h{level}": 7 - level for level in range(1, 7)}
+_SENTENCE_END = re.compile(r"""[.!?…。！？؟।]["'”’»)]*\Z""")
 
 
 def text_blocks(html: Column) -> Column:
     """The non-blank blocks of a page in order. Null is an empty page, and broken markup is read leniently.
 
     Each has its ``text`` with references decoded and white space collapsed, ``words``, ``link_words``, ``heading``
-    (6 for ``h1`` down to 1 for ``h6``, else 0), and 0 or 1 for ``in_furniture`` and ``in_article``.
+    (6 for ``h1`` down to 1 for ``h6``, else 0) and ``named_furniture`` (see ``read_names``). It has 0 or 1 for whether
+    it ends a ``sentence`` outside a link, is ``in_furniture`` by a tag or role, and is ``in_article``.
     """
     return text_function(_blocks_of_pages, from_arrow_type(_BLOCKS))(html)
 
@@ -65,12 +59,8 @@ def _blocks_of_pages(pages: pa.Array) -> pa.Array:
     return pa.array([_BlockReader().read(html or "") for html in pages.to_pylist()], _BLOCKS)
 
 
-@dataclass
-class _Extent:
-    """The blocks that an element holds."""
-
-    first: int
-    end: int | None = None
+def _ends_block(tag: str) -> bool:
+    return tag in BLOCK_TAGS or "-" in tag
 
 
 class _Context(NamedTuple):
@@ -79,16 +69,18 @@ class _Context(NamedTuple):
     unseen: bool = False
     linked: bool = False
     heading: int = 0
-    article: bool = False
-    furniture: _Extent | None = None
+    in_article: bool = False
+    in_article_element: bool = False
+    region: Region | None = None
 
 
 class _BlockReader:
     def __init__(self):
         self._open, self._open_tags = [_Context()], Counter()
-        self._blocks: list[tuple[str, int, int, _Context]] = []
+        self._blocks: list[Block] = []
+        self._regions: list[Region] = []
         self._text: list[str] = []
-        self._link_words, self._context, self._after_break = 0, None, False
+        self._link_words, self._context, self._after_break, self._after_link = 0, None, False, False
 
     def read(self, html: str) -> list[tuple]:
         for kind, value, attributes in tokens(html):
@@ -99,23 +91,18 @@ class _BlockReader:
             else:
                 self._add_text(value)
         self._end_block()
-        words = [0, *accumulate(block[1] for block in self._blocks)]
-        titles = [0, *accumulate(block[3].heading == 6 for block in self._blocks)]
-
-        def is_furniture(extent: _Extent | None) -> bool:
-            """An element with the title and most of the words wraps the page, whatever it is called."""
-            if extent is None:
-                return False
-            end = -1 if extent.end is None else extent.end
-            return titles[end] == titles[extent.first] or 2 * (words[end] - words[extent.first]) <= words[-1]
-
-        return [(*block, at.heading, int(is_furniture(at.furniture)), int(at.article)) for *block, at in self._blocks]
+        claims = standing_claims(self._regions, self._blocks)
+        end = _article_end([None if is_set_apart(claims[block.region]) else block for block in self._blocks])
+        return [
+            (block.text, *map(int, (*block[1:5], *claims[block.region], block.in_article and place < end)))
+            for place, block in enumerate(self._blocks)
+        ]
 
     def _start_element(self, tag: str, attributes: str) -> None:
         if tag == "br" and not self._after_break:
             self._text.append(" ")
             self._after_break = True
-        elif tag not in INLINE_TAGS and tag not in UNSEEN_TAGS and not self._open[-1].unseen:
+        elif _ends_block(tag) and not self._open[-1].unseen:
             self._end_block()
         if tag == self._open[-1].tag == "a":
             self._end_element(tag)
@@ -126,14 +113,14 @@ class _BlockReader:
             self._open_tags[tag] += 1
 
     def _end_element(self, tag: str) -> None:
-        if tag not in INLINE_TAGS and tag not in VOID_TAGS and not self._open[-1].unseen:
+        if _ends_block(tag) and tag not in VOID_TAGS and not self._open[-1].unseen:
             self._end_block()
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(still_open, 0):
             closed = self._open.pop()
             self._open_tags[closed.tag] -= 1
-            if closed.furniture is not self._open[-1].furniture:
-                closed.furniture.end = len(self._blocks)
+            if closed.region is not self._open[-1].region:
+                closed.region.end = len(self._blocks)
 
     def _add_text(self, data: str) -> None:
         context = self._open[-1]
@@ -141,31 +128,45 @@ class _BlockReader:
             return
         self._text.append(data)
         if not data.isspace():
-            self._context, self._after_break = self._context or context, False
+            self._context, self._after_break, self._after_link = self._context or context, False, context.linked
             self._link_words += len(data.split()) if context.linked else 0
 
     def _inner_context(self, tag: str, attrs: dict[str, str]) -> _Context:
-        outer, role = self._open[-1], attrs.get("role")
-        is_region = attrs and tag not in INLINE_TAGS and tag not in ("html", "body")
-        names = _NAME_PARTS.findall(f"{attrs.get('class', '')} {attrs.get('id', '')}") if is_region else ()
-        marks = {name.lower() for name in names}
-        article = tag in ("article", "main") or role in ("article", "main") or not marks.isdisjoint(ARTICLE_NAMES)
-        furnished = (marks & FURNITURE_NAMES) | ({tag} & FURNITURE_TAGS) | ({role} & FURNITURE_ROLES)
-        if article or outer.article:
-            # An article's own header holds its title.
-            furnished.discard("header")
+        outer, kinds, is_block = self._open[-1], {tag, attrs.get("role")}, _ends_block(tag)
+        has_names = attrs and is_block and tag not in ("html", "body")
+        names = f"{attrs.get('class', '')} {attrs.get('id', '')}" if has_names else ""
+        named, called_article = read_names(names, outer.in_article)
+        in_article = outer.in_article or called_article or not kinds.isdisjoint(("article", "main"))
+        by_tag = tag in FURNITURE_TAGS and not (tag == "header" and in_article) or attrs.get("role") in FURNITURE_ROLES
+
+        region = outer.region
+        if by_tag or named:
+            self._regions.append(region := Region(region, tag, by_tag, named, len(self._blocks)))
+        for kind in kinds & {"article", "main"} if region else ():
+            region.note(f"holds_{kind}")
         hidden = "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", "")
         return _Context(
             tag,
-            outer.block_tag if tag in INLINE_TAGS else tag,
+            tag if is_block else outer.block_tag,
             outer.unseen or hidden or tag in UNSEEN_TAGS,
             outer.linked or tag == "a" and "href" in attrs,
-            _HEADING_RANKS.get(tag, outer.heading if tag in INLINE_TAGS else 0),
-            outer.article or article,
-            _Extent(len(self._blocks)) if furnished else outer.furniture,
+            _HEADING_RANKS.get(tag, 0 if is_block else outer.heading),
+            in_article,
+            outer.in_article_element or "article" in kinds,
+            region,
         )
 
     def _end_block(self) -> None:
         if words := "".join(self._text).split():
-            self._blocks.append((" ".join(words), len(words), min(self._link_words, len(words)), self._context))
+            sentence = not self._after_link and _SENTENCE_END.search(words[-1][-8:]) is not None
+            counts = (len(words), min(self._link_words, len(words)))
+            self._blocks.append(Block(" ".join(words), *counts, sentence, *self._context[-4:]))
         self._text, self._link_words, self._context, self._after_break = [], 0, None, False
+
+
+def _article_end(unclaimed: list[Block | None]) -> int:
+    """Where the article stops: with its own element if that has most of the marked text, and else with the page."""
+    marked = [(place, block) for place, block in enumerate(unclaimed) if block and block.in_article]
+    inner = [(place, block) for place, block in marked if block.in_article_element]
+    has_most = 2 * sum(plain_words(block) for _, block in inner) > sum(plain_words(block) for _, block in marked)
+    return inner[-1][0] + 1 if has_most else len(unclaimed)

@@ -16,7 +16,8 @@ MAX_TRAINING_BLOCKS = 5_000
 MAX_DEPTH = 8
 
 LABELLED_BLOCK = (
-    "page string, block int, words int, link_words int, heading int, in_furniture int, in_article int, is_content int"
+    "page string, block int, words int, link_words int, sentence int, heading int, in_furniture int, "
+    "named_furniture int, in_article int, is_content int"
 )
 
 
@@ -53,7 +54,8 @@ def extract_main_text(pages: DataFrame, classifier: Tree | None = None) -> DataF
 
     Returns ``page_id``, ``url``, ``text`` (the content blocks in page order, a line each), ``n_blocks`` and
     ``n_content_blocks``. A null, empty or contentless page has the empty text. Null and repeated ids and urls pass
-    through; other columns are ignored. The default classifier is fitted on the ``bundled_labels``.
+    through; other columns are ignored, and no rows give none. A page is read whole, in time linear in its
+    length. The default classifier is fitted on the ``bundled_labels``.
     """
     tree = fit_block_classifier(bundled_labels(pages.sparkSession)) if classifier is None else classifier
     cut = _with_page_features(pages.select("page_id", "url", text_blocks(F.col("html")).alias("blocks")))
@@ -73,7 +75,7 @@ def _with_page_features(pages: DataFrame) -> DataFrame:
     def plain_words(blocks: Column) -> Column:
         return F.aggregate(blocks, F.lit(0), lambda total, block: total + block["words"] - block["link_words"])
 
-    body = F.filter("blocks", lambda block: block["in_furniture"] == 0)
+    body = F.filter("blocks", lambda block: block["in_furniture"] + block["named_furniture"] == 0)
     marked = F.filter(body, lambda block: block["in_article"] == 1)
     is_weighty = F.exists(marked, lambda block: block["heading"] > 0) | (plain_words(marked) > plain_words(body) / 3)
     # The optimizer would inline a plain column where each block reads it, and so go through the page once per block.
@@ -84,9 +86,11 @@ def _features(block: Column, place: Column) -> dict[str, Column]:
     """What the tree may ask about the element of ``blocks`` at ``place``. A missing neighbour has no words."""
     features = {
         "in_furniture": block["in_furniture"],
+        "named_furniture": block["named_furniture"],
         "in_article": block["in_article"],
         "beside_article": F.col("marks_article") * (1 - block["in_article"]),
         "heading": block["heading"],
+        "sentence": block["sentence"],
     }
     around = {"": block, "previous_": F.get("blocks", place - 1), "next_": F.get("blocks", place + 1)}
     for prefix, other in around.items():

@@ -4,6 +4,7 @@ import html
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fleetposture.llm.decision_tree import Split, fit_tree
@@ -43,6 +44,39 @@ PAGES = {
     "<article>" + "<div><p>Deep.</span>" * 20_000: "\n".join(["Deep."] * 20_000),
 }
 
+STORY = f"<h2>Title</h2><p>{LONG}</p><p>{LONG}</p>"
+TOLD = f"Title\n{LONG}\n{LONG}"
+MISLEADING_PAGES = {
+    f'<article class="post has-comments">{STORY}</article>': TOLD,
+    f'<div class="layout with-sidebar"><article>{STORY}</article><div class="sidebar">{LONG}</div></div>': TOLD,
+    f"<form><nav>{MENU}</nav><article>{STORY}</article></form>": TOLD,
+    f'<main><h1>Title</h1><article class="post category-social"><p>{LONG}</p><p>{LONG}</p></article></main>': TOLD,
+    f'<article>{STORY}<section id="related-work"><h3>Others</h3><p>{LONG}</p></section></article>': (
+        f"{TOLD}\nOthers\n{LONG}"
+    ),
+    f'<article><h1><a href="/p">Title</a></h1><p>{LONG}</p><p>{LONG}</p></article>': TOLD,
+    f'<article>{STORY}<p>See <a href="/x">the full report of the harbour board</a>.</p></article>': (
+        f"{TOLD}\nSee the full report of the harbour board."
+    ),
+    f'<main><article>{STORY}</article><section id="discussion"><h3>Discussion</h3><ol class="commentlist">'
+    f"{f'<li><p>{LONG}</p>' * 5}</ol></section></main>": TOLD,
+    f"<article>{STORY}<p>The <acronym>NATO</acronym> fleet</p></article>": f"{TOLD}\nThe NATO fleet",
+}
+
+# Layouts for which no block was labelled.
+UNSEEN_PAGES = {
+    f'<div class="header"><h1>Site</h1></div><div class="right-sidebar"><article>{STORY}</article>'
+    f"<aside>{LONG}</aside></div>": TOLD,
+    f'<header class="main-header"><p>{LONG}</p></header><div class="content-sidebar-wrap"><main>{STORY}</main>': TOLD,
+    f'<div>{STORY}</div><div id="comments"><h2>Comments</h2>{f"<article><p>{LONG}</p></article>" * 6}</div>': TOLD,
+    f'<article>{STORY}</article><aside><article><h1>Teaser</h1>{f"<p>{LONG}</p>" * 4}</article></aside>': TOLD,
+    f'<div class="post"><div class="post-header"><h2>Title</h2></div><div class="post-body"><p>{LONG}<p>{LONG}</div>'
+    f'<div class="post-footer">Posted at noon.</div></div><div class="readerComments"><p>{LONG}</div>': TOLD,
+    f'<main><h2 id="ad-hoc-networks">Title</h2><p>{LONG}</p><div class="inline-ad">{LONG}</div><p>{LONG}</p>': TOLD,
+    f'<form id="page"><div class="top-menu">{MENU}</div><div>{STORY}</div><div id="footer">{LONG}</div></form>': TOLD,
+    f'<cookie-bar role="dialog">{LONG}</cookie-bar><div role="main">{STORY}<ul class="share-buttons">{MENU}</ul>': TOLD,
+}
+
 
 def pages(spark, rows):
     return table(spark, rows, page_id="int64", url="string", html="string")
@@ -54,6 +88,17 @@ def test_marked_unmarked_and_broken_layouts(spark):
     assert [found[key].text for key in range(len(PAGES))] == list(PAGES.values())
 
 
+@pytest.mark.parametrize("expected", [MISLEADING_PAGES, UNSEEN_PAGES], ids=["misleading", "unseen"])
+def test_markup_that_only_resembles_furniture_costs_no_text(spark, expected):
+    found = by_id(extract_main_text(pages(spark, [(key, None, page) for key, page in enumerate(expected)])), "page_id")
+    assert {page: found[key].text for key, page in enumerate(expected)} == expected
+
+
+def test_the_text_decides_under_a_name_that_could_mean_either(spark):
+    rows = [(0, None, f'<article>{STORY}<div class="related-reading">{body}</div></article>') for body in (LONG, MENU)]
+    assert [row.text for row in extract_main_text(pages(spark, rows)).collect()] == [f"{TOLD}\n{LONG}", TOLD]
+
+
 def test_markup_that_is_never_closed_ends_the_page_without_stalling(spark):
     unclosed = ["<a ", "</a ", "<a b='", "<!--", "<?", "<!x", "<![", "<script></"]
     rows = pages(spark, [(None, None, f"<article>{LONG}{markup * 200_000}") for markup in unclosed])
