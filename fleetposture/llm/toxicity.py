@@ -6,6 +6,8 @@ its score. An insult and the name of a group can thus be toxic together although
 A few words make a long text toxic, so terms count by presence and not by share. Every term gets an equal part of a
 fixed value, which lets any of them take part in a pair; one whose link with the label is statistically significant
 gets up to 1 on top, so that the other words of a long text do not drown it.
+
+Terms are hashed into a table of fixed size, so there is no vocabulary that a rare term could fall outside.
 """
 
 from dataclasses import dataclass
@@ -29,19 +31,20 @@ STEM_LENGTHS = (5, 7)
 # What the terms of a text share equally, before any emphasis.
 SHARED_VALUE = 3
 
+_TERM_BITS = 31
 _NOT_IN_TERMS = r"[^\pL\pM\pN ]+"
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The machine is fitted on at most ``max_examples`` labelled documents and knows at most ``max_terms`` terms.
+    """The machine is fitted on at most ``max_examples`` labelled documents and has ``2 ** feature_bits`` features.
 
     A term is significant if the G statistic of its presence against the label is above ``significance``. Each of the
     ``passes`` takes every shard through its examples ``epochs`` times with AdaGrad.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 1 << 16
+    feature_bits: int = 18
     significance: float = 12.0
     factors: int = 8
     passes: int = 2
@@ -53,36 +56,40 @@ class ToxicityTraining:
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Sorted term hashes, each with its ``emphasis`` between 0 and 1."""
+class FeatureTable:
+    """A term's hash picks its feature. Each feature also has the whole hash and ``emphasis`` of its most telling term.
+
+    A harmless term that shares the feature of an insult thus does not share its emphasis.
+    """
 
     terms: np.ndarray
     emphasis: np.ndarray
 
     def encode(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features and values for the distinct ``terms`` of a text. The last feature is the constant 1."""
-        places = np.searchsorted(self.terms, terms)
-        known = places[places < np.searchsorted(self.terms, terms, "right")]
-        values = self.emphasis[known] + SHARED_VALUE / max(len(terms), SHARED_VALUE)
-        return np.append(known, len(self.terms)), np.append(values, np.float32(1))
+        """The features and values for the sorted, distinct ``terms`` of a text. The last feature is the constant 1."""
+        features = terms // ((1 << _TERM_BITS) // len(self.terms))
+        emphasis = self.emphasis[features] * (self.terms[features] == terms)
+        values = emphasis + SHARED_VALUE / max(len(terms), SHARED_VALUE)
+        firsts = np.flatnonzero(changes(features))
+        return np.append(features[firsts], len(self.terms)), np.append(np.add.reduceat(values, firsts), np.float32(1))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``parameters`` has a row per feature of ``vocabulary``: its weight, then its vector."""
+    """``parameters`` has a row per feature of ``table``: its weight, then its vector."""
 
-    vocabulary: Vocabulary
+    table: FeatureTable
     parameters: np.ndarray
 
     def probability(self, spark: SparkSession, text: Column) -> Column:
-        """How likely the whole ``text`` is toxic. Null and empty texts get the score of a text without known terms."""
-        shared = spark.sparkContext.broadcast((self.vocabulary.terms, self.vocabulary.emphasis, self.parameters))
+        """How likely the whole ``text`` is toxic. Null and empty texts get the score of a text without terms."""
+        shared = spark.sparkContext.broadcast((self.table.terms, self.table.emphasis, self.parameters))
         return text_function(lambda texts: _probabilities(texts, *shared.value), "double")(text)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """One row per row of ``docs``, without a shuffle: ``doc_id``, ``score`` and ``predicted``, 1 or 0.
 
-        Null and repeated ids pass through, and only ``text`` is read.
+        Null and repeated ids pass through, only ``text`` is read, and no rows give none.
         """
         scored = docs.select("doc_id", self.probability(docs.sparkSession, F.col("text")).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -93,12 +100,12 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new ``folder``, so that later crawls are judged alike and need no labels."""
-        save_arrays(spark, folder, **vars(self.vocabulary), parameters=self.parameters)
+        save_arrays(spark, folder, **vars(self.table), parameters=self.parameters)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
         stored = load_arrays(spark, folder)
-        return cls(Vocabulary(stored["terms"], stored["emphasis"]), stored["parameters"])
+        return cls(FeatureTable(stored["terms"], stored["emphasis"]), stored["parameters"])
 
 
 def fit_toxicity_model(
@@ -113,14 +120,14 @@ def fit_toxicity_model(
     with scratch_scope(spark):
         examples = settle(spark, "toxicity-examples", partial(_examples, docs, labels, settings))
         total, toxic = examples.select(F.count("*"), F.count_if("toxic")).first()
-        vocabulary = _vocabulary(examples, total, toxic, settings)
+        table = _feature_table(examples, total, toxic, settings)
 
         width = 1 + settings.factors
-        start = np.zeros((len(vocabulary.terms) + 1, 2 * width), np.float32)
+        start = np.zeros((len(table.terms) + 1, 2 * width), np.float32)
         start[:-1, 1:width] = np.random.default_rng(settings.seed).normal(0, 0.02, (len(start) - 1, settings.factors))
         start[-1, 0] = np.log((toxic + 0.1) / (total - toxic + 0.9))
-        learn = partial(_descend, vocabulary=vocabulary, settings=settings)
-        return ToxicityModel(vocabulary, mix_parameters(examples, start, learn, settings.passes)[:, :width].copy())
+        learn = partial(_descend, table=table, settings=settings)
+        return ToxicityModel(table, mix_parameters(examples, start, learn, settings.passes)[:, :width].copy())
 
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicityTraining) -> DataFrame:
@@ -133,8 +140,8 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicityTraining) ->
     return by_terms.agg(F.first("terms").alias("terms"), F.max("toxic").alias("toxic"))
 
 
-def _vocabulary(examples: DataFrame, total: int, toxic: int, settings: ToxicityTraining) -> Vocabulary:
-    """The significant terms, and then the most frequent of those seen twice."""
+def _feature_table(examples: DataFrame, total: int, toxic: int, settings: ToxicityTraining) -> FeatureTable:
+    """No more than one term for each feature leaves Spark."""
     counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
     counts = counts.agg(F.count("*").alias("seen"), F.count_if("toxic").alias("toxic")).where("seen > 1")
     seen, bad = F.col("seen"), F.col("toxic")
@@ -143,9 +150,12 @@ def _vocabulary(examples: DataFrame, total: int, toxic: int, settings: ToxicityT
     # How far a term's texts are from the base rate towards being all toxic.
     strength = F.greatest(F.try_divide(bad / seen * total - toxic, F.lit(total - toxic)), F.lit(0))
     ranked = counts.withColumn("emphasis", (F.sqrt(emphasis) * strength**2).cast("float"))
-    best = ranked.orderBy(F.desc("emphasis"), F.desc("seen"), "term").limit(settings.max_terms)
-    chosen = best.toArrow().sort_by("term")
-    return Vocabulary(chosen["term"].to_numpy(), chosen["emphasis"].to_numpy())
+    telling = ranked.where("emphasis > 0").groupBy(F.shiftright("term", _TERM_BITS - settings.feature_bits).alias("at"))
+    best = telling.agg(F.max(F.struct("emphasis", "term")).alias("best")).select("at", "best.*").toArrow()
+    table = FeatureTable(*(np.zeros(1 << settings.feature_bits, kind) for kind in (np.int32, np.float32)))
+    table.terms[best["at"].to_numpy()] = best["term"].to_numpy()
+    table.emphasis[best["at"].to_numpy()] = best["emphasis"].to_numpy()
+    return table
 
 
 def _fit(toxic: Column, total: Column) -> Column:
@@ -185,9 +195,9 @@ def _sigmoid(margin: float) -> float:
     return (1 + np.tanh(margin / 2)) / 2
 
 
-def _descend(state: np.ndarray, shard: pa.Table, vocabulary: Vocabulary, settings: ToxicityTraining) -> None:
+def _descend(state: np.ndarray, shard: pa.Table, table: FeatureTable, settings: ToxicityTraining) -> None:
     """AdaGrad on the logistic loss. A state row holds a feature's parameters, then their summed squared gradients."""
-    examples = list(zip(map(vocabulary.encode, arrays_of(shard["terms"])), shard["toxic"].to_pylist()))
+    examples = list(zip(map(table.encode, arrays_of(shard["terms"])), shard["toxic"].to_pylist()))
     rates = np.array([settings.weight_rate] + [settings.factor_rate] * settings.factors, np.float32)
     for (features, values), toxic in examples * settings.epochs:
         parameters, squares = np.hsplit(state[features], 2)
@@ -200,6 +210,6 @@ def _descend(state: np.ndarray, shard: pa.Table, vocabulary: Vocabulary, setting
 
 
 def _probabilities(texts: pa.Array, terms: np.ndarray, emphasis: np.ndarray, parameters: np.ndarray) -> pa.Array:
-    encoded = map(Vocabulary(terms, emphasis).encode, arrays_of(pa.chunked_array([_hashed_terms(texts)])))
+    encoded = map(FeatureTable(terms, emphasis).encode, arrays_of(pa.chunked_array([_hashed_terms(texts)])))
     margins = [_margin(parameters[features], values)[0] for features, values in encoded]
     return pa.array(_sigmoid(np.array(margins, np.float64)))

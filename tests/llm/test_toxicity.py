@@ -1,11 +1,15 @@
 import random
+from collections import Counter
+from itertools import combinations, product
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fleetposture.llm.corpus import read_table
 from fleetposture.llm.queries import document_toxicity
-from fleetposture.llm.toxicity import ToxicityModel, ToxicityTraining, fit_toxicity_model
+from fleetposture.llm.toxicity import SHARED_VALUE, FeatureTable, ToxicityModel, ToxicityTraining, fit_toxicity_model
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
 
@@ -34,6 +38,35 @@ def test_only_the_factors_learn_what_no_single_term_tells(spark, factors, lowest
     assert lowest <= sum(right) / len(right) <= highest
 
 
+def test_a_rare_pair_is_learned_among_a_hundred_thousand_more_common_terms(spark):
+    # Made-up jibes and groups as above, in fewer texts than each of the filler words.
+    rng, words = random.Random(10), ["".join(letters) for letters in product("bcdfghjklmnpqrstvw", repeat=4)]
+    pairs = list(product(["rust", "sog"], ["bots", "elfs"])) * 10
+    texts = [f"{jibe} {group} {key}" for key, (jibe, group) in enumerate(pairs)]
+    toxic = [int(pair in [("rust", "bots"), ("sog", "elfs")]) for pair in pairs]
+    for _ in range(20):
+        rng.shuffle(words)
+        texts += [" ".join(words[start::5]) for start in range(5)]
+    docs = documents(spark, texts)
+    marks = labels(spark, list(enumerate(toxic + [0] * 100))[4:])
+    model = fit_toxicity_model(docs, marks, ToxicityTraining(passes=1, epochs=12))
+    assert [row.predicted for row in model.score(docs.where("doc_id < 4")).collect()] == toxic[:4]
+
+
+def test_a_score_is_the_plain_sum_over_all_terms_and_pairs(spark):
+    rng, words = np.random.default_rng(1), "one two six ten and why".split()
+    hashes = [xxhash.xxh64_intdigest(word) >> 33 for word in words]
+    table = FeatureTable(np.zeros(4, np.int32), np.zeros(4, np.float32))
+    table.terms[hashes[0] >> 29], table.emphasis[hashes[0] >> 29] = hashes[0], 0.75
+    parameters, values = rng.normal(0, 0.4, (5, 4)), Counter({4: 1, hashes[0] >> 29: 0.75})
+    for term in hashes:
+        values[term >> 29] += SHARED_VALUE / len(words)
+    margin = sum(value * parameters[feature, 0] for feature, value in values.items())
+    margin += sum(values[a] * values[b] * parameters[a, 1:] @ parameters[b, 1:] for a, b in combinations(values, 2))
+    scored = ToxicityModel(table, parameters).score(documents(spark, [", ".join(words).upper()]))
+    assert scored.first().score == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
 def test_odd_rows_in_training_and_scoring(spark):
     # "Blockhead" stands in for abuse in these made-up texts.
     rng = random.Random(9)
