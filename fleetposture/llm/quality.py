@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,28 +21,38 @@ _SENTENCE_END = r"""[.!?:;…。！？؟।](?:["'”’»)\]\s]|\[\d+\]){0,16}$
 # A sentence that is followed by a stray word or two, such as a credit or a number.
 _TRAILING_WORDS = r"[.!?](?: \S++){1,2}+\s*+$"
 _MENU_SEPARATOR = r"\s[|>»›·•](?:\s|$)"
+_AROUND_CONTROL = r"[ \t\r.!»›]*+"
 
-# Whole lines that are a site's controls, lower-cased.
+# Whole lines that are a site's controls, in English, German, Spanish and French.
 NAVIGATION_LINES = (
     "home", "menu", "search", "log in", "sign in", "sign up", "next", "previous", "read more", "back to top",
     "skip to content", "contact us", "about us", "share", "print",
+    "startseite", "menü", "anmelden", "weiterlesen", "nach oben", "impressum",
+    "inicio", "menú", "iniciar sesión", "leer más", "volver arriba", "compartir",
+    "accueil", "se connecter", "lire la suite", "retour en haut", "partager",
 )
 
-# Phrases of legal notices, consent banners and filler, lower-cased.
+# Phrases of legal notices, consent banners and filler, in the same languages.
 BOILERPLATE_PHRASES = (
     "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie policy", "uses cookies",
-    "use cookies", "enable javascript", "subscribe to our newsletter", "licensed under", "spdx-license-identifier",
-    "lorem ipsum",
+    "we use cookies", "enable javascript", "subscribe to our newsletter", "licensed under", "apache license",
+    "general public license", "mit license", "spdx-license-identifier", "lorem ipsum", "dolor sit amet",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "verwendet cookies",
+    "todos los derechos reservados", "política de privacidad", "términos de uso", "utiliza cookies",
+    "tous droits réservés", "politique de confidentialité", "conditions d'utilisation", "utilise des cookies",
 )
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits for lines and documents. Only a line of up to ``max_boilerplate_chars`` can be boilerplate."""
+    """The limits for lines and documents. Phrases and navigation lines match in any letter case.
+
+    A line of any length is boilerplate if such phrases make up more than ``max_notice_percent`` of it.
+    """
 
     navigation_lines: tuple[str, ...] = NAVIGATION_LINES
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
-    max_boilerplate_chars: int = 300
+    max_notice_percent: int = 15
     max_menu_separators: int = 1
     max_symbol_percent: int = 10
     max_lost_percent: int = 30
@@ -51,15 +62,15 @@ class QualityRules:
 
     def failed_rule(self, line: Column) -> Column:
         """``navigation``, ``boilerplate`` or ``punctuation``, whichever ``line`` fails first. A blank one passes."""
-        label = F.lower(F.btrim(line, F.lit(" \t\r.!»›")))
+        is_control = line.rlike(rf"(?iu)\A{_AROUND_CONTROL}{_any_of(self.navigation_lines)}{_AROUND_CONTROL}\z")
         is_menu = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) > self.max_menu_separators
-        is_short = F.length(line) <= self.max_boilerplate_chars
-        notices = "|".join(map(re.escape, self.boilerplate_phrases)) or "(?!)"
+        notices = F.regexp_extract_all(line, F.lit(rf"(?<!\p{{L}})(?iu){_any_of(self.boilerplate_phrases)}"), 0)
+        is_notice = F.length(F.array_join(notices, "")) > F.length(line) * (self.max_notice_percent / 100)
         is_noisy = F.regexp_count(line, F.lit(SYMBOL)) > F.length(line) * (self.max_symbol_percent / 100)
         return (
             F.when(~line.rlike(SPACED_WORD), F.lit(None))
-            .when(is_menu | is_short & label.isin(*self.navigation_lines), "navigation")
-            .when(is_short & label.rlike(notices), "boilerplate")
+            .when(is_menu | is_control, "navigation")
+            .when(is_notice, "boilerplate")
             .when(is_noisy | ~(line.rlike(_SENTENCE_END) | line.rlike(_TRAILING_WORDS)), "punctuation")
         )
 
@@ -73,6 +84,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     it passes the base and loses no more than ``max_lost_percent`` of its characters.
 
     A null text is empty, and so too short. Rows with null or repeated ids are judged each; other columns are ignored.
+    Texts and lines of any length go through the same rules, and no rows give none.
     """
     return _assessed(docs, F.col("doc_id"), rules)
 
@@ -86,6 +98,13 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     return kept.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
 
 
+def _any_of(phrases: tuple[str, ...]) -> str:
+    """A pattern in which phrases share their first letter, so that most places in a text are settled by few tests."""
+    by_initial = groupby(sorted(filter(None, phrases), reverse=True), key=lambda phrase: phrase[0])
+    branches = (f"{re.escape(first)}(?:{'|'.join(re.escape(each[1:]) for each in rest)})" for first, rest in by_initial)
+    return f"(?:{'|'.join(branches) or '(?!)'})"
+
+
 def _assessed(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     measure = text_function(
         partial(_word_measures, window=rules.repeat_window), "n_words long, word_chars long, n_repeat_words long"

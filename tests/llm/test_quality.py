@@ -51,6 +51,10 @@ def test_each_line_rule(spark):
         "Read more...": "navigation",
         "© 2020 Nobody. All Rights Reserved.": "boilerplate",
         "A long essay on the privacy policy " + "of our times " * 30 + "ends here.": None,
+        "The baker in the north uses cookies and cream for this cake, which everyone in the town likes best.": None,
+        "Alle Rechte vorbehalten.": "boilerplate",
+        "LEER MÁS »": "navigation",
+        **{("All rights reserved. " * 500)[:length]: "boilerplate" for length in (299, 301, 9_000)},
     }
     lines = documents(spark, list(expected))
     assert dict(lines.select("text", QualityRules().failed_rule(F.col("text"))).collect()) == expected
