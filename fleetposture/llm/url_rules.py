@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetposture.llm.corpus import ascii_lower, or_empty
+from fleetposture.llm.corpus import SPACED_WORD, ascii_lower, or_empty
 from fleetposture.operators.joins import broadcast_if_small, lookup
 from fleetposture.storage import materialize
 
@@ -12,7 +12,12 @@ ALLOW, BLOCK = "allow", "block"
 # Words that make a host suspect when they stand alone between its dots and hyphens.
 SUSPECT_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "warez", "xxx")
 
+# A page with fewer words of its own is thin, and one with at least the larger number is substantial.
+THIN_PAGE_WORDS = 20
+SUBSTANTIAL_PAGE_WORDS = 50
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_NOT_OWN_TEXT = r"(?is)<(script|style|title|nav|aside|footer|a)\b.*?(?:</\1\s*+>|\z)|<[^>]*+>?"
 
 
 def host_of(url: Column) -> Column:
@@ -29,26 +34,37 @@ def is_suspect(host: Column, suspect_words: tuple[str, ...] = SUSPECT_HOST_WORDS
     return F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(list(suspect_words)))
 
 
+def content_label(html: Column) -> Column:
+    """True for a thin page, false for a substantial one, and null between the two or without a page.
+
+    Markup, scripts, links and a site's surroundings are not the page's own words. No single label is certain, but a
+    template whose pages are nearly all thin, such as tag lists or calendars, is not worth fetching.
+    """
+    own_words = F.regexp_count(F.regexp_replace(html, _NOT_OWN_TEXT, " "), F.lit(SPACED_WORD))
+    return F.nullif(F.width_bucket(own_words, F.lit(THIN_PAGE_WORDS), F.lit(SUBSTANTIAL_PAGE_WORDS), 1), F.lit(1)) == 0
+
+
 def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rule``, the longest host and path of ``rules`` that fits, and its ``rule_verdict``; both null if none does.
 
     ``urls`` has ``host`` and ``path``; ``rules`` has those and ``verdict``. A rule fits its host and all subdomains
     where the path starts with its own. Of equally long rules a blocking one wins. Rules with a null are ignored.
-    Hosts are resolved once each, so neither a large host nor a rule on a top-level domain gathers rows in one task.
+    Each distinct URL looks up those beginnings of its path that are as long as some rule of one of its domains. So the
+    work for a URL does not grow with the number of rules, and no domain gathers its rules or URLs in one task.
     """
-    name = F.concat(ascii_lower(F.col("host")), "path")
-    entry = F.struct(F.length(name), F.col("verdict") == BLOCK, name.alias("name"), "path", "verdict")
-    listed = rules.dropna(subset=["host", "path", "verdict"])
-    listed = materialize(listed.select(ascii_lower(F.col("host")).alias("host"), "path", "verdict").distinct(), "rules")
-    by_domain = broadcast_if_small(listed).select(F.col("host").alias("domain"), entry.alias("entry"))
-
-    deepest = listed.select(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
-    labels = urls.select("host").distinct().withColumn("labels", F.split("host", r"\."))
-    depths = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(deepest)))
-    parents = F.transform(depths, lambda depth: F.array_join(F.slice("labels", -depth, depth), "."))
-    inherited = lookup(labels.select("host", F.explode(parents).alias("domain")), by_domain, "domain", "inner")
-    by_host = inherited.groupBy("host").agg(F.collect_list("entry").alias("rule"))
+    listed = rules.select(ascii_lower(F.col("host")).alias("domain"), F.col("path").alias("prefix"), "verdict")
+    listed = materialize(listed.dropna().distinct(), "rules")
+    lengths = materialize(listed.select("domain", F.length("prefix").alias("length")).distinct(), "rule-lengths")
 
-    fitting = F.array_max(F.filter("rule", lambda rule: F.col("path").startswith(rule["path"])))
-    matched = lookup(urls.drop("rule"), by_host, "host").withColumn("rule", fitting)
-    return matched.withColumns({"rule": F.col("rule")["name"], "rule_verdict": F.col("rule")["verdict"]})
+    deepest = lengths.select(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    places = urls.select("host", "path").distinct().withColumn("labels", F.split("host", r"\."))
+    depths = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(deepest)))
+    domain = F.explode(F.transform(depths, lambda depth: F.array_join(F.slice("labels", -depth, depth), ".")))
+    probes = lookup(places.withColumn("domain", domain), broadcast_if_small(lengths), "domain", "inner")
+    probes = probes.where("length <= length(path)").withColumn("prefix", F.left("path", "length"))
+
+    name = F.concat("domain", "prefix")
+    longest = F.max(F.struct(F.length(name), F.col("verdict") == BLOCK, name.alias("rule"), "verdict")).alias("best")
+    fitting = lookup(probes, broadcast_if_small(listed), ["domain", "prefix"], "inner").groupBy("host", "path")
+    chosen = fitting.agg(longest).selectExpr("host", "path", "best.rule", "best.verdict AS rule_verdict")
+    return lookup(urls.drop("rule", "rule_verdict"), chosen, ["host", "path"])

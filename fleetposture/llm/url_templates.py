@@ -4,7 +4,7 @@ Each host's paths form a tree that is built from the root down. Numbers and hexa
 start. Among the children of a node, two kinds merge into the branch ``*``: rare segments, if there are so many that the
 place is evidently a variable, and labelled branches whose share of bad URLs does not differ significantly from that of
 their siblings. The subtrees of merged branches are then one. A leaf is a template, and it is rejected if its smoothed
-share of bad URLs is high.
+share of bad URLs is high. That share leans on its sibling templates, and theirs on the rest of the host.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetposture.llm.url_rules import ALLOW, BLOCK, host_of, is_suspect, path_of, with_rule
+from fleetposture.llm.url_rules import ALLOW, BLOCK, content_label, host_of, is_suspect, path_of, with_rule
 from fleetposture.operators.joins import lookup
 from fleetposture.storage import materialize, settle
 
@@ -25,7 +25,7 @@ class TemplateSettings:
 
     A segment is rare below ``min_support`` URLs, and ``min_variety`` rare siblings make a variable. Branches are
     similar within ``max_z`` standard errors. Below ``levels`` segments, the rest of a path is one last segment. Purity
-    is smoothed as if ``prior_weight`` more URLs had been labelled, with the share ``prior`` of them bad.
+    is smoothed as if ``prior_weight`` more URLs had been labelled like those around. Around a host that is ``prior``.
     """
 
     min_support: int = 3
@@ -51,9 +51,8 @@ def path_templates(urls: DataFrame, settings: TemplateSettings = TemplateSetting
     for level in range(paths.select(F.max(F.size("segments"))).first()[0] or 0):
         paths = materialize(_descend(paths.withColumn("segment", F.get("segments", level)), settings), "paths")
 
-    purity = (F.col("n_bad") + settings.prior * settings.prior_weight) / (F.col("n_labelled") + settings.prior_weight)
-    leaves = paths.groupBy("host", "template").agg(*_summed_counts()).withColumn("purity", purity)
-    return lookup(paths.select("host", "shape", "template"), leaves, ["host", "template"])
+    leaves = materialize(paths.groupBy("host", "template").agg(*_summed_counts()), "templates")
+    return lookup(paths.select("host", "shape", "template"), _with_purity(leaves, settings), ["host", "template"])
 
 
 def shape_of(path: Column) -> Column:
@@ -68,18 +67,19 @@ def judge_urls(
 
     A rule that fits decides (see ``with_rule``); elsewhere the template does. Templates learn from the rules' verdicts
     and, on other pages, from ``is_bad``: an expression over ``pages`` that is null where nothing is known. By default
-    it marks hosts with a suspect word. A template without labels has the prior as its purity and so is allowed.
+    a host with a suspect word is bad, and other pages have the ``content_label`` of their ``html``, if there is one.
+    So a URL that has not been fetched is judged by those that have. On a host without any label it is allowed.
 
-    A null or schemeless ``url`` has an empty host and path. Null and repeated ids pass through, a repeated row counts
-    each time, and other columns are ignored.
+    A null or schemeless ``url`` has an empty host and path, and one of any length is read whole. Null and repeated ids
+    pass through, a repeated row counts each time, other columns are ignored, and no rows give none.
     """
-    host = host_of(F.col("url"))
-    label = F.when(is_suspect(host), True) if is_bad is None else is_bad
+    host, html = host_of(F.col("url")), F.col("html") if "html" in pages.columns else F.lit(None).cast("string")
+    label = F.when(is_suspect(host), True).otherwise(content_label(html)) if is_bad is None else is_bad
 
     def compute() -> DataFrame:
         parts = pages.select("page_id", host.alias("host"), path_of(F.col("url")).alias("path"), label.alias("is_bad"))
         known = {"shape": shape_of(F.col("path")), "is_bad": F.coalesce(F.col("rule_verdict") == BLOCK, "is_bad")}
-        urls = materialize(with_rule(parts, rules).withColumns(known), "urls")
+        urls = materialize(with_rule(materialize(parts, "labelled"), rules).withColumns(known), "urls")
         learned = F.when(F.col("purity") >= settings.reject_from, BLOCK).otherwise(ALLOW)
         verdict = F.coalesce("rule_verdict", learned).alias("verdict")
         judged = lookup(urls, path_templates(urls, settings), ["host", "shape"])
@@ -88,6 +88,19 @@ def judge_urls(
     return settle(pages.sparkSession, "url-verdicts", compute)
 
 
+def _with_purity(leaves: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Smooth from the outside in. Each step leaves out the labels of the next, so that none counts twice."""
+    leaves = leaves.withColumn("parent", F.regexp_replace("template", r"/[^/]*+\z", ""))
+    parents = leaves.groupBy("host", "parent").agg(*_summed_counts("parent_"))
+    around = lookup(parents, leaves.groupBy("host").agg(*_summed_counts("host_")), "host")
+
+    purity = F.lit(settings.prior)
+    for ring in ("host_{0} - parent_{0}", "parent_{0} - {0}", "{0}"):
+        bad, labelled = (F.expr(ring.format(count)) for count in ("n_bad", "n_labelled"))
+        purity = (bad + purity * settings.prior_weight) / (labelled + settings.prior_weight)
+    return lookup(leaves, around, ["host", "parent"]).select(*leaves.drop("parent").columns, purity.alias("purity"))
+
+
 def _descend(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Extend each path's ``template`` by the branch that its ``segment`` belongs to, if it has one at this level."""
     node = ["host", "template"]
@@ -113,5 +126,5 @@ def _like_siblings(max_z: float) -> Column:
     return F.coalesce(gap * gap <= max_z**2 * variance, F.lit(False))
 
 
-def _summed_counts() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("n_urls", "n_labelled", "n_bad")]
+def _summed_counts(prefix: str = "") -> list[Column]:
+    return [F.sum(name).alias(prefix + name) for name in ("n_urls", "n_labelled", "n_bad")]

@@ -1,11 +1,16 @@
 """All addresses here are made up for the tests."""
 
+import math
+import random
 import re
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetposture.llm.queries import URL_RULES
-from fleetposture.llm.url_templates import judge_urls
+from fleetposture.llm.url_rules import with_rule
+from fleetposture.llm.url_templates import TemplateSettings, judge_urls, path_templates
 from fleetposture.operators.frames import literal_rows
 from tests.llm.corpora import by_id, table
 
@@ -46,7 +51,7 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark):
         "a.org/user/newcomer/ads": ("/user/*/ads", "block"),
         "a.org/user/newcomer/cv": ("/user/*/cv", "allow"),
         "b.org/red/99.html": ("/*/{n}.html", "block"),
-        "b.org/about/1.html": ("/about/{n}.html", "allow"),
+        "b.org/about/1.html": ("/about/{n}.html", "block"),
         "c.org/once/2": ("/once/{n}", "allow"),
         "d.org/user/0b7e31f2-9c4d-4e11/ads": ("/user/{id}/ads", "allow"),
     }
@@ -55,4 +60,56 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark):
     no_rules = table(spark, [], host="string", path="string", verdict="string")
     found = by_id(judge_urls(pages, no_rules, is_bad=F.col("reported")), "page_id")
     assert [(found[key].template, found[key].verdict) for key in range(len(expected))] == list(expected.values())
-    assert [found[key].purity for key in (0, 2, 3, 4)] == [13 / 14, 10 / 11, 1 / 2, 2 / 3]
+    ads = (12 + 2 * (2 * (1 / 42) / 14)) / 14
+    assert [found[key].purity for key in (0, 2, 3, 4)] == pytest.approx([ads, 10 / 11, 10 / 11, 2 / 3])
+
+
+def test_fetched_pages_decide_for_the_unfetched_ones_of_their_template(spark):
+    thin = "<nav>" + "word " * 99 + "</nav><p>Nothing here.</p>" + '<a href="/">link</a> ' * 99
+    bodies = {"tag": thin, "story": "<p>" + "word " * 50, "note": "word " * 20}
+    rows = [
+        (n, f"http://{host}.org/{section}/{n}", body if n else None)
+        for host in "ab" for section, body in bodies.items() for n in range(20)
+    ]
+    pages = table(spark, rows, page_id="int64", url="string", html="string")
+    judged = judge_urls(pages, literal_rows(spark, URL_RULES))
+    assert set(judged.where("page_id = 0").select("template", "verdict").collect()) == {
+        ("/tag/{n}", "block"), ("/story/{n}", "allow"), ("/note/{n}", "allow")
+    }
+
+
+def test_many_rules_on_one_domain_need_no_list_and_a_tie_blocks(spark, written_plans):
+    many = spark.range(100_000).selectExpr("'org' AS host", "concat('/', id, '/') AS path", "'block' AS verdict")
+    tied = literal_rows(spark, [{"host": "a.org", "path": "/", "verdict": "allow"}])
+    urls = spark.range(20_000).selectExpr("concat('h', id, '.a.org') AS host", "concat('/', id * 7, '/x') AS path")
+    found = with_rule(urls, many.union(tied))
+    assert dict(found.groupBy("rule_verdict").count().collect()) == {"block": 14_286, "allow": 5_714}
+    assert found.where("path = '/7/x'").first().rule == "org/7/"
+    assert "collect_list" not in "".join([*written_plans, found._jdf.queryExecution().toString()])
+
+
+def test_the_tree_equals_one_grown_by_plain_recursion(spark):
+    def grown(urls: list[tuple], template: str = "") -> dict[str, str]:
+        level, branches = template.count("/") + 1, defaultdict(list)
+        for url in urls:
+            branches[[*url[0].split("/"), None][level]].append(url)
+        templates, merged = {path: template for path, _ in branches.pop(None, [])}, defaultdict(list)
+        labels = [bad for branch in branches.values() for _, bad in branch if bad is not None]
+        variety = sum(len(branch) < 3 for branch in branches.values())
+        for segment, branch in branches.items():
+            own, alike = [bad for _, bad in branch if bad is not None], False
+            if 0 < len(own) < len(labels):
+                others, pooled = len(labels) - len(own), sum(labels) / len(labels)
+                gap = sum(own) / len(own) - (sum(labels) - sum(own)) / others
+                alike = abs(gap) <= 1.7 * math.sqrt(pooled * (1 - pooled) * (1 / len(own) + 1 / others))
+            merged["*" if alike or len(branch) < 3 and variety >= 8 else segment] += branch
+        for name, branch in merged.items():
+            templates |= grown(branch, f"{template}/{name}")
+        return templates
+
+    rng = random.Random(7)
+    paths = ["".join(f"/{rng.choice('aaaabbbbccdefghijklm')}" for _ in range(rng.randint(1, 3))) for _ in range(400)]
+    urls = [(path, rng.choice([None, rng.random() < (0.9 if "/b" in path else 0.1)])) for path in paths]
+    rows = table(spark, urls, shape="string", is_bad="bool").withColumn("host", F.lit("a.org"))
+    found = path_templates(rows, TemplateSettings(max_z=1.7)).select("shape", "template")
+    assert dict(found.collect()) == grown(urls)
