@@ -7,7 +7,8 @@ that stay within a half and clear their lowest bit. At radius 3 that makes about
 radius 2 has 2,081, and no pair is lost.
 
 A variant is reached by a bounded number of distinct fingerprints, so no key is hot. Variants are shuffled by their
-hash, packed into one row per bucket and batch, at ten bytes each.
+hash, at ten bytes each, packed into one row for each batch and receiving task. With very many tasks such rows would be
+nearly empty, so variants then travel in two steps: to one of a few groups of tasks, and on to their task in the group.
 """
 
 import math
@@ -17,15 +18,21 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from fleetposture.llm.word_arrays import changes
 
 MAX_RADIUS = 5
-VARIANTS_PER_BATCH = 1 << 21
-VARIANTS_PER_BUCKET = 1 << 17
-VARIANTS_PER_TASK = 1 << 22
+VARIANTS_PER_TASK = 1 << 21
 
+# A little more, so that a task's whole input is packed at once.
+VARIANTS_PER_BATCH = VARIANTS_PER_TASK * 9 // 8
+
+# The most tasks among which a batch is divided in one step.
+MAX_FAN_OUT = 1 << 15
+
+_PACK = "task int, variants binary, flips binary"
 _HALVES = (range(32), range(32, 64))
 _SCRAMBLE = 0x9E3779B97F4A7C15
 
@@ -39,17 +46,30 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"radius must be between 0 and {MAX_RADIUS}")
     flips, required = _flips(radius)
-    most_variants = max(fingerprints.count(), 1) * len(flips)
-    emit = partial(_variants, flips=flips, required=required, buckets=math.ceil(most_variants / VARIANTS_PER_BUCKET))
+    # Eight bytes become thousands, which adaptive execution cannot foresee, so the number of tasks is stated.
+    tasks = math.ceil(max(fingerprints.count(), 1) * len(flips) / VARIANTS_PER_TASK)
+    group = tasks_per_group(tasks)
 
-    def collide(bucket: pa.Table) -> pa.Table:
-        return _collisions(bucket, flips, radius)
+    def relay(packs: pa.Table) -> pa.Table:
+        variants, numbers = _unpacked(packs)
+        return pa.Table.from_batches([_packs(variants, numbers, _homes(variants, tasks))])
+
+    def collide(packs: pa.Table) -> pa.Table:
+        return _collisions(*_unpacked(packs), flips, radius)
+
+    def delivered(packs: DataFrame) -> GroupedData:
+        return packs.repartitionById(tasks, F.col("task")).groupBy("task")
 
-    # Eight bytes become thousands, which adaptive execution cannot foresee, so the number of tasks is stated.
-    tasks = math.ceil(most_variants / VARIANTS_PER_TASK)
     spread = fingerprints.toDF("fingerprint").repartition(tasks, "fingerprint")
-    variants = spread.mapInArrow(emit, "bucket long, variants binary, flips binary").repartition(tasks, "bucket")
-    return variants.groupBy("bucket").applyInArrow(collide, "left long, right long").distinct()
+    packs = spread.mapInArrow(partial(_variants, flips=flips, required=required, tasks=tasks, group=group), _PACK)
+    if group > 1:
+        packs = delivered(packs).applyInArrow(relay, _PACK)
+    return delivered(packs).applyInArrow(collide, "left long, right long").distinct()
+
+
+def tasks_per_group(tasks: int) -> int:
+    """One if a single step will do. Otherwise both steps divide a batch into about the root of ``tasks`` parts."""
+    return 1 if tasks <= MAX_FAN_OUT else math.isqrt(tasks)
 
 
 def _flips(radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,29 +86,31 @@ def _mask(bits: tuple[int, ...]) -> int:
 
 
 def _variants(
-    batches: Iterator[pa.RecordBatch], flips: np.ndarray, required: np.ndarray, buckets: int
+    batches: Iterator[pa.RecordBatch], flips: np.ndarray, required: np.ndarray, tasks: int, group: int
 ) -> Iterator[pa.RecordBatch]:
-    step = VARIANTS_PER_BATCH // len(flips)
+    """Packs for the variants' own tasks or, in groups of several, for the one in each that this batch picks."""
     for batch in batches:
-        for start in range(0, len(batch), step):
-            prints = batch["fingerprint"][start : start + step].to_numpy().view(np.uint64)[:, None]
+        parts = math.ceil(len(batch) * len(flips) / VARIANTS_PER_BATCH)
+        for prints in np.array_split(batch["fingerprint"].to_numpy().view(np.uint64)[:, None], parts):
             usable = prints & required == required
             variants = (prints ^ flips)[usable]
             numbers = np.broadcast_to(np.arange(len(flips), dtype=np.uint16), usable.shape)[usable]
-            homes = (((variants ^ variants >> 32) * _SCRAMBLE >> 24) % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(homes, kind="stable")
-            firsts = np.flatnonzero(changes(homes[order]))
-            yield pa.record_batch(
-                {
-                    "bucket": homes[order[firsts]].astype(np.int64),
-                    "variants": _packed(variants[order], firsts),
-                    "flips": _packed(numbers[order], firsts),
-                }
-            )
-
-
-def _collisions(bucket: pa.Table, flips: np.ndarray, radius: int) -> pa.Table:
-    variants, numbers = _unpacked(bucket["variants"], np.uint64), _unpacked(bucket["flips"], np.uint16)
+            yield _packs(variants, numbers, _homes(variants, tasks) // group * group + _homes(prints[0], group))
+
+
+def _homes(variants: np.ndarray, tasks: int) -> np.ndarray:
+    return ((variants ^ variants >> 32) * _SCRAMBLE >> 24) % tasks
+
+
+def _packs(variants: np.ndarray, numbers: np.ndarray, tasks: np.ndarray) -> pa.RecordBatch:
+    tasks = tasks.astype(np.min_scalar_type(tasks.max()))
+    order = np.argsort(tasks, kind="stable")
+    firsts = np.flatnonzero(changes(tasks[order]))
+    packed = {"variants": _packed(variants[order], firsts), "flips": _packed(numbers[order], firsts)}
+    return pa.record_batch({"task": tasks[order[firsts]].astype(np.int32), **packed})
+
+
+def _collisions(variants: np.ndarray, numbers: np.ndarray, flips: np.ndarray, radius: int) -> pa.Table:
     order = np.argsort(variants)
     opens = changes(variants[order])
     shared = order[~(opens & np.roll(opens, -1))]
@@ -105,5 +127,6 @@ def _packed(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_numpy()), kind)
+def _unpacked(packs: pa.Table) -> tuple[np.ndarray, ...]:
+    kinds = {"variants": np.uint64, "flips": np.uint16}
+    return tuple(np.frombuffer(b"".join(packs[name].to_numpy()), kind) for name, kind in kinds.items())

@@ -1,10 +1,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from fleetposture.llm import hamming_balls
 from fleetposture.llm.hamming_balls import close_links
 from fleetposture.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table
@@ -68,6 +71,27 @@ def test_links_connect_exactly_what_the_radius_does(spark, radius):
     assert lowest_reachable(prints, links) == lowest_reachable(prints, close)
 
 
+def test_variants_that_travel_in_two_steps_meet_all_the_same(spark, monkeypatch):
+    rng = random.Random(6)
+    centres = [rng.getrandbits(63) for _ in range(60)]
+    prints = {centre ^ 7 << rng.randrange(60) for centre in centres} | set(centres)
+    stored = table(spark, [(each,) for each in prints], fingerprint="int64")
+    direct = sorted(close_links(stored, 3).collect())
+    monkeypatch.setattr(hamming_balls, "VARIANTS_PER_TASK", 12_000)
+    monkeypatch.setattr(hamming_balls, "MAX_FAN_OUT", 4)
+    assert sorted(close_links(stored, 3).collect()) == direct and len(direct) == 60
+
+
+@pytest.mark.parametrize(("fingerprints", "per_row"), [(250_000, 8_000), (14_000_000, 150), (10**9, 1_500)])
+def test_shuffled_rows_stay_full_in_a_large_corpus(fingerprints, per_row):
+    flips, required = hamming_balls._flips(3)
+    per_task = hamming_balls.VARIANTS_PER_TASK // len(flips)
+    tasks = fingerprints // per_task
+    own = pa.record_batch({"fingerprint": np.random.default_rng(1).integers(-(2**63), 2**63, per_task)})
+    (packs,) = hamming_balls._variants([own], flips, required, tasks, hamming_balls.tasks_per_group(tasks))
+    assert packs["variants"].total_values_length / 8 / len(packs) > per_row
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, ["a b c"] * 3 + ["A  b c", "x y z", None, "", "p q r"], ids=[5, 5, 6, 7, 8, 9, 10, None])
     kept = drop_near_duplicates(docs.withColumns({"fingerprint": F.lit("own"), "component_id": F.create_map()}))
