@@ -1,10 +1,12 @@
 """From raw documents to a training mix: drop toxic and duplicate text, then benchmark leaks, then weigh the sources.
 
 Each stage takes the session, what the stage before it kept and the folder with ``labels`` and ``benchmark``. All
-columns of the documents pass through, whatever they are called, and an empty table stays empty.
+columns of the documents pass through, whatever they are called. Texts of any length are read whole, and an empty
+table stays empty.
 """
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,10 @@ _SPANS = "_corpus_pipeline_removed_spans"
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on ``labels`` finds toxic. A null text is scored like an empty one."""
+    """Drop the documents that a model trained on ``labels`` finds toxic.
+
+    A null text is scored like an empty one. Every row is judged on its own, with a null or repeated id too.
+    """
     return production_toxicity_model(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
@@ -31,7 +36,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages, recount ``n_chars`` where something was cut, and drop documents cut to nothing."""
+    """Cut out repeated passages, recount ``n_chars`` where something was cut, and drop documents cut to nothing.
+
+    Null and empty texts stay as they are. Rows without an id go, and repeated ones merge without repeating each other.
+    """
     was_cut = F.size(_SPANS) > 0
     cleaned = remove_repeats(docs, spans_column=_SPANS).where(~was_cut | (F.col("text") != ""))
     if "n_chars" in docs.columns:
@@ -40,13 +48,21 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that ``benchmark`` contaminates. Null and empty texts are clean."""
+    """Drop the documents that ``benchmark`` contaminates.
+
+    Null and empty texts are clean. Rows without an id go and repeated ones merge.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that the mix takes a document, numbered in ``epoch``. Null is a source of its own."""
-    return repeat_documents(docs, production_mixture(docs))
+    """One row for each time that the mix takes a document, numbered in ``epoch``, or ``epoch_`` if that is taken.
+
+    Null is a source of its own, and a null text has no words. Rows without an id go and repeated ones merge.
+    """
+    taken = {name.lower() for name in docs.columns}
+    epoch = next(name for marks in count() if (name := "epoch" + "_" * marks) not in taken)
+    return repeat_documents(docs, production_mixture(docs), epoch)
 
 
 STAGES = [
