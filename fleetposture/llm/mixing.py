@@ -73,7 +73,7 @@ def mixture(
 
     Every document is taken once for each whole epoch of its source. For the fraction that is left, documents are
     taken whole in a seeded order for as long as that brings the source nearer its target, which it therefore misses
-    by at most half a document. Equal draws go by id. A source without words has no epochs.
+    by at most half a document. Equal draws go by id. A source without words has no epochs, and no rows give none.
     """
     key = F.struct("source").alias("source_key")
     targets = source_targets(sizes, weights, share, max_epochs).select(key, "source_size", "weight", "target")

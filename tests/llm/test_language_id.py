@@ -1,11 +1,17 @@
+import math
+import random
+from collections import Counter
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetposture.errors import OutputExists
-from fleetposture.llm import training
+from fleetposture.llm import language_id, training
 from fleetposture.llm.corpus import fold, read_table
-from fleetposture.llm.language_id import LanguageModel, LanguageTraining, fit_language_model
+from fleetposture.llm.language_id import FEATURES, LanguageModel, LanguageTraining, fit_language_model
 from tests.llm.corpora import documents
 
 
@@ -79,3 +85,31 @@ def test_a_stored_model_predicts_the_same_and_is_never_overwritten(spark, model,
     assert LanguageModel.load(spark, f"{tmp_path}/model").identify(docs).collect() == model.identify(docs).collect()
     with pytest.raises(OutputExists):
         model.save(spark, f"{tmp_path}/model")
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    undecided = LanguageModel(["de", "en"], np.ones(FEATURES, np.float32), np.ones((2, FEATURES), np.float32))
+    assert undecided.identify(documents(spark, ["any text"])).first() == (0, "de", 0.5)
+
+
+def test_training_steps_equal_the_published_update():
+    rng, settings = random.Random(3), LanguageTraining()
+    examples = [({feature: rng.random() for feature in rng.sample(range(6), 3)}, rng.randrange(3)) for _ in range(40)]
+    sums, squares = Counter(), Counter()
+
+    def weight(key: tuple[int, int]) -> float:
+        shrunk = math.copysign(max(abs(sums[key]) - settings.l1, 0), -sums[key])
+        return shrunk / ((settings.beta + math.sqrt(squares[key])) / settings.alpha + settings.l2)
+
+    for values, label in examples:
+        odds = [math.exp(sum(x * weight((feature, lang)) for feature, x in values.items())) for lang in range(3)]
+        for key in product(values, range(3)):
+            gradient = values[key[0]] * (odds[key[1]] / sum(odds) - (key[1] == label))
+            pull = (math.sqrt(squares[key] + gradient**2) - math.sqrt(squares[key])) / settings.alpha
+            sums[key] += gradient - pull * weight(key)
+            squares[key] += gradient**2
+
+    state = np.zeros((6, 6))
+    shard = [{"features": list(values), "values": list(values.values()), "label": label} for values, label in examples]
+    language_id._follow_leader(state, pa.Table.from_pylist(shard), settings)
+    assert np.allclose(state, [[part[row, lang] for part in (sums, squares) for lang in range(3)] for row in range(6)])

@@ -52,3 +52,8 @@ def test_each_stage_removes_its_own_planted_cases_and_nothing_else(spark, tmp_pa
     words = [sum(len((row.text or "").split()) for row in rows) for rows in (kept.collect(), mixed)]
     assert abs(words[1] - 1.5 * words[0]) <= 2_600
     assert max(Counter(row.doc_id for row in mixed).values()) == 2
+
+
+def test_a_column_called_epoch_passes_through_the_mix(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "'a b' AS text", "'web' AS source", "'own' AS Epoch")
+    assert corpus_pipeline.mixed_by_source(spark, docs, "").select("Epoch", "epoch_").first() == ("own", 1)

@@ -63,6 +63,11 @@ def test_water_filling_reaches_the_level_of_the_closed_form(spark, sample_data):
 @pytest.mark.parametrize(
     "query",
     [
+        queries.benchmark_contamination,
+        queries.repeated_substrings,
+        queries.source_mixture,
+        queries.near_duplicates,
+        queries.document_toxicity,
         queries.document_quality,
         formatted_conversations,
         queries.page_texts,
