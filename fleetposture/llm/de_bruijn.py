@@ -15,8 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetposture.llm.word_arrays import Words, by_piece, window_hashes
+from fleetposture.llm.word_arrays import Words, by_piece, changes, window_hashes
 from fleetposture.operators.joins import lookup
+from fleetposture.storage import settle
+
+# How lists of coordinates meet their texts: the texts are not sorted, and the lists, which grow with the corpus and are
+# larger in memory than the planner can see, are not broadcast.
+BESIDE_TEXTS = "shuffle_hash"
+
+_PASSAGE_END = 0
+_ENTERING_FACTOR = 0xC2B2AE3D27D4EB4F
 
 
 def compacted_paths(passages: DataFrame, k: int) -> DataFrame:
@@ -26,34 +34,40 @@ def compacted_paths(passages: DataFrame, k: int) -> DataFrame:
     found at those coordinates. Two walks take the same path exactly if their spellings are equal.
     """
     texts = passages.select("passage", "text")
-    visits = texts.mapInArrow(
-        by_piece(partial(_node_visits, k=k)), "passage long, position int, node long, entering long, leaving long"
-    )
-    branches = F.expr(
-        "bool_or(entering IS NULL OR leaving IS NULL) OR min(entering) <> max(entering) OR min(leaving) <> max(leaving)"
-    )
-    junctions = visits.groupBy("node").agg(branches.alias("branches")).where("branches").select("node")
-    stops = lookup(visits.select("node", "passage", "position"), junctions, "node", "left_semi")
-    cuts = stops.groupBy("passage").agg(F.sort_array(F.collect_list("position")).alias("cuts"))
-    return texts.join(cuts, "passage").mapInArrow(
+    shapes = texts.mapInArrow(by_piece(partial(_node_shapes, k=k)), "node long, shape long")
+    branches = F.expr(f"min(shape) <> max(shape) OR min(shape) = {_PASSAGE_END}")
+    junctions = shapes.groupBy("node").agg(branches.alias("branches")).where("branches").select("node")
+    visits = texts.mapInArrow(by_piece(partial(_node_visits, k=k)), "node long, passage long, position int")
+    stops = lookup(visits, junctions, "node", "left_semi").groupBy("passage")
+    cuts = settle(texts.sparkSession, "cuts", lambda: stops.agg(F.sort_array(F.collect_list("position")).alias("cuts")))
+    return texts.join(cuts.hint(BESIDE_TEXTS), "passage").mapInArrow(
         by_piece(partial(_walks, k=k)), "passage long, start int, end int, spelling binary"
     )
 
 
+def _node_shapes(passages: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The distinct ways in which these passages go through each node, as a hash of the two edges that they take."""
+    words = Words(passages["text"])
+    hashes, starts = words.hashes(), words.window_starts(k - 1)
+    owners, ends = words.owners[starts], starts + k - 1
+    shapes = hashes.take(starts - 1, mode="clip") * _ENTERING_FACTOR + hashes.take(ends, mode="clip")
+    shapes[(starts == words.bounds[owners]) | (ends == words.bounds[owners + 1])] = _PASSAGE_END
+    nodes = window_hashes(hashes, k - 1)[starts]
+    order = np.argsort(nodes)
+    distinct = order[changes(nodes[order], shapes[order])]
+    return pa.record_batch({"node": nodes[distinct].view(np.int64), "shape": shapes[distinct].view(np.int64)})
+
+
 def _node_visits(passages: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """Each node that a passage runs through, with the edges it enters and leaves by, named by the word they add."""
+    """Each node that a passage runs through, and where."""
     words = Words(passages["text"])
-    hashes = words.hashes()
     starts = words.window_starts(k - 1)
-    owners, ends = words.owners[starts], starts + k - 1
-    labels = hashes.view(np.int64)
+    owners = words.owners[starts]
     return pa.record_batch(
         {
+            "node": window_hashes(words.hashes(), k - 1)[starts].view(np.int64),
             "passage": passages["passage"].take(owners),
             "position": (starts - words.bounds[owners]).astype(np.int32),
-            "node": window_hashes(hashes, k - 1)[starts].view(np.int64),
-            "entering": pa.array(labels.take(starts - 1, mode="clip"), mask=starts == words.bounds[owners]),
-            "leaving": pa.array(labels.take(ends, mode="clip"), mask=ends == words.bounds[owners + 1]),
         }
     )
 

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetposture.llm.corpus import identified
-from fleetposture.llm.de_bruijn import compacted_paths
+from fleetposture.llm.de_bruijn import BESIDE_TEXTS, compacted_paths
 from fleetposture.llm.word_arrays import Words, by_piece, changes, window_hashes
 from fleetposture.operators.joins import lookup
-from fleetposture.storage import materialize, settle
+from fleetposture.storage import materialize, scratch_folder, scratch_scope, settle
 
 WINDOW_WORDS = 35
 MINIMIZER_WORDS = 12
@@ -31,17 +31,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     Spans are sorted, disjoint ranges ``start`` to ``end`` of words, split at ASCII white space and counted from 0.
     Every occurrence counts, also the first and those within one document. Null, empty and short texts have no window.
-    Ids are read as by ``identified``, so a row that was loaded twice does not repeat itself.
+    Ids are read as by ``identified``, so a row that was loaded twice does not repeat itself. No rows give none.
     """
     if window < 2:
         raise ValueError("window must be at least two words")
     spark = docs.sparkSession
 
     def compute() -> DataFrame:
-        passages = settle(spark, "passages", lambda: _suspect_passages(docs, window))
-        distinct = passages.groupBy("digest").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-        distinct = materialize(distinct.withColumn("passage", F.monotonically_increasing_id()), "distinct-passages")
-        found = lookup(passages.drop("text"), _repeated_walks(distinct, window), "digest", "inner")
+        places, distinct = _distinct_passages(docs, window)
+        found = lookup(places, _repeated_walks(distinct, window), "digest", "inner")
         in_document = found.selectExpr("doc_id", "first", "inline(walks)").selectExpr(
             "doc_id", "struct(first + start AS start, first + end AS end) AS span"
         )
@@ -58,7 +56,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, spans_column: st
     """
     docs = identified(docs)
     spans = repeated_spans(docs, window).withColumnRenamed("spans", spans_column)
-    joined = docs.drop(spans_column).join(spans, "doc_id", "left")
+    joined = docs.drop(spans_column).join(spans.hint(BESIDE_TEXTS), "doc_id", "left")
     touched = F.when(F.col(spans_column).isNotNull(), F.make_valid_utf8("text"))
     # The mark keeps the optimizer from evaluating the function a second time for a later filter on the text.
     shortened = F.arrow_udf(_without_spans, "string").asNondeterministic()(touched, spans_column)
@@ -66,20 +64,37 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, spans_column: st
     return joined.withColumns({"text": F.coalesce(shortened, "text"), spans_column: listed})
 
 
+def _distinct_passages(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Where each suspect passage stands (``doc_id``, ``first``, ``digest``), and each distinct one with its text."""
+    spark = docs.sparkSession
+    kept = scratch_folder(spark, "passages")
+    with scratch_scope(spark):
+        passages = settle(spark, "passages", lambda: _suspect_passages(docs, window))
+        distinct = passages.groupBy("digest").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+        return (
+            materialize(passages.drop("text"), "places", under=kept),
+            materialize(distinct.withColumn("passage", F.monotonically_increasing_id()), "distinct", under=kept),
+        )
+
+
 def _suspect_passages(docs: DataFrame, window: int) -> DataFrame:
     """The longest runs of windows whose minimizers occur twice: ``doc_id``, ``first`` word, ``text`` and ``digest``."""
     texts = identified(docs.select("doc_id", F.make_valid_utf8("text").alias("text")))
+    runs = settle(docs.sparkSession, "suspect-runs", lambda: _suspect_runs(texts, window))
+    passages = texts.join(runs.hint(BESIDE_TEXTS), "doc_id").mapInArrow(
+        by_piece(partial(_passages, window=window)), "doc_id long, first int, text string"
+    )
+    return passages.withColumn("digest", F.unhex(F.sha2("text", 256)))
+
+
+def _suspect_runs(texts: DataFrame, window: int) -> DataFrame:
     runs = texts.mapInArrow(
         by_piece(partial(_minimizer_runs, window=window)), "minimizer long, uses int, doc_id long, start int, end int"
     )
     runs = materialize(runs, "minimizers", **{"parquet.enable.dictionary#minimizer": "false"})
     repeated = runs.groupBy("minimizer").agg(F.sum("uses").alias("uses")).where("uses > 1").select("minimizer")
     suspect = lookup(runs.drop("uses"), repeated, "minimizer", "left_semi")
-    by_document = _merged(suspect.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs")), "runs")
-    passages = texts.join(by_document, "doc_id").mapInArrow(
-        by_piece(partial(_passages, window=window)), "doc_id long, first int, text string"
-    )
-    return passages.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    return _merged(suspect.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs")), "runs")
 
 
 def _repeated_walks(distinct: DataFrame, window: int) -> DataFrame:
