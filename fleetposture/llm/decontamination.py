@@ -24,11 +24,12 @@ def contamination(
     and a document is contaminated if it has hits on at least ``min_hit_percent`` of its words. A null or empty text
     is clean, and so is every document when the benchmark is empty. Items without an id cause hits but are not listed.
     Document ids are read as by ``identified``; other columns are ignored. An index can stand for its documents.
+    Texts and items of any length are read whole, and no documents give no rows.
     """
 
     def compute() -> DataFrame:
         index = docs if isinstance(docs, PositionalIndex) else PositionalIndex.build(docs)
-        matches = materialize(index.search(benchmark, window, slop), "matches")
+        matches = materialize(index.search(benchmark, window, slop, repeats=False), "matches")
         items = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         counted = index.lengths().join(_covered_words(matches), "doc_id", "left").fillna({"n_hit": 0})
         enough = 100 * F.col("n_hit") >= min_hit_percent * F.col("n_words")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.errors import OutputExists
 from fleetposture.llm.corpus import ascii_lower, identified, words
-from fleetposture.operators.joins import broadcast_if_small, lookup
+from fleetposture.operators.joins import broadcast_if_small, keep_matching, lookup
 from fleetposture.storage import drafting, exists, materialize
 
 # ASCII letters and digits, and everything beyond ASCII. Java matches this six times as fast as the negated class.
@@ -20,6 +20,7 @@ TERM = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 
 ANCHORS_PER_WINDOW = 2
 WINDOWS_PER_SEGMENT = 64
+SHELVES_PER_MAGNITUDE = 32
 
 _POSTING_ENCODING = {
     "parquet.writer.version": "v2",
@@ -36,59 +37,71 @@ class PositionalIndex:
     """``postings`` stores the ``term_id``, ``doc_id`` and zero-based ``position`` for every word of ``texts``.
 
     A term's id is its hash. Two terms with one id only let more origins through to the last step, which compares words.
+    ``frequencies`` has the ``count`` of each ``term_id``, and ``word_counts`` the ``n_words`` of each ``doc_id``.
     """
 
     texts: DataFrame
     postings: DataFrame
+    frequencies: DataFrame
+    word_counts: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame) -> "PositionalIndex":
         """Index whole texts without a shuffle. Null texts have no words; ids are read as by ``identified``."""
         texts = identified(docs.select("doc_id", "text"))
         postings = _postings(texts).select(F.xxhash64("term").alias("term_id"), "doc_id", "position")
-        return cls(texts, materialize(postings, "postings", **_POSTING_ENCODING))
+        postings = materialize(postings, "postings", **_POSTING_ENCODING)
+        word_counts = postings.groupBy("doc_id").agg(F.count("*").alias("n_words"))
+        return cls(texts, postings, postings.groupBy("term_id").count(), word_counts)
 
     def save(self, folder: str) -> None:
         """Store the index in a new ``folder``, whole or not at all, so that later benchmarks need no new one.
 
-        The texts go with it: postings would silently miss matches in a corpus that has changed since.
+        The texts go with it: postings would silently miss matches in a corpus that has changed since. The postings
+        are put on shelves by their term's frequency and id, so that a search opens only those of its rare terms.
         """
         spark = self.texts.sparkSession
         if exists(spark, folder):
             raise OutputExists(f"{folder} already exists")
         with drafting(spark, folder) as draft:
-            self.texts.write.parquet(f"{draft}/texts")
-            self.postings.write.save(f"{draft}/postings", "parquet", **_POSTING_ENCODING)
+            for name in ("texts", "frequencies", "word_counts"):
+                getattr(self, name).write.parquet(f"{draft}/{name}")
+            counted = lookup(self.postings, spark.read.parquet(f"{draft}/frequencies"), "term_id", "inner")
+            shelved = counted.withColumn("shelf", _shelf()).drop("count").hint("rebalance", "shelf")
+            in_order = shelved.sortWithinPartitions("shelf", "term_id", "doc_id", "position")
+            in_order.write.save(f"{draft}/postings", "parquet", partitionBy="shelf", **_POSTING_ENCODING)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PositionalIndex":
-        return cls(spark.read.parquet(f"{folder}/texts"), spark.read.parquet(f"{folder}/postings"))
+        tables = {name: spark.read.parquet(f"{folder}/{name}") for name in ("texts", "frequencies", "word_counts")}
+        schema = f"term_id long, doc_id {dict(tables['texts'].dtypes)['doc_id']}, position int, shelf int"
+        return cls(postings=spark.read.schema(schema).parquet(f"{folder}/postings"), **tables)
 
     def lengths(self) -> DataFrame:
         """``doc_id`` and ``n_words`` of every document."""
-        counts = self.postings.groupBy("doc_id").agg(F.count("*").alias("n_words"))
-        return self.texts.select("doc_id").join(counts, "doc_id", "left").fillna({"n_words": 0})
+        return self.texts.select("doc_id").join(self.word_counts, "doc_id", "left").fillna({"n_words": 0})
 
-    def search(self, items: DataFrame, window: int, slop: int = 0) -> DataFrame:
+    def search(self, items: DataFrame, window: int, slop: int = 0, repeats: bool = True) -> DataFrame:
         """Every occurrence of every ``window`` consecutive words of ``items`` (``item_id``, ``text``).
 
         A shorter item is one window, an item without words has none, and a repeated row counts once. With ``slop``,
         a window also occurs where its rarest word is in place and each other one at most so many words from its own.
+        Without ``repeats``, a window that an item has several times is searched and reported only at its first place.
 
         Returns ``doc_id``, ``item_id``, the window's ``item_start`` and ``length``, its ``start`` in the document and
         ``displacement``, the furthest that any word is out of place. That is 0 for an exact phrase.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be positive and slop must not be negative")
-        segments = materialize(self._with_rarest(_segments(items, window)), "segments")
+        segments = materialize(self._with_rarest(_with_steps(_segments(items, window), repeats)), "segments")
         origins = materialize(self._intersect_rarest(segments, slop), "origins")
         return _whole_windows(lookup(self._intersect_all(origins, segments, slop), segments, "segment", "inner"))
 
     def _with_rarest(self, segments: DataFrame) -> DataFrame:
         """Add ``rarest``: for each window of a segment, the offsets of its terms with the shortest lists."""
         terms = segments.select("segment", F.posexplode("terms").alias("offset", "term"))
-        frequencies = self.postings.groupBy("term_id").count()
-        ranked = lookup(terms.withColumn("term_id", F.xxhash64("term")), frequencies, "term_id").fillna({"count": 0})
+        terms = terms.withColumn("term_id", F.xxhash64("term"))
+        ranked = lookup(terms, self.frequencies, "term_id").fillna({"count": 0})
         by_rarity = ranked.groupBy("segment").agg(
             F.sort_array(F.collect_list(F.struct("count", "offset")))["offset"].alias("by_rarity")
         )
@@ -97,19 +110,26 @@ class PositionalIndex:
             inside = F.filter("by_rarity", lambda offset: offset.between(start, start + F.col("length") - 1))
             return F.slice(inside, 1, ANCHORS_PER_WINDOW)
 
-        starts = F.sequence(F.lit(0), F.size("terms") - F.col("length"))
-        return segments.join(by_rarity, "segment").withColumn("rarest", F.transform(starts, rarest_from))
+        return segments.join(by_rarity, "segment").withColumn("rarest", F.transform("steps", rarest_from))
 
     def _intersect_rarest(self, segments: DataFrame, slop: int) -> DataFrame:
         """The origins in documents at which as many rare terms of a segment line up as one window has."""
         anchors = segments.withColumn("offset", F.explode(F.array_distinct(F.flatten("rarest")))).selectExpr(
             "xxhash64(terms[offset]) AS term_id", "segment", "offset", "size(rarest[0]) AS needed"
         )
-        found = lookup(self.postings, broadcast_if_small(materialize(anchors, "anchors")), "term_id", "inner")
+        anchors = materialize(anchors, "anchors")
+        found = lookup(self._postings_near(anchors), broadcast_if_small(anchors), "term_id", "inner")
         adjusted = _with_shifts(found, slop).withColumn("origin", F.expr("position - offset - shift"))
         agreeing = adjusted.groupBy("segment", "doc_id", "origin", "needed").count()
         return agreeing.where("count >= needed").select("segment", "doc_id", "origin")
 
+    def _postings_near(self, terms: DataFrame) -> DataFrame:
+        """The shelves that hold ``terms``, of which there are a few hundred at most. A new index has none yet."""
+        if "shelf" not in self.postings.columns:
+            return self.postings
+        shelves = keep_matching(self.frequencies, terms, "term_id").select(F.collect_set(_shelf())).first()[0]
+        return self.postings.where(F.col("shelf").isin(shelves))
+
     def _intersect_all(self, origins: DataFrame, segments: DataFrame, slop: int) -> DataFrame:
         """For each origin, ``misplaced`` maps the offset of every term found near its place to its distance from it."""
         terms = lookup(origins, segments.select("segment", "terms"), "segment", "inner").select(
@@ -130,6 +150,10 @@ def _postings(texts: DataFrame) -> DataFrame:
     return found.select(ascii_lower(F.col("word")).alias("term"), "doc_id", "position")
 
 
+def _shelf() -> Column:
+    return F.expr(f"int(length(string(count)) * {SHELVES_PER_MAGNITUDE} + pmod(term_id, {SHELVES_PER_MAGNITUDE}))")
+
+
 def _segments(items: DataFrame, window: int) -> DataFrame:
     """Items in overlapping stretches of bounded length. Neighbouring windows share their rare terms and one search."""
     terms = items.select("item_id", F.transform(words(F.col("text"), TERM), ascii_lower).alias("terms"))
@@ -141,12 +165,23 @@ def _segments(items: DataFrame, window: int) -> DataFrame:
     return materialize(cut.withColumn("segment", F.monotonically_increasing_id()), "segments")
 
 
+def _with_steps(segments: DataFrame, repeats: bool) -> DataFrame:
+    """Add ``steps``, the offsets at which a segment's windows start. A segment that only repeats others may go."""
+    every_step = F.sequence(F.lit(0), F.size("terms") - F.col("length"))
+    if repeats:
+        return segments.withColumn("steps", every_step)
+    windows = segments.withColumn("step", F.explode(every_step))
+    alike = windows.groupBy("item_id", F.expr("slice(terms, step + 1, length)"))
+    firsts = alike.agg(F.min(F.struct("first", "segment", "step")).alias("place")).select("place.*")
+    return segments.join(firsts.groupBy("segment").agg(F.sort_array(F.collect_list("step")).alias("steps")), "segment")
+
+
 def _with_shifts(rows: DataFrame, slop: int) -> DataFrame:
     return rows.withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
 
 
 def _whole_windows(aligned: DataFrame) -> DataFrame:
-    windows = aligned.select("*", F.posexplode("rarest").alias("step", "anchors")).withColumn(
+    windows = aligned.select("*", F.inline(F.arrays_zip("steps", "rarest")).alias("step", "anchors")).withColumn(
         "distances", F.expr("transform(sequence(step, step + length - 1), offset -> misplaced[offset])")
     )
     whole = windows.where("misplaced[anchors[0]] = 0 AND forall(distances, distance -> distance IS NOT NULL)")

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,21 @@ def test_a_stored_index_outlives_its_scratch_tables_and_is_never_overwritten(spa
     assert found[7].n_hit == 4
 
 
+def test_a_search_in_a_stored_index_opens_only_the_shelves_of_its_rare_terms(spark, tmp_path):
+    PositionalIndex.build(documents(spark, ["the " * 500 + "quick the fox"])).save(f"{tmp_path}/index")
+    (commonest,) = (file for file in tmp_path.glob("*/postings/*/*.parquet") if pq.read_metadata(file).num_rows > 2)
+    commonest.write_text("deliberately corrupted")
+    found = contamination(PositionalIndex.load(spark, f"{tmp_path}/index"), items(spark, [(1, "the quick the fox")]))
+    assert found.select("n_words", "n_hit").collect() == [(503, 4)]
+
+
+def test_a_window_that_an_item_repeats_can_be_searched_once(spark):
+    index, item = PositionalIndex.build(documents(spark, ["tick tock " * 20])), items(spark, [(1, "tick tock " * 60)])
+    every, once = (index.search(item, 13, repeats=repeats).collect() for repeats in (True, False))
+    assert (len(every), len(once)) == (28 * 54, 28)
+    assert sorted(once) == sorted(match for match in every if match.item_start < 2)
+
+
 def test_the_index_of_an_empty_corpus_can_be_stored(spark, tmp_path):
     PositionalIndex.build(documents(spark, [])).save(f"{tmp_path}/index")
     assert PositionalIndex.load(spark, f"{tmp_path}/index").lengths().collect() == []
