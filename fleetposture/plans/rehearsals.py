@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.concurrency import side_by_side
 from fleetposture.operators.frames import stack_labelled
-from fleetposture.plans.deciding_rows import DecidingRows
 from fleetposture.plans.delivery import open_ledger, push_records
-from fleetposture.plans.evidence import PAYLOAD_READINGS
 from fleetposture.plans.gates import rejected, valid
 from fleetposture.plans.job import SyncOutputs, deliver, quarantine, run_sync, write_outputs, write_payload
 from fleetposture.plans.payload import RECORD_SCHEMA, as_records, render, whole_records
@@ -117,12 +115,10 @@ def device_sync_incremental(spark: SparkSession, source: Source, earlier: dateti
 def device_payload(spark: SparkSession, source: Source) -> DataFrame:
     """The whole record of every user-device pair before the gates, also written as JSON.
 
-    That is the only copy of the records. The result is put together from the same stored deciding rows.
+    That is the only stored copy. The JSON has no place for a pair's key, so the result is built anew when it is read.
     """
     plan = SyncPlan.from_reply_log(spark, source)
-    pairs, tables = side_by_side(spark, lambda: plan.stored_pairs, lambda: plan.warehouse.inventory(PAYLOAD_READINGS))
-    gathering, deciding = side_by_side(spark, lambda: plan.gathering, lambda: DecidingRows.of(tables, pairs).stored())
-    records = as_records(plan.judged(deciding.attach(pairs, gathering)), plan.record_key)
+    records = plan.records(plan.stored_pairs)
     write_payload(records, _scratch_outputs(plan).payload)
     return records
 

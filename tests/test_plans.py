@@ -162,7 +162,7 @@ def test_rescans_and_repeated_service_texts_are_reduced_before_they_are_gathered
     }
     pooled = spark.range(1).selectExpr("id AS resource_id")
     inventory = Warehouse(spark, locations=tables).inventory(tables)
-    deciding, census = DecidingRows.of(inventory, pooled).stored(), take_census(inventory, pooled)
+    deciding, census = DecidingRows.of(inventory, pooled), take_census(inventory, pooled)
     assert deciding.entries.count() == 6
     assert sorted(census.collect()) == [(0, "device_services", 15_000, False), (0, "installed_software", 15_000, True)]
     record = deciding.attach(pooled, Gathering.of(pooled, ["resource_id"]))
