@@ -127,7 +127,7 @@ def _whole_records(lines: DataFrame, starts: DataFrame) -> DataFrame:
         "part": F.expr("reading.continues OR reading.unfinished"),
     })
     single = settled.where(~F.col("part") & (F.rtrim("text", F.lit("\r")) != "")).select("file", "record", "text")
-    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
     return single.union(settled.where("part").groupBy("file", "record").agg(F.array_join(in_order, "\n")))
 
 
