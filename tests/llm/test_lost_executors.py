@@ -3,9 +3,21 @@
 import pytest
 
 from fleetposture.llm import queries
+from fleetposture.llm.corpus import read_table
+from fleetposture.llm.spelling_variants import spelling_variants, word_occurrences
 
 
-@pytest.mark.parametrize("query", [queries.repeated_substrings, queries.near_duplicates])
+def triplets(spark, folder):
+    return queries.training_triplets(read_table(spark, folder, "embeddings"))
+
+
+def variants(spark, folder):
+    return spelling_variants(word_occurrences(read_table(spark, folder, "documents")))
+
+
+@pytest.mark.parametrize(
+    "query", [queries.repeated_substrings, queries.near_duplicates, queries.nearest_embeddings, triplets, variants]
+)
 def test_lost_work_is_done_again_with_the_same_result(spark, sample_data, request, query):
     folder = str(sample_data / "sf0.001")
     undisturbed = sorted(query(spark, folder).collect())
