@@ -64,3 +64,16 @@ def test_documents_are_repeated_with_their_columns(spark):
     mixed = repeat_documents(docs, mixture(sizes, cyclic_weights(sizes, [1]), share=2))
     expected = [(key, "own", "own", epoch) for key in (1, 2, 4) for epoch in (1, 2)]
     assert sorted(mixed.select("doc_id", "size", "copies", "epoch").collect()) == expected
+
+
+def test_random_sources_reach_the_targets_of_a_plain_loop(spark):
+    rng = random.Random(4)
+    sizes, weights = ({f"s{number}": rng.randint(1, top) for number in range(40)} for top in (1_000, 9))
+    expected, remaining, open_sources = {}, 1.7 * sum(sizes.values()), set(sizes)
+    while open_sources:
+        shares = {name: remaining * weights[name] / sum(map(weights.get, open_sources)) for name in open_sources}
+        settled = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]} or shares
+        expected |= settled
+        remaining, open_sources = remaining - sum(settled.values()), open_sources - settled.keys()
+    targets = source_targets(sized(spark, list(sizes.items())), weighted(spark, weights), 1.7)
+    assert {row.source: row.target for row in targets.collect()} == pytest.approx(expected)
