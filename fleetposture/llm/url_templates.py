@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetposture.llm.url_rules import ALLOW, BLOCK, content_label, host_of, is_suspect, path_of, with_rule
+from fleetposture.operators.frames import stack
 from fleetposture.operators.joins import lookup
 from fleetposture.storage import materialize, settle
 
@@ -24,33 +25,38 @@ class TemplateSettings:
     """How templates are grown and judged.
 
     A segment is rare below ``min_support`` URLs, and ``min_variety`` rare siblings make a variable. Branches are
-    similar within ``max_z`` standard errors. Below ``levels`` segments, the rest of a path is one last segment. Purity
-    is smoothed as if ``prior_weight`` more URLs had been labelled like those around. Around a host that is ``prior``.
+    similar within ``max_z`` standard errors. Purity is smoothed as if ``prior_weight`` more URLs had been labelled like
+    those around. Around a host that is ``prior``.
     """
 
     min_support: int = 3
     min_variety: int = 8
     max_z: float = 2.0
-    levels: int = 6
     prior: float = 0.5
     prior_weight: float = 2.0
     reject_from: float = 0.85
 
+    def __post_init__(self) -> None:
+        if self.min_variety < 2:
+            raise ValueError("It takes at least two different segments to make a variable")
+
 
 def path_templates(urls: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """The template of each ``host`` and ``shape`` in ``urls``, whose boolean ``is_bad`` is null where it is unknown.
 
     Returns ``host``, ``shape``, ``template`` and the template's ``n_urls``, ``n_labelled``, ``n_bad`` and ``purity``.
-    Only counts per distinct shape are shuffled, and every level is stored before the next is built.
+    Only counts per distinct shape are shuffled. Paths of any depth are followed to their end: each step takes the
+    unfinished ones through their next fork, and is stored before the next is built.
     """
     shapes = urls.groupBy("host", "shape").agg(
         F.count("*").alias("n_urls"), F.count("is_bad").alias("n_labelled"), F.count_if("is_bad").alias("n_bad")
     )
-    segments = F.slice(F.split("shape", "/", settings.levels + 1), 2, settings.levels)
-    paths = materialize(shapes.withColumns({"segments": segments, "template": F.lit("")}), "paths")
-    for level in range(paths.select(F.max(F.size("segments"))).first()[0] or 0):
-        paths = materialize(_descend(paths.withColumn("segment", F.get("segments", level)), settings), "paths")
+    segments = _after(F.split(F.coalesce("shape", F.lit("")), "/"), F.lit(0))
+    steps = [materialize(shapes.withColumns({"rest": segments, "template": F.lit("")}), "paths")]
+    while not (unfinished := steps[-1].where("size(rest) > 0")).isEmpty():
+        steps.append(materialize(_descend(_at_next_fork(unfinished), settings), "paths"))
 
+    paths = stack(step.where("size(rest) = 0") for step in steps)
     leaves = materialize(paths.groupBy("host", "template").agg(*_summed_counts()), "templates")
     return lookup(paths.select("host", "shape", "template"), _with_purity(leaves, settings), ["host", "template"])
 
@@ -101,6 +107,28 @@ def _with_purity(leaves: DataFrame, settings: TemplateSettings) -> DataFrame:
     return lookup(leaves, around, ["host", "parent"]).select(*leaves.drop("parent").columns, purity.alias("purity"))
 
 
+def _at_next_fork(paths: DataFrame) -> DataFrame:
+    """Move the segments on which all paths of a node agree from ``rest`` to ``template``, and the next to ``segment``.
+
+    Nodes are told apart by a hash here. Two that share one would only stop before their fork, which is harmless.
+    """
+    paths = paths.withColumn("node", F.xxhash64("host", "template"))
+    places = paths.select("node", F.posexplode("rest").alias("place", "segment")).groupBy("node", "place")
+    differing = places.agg((F.min("segment") != F.max("segment")).alias("differs")).where("differs")
+    forks = materialize(differing.groupBy("node").agg(F.min("place").alias("fork")), "forks")
+    fork = F.coalesce("fork", F.size("rest"))
+    moved = {
+        "template": F.concat_ws("/", "template", F.slice("rest", 1, fork)),
+        "segment": F.get("rest", fork),
+        "rest": _after(F.col("rest"), fork),
+    }
+    return lookup(paths, forks, "node").withColumns(moved).drop("node", "fork")
+
+
+def _after(segments: Column, place: Column) -> Column:
+    return F.slice(segments, place + 2, F.size(segments))
+
+
 def _descend(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Extend each path's ``template`` by the branch that its ``segment`` belongs to, if it has one at this level."""
     node = ["host", "template"]

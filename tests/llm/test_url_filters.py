@@ -64,6 +64,18 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark):
     assert [found[key].purity for key in (0, 2, 3, 4)] == pytest.approx([ads, 10 / 11, 10 / 11, 2 / 3])
 
 
+def test_a_variable_is_found_at_any_depth_in_one_step_per_fork(spark, written_plans):
+    stem = "/deep" * 2_000
+    labelled = [(f"{stem}/{name}/{page}", page == "ads") for name in "abcdefghijkl" for page in ("ads", "cv")]
+    unknown = [(f"{stem}/newcomer/ads", None), *(("/deep" * depth, None) for depth in range(1, 300))]
+    urls = table(spark, labelled + unknown, shape="string", is_bad="bool").withColumn("host", F.lit("a.org"))
+    found = by_id(path_templates(urls), "shape")
+    newcomer = found[f"{stem}/newcomer/ads"]
+    assert (newcomer.template, newcomer.n_bad, len(found)) == (f"{stem}/*/ads", 12, len(labelled + unknown))
+    assert found["/deep" * 299].template == "/deep" * 299
+    assert len(written_plans) < 10
+
+
 def test_fetched_pages_decide_for_the_unfetched_ones_of_their_template(spark):
     thin = "<nav>" + "word " * 99 + "</nav><p>Nothing here.</p>" + '<a href="/">link</a> ' * 99
     bodies = {"tag": thin, "story": "<p>" + "word " * 50, "note": "word " * 20}
@@ -109,6 +121,8 @@ def test_the_tree_equals_one_grown_by_plain_recursion(spark):
 
     rng = random.Random(7)
     paths = ["".join(f"/{rng.choice('aaaabbbbccdefghijklm')}" for _ in range(rng.randint(1, 3))) for _ in range(400)]
+    paths += [f"{'/deep' * 9}{path}{'/on' * rng.randint(0, 3)}" for path in paths[:200] if path.count("/") == 2]
+    paths += ["", "/", "//", "/*", "/a/", *("/deep" * depth for depth in range(1, 12))]
     urls = [(path, rng.choice([None, rng.random() < (0.9 if "/b" in path else 0.1)])) for path in paths]
     rows = table(spark, urls, shape="string", is_bad="bool").withColumn("host", F.lit("a.org"))
     found = path_templates(rows, TemplateSettings(max_z=1.7)).select("shape", "template")
