@@ -8,7 +8,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fleetposture.llm.html_regions import Block, Region, is_set_apart, plain_words, read_names, standing_claims
+from fleetposture.llm.html_regions import (
+    COUNTED_COMMENTS,
+    IS_CALLED_FURNITURE,
+    Block,
+    Region,
+    article_places,
+    counts_comments,
+    read_names,
+    standing_claims,
+)
 from fleetposture.llm.html_tokens import END, START, attribute_values, tokens
 from fleetposture.llm.word_arrays import text_function
 
@@ -42,6 +51,7 @@ FURNITURE_ROLES = frozenset(
 _COUNTS = ("words", "link_words", "sentence", "heading", "in_furniture", "named_furniture", "in_article")
 _BLOCKS = pa.list_(pa.struct([("text", pa.string()), *((name, pa.int32()) for name in _COUNTS)]))
 _HEADING_RANKS = {f"h{level}": 7 - level for level in range(1, 7)}
+_HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|(?<!-)visibility\s*:\s*hidden")
 _SENTENCE_END = re.compile(r"""[.!?…。！？؟।]["'”’»)]*\Z""")
 
 
@@ -63,6 +73,13 @@ def _ends_block(tag: str) -> bool:
     return tag in BLOCK_TAGS or "-" in tag
 
 
+def _names(tag: str, attrs: dict[str, str]) -> tuple[str, str]:
+    """What kind of element this is said to be, and what it is called. A heading's id only repeats its words."""
+    label = "-".join(attrs.get("aria-label", "").split())
+    own_names = "" if tag in _HEADING_RANKS else f"{attrs.get('id', '')} {label}"
+    return f"{attrs.get('class', '')} {attrs.get('itemprop', '')}", own_names
+
+
 class _Context(NamedTuple):
     tag: str = ""
     block_tag: str = ""
@@ -92,9 +109,9 @@ class _BlockReader:
                 self._add_text(value)
         self._end_block()
         claims = standing_claims(self._regions, self._blocks)
-        end = _article_end([None if is_set_apart(claims[block.region]) else block for block in self._blocks])
+        article = article_places(self._blocks, claims)
         return [
-            (block.text, *map(int, (*block[1:5], *claims[block.region], block.in_article and place < end)))
+            (block.text, *map(int, (*block[1:5], *claims[block.region], place in article)))
             for place, block in enumerate(self._blocks)
         ]
 
@@ -120,7 +137,20 @@ class _BlockReader:
             closed = self._open.pop()
             self._open_tags[closed.tag] -= 1
             if closed.region is not self._open[-1].region:
-                closed.region.end = len(self._blocks)
+                self._close_regions(closed.region)
+        if tag in _HEADING_RANKS and self._blocks and counts_comments(self._blocks[-1]):
+            self._start_comments()
+
+    def _close_regions(self, region: Region) -> None:
+        while region is not self._open[-1].region:
+            region.end, region = len(self._blocks), region.parent
+
+    def _start_comments(self) -> None:
+        """The heading that has just ended and the rest of the element around it are furniture."""
+        region = Region(self._open[-1].region, COUNTED_COMMENTS, False, IS_CALLED_FURNITURE, len(self._blocks) - 1)
+        self._regions.append(region)
+        self._open[-1] = self._open[-1]._replace(region=region)
+        self._blocks[-1] = self._blocks[-1]._replace(region=region)
 
     def _add_text(self, data: str) -> None:
         context = self._open[-1]
@@ -134,17 +164,17 @@ class _BlockReader:
     def _inner_context(self, tag: str, attrs: dict[str, str]) -> _Context:
         outer, kinds, is_block = self._open[-1], {tag, attrs.get("role")}, _ends_block(tag)
         has_names = attrs and is_block and tag not in ("html", "body")
-        names = f"{attrs.get('class', '')} {attrs.get('id', '')}" if has_names else ""
-        named, called_article = read_names(names, outer.in_article)
+        named, called_article = read_names(*_names(tag, attrs), outer.in_article) if has_names else (0, False)
         in_article = outer.in_article or called_article or not kinds.isdisjoint(("article", "main"))
         by_tag = tag in FURNITURE_TAGS and not (tag == "header" and in_article) or attrs.get("role") in FURNITURE_ROLES
+        by_tag |= tag == "article" and outer.in_article_element
 
         region = outer.region
         if by_tag or named:
             self._regions.append(region := Region(region, tag, by_tag, named, len(self._blocks)))
         for kind in kinds & {"article", "main"} if region else ():
             region.note(f"holds_{kind}")
-        hidden = "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", "")
+        hidden = "hidden" in attrs or "style" in attrs and _HIDING_STYLE.search(attrs["style"]) is not None
         return _Context(
             tag,
             tag if is_block else outer.block_tag,
@@ -162,11 +192,3 @@ class _BlockReader:
             counts = (len(words), min(self._link_words, len(words)))
             self._blocks.append(Block(" ".join(words), *counts, sentence, *self._context[-4:]))
         self._text, self._link_words, self._context, self._after_break = [], 0, None, False
-
-
-def _article_end(unclaimed: list[Block | None]) -> int:
-    """Where the article stops: with its own element if that has most of the marked text, and else with the page."""
-    marked = [(place, block) for place, block in enumerate(unclaimed) if block and block.in_article]
-    inner = [(place, block) for place, block in marked if block.in_article_element]
-    has_most = 2 * sum(plain_words(block) for _, block in inner) > sum(plain_words(block) for _, block in marked)
-    return inner[-1][0] + 1 if has_most else len(unclaimed)

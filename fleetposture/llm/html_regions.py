@@ -1,7 +1,7 @@
 """What a page's markup claims about its regions, and which of those claims only describe a wrapper of the article."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -12,6 +12,8 @@ FURNITURE_NAMES = frozenset(
     "copyright foot footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Those of them that also qualify a subject, as in "social history".
+QUALIFYING_NAMES = frozenset("related share social".split())
 STORY_NAMES = frozenset("article entry post story".split())
 ARTICLE_NAMES = STORY_NAMES | {"content", "main"}
 # Words at the end of a name that tell only an element's shape or place.
@@ -25,7 +27,12 @@ STATE_NAMES = frozenset("category has no tag with without".split())
 MENTIONS_FURNITURE, IS_CALLED_FURNITURE = 1, 2
 H1, H2 = 6, 5
 
+# The tag of a region that a count of comments starts. On a page with less other prose, the count is part of a byline.
+COUNTED_COMMENTS = "#comments"
+MIN_STORY_WORDS = 20
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_COMMENT_COUNT = re.compile(r"(?i)\d{1,9} (?:comments?|reply|replies)|(?:comments|replies) \(\d{1,9}\)")
 _JOINED_NAME = re.compile(f"({'|'.join(sorted(FURNITURE_NAMES))})(?:{'|'.join(sorted(SHAPE_NAMES))})")
 
 
@@ -61,14 +68,17 @@ class Block(NamedTuple):
     region: Region | None
 
 
-def read_names(names: str, in_article: bool) -> tuple[int, bool]:
-    """How strongly an element's classes and id call it furniture, and whether they call it the article.
+def read_names(kinds: str, own_names: str, in_article: bool) -> tuple[int, bool]:
+    """How strongly an element's names call it furniture, and whether they call it the article.
 
     A compound is what its last word says, as in English: ``site-footer`` is a footer, while ``related-work`` only
-    mentions such a word. An article's own header holds its title and is no furniture.
+    mentions such a word. It is also a part of what its first word says, like ``footer-links``, but not among the
+    ``own_names`` in an article: an id such as ``cookie-recipes`` tells a section's subject, unlike ``kinds`` such as
+    classes. An article's own header holds its title and is no furniture.
     """
     strength, is_article = 0, False
-    for name in names.split():
+    names = dict.fromkeys(own_names.split(), in_article) | dict.fromkeys(kinds.split(), False)
+    for name, may_be_subject in names.items():
         parts = (part.lower() for part in _NAME_PARTS.findall(name))
         words = [joined[1] if (joined := _JOINED_NAME.fullmatch(part)) else part for part in parts]
         if not words or words[0] in STATE_NAMES:
@@ -78,12 +88,18 @@ def read_names(names: str, in_article: bool) -> tuple[int, bool]:
             furniture -= {"header"}
         if furniture:
             head = next(word for word in reversed(words) if word not in SHAPE_NAMES)
-            strength = max(strength, IS_CALLED_FURNITURE if head in furniture else MENTIONS_FURNITURE)
+            is_part = words[0] in furniture - QUALIFYING_NAMES and not may_be_subject
+            strength = max(strength, IS_CALLED_FURNITURE if head in furniture or is_part else MENTIONS_FURNITURE)
         else:
             is_article |= not ARTICLE_NAMES.isdisjoint(words)
     return strength, is_article
 
 
+def counts_comments(block: Block) -> bool:
+    """Whether this is a heading like "3 comments". Without the number it could head a section of the article."""
+    return bool(block.heading and not block.link_words and _COMMENT_COUNT.fullmatch(block.text))
+
+
 def standing_claims(regions: Sequence[Region], blocks: Sequence[Block]) -> dict[Region | None, tuple[int, int]]:
     """For each of a page's regions in order: whether a tag makes it furniture, and how strongly a name does.
 
@@ -105,10 +121,15 @@ def standing_claims(regions: Sequence[Region], blocks: Sequence[Block]) -> dict[
         has_most = 2 * words > words_before[-1]
         if region.holds_main or region.tag == "form" and region.holds_article:
             return True
+        if region.tag == COUNTED_COMMENTS:
+            return prose_words < MIN_STORY_WORDS
         if not region.by_tag and region.named == MENTIONS_FURNITURE:
             return has_most and not has_own_article
         if has_own_article or words <= prose_words:
             return False
+        if region.by_tag and region.tag == "article":
+            # An article within another is a comment on it or a teaser, unless the outer one has no prose of its own.
+            return True
         if region.by_tag and region.tag != "form":
             # Such an element holds the page only if its end tag was forgotten.
             return has_most and top_titles > 0
@@ -117,6 +138,28 @@ def standing_claims(regions: Sequence[Region], blocks: Sequence[Block]) -> dict[
     return _inherited(regions, set(filter(wraps, regions)))
 
 
+def article_places(blocks: Sequence[Block], claims: Mapping[Region | None, tuple[int, int]]) -> set[int]:
+    """Which blocks the markup puts in the article.
+
+    It stops with its own element if that has most of the marked text, and before last headings that head only
+    furniture or teasers. An article that starts without a title takes the one right above it.
+    """
+    marked = [place for place, block in enumerate(blocks) if block.in_article]
+    own = [place for place in marked if not is_set_apart(claims[blocks[place].region])]
+    inner = [place for place in own if blocks[place].in_article_element]
+    inner_words, own_words = (sum(plain_words(blocks[place]) for place in places) for places in (inner, own))
+    body, end = (inner, inner[-1] + 1) if 2 * inner_words > own_words else (own, len(blocks))
+    last = max((place for place in body if not blocks[place].heading), default=end)
+    if any(block.in_article for block in blocks[last + 2 : last + 3]):
+        end = last + 1
+
+    places = {place for place in marked if place < end}
+    if own and own[0] and not blocks[own[0]].heading:
+        above = blocks[own[0] - 1]
+        places |= {own[0] - 1} if above.heading == H1 and not above.link_words else set()
+    return places
+
+
 def is_set_apart(claim: tuple[int, int]) -> bool:
     by_tag, named = claim
     return bool(by_tag) or named == IS_CALLED_FURNITURE

@@ -1,6 +1,7 @@
 """All pages here are made up for the tests."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -8,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetposture.llm.decision_tree import Split, fit_tree
+from fleetposture.llm.html_blocks import text_blocks
 from fleetposture.llm.html_extraction import bundled_labels, extract_main_text, fit_block_classifier
 from fleetposture.llm.queries import page_texts
 from tests.llm.corpora import by_id, table
+from tests.llm.page_reading import bundled_tree, main_text
 
 LONG = "The harbour was quiet that morning, and the boats lay still on water that nobody had disturbed for many hours."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All news</a></ul>'
@@ -77,6 +80,45 @@ UNSEEN_PAGES = {
     f'<cookie-bar role="dialog">{LONG}</cookie-bar><div role="main">{STORY}<ul class="share-buttons">{MENU}</ul>': TOLD,
 }
 
+OTHER = "I liked this piece very much and would like to read many more of its kind in the coming weeks, thank you."
+REMARK = f"<p>{OTHER}</p>"
+CLUTTERED_PAGES = {
+    f"<article>{STORY}<section><h3>Comments</h3><article>{REMARK}</article><article>{REMARK}</article>": TOLD,
+    f"<article><article>{STORY}</article><article><p>{LONG}</article></article>": f"{TOLD}\n{LONG}",
+    f"<main>{STORY}<section><h3>3 Comments</h3>{REMARK * 3}</section><p>{LONG}</main>": f"{TOLD}\n{LONG}",
+    f"<main>{STORY}<section><h3>Comments</h3><p>{LONG}</section></main>": f"{TOLD}\nComments\n{LONG}",
+    f"<article><h1>Title</h1><h6>3 comments</h6><p>{LONG}</article>": f"Title\n3 comments\n{LONG}",
+    f'<article>{STORY}<div itemprop="comment">{REMARK}</div><div aria-label="Reader comments">{REMARK}</div>': TOLD,
+    f'<main>{STORY}<div class="comment-thread">{REMARK}</div><div class="ad-unit">{REMARK}</div></main>': TOLD,
+    f'<div>{STORY}</div><div id="sidebar-primary">{REMARK}</div><div id="footer-info">{REMARK}</div>': TOLD,
+    f'<article>{STORY}<section id="cookie-recipes"><p>{LONG}</section></article>': f"{TOLD}\n{LONG}",
+    f'<article>{STORY}<div style="DISPLAY: NONE">{REMARK}</div><div style="visibility:hidden">{REMARK}</div>': TOLD,
+    f"<header>{MENU}</header><div><h1>Title</h1></div><article><p>{LONG}<p>{LONG}</article>": TOLD,
+    f'<main><article>{STORY}</article><h2>More</h2><article><h3><a href="/1">Another story</a></h3></article>': TOLD,
+    f"<div>{STORY}</div><aside><h3>About us</h3>{REMARK}</aside>": TOLD,
+    f'<div>{OTHER}</div><div itemprop="articleBody">{STORY}</div>': TOLD,
+}
+
+
+def assembled_page(rng: random.Random) -> tuple[str, str]:
+    """A story of random lengths, with furniture of random kinds before, inside and after it, and the story's text."""
+
+    def prose(fewest: int, most: int) -> str:
+        return " ".join(rng.choices(LONG[:-1].split(), k=rng.randint(fewest, most)))
+
+    def furniture() -> str:
+        tag, names = rng.choice([
+            *((tag, "") for tag in ("aside", "footer", "form", "nav")),
+            *(("div", names) for names in ("sidebar", "advert-wide", "comment-list", "cookie-message", "site-footer")),
+        ])
+        parts = [MENU, f"<h3>{prose(1, 4)}</h3>", f"<p>{prose(2, 12)}.</p>", f"<p>{prose(12, 40)}.</p>"]
+        return f'<{tag} class="{names}">{"".join(rng.sample(parts, rng.randint(1, 3)))}</{tag}>' * rng.randint(0, 1)
+
+    title, paragraphs = prose(1, 12), [f"{prose(15, 80)}.", *(f"{prose(3, 80)}." for _ in range(rng.randint(1, 4)))]
+    story = f"<h1>{title}</h1>" + "".join(f"<p>{paragraph}</p>{furniture()}" for paragraph in paragraphs)
+    tag = rng.choice(["article", "main", "div"])
+    return f"{furniture()}<{tag}>{story}</{tag}>{furniture()}", "\n".join([title, *paragraphs])
+
 
 def pages(spark, rows):
     return table(spark, rows, page_id="int64", url="string", html="string")
@@ -88,12 +130,29 @@ def test_marked_unmarked_and_broken_layouts(spark):
     assert [found[key].text for key in range(len(PAGES))] == list(PAGES.values())
 
 
-@pytest.mark.parametrize("expected", [MISLEADING_PAGES, UNSEEN_PAGES], ids=["misleading", "unseen"])
-def test_markup_that_only_resembles_furniture_costs_no_text(spark, expected):
+@pytest.mark.parametrize(
+    "expected", [MISLEADING_PAGES, UNSEEN_PAGES, CLUTTERED_PAGES], ids=["misleading", "unseen", "cluttered"]
+)
+def test_furniture_goes_and_markup_that_only_resembles_it_costs_no_text(spark, expected):
     found = by_id(extract_main_text(pages(spark, [(key, None, page) for key, page in enumerate(expected)])), "page_id")
     assert {page: found[key].text for key, page in enumerate(expected)} == expected
 
 
+def test_assembled_pages_equal_the_plain_classifier_and_nearly_all_give_their_story(spark):
+    written, stories = zip(*(assembled_page(random.Random(seed)) for seed in range(500)))
+    rows = pages(spark, [(key, None, page) for key, page in enumerate([*written, *MISLEADING_PAGES, *CLUTTERED_PAGES])])
+    found = dict(extract_main_text(rows).select("page_id", "text").collect())
+    cut = rows.select("page_id", text_blocks(F.col("html"))).collect()
+    assert found == {key: main_text([block.asDict() for block in blocks]) for key, blocks in cut}
+    assert sum(found[key] == story for key, story in enumerate(stories)) >= 0.95 * len(stories)
+
+
+@pytest.mark.xfail(strict=True, reason="The tree takes the title of an unmarked list of links for a subheading")
+def test_the_title_of_an_unmarked_list_of_links_goes(spark):
+    page = (0, None, f"<div>{STORY}</div><div><h4>Archives</h4>{MENU}</div>")
+    assert extract_main_text(pages(spark, [page]), bundled_tree()).first().text == TOLD
+
+
 def test_the_text_decides_under_a_name_that_could_mean_either(spark):
     rows = [(0, None, f'<article>{STORY}<div class="related-reading">{body}</div></article>') for body in (LONG, MENU)]
     assert [row.text for row in extract_main_text(pages(spark, rows)).collect()] == [f"{TOLD}\n{LONG}", TOLD]
