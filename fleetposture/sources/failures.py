@@ -2,8 +2,10 @@
 
 from py4j.protocol import Py4JJavaError, Py4JNetworkError
 from pyspark.errors import PythonException
+from pyspark.sql import SparkSession
 
 from fleetposture.errors import FleetPostureError
+from fleetposture.storage import materialize, scratch_scope
 
 # What Spark says when an action was stopped, or when the cluster rather than the data let it down.
 JOB_FAULTS = (
@@ -31,6 +33,19 @@ def blames_source(error: Exception) -> bool:
     return not any(fault in account for fault in JOB_FAULTS)
 
 
+def confirm_job_runs(spark: SparkSession) -> None:
+    """Shuffle, store and read back one row that comes from no source, and raise if even that fails.
+
+    Reading a source may pass through scratch storage, whose refusal can sound just like the source's own. This
+    control tells the two apart whatever the message says.
+    """
+    try:
+        with scratch_scope(spark):
+            materialize(spark.range(1, numPartitions=1).repartition(2), "control").first()
+    except Exception as error:
+        raise FleetPostureError(f"The job fails even without its sources: {gist(error)}") from error
+
+
 def gist(error: Exception) -> str:
     """The one line of an error that says what happened."""
     message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error

@@ -21,7 +21,7 @@ from fleetposture.errors import OutputExists, SourceUnavailable
 from fleetposture.operators.frames import stack
 from fleetposture.sinks.datasets import write_dataset
 from fleetposture.sources.cleaning import by_position, drop_loader_columns, tokens_to_null
-from fleetposture.sources.failures import blames_source, gist
+from fleetposture.sources.failures import blames_source, confirm_job_runs, gist
 from fleetposture.sources.locations import Location
 from fleetposture.sources.warehouse import Warehouse
 
@@ -77,6 +77,7 @@ class Snapshot:
         storage.write_text(spark, f"{folder}/_started", "")
         pulls = side_by_side(spark, *(partial(_pull, warehouse, name, folder, waits, pause) for name in located))
         for pull in (pull for pull in pulls if pull.error):
+            confirm_job_runs(spark)
             verdict = f"Table {pull.table_name} failed {pull.attempts} times: {pull.error}"
             if needs[pull.table_name]:
                 raise SourceUnavailable(verdict)

@@ -21,7 +21,7 @@ from fleetposture.operators.joins import lookup
 from fleetposture.policy import DEFAULT_POLICY, Policy
 from fleetposture.sources.cleaning import conform, drop_loader_columns, number_rows, tokens_to_null
 from fleetposture.sources.csv_chunks import PLACE
-from fleetposture.sources.failures import blames_source, gist
+from fleetposture.sources.failures import blames_source, confirm_job_runs, gist
 from fleetposture.sources.layout import REGISTRY, STANDARD_COLUMNS, InventoryTable
 from fleetposture.sources.locations import Location
 
@@ -187,6 +187,7 @@ class Warehouse:
             return None
 
     def _lose(self, label: str, why: str) -> None:
+        confirm_job_runs(self.spark)
         self.lost_tables.add(label)
         log.warning("%s; treating it as absent", why)
 

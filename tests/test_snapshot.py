@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from fleetposture.errors import OutputExists, SourceUnavailable
+from fleetposture import storage
+from fleetposture.errors import FleetPostureError, OutputExists, SourceUnavailable
 from fleetposture.plans.diagnostics import registry_load
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.sources import Location, Warehouse
@@ -103,3 +104,16 @@ def test_a_failure_of_the_job_never_makes_a_table_absent(spark, office, tmp_path
         with pytest.raises(Exception, match=fault.strip("[]")):
             action()
     assert site.lost_tables == set()
+
+
+def test_unwritable_scratch_storage_does_not_make_sound_chunks_absent(spark, office, tmp_path, monkeypatch):
+    (tmp_path / "chunk.csv").write_text("7,1\n")
+    chunks = Location(f"{tmp_path}/chunk.csv", "csv", column_names=["resource_id", "protectionstatus"])
+    assert required_only(spark, office, bitlocker=chunks).inventory()["bitlocker"].count() == 1
+
+    monkeypatch.setattr(storage, "_shared_root", lambda _: f"{tmp_path}/chunk.csv/no-folder")
+    site = required_only(spark, office, bitlocker=chunks)
+    for action in (site.inventory, lambda: Snapshot.take(site, f"{tmp_path}/snapshot", waits=[])):
+        with pytest.raises(FleetPostureError, match="even without its sources"):
+            action()
+    assert site.lost_tables == set()
