@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetposture.functions.text import non_empty, whole_number
 from fleetposture.operators.frames import quoted
+from fleetposture.operators.joins import broadcast_if_small, lookup
 from fleetposture.sources.layout import SPELLINGS, Columns
 from fleetposture.storage import materialize
 
@@ -16,6 +18,9 @@ NULL_TOKENS = ("null", "NULL", "Null")
 
 LOADER_PREFIX = "__"
 
+# Enough for a time in nanoseconds.
+_NUMBER_WIDTH = 19
+
 
 def drop_loader_columns(rows: DataFrame) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if name.startswith(LOADER_PREFIX)))
@@ -68,18 +73,34 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(0).where("false").selectExpr(*nulls)
 
 
+def with_turns(files: DataFrame, *then_by: str) -> DataFrame:
+    """A stored copy of ``files`` with a ``turn`` that grows along the paths in ``file``, and ``then_by`` other columns.
+
+    Numbers in a path count as numbers, so ``chunk_2`` comes before ``chunk_10``. Exports seldom pad them, and the order
+    of the files decides which of a device's rows is its last. This is too slow to work out for every row of a file.
+    """
+    padded = F.regexp_replace("file", "[0-9]+", f"{'0' * (_NUMBER_WIDTH - 1)}$0")
+    aligned = F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1")
+    ordered = files.withColumn("aligned", aligned).orderBy("aligned", "file", *then_by).drop("aligned")
+    return materialize(ordered.withColumn("turn", F.monotonically_increasing_id()), "turns")
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_seq`` to a source that lacks it: along ``order_by``, then by file name and place in the file.
+    """Add ``row_seq`` to a source that lacks it: along ``order_by``, then by its file's turn and its place in the file.
 
     The numbers depend on how the rows were partitioned, so they are stored to keep them the same for every reader.
     """
     try:
-        placed = rows.withColumn("_place", F.struct(F.input_file_name(), F.input_file_block_start()))
+        placed = rows.withColumns({"_file": F.input_file_name(), "_split": F.input_file_block_start()})
+        place, paths = ["_file", "_split", "_count"], rows.inputFiles()
     except AnalysisException:
         # A view over several tables has no single file behind a row.
-        placed = rows.withColumn("_place", F.lit(0))
+        placed, place, paths = rows, ["_count"], []
     counted = placed.withColumn("_count", F.monotonically_increasing_id())
-    ordered = counted.orderBy(*order_by, "_place", "_count").drop("_place", "_count")
+    if len(paths) > 1:
+        turns = with_turns(rows.sparkSession.createDataFrame(pa.table({"file": paths}))).toDF("_file", "_turn")
+        counted, place = lookup(counted, broadcast_if_small(turns), "_file"), ["_turn", *place]
+    ordered = counted.orderBy(*order_by, *place).drop(*place)
     return materialize(ordered.select(F.monotonically_increasing_id().alias("row_seq"), "*"), "numbered")
 
 

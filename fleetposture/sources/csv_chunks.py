@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 from fleetposture.functions.text import text_array
 from fleetposture.operators.joins import broadcast_if_small
-from fleetposture.sources.cleaning import NULL_TOKENS
+from fleetposture.sources.cleaning import NULL_TOKENS, with_turns
 from fleetposture.sources.csv_text import cell_at, cell_values, split_cells, split_records
 from fleetposture.storage import materialize
 
@@ -49,12 +49,12 @@ def read_chunks(
 
     text = F.rtrim("text", F.lit("\r"))
     at_carriage_returns = F.when(text.contains("\r"), split_records(text)).otherwise(F.array(text))
-    cells = records.select("file", "record", F.posexplode(at_carriage_returns)).withColumn("cells", split_cells("col"))
+    cells = records.select("turn", "record", F.posexplode(at_carriage_returns)).withColumn("cells", split_cells("col"))
     is_header = F.expr("record = 1 AND pos = 0") & (cell_values("col") == text_array(column_names))
 
     kinds = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
     columns = (_typed(cell_at(place), kinds.get(name, StringType())) for place, name in enumerate(column_names))
-    return cells.where(~is_header).select(*columns, F.struct("file", "record", "pos")).toDF(*column_names, PLACE)
+    return cells.where(~is_header).select(*columns, F.struct("turn", "record", "pos")).toDF(*column_names, PLACE)
 
 
 def _numbered_lines(lines: DataFrame) -> DataFrame:
@@ -96,7 +96,10 @@ def _reading(opens: np.ndarray, closes: np.ndarray, filled: np.ndarray, inside:
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """Whether each split starts ``inside`` a quoted cell, by the rule for lines, and the ``records_before`` it."""
+    """Whether each split starts ``inside`` a quoted cell, by the rule for lines, and the ``records_before`` it.
+
+    Its ``turn`` is a number that grows in input order, so that no record has to carry its file's path through a sort.
+    """
     summaries = lines.groupBy("file", "split").agg(
         F.max_by("if_outside.unfinished", "line").alias("opens"),
         F.max_by(~F.col("if_inside.unfinished"), "line").alias("closes"),
@@ -113,22 +116,23 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         .withColumn("records_before", F.sum(records).over(so_far) - records)
         .withColumn("cut_short", F.col("unfinished") & F.lead("split").over(so_far).isNull())
     )
-    starts = materialize(chained.select("file", "split", "inside", "records_before", "cut_short"), "chunk-splits")
+    starts = with_turns(chained.select("file", "split", "inside", "records_before", "cut_short"), "split")
     if damaged := starts.where("cut_short").first():
         raise EOFError(f"{damaged.file} ends inside a quoted cell")
     return starts
 
 
 def _whole_records(lines: DataFrame, starts: DataFrame) -> DataFrame:
-    """``file``, ``record`` counted from 1, and ``text``."""
+    """The ``turn`` of the split in which each starts, ``record`` counted from 1 in its file, and ``text``."""
     placed = lines.join(broadcast_if_small(starts), ["file", "split"])
     settled = placed.withColumn("reading", F.expr("IF(inside, if_inside, if_outside)")).withColumns({
         "record": F.expr("records_before + reading.record"),
         "part": F.expr("reading.continues OR reading.unfinished"),
     })
-    single = settled.where(~F.col("part") & (F.rtrim("text", F.lit("\r")) != "")).select("file", "record", "text")
+    single = settled.where(~F.col("part") & (F.rtrim("text", F.lit("\r")) != "")).select("turn", "record", "text")
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
-    return single.union(settled.where("part").groupBy("file", "record").agg(F.array_join(in_order, "\n")))
+    whole = (F.min("turn").alias("turn"), F.array_join(in_order, "\n").alias("text"))
+    return single.unionByName(settled.where("part").groupBy("file", "record").agg(*whole).drop("file"))
 
 
 def _typed(cell: Column, kind: DataType) -> Column:

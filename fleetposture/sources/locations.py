@@ -16,8 +16,9 @@ class Location:
     """A path with its file ``format``, or without a format the name of a catalog table.
 
     ``schema`` spares text formats a pass to infer one. ``order_by`` gives the input order of a table that has no
-    ``row_seq`` column; by default that is the order of its files. CSV files start with a header, unless they are the
-    chunks of a warehouse export, whose ``column_names`` are given here instead and typed by ``schema``.
+    ``row_seq`` column; by default that is the order of its files, in which ``2.csv`` comes before ``10.csv``. CSV files
+    start with a header, unless they are the chunks of a warehouse export, whose ``column_names`` are given here instead
+    and typed by ``schema``.
     """
 
     address: str

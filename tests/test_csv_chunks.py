@@ -63,6 +63,24 @@ def test_a_cell_that_looks_like_records_may_span_many_splits(spark, tmp_path):
     assert sum("chunk-lines" in file for file in rows.inputFiles()) > 4, "one chunk is read by many tasks"
 
 
+@pytest.mark.parametrize("settings", [{"column_names": NAMES}, {}], ids=["chunks", "files with a header"])
+def test_numbers_in_file_names_count_as_numbers(spark, tmp_path, settings):
+    names = ["day9_0", "day9_02", "day9_2", "day9_10", "day9_100", "day9_1000000000000000000", "day10_1", "end"]
+    for name in names:
+        (tmp_path / f"{name}.csv").write_text(f'x,y,z\n{name},"two\nlines",1\n{name},one line,2\n')
+    warehouse = Warehouse(cut_every(spark, 16), locations={"export": Location(str(tmp_path), "csv", **settings)})
+    found = warehouse.numbered("export").orderBy("row_seq").select("x", "z").collect()
+    assert found == [(name, place) for name in names for place in "12"]
+
+
+def test_the_last_chunk_decides_a_setting(spark, tmp_path):
+    for number in range(12):
+        (tmp_path / f"chunk_{number}.csv").write_text(f"7,{4 if number == 11 else 1}\n")
+    chunks = Location(str(tmp_path), "csv", column_names=["ResourceID", "AUOptions0"])
+    updates = Warehouse(spark, locations={"windows_update": chunks}).table("windows_update")
+    assert updates.selectExpr("max_by(auoptions0, row_seq)").first()[0] == "4"
+
+
 def test_a_schema_types_the_columns_that_it_names(spark, tmp_path):
     (tmp_path / "chunk.csv.gz").write_bytes(gzip.compress(b"7,null,2025-03-09T10:30:00.000001Z\nnull,,\n"))
     assert in_input_order(spark, tmp_path, schema="x bigint, z timestamp") == [
