@@ -95,9 +95,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+    """The paths that match a glob pattern, sorted. They leave the JVM as one text, since a call for each is slow."""
     files, path = _open(spark, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.globStatus(path))
+    if not paths:
+        return []
+    return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def size(spark: SparkSession, folder: str) -> int:

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 
 from fleetposture import storage
 from fleetposture.concurrency import side_by_side
@@ -175,3 +176,20 @@ def test_a_settled_result_outlives_the_scratch_tables_behind_it(spark):
 
     assert storage.settle(spark, "test", compute).count() == 5
     assert not any(storage.exists(spark, file) for file in behind[0].inputFiles())
+
+
+def test_a_long_history_takes_no_more_calls_to_the_jvm_to_list(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    names = [f"{number:04d}-é, x" for number in range(500)]
+    for name in names:
+        (tmp_path / name).mkdir()
+
+    def counting(command, *arguments, **options):
+        calls.append(command.startswith(CALL_COMMAND_NAME))
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", counting)
+    assert storage.find(spark, f"{tmp_path}/*-*") == [f"file:{tmp_path}/{name}" for name in names]
+    assert 0 < sum(calls) < 20
+    assert storage.find(spark, f"{tmp_path}/none") == storage.find(spark, f"{tmp_path}/none*") == []
