@@ -52,6 +52,8 @@ _COUNTS = ("words", "link_words", "sentence", "heading", "in_furniture", "named_
 _BLOCKS = pa.list_(pa.struct([("text", pa.string()), *((name, pa.int32()) for name in _COUNTS)]))
 _HEADING_RANKS = {f"h{level}": 7 - level for level in range(1, 7)}
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|(?<!-)visibility\s*:\s*hidden")
+# Thai, Lao, Burmese, Khmer, kana and Han letters, which are written without spaces between words.
+_UNSPACED_RUN = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+")
 _SENTENCE_END = re.compile(r"""[.!?…。！？؟।]["'”’»)]*\Z""")
 
 
@@ -60,7 +62,8 @@ def text_blocks(html: Column) -> Column:
 
     Each has its ``text`` with references decoded and white space collapsed, ``words``, ``link_words``, ``heading``
     (6 for ``h1`` down to 1 for ``h6``, else 0) and ``named_furniture`` (see ``read_names``). It has 0 or 1 for whether
-    it ends a ``sentence`` outside a link, is ``in_furniture`` by a tag or role, and is ``in_article``.
+    it ends a ``sentence`` outside a link, is ``in_furniture`` by a tag or role, and is ``in_article``. In a script
+    without spaces, two letters count as a word.
     """
     return text_function(_blocks_of_pages, from_arrow_type(_BLOCKS))(html)
 
@@ -80,11 +83,21 @@ def _names(tag: str, attrs: dict[str, str]) -> tuple[str, str]:
     return f"{attrs.get('class', '')} {attrs.get('itemprop', '')}", own_names
 
 
+def _is_hidden(attrs: dict[str, str]) -> bool:
+    return "hidden" in attrs or "style" in attrs and _HIDING_STYLE.search(attrs["style"]) is not None
+
+
+def _count_words(text: str) -> int:
+    unspaced = 0 if text.isascii() else sum(map(len, _UNSPACED_RUN.findall(text)))
+    return max(len(text.split()), unspaced // 2)
+
+
 class _Context(NamedTuple):
     tag: str = ""
     block_tag: str = ""
     unseen: bool = False
     linked: bool = False
+    in_inline_furniture: bool = False
     heading: int = 0
     in_article: bool = False
     in_article_element: bool = False
@@ -98,6 +111,7 @@ class _BlockReader:
         self._regions: list[Region] = []
         self._text: list[str] = []
         self._link_words, self._context, self._after_break, self._after_link = 0, None, False, False
+        self._only_inline_furniture = True
 
     def read(self, html: str) -> list[tuple]:
         for kind, value, attributes in tokens(html):
@@ -159,7 +173,8 @@ class _BlockReader:
         self._text.append(data)
         if not data.isspace():
             self._context, self._after_break, self._after_link = self._context or context, False, context.linked
-            self._link_words += len(data.split()) if context.linked else 0
+            self._link_words += _count_words(data) if context.linked else 0
+            self._only_inline_furniture &= context.in_inline_furniture
 
     def _inner_context(self, tag: str, attrs: dict[str, str]) -> _Context:
         outer, kinds, is_block = self._open[-1], {tag, attrs.get("role")}, _ends_block(tag)
@@ -168,27 +183,41 @@ class _BlockReader:
         in_article = outer.in_article or called_article or not kinds.isdisjoint(("article", "main"))
         by_tag = tag in FURNITURE_TAGS and not (tag == "header" and in_article) or attrs.get("role") in FURNITURE_ROLES
         by_tag |= tag == "article" and outer.in_article_element
+        # A page with an open dialog says this of all its other content, so a whole region may still be the article.
+        decorative = attrs.get("aria-hidden") == "true"
+        named = IS_CALLED_FURNITURE if decorative and has_names and kinds.isdisjoint(("article", "main")) else named
 
         region = outer.region
         if by_tag or named:
             self._regions.append(region := Region(region, tag, by_tag, named, len(self._blocks)))
         for kind in kinds & {"article", "main"} if region else ():
             region.note(f"holds_{kind}")
-        hidden = "hidden" in attrs or "style" in attrs and _HIDING_STYLE.search(attrs["style"]) is not None
         return _Context(
             tag,
             tag if is_block else outer.block_tag,
-            outer.unseen or hidden or tag in UNSEEN_TAGS,
+            outer.unseen or tag in UNSEEN_TAGS or _is_hidden(attrs),
             outer.linked or tag == "a" and "href" in attrs,
+            not is_block and (outer.in_inline_furniture or self._is_inline_furniture(attrs, decorative)),
             _HEADING_RANKS.get(tag, 0 if is_block else outer.heading),
             in_article,
             outer.in_article_element or "article" in kinds,
             region,
         )
 
+    def _is_inline_furniture(self, attrs: dict[str, str], decorative: bool) -> bool:
+        """It counts only if it fills its block. In headings and code, names like ``comment`` merely style the text."""
+        outer = self._open[-1]
+        if outer.heading or self._open_tags["pre"] or self._open_tags["code"]:
+            return False
+        return decorative or read_names(attrs.get("class", ""), "", outer.in_article)[0] == IS_CALLED_FURNITURE
+
     def _end_block(self) -> None:
-        if words := "".join(self._text).split():
-            sentence = not self._after_link and _SENTENCE_END.search(words[-1][-8:]) is not None
-            counts = (len(words), min(self._link_words, len(words)))
-            self._blocks.append(Block(" ".join(words), *counts, sentence, *self._context[-4:]))
+        if text := " ".join("".join(self._text).split()):
+            sentence = not self._after_link and _SENTENCE_END.search(text[-8:]) is not None
+            words, context, place = _count_words(text), self._context, len(self._blocks)
+            if self._only_inline_furniture:
+                self._regions.append(Region(context.region, "span", False, IS_CALLED_FURNITURE, place, place + 1))
+                context = context._replace(region=self._regions[-1])
+            self._blocks.append(Block(text, words, min(self._link_words, words), sentence, *context[-4:]))
         self._text, self._link_words, self._context, self._after_break = [], 0, None, False
+        self._only_inline_furniture = True

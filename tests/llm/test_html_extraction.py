@@ -97,6 +97,13 @@ CLUTTERED_PAGES = {
     f'<main><article>{STORY}</article><h2>More</h2><article><h3><a href="/1">Another story</a></h3></article>': TOLD,
     f"<div>{STORY}</div><aside><h3>About us</h3>{REMARK}</aside>": TOLD,
     f'<div>{OTHER}</div><div itemprop="articleBody">{STORY}</div>': TOLD,
+    f'<article>{STORY}<div aria-hidden="true">{REMARK}</div><p><i aria-hidden="true">* * *</i></article>': TOLD,
+    f'<div aria-hidden="true"><article>{STORY}</article></div><div role="dialog">{REMARK}</div>': TOLD,
+    f'<main aria-hidden="true"><p>{LONG}</main><div role="dialog">{REMARK}</div>': LONG,
+    f'<article>{STORY}<span class="advert">Sale: <b>{OTHER}</b></span><p>{LONG}</article>': f"{TOLD}\n{LONG}",
+    f'<article>{STORY}<p><span class="menu">File</span> opens it.</article>': f"{TOLD}\nFile opens it.",
+    f'<article>{STORY}<pre><span class="comment"># to do</span></pre></article>': f"{TOLD}\n# to do",
+    f'<div><h2><span class="header">Title</span></h2><p>{LONG}<p>{LONG}</div>': TOLD,
 }
 
 
@@ -153,6 +160,13 @@ def test_the_title_of_an_unmarked_list_of_links_goes(spark):
     assert extract_main_text(pages(spark, [page]), bundled_tree()).first().text == TOLD
 
 
+def test_a_page_written_without_spaces_has_words_too(spark):
+    title, prose = "港口的早晨", "那天早上港口很安静，船只停在水面上，好几个小时都没有人来打扰它们，渔民也都还没有起床。"
+    rows = pages(spark, [(0, None, f"<div>{MENU}</div><div><h1>{title}</h1><p>{prose}<p>{prose}</div>{MENU}")])
+    assert [block.words for block in rows.select(text_blocks(F.col("html"))).first()[0][2:4]] == [2, 19]
+    assert extract_main_text(rows, bundled_tree()).first().text == f"{title}\n{prose}\n{prose}"
+
+
 def test_the_text_decides_under_a_name_that_could_mean_either(spark):
     rows = [(0, None, f'<article>{STORY}<div class="related-reading">{body}</div></article>') for body in (LONG, MENU)]
     assert [row.text for row in extract_main_text(pages(spark, rows)).collect()] == [f"{TOLD}\n{LONG}", TOLD]
