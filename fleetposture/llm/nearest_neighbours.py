@@ -30,6 +30,7 @@ from fleetposture.llm.vector_shards import (
     measure,
     paired_products,
 )
+from fleetposture.operators.joins import drop_matching
 from fleetposture.sinks.datasets import read_dataset, write_dataset
 from fleetposture.storage import materialize, settle
 
@@ -67,13 +68,19 @@ class HashIndex:
         thinned = vectors.where(F.pmod(draw, max(count // settings.max_sample, 1)) == 0)
         sample = thinned.orderBy(draw, "vec_id").limit(settings.max_sample).toArrow()["vector"]
         rotation = Rotation.fit(matrix(sample, dimensions, float), settings.bits, settings.iterations, settings.seed)
+        return cls(rotation, materialize(_coded(vectors, rotation), "codes"))
 
-        def encode(batch: pa.Array) -> pa.Array:
-            codes = rotation.encode(matrix(batch, dimensions, float)).view(np.int64)
-            return pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1]).cast(pa.list_(pa.int64()))
+    def updated(self, embeddings: DataFrame) -> "HashIndex":
+        """This index with the rows of ``embeddings`` added, in place of any with their ids. Only those are encoded.
 
-        coded = vectors.withColumn("code", F.arrow_udf(encode, "array<long>")("vector"))
-        return cls(rotation, materialize(coded, "codes"))
+        An id that comes with no usable vector, such as a null, leaves the index. The rotation is kept, so ``recall``
+        tells when the collection has drifted enough to ``build`` anew. Vectors with more dimensions are refused.
+        """
+        vectors, dimensions = _usable(embeddings), len(self.rotation.centre)
+        if measure(vectors)[1] > dimensions:
+            raise ValueError(f"The index was built for vectors of at most {dimensions} dimensions")
+        kept = drop_matching(self.rows, embeddings.select(F.col("vec_id").cast("long")), "vec_id")
+        return HashIndex(self.rotation, materialize(kept.unionByName(_coded(vectors, self.rotation)), "codes"))
 
     def search(
         self, queries: DataFrame, k: int = NEIGHBOURS, confidence: float = CONFIDENCE, shard_rows: int = SHARD_ROWS
@@ -114,6 +121,14 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return finite_vectors(embeddings).where(F.exists("vector", lambda component: component != 0))
 
 
+def _coded(vectors: DataFrame, rotation: Rotation) -> DataFrame:
+    def encode(batch: pa.Array) -> pa.Array:
+        codes = rotation.encode(matrix(batch, len(rotation.centre), float)).view(np.int64)
+        return pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1]).cast(pa.list_(pa.int64()))
+
+    return vectors.withColumn("code", F.arrow_udf(encode, "array<long>")("vector"))
+
+
 def _nearest(rows: DataFrame, queries: DataFrame, open_shard: partial, k: int, shard_rows: int) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")

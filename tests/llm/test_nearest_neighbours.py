@@ -94,6 +94,21 @@ def test_a_stored_index_answers_alike_and_measures_its_own_recall(spark, tmp_pat
     assert loaded.recall(asked, k=4, confidence=0.05) == hasty < 0.95
 
 
+def test_an_update_adds_replaces_and_removes_vectors(spark):
+    points = clustered(np.random.default_rng(6), 600, 16).tolist()
+    built = HashIndex.build(embeddings(spark, list(enumerate(points[:300]))))
+    changes = [*enumerate(points[300:], 250), (0, None), (250, points[300]), (None, points[1])]
+    vectors = dict(enumerate(points[1:250] + points[300:], 1))
+    index = built.updated(embeddings(spark, changes).withColumn("code", F.lit("other"))).updated(embeddings(spark, []))
+    assert sorted(row.vec_id for row in index.rows.collect()) == sorted(vectors)
+
+    asked = list(range(10, 550, 20))
+    found = index.search(embeddings(spark, [(key, vectors[key]) for key in asked]), k=5).collect()
+    assert recall(found, brute_force(vectors, asked, 5)) >= 0.95
+    with pytest.raises(ValueError, match="at most 16 dimensions"):
+        built.updated(embeddings(spark, [(1, [1.0] * 17)]))
+
+
 @pytest.mark.parametrize(("count", "words"), [(5, 1), (700, 2), (40_000, 1)])
 def test_probing_meets_every_code_within_the_radius(count, words):
     rng = np.random.default_rng(count)
