@@ -19,6 +19,8 @@ from fleetposture import storage
 from fleetposture.concurrency import side_by_side
 from fleetposture.errors import OutputExists, SourceUnavailable
 from fleetposture.operators.frames import stack
+from fleetposture.operators.hot_keys import hot_keys, route
+from fleetposture.operators.joins import fits_broadcast
 from fleetposture.sinks.datasets import write_dataset
 from fleetposture.sources.cleaning import by_position, drop_loader_columns, tokens_to_null
 from fleetposture.sources.failures import blames_source, confirm_job_runs, gist
@@ -158,7 +160,25 @@ def _totals(table: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("count") * sum(cell.cast("bigint") for cell in cells)), F.lit(0)).alias(name)
         for name, cells in per_row.items()
     )
-    return rows.groupBy(*rows.columns).count().agg(F.count("*").alias("distinct_rows"), *totals)
+    return _with_copies(rows).agg(F.count("*").alias("distinct_rows"), *totals)
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its ``count``. One whose hash no other row has need not be shuffled to be compared."""
+
+    def compared(part: DataFrame) -> DataFrame:
+        return part.groupBy(*rows.columns).count()
+
+    def alone(part: DataFrame) -> DataFrame:
+        return part.selectExpr(*rows.columns, "1L AS count")
+
+    hashed = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
+    shared = hot_keys(hashed, ["row_hash"], more_than=1)
+    if shared is None:
+        return alone(rows)
+    if not fits_broadcast(shared):
+        return compared(rows)
+    return route(hashed, F.broadcast(shared), ordinary=alone, split=compared)
 
 
 def _path(folder: str, name: str) -> str:
