@@ -1,13 +1,14 @@
 """What earlier syncs would have reported, reconstructed for an audit period from the times at which rows were loaded.
 
-All runs are worked out together, with the number of the run as one more key. Each source is read once: a row's
-``arrival`` is the first run that sees it, and the inventory is reduced to what can decide a signal in some run.
+All runs are worked out together. Each source is read once: a row's ``arrival`` is the first run that sees it, and the
+inventory is reduced to what can decide a signal in some run. Users, devices, pairs and records carry the span of runs
+over which they hold, so the work grows with the changes in the fleet and not with the number of runs.
 """
 
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetposture.concurrency import side_by_side
@@ -18,6 +19,7 @@ from fleetposture.functions.times import micros, micros_between
 from fleetposture.operators.frames import stack
 from fleetposture.operators.input_order import first_sightings
 from fleetposture.operators.joins import lookup
+from fleetposture.operators.spans import SPAN, cut_at, joined_up
 from fleetposture.plans import scope
 from fleetposture.plans.evidence import NO_FIREWALL_SERVICE, PAYLOAD_READINGS, security_software_by_kind, tables_of
 from fleetposture.plans.gates import gate, valid
@@ -66,9 +68,10 @@ class Schedule:
         arrival = F.when(elapsed < 0, 0).otherwise(F.call_function("div", elapsed, F.lit(micros(self.every))) + 1)
         return rows.withColumn("arrival", arrival).where(F.col("arrival") <= self.final_run)
 
-    def in_each_run(self, rows: DataFrame, loaded_at: str) -> DataFrame:
-        runs = F.explode(F.sequence("arrival", F.lit(self.final_run)))
-        return self.with_arrival(rows, loaded_at).withColumn("run", runs).drop("arrival")
+    def with_span(self, rows: DataFrame, loaded_at: str) -> DataFrame:
+        """The rows that some run sees, each with the span of all runs that do."""
+        seen = self.with_arrival(rows, loaded_at).withColumnRenamed("arrival", "since")
+        return seen.withColumn("until", F.lit(self.final_run + 1).cast("bigint"))
 
 
 def compliance_history_backfill(
@@ -96,19 +99,30 @@ def compliance_history_backfill(
 
 
 def _valid_records(plan: SyncPlan, schedule: Schedule) -> DataFrame:
-    """``run``, ``external_id`` and state of every record that a run would have delivered."""
+    """The ``external_id`` and state of every record, with a span of runs that would have delivered it."""
     warehouse = plan.warehouse
 
     def pairs() -> DataFrame:
-        users = schedule.in_each_run(plan.active_users, USER + _LOADED)
+        users = schedule.with_span(plan.active_users, USER + _LOADED)
         ours = scope.passes(*scope.ELIGIBILITY) & scope.has_name_prefix(warehouse.policy.device_name_prefixes)
-        devices = schedule.in_each_run(plan.devices.where(ours), DEVICE + _LOADED)
-        return pair_users(users, materialize(scope.last_used_by(devices, users, ["run"]), "devices"), ["run"])
+        devices = schedule.with_span(plan.devices.where(ours), DEVICE + _LOADED)
+        scoped = materialize(scope.last_used_by(devices, users, over_time=True), "devices")
+        return pair_users(users, scoped, over_time=True)
 
     paired, timelines = side_by_side(warehouse.spark, pairs, lambda: _timelines(warehouse, schedule))
-    judged = with_features(_with_evidence_of_run(lookup(paired, timelines, "resource_id"), warehouse))
-    findings = materialize(judged.select("run", "external_id", "has_apps", *_STATE), "findings")
-    return valid(gate(findings, "personnel_id", "external_id", F.col("has_apps"), ["run"]))
+    arrivals = (F.col(label)["arrival"] for label in timelines.drop("resource_id").columns)
+    steady = cut_at(lookup(paired, timelines, "resource_id"), *arrivals)
+    judged = with_features(_with_evidence_of_run(steady, warehouse))
+    states = joined_up(judged.select(*plan.record_key, "external_id", "has_apps", *_STATE, *SPAN))
+    findings = materialize(states.drop(*plan.record_key), "findings")
+    return valid(gate(_in_step_with_rivals(findings), "personnel_id", "external_id", F.col("has_apps"), ["since"]))
+
+
+def _in_step_with_rivals(findings: DataFrame) -> DataFrame:
+    """``findings`` cut so that two with one external id either have the same span or no run in common, and stored."""
+    bounds = findings.select("external_id", F.explode(F.array(*SPAN)).alias("run"))
+    changes = bounds.groupBy("external_id").agg(F.collect_set("run").alias("changes"))
+    return materialize(cut_at(lookup(findings, changes, "external_id"), F.col("changes")).drop("changes"), "findings")
 
 
 def _timelines(warehouse: Warehouse, schedule: Schedule) -> DataFrame:
@@ -139,7 +153,7 @@ def _timelines(warehouse: Warehouse, schedule: Schedule) -> DataFrame:
 
 def _with_evidence_of_run(pairs: DataFrame, warehouse: Warehouse) -> DataFrame:
     def known(label: str) -> Column:
-        return F.coalesce(F.filter(label, lambda entry: entry["arrival"] <= F.col("run"))["value"], F.array())
+        return F.coalesce(F.filter(label, lambda entry: entry["arrival"] <= F.col("since"))["value"], F.array())
 
     has_services = warehouse.inventory(["device_services"])["device_services"] is not None
     no_firewall = F.lit(NO_FIREWALL_SERVICE if has_services else None)
@@ -153,12 +167,12 @@ def _with_evidence_of_run(pairs: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _intervals(records: DataFrame, schedule: Schedule) -> DataFrame:
-    """An id is valid at most once in a run, so its window is no longer than the schedule."""
-    alike = Window.partitionBy("external_id", *_STATE).orderBy("run")
-    stretches = records.withColumn("stretch", F.col("run") - F.row_number().over(alike))
-    intervals = stretches.groupBy("external_id", *_STATE, "stretch").agg(
-        schedule.moment(F.min("run")).alias("valid_from"),
-        F.when(F.max("run") < schedule.final_run, schedule.moment(F.max("run") + 1)).alias("valid_to"),
-        F.count("*").alias("runs"),
+    """An id is valid at most once in a run, so it has no more spans than the schedule has runs."""
+    since, until = map(F.col, SPAN)
+    return joined_up(records.select("external_id", *_STATE, *SPAN)).select(
+        "external_id",
+        schedule.moment(since).alias("valid_from"),
+        F.when(until <= schedule.final_run, schedule.moment(until)).alias("valid_to"),
+        (until - since).alias("runs"),
+        *_STATE,
     )
-    return intervals.select("external_id", "valid_from", "valid_to", "runs", *_STATE)

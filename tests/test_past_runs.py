@@ -5,9 +5,11 @@ from itertools import groupby
 
 import pytest
 
+from fleetposture.plans import past_runs
 from fleetposture.plans.past_runs import compliance_history_backfill
 from fleetposture.policy import CONTROLS
 from fleetposture.specification import sql_for
+from fleetposture.storage import materialize
 from tests.comparison import connect
 from tests.fleets import COLUMNS, at, current, device, user
 
@@ -59,3 +61,33 @@ def test_a_rival_leaves_a_gap_and_a_row_loaded_at_a_run_waits_for_the_next(spark
     ]
     with pytest.raises(ValueError, match="schedule"):
         compliance_history_backfill(spark, folder, every=timedelta(0))
+
+
+def test_runs_in_which_nothing_changes_add_no_stored_rows(spark, tables, monkeypatch):
+    folder = tables(
+        directory_users=[user("ann", netbios_name0="NW1"), *[{**user("bo"), "row_seq": 2}] * 2],
+        personnel_replies=[current("ann"), current("bo")],
+        devices=[
+            device(1, "ann"),
+            {**device(2, "ann", netbios_name0="NW1"), "__loaded_at": at(hours=700)},
+            {**device(3, "ann", netbios_name0="NW1"), "__loaded_at": at(hours=400)},
+            device(4, "bo"),
+        ],
+        installed_software=[
+            *((number, "Editor") for number in range(1, 5)),
+            *({"resource_id": number, "product_name_0": "KeePass", "__loaded_at": at(hours=900)} for number in (3, 4)),
+        ],
+    )
+    sizes = []
+
+    def counting(rows, label):
+        stored = materialize(rows, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(past_runs, "materialize", counting)
+    history = compliance_history_backfill(spark, folder, at(), at(hours=1000), timedelta(hours=1))
+    assert sorted(history.select("external_id", "password_manager_enabled", "runs").collect()) == [
+        ("S1", False, 400), ("S3", False, 500), ("S3", True, 100)
+    ]
+    assert max(sizes) < 10
