@@ -5,6 +5,7 @@ from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormat
 
 from fleetposture.cli import commands
 from fleetposture.cli.catalogue import STREAM_JOBS, available_reports
+from fleetposture.plans.job import OUTPUT_COMPRESSION
 from fleetposture.plans.sync import PILOT_USERS
 from fleetposture.sinks.export import DEFAULT_EXPORT_ROWS
 from fleetposture.streaming.feeds import DEVICE_BUCKETS
@@ -54,7 +55,7 @@ def _sync_options(sync: ArgumentParser) -> None:
     sync.add_argument("--output-raw", metavar="PATH")
     sync.add_argument("--output-payload", metavar="PATH")
     sync.add_argument("--output-rejected", metavar="PATH")
-    sync.add_argument("--compression", choices=("gzip", "bzip2", "snappy", "lz4"), help="for the JSON outputs")
+    _compression_option(sync)
     sync.add_argument("--resume", metavar="STAMP", help="finish the run whose outputs carry this time stamp")
     sync.add_argument("--ledger", metavar="PATH", help="keep outcomes here from run to run, and send only what changed")
     sync.add_argument("--register", metavar="PATH", help="also upsert the valid records into this register")
@@ -80,6 +81,11 @@ def _sql_options(sql: ArgumentParser) -> None:
     sql.add_argument("--schema", help="for names without a schema")
 
 
+def _compression_option(command: ArgumentParser) -> None:
+    codecs = ("gzip", "bzip2", "snappy", "lz4", "none")
+    command.add_argument("--compression", choices=codecs, default=OUTPUT_COMPRESSION, help="default: %(default)s")
+
+
 def _replay_options(replay: ArgumentParser) -> None:
     replay.add_argument("archive", help="the raw output of a sync")
     replay.add_argument("--output", metavar="PATH", required=True)

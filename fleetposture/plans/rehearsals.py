@@ -5,6 +5,7 @@ receiver. The result is the outline of every record, with the reason if it was r
 """
 
 import logging
+import math
 from dataclasses import replace
 from datetime import datetime
 
@@ -76,16 +77,18 @@ def device_sync_restart(spark: SparkSession, source: Source) -> DataFrame:
         log.info("The first run stopped during its delivery")
 
     run_sync(SyncPlan.from_reply_log(spark, source), outputs, service, resume=True)
-    return stored_records(spark, receiver, RECORD_SCHEMA).selectExpr(*REGISTER_OUTLINE)
+    return stored_records(spark, receiver, RECORD_SCHEMA, *REGISTER_OUTLINE)
 
 
 def stopping_midway(service: ComplianceService, records: int) -> ComplianceService:
     """``service``, set to fail a delivery of two or more ``records`` when some but not all have arrived.
 
-    With at most half as many tasks as records, the busiest task always has more than it is allowed to send.
+    With at most half as many tasks as records, the busiest task always has more than it is allowed to send. Each
+    wave has tasks of its own, so the allowance is half of a task's share of one wave.
     """
     tasks = max(1, min(service.push_concurrency, records // 2))
-    return replace(service, transport=Interruption(service.transport, records // (2 * tasks)), push_concurrency=tasks)
+    allowed = math.ceil(records // (2 * tasks) / service.waves_for(records, tasks))
+    return replace(service, transport=Interruption(service.transport, allowed), push_concurrency=tasks)
 
 
 def device_sync_incremental(spark: SparkSession, source: Source, earlier: datetime = EARLIER_SNAPSHOT) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading results without Spark, and comparing them with their SQL specification."""
 
+import gzip
 import json
 import math
 from collections import Counter
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame
 
 def json_lines(folder: Path | str) -> list[dict]:
     files = sorted(Path(folder).glob("[!_.]*"))
-    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    texts = (gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes() for file in files)
+    return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
 def written_outputs(outputs) -> dict[str, tuple]:
