@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from fleetposture.operators.frames import stack
 from fleetposture.plans import rehearsals
 from fleetposture.plans.delivery import push_records
 from fleetposture.plans.job import SyncOutputs, run_sync
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.remote.service import ComplianceService
-from fleetposture.remote.stand_ins import Interruption, StoringReceiver
+from fleetposture.remote.stand_ins import AcceptingReceiver, Interruption, StoringReceiver
 from tests.comparison import json_lines
 
 
@@ -51,3 +52,12 @@ def test_a_drill_stops_a_delivery_of_many_waves_too(spark, tmp_path_factory):
     with pytest.raises(Exception, match=Interruption.MESSAGE):
         push_records(numbered_records(spark, 200), rehearsals.stopping_midway(service, 200), ledger)
     assert 0 < len(json_lines(store)) < 200
+
+
+def test_more_lookups_make_the_waves_longer_and_not_more(spark):
+    service = ComplianceService(AcceptingReceiver(), requests_per_task=1)
+    for count in (400, 40):
+        people = spark.range(count).selectExpr("id", "string(id) AS resource")
+        waves = list(service.call_in_waves(people, "GET", "/", 1))
+        assert len(waves) == 16
+    assert sorted(row.id for row in stack(waves).collect()) == list(range(40))
