@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from fleetposture.operators.frames import stack
 from fleetposture.plans import rehearsals
 from fleetposture.plans.delivery import push_records
+from fleetposture.plans.gathering import Sieve
 from fleetposture.plans.job import SyncOutputs, run_sync
+from fleetposture.plans.merging import merge_inventory
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.remote.service import ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, Interruption, StoringReceiver
+from fleetposture.sources import Warehouse
 from tests.comparison import json_lines
+from tests.test_plans import plan_steps, steps_above
 
 
 @pytest.fixture
@@ -25,6 +29,28 @@ def cluster(spark, tmp_path):
         yield session
 
 
+@pytest.fixture(params=[True, False], ids=["small scope", "large scope"])
+def scope(cluster, request, monkeypatch) -> DataFrame:
+    monkeypatch.setattr("fleetposture.plans.gathering.fits_broadcast", lambda ids: request.param)
+    return cluster.range(1, 4).selectExpr("id AS resource_id")
+
+
+@pytest.fixture
+def software(cluster) -> dict[str, DataFrame]:
+    """Ids 0 and 1 are pools, and ids 2 and 4 have six rows. Each has three products, seen again and again."""
+    rows = cluster.range(24_012).selectExpr(
+        "id AS row_seq", "IF(id < 24000, id % 2, 2 + id % 2 * 2) AS resource_id", "string(id % 3) AS product_name_0"
+    )
+    return Warehouse(cluster, locations={"installed_software": rows}).inventory(["installed_software"])
+
+
+def shuffles_of(rows: DataFrame, source: str) -> int:
+    """The most shuffles that a row passes from a step of the plan that mentions ``source``."""
+    steps = plan_steps(rows)
+    routes = (steps_above(steps, place) for place, step in enumerate(steps) if source in step)
+    return max(sum("Exchange hashpartitioning" in step for step in route) for route in routes)
+
+
 def numbered_records(spark, count: int) -> DataFrame:
     columns = ("external_id", "personnel_id", "alias", "body")
     return spark.range(count).selectExpr(*(f"string(id) AS {name}" for name in columns))
@@ -61,3 +87,17 @@ def test_more_lookups_make_the_waves_longer_and_not_more(spark):
         waves = list(service.call_in_waves(people, "GET", "/", 1))
         assert len(waves) == 16
     assert sorted(row.id for row in stack(waves).collect()) == list(range(40))
+
+
+def test_inventory_is_merged_in_one_shuffle_whatever_the_size_of_the_scope(scope, software):
+    merged = merge_inventory(scope.where("resource_id > 1"), ["resource_id"], software)
+    lengths = merged.selectExpr("resource_id", "size(installed_software)")
+    assert shuffles_of(lengths, "Range (0, 24012") == 1
+    assert dict(lengths.collect()) == {2: 6, 3: 0}
+
+
+def test_only_the_pools_in_scope_are_gathered(scope, software):
+    (rows,) = software.values()
+    assert Sieve([rows], scope).apply(rows).where("resource_id = 0").isEmpty()
+    parts = merge_inventory(scope, ["resource_id"], software).selectExpr("resource_id", "size(installed_software)")
+    assert sorted(parts.collect()) == [(1, 2_000), (1, 10_000), (2, 6), (3, 0)]
