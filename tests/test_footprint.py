@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -64,6 +65,11 @@ def output_suffixes(folder: Path) -> set[tuple[str, str]]:
     return {(file.parent.stem.rpartition("_")[2], file.suffix) for file in folder.rglob("*.json/part-*")}
 
 
+def codecs(folder: Path, label: str) -> set[str]:
+    files = map(pq.read_metadata, folder.rglob(f"fleetposture-{label}-*/**/*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 def test_a_resumed_run_keeps_its_packed_outputs_and_gates_its_records_where_they_lie(cluster, office, tmp_path):
     plan, outputs = SyncPlan.from_reply_log(cluster, office), SyncOutputs.under(str(tmp_path))
     first, resumed = run_sync(plan, outputs), run_sync(plan, outputs, resume=True)
@@ -101,3 +107,11 @@ def test_only_the_pools_in_scope_are_gathered(scope, software):
     assert Sieve([rows], scope).apply(rows).where("resource_id = 0").isEmpty()
     parts = merge_inventory(scope, ["resource_id"], software).selectExpr("resource_id", "size(installed_software)")
     assert sorted(parts.collect()) == [(1, 2_000), (1, 10_000), (2, 6), (3, 0)]
+
+
+def test_records_are_dealt_into_waves_without_a_shuffle(cluster, tmp_path, written_plans):
+    service = ComplianceService(AcceptingReceiver(), requests_per_task=10)
+    waves = list(service.call_in_waves(numbered_records(cluster, 40), "POST", "/", 2))
+    assert ["Exchange" in plan for plan in written_plans] == [False]
+    assert codecs(tmp_path, "waves") == {"ZSTD"}
+    assert sorted(int(row.external_id) for row in stack(waves).collect()) == list(range(40))
