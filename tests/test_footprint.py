@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from fleetposture.operators.frames import stack
 from fleetposture.plans import rehearsals
+from fleetposture.plans.deciding_rows import attach_deciding_rows
 from fleetposture.plans.delivery import push_records
 from fleetposture.plans.gathering import Sieve
 from fleetposture.plans.job import SyncOutputs, run_sync
@@ -115,3 +116,12 @@ def test_records_are_dealt_into_waves_without_a_shuffle(cluster, tmp_path, writt
     assert ["Exchange" in plan for plan in written_plans] == [False]
     assert codecs(tmp_path, "waves") == {"ZSTD"}
     assert sorted(int(row.external_id) for row in stack(waves).collect()) == list(range(40))
+
+
+def test_ordinary_ids_get_their_apps_in_one_shuffle_and_pools_get_the_same(scope, software):
+    def app_names(inventory: dict) -> DataFrame:
+        return attach_deciding_rows(scope, ["resource_id"], inventory).select("resource_id", "apps.name")
+
+    assert dict(app_names(software).collect()) == {1: ["1", "0", "2"], 2: ["0", "2", "1"], 3: []}
+    without_pools = {label: rows.where("resource_id > 1") for label, rows in software.items()}
+    assert shuffles_of(app_names(without_pools), "Range (0, 24012") == 1
