@@ -1,5 +1,6 @@
 """How much a sync shuffles and stores, and in how many steps. All records here are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -125,3 +126,10 @@ def test_ordinary_ids_get_their_apps_in_one_shuffle_and_pools_get_the_same(scope
     assert dict(app_names(software).collect()) == {1: ["1", "0", "2"], 2: ["0", "2", "1"], 3: []}
     without_pools = {label: rows.where("resource_id > 1") for label, rows in software.items()}
     assert shuffles_of(app_names(without_pools), "Range (0, 24012") == 1
+
+
+def test_packed_outputs_come_in_bounded_files_that_hold_every_record(cluster, office, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetposture.sinks.datasets.LINES_PER_PACKED_FILE", 2)
+    assert dict(rehearsals.output_sizes(cluster, office).collect()) == {"merged": 7, "payload": 7, "rejected": 4}
+    lengths = [len(gzip.decompress(file.read_bytes()).splitlines()) for file in tmp_path.rglob("*.json/part-*")]
+    assert (sum(lengths), max(lengths)) == (18, 2)
