@@ -11,7 +11,7 @@ from fleetposture.plans.payload import RECORD_FIELDS, outline, record_json
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.sinks.tables import KeyedTable
 from fleetposture.sources import Source, Warehouse
-from fleetposture.storage import materialize, scratch_folder
+from fleetposture.storage import scratch_folder
 
 # The snapshot that comparisons look back to unless they are given another.
 EARLIER_SNAPSHOT = datetime(2025, 3, 1, tzinfo=UTC)
@@ -28,12 +28,13 @@ def register_entries(records: DataFrame) -> DataFrame:
     return records.selectExpr(*RECORD_FIELDS).withColumn("digest", F.sha2(record_json(), 256))
 
 
-def with_change(register: KeyedTable, version: int) -> DataFrame:
+def with_change(register: KeyedTable, version: int, *shown: str) -> DataFrame:
     """The register after the run that committed ``version``, with what that run did to each entry.
 
     ``change`` is ``inserted``, ``updated`` or ``unchanged``, or ``retained`` if the run had no valid record of it.
+    With expressions ``shown`` over a record, entries have just those beside their id and digest.
     """
-    after = register.read_versioned(version)
+    after = register.read_versioned(version, values=(*shown, "digest") if shown else ())
     before = register.read(version - 1) if version > min(register.versions()) else after.limit(0)
     change = (
         F.when(F.col("_version") < version, "retained")
@@ -57,6 +58,6 @@ def device_register_upsert(spark: SparkSession, source: Source, earlier: datetim
     _, latest = side_by_side(
         spark,
         lambda: register.commit(entries_of(warehouse.as_of(earlier))),
-        lambda: materialize(entries_of(warehouse), "records"),
+        lambda: entries_of(warehouse),
     )
-    return with_change(register, register.commit(latest)).selectExpr(*REGISTER_OUTLINE, "change")
+    return with_change(register, register.commit(latest), *REGISTER_OUTLINE).drop("externalId", "digest")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetposture.operators.frames import stack
 from fleetposture.plans import rehearsals
@@ -14,6 +15,7 @@ from fleetposture.plans.delivery import push_records
 from fleetposture.plans.gathering import Sieve
 from fleetposture.plans.job import SyncOutputs, run_sync
 from fleetposture.plans.merging import merge_inventory
+from fleetposture.plans.register import open_register, with_change
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.remote.service import ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, Interruption, StoringReceiver
@@ -133,3 +135,13 @@ def test_packed_outputs_come_in_bounded_files_that_hold_every_record(cluster, of
     assert dict(rehearsals.output_sizes(cluster, office).collect()) == {"merged": 7, "payload": 7, "rejected": 4}
     lengths = [len(gzip.decompress(file.read_bytes()).splitlines()) for file in tmp_path.rglob("*.json/part-*")]
     assert (sum(lengths), max(lengths)) == (18, 2)
+
+
+def test_the_lists_of_a_register_are_counted_before_its_versions_are_compared(cluster, tmp_path):
+    register = open_register(cluster, str(tmp_path))
+    for apps in (1, 2):
+        entries = cluster.range(apps, apps + 2).withColumns({"digest": F.lit(apps), "appList": F.lit(["app"] * apps)})
+        version = register.commit(entries.withColumnRenamed("id", "externalId"))
+    changes = with_change(register, version, "size(appList) AS apps").drop("digest")
+    assert shuffles_of(changes, "size(appList") == 1
+    assert sorted(changes.collect()) == [(1, 1, "retained"), (2, 2, "updated"), (3, 2, "inserted")]
