@@ -145,3 +145,9 @@ def test_the_lists_of_a_register_are_counted_before_its_versions_are_compared(cl
     changes = with_change(register, version, "size(appList) AS apps").drop("digest")
     assert shuffles_of(changes, "size(appList") == 1
     assert sorted(changes.collect()) == [(1, 1, "retained"), (2, 2, "updated"), (3, 2, "inserted")]
+
+
+def test_an_offline_sync_stores_no_record_unpacked(cluster, office, tmp_path):
+    assert rehearsals.device_sync_offline(cluster, office).count() == 9
+    assert output_suffixes(tmp_path) == {("raw", ".gz"), ("payload", ".gz"), ("rejected", ".gz")}
+    assert codecs(tmp_path, "records") == {"ZSTD"}
