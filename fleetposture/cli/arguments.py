@@ -89,6 +89,7 @@ def _compression_option(command: ArgumentParser) -> None:
 def _replay_options(replay: ArgumentParser) -> None:
     replay.add_argument("archive", help="the raw output of a sync")
     replay.add_argument("--output", metavar="PATH", required=True)
+    _compression_option(replay)
 
 
 def _report_options(report: ArgumentParser) -> None:

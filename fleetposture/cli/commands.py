@@ -102,7 +102,7 @@ def sql(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
 
 def replay(arguments: Namespace, site: SiteConfig, warehouse: Warehouse) -> None:
     """Rebuild a payload from a run's merged records under the current policy."""
-    records = replay_archive(warehouse.spark, arguments.archive, arguments.output, site.policy)
+    records = replay_archive(warehouse.spark, arguments.archive, arguments.output, site.policy, arguments.compression)
     log.info("Wrote %d records to %s", records.count(), arguments.output)
 
 

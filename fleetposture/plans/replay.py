@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetposture.plans.archive import archived_key, archived_pairs
-from fleetposture.plans.job import SyncOutputs, write_payload
+from fleetposture.plans.job import OUTPUT_COMPRESSION, SyncOutputs, write_payload
 from fleetposture.plans.payload import as_records, outline, record_features
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.policy import Policy
@@ -19,11 +19,17 @@ MORE_ANTIVIRUS_SIGNATURES = ("antivirus", "malware")
 MORE_PASSWORD_MANAGER_SIGNATURES = ("password",)
 
 
-def replay_archive(spark: SparkSession, merged_path: str, payload_path: str, policy: Policy) -> DataFrame:
+def replay_archive(
+    spark: SparkSession,
+    merged_path: str,
+    payload_path: str,
+    policy: Policy,
+    compression: str | None = OUTPUT_COMPRESSION,
+) -> DataFrame:
     """Write and return the records that ``policy`` makes of an archive. No source is read."""
     lines = read_dataset(spark, merged_path)
     records = materialize(as_records(record_features(archived_pairs(lines), policy), archived_key(lines)), "records")
-    write_payload(records, payload_path)
+    write_payload(records, payload_path, compression)
     return records
 
 
@@ -42,7 +48,7 @@ def payload_replay(
         password_manager_signatures=(*usual.password_manager_signatures, *more_password_managers),
     )
     outputs = SyncOutputs.under(scratch_folder(spark, "replay"))
-    write_dataset(plan.archive(), outputs.merged)
+    write_dataset(plan.archive(), outputs.merged, compression=outputs.compression)
     return replay_archive(spark, outputs.merged, outputs.payload, policy).selectExpr(
         *plan.record_key,
         *outline("personnel_id", "external_id"),

@@ -16,6 +16,7 @@ from fleetposture.plans.gathering import Sieve
 from fleetposture.plans.job import SyncOutputs, run_sync
 from fleetposture.plans.merging import merge_inventory
 from fleetposture.plans.register import open_register, with_change
+from fleetposture.plans.replay import payload_replay
 from fleetposture.plans.sync import SyncPlan
 from fleetposture.remote.service import ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, Interruption, StoringReceiver
@@ -151,3 +152,8 @@ def test_an_offline_sync_stores_no_record_unpacked(cluster, office, tmp_path):
     assert rehearsals.device_sync_offline(cluster, office).count() == 9
     assert output_suffixes(tmp_path) == {("raw", ".gz"), ("payload", ".gz"), ("rejected", ".gz")}
     assert codecs(tmp_path, "records") == {"ZSTD"}
+
+
+def test_a_replay_packs_its_archive_and_its_payload(cluster, office, tmp_path):
+    assert payload_replay(cluster, office).count() == 7
+    assert output_suffixes(tmp_path) == {("raw", ".gz"), ("payload", ".gz")}
