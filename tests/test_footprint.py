@@ -157,3 +157,10 @@ def test_an_offline_sync_stores_no_record_unpacked(cluster, office, tmp_path):
 def test_a_replay_packs_its_archive_and_its_payload(cluster, office, tmp_path):
     assert payload_replay(cluster, office).count() == 7
     assert output_suffixes(tmp_path) == {("raw", ".gz"), ("payload", ".gz")}
+
+
+def test_a_sandbox_rehearsal_packs_the_records_that_it_forced_to_pass(cluster, office, tmp_path):
+    records = rehearsals.device_sync_sandbox_test(cluster, office).select("alias", "encryptionEnabled").collect()
+    (payload,) = tmp_path.rglob("*_test_payload.json")
+    assert sorted((record["alias"], True) for record in json_lines(payload)) == sorted(records)
+    assert output_suffixes(tmp_path) == {("raw", ".gz"), ("payload", ".gz")}
