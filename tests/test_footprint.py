@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetposture.operators.frames import stack
 from fleetposture.plans import rehearsals
 from fleetposture.plans.deciding_rows import attach_deciding_rows
-from fleetposture.plans.delivery import push_records
+from fleetposture.plans.delivery import open_ledger, push_records
 from fleetposture.plans.gathering import Sieve
 from fleetposture.plans.job import SyncOutputs, run_sync
 from fleetposture.plans.merging import merge_inventory
@@ -164,3 +164,9 @@ def test_a_sandbox_rehearsal_packs_the_records_that_it_forced_to_pass(cluster, o
     (payload,) = tmp_path.rglob("*_test_payload.json")
     assert sorted((record["alias"], True) for record in json_lines(payload)) == sorted(records)
     assert output_suffixes(tmp_path) == {("raw", ".gz"), ("payload", ".gz")}
+
+
+def test_a_long_delivery_commits_to_its_ledger_a_bounded_number_of_times(spark, tmp_path):
+    service = ComplianceService(AcceptingReceiver(), push_concurrency=2, requests_per_task=1, max_waves=3)
+    assert push_records(numbered_records(spark, 60), service, str(tmp_path)).where("ok AND attempts = 1").count() == 60
+    assert open_ledger(spark, str(tmp_path)).versions() == [0, 1, 2]
