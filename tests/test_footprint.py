@@ -50,6 +50,18 @@ def software(cluster) -> dict[str, DataFrame]:
     return Warehouse(cluster, locations={"installed_software": rows}).inventory(["installed_software"])
 
 
+@pytest.fixture
+def long_inventory(cluster) -> dict[str, DataFrame]:
+    """More than one task should gather: 6,000 ids with 100 products each."""
+    rows = cluster.range(600_000).selectExpr("id AS row_seq", "id % 6000 AS resource_id", "string(id) AS product_name_0")
+    return Warehouse(cluster, locations={"installed_software": rows}).inventory(["installed_software"])
+
+
+def entries_by_task(gathered: DataFrame, entries: str) -> list[int]:
+    sizes = gathered.select(F.spark_partition_id().alias("task"), F.size(entries).alias("size"))
+    return [total for _, total in sizes.groupBy("task").sum("size").collect()]
+
+
 def shuffles_of(rows: DataFrame, source: str) -> int:
     """The most shuffles that a row passes from a step of the plan that mentions ``source``."""
     steps = plan_steps(rows)
@@ -170,3 +182,18 @@ def test_a_long_delivery_commits_to_its_ledger_a_bounded_number_of_times(spark,
     service = ComplianceService(AcceptingReceiver(), push_concurrency=2, requests_per_task=1, max_waves=3)
     assert push_records(numbered_records(spark, 60), service, str(tmp_path)).where("ok AND attempts = 1").count() == 60
     assert open_ledger(spark, str(tmp_path)).versions() == [0, 1, 2]
+
+
+def test_a_long_inventory_is_merged_in_more_tasks_than_the_session_would_use(cluster, long_inventory):
+    cluster.conf.set("spark.sql.shuffle.partitions", "1")
+    merged = merge_inventory(cluster.range(6_000).toDF("resource_id"), ["resource_id"], long_inventory)
+    shares = entries_by_task(merged, "installed_software")
+    assert sum(shares) == 600_000 and max(shares) < 250_000
+
+
+def test_a_sync_divides_its_inventory_by_its_census(cluster, office, written_plans, monkeypatch):
+    monkeypatch.setattr("fleetposture.plans.gathering.ENTRIES_PER_TASK", 4)
+    assert dict(rehearsals.output_sizes(cluster, office).collect()) == {"merged": 7, "payload": 7, "rejected": 4}
+    (gathering,) = (plan for plan in written_plans if "collect_list(installed_software" in plan)
+    assert "REPARTITION_BY_NUM" in gathering
+    assert cluster.conf.get("spark.sql.files.maxPartitionBytes", None) is None
