@@ -197,3 +197,12 @@ def test_a_sync_divides_its_inventory_by_its_census(cluster, office, written_pla
     (gathering,) = (plan for plan in written_plans if "collect_list(installed_software" in plan)
     assert "REPARTITION_BY_NUM" in gathering
     assert cluster.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_scope_too_large_to_broadcast_still_holds_back_the_rows_of_other_ids(cluster):
+    scope = cluster.range(-2_200_000, 2_200_000, 2).toDF("resource_id")
+    rows = stack([cluster.range(-50_000, 50_000), cluster.sql("SELECT bigint(NULL) AS id")]).toDF("resource_id")
+    passed = Sieve([rows], scope).apply(rows)
+    wanted, total = passed.selectExpr("count_if(resource_id % 2 = 0)", "count(*)").first()
+    assert wanted == 50_000 and total < 50_500
+    assert shuffles_of(passed, "Range (-50000") == 0
