@@ -1,6 +1,7 @@
 """How much a sync shuffles and stores, and in how many steps. All records here are made up for the tests."""
 
 import gzip
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetposture.operators.frames import stack
 from fleetposture.plans import rehearsals
+from fleetposture.plans.assembly import assemble
 from fleetposture.plans.deciding_rows import attach_deciding_rows
 from fleetposture.plans.delivery import open_ledger, push_records
 from fleetposture.plans.gathering import Sieve
@@ -21,6 +23,7 @@ from fleetposture.plans.sync import SyncPlan
 from fleetposture.remote.service import ComplianceService
 from fleetposture.remote.stand_ins import AcceptingReceiver, Interruption, StoringReceiver
 from fleetposture.sources import Warehouse
+from fleetposture.storage import materialize
 from tests.comparison import json_lines
 from tests.test_plans import plan_steps, steps_above
 
@@ -53,7 +56,9 @@ def software(cluster) -> dict[str, DataFrame]:
 @pytest.fixture
 def long_inventory(cluster) -> dict[str, DataFrame]:
     """More than one task should gather: 6,000 ids with 100 products each."""
-    rows = cluster.range(600_000).selectExpr("id AS row_seq", "id % 6000 AS resource_id", "string(id) AS product_name_0")
+    rows = cluster.range(600_000).selectExpr(
+        "id AS row_seq", "id % 6000 AS resource_id", "string(id) AS product_name_0"
+    )
     return Warehouse(cluster, locations={"installed_software": rows}).inventory(["installed_software"])
 
 
@@ -206,3 +211,23 @@ def test_a_scope_too_large_to_broadcast_still_holds_back_the_rows_of_other_ids(c
     wanted, total = passed.selectExpr("count_if(resource_id % 2 = 0)", "count(*)").first()
     assert wanted == 50_000 and total < 50_500
     assert shuffles_of(passed, "Range (-50000") == 0
+
+
+def test_no_task_sorts_more_than_a_small_share_of_the_records_into_waves(cluster, tmp_path):
+    cluster.conf.set("spark.sql.files.minPartitionNum", "1")
+    records = numbered_records(cluster, 40_000).withColumn("body", F.rpad("body", 1_000, "x")).coalesce(1)
+    stored = materialize(records, "records", **{"compression": "none", "parquet.block.size": str(2**20)})
+    waves = list(ComplianceService(AcceptingReceiver()).call_in_waves(stored, "POST", "/", 10))
+    sorted_by_task = Counter()
+    for file in tmp_path.rglob("fleetposture-waves-*/**/*.parquet"):
+        sorted_by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert (len(waves), sorted_by_task.total()) == (4, 40_000)
+    assert max(sorted_by_task.values()) < 20_000
+
+
+def test_a_sync_stores_its_records_in_row_groups_that_keep_a_reader_s_batches_short(cluster, office, tmp_path):
+    plan = SyncPlan.from_reply_log(cluster, office, test_mode=True)
+    pairs = plan.stored_pairs.limit(1).withColumn("user_seq", F.explode(F.expr("sequence(1L, 2500L)")))
+    assert assemble(plan, materialize(pairs, "pairs"), None).records.count() == 2_500
+    files = map(pq.read_metadata, tmp_path.rglob("fleetposture-records-*/**/*.parquet"))
+    assert max(file.row_group(group).num_rows for file in files for group in range(file.num_row_groups)) == 1_000
