@@ -231,3 +231,16 @@ def test_a_sync_stores_its_records_in_row_groups_that_keep_a_reader_s_batches_sh
     assert assemble(plan, materialize(pairs, "pairs"), None).records.count() == 2_500
     files = map(pq.read_metadata, tmp_path.rglob("fleetposture-records-*/**/*.parquet"))
     assert max(file.row_group(group).num_rows for file in files for group in range(file.num_row_groups)) == 1_000
+
+
+def test_the_records_of_a_long_inventory_are_built_in_more_tasks_than_the_session_would_use(cluster, long_inventory):
+    cluster.conf.set("spark.sql.shuffle.partitions", "1")
+    devices = attach_deciding_rows(cluster.range(6_000).toDF("resource_id"), ["resource_id"], long_inventory)
+    shares = entries_by_task(devices, "apps")
+    assert sum(shares) == 600_000 and max(shares) < 250_000
+
+
+def test_pools_outside_the_scope_cost_no_second_scan(scope, software):
+    apps = attach_deciding_rows(scope.where("resource_id > 1"), ["resource_id"], software)
+    assert sum("Range (0, 24012" in step for step in plan_steps(apps)) == 1
+    assert dict(apps.select("resource_id", "apps.name").collect()) == {2: ["0", "2", "1"], 3: []}
